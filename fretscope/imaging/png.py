@@ -1,0 +1,35 @@
+"""A PNG encoding that depends on a picture's pixels alone, so that its hash identifies the picture."""
+
+import struct
+import zlib
+
+import numpy as np
+
+# PNG's colour type for each number of channels, and for one channel of palette indices.
+_COLOUR_TYPES = {1: 0, 2: 4, 3: 2, 4: 6}
+_PALETTE = 3
+
+
+def _chunk(kind: bytes, data: bytes) -> bytes:
+    return struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(data, zlib.crc32(kind)))
+
+
+def encode_png(pixels: np.ndarray, channels: int) -> bytes | None:
+    """Encode decoded pixels with the channel count that their file had; None for CMYK, which PNG can't hold."""
+    height, width, bands = pixels.shape
+    if bands < channels:
+        return None
+    colour_type, samples, tables = _COLOUR_TYPES[channels], pixels[:, :, :channels], b""
+    if channels == 1 and bands == 4 and ((pixels[:, :, :3] != samples).any() or (pixels[:, :, 3] != 255).any()):
+        colours, samples = np.unique(pixels.view(">u4"), return_inverse=True)
+        palette = colours.astype(">u4").view(np.uint8).reshape(-1, 4)
+        colour_type, tables = _PALETTE, _chunk(b"PLTE", palette[:, :3].tobytes())
+        if (palette[:, 3] != 255).any():
+            tables += _chunk(b"tRNS", palette[:, 3].tobytes())
+
+    # Each line is stored as its difference from the line above, which is PNG's filter 2.
+    lines = samples.reshape(height, -1).astype(np.uint8)
+    filtered = np.insert(np.diff(lines, axis=0, prepend=np.uint8(0)), 0, 2, axis=1)
+    header = _chunk(b"IHDR", struct.pack(">IIBBBBB", width, height, 8, colour_type, 0, 0, 0))
+    data = _chunk(b"IDAT", zlib.compress(filtered.tobytes()))
+    return b"\x89PNG\r\n\x1a\n" + header + tables + data + _chunk(b"IEND", b"")
