@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from fretscope.operators.joins import not_in
 from fretscope.session import prefer
@@ -104,13 +104,15 @@ class Table:
         return self._commit("replace", rows, token)
 
     def _load(self, commits: list[Commit]) -> DataFrame:
+        """The rows of the commits, with the name of their folder as the column `commit`."""
+        schema = self.schema and StructType([*self.schema]).add("commit", StringType())
         if not commits:
-            if self.schema is None:
+            if schema is None:
                 raise FileNotFoundError(f"nothing has been committed to {self.path}")
-            return small_table(self.spark, [], self.schema).withColumn("commit", F.lit(""))
+            return small_table(self.spark, [], schema)
         paths = [commit.path for commit in commits]
-        rows = self.spark.read.load(paths, self.file_format, self.schema, basePath=self.path, **self.options)
-        return rows if self.schema is None else rows.select(*self.schema.names, "commit")
+        rows = self.spark.read.load(paths, self.file_format, schema, basePath=self.path, **self.options)
+        return rows if schema is None else rows.select(*schema.names)
 
     def _commit(self, kind: str, rows: Rows, token: str) -> DataFrame:
         if not re.fullmatch(r"[A-Za-z0-9_-]*", token):
