@@ -19,6 +19,8 @@ from fretscope.models.registry import MissingModelError
 from fretscope.scratch import ship_package
 from fretscope.sources.tables import small_table
 
+DECISION = (*LABELS, "predicted_class", "confidence")
+
 # A picture whose mean RGB level is below this counts as dark.
 DARK_BELOW = 64
 

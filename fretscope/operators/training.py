@@ -21,7 +21,9 @@ from fretscope.models.networks import LinearHead, TileNetwork, broadcast_model
 from fretscope.operators.datasets import fingerprints
 from fretscope.session import task_count
 
-_MOMENTUM = 0.9
+# Adam's usual decay rates for the mean and the mean square of the gradient (Kingma and Ba, ICLR 2015).
+_MEAN_DECAY = 0.9
+_SQUARE_DECAY = 0.999
 
 
 def labelled(rows: DataFrame, classes: Sequence[str], splits: Sequence[str] = SPLITS) -> DataFrame:
@@ -102,7 +104,7 @@ def _metrics(cells: list, classes: Sequence[str]) -> dict[str, float]:
 @dataclass(frozen=True)
 class TuningSettings:
     epochs: int = 5
-    learning_rate: float = 0.002
+    learning_rate: float = 0.001
     batch_size: int = 8
     weight_decay: float = 1e-4
 
@@ -129,23 +131,26 @@ def _tensors(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         yield to_tensor(np.frombuffer(rgb.as_buffer(), np.uint8).reshape(-1, width, 3))
 
 
-def tuned_for_an_epoch(examples: DataFrame, network: TileNetwork, settings: TuningSettings) -> TileNetwork:
-    """One epoch over the train split, on all layers.
+def tuned_for_an_epoch(examples: DataFrame, network: TileNetwork, settings: TuningSettings, epoch: int) -> TileNetwork:
+    """Run epoch number `epoch`, from 1, over the train split and all layers. The rate falls from epoch to epoch.
 
-    Each task runs SGD with momentum over its share, and Spark averages the tasks' weights by their number of
-    examples (iterative parameter mixing: McDonald, Hall and Mann, NAACL 2010).
+    Each task runs Adam over its share, and Spark averages the tasks' weights by their number of examples
+    (iterative parameter mixing: McDonald, Hall and Mann, NAACL 2010).
     """
     shared = broadcast_model(examples.sparkSession, network)
+    rate = settings.learning_rate * (1 - (epoch - 1) / settings.epochs)
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, velocity, seen = shared.value.flat(), 0, 0
+        weights, mean, square, seen = shared.value.flat(), 0, 0, 0
         stream = (pair for batch in batches for pair in zip(_tensors(batch), batch["truth"].to_pylist()))
-        for step in batched(stream, settings.batch_size):
+        for step, minibatch in enumerate(batched(stream, settings.batch_size), start=1):
             current = shared.value.with_flat(weights)
-            gradient = sum(current.loss_gradient(tensor, truth) for tensor, truth in step) / settings.batch_size
-            velocity = _MOMENTUM * velocity + gradient + settings.weight_decay * weights
-            weights = weights - settings.learning_rate * velocity
-            seen += len(step)
+            gradient = sum(current.loss_gradient(tensor, truth) for tensor, truth in minibatch) / len(minibatch)
+            mean = _MEAN_DECAY * mean + (1 - _MEAN_DECAY) * gradient
+            square = _SQUARE_DECAY * square + (1 - _SQUARE_DECAY) * gradient**2
+            direction = mean / (1 - _MEAN_DECAY**step) / (np.sqrt(square / (1 - _SQUARE_DECAY**step)) + 1e-8)
+            weights = weights - rate * (direction + settings.weight_decay * weights)
+            seen += len(minibatch)
         if seen:
             yield pa.record_batch({"weights": [weights.tolist()], "seen": [float(seen)]})
 

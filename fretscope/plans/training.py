@@ -179,8 +179,9 @@ def fine_tune(
     examples = checkpoint(training.tuning_examples(_split_images(source)))
     data = training.describe(examples, LABELS, "image_hash")
     epochs = [replace(pretrained, version=f"{run_id}-0")]
-    while data.has_every_class and len(epochs) <= settings.epochs:
-        epochs.append(replace(training.tuned_for_an_epoch(examples, epochs[-1], settings), version=f"{run_id}-{len(epochs)}"))
+    for epoch in range(1, settings.epochs + 1) if data.has_every_class else ():
+        tuned = training.tuned_for_an_epoch(examples, epochs[-1], settings, epoch)
+        epochs.append(replace(tuned, version=f"{run_id}-{epoch}"))
 
     metrics = training.held_out_metrics(training.network_outputs(examples, epochs), LABELS)
     best = min(reversed(epochs), key=lambda network: metrics.get(network.version, {}).get("val_loss", inf))

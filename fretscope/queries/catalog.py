@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fretscope.operators import catalog, catalog_changes
-from fretscope.plans.catalog import Catalog
 from fretscope.plans.validation import deliver_by_verdict
+from fretscope.queries.inputs import working_catalog
 from fretscope.scratch import fresh_folder
 from fretscope.sources.tables import read_table
 
@@ -31,11 +31,6 @@ def _requests(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     return read_table(spark, data_dir, "catalog_requests").where(F.col("request_kind") == kind)
 
 
-def working_catalog(spark: SparkSession, data_dir: str) -> Catalog:
-    """A catalog in a new folder that starts out as the stored one."""
-    return Catalog(spark, fresh_folder(spark, "catalog"), initial=_stored(spark, data_dir))
-
-
 def catalog_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole catalog as typed records, with real instants and each image's raw file path."""
     return catalog.typed(_stored(spark, data_dir)).drop("path", "image_hash")

@@ -9,8 +9,8 @@ from fretscope.domain import CURATED_FOLDERS, SPLIT_FOLDERS
 from fretscope.functions.times import catalog_instant
 from fretscope.operators import files
 from fretscope.plans import collection
+from fretscope.queries.inputs import packed_files
 from fretscope.scratch import fresh_folder
-from fretscope.sources.folders import PackedFiles
 from fretscope.sources.tables import read_table
 
 # Per listing: its folder, its extensions, and whether it is recursive.
@@ -22,10 +22,6 @@ _LISTINGS = {
 }
 
 
-def packed_files(spark: SparkSession, data_dir: str) -> PackedFiles:
-    return PackedFiles(read_table(spark, data_dir, "image_files"))
-
-
 def list_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four listings of the folder tree with file sizes: flat and recursive, with and without extensions."""
     tree = packed_files(spark, data_dir).unpack(f"{fresh_folder(spark, 'listing')}/data")

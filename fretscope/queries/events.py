@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fretscope.operators import drift, events
-from fretscope.sources.tables import read_table
+from fretscope.queries.inputs import stored_events
 
 DASHBOARD_FIELDS = ("model_version", "predicted_class", "image_format", "num_channels", "input_method")
 
@@ -11,10 +11,6 @@ DASHBOARD_FIELDS = ("model_version", "predicted_class", "image_format", "num_cha
 FREQUENT_SHARE = 0.005
 
 
-def stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "inference_events")
-
-
 def scores_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's class probabilities as one row per class, for charts."""
     return events.class_scores(stored_events(spark, data_dir))

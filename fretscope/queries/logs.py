@@ -5,18 +5,14 @@ from pyspark.sql import functions as F
 
 from fretscope import schemas
 from fretscope.operators.logs import Sender, parsed
-from fretscope.operators.shaping import spread
 from fretscope.plans import logs, monitoring
 from fretscope.plans.validation import deliver_by_verdict
+from fretscope.queries.inputs import log_lines
 from fretscope.scratch import fresh_folder
 from fretscope.sources.logs import read_json_lines, write_json_lines
 from fretscope.sources.tables import read_table
 
 
-def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "event_logs"))
-
-
 def ship_event_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver every event to a log folder as an envelope; what that folder then holds."""
     folder = fresh_folder(spark, "shipping")

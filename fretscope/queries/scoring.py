@@ -6,23 +6,16 @@ from pyspark.sql import functions as F
 from fretscope.domain import CURATED_FOLDERS
 from fretscope.functions.scores import latency_ms
 from fretscope.imaging.headers import with_header
-from fretscope.models.networks import TileNetwork
-from fretscope.models.registry import load_heads, load_network
+from fretscope.models.registry import load_heads
 from fretscope.operators import files, scoring, submissions
 from fretscope.operators.logs import Sender
+from fretscope.operators.scoring import DECISION
 from fretscope.operators.shaping import spread
 from fretscope.plans import classification
-from fretscope.queries.collection import packed_files
+from fretscope.queries.inputs import deployed_model, packed_files
 from fretscope.scratch import fresh_folder
 from fretscope.sources.tables import read_table
 
-DEPLOYED_VERSION = "beta"
-DECISION = ("acoustic", "electric", "predicted_class", "confidence")
-
-
-def deployed_model(spark: SparkSession, data_dir: str) -> TileNetwork:
-    return load_network(read_table(spark, data_dir, "model_weights"), DEPLOYED_VERSION)
-
 
 def _valid_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_header(spread(read_table(spark, data_dir, "image_files"))).where("is_valid")

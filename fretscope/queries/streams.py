@@ -4,12 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fretscope.operators.logs import Sender
+from fretscope.operators.scoring import DECISION
 from fretscope.operators.shaping import spread
 from fretscope.plans.logs import record_store
-from fretscope.queries.catalog import working_catalog
-from fretscope.queries.events import stored_events
-from fretscope.queries.logs import log_lines
-from fretscope.queries.scoring import DECISION, deployed_model
+from fretscope.queries.inputs import deployed_model, log_lines, stored_events, working_catalog
 from fretscope.scratch import fresh_folder
 from fretscope.sources.store import Table
 from fretscope.sources.tables import read_table

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fretscope.domain import CLASSES
 from fretscope.plans import training
-from fretscope.queries.collection import packed_files
-from fretscope.queries.scoring import deployed_model
+from fretscope.queries.inputs import deployed_model, packed_files
 from fretscope.scratch import fresh_folder
 from fretscope.sources.tables import read_table
 
