@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fretscope.domain import SPLIT_SHARES
 
-UUID_PATTERN = r"\A[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}\z"
+UUID_PATTERN = r"\A\p{XDigit}{8}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{12}\z"
 UUID_NAMESPACE = uuid.uuid5(uuid.NAMESPACE_DNS, "fretscope.example")
 
 

@@ -15,6 +15,9 @@ _STEPS = 1e4
 # A probability is kept this far from 0 and 1 before its logarithm is taken.
 _CLIP = 1e-15
 
+# Exact sums count confidence in this many parts of one.
+_EXACT_UNITS = 1e15
+
 CONFIDENCE_BANDS = 10
 
 
@@ -65,13 +68,13 @@ def confidence_band(confidence: str) -> Column:
 
 
 def exact(confidence: str) -> Column:
-    """A confidence as a decimal. Sums of these don't depend on row order, so an alert near its threshold is stable."""
-    return F.col(confidence).cast("decimal(28, 18)")
+    """A confidence as a whole number. Sums of these don't hang on row order, so an alert at its threshold is stable."""
+    return F.rint(F.col(confidence) * _EXACT_UNITS).cast("long").cast("decimal(28, 0)")
 
 
 def exact_mean(total: Column, count: Column) -> Column:
-    """The mean that belongs to a sum of `exact` values."""
-    return (total / count).cast("double")
+    """The mean confidence that belongs to a sum of `exact` values."""
+    return (total / count).cast("double") / _EXACT_UNITS
 
 
 def percent_text(confidence: Column) -> Column:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fretscope.domain import LABELS, SPLITS
@@ -19,15 +19,15 @@ def split_by_url(catalog: DataFrame) -> DataFrame:
     return published.select("id", "image_url", "label", assign_split("image_url").alias("split"))
 
 
-def fingerprints(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), *measures) -> DataFrame:
+def fingerprints(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), *measures: Column) -> DataFrame:
     """n_rows and a `fingerprint` of the multiset of `columns` in each group.
 
-    The rows' SHA-256 digests are added up in four 64-bit lanes (Bellare and Micciancio, Eurocrypt 1997). Sums need
-    no order, so nothing is sorted or gathered, and each task sends one row per group.
+    Each row's SHA-256 digest is folded into four 64-bit numbers, and those are added up (Bellare and Micciancio,
+    Eurocrypt 1997). Sums need no order, so nothing is sorted or gathered, and each task sends one row per group.
     """
     hashed = rows.withColumn("_digest", content_hash(unambiguous_text(*columns)))
-    lanes = ", ".join(f"sum(cast(conv(substr(_digest, {at}, 16), 16, 10) AS decimal(28, 0)))" for at in range(1, 64, 16))
-    fingerprint = content_hash(F.expr(f"concat_ws(',', cast(array(count(*), {lanes}) AS array<string>))"))
+    sums = ", ".join(f"sum(cast(xxhash64({lane}, _digest) AS decimal(28, 0)))" for lane in range(4))
+    fingerprint = content_hash(F.expr(f"concat_ws(',', cast(array(count(*), {sums}) AS array<string>))"))
     return hashed.groupBy(*keys).agg(*measures, F.count("*").alias("n_rows"), fingerprint.alias("fingerprint"))
 
 

@@ -18,6 +18,13 @@ MIN_BYTES_TO_NARROW = 256 * 1024 * 1024
 
 _MORE_THAN_ANY_PARTITION_COUNT = 2**24
 
+# Split a hot partition sooner than Spark would by default, and even if that costs a later shuffle.
+_SKEW_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+}
+
 
 def skew_safe_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows with hot keys to a table that has a few rows per key at most.
@@ -26,7 +33,8 @@ def skew_safe_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how
     that was just grouped by the join key doesn't, because the join reuses the grouping's partitions. A coalesce
     that merges nothing makes Spark forget that partitioning.
     """
-    prefer(rows.sparkSession, "spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+    for key, value in _SKEW_SETTINGS.items():
+        prefer(rows.sparkSession, key, value)
     return rows.join(per_key.coalesce(_MORE_THAN_ANY_PARTITION_COUNT), list(keys), how)
 
 

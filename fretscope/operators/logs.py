@@ -54,6 +54,8 @@ def parsed(lines: DataFrame) -> DataFrame:
     An event without id gets one that follows from its line, so loading the line again gives the same event.
     """
     prefer(lines.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true")
+    # The JVM never compiles a method above 8000 bytes, which these rules would be if fused into one.
+    prefer(lines.sparkSession, "spark.sql.codegen.hugeMethodLimit", "8000")
     fields = ", ".join(f"{name} variant" for name in [*schemas.EVENT.names, "end_of_line"])
     wrapped = F.concat(F.lit('{"items":['), "message", F.lit(',{"end_of_line":true}]}'))
     tokens = with_fields(lines, F.from_json(wrapped, f"items array<struct<{fields}>>, broken string", _JSON_OPTIONS))

@@ -23,6 +23,7 @@ from fretscope.imaging.png import encode_png
 from fretscope.imaging.tensors import to_tensor
 from fretscope.models.networks import ImageModel, broadcast_model
 from fretscope.operators.scoring import with_decision
+from fretscope.operators.shaping import spread
 
 
 def admitted(submissions: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def camera_frames(submissions: DataFrame) -> DataFrame:
     """
     frames = submissions.selectExpr("submission_id", "submitted_at", "camera_bytes AS content").dropna().distinct()
     encoded = map_pictures(
-        with_header(frames).where("is_valid"),
+        with_header(spread(frames)).where("is_valid"),
         lambda pixels, channels: {"png": encode_png(pixels, channels)},
         "num_channels",
         png=schemas.BYTES,

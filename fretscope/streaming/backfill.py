@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 from fretscope.scratch import fresh_folder
 from fretscope.sources import filesystem
 
+# History is often stored in order of arrival, so only a few tasks write each batch. Many should be able to read it.
+_ROWS_PER_FILE = 200_000
+
 
 def watch_folder(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
     """A stream of the Parquet files that appear at any depth under `inbox`."""
@@ -26,7 +29,8 @@ def backfill(history: DataFrame, arrival: str, job: Callable[[DataFrame], Stream
     position = F.col(arrival).cast("double")
     borders = history.agg(F.percentile_approx(position, [i / batches for i in range(1, batches + 1)])).first()[0]
     batch = sum(((position > border).cast("int") for border in borders or []), F.lit(0))
-    history.withColumn("_batch", batch).write.partitionBy("_batch").parquet(f"{folder}/waiting")
+    writer = history.withColumn("_batch", batch).write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+    writer.partitionBy("_batch").parquet(f"{folder}/waiting")
 
     filesystem.make_folder(spark, f"{folder}/inbox")
     stream = watch_folder(spark, f"{folder}/inbox", history.schema)

@@ -11,7 +11,12 @@ from fretscope.scratch import ship_package
 from fretscope.session import prefer
 from fretscope.sources.store import Table
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lives on disk, is checkpointed as a log of changes, and isn't read back just to be counted.
+_STATE_SETTINGS = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "rocksdb.changelogCheckpointing.enabled": "true",
+    "rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def start(
@@ -25,9 +30,8 @@ def start(
 
     With `every`, such as '1 minute', the query keeps running. Without, it works off what has arrived and ends.
     """
-    spark = stream.sparkSession
-    prefer(spark, "spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
-    prefer(spark, "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    for key, value in _STATE_SETTINGS.items():
+        prefer(stream.sparkSession, f"spark.sql.streaming.stateStore.{key}", value)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
