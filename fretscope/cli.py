@@ -15,10 +15,16 @@ from fretscope.operators.logs import Sender
 from fretscope.operators.training import TuningSettings
 from fretscope.plans import classification, collection, datasets, logs, monitoring, training
 from fretscope.plans.catalog import Catalog
+from fretscope.queries.index import queries_by_name
 from fretscope.session import build_session
 from fretscope.sources.folders import FolderTree
 from fretscope.sources.logs import read_json_lines
 from fretscope.sources.tables import read_parquet
+from fretscope.streaming import catalog as catalog_streams
+from fretscope.streaming import events as event_streams
+from fretscope.streaming.inboxes import watch_folder, watch_raw_folders
+from fretscope.streaming.monitoring import WindowAlerts, track_confidence
+from fretscope.streaming.scoring import score_submissions
 
 
 def _model(spark: SparkSession, models: str, version: str) -> ImageModel:
@@ -72,7 +78,12 @@ def classify_folder(spark: SparkSession, folder: str, models: str, output: str,
 
 
 def classify_submissions(
-    spark: SparkSession, submissions: str, models: str, output: str, model_version: str = "beta", environment: str = "PROD"
+    spark: SparkSession,
+    submissions: str,
+    models: str,
+    output: str,
+    model_version: str = "beta",
+    environment: str = "PROD",
 ) -> None:
     """Score uploads and camera frames and log an event for each. MODELS is a table of weights or an .onnx file."""
     model, submitted = _model(spark, models, model_version), read_parquet(spark, submissions, schemas.SUBMISSIONS)
@@ -102,7 +113,9 @@ def monitor_confidence(
     trend.where("alert_raised").show()
 
 
-def monitor_errors(spark: SparkSession, log_lines: str, output: str, max_rate: float = monitoring.MAX_ERROR_RATE) -> None:
+def monitor_errors(
+    spark: SparkSession, log_lines: str, output: str, max_rate: float = monitoring.MAX_ERROR_RATE
+) -> None:
     """Alert when too many of a day's log lines are unusable."""
     monitoring.monitor_log_errors(read_json_lines(spark, log_lines), output, max_rate).where("alert").show()
 
@@ -128,7 +141,58 @@ def fine_tune(
 ) -> None:
     """Tune all layers of a saved network on the train folders."""
     network = load_network(read_parquet(spark, models, schemas.MODEL_WEIGHTS), model_version)
-    training.fine_tune(FolderTree(spark, data_root), network, training.Experiment(spark, experiment), TuningSettings(epochs))
+    tree, settings = FolderTree(spark, data_root), TuningSettings(epochs=epochs)
+    training.fine_tune(tree, network, training.Experiment(spark, experiment), settings)
+
+
+def stream_files(spark: SparkSession, data_root: str, catalog: str, every: str = "") -> None:
+    """Catalog the files that have appeared in the raw folders; with --every '1 minute', keep doing so."""
+    catalog_streams.ingest_files(watch_raw_folders(spark, data_root), Catalog(spark, catalog), every).awaitTermination()
+
+
+def stream_records(spark: SparkSession, inbox: str, catalog: str, every: str = "") -> None:
+    """Insert the offered records that arrive in a folder into the catalog."""
+    offered = watch_folder(spark, inbox, schemas.CATALOG_INSERTS)
+    catalog_streams.insert_records(offered, Catalog(spark, catalog), every).awaitTermination()
+
+
+def stream_submissions(
+    spark: SparkSession, inbox: str, models: str, output: str, model_version: str = "beta", every: str = ""
+) -> None:
+    """Score the submissions that arrive in a folder."""
+    model, submitted = _model(spark, models, model_version), watch_folder(spark, inbox, schemas.SUBMISSIONS)
+    score_submissions(submitted, model, output, every).awaitTermination()
+
+
+def stream_logs(spark: SparkSession, inbox: str, output: str, every: str = "") -> None:
+    """Feed the permanent record from the log lines that arrive in a folder."""
+    event_streams.store_records(watch_folder(spark, inbox, schemas.LOG_LINES), output, every).awaitTermination()
+
+
+def stream_events(spark: SparkSession, inbox: str, output: str, environment: str = "PROD", every: str = "") -> None:
+    """Keep logs, first views, sessions, confidence windows and alerts up to date as events arrive in a folder."""
+    events = watch_folder(spark, inbox, schemas.STORED_EVENTS)
+    running = [
+        event_streams.ship_events(events, Sender(environment), output, every),
+        event_streams.drop_refreshes(events, output, every),
+        event_streams.summarise_sessions(events, output, every),
+        track_confidence(events, output, every),
+        WindowAlerts(spark, output).start(events, every),
+    ]
+    while running:
+        running = [stream for stream in running if not stream.awaitTermination(1)]
+
+
+def query(spark: SparkSession, name: str, data_dir: str, output: str = "") -> None:
+    """Run one of the named queries on a folder of tables, and show its result or write it as Parquet."""
+    queries = queries_by_name()
+    if name not in queries:
+        raise SystemExit(f"there is no query {name!r}; choose from {', '.join(sorted(queries))}")
+    result = queries[name](spark, data_dir)
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show()
 
 
 JOBS = (
@@ -149,6 +213,12 @@ JOBS = (
     train_head,
     retrain,
     fine_tune,
+    stream_files,
+    stream_records,
+    stream_submissions,
+    stream_logs,
+    stream_events,
+    query,
 )
 
 

@@ -7,6 +7,8 @@ from fretscope.domain import ACCEPTED_FORMATS
 from fretscope.imaging.jvm import jpeg_frame
 from fretscope.operators.shaping import with_fields
 
+HEADER_FIELDS = ("image_format", "width", "height", "num_channels")
+
 # Every header but JPEG's has its fields at fixed places within this many bytes.
 _FIXED_HEADER_BYTES = 30
 
@@ -73,7 +75,7 @@ _IS_VALID = f"width > 0 AND height > 0 AND num_channels BETWEEN 1 AND 4 AND imag
 
 
 def with_header(rows: DataFrame) -> DataFrame:
-    """Add image_format, width, height and num_channels of `content`, null without a readable header, and is_valid.
+    """Add the `HEADER_FIELDS` of `content`, null without a readable header, and is_valid.
 
     A header is readable if it is complete through its size and colour fields, even if the pixels are cut off.
     """

@@ -29,8 +29,11 @@ def map_pictures(
 
     @F.arrow_udf(result_type)
     def apply(pictures: pa.Array, *columns: pa.Array) -> pa.Array:
-        rows = zip(_pixels(pictures), pictures.field("error").to_pylist(), *[column.to_pylist() for column in columns])
-        results = [{"decode_error": error} if pixels is None else function(pixels, *rest) for pixels, error, *rest in rows]
+        errors = pictures.field("error").to_pylist()
+        results = [
+            {"decode_error": error} if pixels is None else function(pixels, *values)
+            for pixels, error, *values in zip(_pixels(pictures), errors, *[column.to_pylist() for column in columns])
+        ]
         return pa.array(results, arrow_type)
 
     picture = decode(F.col("content"), F.when(F.col("is_valid"), F.col("image_format")))

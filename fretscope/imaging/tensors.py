@@ -36,11 +36,10 @@ def _triangle_filter(length: int, side: int) -> list[tuple[slice, np.ndarray]]:
 
 def resize(rgb: np.ndarray, side: int = INPUT_SIDE) -> np.ndarray:
     """Bilinear resize to 3 x side x side; the filter widens when shrinking, to avoid aliasing."""
-    height, width, _ = rgb.shape
     planes = rgb.transpose(2, 0, 1)
-    rows = [weights @ planes[:, lines].astype(np.float32, order="C") for lines, weights in _triangle_filter(height, side)]
-    tall = np.concatenate(rows, axis=1)
-    return np.concatenate([tall[:, :, lines] @ weights.T for lines, weights in _triangle_filter(width, side)], axis=2)
+    down, across = (_triangle_filter(length, side) for length in rgb.shape[:2])
+    rows = np.concatenate([weights @ planes[:, lines].astype(np.float32, order="C") for lines, weights in down], axis=1)
+    return np.concatenate([rows[:, :, lines] @ weights.T for lines, weights in across], axis=2)
 
 
 def to_tensor(pixels: np.ndarray) -> np.ndarray:

@@ -6,7 +6,6 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fretscope import schemas
 from fretscope.domain import LABELS, SOURCES
 from fretscope.functions import paths
 from fretscope.functions.identity import content_hash
@@ -105,15 +104,13 @@ def class_balance(catalog: DataFrame, target: int = 250) -> DataFrame:
         F.count("*").alias("n_images"),
         F.expr("count(DISTINCT image_hash) + count_if(image_hash IS NULL) AS n_distinct"),
     )
-    labels = small_table(catalog.sparkSession, ({"label": label} for label in LABELS), schemas.struct(label=schemas.TEXT))
+    zeros = ({"label": label, "n_images": 0, "n_distinct": 0} for label in LABELS)
     return (
-        labels.join(counts, "label", "left")
-        .fillna(0)
-        .selectExpr(
-            "*",
-            "try_divide(n_images, sum(n_images) OVER ()) AS share",
-            f"greatest({int(target)} - n_distinct, 0) AS shortfall",
-        )
+        counts.union(small_table(catalog.sparkSession, zeros, counts.schema))
+        .groupBy("label")
+        .agg(F.sum("n_images").alias("n_images"), F.sum("n_distinct").alias("n_distinct"))
+        .withColumn("share", F.expr("try_divide(n_images, sum(n_images) OVER ())"))
+        .withColumn("shortfall", F.greatest(target - F.col("n_distinct"), F.lit(0)))
     )
 
 

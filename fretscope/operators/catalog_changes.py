@@ -14,6 +14,7 @@ from fretscope.scratch import checkpoint
 
 _UNIQUE_KEYS = {"internal_id": ("internal_id",), "source_id": SOURCE_KEY}
 _KEY_COLUMNS = ("internal_id", *SOURCE_KEY)
+_COLUMNS = schemas.CATALOG.names
 
 
 def validated(records: DataFrame) -> DataFrame:
@@ -43,36 +44,49 @@ def _with_holders(offers: DataFrame, catalog: DataFrame, aggregate: str) -> Data
     return joined
 
 
-def key_holders(records: DataFrame, catalog: DataFrame) -> DataFrame:
-    """For each valid record, tried alone: the ids of the catalog rows that hold its keys, and whether none does."""
-    return _with_holders(_offers(records).where("is_valid"), catalog, "min(id)").selectExpr(
+def strict_checks(records: DataFrame, catalog: DataFrame) -> DataFrame:
+    """For each record, tried alone: the ids of the catalog rows that hold its keys, and whether it is `accepted`.
+
+    A record `is_clear` if it is accepted and shares no key with another offered record either.
+    """
+    offers = checkpoint(_with_holders(_offers(records), catalog, "min(id)"))
+    rivals = unique_keys.contested(offers).select("seq", F.lit(True).alias("has_rival"))
+    accepted = "is_valid AND internal_id_holder IS NULL AND source_id_holder IS NULL"
+    return offers.join(rivals, "seq", "left").selectExpr(
         "seq",
-        "internal_id_holder IS NULL AND source_id_holder IS NULL AS accepted",
+        "batch_id",
+        "internal_id AS given_internal_id",
+        "is_valid",
         "internal_id_holder",
         "source_id_holder",
+        f"{accepted} AS accepted",
+        f"{accepted} AND has_rival IS NULL AS is_clear",
     )
 
 
 def insert_outcomes(records: DataFrame, catalog: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """Offer records in `seq` order. Gives each its `outcome`: invalid, skipped for a taken key, or inserted."""
     offers = _with_holders(_offers(records), catalog, "min(id)")
-    return _decide(offers.withColumn("held_by_catalog", F.expr("isnotnull(coalesce(internal_id_holder, source_id_holder))")), task_rows)
+    is_held = F.coalesce("internal_id_holder", "source_id_holder").isNotNull()
+    return _decide(offers.withColumn("held_by_catalog", is_held), task_rows)
 
 
-def replay_outcomes(records: DataFrame, deletes: DataFrame, catalog: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+def replay_outcomes(
+    records: DataFrame, deletes: DataFrame, catalog: DataFrame, task_rows: int = TASK_ROWS
+) -> DataFrame:
     """Like `insert_outcomes`, with deletes (internal_id, after_seq) in between that free both keys of a row.
 
     Whether or not a record gets in, the delete that would remove it is known beforehand: the next one that names
     its internal_id. That is its `held_until`, which is null for the records that stay.
     """
     deletes = deletes.selectExpr("lower(internal_id) AS internal_id", "after_seq").dropna().distinct()
-    offers = _offers(records).drop("held_until")
+    offers = checkpoint(_offers(records).drop("held_until"))
     first_delete = deletes.groupBy("internal_id").agg(F.min("after_seq").alias("held_until"))
     stored = skew_safe_join(catalog.select(*_KEY_COLUMNS), first_delete, ["internal_id"])
     timed = _with_holders(offers, stored, f"max(coalesce(held_until, {unique_keys.FOREVER}))")
     timed = timed.join(_next_delete(offers, deletes), "seq", "left")
-    held = F.expr("coalesce(seq <= greatest(internal_id_holder, source_id_holder), false)")
-    return _decide(timed.withColumn("held_by_catalog", held), task_rows)
+    is_held = F.expr("coalesce(seq <= greatest(internal_id_holder, source_id_holder), false)")
+    return _decide(timed.withColumn("held_by_catalog", is_held), task_rows)
 
 
 def _next_delete(offers: DataFrame, deletes: DataFrame) -> DataFrame:
@@ -110,10 +124,10 @@ def with_new_ids(outcomes: DataFrame, order: str, last_id: int) -> DataFrame:
 
 
 def as_catalog_rows(records: DataFrame) -> DataFrame:
-    """Records that have an `id`, in the catalog's form. A missing internal_id gets a random UUID, so write them once."""
-    absent = {field.name: F.lit(None).cast(field.dataType) for field in schemas.CATALOG if field.name not in records.columns}
-    complete = records.withColumns(absent).withColumn("internal_id", F.expr("coalesce(lower(internal_id), uuid())"))
-    return complete.select(*schemas.CATALOG.names)
+    """Numbered records in the catalog's form. A missing internal_id gets a random UUID, so write them only once."""
+    absent = [field for field in schemas.CATALOG if field.name not in records.columns]
+    complete = records.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
+    return complete.withColumn("internal_id", F.expr("coalesce(lower(internal_id), uuid())")).select(*_COLUMNS)
 
 
 def batch_statistics(outcomes: DataFrame) -> DataFrame:
@@ -127,7 +141,8 @@ def batch_statistics(outcomes: DataFrame) -> DataFrame:
 def conflict_groups(records: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """Group the valid records that either unique key ties together; a group is named by its first seq."""
     offers = checkpoint(_offers(records)).where("is_valid")
-    members = unique_keys.with_component(checkpoint(unique_keys.contested(offers)), task_rows).select("seq", "component")
+    contested = checkpoint(unique_keys.contested(offers))
+    members = unique_keys.with_component(contested, task_rows).select("seq", "component")
     groups = members.groupBy("component").agg(F.min("seq").alias("group_seq"), F.count("*").alias("group_size"))
     grouped = offers.select("seq").join(skew_safe_join(members, groups, ["component"], "inner"), "seq", "left")
     return grouped.selectExpr("seq", "coalesce(group_seq, seq) AS group_seq", "coalesce(group_size, 1) AS group_size")
@@ -138,7 +153,7 @@ def delete_outcomes(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     wanted = requests.select("request_id", F.lower("internal_id").alias("internal_id"))
     firsts = wanted.groupBy("internal_id").agg(F.min("request_id").alias("request_id"))
     hits = firsts.join(narrowed(catalog, wanted, ["internal_id"]), "internal_id").select("request_id", "id")
-    return wanted.join(hits, "request_id", "left").selectExpr("request_id", "internal_id", "id IS NOT NULL AS deleted", "id")
+    return wanted.join(hits, "request_id", "left").withColumn("deleted", F.col("id").isNotNull())
 
 
 def without_deleted(catalog: DataFrame, requests: DataFrame) -> DataFrame:

@@ -33,7 +33,8 @@ def fingerprints(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] =
 
 def version_register(manifests: DataFrame) -> DataFrame:
     """Each dataset version with its fingerprint and `same_as`, the first version that had this content."""
-    versions = fingerprints(manifests, MANIFEST_COLUMNS, ["dataset_version"], F.min("committed_at").alias("committed_at"))
+    committed_at = F.min("committed_at").alias("committed_at")
+    versions = fingerprints(manifests, MANIFEST_COLUMNS, ["dataset_version"], committed_at)
     first_alike = "first(dataset_version) OVER (PARTITION BY fingerprint ORDER BY committed_at, dataset_version)"
     return versions.selectExpr("*", f"{first_alike} AS same_as")
 

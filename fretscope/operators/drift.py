@@ -28,7 +28,7 @@ def daily_totals(unique_events: DataFrame, *keys: str) -> DataFrame:
 
 
 def rolling_by_day(totals: DataFrame, *keys: str, days: int = WINDOW_DAYS) -> DataFrame:
-    """From `daily_totals`: each day's mean, and that of its last `days` calendar days, every event weighing the same."""
+    """From `daily_totals`: each day's mean, and the mean of all events of its last `days` calendar days."""
     recent = Window.partitionBy(*keys).orderBy(F.unix_date("day")).rangeBetween(1 - days, 0)
     rolling_n = F.sum("n_events").over(recent)
     return totals.select(
@@ -73,9 +73,14 @@ def alert_episodes(trend: DataFrame, *keys: str, threshold: float = CONFIDENCE_T
 
 def sliding_windows(totals: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     """From `daily_totals`: the mean of every window of `days` days that starts at a UTC midnight and has events."""
-    fed = totals.selectExpr("*", f"explode(sequence(0, {days - 1})) AS age").withColumn("start", F.date_sub("day", "age"))
-    return fed.groupBy(midnight("start").alias("window_start"), midnight(F.date_add("start", days)).alias("window_end")).agg(
-        F.sum("n_events").alias("n_events"), exact_mean(F.sum("total"), F.sum("n_events")).alias("mean_confidence")
+    return (
+        totals.withColumn("age", F.explode(F.lit(list(range(days)))))
+        .withColumn("start", F.date_sub("day", "age"))
+        .groupBy(midnight("start").alias("window_start"), midnight(F.date_add("start", days)).alias("window_end"))
+        .agg(
+            F.sum("n_events").alias("n_events"),
+            exact_mean(F.sum("total"), F.sum("n_events")).alias("mean_confidence"),
+        )
     )
 
 
@@ -91,7 +96,9 @@ def rolling_by_event(events: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
         F.count("*").alias("n"), F.sum(exact("confidence_score")).alias("total")
     )
     aged_out = f"at + {days * MICROS_PER_DAY + 1}"
-    changes = per_instant.selectExpr("model_version", f"stack(2, at, n, total, {aged_out}, -n, -total) AS (at, n, total)")
+    changes = per_instant.selectExpr(
+        "model_version", f"stack(2, at, n, total, {aged_out}, -n, -total) AS (at, n, total)"
+    )
     sliced = changes.withColumn("slice", F.shiftright("at", _SLICE_BITS))
     summed = running_sums(sliced, ["model_version"], ["at"], rolling_n="n", rolling_total="total").where("n > 0")
     means = summed.select(
@@ -105,10 +112,11 @@ def rolling_by_event(events: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
 def weekly_drift(events: DataFrame) -> DataFrame:
     """The population stability index of each week's confidence bands against the model version's first week."""
     week_start = F.date_sub(calendar_day(CAPTURED), F.weekday(calendar_day(CAPTURED))).alias("week_start")
-    unique = each_once(events, "model_version", week_start, confidence_band("confidence_score").alias("band"), "predicted_class")
+    band = confidence_band("confidence_score").alias("band")
+    unique = each_once(events, "model_version", week_start, band, "predicted_class")
     # Half an event is added to every band, so that an empty one has a logarithm.
     shares = ", ".join(
-        f"(count_if(band = {band}) + 0.5D) / (count(*) + {CONFIDENCE_BANDS / 2}D)" for band in range(CONFIDENCE_BANDS)
+        f"(count_if(band = {i}) + 0.5D) / (count(*) + {CONFIDENCE_BANDS / 2}D)" for i in range(CONFIDENCE_BANDS)
     )
     weekly = unique.groupBy("model_version", "week_start").agg(
         F.count("*").alias("n_events"),

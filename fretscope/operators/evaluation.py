@@ -14,11 +14,8 @@ from fretscope.operators.ordering import top_per_key
 
 def known_truth(catalog: DataFrame) -> DataFrame:
     """(image_hash, truth, catalog_id) of the pictures whose records all have the same label."""
-    first, second = LABELS
-    per_picture = catalog.groupBy("image_hash").agg(
-        F.expr(f"CASE WHEN every(label = '{first}') THEN '{first}' WHEN every(label = '{second}') THEN '{second}' END AS truth"),
-        F.min("id").alias("catalog_id"),
-    )
+    truth = F.coalesce(*[F.when(F.every(F.col("label") == label), label) for label in LABELS])
+    per_picture = catalog.groupBy("image_hash").agg(truth.alias("truth"), F.min("id").alias("catalog_id"))
     return per_picture.where("image_hash IS NOT NULL AND truth IS NOT NULL")
 
 
@@ -101,4 +98,6 @@ def confident_errors(events: DataFrame, catalog: DataFrame, top: int = 20) -> Da
     labelled = _labelled(unique, catalog, ["predicted_class"], F.max("confidence_score").alias("max_confidence"))
     errors = labelled.where("predicted_class != truth")
     worst = top_per_key(errors, ["model_version"], [F.desc("max_confidence"), "image_hash"], top, "position")
-    return worst.selectExpr("model_version", "position", "image_hash", "catalog_id", "truth", "max_confidence", "n AS n_errors")
+    return worst.selectExpr(
+        "model_version", "position", "image_hash", "catalog_id", "truth", "max_confidence", "n AS n_errors"
+    )

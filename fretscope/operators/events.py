@@ -14,6 +14,7 @@ from fretscope.functions import scores
 from fretscope.functions.times import calendar_day
 
 CAPTURED = "image_capture_timestamp"
+SESSION_COLUMNS = ("session_id", CAPTURED, "confidence_score", "inference_latency_ms", "predicted_class")
 
 # 2**16 registers put the standard error of a distinct count at 0.4%.
 _SKETCH_BITS = 16
@@ -82,9 +83,6 @@ def first_per_image(events: DataFrame) -> DataFrame:
     return per_image.select("image_hash", *[f"first.{name}" for name in ["event_id", *kept]], "n_events", "n_sessions")
 
 
-SESSION_COLUMNS = ("session_id", CAPTURED, "confidence_score", "inference_latency_ms", "predicted_class")
-
-
 def session_measures() -> list[Column]:
     """The aggregates of a session that can be kept up event by event; they need `SESSION_COLUMNS`."""
     return [
@@ -113,7 +111,7 @@ def session_summaries(events: DataFrame) -> DataFrame:
 def metrics_by_field(events: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Volume, confidence and latency for each value of each of the fields, from one pass."""
     measures = ["confidence_score", "inference_latency_ms"]
-    texts = [F.coalesce(F.col(name).cast("string"), F.lit("unknown")).alias(f"value_{i}") for i, name in enumerate(fields)]
+    texts = [F.expr(f"coalesce(string({name}), 'unknown') AS value_{i}") for i, name in enumerate(fields)]
     pairs = [column for i, name in enumerate(fields) for column in (F.lit(name), F.col(f"value_{i}"))]
     return (
         each_once(events, *measures, *texts)
@@ -153,8 +151,8 @@ def distinct_counts(events: DataFrame) -> DataFrame:
     daily = events.groupBy(capture_day()).agg(
         *[F.hll_sketch_agg(F.xxhash64(column), _SKETCH_BITS).alias(name) for name, column in counted.items()]
     )
-    fed = daily.selectExpr("*", f"explode(sequence(0, {WINDOW_DAYS - 1})) AS age").withColumn("day", F.date_add("day", "age"))
-    weekly = fed.groupBy("day").agg(
+    aged = daily.withColumn("age", F.explode(F.lit(list(range(WINDOW_DAYS)))))
+    weekly = aged.groupBy(F.date_add("day", "age").alias("day")).agg(
         *[F.expr(f"max(hll_sketch_estimate({name})) FILTER (WHERE age = 0) AS day_{name}") for name in counted],
         *[F.expr(f"hll_sketch_estimate(hll_union_agg({name})) AS week_{name}") for name in counted],
     )
@@ -177,7 +175,8 @@ def version_agreement(events: DataFrame) -> DataFrame:
     verdicts = events.groupBy("image_hash", "model_version").agg(
         F.max(F.struct(CAPTURED, "event_id", "predicted_class"))["predicted_class"].alias("verdict")
     )
-    per_image = verdicts.groupBy("image_hash").agg(F.expr("sort_array(collect_list(struct(model_version, verdict))) AS pattern"))
+    pattern = F.sort_array(F.collect_list(F.struct("model_version", "verdict")))
+    per_image = verdicts.groupBy("image_hash").agg(pattern.alias("pattern"))
     patterns = per_image.where("size(pattern) > 1").groupBy("pattern").agg(F.count("*").alias("n"))
     pairs = patterns.selectExpr("*", "posexplode(pattern) AS (place, a)").selectExpr(
         "n", "a", "explode(slice(pattern, place + 2, size(pattern))) AS b"
@@ -193,11 +192,9 @@ def version_agreement(events: DataFrame) -> DataFrame:
 
 def merge_report(stored: DataFrame, logged: DataFrame) -> DataFrame:
     """Per UTC day, what merging the logged events into the stored ones does. A stored event always wins."""
-    sides = [
-        each_once(events, F.struct(capture_day(), "confidence_score").alias(name))
-        for name, events in (("stored", stored), ("logged", logged))
-    ]
-    merged = sides[0].join(sides[1], "event_id", "full").selectExpr("stored", "logged", "coalesce(stored, logged) AS kept")
+    facts = F.struct(capture_day(), "confidence_score")
+    both = each_once(stored, facts.alias("stored")).join(each_once(logged, facts.alias("logged")), "event_id", "full")
+    merged = both.withColumn("kept", F.coalesce("stored", "logged"))
     return merged.groupBy("kept.day").agg(
         F.count("stored").alias("n_stored"),
         F.expr("count_if(stored IS NOT NULL AND logged IS NOT NULL) AS n_matched"),

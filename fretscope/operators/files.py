@@ -21,7 +21,9 @@ CURATION = schemas.struct(
 
 def with_layout(files: DataFrame) -> DataFrame:
     """Add file_name, in_layout, and the stage, source, split and label that the path names; null for strays."""
-    placed = files.withColumns({"file_name": paths.file_name("path"), "in_layout": paths.directly_in("path", LAYOUT_FOLDERS)})
+    placed = files.withColumns(
+        {"file_name": paths.file_name("path"), "in_layout": paths.directly_in("path", LAYOUT_FOLDERS)}
+    )
     staged = placed.withColumn("stage", F.when(F.col("in_layout"), paths.segment("path", 1)))
     return staged.withColumns(
         {
@@ -53,7 +55,7 @@ def folder_report(listing: DataFrame) -> DataFrame:
 
 
 def probed(files: DataFrame) -> DataFrame:
-    """Add image_hash, file_size_bytes and the header's facts. Without a readable header, the suffix names the format."""
+    """Add image_hash, file_size_bytes and the header's facts. Without a header, the suffix names the format."""
     by_name = F.upper(F.substr(paths.suffix(paths.file_name("path")), F.lit(2)))
     return with_header(files).withColumns(
         {
@@ -88,7 +90,7 @@ def as_records(raw_files: DataFrame) -> DataFrame:
 
 
 def ingest_outcomes(records: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add `outcome` to `as_records`: of the readable files with a key that the catalog lacks, the first path goes in."""
+    """Add `outcome` to `as_records`: of the readable files with a new key, the first by path goes in."""
     firsts = records.where("size(violations) = 0").groupBy(*SOURCE_KEY).agg(F.min("path").alias("path"))
     new = not_in(firsts, catalog, SOURCE_KEY).select("path", F.lit("inserted").alias("outcome"))
     outcome = F.expr("coalesce(outcome, if(size(violations) = 0, 'skipped', 'unreadable'))")
@@ -117,7 +119,7 @@ def source_id_collisions(raw_files: DataFrame) -> DataFrame:
 
 def curation_facts(raw_files: DataFrame) -> DataFrame:
     """All that `curation` needs to know of each raw file."""
-    return probed(raw_files).select("path", paths.segment("path", -2).alias("label"), "image_hash", "is_valid", "modified_at")
+    return probed(with_layout(raw_files)).select("path", "label", "image_hash", "is_valid", "modified_at")
 
 
 def curation(facts: DataFrame) -> DataFrame:
@@ -127,11 +129,11 @@ def curation(facts: DataFrame) -> DataFrame:
     group has at most one file per source.
     """
     oldest = facts.where("is_valid").groupBy("image_hash").agg(F.expr("min(struct(modified_at, path, label)) AS file"))
-    name = paths.file_name("path")
-    kept = oldest.select("image_hash", "file.*").withColumn("name", name)
+    kept = oldest.select("image_hash", "file.*").withColumn("name", paths.file_name("path"))
     is_first = F.expr("row_number() OVER (PARTITION BY label, name ORDER BY modified_at, path) = 1")
-    free_name = F.when(is_first, name).otherwise(F.concat(paths.segment("path", 2), F.lit("-"), "image_hash", paths.suffix(name)))
-    places = kept.select("image_hash", F.col("path").alias("kept_path"), paths.curated_path("label", free_name).alias("place"))
+    other_name = F.concat(paths.segment("path", 2), F.lit("-"), "image_hash", paths.suffix("name"))
+    place = paths.curated_path("label", F.when(is_first, F.col("name")).otherwise(other_name))
+    places = kept.select("image_hash", F.col("path").alias("kept_path"), place.alias("place"))
     return skew_safe_join(facts, places, ["image_hash"]).selectExpr(
         "path",
         "label",
@@ -151,18 +153,17 @@ def with_split(curated_files: DataFrame) -> DataFrame:
 
 def split_faults(files: DataFrame) -> DataFrame:
     """From the curated and split files: pictures that leak across splits, have both labels, or were never curated."""
-    per_picture = (
+    counts = [f"n_{split}" for split in SPLITS]
+    has_label = [F.bool_or((F.col("stage") == "splits") & (F.col("label") == label)) for label in LABELS]
+    return (
         with_layout(files)
         .groupBy(content_hash("content").alias("image_hash"))
         .agg(
-            *[F.count_if(F.col("split") == split).alias(f"n_{split}") for split in SPLITS],
-            F.expr(" + ".join(f"int(count_if(split = '{split}') > 0)" for split in SPLITS)).alias("n_splits"),
-            F.expr(" AND ".join(f"bool_or(stage = 'splits' AND label = '{label}')" for label in LABELS)).alias(
-                "label_conflict"
-            ),
+            *[F.count_if(F.col("split") == split).alias(name) for split, name in zip(SPLITS, counts)],
+            F.least(*has_label).alias("label_conflict"),
             F.expr("NOT bool_or(stage = 'curated') AS not_curated"),
         )
+        .withColumn("n_splits", sum((F.col(name) > 0).cast("int") for name in counts))
+        .where("n_splits > 1 OR n_splits = 1 AND (label_conflict OR not_curated)")
+        .selectExpr("image_hash", *counts, "n_splits > 1 AS in_several_splits", "label_conflict", "not_curated")
     )
-    faulty = per_picture.where("n_splits > 1 OR n_splits = 1 AND (label_conflict OR not_curated)")
-    counts = [f"n_{split}" for split in SPLITS]
-    return faulty.selectExpr("image_hash", *counts, "n_splits > 1 AS in_several_splits", "label_conflict", "not_curated")

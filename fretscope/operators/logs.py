@@ -89,8 +89,8 @@ def _typed(variant: str, field: StructField) -> str:
     elif field.dataType == schemas.DOUBLE:
         value = f"if({json_type} IN ('STRING', 'BOOLEAN'), NULL, try_cast({variant} AS double))"
     else:
-        members = [f"{_typed(f"try_variant_get({variant}, '$.{part.name}')", part)} AS {part.name}" for part in field.dataType]
-        value = f"struct({', '.join(members)})"
+        members = {part.name: _typed(f"try_variant_get({variant}, '$.{part.name}')", part) for part in field.dataType}
+        value = "struct(" + ", ".join(f"{member} AS {name}" for name, member in members.items()) + ")"
     return f"if({variant} IS NULL, {_DEFAULTS[field.name]}, {value})" if field.name in _DEFAULTS else value
 
 
@@ -101,8 +101,8 @@ def quarantined(parsed_lines: DataFrame) -> DataFrame:
 
 def first_deliveries(parsed_lines: DataFrame) -> DataFrame:
     """Of the valid lines with one event_id, the one that came first, even if later ones differ."""
-    events = parsed_lines.where("is_valid").select("log_id", "received_at", "ddtags", "sent_event_id", *schemas.EVENT.names)
-    return first_per_key(events, ["event_id"], ["log_id"])
+    columns = ["log_id", "received_at", "ddtags", "sent_event_id", *schemas.EVENT.names]
+    return first_per_key(parsed_lines.where("is_valid").select(*columns), ["event_id"], ["log_id"])
 
 
 def as_stored_events(delivered: DataFrame) -> DataFrame:

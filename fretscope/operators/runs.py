@@ -10,7 +10,10 @@ from fretscope.operators.ordering import first_per_key, running_sums, slice_in_o
 
 EPOCH_KEY = ("run_id", "epoch", "split")
 
-_CELLS = {"tp": "is_electric AND margin > 0", "fp": "NOT is_electric AND margin > 0"} | {
+_SETTINGS = ("run_status", "learning_rate", "batch_size", "weight_decay")
+_CELLS = {
+    "tp": "is_electric AND margin > 0",
+    "fp": "NOT is_electric AND margin > 0",
     "fn": "is_electric AND margin <= 0",
     "tn": "NOT is_electric AND margin <= 0",
 }
@@ -53,12 +56,17 @@ def epoch_metrics(outputs: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def best_per_dataset(runs: DataFrame, outputs: DataFrame, catalog: DataFrame) -> DataFrame:
     """The finished run and epoch with the best validation accuracy on each dataset version. Test never decides."""
-    accuracies = [F.expr(f"max(accuracy) FILTER (WHERE split = '{split}') AS {split}_accuracy") for split in ("val", "test")]
-    epochs = epoch_metrics(outputs, catalog).groupBy("run_id", "epoch").agg(*accuracies)
+    metrics = epoch_metrics(outputs, catalog)
+    epochs = metrics.groupBy("run_id", "epoch").agg(
+        F.expr("max(accuracy) FILTER (WHERE split = 'val') AS val_accuracy"),
+        F.expr("max(accuracy) FILTER (WHERE split = 'test') AS test_accuracy"),
+    )
     finished = runs.where("run_status = 'FINISHED' AND dataset_version IS NOT NULL")
     candidates = epochs.where("val_accuracy IS NOT NULL").join(finished, "run_id")
     best = first_per_key(candidates, ["dataset_version"], [F.desc("val_accuracy"), "run_id", "epoch"])
-    return best.select("dataset_version", "run_id", "epoch", "learning_rate", "batch_size", "val_accuracy", "test_accuracy")
+    return best.select(
+        "dataset_version", "run_id", "epoch", "learning_rate", "batch_size", "val_accuracy", "test_accuracy"
+    )
 
 
 def final_metrics(runs: DataFrame, outputs: DataFrame, catalog: DataFrame, manifests: DataFrame) -> DataFrame:
@@ -66,18 +74,21 @@ def final_metrics(runs: DataFrame, outputs: DataFrame, catalog: DataFrame, manif
     epochs = epoch_metrics(outputs.where("split = 'val'"), catalog).where("n_usable > 0")
     last = first_per_key(epochs, ["run_id"], [F.desc("epoch")]).select("run_id", *RUN_METRICS)
     sizes = manifests.groupBy("dataset_version").agg(F.count("*").alias("manifest_rows"))
-    return runs.join(sizes, "dataset_version", "left").join(last, "run_id", "left").fillna(0, ["manifest_rows", *_CELLS])
+    described = runs.join(sizes, "dataset_version", "left").join(last, "run_id", "left")
+    return described.fillna(0, ["manifest_rows", *_CELLS])
 
 
 def as_run_log(final: DataFrame) -> DataFrame:
     """`final_metrics` in the form of the run log; dataset_state flags a missing or unknown dataset version."""
-    settings = ", ".join(f"'{name}', string({name})" for name in ("run_status", "learning_rate", "batch_size", "weight_decay"))
+    settings = ", ".join(f"'{name}', string({name})" for name in _SETTINGS)
     metrics = ", ".join(f"'val_{name}', double({name})" for name in RUN_METRICS)
     return final.selectExpr(
         "string(run_id) AS run_id",
         "started_at",
         "dataset_version",
-        "CASE WHEN dataset_version IS NULL THEN 'missing' WHEN manifest_rows = 0 THEN 'unknown' ELSE 'known' END AS dataset_state",
+        """CASE WHEN dataset_version IS NULL THEN 'missing'
+                WHEN manifest_rows = 0 THEN 'unknown'
+                ELSE 'known' END AS dataset_state""",
         f"map_filter(map({settings}), (name, value) -> value IS NOT NULL) AS settings",
         f"map_filter(map({metrics}), (name, value) -> value IS NOT NULL) AS metrics",
     )
@@ -97,8 +108,9 @@ def roc_auc(outputs: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     sliced = slice_in_order(per_margin, [*EPOCH_KEY, "margin"])
     ranked = running_sums(sliced, EPOCH_KEY, ["margin"], acoustic_so_far="acoustic")
+    pairs_won = F.expr("sum(electric * (acoustic_so_far - acoustic / 2))")
     return ranked.groupBy(*EPOCH_KEY).agg(
         F.sum("electric").alias("n_electric"),
         F.sum("acoustic").alias("n_acoustic"),
-        F.expr("try_divide(sum(electric * (acoustic_so_far - acoustic / 2)), double(sum(electric)) * sum(acoustic)) AS auc"),
+        F.try_divide(pairs_won, F.expr("double(sum(electric)) * sum(acoustic)")).alias("auc"),
     )

@@ -102,7 +102,9 @@ def classified(images: DataFrame, model: ImageModel) -> DataFrame:
 
 
 def detected_and_classified(
-    images: DataFrame, model: ImageModel, detect: Callable[[np.ndarray], Box | None] = find_subject, margin: float = 0.15
+    images: DataFrame, model: ImageModel, detect: Callable[
+        [np.ndarray], Box | None
+    ] = find_subject, margin: float = 0.15
 ) -> DataFrame:
     """Add the `box` that the detector finds, and the model's decision on that crop, widened by `margin` each way.
 

@@ -17,13 +17,13 @@ from fretscope.functions.identity import content_hash, derived_uuid
 from fretscope.functions.rules import event_violations
 from fretscope.functions.scores import latency_ms
 from fretscope.functions.times import timestamp_filename
-from fretscope.imaging.headers import with_header
+from fretscope.imaging.headers import HEADER_FIELDS, with_header
 from fretscope.imaging.pictures import map_pictures
 from fretscope.imaging.png import encode_png
 from fretscope.imaging.tensors import to_tensor
 from fretscope.models.networks import ImageModel, broadcast_model
-from fretscope.operators.scoring import with_decision
-from fretscope.operators.shaping import spread
+from fretscope.operators.scoring import DECISION, with_decision
+from fretscope.operators.shaping import spread, with_fields
 
 
 def admitted(submissions: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def admitted(submissions: DataFrame) -> DataFrame:
     )
     chosen = submissions.withColumn("upload_state", upload_state).selectExpr(
         "*",
-        "CASE WHEN camera_bytes IS NOT NULL THEN 'camera' WHEN upload_state = 'admitted' THEN 'upload' END AS input_method",
+        "if(camera_bytes IS NOT NULL, 'camera', if(upload_state = 'admitted', 'upload', NULL)) AS input_method",
         "coalesce(camera_bytes, if(upload_state = 'admitted', upload_bytes, NULL)) AS content",
     )
     return chosen.drop("upload_name", "upload_bytes", "camera_bytes")
@@ -57,10 +57,7 @@ def camera_frames(submissions: DataFrame) -> DataFrame:
     return encoded.select(
         "submission_id",
         timestamp_filename("submitted_at").alias("filename"),
-        "image_format",
-        "width",
-        "height",
-        "num_channels",
+        *HEADER_FIELDS,
         "png",
         content_hash("png").alias("image_hash"),
         F.length("png").cast("long").alias("file_size_bytes"),
@@ -102,16 +99,13 @@ def predictions(submissions: DataFrame, model: ImageModel) -> DataFrame:
         F.lit(model.version).alias("model_version"),
         "upload_state",
         "input_method",
-        F.expr("CASE WHEN input_method IS NULL THEN 'no_input' WHEN is_valid THEN 'accepted' ELSE 'invalid' END AS outcome"),
+        F.expr("if(input_method IS NULL, 'no_input', if(is_valid, 'accepted', 'invalid')) AS outcome"),
         "decode_error",
         F.when(F.col("is_valid"), timestamp_filename("submitted_at")).alias("image_filename"),
-        *[F.expr(f"if(is_valid, {name}, NULL) AS {name}") for name in ("image_format", "width", "height", "num_channels")],
+        *[F.expr(f"if(is_valid, {name}, NULL) AS {name}") for name in HEADER_FIELDS],
         F.coalesce("png_hash", "upload_hash").alias("image_hash"),
         F.coalesce("png_size", "upload_size").alias("file_size_bytes"),
-        "acoustic",
-        "electric",
-        "predicted_class",
-        "confidence",
+        *DECISION,
         latency_ms(F.col("elapsed_s")).alias("latency_ms"),
     )
 
@@ -157,4 +151,4 @@ def _checked_events(predicted: DataFrame) -> DataFrame:
         "input_method",
         "submission_id",
     )
-    return events.withColumn("violations", event_violations())
+    return with_fields(events, F.struct(event_violations().alias("violations")))

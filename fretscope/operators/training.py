@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched, product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,9 @@ from fretscope.models.networks import LinearHead, TileNetwork, broadcast_model
 from fretscope.operators.datasets import fingerprints
 from fretscope.session import task_count
 
+# A solver makes dozens of passes, so a task with fewer rows than this would be mostly overhead.
+_MIN_ROWS_PER_TASK = 4000
+
 # Adam's usual decay rates for the mean and the mean square of the gradient (Kingma and Ba, ICLR 2015).
 _MEAN_DECAY = 0.9
 _SQUARE_DECAY = 0.999
@@ -35,32 +39,43 @@ def _class_index(classes: Sequence[str]) -> Column:
     return F.array_position(F.lit(list(classes)), F.col("label")) - 1
 
 
-def describe(rows: DataFrame, classes: Sequence[str], identity: str, is_usable: Column | None = None) -> Row:
-    """The fingerprint of the labelled rows, n_train, n_val, and whether training has every class, from one pass."""
-    usable = F.lit(True) if is_usable is None else is_usable
-    in_train = [F.count_if(usable & (F.col("split") == "train") & (F.col("label") == name)) for name in classes]
-    return fingerprints(
-        labelled(rows, classes),
-        [identity, "label", "split"],
-        (),
-        (F.least(*in_train) > 0).alias("has_every_class"),
-        sum(in_train).alias("n_train"),
-        F.count_if(usable & (F.col("split") == "val")).alias("n_val"),
-    ).first()
+class TrainingSet(NamedTuple):
+    """Rows with a `split` and a `label`, and what one pass over the labelled ones has found."""
+
+    rows: DataFrame
+    classes: Sequence[str]
+    fingerprint: str
+    n_train: int
+    n_val: int
+    has_every_class: bool
+
 
+def describe(rows: DataFrame, classes: Sequence[str], identity: str, inputs: str = "features") -> TrainingSet:
+    """Count the rows whose `inputs` aren't null, and fingerprint `identity`, label and split of all labelled ones."""
+    is_train, is_val = (F.col(inputs).isNotNull() & (F.col("split") == split) for split in ("train", "val"))
+    per_class = [F.count_if(is_train & (F.col("label") == name)).alias(name) for name in classes]
+    measures = [*per_class, F.count_if(is_val).alias("n_val")]
+    found = fingerprints(labelled(rows, classes), [identity, "label", "split"], (), *measures).first()
+    sizes = [found[name] for name in classes]
+    return TrainingSet(rows, classes, found.fingerprint, sum(sizes), found.n_val, all(sizes))
 
-def fit_head(
-    vectors: DataFrame, classes: Sequence[str], version: str, weight_decay: float, standardize: bool
-) -> LinearHead:
+
+def fit_head(data: TrainingSet, version: str, weight_decay: float, standardize: bool, tolerance: float) -> LinearHead:
     """Logistic regression on the `features` of the train split, with MLlib.
 
     It minimises the mean log loss plus weight_decay / 2 times the sum of the squared weights. With `standardize`
     the penalty applies as if every feature had been scaled to unit variance.
     """
-    usable = labelled(vectors, classes, ["train"]).where("features IS NOT NULL")
-    train = usable.select(array_to_vector(F.col("features")).alias("features"), _class_index(classes).alias("label"))
-    family = "binomial" if len(classes) == 2 else "multinomial"
-    model = LogisticRegression(family=family, regParam=weight_decay, standardization=standardize, maxIter=1000).fit(train)
+    train = (
+        labelled(data.rows, data.classes, ["train"])
+        .where("features IS NOT NULL")
+        .select(array_to_vector(F.col("features")).alias("features"), _class_index(data.classes).alias("label"))
+        .coalesce(1 + data.n_train // _MIN_ROWS_PER_TASK)
+    )
+    family = "binomial" if len(data.classes) == 2 else "multinomial"
+    model = LogisticRegression(
+        family=family, regParam=weight_decay, standardization=standardize, tol=tolerance, maxIter=1000
+    ).fit(train)
     weight, bias = model.coefficientMatrix.toArray(), model.interceptVector.toArray()
     if family == "binomial":
         weight, bias = np.concatenate([-weight, weight]) / 2, np.concatenate([-bias, bias]) / 2
@@ -73,21 +88,22 @@ def held_out_metrics(outputs: DataFrame, classes: Sequence[str]) -> dict[str, di
     Spark reduces the outputs to one row per cell of each confusion matrix.
     """
     probabilities = scores.softmax("logits", len(classes))
+    loss = scores.surprisal(scores.of_class("label", probabilities, classes))
     cells = (
         labelled(outputs, classes)
         .where("logits IS NOT NULL")
         .groupBy("model_version", "split", "label", scores.top_class(probabilities, classes).alias("predicted"))
-        .agg(F.count("*").alias("n"), F.sum(scores.surprisal(scores.of_class("label", probabilities, classes))).alias("loss"))
+        .agg(F.count("*").alias("n"), F.sum(loss).alias("loss"))
         .collect()
     )
     metrics: dict[str, dict[str, float]] = {}
     for version, split in {(cell.model_version, cell.split) for cell in cells}:
-        own = [cell for cell in cells if (cell.model_version, cell.split) == (version, split)]
-        metrics.setdefault(version, {}).update({f"{split}_{name}": value for name, value in _metrics(own, classes).items()})
+        own = _metrics([cell for cell in cells if (cell.model_version, cell.split) == (version, split)], classes)
+        metrics.setdefault(version, {}).update({f"{split}_{name}": value for name, value in own.items()})
     return metrics
 
 
-def _metrics(cells: list, classes: Sequence[str]) -> dict[str, float]:
+def _metrics(cells: list[Row], classes: Sequence[str]) -> dict[str, float]:
     counts = dict.fromkeys(product(classes, classes), 0) | {(cell.label, cell.predicted): cell.n for cell in cells}
     n = sum(counts.values())
     metrics = {f"{truth}_as_{predicted}": float(count) for (truth, predicted), count in counts.items()}
@@ -110,7 +126,7 @@ class TuningSettings:
 
 
 def tuning_examples(labelled_images: DataFrame) -> DataFrame:
-    """Decoded pictures (split, truth, width, rgb), dealt out evenly so that every task sees both classes.
+    """Decoded pictures with their truth, dealt out evenly so that every task sees both classes.
 
     Large pictures are shrunk to the input size here, once, rather than in every epoch.
     """
@@ -122,8 +138,11 @@ def tuning_examples(labelled_images: DataFrame) -> DataFrame:
         return {"rgb_width": rgb.shape[1], "rgb": rgb.tobytes()}
 
     decoded = map_pictures(labelled_images, shrink, rgb_width=schemas.INT, rgb=schemas.BYTES).where("rgb IS NOT NULL")
-    examples = decoded.select("path", "image_hash", "split", "label", _class_index(LABELS).alias("truth"), "rgb_width", "rgb")
-    return examples.repartition(task_count(examples.sparkSession), "path").sortWithinPartitions(F.xxhash64("path"))
+    return (
+        decoded.select("path", "image_hash", "split", "label", _class_index(LABELS).alias("truth"), "rgb_width", "rgb")
+        .repartition(task_count(decoded.sparkSession), "path")
+        .sortWithinPartitions(F.xxhash64("path"))
+    )
 
 
 def _tensors(batch: pa.RecordBatch) -> Iterator[np.ndarray]:

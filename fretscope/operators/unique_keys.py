@@ -55,11 +55,10 @@ def with_component(claims: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
 
 
 def refused(records: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
-    """The `seq` of every record that loses a key to an earlier one. No task gets more than `task_rows` that it
-    has to decide in order.
+    """The `seq` of every record that loses a key to an earlier one.
 
     Parallel passes settle hot keys and most other conflicts (Blelloch, Fineman and Shun, SPAA 2012). What they
-    leave are chains, which are walked in order.
+    leave are chains, which are walked in order, at most `task_rows` records of one chain at a time.
     """
     ship_package(records.sparkSession.sparkContext)
     claims, n_open = counted_checkpoint(contested(records))
@@ -71,7 +70,7 @@ def refused(records: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
         is_progressing = n_left <= _PROGRESS * n_open
         claims, n_open = judged.where("accepted IS NULL").select(*_CLAIM), n_left
     if n_open <= task_rows:
-        verdicts.append(_walk(claims.coalesce(1).withColumn("component", F.lit(0))))
+        verdicts.append(_walk(claims.repartition(1).withColumn("component", F.lit(0))))
     else:
         verdicts.extend(_walk_by_component(claims, task_rows))
     return reduce(DataFrame.union, [judged.where("NOT accepted").select("seq") for judged in verdicts])
@@ -90,7 +89,9 @@ def _judge(claims: DataFrame, winners: DataFrame) -> DataFrame:
     """Add `accepted`: true for the winners, false for later records that they block, else null."""
     judged = claims
     for side in ("a", "b"):
-        holders = winners.groupBy(side).agg(F.max("seq").alias(f"{side}_by"), F.max("held_until").alias(f"{side}_until"))
+        holders = winners.groupBy(side).agg(
+            F.max("seq").alias(f"{side}_by"), F.max("held_until").alias(f"{side}_until")
+        )
         judged = skew_safe_join(judged, holders, [side])
     verdict = "CASE WHEN seq IN (a_by, b_by) THEN true WHEN seq <= greatest(a_until, b_until) THEN false END"
     return judged.select(*claims.columns, F.expr(verdict).alias("accepted"))

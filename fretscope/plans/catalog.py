@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fretscope import schemas
-from fretscope.operators import files
 from fretscope.operators import catalog_changes as changes
+from fretscope.operators import files
 from fretscope.scratch import checkpoint
+from fretscope.session import side_by_side
 from fretscope.sources.store import Table
 
 logger = logging.getLogger(__name__)
@@ -51,6 +52,7 @@ class Catalog:
     """
 
     def __init__(self, spark: SparkSession, path: str, initial: DataFrame | None = None):
+        self.spark = spark
         self.path = path
         self.initial = initial
         self.records = Table(spark, f"{path}/records", schemas.CATALOG)
@@ -74,23 +76,27 @@ class Catalog:
 
     def insert_batch(self, offered: DataFrame, token: str = "") -> InsertReport:
         """Insert records in `seq` order, skipping those whose key is taken and quarantining the invalid ones."""
-        outcomes = changes.with_new_ids(changes.insert_outcomes(offered, self.read(token)), "seq", self.last_id(token))
-        self.invalid_records.append(changes.validated(offered).where("NOT is_valid").drop("is_valid"), token)
+        invalid = changes.validated(offered).where("NOT is_valid").drop("is_valid")
+        decided, last_id, _ = side_by_side(
+            self.spark,
+            lambda: changes.insert_outcomes(offered, self.read(token)),
+            lambda: self.last_id(token),
+            lambda: self.invalid_records.append(invalid, token),
+        )
+        outcomes = changes.with_new_ids(decided, "seq", last_id)
         self._add(_accepted(offered, outcomes), token)
         counts = dict(outcomes.groupBy("outcome").count().collect())
-        report = InsertReport(self.receipts.append(outcomes, token), **counts)
-        logger.info("%s: %d inserted, %d skipped, %d invalid", self.path, report.inserted, report.skipped, report.invalid)
-        return report
+        logger.info("batch insert into %s: %s", self.path, counts)
+        return InsertReport(self.receipts.append(outcomes, token), **counts)
 
     def insert_strict(self, offered: DataFrame) -> DataFrame:
         """Insert all the records and return their (seq, id), or raise `RefusedInsertError` and insert none."""
-        catalog = self.read()
-        outcomes = changes.with_new_ids(changes.insert_outcomes(offered, catalog), "seq", self.last_id())
-        refused = outcomes.where("outcome != 'inserted'").select("seq", "outcome")
-        if not refused.isEmpty():
-            raise RefusedInsertError(refused.join(changes.key_holders(offered, catalog).drop("accepted"), "seq", "left"))
-        self._add(_accepted(offered, outcomes))
-        return self.receipts.append(outcomes).select("seq", "id")
+        return self._insert_checked(offered, checkpoint(changes.strict_checks(offered, self.read())))
+
+    def insert_conflict_free(self, offered: DataFrame) -> DataFrame:
+        """Strictly insert the records that clash with nothing. Returns every record's checks and new `id`, if any."""
+        checks = checkpoint(changes.strict_checks(offered, self.read()))
+        return checks.join(self._insert_checked(offered, checks.where("is_clear")), "seq", "left")
 
     def add_files(self, raw_files: DataFrame, token: str = "") -> DataFrame:
         """Catalog the raw files whose key is new and quarantine the unreadable ones. Returns each file's outcome."""
@@ -121,6 +127,15 @@ class Catalog:
         given = F.expr("if(seq IS NULL, internal_id, given_internal_id)")
         return self.read().join(origins, "id", "left").withColumn("given_internal_id", given)
 
+    def _insert_checked(self, offered: DataFrame, checks: DataFrame) -> DataFrame:
+        offenders = checks.where("NOT is_clear").select("seq", "is_valid", "internal_id_holder", "source_id_holder")
+        if not offenders.isEmpty():
+            raise RefusedInsertError(offenders)
+        decided = checks.withColumns({"outcome": F.lit("inserted"), "held_by_catalog": F.lit(False)})
+        outcomes = changes.with_new_ids(decided, "seq", self.last_id())
+        self._add(_accepted(offered, outcomes))
+        return self.receipts.append(outcomes).select("seq", "id")
+
     def _add(self, rows: DataFrame, token: str = "") -> None:
         is_first = self.initial is not None and not self.records.exists()
         self.records.append(self.initial.unionByName(rows) if is_first else rows, token)

@@ -19,7 +19,6 @@ logger = logging.getLogger(__name__)
 
 # A file counts as scored if the same model has seen this path with this size and time.
 _FILE_KEY = ["path", "length", "modified_at", "model_version"]
-_SCORES = ["image_hash", "acoustic", "electric", "predicted_class", "confidence"]
 
 
 def classify_submissions(
@@ -38,7 +37,8 @@ def classify_submissions(
         of_this_model = table.read().where(F.col("model_version") == model.version)
         predicted = of_this_model.join(submitted.select("submission_id").distinct(), "submission_id", "left_semi")
 
-    Table(spark, f"{output}/quarantine").append_new(submissions.rejections(predicted), ["submission_id", "input_method"])
+    quarantine = Table(spark, f"{output}/quarantine")
+    quarantine.append_new(submissions.rejections(predicted), ["submission_id", "input_method"])
     try:
         ship_events(submissions.valid_events(predicted), sender, output, sink)
     except Exception:
@@ -61,5 +61,5 @@ def classify_folder(tree: FolderTree, model: ImageModel, output: str, folder: st
 
     reasons = results.selectExpr("path", "image_hash", "if(is_valid, decode_error, 'invalid_image') AS reason")
     quarantine.append_new(reasons.where("reason IS NOT NULL"), ["path", "image_hash"])
-    added = scores.append(results.where("is_valid").select(*_FILE_KEY, *_SCORES))
+    added = scores.append(results.where("is_valid").select(*_FILE_KEY, "image_hash", *scoring.DECISION))
     return added if is_first_run else scores.read().join(present, _FILE_KEY, "left_semi")

@@ -29,7 +29,7 @@ def export_manifests(catalog: DataFrame, output: str) -> DataFrame:
     spark = catalog.sparkSession
     assigned = datasets.split_by_url(catalog)
     write_split_lists(assigned.select(*datasets.MANIFEST_COLUMNS), f"{output}/manifests")
-    Table(spark, f"{output}/without_url").replace(catalog.where("image_url IS NULL").select("id", "internal_id", "label"))
+    Table(spark, f"{output}/without_url").replace(catalog.where("image_url IS NULL").select("id", "internal_id"))
     Table(spark, f"{output}/counts").replace(assigned.groupBy("label", "split").agg(F.count("*").alias("n_images")))
     return assigned
 

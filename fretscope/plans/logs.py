@@ -23,9 +23,8 @@ def ship_events(events: DataFrame, sender: logs.Sender, output: str, sink: Sink
     """
     spark = events.sparkSession
     envelopes = logs.envelopes(events.select(*schemas.EVENT.names).distinct(), sender)
-    failures = Observation()
-    failed = deliver(envelopes, sink or FolderSink(spark, f"{output}/logs")).observe(failures, F.count("error").alias("n"))
-    undelivered = Table(spark, f"{output}/undelivered").append(failed)
+    failed, failures = deliver(envelopes, sink or FolderSink(spark, f"{output}/logs")), Observation()
+    undelivered = Table(spark, f"{output}/undelivered").append(failed.observe(failures, F.count("error").alias("n")))
     if n_failed := failures.get["n"]:
         logger.error("%d events were not delivered; they are listed in %s/undelivered", n_failed, output)
     return undelivered

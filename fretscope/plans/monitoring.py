@@ -21,7 +21,7 @@ def monitor_confidence(
     trend = drift.with_alerts(drift.rolling_by_day(drift.daily_totals(events)), threshold=threshold)
     folder = f"{output}/{environment.lower()}"
     metric = Table(lines.sparkSession, f"{folder}/daily_confidence").replace(trend)
-    raised = metric.where("alert_raised").select("day", "rolling_n", "rolling_mean", F.lit(threshold).alias("threshold"))
+    raised = metric.where("alert_raised").withColumn("threshold", F.lit(threshold)).drop("below", "alert_raised")
     Table(lines.sparkSession, f"{folder}/confidence_alerts").append_new(raised, ["day"])
     return metric
 

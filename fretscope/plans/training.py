@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 from functools import partial
 from math import inf
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,9 @@ from fretscope.sources.tables import small_table
 
 DEFAULT_WEIGHT_DECAY = 0.01
 
+# A frozen feature extractor: from the input tensor of one image to a vector.
+Backbone = Callable[[np.ndarray], np.ndarray]
+
 
 class Experiment:
     """A folder with saved models, in the form of `schemas.MODEL_WEIGHTS`, and the log of the runs that made them."""
@@ -89,9 +93,9 @@ def train_head(
     If a class has no training row there is no model, and the scores are null.
     """
     run_id, started_at = run_id or new_run_id("head"), datetime.now(UTC)
-    data = training.describe(vectors, classes, identity, F.col("features").isNotNull())
+    data = training.describe(vectors, classes, identity)
     if data.has_every_class:
-        fit = partial(training.fit_head, vectors, classes, run_id, weight_decay, standardize=True)
+        fit = partial(training.fit_head, data, run_id, weight_decay, standardize=True, tolerance=1e-4)
         outputs = scoring.head_logits(vectors, load_heads(experiment.save_model(run_id, fit), [run_id]))
     else:
         no_model = {"model_version": F.lit(run_id), "logits": F.lit(None).cast(schemas.DOUBLES)}
@@ -113,19 +117,26 @@ def sweep_weight_decay(vectors: DataFrame, experiment: Experiment, weight_decays
     """
     sweep_id, started_at = new_run_id("sweep"), datetime.now(UTC)
     penalties = {f"{sweep_id}-{i}": decay for i, decay in enumerate(weight_decays)}
-    data = training.describe(vectors, LABELS, "image_id")
+    data = training.describe(checkpoint(training.labelled(vectors, LABELS)), LABELS, "image_id")
     heads, metrics = {}, {}
     if data.has_every_class:
-        fits = [partial(training.fit_head, vectors, LABELS, run, decay, standardize=False) for run, decay in penalties.items()]
-        heads = dict(zip(penalties, side_by_side(experiment.spark, *fits)))
-        metrics = training.held_out_metrics(scoring.head_logits(vectors, list(heads.values())), LABELS)
+        fit = partial(training.fit_head, data, standardize=False, tolerance=1e-7)
+        fitted = side_by_side(experiment.spark, *[partial(fit, run, decay) for run, decay in penalties.items()])
+        heads = {head.version: head for head in fitted}
+        metrics = training.held_out_metrics(scoring.head_logits(data.rows, fitted), LABELS)
     judged = [run for run in metrics if "val_loss" in metrics[run]]
     best = min(judged, key=lambda run: (metrics[run]["val_loss"], -penalties[run]), default=None)
     if best is not None:
         experiment.save_model(best, lambda: heads[best])
     sizes = {"train_n": float(data.n_train), "val_n": float(data.n_val)}
     records = [
-        _record(run, started_at, data.fingerprint, {"weight_decay": decay, "is_best": run == best}, sizes | metrics.get(run, {}))
+        _record(
+            run,
+            started_at,
+            data.fingerprint,
+            {"weight_decay": decay, "is_best": run == best},
+            sizes | metrics.get(run, {}),
+        )
         for run, decay in penalties.items()
     ]
     return experiment.log(sweep_id, lambda: records)
@@ -133,16 +144,21 @@ def sweep_weight_decay(vectors: DataFrame, experiment: Experiment, weight_decays
 
 def _split_images(source: FileSource) -> DataFrame:
     images = files.probed(files.with_layout(source.read_files(*SPLIT_FOLDERS)))
-    return images.where("is_valid").select("path", "split", "label", "image_hash", "is_valid", "image_format", "content")
+    return images.where("is_valid")
 
 
-def train_on_split_folders(source: FileSource, experiment: Experiment, backbone=colour_and_texture) -> DataFrame:
+def train_on_split_folders(
+    source: FileSource, experiment: Experiment, backbone: Backbone = colour_and_texture
+) -> DataFrame:
     """Learn a classifier from the pixels in the train folders, and score the valid images of all three splits."""
-    vectors = checkpoint(scoring.with_tensor_features(_split_images(source), backbone))
-    return train_head(vectors, experiment, identity="image_hash", run_id=new_run_id(backbone.__name__))
+    extracted = scoring.with_tensor_features(_split_images(source), backbone)
+    vectors = checkpoint(extracted.select("path", "split", "label", "image_hash", "decode_error", "features"))
+    return train_head(vectors, experiment, identity="image_hash", run_id=new_run_id("pixels"))
 
 
-def retrain(source: FileSource, experiment: Experiment, run_id: str, backbone=colour_and_texture) -> DataFrame:
+def retrain(
+    source: FileSource, experiment: Experiment, run_id: str, backbone: Backbone = colour_and_texture
+) -> DataFrame:
     """From raw folders to a logged model: curate, split, version, extract features, train and evaluate.
 
     Every stage commits under the run's id, so calling this again with that id resumes after the last finished one.
@@ -150,6 +166,7 @@ def retrain(source: FileSource, experiment: Experiment, run_id: str, backbone=co
     spark, folder = experiment.spark, f"{experiment.path}/stages/{run_id}"
     kept = select_for_curation(spark, source, folder, run_id).where("outcome = 'kept'")
     lines = kept.select("path", "label", "image_hash", assign_split("image_hash").alias("split"))
+    version = datasets.fingerprints(lines, ["image_hash", "label", "split"])
 
     def extract() -> DataFrame:
         images = with_header(source.with_content(lines))
@@ -158,7 +175,7 @@ def retrain(source: FileSource, experiment: Experiment, run_id: str, backbone=co
     *_, vectors = side_by_side(
         spark,
         lambda: write_split_lists(lines, f"{folder}/split_lists", run_id),
-        lambda: Table(spark, f"{folder}/version").replace(datasets.fingerprints(lines, ["image_hash", "label", "split"]), run_id),
+        lambda: Table(spark, f"{folder}/version").replace(version, run_id),
         lambda: Table(spark, f"{folder}/features").replace(extract, run_id),
     )
     return train_head(vectors, experiment, identity="image_hash", run_id=run_id)
@@ -177,7 +194,7 @@ def fine_tune(
     """
     run_id, started_at = new_run_id("tuned"), datetime.now(UTC)
     examples = checkpoint(training.tuning_examples(_split_images(source)))
-    data = training.describe(examples, LABELS, "image_hash")
+    data = training.describe(examples, LABELS, "image_hash", "rgb")
     epochs = [replace(pretrained, version=f"{run_id}-0")]
     for epoch in range(1, settings.epochs + 1) if data.has_every_class else ():
         tuned = training.tuned_for_an_epoch(examples, epochs[-1], settings, epoch)

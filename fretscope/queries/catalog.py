@@ -96,8 +96,9 @@ def catalog_insert_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_insert_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether `Catalog.insert_strict` would take each valid record on its own, and else which rows are in its way."""
-    return catalog_changes.key_holders(_offered(spark, data_dir), _stored(spark, data_dir))
+    """Strictly insert the records that break no key; for each valid record, the catalog rows in its way."""
+    checks = working_catalog(spark, data_dir).insert_conflict_free(_offered(spark, data_dir))
+    return checks.where("is_valid").select("seq", "accepted", "internal_id_holder", "source_id_holder")
 
 
 def insert_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,4 +83,4 @@ def build_split_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_folder_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pictures in the hand-made split folders that sit in several splits, have both labels or were never curated."""
-    return files.split_faults(packed_files(spark, data_dir).select(CURATED_FOLDERS + SPLIT_FOLDERS, None))
+    return files.split_faults(packed_files(spark, data_dir).select(CURATED_FOLDERS + SPLIT_FOLDERS))

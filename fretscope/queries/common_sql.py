@@ -7,7 +7,8 @@ def utc_day(instant: str) -> str:
 
 def catalog_instant(text: str) -> str:
     """ISO text as an instant, for which no offset means UTC."""
-    return f"try_cast(if(regexp_matches({text}, '(Z|[+-][0-9][0-9]:[0-9][0-9])$'), {text}, {text} || 'Z') AS TIMESTAMPTZ)"
+    has_offset = f"regexp_matches({text}, '(Z|[+-][0-9][0-9]:[0-9][0-9])$')"
+    return f"try_cast(if({has_offset}, {text}, {text} || 'Z') AS TIMESTAMPTZ)"
 
 
 def suffix(name: str) -> str:
@@ -21,4 +22,5 @@ def clipped_loss(probability: str) -> str:
 UUID = "[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
 IMAGE_SUFFIXES = "('.jpg', '.jpeg', '.png', '.webp')"
 
-UNIQUE_EVENTS = f"unique_events AS (SELECT DISTINCT *, {utc_day('image_capture_timestamp')} AS day FROM inference_events)"
+UNIQUE_EVENTS = f"""unique_events AS (
+    SELECT DISTINCT *, {utc_day("image_capture_timestamp")} AS day FROM inference_events)"""

@@ -49,7 +49,8 @@ FROM unique_events GROUP BY session_id
 METRICS_BY_FIELD = f"""
 WITH {UNIQUE_EVENTS},
 fields AS (
-    SELECT *, unnest(['model_version', 'predicted_class', 'image_format', 'num_channels', 'input_method']) AS field_name,
+    SELECT *,
+        unnest(['model_version', 'predicted_class', 'image_format', 'num_channels', 'input_method']) AS field_name,
         unnest([model_version, predicted_class, image_format, num_channels::VARCHAR, input_method]) AS value
     FROM unique_events)
 SELECT field_name, coalesce(value, 'unknown') AS field_value, count(*) AS n_events,

@@ -50,7 +50,8 @@ def inference_record_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confidence_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw production logs to the daily 7-day mean confidence, and the days on which it raised an alert."""
-    return monitoring.monitor_confidence(log_lines(spark, data_dir), fresh_folder(spark, "monitor")).drop("mean_confidence")
+    trend = monitoring.monitor_confidence(log_lines(spark, data_dir), fresh_folder(spark, "monitor"))
+    return trend.drop("mean_confidence")
 
 
 def log_error_alert(spark: SparkSession, data_dir: str) -> DataFrame:

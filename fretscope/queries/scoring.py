@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fretscope.domain import CURATED_FOLDERS
 from fretscope.functions.scores import latency_ms
-from fretscope.imaging.headers import with_header
+from fretscope.imaging.headers import HEADER_FIELDS, with_header
 from fretscope.models.registry import load_heads
 from fretscope.operators import files, scoring, submissions
 from fretscope.operators.logs import Sender
@@ -41,9 +41,9 @@ def preprocess_image(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check and classify every submission and log its event; the outcome and decision of each."""
     submitted, model = spread(read_table(spark, data_dir, "submissions")), deployed_model(spark, data_dir)
-    predicted = classification.classify_submissions(submitted, model, fresh_folder(spark, "predictions"), Sender("PROD"))
-    facts = ["image_filename", "image_format", "width", "height", "num_channels"]
-    return predicted.select("submission_id", "input_method", "outcome", *facts, *DECISION)
+    output = fresh_folder(spark, "predictions")
+    predicted = classification.classify_submissions(submitted, model, output, Sender("PROD"))
+    return predicted.select("submission_id", "input_method", "outcome", "image_filename", *HEADER_FIELDS, *DECISION)
 
 
 def classify_image_folder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def classify_image_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_then_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-stage scoring of every valid image: the box around its subject, and the decision on that crop."""
     detected = scoring.detected_and_classified(_valid_images(spark, data_dir), deployed_model(spark, data_dir))
-    outcome = "CASE WHEN decode_error IS NOT NULL THEN 'undecoded' WHEN box IS NULL THEN 'rejected' ELSE 'classified' END"
+    outcome = "if(decode_error IS NOT NULL, 'undecoded', if(box IS NULL, 'rejected', 'classified'))"
     box = [f"box.{name} AS box_{name}" for name in ("left", "top", "right", "bottom", "score")]
     return detected.selectExpr("path", f"{outcome} AS outcome", "width", "height", *box, *DECISION)
 

@@ -1,8 +1,11 @@
 """Queries that backfill a table through a streaming job, with a restart between batches, and return its output."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fretscope.operators.events import CAPTURED, SESSION_COLUMNS
 from fretscope.operators.logs import Sender
 from fretscope.operators.scoring import DECISION
 from fretscope.operators.shaping import spread
@@ -15,18 +18,24 @@ from fretscope.streaming import catalog, events, monitoring, scoring
 from fretscope.streaming.backfill import backfill
 
 
+def _event_history(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """A backfill copies its input, so it gets only the columns that the job reads."""
+    return stored_events(spark, data_dir).select("event_id", "logged_at", *columns)
+
+
 def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify submissions as they arrive and log an event for each scored image."""
     model, output = deployed_model(spark, data_dir), fresh_folder(spark, "stream")
     submitted = spread(read_table(spark, data_dir, "submissions"))
-    backfill(submitted, "submitted_at", lambda stream: scoring.score_submissions(stream, model, output))
+    backfill(submitted, "submitted_at", partial(scoring.score_submissions, model=model, output=output))
     return Table(spark, f"{output}/predictions").read().select("submission_id", "input_method", "outcome", *DECISION)
 
 
 def stream_event_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ship each event exactly once to a log folder; its envelopes, with three fields read back from the message."""
     output = fresh_folder(spark, "stream")
-    backfill(stored_events(spark, data_dir), "logged_at", lambda stream: events.ship_events(stream, Sender("Dev"), output))
+    job = partial(events.ship_events, sender=Sender("Dev"), output=output)
+    backfill(stored_events(spark, data_dir), "logged_at", job)
     event = F.from_json("message", "event_id string, image_capture_timestamp timestamp, confidence_score double")
     return events.log_folder(spark, output).read().select(F.inline(F.array(event)), "*")
 
@@ -34,7 +43,7 @@ def stream_event_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_record_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the permanent record from raw log lines, setting bad ones aside; what the store finally holds."""
     output = fresh_folder(spark, "stream")
-    backfill(log_lines(spark, data_dir), "log_id", lambda stream: events.store_records(stream, output))
+    backfill(log_lines(spark, data_dir), "log_id", partial(events.store_records, output=output))
     sent_id = "if(id_was_generated, NULL, event_id) AS sent_event_id"
     records = record_store(spark, f"{output}/records").read()
     return records.selectExpr("log_id", sent_id, "record_date", "ts", "predicted_class", "confidence", "image_hash")
@@ -43,21 +52,24 @@ def stream_record_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the repeats that page refreshes cause: each image passes once per session and day."""
     output = fresh_folder(spark, "stream")
-    backfill(stored_events(spark, data_dir), "logged_at", lambda stream: events.drop_refreshes(stream, output))
+    history = _event_history(spark, data_dir, "session_id", "image_hash", CAPTURED, "confidence_score")
+    backfill(history, "logged_at", partial(events.drop_refreshes, output=output))
     return Table(spark, f"{output}/first_views").read()
 
 
 def stream_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live summary of every user session, as it stands after the last event."""
     output = fresh_folder(spark, "stream")
-    backfill(stored_events(spark, data_dir), "logged_at", lambda stream: events.summarise_sessions(stream, output))
+    history = _event_history(spark, data_dir, *SESSION_COLUMNS)
+    backfill(history, "logged_at", partial(events.summarise_sessions, output=output))
     return events.read_sessions(spark, output)
 
 
 def stream_rolling_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model version's mean confidence over sliding 7-day windows, corrected by late events."""
     output = fresh_folder(spark, "stream")
-    backfill(stored_events(spark, data_dir), "logged_at", lambda stream: monitoring.track_confidence(stream, output))
+    history = _event_history(spark, data_dir, "model_version", CAPTURED, "confidence_score")
+    backfill(history, "logged_at", partial(monitoring.track_confidence, output=output))
     return monitoring.read_windows(spark, output)
 
 
@@ -71,7 +83,7 @@ def stream_alert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_catalog_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge arriving records into the catalog while both unique keys hold; the final catalog."""
     target = working_catalog(spark, data_dir)
-    backfill(read_table(spark, data_dir, "catalog_inserts"), "seq", lambda stream: catalog.insert_records(stream, target))
+    backfill(read_table(spark, data_dir, "catalog_inserts"), "seq", partial(catalog.insert_records, catalog=target))
     final = target.read_with_origin()
     return final.select("id", "seq", "given_internal_id", "source", "source_id", "label", "original_filename")
 
@@ -80,6 +92,6 @@ def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog raw image files as they appear; the records that this added."""
     target = working_catalog(spark, data_dir)
     last_id = target.last_id()
-    backfill(read_table(spark, data_dir, "image_files"), "modified_at", lambda stream: catalog.ingest_files(stream, target))
+    backfill(read_table(spark, data_dir, "image_files"), "modified_at", partial(catalog.ingest_files, catalog=target))
     added = target.read().where(F.col("id") > last_id)
     return added.select("source", "source_id", "path", "label", "image_hash", "width", "height")

@@ -1,7 +1,8 @@
 """Making a Spark session. The library works in any session, so `build_session` is a convenience."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -30,6 +31,19 @@ def prefer(spark: SparkSession, key: str, value: str) -> None:
         spark.conf.set(key, value)
 
 
+@contextmanager
+def preferring(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
+    """Like `prefer`, but only for the duration. A streaming query keeps the options that it was started with."""
+    unset = [key for key in options if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, options[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run on this machine."""
     return spark.sparkContext.master.startswith("local")

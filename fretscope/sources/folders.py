@@ -45,9 +45,7 @@ class FolderTree:
         for folder in folders:
             filesystem.make_folder(self.spark, f"{self.root}/{folder}")
 
-    def list_files(
-        self, *folders: str, extensions: Sequence[str] | None = None, recursive: bool = False
-    ) -> DataFrame:
+    def list_files(self, *folders: str, extensions: Sequence[str] | None = None, recursive: bool = False) -> DataFrame:
         """Path, length and modified_at of the files in the folders (default: the root), hidden ones included.
 
         `extensions` may be written in any case, with or without the dot. None means all files, an empty list none.
@@ -107,7 +105,8 @@ class FolderTree:
             for batch in batches:
                 yield batch.filter(pc.invert(batch["is_folder"]))
                 for folder in batch["path"].filter(batch["is_folder"]).to_pylist():
-                    for found in batched(files.walk(folder) if recursive else files.entries(folder), _ENTRIES_PER_BATCH):
+                    children = files.walk(folder) if recursive else files.entries(folder)
+                    for found in batched(children, _ENTRIES_PER_BATCH):
                         yield pa.record_batch([list(column) for column in zip(*found)], schema=batch.schema)
 
         return entries.mapInArrow(open_folders, _ENTRIES)
@@ -119,10 +118,6 @@ class PackedFiles:
 
     files: DataFrame
 
-    def list_files(self, *folders: str, extensions: Sequence[str] | None = None) -> DataFrame:
-        """Path, length and modified_at of the files directly in the folders."""
-        return self.select(folders, extensions).drop("content")
-
     def read_files(self, *folders: str, extensions: Sequence[str] | None = None) -> DataFrame:
         """The files directly in the folders, with their content."""
         return spread(self.select(folders, extensions))
@@ -137,7 +132,7 @@ class PackedFiles:
         tree.write_files(spread(self.files))
         return tree
 
-    def select(self, folders: Sequence[str], extensions: Sequence[str] | None) -> DataFrame:
+    def select(self, folders: Sequence[str], extensions: Sequence[str] | None = None) -> DataFrame:
         """The rows of the files directly in the folders; this also works on a stream."""
         return self.files.where(
             paths.directly_in("path", folders) & paths.has_extension(paths.file_name("path"), extensions)

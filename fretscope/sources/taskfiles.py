@@ -7,6 +7,9 @@ from typing import NamedTuple
 
 from pyarrow import fs
 
+# Files are written here first and then moved into place. Listings skip it, so a task that dies leaves no trace.
+DRAFTS_FOLDER = ".fretscope-drafts"
+
 
 class Entry(NamedTuple):
     """A file or folder. The time is in microseconds since 1970."""
@@ -36,6 +39,8 @@ class TaskFiles:
     def entries(self, folder: str) -> Iterator[Entry]:
         """What lies directly in a folder; nothing if it is missing. Links to folders aren't followed."""
         absolute, prefix = self._absolute(folder), f"{folder}/" if folder else ""
+        if os.path.basename(folder) == DRAFTS_FOLDER:
+            return
         if not self.is_mounted:
             for info in self.filesystem.get_file_info(fs.FileSelector(absolute, allow_not_found=True)):
                 modified_at = None if info.mtime_ns is None else info.mtime_ns // 1000
@@ -61,15 +66,14 @@ class TaskFiles:
     def create(self, path: str, content: bytes, modified_at: int | None = None) -> None:
         """Make a file appear whole or not at all. An equal file is left alone and a different one is an error.
 
-        The draft is written beside the root, so a task that dies leaves nothing in the tree. Only mounted file
-        systems let the modification time be set.
+        Only mounted file systems let the modification time be set.
         """
         target = self._absolute(path)
         if self.filesystem.get_file_info(target).is_file:
             if self.read(path) != content:
                 raise FileExistsError(f"{target} exists with other content")
             return
-        draft = f"{self.base}.drafts/{os.getpid()}/{uuid.uuid4().hex}"
+        draft = f"{self.base}/{DRAFTS_FOLDER}/{uuid.uuid4().hex}"
         for folder in {os.path.dirname(draft), os.path.dirname(target)} - self._known_folders:
             self.filesystem.create_dir(folder)
             self._known_folders.add(folder)

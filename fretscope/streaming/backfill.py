@@ -2,23 +2,18 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from fretscope.scratch import fresh_folder
 from fretscope.sources import filesystem
+from fretscope.streaming.inboxes import watch_folder
 
 # History is often stored in order of arrival, so only a few tasks write each batch. Many should be able to read it.
 _ROWS_PER_FILE = 200_000
 
 
-def watch_folder(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
-    """A stream of the Parquet files that appear at any depth under `inbox`."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(inbox)
-
-
 def backfill(history: DataFrame, arrival: str, job: Callable[[DataFrame], StreamingQuery], batches: int = 3) -> None:
     """Run `job` over all of `history` in batches of about equal size, in the order of the column `arrival`.
 

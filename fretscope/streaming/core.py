@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fretscope.scratch import ship_package
-from fretscope.session import prefer
+from fretscope.session import preferring
 from fretscope.sources.store import Table
 
-# State lives on disk, is checkpointed as a log of changes, and isn't read back just to be counted.
-_STATE_SETTINGS = {
-    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "rocksdb.changelogCheckpointing.enabled": "true",
-    "rocksdb.trackTotalNumberOfRows": "false",
+# State lives on disk, is checkpointed as a log of changes, and isn't read back just to be counted. No output waits
+# for a watermark, so batches without data aren't needed.
+_SETTINGS = {
+    "stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "noDataMicroBatches.enabled": "false",
 }
 
 
@@ -30,15 +32,14 @@ def start(
 
     With `every`, such as '1 minute', the query keeps running. Without, it works off what has arrived and ends.
     """
-    for key, value in _STATE_SETTINGS.items():
-        prefer(stream.sparkSession, f"spark.sql.streaming.stateStore.{key}", value)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         commit(batch, f"{query_id}-{batch_id}")
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(handle)
-    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    with preferring(stream.sparkSession, {f"spark.sql.streaming.{key}": value for key, value in _SETTINGS.items()}):
+        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
 def append_batch(table: Table, batch: DataFrame, token: str) -> DataFrame:

@@ -32,7 +32,9 @@ def drop_refreshes(
     events: DataFrame, output: str, every: str | None = None, horizon: str | None = None
 ) -> StreamingQuery:
     """Append to {output}/first_views one event per session, image and UTC day."""
-    keyed = events.select("session_id", "image_hash", capture_day(), "event_id", CAPTURED, "confidence_score", "logged_at")
+    keyed = events.select(
+        "session_id", "image_hash", capture_day(), "event_id", CAPTURED, "confidence_score", "logged_at"
+    )
     passing = first_arrivals(keyed, ["session_id", "image_hash", "day"], horizon).drop("logged_at")
     commit = partial(append_batch, Table(events.sparkSession, f"{output}/first_views"))
     return start(passing, commit, f"{output}/checkpoints/first_views", every)

@@ -28,7 +28,9 @@ def track_confidence(
             F.count("*").alias("n_events"),
             exact_mean(F.sum(exact("confidence_score")), F.count("*")).alias("mean_confidence"),
         )
-        .selectExpr("model_version", "window.start AS window_start", "window.end AS window_end", "n_events", "mean_confidence")
+        .selectExpr(
+            "model_version", "window.start AS window_start", "window.end AS window_end", "n_events", "mean_confidence"
+        )
     )
     commit = partial(append_batch, Table(events.sparkSession, f"{output}/windows"))
     return start(windows, commit, f"{output}/checkpoints/windows", every, "update")
@@ -56,12 +58,12 @@ class WindowAlerts:
         self.late_events = Table(spark, f"{output}/late_events")
         self.totals = Table(spark, f"{output}/daily_totals")
 
-    def start(self, events: DataFrame, every: str | None = None, horizon: str | None = None) -> StreamingQuery:
+    def start(self, events: DataFrame, every: str | None = None, horizon: str | None = "1 day") -> StreamingQuery:
         unique = first_arrivals(events, ["event_id"], horizon)
         return start(unique, self._commit, f"{self.output}/checkpoints/alerts", every)
 
     def finish(self) -> DataFrame:
-        """After the last event nothing more can arrive, so the capture clock alone closes windows. Returns all alerts."""
+        """Once the stream has ended, the capture clock alone closes windows. Returns all alerts."""
         self._raise_alerts("max(last_captured)")
         return self.alerts.read()
 
@@ -69,10 +71,9 @@ class WindowAlerts:
         events = checkpoint(batch)
         captured, logged = F.unix_micros(CAPTURED), F.unix_micros("logged_at")
         is_late = logged - captured > self.grace
+        clocks = [F.max(captured).alias("last_captured"), F.max(logged).alias("last_logged")]
+        totals = events.where(~is_late).groupBy(capture_day()).agg(*drift.confidence_totals(), *clocks)
         self.late_events.append(events.where(is_late), token)
-        totals = events.where(~is_late).groupBy(capture_day()).agg(
-            *drift.confidence_totals(), F.max(captured).alias("last_captured"), F.max(logged).alias("last_logged")
-        )
         self.totals.append(totals.coalesce(1), token)
         self._raise_alerts("least(max(last_captured), max(last_logged))")
 

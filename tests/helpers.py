@@ -66,7 +66,9 @@ def message(number: int, without: tuple[str, ...] = (), **fields) -> str:
     """A valid event as JSON, with some fields changed or left out."""
     whole = event(number) | fields
     left_out = {"input_method", "logged_at", *without}
-    return json.dumps({name: value for name, value in whole.items() if name not in left_out}, default=datetime.isoformat)
+    return json.dumps(
+        {name: value for name, value in whole.items() if name not in left_out}, default=datetime.isoformat
+    )
 
 
 def line(log_id: int, text: str | None, **fields) -> dict:

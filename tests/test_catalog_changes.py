@@ -34,7 +34,9 @@ def tangle(seed: int, size: int) -> list[dict]:
     return [
         record(
             seq=3 * i,
-            internal_id=draw.choice([None, uid(draw.randrange(size // 4)).upper(), *[uid(draw.randrange(size // 4))] * 6]),
+            internal_id=draw.choice(
+                [None, uid(draw.randrange(size // 4)).upper(), *[uid(draw.randrange(size // 4))] * 6]
+            ),
             source_id=draw.choice([None, "", "", *[str(draw.randrange(size // 4))] * 4]),
         )
         for i in range(size)
@@ -43,7 +45,10 @@ def tangle(seed: int, size: int) -> list[dict]:
 
 def chain(length: int, start: int) -> list[dict]:
     """Each record shares one key with the one before it and the other key with the one after it."""
-    return [record(seq=start + i, internal_id=uid(start + i // 2), source_id=f"c{start + (i + 1) // 2}") for i in range(length)]
+    return [
+        record(seq=start + i, internal_id=uid(start + i // 2), source_id=f"c{start + (i + 1) // 2}")
+        for i in range(length)
+    ]
 
 
 def test_a_skipped_record_blocks_nothing(spark, tmp_path):
@@ -82,11 +87,15 @@ def test_deletes_free_both_keys(spark, as_on_a_cluster, seed, task_rows):
     draw = random.Random(seed)
     before = [record(id=i, internal_id=uid(i), source_id=str(i + 5)) for i in range(1, 15)]
     offered = tangle(seed, 200)
-    deletes = [{"internal_id": uid(draw.randrange(50)).upper(), "after_seq": draw.randrange(-9, 600)} for _ in range(150)]
+    deletes = [
+        {"internal_id": uid(draw.randrange(50)).upper(), "after_seq": draw.randrange(-9, 600)} for _ in range(150)
+    ]
     deletes += [{"internal_id": None, "after_seq": 5}, *deletes[:9]]
     expected, final = apply_in_order(before, offered, deletes)
 
-    outcomes = changes.replay_outcomes(offers(spark, offered), requests(spark, deletes), stored(spark, before), task_rows)
+    outcomes = changes.replay_outcomes(
+        offers(spark, offered), requests(spark, deletes), stored(spark, before), task_rows
+    )
     numbered = changes.with_new_ids(outcomes, "seq", 14)
     assert keyed(numbered, "seq", "outcome", "id") == expected
     staying = keyed(numbered.where("id IS NOT NULL AND held_until IS NULL"), "id", "seq")
@@ -106,7 +115,10 @@ def test_record_validation(spark):
         ({"internal_id": uid(1) + "\n", "source": "reddit"}, ["internal_id", "source"]),
         ({"acquired_at": "2025-02-29T00:00:00", "ingested_at": "2025-01-01 00:00:00"}, ["acquired_at", "ingested_at"]),
         ({"acquired_at": "2025-01-01T24:00:00", "ingested_at": "2025-01-01T00:00:60"}, ["acquired_at", "ingested_at"]),
-        ({"acquired_at": "0000-01-01T00:00:00", "ingested_at": "2025-01-01T00:00:00+09:60"}, ["acquired_at", "ingested_at"]),
+        (
+            {"acquired_at": "0000-01-01T00:00:00", "ingested_at": "2025-01-01T00:00:00+09:60"},
+            ["acquired_at", "ingested_at"],
+        ),
         (dict.fromkeys(["label", "height", "filesize_bytes"]), ["filesize_bytes", "height", "label"]),
     ]
     checked = changes.validated(offers(spark, [record(seq=i, **fields) for i, (fields, _) in enumerate(cases)]))
@@ -118,12 +130,21 @@ def test_strict_insert_is_all_or_nothing(spark, tmp_path):
     ids = catalog.insert_strict(offers(spark, [record(seq=9, source_id="a"), record(seq=4, internal_id=uid(1))]))
     assert keyed(ids, "seq", "id") == {4: 1, 9: 2}
 
-    clashing = [record(seq=1, source_id="new"), record(seq=2, source_id="new"), record(seq=3, internal_id=uid(1), source_id="a")]
+    clashing = [
+        record(seq=1, source_id="new"),
+        record(seq=2, source_id="new"),
+        record(seq=3, internal_id=uid(1), source_id="a"),
+    ]
     with pytest.raises(RefusedInsertError) as refusal:
         catalog.insert_strict(offers(spark, clashing))
-    assert keyed(refusal.value.offenders, "seq", "internal_id_holder", "source_id_holder") == {2: (None, None), 3: (1, 2)}
+    holders = keyed(refusal.value.offenders, "seq", "internal_id_holder", "source_id_holder")
+    assert holders == {1: (None, None), 2: (None, None), 3: (1, 2)}
     assert catalog.read().count() == 2
 
+    checks = catalog.insert_conflict_free(offers(spark, [*clashing, record(seq=4, label=None), record(seq=5)]))
+    assert keyed(checks, "seq", "accepted") == {1: True, 2: True, 3: False, 4: False, 5: True}
+    assert keyed(checks.where("id IS NOT NULL"), "seq", "id") == {5: 3} and catalog.read().count() == 3
+
 
 def test_delete_reports_each_request_and_never_frees_an_id(spark, tmp_path):
     before = [record(id=i, internal_id=uid(i)) for i in (1, 5)]
@@ -142,7 +163,9 @@ def test_a_failed_insert_leaves_the_catalog_and_can_be_repeated(spark, tmp_path)
     catalog.insert_batch(offers(spark, [record(seq=1)]))
     offered = offers(spark, [record(seq=2), record(seq=3)]).repartition(2)
     with pytest.raises(Exception, match="disk full"):
-        catalog.insert_batch(offered.withColumn("license", F.expr("if(seq = 3, raise_error('disk full'), 'free')")), "load")
+        catalog.insert_batch(
+            offered.withColumn("license", F.expr("if(seq = 3, raise_error('disk full'), 'free')")), "load"
+        )
     assert catalog.read().count() == 1
 
     for _ in range(2):
@@ -161,7 +184,12 @@ def test_inserts_of_the_stored_records(spark, data_dir):
     for batch_id, row in statistics.items():
         seqs = [offer["seq"] for offer in offered if offer["batch_id"] == batch_id]
         counts = {name: [expected[seq][0] for seq in seqs].count(name) for name in ("inserted", "skipped", "invalid")}
-        assert row == {"batch_id": batch_id, "offered": len(seqs), **counts, "skipped_by_catalog": len(held & set(seqs))}
+        assert row == {
+            "batch_id": batch_id,
+            "offered": len(seqs),
+            **counts,
+            "skipped_by_catalog": len(held & set(seqs)),
+        }
 
 
 def test_replay_of_the_stored_requests(spark, data_dir):

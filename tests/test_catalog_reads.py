@@ -9,8 +9,15 @@ from tests.helpers import final_plan, keyed, record, rows_of, uid
 @pytest.fixture
 def records(spark):
     """Ids 1 to 4 from oldest to newest, though the texts sort the other way; 2 and 3 tie."""
-    times = ["2025-01-02T08:00:00+09:00", "2025-01-02T00:00:00", "2025-01-02T00:00:00+00:00", "2025-01-01T20:00:00-05:00"]
-    rows = [record(id=i, internal_id=uid(i), source_id=f"s{i}", ingested_at=text) for i, text in enumerate(times, start=1)]
+    times = [
+        "2025-01-02T08:00:00+09:00",
+        "2025-01-02T00:00:00",
+        "2025-01-02T00:00:00+00:00",
+        "2025-01-01T20:00:00-05:00",
+    ]
+    rows = [
+        record(id=i, internal_id=uid(i), source_id=f"s{i}", ingested_at=text) for i, text in enumerate(times, start=1)
+    ]
     return small_table(spark, rows, schemas.CATALOG)
 
 
@@ -40,7 +47,9 @@ def test_single_lookups(records):
 
 
 def test_a_small_page_is_a_filtered_top_k(spark, data_dir):
-    plan = final_plan(catalog.page(read_table(spark, data_dir, "image_catalog"), "REDDIT", limit=5, offset=5).select("id"))
+    plan = final_plan(
+        catalog.page(read_table(spark, data_dir, "image_catalog"), "REDDIT", limit=5, offset=5).select("id")
+    )
     assert "TakeOrderedAndProject(limit=10" in plan and "EqualTo(source,REDDIT)" in plan
 
 

@@ -37,7 +37,9 @@ def contents_under(root: Path) -> dict[str, bytes]:
 
 def test_a_tree_gives_back_what_was_unpacked(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(folders, "_BYTES_PER_BATCH", 3)
-    rows = [file_row(f"raw/{name}", b"x" * i, at(microseconds=i)) for i, name in enumerate(ODD_NAMES + list("abcdefghijk"))]
+    rows = [
+        file_row(f"raw/{name}", b"x" * i, at(microseconds=i)) for i, name in enumerate(ODD_NAMES + list("abcdefghijk"))
+    ]
     tree = packed(spark, rows).unpack(f"{tmp_path}/my data")
     assert keyed(tree.read_files("raw"), "path") == {row["path"]: row for row in rows}
 
@@ -80,8 +82,13 @@ def test_ingest_and_its_rerun(spark, tmp_path):
         "raw/myself/electric/_held.WEBP": (gif_header(2, 2), ("inserted", 41)),
         "raw/unsplash/electric/x-abcdefghijk-unsplash.png": (picture(1), ("inserted", 43)),
     }
-    strays = [file_row(path, picture(4)) for path in ("raw/reddit/Electric/a.png", "raw/reddit/electric/b/c.png", "raw/reddit/electric/d")]
-    tree = packed(spark, [file_row(path, content) for path, (content, _) in files.items()] + strays).unpack(f"{tmp_path}/data")
+    strays = [
+        file_row(path, picture(4))
+        for path in ("raw/reddit/Electric/a.png", "raw/reddit/electric/b/c.png", "raw/reddit/electric/d")
+    ]
+    tree = packed(spark, [file_row(path, content) for path, (content, _) in files.items()] + strays).unpack(
+        f"{tmp_path}/data"
+    )
     before = small_table(spark, [record(id=40, internal_id=uid(1), source_id="held")], schemas.CATALOG)
 
     outcomes = collection.ingest(spark, tree.root, f"{tmp_path}/catalog", before)
@@ -92,7 +99,9 @@ def test_ingest_and_its_rerun(spark, tmp_path):
 
     assert collection.ingest(spark, tree.root, f"{tmp_path}/catalog").where("outcome = 'inserted'").isEmpty()
     assert keyed(catalog.read(), "internal_id") == first
-    assert keyed(catalog.unreadable_files.read(), "path", "violations") == {"raw/reddit/acoustic/same.jpg": ["height", "width"]}
+    assert keyed(catalog.unreadable_files.read(), "path", "violations") == {
+        "raw/reddit/acoustic/same.jpg": ["height", "width"]
+    }
 
 
 def test_ingest_creates_what_is_missing(spark, tmp_path):
@@ -142,7 +151,10 @@ def candidates(spark, data_dir) -> list[dict]:
     names = {row["path"]: row for row in run_sql(NAME_PARTS, data_dir)}
     described = [file | probes[file["path"]] | names[file["path"]] for file in stored_rows(data_dir, "image_files")]
     raw = [file for file in described if file["path"].rpartition("/")[0] in RAW_FOLDERS]
-    return sorted((file for file in raw if file["suffix"].lower() in (".jpg", ".jpeg", ".png", ".webp")), key=lambda file: file["path"])
+    return sorted(
+        (file for file in raw if file["suffix"].lower() in (".jpg", ".jpeg", ".png", ".webp")),
+        key=lambda file: file["path"],
+    )
 
 
 def test_ingest_of_the_stored_files(spark, data_dir, candidates):
@@ -155,7 +167,13 @@ def test_ingest_of_the_stored_files(spark, data_dir, candidates):
         if outcome == "inserted":
             taken.add(key)
             last_id += 1
-        expected[file["path"]] = (*key, file["length"], file["modified_at"], outcome, last_id if outcome == "inserted" else None)
+        expected[file["path"]] = (
+            *key,
+            file["length"],
+            file["modified_at"],
+            outcome,
+            last_id if outcome == "inserted" else None,
+        )
     outcomes = queries.ingest_raw_folders(spark, data_dir)
     assert keyed(outcomes, "path", "source", "source_id", "filesize_bytes", "acquired_at", "outcome", "id") == expected
 
@@ -165,13 +183,17 @@ def test_curation_of_the_stored_files(spark, data_dir, candidates):
     for file in sorted(candidates, key=lambda file: file["modified_at"]):
         oldest.setdefault(file["image_hash"], file["path"] if file["is_valid"] else None)
     decisions = keyed(queries.curate_raw_images(spark, data_dir), "path")
-    assert {path: row["kept_path"] for path, row in decisions.items()} == {file["path"]: oldest[file["image_hash"]] for file in candidates}
+    assert {path: row["kept_path"] for path, row in decisions.items()} == {
+        file["path"]: oldest[file["image_hash"]] for file in candidates
+    }
     assert len({row["curated_path"] for row in decisions.values()}) == len({None, *oldest.values()})
 
 
 def test_splits_of_the_stored_files(spark, data_dir):
     placed = keyed(queries.build_split_folders(spark, data_dir), "path")
-    curated = [file for file in stored_rows(data_dir, "image_files") if file["path"].rpartition("/")[0] in CURATED_FOLDERS]
+    curated = [
+        file for file in stored_rows(data_dir, "image_files") if file["path"].rpartition("/")[0] in CURATED_FOLDERS
+    ]
     assert {path: row["image_hash"] for path, row in placed.items()} == {
         file["path"]: hashlib.sha256(file["content"]).hexdigest() for file in curated
     }

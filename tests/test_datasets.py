@@ -23,7 +23,16 @@ def manifests(spark, versions: dict[str, list[tuple]]):
 
 
 def test_manifests_read_back_with_any_csv_reader(spark, tmp_path):
-    urls = ['https://a.example/?crop=0,0&alt="front view"', " padded ", "木目\\", "two\nlines", "#first", "", "same", "same"]
+    urls = [
+        'https://a.example/?crop=0,0&alt="front view"',
+        " padded ",
+        "木目\\",
+        "two\nlines",
+        "#first",
+        "",
+        "same",
+        "same",
+    ]
     catalog = small_table(spark, [record(id=i, image_url=url) for i, url in enumerate([*urls, None])], schemas.CATALOG)
     assigned = rows_of(export_manifests(catalog, str(tmp_path)).drop("id"))
     assert sorted(row["image_url"] for row in assigned) == sorted(urls)
@@ -53,15 +62,30 @@ def test_fingerprints_tell_contents_apart_but_not_orders(spark):
     }
     lines = manifests(spark, different | {"a_revert": [b, a]})
     register = keyed(datasets.version_register(lines), "dataset_version", "fingerprint", "same_as")
-    assert {version: same_as for version, (_, same_as) in register.items()} == {**{v: v for v in different}, "a_revert": "plain"}
+    assert {version: same_as for version, (_, same_as) in register.items()} == {
+        **{v: v for v in different},
+        "a_revert": "plain",
+    }
     assert all(re.fullmatch("[0-9a-f]{64}", fingerprint) for fingerprint, _ in register.values())
-    assert keyed(datasets.version_register(lines.repartition(3)), "dataset_version", "fingerprint", "same_as") == register
+    assert keyed(
+        datasets.version_register(lines.repartition(3)), "dataset_version", "fingerprint", "same_as"
+    ) == register
 
 
 def test_changes_compare_sets_without_nulls(spark):
     versions = {
-        "z_old": [("kept", "acoustic", "train"), ("kept", None, "val"), ("gone", None, None), ("moved", "acoustic", "train")],
-        "a_new": [("kept", "acoustic", "val"), ("kept", "acoustic", "train"), ("moved", "acoustic", None), (None, "x", "y")],
+        "z_old": [
+            ("kept", "acoustic", "train"),
+            ("kept", None, "val"),
+            ("gone", None, None),
+            ("moved", "acoustic", "train"),
+        ],
+        "a_new": [
+            ("kept", "acoustic", "val"),
+            ("kept", "acoustic", "train"),
+            ("moved", "acoustic", None),
+            (None, "x", "y"),
+        ],
         "empty": [(None, None, None)],
     }
     changes = {tuple(row.values()) for row in rows_of(datasets.version_changes(manifests(spark, versions)))}
@@ -75,7 +99,9 @@ def test_changes_compare_sets_without_nulls(spark):
 
 def test_register_of_the_stored_versions(spark, data_dir):
     contents = {}
-    for line in sorted(stored_rows(data_dir, "split_manifests"), key=lambda line: (line["committed_at"], line["dataset_version"])):
+    for line in sorted(
+        stored_rows(data_dir, "split_manifests"), key=lambda line: (line["committed_at"], line["dataset_version"])
+    ):
         contents.setdefault(line["dataset_version"], Counter())[line["image_url"], line["label"], line["split"]] += 1
     expected = {
         version: (content.total(), next(other for other in contents if contents[other] == content))
@@ -86,8 +112,12 @@ def test_register_of_the_stored_versions(spark, data_dir):
 
 def test_splits_of_the_stored_catalog(spark, data_dir):
     assigned = keyed(queries.export_split_manifests(spark, data_dir), "id", "image_url", "label", "split")
-    assert set(assigned) == {row["id"] for row in stored_rows(data_dir, "image_catalog") if row["image_url"] is not None}
+    assert set(assigned) == {
+        row["id"] for row in stored_rows(data_dir, "image_catalog") if row["image_url"] is not None
+    }
     for wanted in ("acoustic", "electric"):
         counts = Counter(split for _, label, split in set(assigned.values()) if label == wanted)
         for split, share in SPLIT_SHARES.items():
-            assert abs(counts[split] - counts.total() * share) <= 1 + 4 * math.sqrt(counts.total() * share * (1 - share))
+            assert abs(counts[split] - counts.total() * share) <= 1 + 4 * math.sqrt(
+                counts.total() * share * (1 - share)
+            )

@@ -17,7 +17,9 @@ def evaluate(spark):
     """The results of an expression over the column `x`, in the order of the values."""
 
     def run(expression, values, kind=schemas.TEXT):
-        frame = small_table(spark, [{"i": i, "x": x} for i, x in enumerate(values)], schemas.struct(i=schemas.INT, x=kind))
+        frame = small_table(
+            spark, [{"i": i, "x": x} for i, x in enumerate(values)], schemas.struct(i=schemas.INT, x=kind)
+        )
         results = keyed(frame.select("i", expression.alias("y")), "i", "y")
         return [results[i] for i in range(len(results))]
 
@@ -48,14 +50,23 @@ def test_times_ignore_the_session_zone_and_its_daylight_saving(evaluate):
     instants = [datetime(2025, 3, 9, 2, 30, tzinfo=UTC), datetime(1969, 12, 31, 15, 0, 1, 50, tzinfo=UTC)]
     assert evaluate(times.iso_text("x"), instants, schemas.INSTANT) == [instant.isoformat() for instant in instants]
     assert evaluate(times.catalog_instant(times.iso_text("x")), instants, schemas.INSTANT) == instants
-    assert evaluate(times.timestamp_filename("x"), instants, schemas.INSTANT) == ["2025_03_09__02_30_00", "1969_12_31__15_00_01"]
+    assert evaluate(times.timestamp_filename("x"), instants, schemas.INSTANT) == [
+        "2025_03_09__02_30_00",
+        "1969_12_31__15_00_01",
+    ]
     tokyo_days = evaluate(times.calendar_day("x", "Asia/Tokyo").cast("string"), instants, schemas.INSTANT)
     assert tokyo_days == ["2025-03-09", "1970-01-01"]
 
 
 def test_an_event_time_needs_an_offset(evaluate):
     good = ["2025-01-01T09:00:00+09:00", "2024-12-31T19:00:00.000-0500", "2025-01-01t00:00z", "2025-01-01 01:00+01"]
-    bad = ["2025-01-01T00:00:00", "2025-01-01", "2025-02-30T00:00:00Z", "2025-01-01T00:00:00 UTC", " 2025-01-01T00:00:00Z"]
+    bad = [
+        "2025-01-01T00:00:00",
+        "2025-01-01",
+        "2025-02-30T00:00:00Z",
+        "2025-01-01T00:00:00 UTC",
+        " 2025-01-01T00:00:00Z",
+    ]
     assert evaluate(times.event_instant("x"), good + bad) == [datetime(2025, 1, 1, tzinfo=UTC)] * 4 + [None] * 5
 
 
@@ -76,13 +87,27 @@ def test_splits_get_their_shares(spark):
 
 def test_latency_takes_the_nearest_step_even_beside_a_tie(evaluate):
     draw = random.Random(0)
-    seconds = [draw.random() for _ in range(200)] + [(10 * i + 5) / 1e5 for i in range(500)] + [0.03125, -0.00015, 1e200]
+    seconds = [draw.random() for _ in range(200)] + [(10 * i + 5) / 1e5 for i in range(500)] + [
+        0.03125,
+        -0.00015,
+        1e200,
+    ]
     assert evaluate(scores.latency_ms(F.col("x")), seconds, schemas.DOUBLE) == [1000 * round(x, 4) for x in seconds]
     assert evaluate(scores.latency_ms(F.col("x")), [None, math.nan, math.inf, -math.inf], schemas.DOUBLE) == [None] * 4
 
 
 def test_finite_vectors(evaluate):
-    vectors = [[0.0, -3e38], None, [], [1.0], [1.0, 2.0, 3.0], [1.0, None], [math.nan, 1.0], [1.0, math.inf], [-math.inf, 1.0]]
+    vectors = [
+        [0.0, -3e38],
+        None,
+        [],
+        [1.0],
+        [1.0, 2.0, 3.0],
+        [1.0, None],
+        [math.nan, 1.0],
+        [1.0, math.inf],
+        [-math.inf, 1.0],
+    ]
     assert evaluate(scores.is_finite_vector("x", 2), vectors, schemas.FLOATS) == [True] + [False] * 8
 
 

@@ -12,8 +12,8 @@ from fretscope.imaging.pictures import map_pictures
 from fretscope.imaging.png import encode_png
 from fretscope.imaging.tensors import to_tensor
 from fretscope.operators import files, scoring
-from fretscope.queries import scoring as scoring_queries
 from fretscope.queries import collection as collection_queries
+from fretscope.queries import scoring as scoring_queries
 from fretscope.sources.tables import small_table
 from tests import pictures
 from tests.helpers import keyed, stored_rows
@@ -71,8 +71,13 @@ def test_headers_of_every_kind(spark):
 
 
 def test_png_samples_come_back_as_stored(spark):
-    deep, indices, colours, few = noise(3, 5, levels=65536), noise(3, 5, 1, levels=7), noise(7, 1)[:, 0], noise(3, 5, 1, levels=4)
-    contents = {f"bands{bands}": png(noise(3, 5, bands), extra=chunk(b"gAMA", struct.pack(">I", 20000))) for bands in range(1, 5)}
+    deep, indices, colours, few = noise(3, 5, levels=65536), noise(3, 5, 1, levels=7), noise(7, 1)[:, 0], noise(
+        3, 5, 1, levels=4
+    )
+    contents = {
+        f"bands{bands}": png(noise(3, 5, bands), extra=chunk(b"gAMA", struct.pack(">I", 20000)))
+        for bands in range(1, 5)
+    }
     contents |= {
         "deep": png(deep, depth=16),
         "palette": png(indices, palette=colours, extra=chunk(b"tRNS", b"\0")),

@@ -47,12 +47,23 @@ def test_each_field_rule(spark):
         "predicted_class": ["Electric", "not_guitar"],
         "confidence_score": [-0.01, 1.01, "0.9", "NaN", math.nan, True, [0.9]],
         "inference_latency_ms": [-1, math.nan, -math.inf, "Infinity"],
-        "all_class_probabilities": [None, 1, [1, 0], {}, json.dumps(shares), shares | {"not_guitar": None}, shares | {"electric": "0"}],
+        "all_class_probabilities": [
+            None,
+            1,
+            [1, 0],
+            {},
+            json.dumps(shares),
+            shares | {"not_guitar": None},
+            shares | {"electric": "0"},
+        ],
     }
     cases = [(message(1, **{name: value}), [name]) for name, values in failing.items() for value in values]
     cases += [
         (message(1, without=("event_id", "num_channels"), all_class_probabilities=shares, extra={"a": [None]}), []),
-        (f" \n{message(1, confidence_score=1, inference_latency_ms=0, image_hash='', session_id=uid(1).upper())}\n", []),
+        (
+            f" \n{message(1, confidence_score=1, inference_latency_ms=0, image_hash='', session_id=uid(1).upper())}\n",
+            [],
+        ),
         (message(1, num_channels=9)[:-1] + ', "num_channels": 1, "note": {"a": 1, "a": 2}}', []),
         (message(1, without=("image_hash", "confidence_score")), ["confidence_score", "image_hash"]),
         ("{}", sorted(set(schemas.EVENT.names) - {"event_id", "num_channels"})),
@@ -89,9 +100,13 @@ def test_loading_keeps_first_deliveries_and_fixed_ids(spark, tmp_path):
 
 def test_merging_adds_only_what_the_table_lacks(spark, tmp_path):
     stored = events(spark, event(1), event(1), event(2))
-    logged = lines(spark, message(1, confidence_score=0.5), message(3, confidence_score=0.5), message(0, without=("event_id",)))
+    logged = lines(
+        spark, message(1, confidence_score=0.5), message(3, confidence_score=0.5), message(0, without=("event_id",))
+    )
     report = rows_of(jobs.merge_into_events(logged, str(tmp_path), stored))
-    assert report == [{"day": date(2025, 3, 3), "n_stored": 2, "n_matched": 1, "n_added": 2, "mean_confidence": pytest.approx(0.8)}]
+    assert report == [
+        {"day": date(2025, 3, 3), "n_stored": 2, "n_matched": 1, "n_added": 2, "mean_confidence": pytest.approx(0.8)}
+    ]
 
     assert rows_of(jobs.merge_into_events(logged, str(tmp_path), stored))[0]["n_added"] == 0
     merged = keyed(Table(spark, f"{tmp_path}/events").read(), "event_id")
@@ -104,7 +119,11 @@ def test_the_record_store_takes_overlapping_and_late_loads(spark, tmp_path):
     first_files = {path: path.read_bytes() for path in tmp_path.rglob("*.parquet")}
     late = event(3, at(microseconds=-1), logged_at=at(days=5), input_method=None)
     records = jobs.store_records(events(spark, event(2, at(days=1)), late), str(tmp_path))
-    assert keyed(records, "event_id", "record_date") == {uid(1): date(2025, 3, 3), uid(2): date(2025, 3, 4), uid(3): date(2025, 3, 2)}
+    assert keyed(records, "event_id", "record_date") == {
+        uid(1): date(2025, 3, 3),
+        uid(2): date(2025, 3, 4),
+        uid(3): date(2025, 3, 2),
+    }
     assert all(path.read_bytes() == content for path, content in first_files.items())
     assert len(list(tmp_path.glob("*/record_date=2025-03-02"))) == 1
 
@@ -131,7 +150,10 @@ def test_a_failed_delivery_stops_no_other(spark, tmp_path, settings, caplog):
 
 def test_the_confidence_monitor_alerts_once_per_spell(spark, tmp_path):
     confidences = {0: 0.84, 1: 0.84, 2: 0.84, 3: 0.5, 4: 0.9, 10: 0.9, 30: 0.1}
-    rows = [line(day, message(day, image_capture_timestamp=at(days=day), confidence_score=c)) for day, c in confidences.items()]
+    rows = [
+        line(day, message(day, image_capture_timestamp=at(days=day), confidence_score=c))
+        for day, c in confidences.items()
+    ]
     rows += [line(98, message(98, confidence_score=0), ddtags="env:prod-eu"), line(99, "stopped")]
     for _ in range(2):
         trend = monitoring.monitor_confidence(small_table(spark, rows, schemas.LOG_LINES), str(tmp_path))

@@ -43,7 +43,9 @@ def test_the_rolling_window_includes_both_ends_and_ties(spark, as_on_a_cluster):
 
 def test_episodes_bridge_days_without_events(spark):
     confidences = {0: 0.5, 20: 0.4, 40: 0.84, 60: 0.7}
-    trend = drift.daily_trend(table(spark, [event(day, at(days=day), confidence_score=c) for day, c in confidences.items()]))
+    trend = drift.daily_trend(
+        table(spark, [event(day, at(days=day), confidence_score=c) for day, c in confidences.items()])
+    )
     episodes = keyed(drift.alert_episodes(trend, "model_version"), "first_day", "n_days", "lowest_mean", "recovered_on")
     assert episodes == {at(days=0).date(): (2, 0.4, at(days=40).date()), at(days=60).date(): (1, 0.7, None)}
 
@@ -55,8 +57,16 @@ def test_ties_in_time_go_by_event_id(spark):
 
 
 def test_only_images_with_one_label_are_judged(spark):
-    labels = [("sure", "electric"), ("sure", "electric"), ("disputed", "electric"), ("disputed", "acoustic"), (None, "acoustic")]
-    catalog = small_table(spark, [record(id=i, image_hash=h, label=label) for i, (h, label) in enumerate(labels)], schemas.CATALOG)
+    labels = [
+        ("sure", "electric"),
+        ("sure", "electric"),
+        ("disputed", "electric"),
+        ("disputed", "acoustic"),
+        (None, "acoustic"),
+    ]
+    catalog = small_table(
+        spark, [record(id=i, image_hash=h, label=label) for i, (h, label) in enumerate(labels)], schemas.CATALOG
+    )
     certain = {"acoustic": 1.0, "electric": 0.0, "not_guitar": 0.0}
     hashes = ["sure", "SURE", "disputed"]
     seen = table(spark, [event(i, image_hash=h, all_class_probabilities=certain) for i, h in enumerate(hashes)] * 2)
@@ -75,7 +85,9 @@ def test_auc_equals_the_share_of_pairs(spark, as_on_a_cluster):
         for i, margin in enumerate(margins)
     ]
     catalog = small_table(spark, [record(id=i, label=label) for i, label in enumerate(labels)], schemas.CATALOG)
-    electric, acoustic = ([m for m, label in zip(margins, labels) if label == name] for name in ("electric", "acoustic"))
+    electric, acoustic = (
+        [m for m, label in zip(margins, labels) if label == name] for name in ("electric", "acoustic")
+    )
     wins = [(e > a) + (e == a) / 2 for e, a in product(electric, acoustic)]
     (row,) = rows_of(runs.roc_auc(small_table(spark, outputs + outputs[:50], schemas.RUN_OUTPUTS), catalog))
     assert row["auc"] == pytest.approx(sum(wins) / len(wins), rel=1e-12)
@@ -102,7 +114,9 @@ def test_latency_percentiles_are_close_in_rank(spark, data_root, many_events):
         values = groups[row["model_version"], row["day"]]
         assert (row["n_events"], row["max_ms"]) == (len(values), values[-1])
         for percent in (50, 95, 99):
-            positions = range(bisect_left(values, row[f"p{percent}_ms"]) + 1, bisect_right(values, row[f"p{percent}_ms"]) + 1)
+            positions = range(
+                bisect_left(values, row[f"p{percent}_ms"]) + 1, bisect_right(values, row[f"p{percent}_ms"]) + 1
+            )
             assert min(abs(position - percent / 100 * len(values)) for position in positions) <= 1 + 0.002 * len(values)
 
 
@@ -114,5 +128,7 @@ def test_distinct_counts_are_close(spark, data_root, many_events):
     assert set(found) == set(by_day)
     spans, counted = {"day": 1, "week": 7}, {"images": "image_hash", "sessions": "session_id"}
     for day, span, name in product(by_day, spans, counted):
-        values = {row[counted[name]] for other in by_day if 0 <= (day - other).days < spans[span] for row in by_day[other]}
+        values = {
+            row[counted[name]] for other in by_day if 0 <= (day - other).days < spans[span] for row in by_day[other]
+        }
         assert found[day][f"{span}_{name}"] == pytest.approx(len(values), rel=0.02)

@@ -43,7 +43,9 @@ PICTURE = png(noise(6, 5))
 
 def submitted(spark, *rows: dict):
     defaults = {"session_id": uid(1), "submitted_at": at(seconds=61.9)}
-    return small_table(spark, [{"submission_id": i} | defaults | row for i, row in enumerate(rows)], schemas.SUBMISSIONS)
+    return small_table(
+        spark, [{"submission_id": i} | defaults | row for i, row in enumerate(rows)], schemas.SUBMISSIONS
+    )
 
 
 def upload(content: bytes, name: str | None = "a.png") -> dict:
@@ -76,22 +78,32 @@ def test_admission(spark):
         ({"upload_name": "a.png"}, ("none", None)),
     ]
     admitted = submissions.admitted(submitted(spark, *[row for row, _ in cases]))
-    assert keyed(admitted, "submission_id", "upload_state", "input_method") == dict(enumerate(state for _, state in cases))
+    assert keyed(admitted, "submission_id", "upload_state", "input_method") == dict(
+        enumerate(state for _, state in cases)
+    )
 
 
 def test_equal_frames_get_equal_png_however_they_were_encoded(spark):
     rgb, grey = noise(8, 8), np.full((8, 8, 1), 77)
     indices, colours = noise(8, 8, 1, levels=5), noise(5, 1)[:, 0]
     groups = [
-        (rgb, [png(rgb), png(rgb * 257, depth=16), png(rgb, interlaced=True), png(rgb, extra=chunk(b"tRNS", bytes(6)))]),
+        (
+            rgb,
+            [png(rgb), png(rgb * 257, depth=16), png(rgb, interlaced=True), png(rgb, extra=chunk(b"tRNS", bytes(6)))],
+        ),
         (grey, [png(grey), jpeg(grey[:1, :1]), png(grey * 0, palette=[[77, 77, 77]])]),
         (colours[indices[:, :, 0]], [png(indices, palette=colours), png(4 - indices, depth=4, palette=colours[::-1])]),
     ]
     for pixels, encodings in groups:
-        frames = rows_of(submissions.camera_frames(submitted(spark, *[{"camera_bytes": content} for content in encodings])))
+        frames = rows_of(
+            submissions.camera_frames(submitted(spark, *[{"camera_bytes": content} for content in encodings]))
+        )
         (encoded,) = {frame["png"] for frame in frames}
         assert len(frames) == len(encodings) and np.array_equal(read_png(encoded), pixels)
-        assert (frames[0]["image_hash"], frames[0]["file_size_bytes"]) == (hashlib.sha256(encoded).hexdigest(), len(encoded))
+        assert (frames[0]["image_hash"], frames[0]["file_size_bytes"]) == (
+            hashlib.sha256(encoded).hexdigest(),
+            len(encoded),
+        )
         assert frames[0]["filename"] == "2025_03_03__00_01_01"
 
 
@@ -130,7 +142,9 @@ def test_submissions_become_predictions_events_and_quarantine(spark, tmp_path, m
     for line in logged.values():
         event = json.loads(line["message"])
         assert line["is_valid"] and line["ddtags"] == "env:dev,model_version:test"
-        assert event["all_class_probabilities"]["electric"] == round(plain_electric_score(noise(6, 5), model.as_row()), 4)
+        assert event["all_class_probabilities"]["electric"] == round(
+            plain_electric_score(noise(6, 5), model.as_row()), 4
+        )
         assert event["inference_latency_ms"] == pytest.approx(round(event["inference_latency_ms"], 1))
 
 
@@ -142,7 +156,12 @@ def test_a_failed_log_write_keeps_the_predictions(spark, tmp_path, mixed_submiss
 
 
 def test_a_folder_is_scored_once_and_changes_are_picked_up(spark, tmp_path):
-    rows = [file_row("a/.one", PICTURE), file_row("a/b/c/d/two.txt", PICTURE), file_row("cut.png", PICTURE[:60]), file_row("no.png")]
+    rows = [
+        file_row("a/.one", PICTURE),
+        file_row("a/b/c/d/two.txt", PICTURE),
+        file_row("cut.png", PICTURE[:60]),
+        file_row("no.png"),
+    ]
     tree = PackedFiles(small_table(spark, rows, schemas.IMAGE_FILES)).unpack(f"{tmp_path}/data")
     first = keyed(classification.classify_folder(tree, random_network(), str(tmp_path)), "path", "electric")
     assert first == {"a/.one": first["a/b/c/d/two.txt"], "a/b/c/d/two.txt": first["a/.one"], "cut.png": None}
@@ -188,8 +207,12 @@ def onnx_of_channel_means(weight: np.ndarray) -> bytes:
         return field(1, b"".join(field(1, name) for name in inputs) + field(2, output) + field(4, operator))
 
     floats = field(2, field(1, field(1, 1)))
-    graph = node("GlobalAveragePool", "p", "x") + node("Flatten", "f", "p") + node("MatMul", "y", "f", "w") + field(2, "g")
-    graph += field(5, field(1, 3) + field(1, 2) + field(2, 1) + field(8, "w") + field(9, weight.astype("<f4").tobytes()))
+    graph = node("GlobalAveragePool", "p", "x") + node("Flatten", "f", "p") + node("MatMul", "y", "f", "w") + field(
+        2, "g"
+    )
+    graph += field(
+        5, field(1, 3) + field(1, 2) + field(2, 1) + field(8, "w") + field(9, weight.astype("<f4").tobytes())
+    )
     graph += field(11, field(1, "x") + floats) + field(12, field(1, "y") + floats)
     return field(1, 8) + field(7, graph) + field(8, field(2, 13))
 
@@ -204,7 +227,11 @@ def test_an_onnx_network_can_replace_the_model(spark, tmp_path):
 
 
 def test_the_detector_boxes_a_subject_and_rejects_pictures_without_one(spark):
-    contents = {"subject": instrument("electric", 0), "blank": png(np.full((20, 20, 3), 90)), "static": png(noise(60, 60))}
+    contents = {
+        "subject": instrument("electric", 0),
+        "blank": png(np.full((20, 20, 3), 90)),
+        "static": png(noise(60, 60)),
+    }
     model = random_network()
     found = keyed(scoring.detected_and_classified(images(spark, contents), model, margin=0), "path", "box", "electric")
     assert found["blank"] == found["static"] == (None, None)
@@ -227,7 +254,9 @@ def test_scores_of_the_stored_files(spark, data_dir, deployed_weights):
     scored = keyed(queries.classify_image_folder(spark, data_dir), "path")
     probes = keyed(probe_files(spark, data_dir), "path")
     assert set(scored) == {path for path, probe in probes.items() if probe["is_valid"]}
-    assert len({(row["image_hash"], row["electric"]) for row in scored.values()}) == len({row["image_hash"] for row in scored.values()})
+    assert len({(row["image_hash"], row["electric"]) for row in scored.values()}) == len(
+        {row["image_hash"] for row in scored.values()}
+    )
     for file in stored_rows(data_dir, "image_files"):
         if is_whole_png(file["content"]):
             expected = plain_electric_score(read_png(file["content"]), deployed_weights)
@@ -242,7 +271,9 @@ def test_scores_of_the_stored_files(spark, data_dir, deployed_weights):
     assert len(cells) == 4 and {name: sum(cell[name] for cell in cells) for name in measured} == measured
 
     detected = keyed(queries.detect_then_classify(spark, data_dir), "path", "outcome")
-    assert {path for path in detected if detected[path] == "undecoded"} == {path for path in scored if not scored[path]["confidence"]}
+    assert {path for path in detected if detected[path] == "undecoded"} == {
+        path for path in scored if not scored[path]["confidence"]
+    }
     assert Counter(detected.values())["rejected"] < 0.05 * len(detected)
 
 
@@ -256,7 +287,9 @@ def test_lighting_goes_by_the_mean_level(spark):
 def test_scores_and_frames_of_the_stored_submissions(spark, data_dir, deployed_weights):
     predicted = keyed(queries.classify_submissions(spark, data_dir), "submission_id")
     frames = keyed(queries.probe_camera_frames(spark, data_dir), "submission_id", "png")
-    assert {i: row["input_method"] for i, row in predicted.items()} == keyed(queries.intake_merge(spark, data_dir), "submission_id", "input_method")
+    assert {i: row["input_method"] for i, row in predicted.items()} == keyed(
+        queries.intake_merge(spark, data_dir), "submission_id", "input_method"
+    )
     for submission in stored_rows(data_dir, "submissions"):
         row = predicted[submission["submission_id"]]
         content = submission.get(f"{row['input_method']}_bytes")

@@ -35,7 +35,11 @@ def clusters(spark, labels: list[str], splits: list[str], flip_test: bool = Fals
 def test_a_head_is_saved_logged_and_blind_to_test_labels(spark, tmp_path):
     experiment, splits = training.Experiment(spark, str(tmp_path)), ["train"] * 8 + ["test"] * 3 + [None]
     honest, flipped = (
-        keyed(training.train_head(clusters(spark, LABELS, splits, flip), experiment, run_id=f"flip-{flip}"), "image_id", "electric")
+        keyed(
+            training.train_head(clusters(spark, LABELS, splits, flip), experiment, run_id=f"flip-{flip}"),
+            "image_id",
+            "electric",
+        )
         for flip in (False, True)
     )
     assert len(honest) == 24 and honest == pytest.approx(flipped, abs=1e-4)
@@ -44,7 +48,10 @@ def test_a_head_is_saved_logged_and_blind_to_test_labels(spark, tmp_path):
     assert (saved["input_kind"], len(saved["fc_weight"]), len(saved["fc_bias"])) == ("features", 128, 2)
     metrics = {run: dict(pairs) for run, pairs in keyed(experiment.runs.read(), "run_id", "metrics").items()}
     assert (metrics["flip-False"]["test_accuracy"], metrics["flip-False"]["test_recall_electric"]) == (1.0, 1.0)
-    assert (metrics["flip-True"]["test_electric_as_acoustic"], metrics["flip-True"]["test_precision_electric"]) == (3.0, 0.0)
+    assert (metrics["flip-True"]["test_electric_as_acoustic"], metrics["flip-True"]["test_precision_electric"]) == (
+        3.0,
+        0.0,
+    )
 
 
 def test_without_every_class_there_is_no_model(spark, tmp_path):
@@ -52,7 +59,9 @@ def test_without_every_class_there_is_no_model(spark, tmp_path):
     scored = training.train_head(clusters(spark, LABELS, ["train"]), experiment, CLASSES)
     assert list(keyed(scored, "image_id", "not_guitar", "predicted_class").values()) == [(None, None)] * 2
     swept = rows_of(training.sweep_weight_decay(clusters(spark, ["electric"], SPLITS), experiment, [0.1, 1.0]))
-    assert [(dict(run["settings"])["is_best"], dict(run["metrics"])) for run in swept] == [("False", {"train_n": 1, "val_n": 1})] * 2
+    assert [(dict(run["settings"])["is_best"], dict(run["metrics"])) for run in swept] == [
+        ("False", {"train_n": 1, "val_n": 1})
+    ] * 2
     assert not experiment.models.exists()
 
 
@@ -65,8 +74,12 @@ def test_heads_on_the_stored_features(spark, data_root):
 
 def test_the_sweep_finds_the_minimum_that_newtons_method_finds(spark, data_dir):
     def design(split: str) -> tuple[np.ndarray, np.ndarray]:
-        rows = [row for row in stored_rows(data_dir, "image_features") if row["split"] == split and row["label"] in LABELS]
-        rows = [row for row in rows if len(row["features"] or []) == 64 and np.isfinite(np.float64(row["features"])).all()]
+        rows = [
+            row for row in stored_rows(data_dir, "image_features") if row["split"] == split and row["label"] in LABELS
+        ]
+        rows = [
+            row for row in rows if len(row["features"] or []) == 64 and np.isfinite(np.float64(row["features"])).all()
+        ]
         return np.array([[*row["features"], 1] for row in rows]), np.array([row["label"] == "electric" for row in rows])
 
     (x, y), (val_x, val_y) = design("train"), design("val")
@@ -76,7 +89,9 @@ def test_the_sweep_finds_the_minimum_that_newtons_method_finds(spark, data_dir):
         weights, penalty = np.zeros(65), np.diag([decay] * 64 + [0])
         for _ in range(30):
             p = 1 / (1 + np.exp(-x @ weights))
-            weights -= np.linalg.solve(x.T * (p * (1 - p)) @ x / len(y) + penalty, x.T @ (p - y) / len(y) + penalty @ weights)
+            weights -= np.linalg.solve(
+                x.T * (p * (1 - p)) @ x / len(y) + penalty, x.T @ (p - y) / len(y) + penalty @ weights
+            )
         assert (row["n_train"], row["n_val"]) == (len(y), len(val_y))
         assert row["train_loss"] == pytest.approx(np.logaddexp(0, (1 - 2 * y) * (x @ weights)).mean(), rel=2e-3)
         assert row["val_loss"] == pytest.approx(np.logaddexp(0, (1 - 2 * val_y) * (val_x @ weights)).mean(), rel=2e-3)
@@ -89,7 +104,9 @@ def test_training_on_the_stored_pixels(spark, data_root, query):
 
 
 def test_retraining_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
-    rows = [file_row(f"raw/reddit/{label}/{seed}.png", instrument(label, seed)) for label in LABELS for seed in range(12)]
+    rows = [
+        file_row(f"raw/reddit/{label}/{seed}.png", instrument(label, seed)) for label in LABELS for seed in range(12)
+    ]
     source = PackedFiles(small_table(spark, [*rows, file_row("raw/myself/acoustic/no.png")], schemas.IMAGE_FILES))
     experiment = training.Experiment(spark, str(tmp_path))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
