@@ -71,17 +71,22 @@ _HEADERS = (
 _FIELDS = "named_struct('image_format', {}, 'width', {}, 'height', {}, 'num_channels', {})"
 _CASES = " ".join(f"WHEN {test} THEN {_FIELDS.format(repr(name), *sizes)}" for name, test, *sizes in _HEADERS)
 _HEADER = f"CASE {_CASES} ELSE {_FIELDS.format(*['NULL'] * 4)} END"
-_IS_VALID = f"width > 0 AND height > 0 AND num_channels BETWEEN 1 AND 4 AND image_format IN {ACCEPTED_FORMATS}"
+_DEFECT = f"""CASE
+    WHEN image_format IS NULL THEN 'unreadable_header'
+    WHEN image_format NOT IN {ACCEPTED_FORMATS} THEN 'unsupported_format'
+    WHEN least(width, height) <= 0 THEN 'no_pixels'
+    WHEN num_channels NOT BETWEEN 1 AND 4 THEN 'unsupported_channels' END"""
 
 
 def with_header(rows: DataFrame) -> DataFrame:
-    """Add the `HEADER_FIELDS` of `content`, null without a readable header, and is_valid.
+    """Add the `HEADER_FIELDS` of `content`, null without a readable header, and whether it `is_valid`.
 
-    A header is readable if it is complete through its size and colour fields, even if the pixels are cut off.
+    If it isn't, `defect` says why. A header is readable if it is complete through its size and colour fields, even
+    if the pixels are cut off.
     """
     content = F.col("content")
     head = F.hex(F.substring(content, 1, _FIXED_HEADER_BYTES))
     frame = F.when(head.startswith("FFD8FF"), F.hex(jpeg_frame(content)))
     leading = with_fields(rows, F.struct(head.alias("_head"), frame.alias("_frame")))
     described = with_fields(leading, F.expr(_HEADER)).drop("_head", "_frame")
-    return described.withColumn("is_valid", F.expr(f"coalesce({_IS_VALID}, false)"))
+    return described.selectExpr("*", f"{_DEFECT} AS defect").withColumn("is_valid", F.col("defect").isNull())

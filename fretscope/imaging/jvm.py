@@ -15,7 +15,7 @@ def jpeg_frame(content: Column) -> Column:
 
 
 def decode(content: Column, image_format: Column) -> Column:
-    """A picture's 8-bit samples, or in `error` why there are none. A null format skips the row."""
+    """A picture's 8-bit samples, or in `error` why there are none. A null format marks an invalid image."""
     return _call("Decode", content, image_format)
 
 

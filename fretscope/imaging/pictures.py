@@ -1,6 +1,7 @@
 """Applying a NumPy function to the pixels of every image of a DataFrame."""
 
 from collections.abc import Callable, Iterator
+from io import BytesIO
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,12 @@ from fretscope.imaging.jvm import decode
 from fretscope.operators.shaping import with_fields
 from fretscope.scratch import ship_package
 
+# Pillow is optional. Where the executors have it, it decodes WEBP, which the Java runtime can't.
+try:
+    from PIL import Image
+except ImportError:
+    Image = None
+
 
 def map_pictures(
     images: DataFrame, function: Callable[..., dict], *arguments: Column | str, **outputs: DataType
@@ -29,10 +36,9 @@ def map_pictures(
 
     @F.arrow_udf(result_type)
     def apply(pictures: pa.Array, *columns: pa.Array) -> pa.Array:
-        errors = pictures.field("error").to_pylist()
         results = [
-            {"decode_error": error} if pixels is None else function(pixels, *values)
-            for pixels, error, *values in zip(_pixels(pictures), errors, *[column.to_pylist() for column in columns])
+            {"decode_error": pixels} if isinstance(pixels, str) else function(pixels, *values)
+            for pixels, *values in zip(_pixels_or_errors(pictures), *[column.to_pylist() for column in columns])
         ]
         return pa.array(results, arrow_type)
 
@@ -40,8 +46,21 @@ def map_pictures(
     return with_fields(images, apply(picture, *arguments)).drop("content")
 
 
-def _pixels(pictures: pa.StructArray) -> Iterator[np.ndarray | None]:
-    """Views of the decoded samples, without copying them out of the batch."""
-    widths, heights, _bands, samples, _errors = pictures.flatten()
-    for width, height, sample in zip(widths.to_pylist(), heights.to_pylist(), samples):
-        yield np.frombuffer(sample.as_buffer(), np.uint8).reshape(height, width, -1) if sample.is_valid else None
+def _pixels_or_errors(pictures: pa.StructArray) -> Iterator[np.ndarray | str]:
+    """For each picture a view of its samples in the batch, or the reason why it has none."""
+    widths, heights, errors = (pictures.field(name).to_pylist() for name in ("width", "height", "error"))
+    for width, height, error, samples in zip(widths, heights, errors, pictures.field("samples")):
+        if error == "no_decoder" and Image is not None:
+            yield _decode_with_pillow(samples.as_py())
+        else:
+            yield error or np.frombuffer(samples.as_buffer(), np.uint8).reshape(height, width, -1)
+
+
+def _decode_with_pillow(content: bytes) -> np.ndarray | str:
+    try:
+        with Image.open(BytesIO(content)) as image:
+            return np.asarray(image.convert("RGBA"))
+    except Image.DecompressionBombError:
+        return "too_many_pixels"
+    except (OSError, ValueError):
+        return "corrupt_pixels"

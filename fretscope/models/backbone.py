@@ -1,9 +1,14 @@
 """A fixed feature extractor, for training a classifier where no pretrained network is at hand."""
 
+from collections.abc import Callable
+
 import numpy as np
 
 from fretscope.imaging.tensors import pool
 
+# A frozen feature extractor: from the input tensor of one image to a vector.
+Backbone = Callable[[np.ndarray], np.ndarray]
+
 # Rows that turn red, green and blue into brightness, warm against cold, and green against magenta.
 _OPPONENT_COLOURS = np.float32([[1 / 3, 1 / 3, 1 / 3], [0.5, 0, -0.5], [-0.25, 0.5, -0.25]])
 _HUES = np.linspace(0, 2 * np.pi, 12, endpoint=False, dtype=np.float32)[:, None]
@@ -21,3 +26,8 @@ def colour_and_texture(tensor: np.ndarray) -> np.ndarray:
             over_neighbours = plane[width:-width] - np.stack([plane[: -2 * width], plane[2 * width :]])
             energies += [np.mean(np.maximum(0, (sign * over_neighbours).min(axis=0)) ** 2) for sign in (1, -1)]
     return np.concatenate([pool(coarse, 4).ravel(), np.sqrt(energies), [brightness.std()]], dtype=np.float32)
+
+
+# A saved head names its backbone as its input_kind.
+BACKBONES: dict[str, Backbone] = {"colour_and_texture": colour_and_texture}
+DEFAULT_BACKBONE = "colour_and_texture"

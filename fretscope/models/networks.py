@@ -8,6 +8,8 @@ import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
+from fretscope.models.backbone import Backbone
+
 MAX_MODEL_BYTES = 1024**3
 
 _TILE = 8
@@ -32,11 +34,12 @@ def broadcast_model(spark: SparkSession, model: ImageModel) -> Broadcast:
 
 @dataclass(eq=False)
 class LinearHead:
-    """A last layer: `weight` has a row per class."""
+    """A last layer, with a row of `weight` per class. It takes stored 'features' or those of a named backbone."""
 
     version: str
     weight: np.ndarray
     bias: np.ndarray
+    input_kind: str = "features"
 
     @property
     def size_bytes(self) -> int:
@@ -45,7 +48,7 @@ class LinearHead:
     def as_row(self) -> dict:
         return {
             "model_version": self.version,
-            "input_kind": "features",
+            "input_kind": self.input_kind,
             "fc_weight": self.weight.ravel().tolist(),
             "fc_bias": self.bias.tolist(),
         }
@@ -53,7 +56,23 @@ class LinearHead:
     @classmethod
     def from_row(cls, row) -> "LinearHead":
         bias = np.float64(row["fc_bias"])
-        return cls(row["model_version"], np.float64(row["fc_weight"]).reshape(len(bias), -1), bias)
+        return cls(row["model_version"], np.float64(row["fc_weight"]).reshape(len(bias), -1), bias, row["input_kind"])
+
+
+@dataclass(eq=False)
+class HeadOnBackbone:
+    """An image model made of a frozen feature extractor and a last layer that was trained on its output."""
+
+    version: str
+    backbone: Backbone
+    head: LinearHead
+
+    @property
+    def size_bytes(self) -> int:
+        return self.head.size_bytes
+
+    def logits(self, tensor: np.ndarray) -> np.ndarray:
+        return self.head.weight @ self.backbone(tensor) + self.head.bias
 
 
 @dataclass(eq=False)

@@ -6,24 +6,29 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fretscope.models.networks import MAX_MODEL_BYTES, LinearHead, OnnxNetwork, TileNetwork
+from fretscope.models.backbone import BACKBONES
+from fretscope.models.networks import MAX_MODEL_BYTES, HeadOnBackbone, LinearHead, OnnxNetwork, TileNetwork
 
 
 class MissingModelError(LookupError):
     """A model that a job was asked to use doesn't exist."""
 
 
-def load_network(weights: DataFrame, version: str) -> TileNetwork:
+def load_network(weights: DataFrame, version: str) -> TileNetwork | HeadOnBackbone:
     """The image model `version` from a table of `schemas.MODEL_WEIGHTS`."""
-    row = weights.where((F.col("model_version") == version) & (F.col("input_kind") == "pixels")).first()
+    row = weights.where((F.col("model_version") == version) & F.col("input_kind").isin("pixels", *BACKBONES)).first()
     if row is None:
         raise MissingModelError(f"there is no image model {version!r}")
-    return TileNetwork.from_row(row)
+    if row["input_kind"] == "pixels":
+        return TileNetwork.from_row(row)
+    return HeadOnBackbone(version, BACKBONES[row["input_kind"]], LinearHead.from_row(row))
 
 
-def load_heads(weights: DataFrame, versions: Sequence[str] | None = None) -> list[LinearHead]:
+def load_heads(
+    weights: DataFrame, versions: Sequence[str] | None = None, input_kind: str = "features"
+) -> list[LinearHead]:
     """The named last layers, or all of them, from a table of `schemas.MODEL_WEIGHTS`."""
-    rows = weights.where("input_kind = 'features'").select("model_version", "fc_weight", "fc_bias")
+    rows = weights.where(F.col("input_kind") == input_kind)
     if versions is not None:
         rows = rows.where(F.col("model_version").isin(list(versions)))
     heads, size = [], 0

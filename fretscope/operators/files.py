@@ -15,7 +15,7 @@ from fretscope.operators.joins import not_in, skew_safe_join
 from fretscope.sources.tables import small_table
 
 CURATION = schemas.struct(
-    **dict.fromkeys(("path", "label", "image_hash", "outcome", "kept_path", "curated_path"), schemas.TEXT)
+    **dict.fromkeys(("path", "label", "image_hash", "outcome", "kept_path", "curated_path", "reason"), schemas.TEXT)
 )
 
 
@@ -119,7 +119,7 @@ def source_id_collisions(raw_files: DataFrame) -> DataFrame:
 
 def curation_facts(raw_files: DataFrame) -> DataFrame:
     """All that `curation` needs to know of each raw file."""
-    return probed(with_layout(raw_files)).select("path", "label", "image_hash", "is_valid", "modified_at")
+    return probed(with_layout(raw_files)).select("path", "label", "image_hash", "is_valid", "defect", "modified_at")
 
 
 def curation(facts: DataFrame) -> DataFrame:
@@ -141,6 +141,7 @@ def curation(facts: DataFrame) -> DataFrame:
         "CASE WHEN NOT is_valid THEN 'invalid' WHEN path = kept_path THEN 'kept' ELSE 'duplicate' END AS outcome",
         "kept_path",
         "if(path = kept_path, place, NULL) AS curated_path",
+        "if(path != kept_path, 'copy_of_kept_file', defect) AS reason",
     )
 
 

@@ -13,6 +13,7 @@ from fretscope.domain import LABELS
 from fretscope.functions import scores
 from fretscope.imaging.pictures import map_pictures
 from fretscope.imaging.tensors import pool, to_rgb, to_tensor
+from fretscope.models.backbone import Backbone
 from fretscope.models.detector import Box, find_subject
 from fretscope.models.networks import ImageModel, LinearHead, broadcast_model
 from fretscope.models.registry import MissingModelError
@@ -74,9 +75,7 @@ def head_logits(vectors: DataFrame, heads: Sequence[LinearHead]) -> DataFrame:
     return per_head.withColumn("logits", F.slice("logits", F.col("head") * n_classes + 1, n_classes)).drop("head")
 
 
-def with_tensor_features(
-    images: DataFrame, extract: Callable[[np.ndarray], np.ndarray], name: str = "features"
-) -> DataFrame:
+def with_tensor_features(images: DataFrame, extract: Backbone, name: str = "features") -> DataFrame:
     """Add what `extract` makes of each image's 3 x 224 x 224 input tensor, as a flat array of floats."""
 
     def features(pixels: np.ndarray) -> dict:
@@ -85,6 +84,11 @@ def with_tensor_features(
     return map_pictures(images, features, **{name: schemas.FLOATS})
 
 
+def with_tensor(images: DataFrame) -> DataFrame:
+    """Add the whole input `tensor` by channel, row and column, for a model outside this library: 600 KB per row."""
+    return with_tensor_features(images, np.ravel, "tensor")
+
+
 def with_tile_means(images: DataFrame) -> DataFrame:
     """Add `tile_means`, a summary of the input tensor: its means over 4 x 4 tiles per channel."""
     summarised = with_tensor_features(images, lambda tensor: pool(tensor, 4), "tile_means")

@@ -100,7 +100,7 @@ def predictions(submissions: DataFrame, model: ImageModel) -> DataFrame:
         "upload_state",
         "input_method",
         F.expr("if(input_method IS NULL, 'no_input', if(is_valid, 'accepted', 'invalid')) AS outcome"),
-        "decode_error",
+        F.expr("if(input_method IS NULL, NULL, coalesce(defect, decode_error)) AS unscored_because"),
         F.when(F.col("is_valid"), timestamp_filename("submitted_at")).alias("image_filename"),
         *[F.expr(f"if(is_valid, {name}, NULL) AS {name}") for name in HEADER_FIELDS],
         F.coalesce("png_hash", "upload_hash").alias("image_hash"),
@@ -114,7 +114,7 @@ def rejections(predicted: DataFrame) -> DataFrame:
     """One row per input that gives no event, with the reason: refused, invalid, undecoded, or an invalid event."""
     inputs = """inline(array(
         struct('upload' AS input_method, if(upload_state IN ('bad_type', 'too_large'), upload_state, NULL) AS reason),
-        struct(input_method, if(outcome = 'invalid', 'invalid_image', decode_error) AS reason)))"""
+        struct(input_method, unscored_because AS reason)))"""
     unscored = predicted.selectExpr("submission_id", inputs).where("reason IS NOT NULL")
     unloggable = _checked_events(predicted).where("size(violations) > 0")
     return unscored.union(

@@ -55,7 +55,7 @@ class Catalog:
         self.spark = spark
         self.path = path
         self.initial = initial
-        self.records = Table(spark, f"{path}/records", schemas.CATALOG)
+        self.records = Table(spark, f"{path}/records", schemas.CATALOG, partition_by=["source", "label"])
         self.receipts = Table(spark, f"{path}/receipts", _RECEIPTS)
         self.invalid_records = Table(spark, f"{path}/invalid_records")
         self.unreadable_files = Table(spark, f"{path}/unreadable_files")

@@ -59,7 +59,7 @@ def classify_folder(tree: FolderTree, model: ImageModel, output: str, folder: st
     pending = present if is_first_run else not_in(present, scores.read(), _FILE_KEY)
     results = checkpoint(scoring.classified(files.probed(tree.with_content(pending)), model))
 
-    reasons = results.selectExpr("path", "image_hash", "if(is_valid, decode_error, 'invalid_image') AS reason")
+    reasons = results.selectExpr("path", "image_hash", "coalesce(defect, decode_error) AS reason")
     quarantine.append_new(reasons.where("reason IS NOT NULL"), ["path", "image_hash"])
     added = scores.append(results.where("is_valid").select(*_FILE_KEY, "image_hash", *scoring.DECISION))
     return added if is_first_run else scores.read().join(present, _FILE_KEY, "left_semi")

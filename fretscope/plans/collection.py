@@ -28,7 +28,7 @@ def ingest(spark: SparkSession, data_root: str, catalog_path: str, initial: Data
 
 
 def select_for_curation(spark: SparkSession, source: FileSource, output: str, token: str = "") -> DataFrame:
-    """Decide which raw files to keep. The others are listed in the folders outcome=invalid and outcome=duplicate."""
+    """Decide which raw files to keep, and list the invalid and the duplicate ones apart, with their reasons."""
     decisions = Table(spark, f"{output}/curation", files.CURATION, partition_by=["outcome"])
     return decisions.replace(lambda: files.curation(checkpoint(files.curation_facts(raw_candidates(source)))), token)
 

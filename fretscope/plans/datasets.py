@@ -9,6 +9,7 @@ from fretscope.sources.store import Table
 # RFC 4180 quoting with nothing trimmed, so that any URL reads back unchanged.
 _CSV_OPTIONS = {
     "header": "true",
+    "quoteAll": "true",
     "escape": '"',
     "multiLine": "true",
     "lineSep": "\n",

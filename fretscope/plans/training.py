@@ -7,7 +7,6 @@ from datetime import UTC, datetime
 from functools import partial
 from math import inf
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +15,7 @@ from fretscope.domain import FEATURE_COUNT, LABELS, SPLIT_FOLDERS
 from fretscope.functions.identity import assign_split
 from fretscope.functions.scores import is_finite_vector
 from fretscope.imaging.headers import with_header
-from fretscope.models.backbone import colour_and_texture
+from fretscope.models.backbone import BACKBONES, DEFAULT_BACKBONE
 from fretscope.models.networks import LinearHead, TileNetwork
 from fretscope.models.registry import load_heads
 from fretscope.operators import datasets, files, runs, scoring, training
@@ -30,9 +29,6 @@ from fretscope.sources.tables import small_table
 
 DEFAULT_WEIGHT_DECAY = 0.01
 
-# A frozen feature extractor: from the input tensor of one image to a vector.
-Backbone = Callable[[np.ndarray], np.ndarray]
-
 
 class Experiment:
     """A folder with saved models, in the form of `schemas.MODEL_WEIGHTS`, and the log of the runs that made them."""
@@ -84,9 +80,10 @@ def train_head(
     vectors: DataFrame,
     experiment: Experiment,
     classes: Sequence[str] = LABELS,
-    identity: str = "image_id",
     weight_decay: float = DEFAULT_WEIGHT_DECAY,
     run_id: str | None = None,
+    identity: str = "image_id",
+    input_kind: str = "features",
 ) -> DataFrame:
     """Learn a last layer from the train split of (identity, split, label, features), and score all the rows.
 
@@ -94,13 +91,17 @@ def train_head(
     """
     run_id, started_at = run_id or new_run_id("head"), datetime.now(UTC)
     data = training.describe(vectors, classes, identity)
+    settings = {"classes": ",".join(classes), "input_kind": input_kind, "weight_decay": weight_decay}
+
+    def fit() -> LinearHead:
+        head = training.fit_head(data, run_id, weight_decay, standardize=True, tolerance=1e-4)
+        return replace(head, input_kind=input_kind)
+
     if data.has_every_class:
-        fit = partial(training.fit_head, data, run_id, weight_decay, standardize=True, tolerance=1e-4)
-        outputs = scoring.head_logits(vectors, load_heads(experiment.save_model(run_id, fit), [run_id]))
+        outputs = scoring.head_logits(vectors, load_heads(experiment.save_model(run_id, fit), [run_id], input_kind))
     else:
         no_model = {"model_version": F.lit(run_id), "logits": F.lit(None).cast(schemas.DOUBLES)}
         outputs = vectors.drop("features").withColumns(no_model)
-    settings = {"classes": ",".join(classes), "weight_decay": weight_decay, "standardize": True}
 
     def records() -> list[dict]:
         metrics = training.held_out_metrics(outputs, classes).get(run_id, {})
@@ -147,18 +148,14 @@ def _split_images(source: FileSource) -> DataFrame:
     return images.where("is_valid")
 
 
-def train_on_split_folders(
-    source: FileSource, experiment: Experiment, backbone: Backbone = colour_and_texture
-) -> DataFrame:
+def train_on_split_folders(source: FileSource, experiment: Experiment, backbone: str = DEFAULT_BACKBONE) -> DataFrame:
     """Learn a classifier from the pixels in the train folders, and score the valid images of all three splits."""
-    extracted = scoring.with_tensor_features(_split_images(source), backbone)
+    extracted = scoring.with_tensor_features(_split_images(source), BACKBONES[backbone])
     vectors = checkpoint(extracted.select("path", "split", "label", "image_hash", "decode_error", "features"))
-    return train_head(vectors, experiment, identity="image_hash", run_id=new_run_id("pixels"))
+    return train_head(vectors, experiment, run_id=new_run_id("pixels"), identity="image_hash", input_kind=backbone)
 
 
-def retrain(
-    source: FileSource, experiment: Experiment, run_id: str, backbone: Backbone = colour_and_texture
-) -> DataFrame:
+def retrain(source: FileSource, experiment: Experiment, run_id: str, backbone: str = DEFAULT_BACKBONE) -> DataFrame:
     """From raw folders to a logged model: curate, split, version, extract features, train and evaluate.
 
     Every stage commits under the run's id, so calling this again with that id resumes after the last finished one.
@@ -170,7 +167,8 @@ def retrain(
 
     def extract() -> DataFrame:
         images = with_header(source.with_content(lines))
-        return scoring.with_tensor_features(images, backbone).select(*lines.columns, "decode_error", "features")
+        extracted = scoring.with_tensor_features(images, BACKBONES[backbone])
+        return extracted.select(*lines.columns, "decode_error", "features")
 
     *_, vectors = side_by_side(
         spark,
@@ -178,7 +176,7 @@ def retrain(
         lambda: Table(spark, f"{folder}/version").replace(version, run_id),
         lambda: Table(spark, f"{folder}/features").replace(extract, run_id),
     )
-    return train_head(vectors, experiment, identity="image_hash", run_id=run_id)
+    return train_head(vectors, experiment, run_id=run_id, identity="image_hash", input_kind=backbone)
 
 
 def fine_tune(
@@ -192,6 +190,8 @@ def fine_tune(
     Epoch 0 is the network as it came, so tuning that only does harm changes nothing. Each epoch is logged as a run,
     and the logged runs are returned.
     """
+    if not isinstance(pretrained, TileNetwork):
+        raise TypeError(f"model {pretrained.version} has no layers to tune; train a new head for it instead")
     run_id, started_at = new_run_id("tuned"), datetime.now(UTC)
     examples = checkpoint(training.tuning_examples(_split_images(source)))
     data = training.describe(examples, LABELS, "image_hash", "rgb")

@@ -72,7 +72,7 @@ def source_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def curate_raw_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a curated stage with one valid file per picture; whether each raw file was kept, and where."""
     folder = fresh_folder(spark, "curation")
-    return collection.curate(spark, packed_files(spark, data_dir), f"{folder}/data", folder)
+    return collection.curate(spark, packed_files(spark, data_dir), f"{folder}/data", folder).drop("reason")
 
 
 def build_split_folders(spark: SparkSession, data_dir: str) -> DataFrame:

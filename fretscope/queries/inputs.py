@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fretscope.models.networks import TileNetwork
+from fretscope.models.networks import ImageModel
 from fretscope.models.registry import load_network
 from fretscope.operators.shaping import spread
 from fretscope.plans.catalog import Catalog
@@ -13,7 +13,7 @@ from fretscope.sources.tables import read_table
 DEPLOYED_VERSION = "beta"
 
 
-def deployed_model(spark: SparkSession, data_dir: str) -> TileNetwork:
+def deployed_model(spark: SparkSession, data_dir: str) -> ImageModel:
     return load_network(read_table(spark, data_dir, "model_weights"), DEPLOYED_VERSION)
 
 

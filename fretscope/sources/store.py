@@ -69,7 +69,7 @@ class Table:
         return any(commit.token == token for commit in self.commits())
 
     def read(self, before: str = "") -> DataFrame:
-        """The current rows: those of the last `replace` and of every `append` since."""
+        """The rows of the last `replace` and of every `append` since; `before` is as in `commits`."""
         return self._load(_live(self.commits(before))).drop("commit")
 
     def read_latest(self, keys: Sequence[str]) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fretscope.scratch import ship_package
 from fretscope.session import preferring
+from fretscope.sources import filesystem
 from fretscope.sources.store import Table
 
 # State lives on disk, is checkpointed as a log of changes, and isn't read back just to be counted. No output waits
@@ -20,6 +21,14 @@ _SETTINGS = {
     "noDataMicroBatches.enabled": "false",
 }
 
+# On a mounted file system Hadoop keeps checksums itself, and the default manager starts processes for each rename.
+_MOUNT_SETTINGS = {
+    "checkpoint.fileChecksum.enabled": "false",
+    "checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def start(
     stream: DataFrame,
@@ -32,13 +41,15 @@ def start(
 
     With `every`, such as '1 minute', the query keeps running. Without, it works off what has arrived and ends.
     """
+    spark = stream.sparkSession
+    settings = _SETTINGS | (_MOUNT_SETTINGS if filesystem.qualified(spark, checkpoint).startswith("file:") else {})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         commit(batch, f"{query_id}-{batch_id}")
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(handle)
-    with preferring(stream.sparkSession, {f"spark.sql.streaming.{key}": value for key, value in _SETTINGS.items()}):
+    with preferring(spark, {f"spark.sql.streaming.{key}": value for key, value in settings.items()}):
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 

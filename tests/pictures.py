@@ -117,15 +117,13 @@ def file_row(path: str, content: bytes = b"x", modified_at=START) -> dict:
 
 
 def plain_tensor(pixels: np.ndarray) -> np.ndarray:
-    """The model's input, one output line at a time in double precision."""
+    """The model's input from full weight matrices, in double precision."""
     picture = (pixels[:, :, :3] if pixels.shape[2] > 2 else pixels[:, :, :1].repeat(3, axis=2)).astype(float)
     for _ in range(2):
         scale = len(picture) / 224
-        lines = []
-        for i in range(224):
-            weights = np.clip(1 - abs(np.arange(len(picture)) + 0.5 - (i + 0.5) * scale) / max(scale, 1), 0, None)
-            lines.append(np.tensordot(weights, picture, 1) / weights.sum())
-        picture = np.array(lines).swapaxes(0, 1)
+        distances = np.subtract.outer((np.arange(224) + 0.5) * scale, np.arange(len(picture)) + 0.5)
+        weights = np.interp(distances / max(scale, 1), [-1, 0, 1], [0, 1, 0])
+        picture = np.einsum("oi,ijc->joc", weights / weights.sum(axis=1)[:, None], picture)
     return ((picture / 255 - (0.485, 0.456, 0.406)) / (0.229, 0.224, 0.225)).transpose(2, 0, 1)
 
 

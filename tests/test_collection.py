@@ -130,6 +130,7 @@ def test_curation_keeps_the_oldest_copy_and_loses_no_picture_to_a_name(spark, tm
         assert written["curated/electric/a.png"] == picture(1)
         assert {row["curated_path"] for row in decisions} == {None, *written}
         assert Counter(row["outcome"] for row in decisions) == {"kept": 3, "duplicate": 1, "invalid": 1}
+        assert {row["reason"] for row in decisions} == {None, "copy_of_kept_file", "unsupported_format"}
 
 
 def test_splits_keep_copies_together_and_stay_put(spark, tmp_path):

@@ -28,6 +28,7 @@ def test_manifests_read_back_with_any_csv_reader(spark, tmp_path):
         " padded ",
         "木目\\",
         "two\nlines",
+        "carriage\rreturn",
         "#first",
         "",
         "same",

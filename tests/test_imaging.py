@@ -2,6 +2,8 @@
 
 import hashlib
 import struct
+from importlib.util import find_spec
+from io import BytesIO
 
 import numpy as np
 import pytest
@@ -127,10 +129,17 @@ def test_damaged_pixels_give_a_reason_and_fail_no_job(spark):
         "cut_but_closed.jpg": jpeg(noise(6, 6))[:-40] + b"\xff\xd9",
     }
     others = {"bomb.png": claiming(60_000), "picture.webp": pictures.lossy_webp_header(4, 4)}
-    reasons = dict.fromkeys(contents, "corrupt_pixels") | {"bomb.png": "too_many_pixels", "picture.webp": "no_decoder"}
+    webp_reason = "corrupt_pixels" if find_spec("PIL") else "no_decoder"
+    reasons = dict.fromkeys(contents, "corrupt_pixels") | {"bomb.png": "too_many_pixels", "picture.webp": webp_reason}
     assert decoded(spark, contents | others) == reasons
 
 
+def test_webp_is_decoded_where_pillow_is_installed(spark):
+    content = BytesIO()
+    pytest.importorskip("PIL.Image").fromarray(noise(3, 5).astype(np.uint8)).save(content, "WEBP", lossless=True)
+    assert np.array_equal(decoded(spark, {"a": content.getvalue()})["a"][:, :, :3], noise(3, 5))
+
+
 @pytest.mark.parametrize("shape", [(1, 1, 1), (24, 18, 2), (224, 224, 3), (700, 225, 4), (3, 1500, 3)])
 def test_tensor_equals_the_plain_computation(shape):
     pixels = noise(*shape).astype(np.uint8)
@@ -139,7 +148,7 @@ def test_tensor_equals_the_plain_computation(shape):
 
 def test_the_full_tensor_is_available_as_a_column(spark):
     images = with_header(table(spark, {"a": png(noise(9, 7))}))
-    tensor = keyed(scoring.with_tensor_features(images, lambda whole: whole), "path", "features")["a"]
+    tensor = keyed(scoring.with_tensor(images), "path", "tensor")["a"]
     assert np.allclose(np.reshape(tensor, (3, 224, 224)), plain_tensor(noise(9, 7)), atol=1e-4)
 
 

@@ -130,7 +130,7 @@ def test_submissions_become_predictions_events_and_quarantine(spark, tmp_path, m
         assert outcomes == dict.fromkeys([0, 1, 3, 4, 6], "accepted") | {2: "invalid", 5: "no_input"}
         assert sorted(tuple(row.values()) for row in rows_of(Table(spark, f"{tmp_path}/quarantine").read())) == [
             (1, "upload", "bad_type"),
-            (2, "upload", "invalid_image"),
+            (2, "upload", "unsupported_format"),
             (3, "upload", "corrupt_pixels"),
             (4, "camera", "no_png_form"),
             (6, "upload", "invalid_event: session_id"),
@@ -171,7 +171,7 @@ def test_a_folder_is_scored_once_and_changes_are_picked_up(spark, tmp_path):
     assert second == first | {"cut.png": first["a/.one"]} and first["a/.one"] is not None
     assert Table(spark, f"{tmp_path}/scores").read().count() == 4
     reasons = keyed(Table(spark, f"{tmp_path}/quarantine").read(), "path", "reason")
-    assert reasons == {"cut.png": "corrupt_pixels", "no.png": "invalid_image"}
+    assert reasons == {"cut.png": "corrupt_pixels", "no.png": "unreadable_header"}
 
 
 def test_scoring_shuffles_nothing_and_decodes_once(spark, data_dir):

@@ -3,7 +3,10 @@ import pytest
 
 from fretscope import schemas
 from fretscope.domain import CLASSES, LABELS, SPLITS
+from fretscope.imaging.headers import with_header
+from fretscope.models.registry import load_network
 from fretscope.operators import training as fitting
+from fretscope.operators.scoring import classified
 from fretscope.plans import training
 from fretscope.queries import training as queries
 from fretscope.sources.folders import PackedFiles
@@ -122,6 +125,9 @@ def test_retraining_resumes_after_its_last_finished_stage(spark, tmp_path, monke
     assert keyed(experiment.runs.read(), "run_id", "dataset_version") == {"march": version["fingerprint"]}
     assert list(tmp_path.glob("stages/march/curation/*/outcome=invalid")) and len(experiment.models.commits()) == 1
 
+    deployed = classified(with_header(source.files).where("is_valid"), load_network(experiment.models.read(), "march"))
+    assert keyed(deployed, "path", "electric") == {row["path"]: row["electric"] for row in scored}
+
 
 def test_the_gradient_matches_finite_differences():
     network, tensor = random_network(dtype=np.float64), plain_tensor(noise(9, 9))
