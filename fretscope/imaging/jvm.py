@@ -6,7 +6,7 @@ from importlib.resources import files
 from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
 
-from fretscope.scratch import shared_archive
+from fretscope.shipping import code_archive
 
 
 def jpeg_frame(content: Column) -> Column:
@@ -31,5 +31,5 @@ def _class_loader(context: SparkContext):
     compiler = context._jvm.org.codehaus.janino.SimpleCompiler()
     compiler.cook(files(__package__).joinpath("ImageCodec.java").read_text())
     classes = {f"{name.replace('.', '/')}.class": bytes(code) for name, code in compiler.getBytecodes().items()}
-    context._jsc.addJar(shared_archive(SparkSession.active(), "fretscope-codec.jar", classes))
+    context._jsc.addJar(code_archive(".jar", classes))
     return compiler.getClassLoader()

@@ -13,7 +13,7 @@ from pyspark.sql.types import DataType
 from fretscope import schemas
 from fretscope.imaging.jvm import decode
 from fretscope.operators.shaping import with_fields
-from fretscope.scratch import ship_package
+from fretscope.shipping import ship_package
 
 # Pillow is optional. Where the executors have it, it decodes WEBP, which the Java runtime can't.
 try:

@@ -11,7 +11,7 @@ CHANNEL_STD = (0.229, 0.224, 0.225)
 
 _SCALE = (1 / (255 * np.float32(CHANNEL_STD)))[:, None, None]
 _SHIFT = (np.float32(CHANNEL_MEAN) / np.float32(CHANNEL_STD))[:, None, None]
-_LINES_PER_BAND = 256
+_LINES_PER_BAND = 64
 
 
 def to_rgb(pixels: np.ndarray) -> np.ndarray:
@@ -36,10 +36,14 @@ def _triangle_filter(length: int, side: int) -> list[tuple[slice, np.ndarray]]:
 
 def resize(rgb: np.ndarray, side: int = INPUT_SIDE) -> np.ndarray:
     """Bilinear resize to 3 x side x side; the filter widens when shrinking, to avoid aliasing."""
-    planes = rgb.transpose(2, 0, 1)
-    down, across = (_triangle_filter(length, side) for length in rgb.shape[:2])
-    rows = np.concatenate([weights @ planes[:, lines].astype(np.float32, order="C") for lines, weights in down], axis=1)
-    return np.concatenate([rows[:, :, lines] @ weights.T for lines, weights in across], axis=2)
+    height, width, _ = rgb.shape
+    rows = [
+        weights @ rgb[lines].astype(np.float32).reshape(-1, width * 3)
+        for lines, weights in _triangle_filter(height, side)
+    ]
+    planes = np.ascontiguousarray(np.concatenate(rows).reshape(side, width, 3).transpose(2, 0, 1))
+    columns = [planes[:, :, lines] @ weights.T for lines, weights in _triangle_filter(width, side)]
+    return columns[0] if len(columns) == 1 else np.concatenate(columns, axis=2)
 
 
 def to_tensor(pixels: np.ndarray) -> np.ndarray:

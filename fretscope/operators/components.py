@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fretscope.operators.joins import skew_safe_join
-from fretscope.scratch import checkpoint, counted_checkpoint, ship_package
+from fretscope.scratch import checkpoint, counted_checkpoint
+from fretscope.shipping import ship_package
 
 # How many rows of a few integers one task may be given to work through on its own.
 TASK_ROWS = 500_000

@@ -62,9 +62,10 @@ def parsed(lines: DataFrame) -> DataFrame:
     is_whole = "broken IS NULL AND size(items) = 2 AND get(items, 1).end_of_line IS NOT NULL"
     sent = tokens.selectExpr(*lines.columns, f"if({is_whole}, get(items, 0), NULL) AS sent")
 
-    values = ", ".join(f"{_typed(f'sent.{field.name}', field)} AS {field.name}" for field in schemas.EVENT)
-    flags = "sent IS NOT NULL AS is_object, sent.event_id IS NULL AS lacks_id"
-    typed = with_fields(sent, F.expr(f"struct({values}, {flags})")).drop("sent")
+    values = [f"{_typed(f'sent.{field.name}', field)} AS {field.name}" for field in schemas.EVENT]
+    typed = sent.selectExpr(
+        *lines.columns, *values, "isnotnull(sent) AS is_object", "isnull(sent.event_id) AS lacks_id"
+    )
     new_id = derived_uuid("log_id", F.unix_micros("received_at"), "message")
     events = typed.withColumns(
         {

@@ -17,7 +17,7 @@ from fretscope.models.backbone import Backbone
 from fretscope.models.detector import Box, find_subject
 from fretscope.models.networks import ImageModel, LinearHead, broadcast_model
 from fretscope.models.registry import MissingModelError
-from fretscope.scratch import ship_package
+from fretscope.shipping import ship_package
 from fretscope.sources.tables import small_table
 
 DECISION = (*LABELS, "predicted_class", "confidence")

@@ -1,7 +1,6 @@
 """Small adjustments of where and how often Spark computes something. They change no result."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 _SPLIT_BYTES = 128 * 1024 * 1024
 
@@ -23,4 +22,4 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
     A plain alias would be copied into every filter that uses one of the fields. A generator's output never is.
     """
-    return rows.select("*", F.inline(F.array(struct)))
+    return rows.withColumn("_fields", struct).selectExpr("*", "inline(array(_fields))").drop("_fields")

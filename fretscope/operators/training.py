@@ -70,8 +70,10 @@ def fit_head(data: TrainingSet, version: str, weight_decay: float, standardize:
         labelled(data.rows, data.classes, ["train"])
         .where("features IS NOT NULL")
         .select(array_to_vector(F.col("features")).alias("features"), _class_index(data.classes).alias("label"))
-        .coalesce(1 + data.n_train // _MIN_ROWS_PER_TASK)
     )
+    worthwhile_tasks = 1 + data.n_train // _MIN_ROWS_PER_TASK
+    if worthwhile_tasks < task_count(train.sparkSession):
+        train = train.repartition(worthwhile_tasks)
     family = "binomial" if len(data.classes) == 2 else "multinomial"
     model = LogisticRegression(
         family=family, regParam=weight_decay, standardization=standardize, tol=tolerance, maxIter=1000

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from fretscope.operators.components import TASK_ROWS, connected_components
 from fretscope.operators.joins import skew_safe_join
 from fretscope.operators.ordering import number_in_order
-from fretscope.scratch import checkpoint, counted_checkpoint, ship_package
+from fretscope.scratch import checkpoint, counted_checkpoint
+from fretscope.shipping import ship_package
 
 FOREVER = 2**63 - 1
 

@@ -144,8 +144,7 @@ def sweep_weight_decay(vectors: DataFrame, experiment: Experiment, weight_decays
 
 
 def _split_images(source: FileSource) -> DataFrame:
-    images = files.probed(files.with_layout(source.read_files(*SPLIT_FOLDERS)))
-    return images.where("is_valid")
+    return files.probed(files.with_layout(source.read_files(*SPLIT_FOLDERS))).where("is_valid")
 
 
 def train_on_split_folders(source: FileSource, experiment: Experiment, backbone: str = DEFAULT_BACKBONE) -> DataFrame:
@@ -196,9 +195,10 @@ def fine_tune(
     examples = checkpoint(training.tuning_examples(_split_images(source)))
     data = training.describe(examples, LABELS, "image_hash", "rgb")
     epochs = [replace(pretrained, version=f"{run_id}-0")]
-    for epoch in range(1, settings.epochs + 1) if data.has_every_class else ():
-        tuned = training.tuned_for_an_epoch(examples, epochs[-1], settings, epoch)
-        epochs.append(replace(tuned, version=f"{run_id}-{epoch}"))
+    if data.has_every_class:
+        for epoch in range(1, settings.epochs + 1):
+            tuned = training.tuned_for_an_epoch(examples, epochs[-1], settings, epoch)
+            epochs.append(replace(tuned, version=f"{run_id}-{epoch}"))
 
     metrics = training.held_out_metrics(training.network_outputs(examples, epochs), LABELS)
     best = min(reversed(epochs), key=lambda network: metrics.get(network.version, {}).get("val_loss", inf))

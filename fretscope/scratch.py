@@ -1,18 +1,13 @@
-"""The folder that all executors share, and what jobs keep there: checkpoints, work folders and shipped code."""
+"""The folder that all executors share, and what jobs keep there: checkpoints and work folders."""
 
-import io
 import tempfile
 import uuid
-import zipfile
-from functools import cache
 from pathlib import Path
 
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fretscope.session import is_local
-from fretscope.sources import filesystem
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,23 +41,3 @@ def counted_checkpoint(rows: DataFrame, condition: Column | None = None) -> tupl
     counter = F.count(F.lit(1)) if condition is None else F.count_if(condition)
     saved = checkpoint(rows.observe(observation, counter.alias("n")))
     return saved, observation.get["n"]
-
-
-def shared_archive(spark: SparkSession, name: str, members: dict[str, bytes]) -> str:
-    """Write a zip archive of code for the executors to fetch, and return its path."""
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for member, data in members.items():
-            archive.writestr(member, data)
-    path = filesystem.qualified(spark, f"{fresh_folder(spark, 'code')}/{name}")
-    filesystem.write_bytes(spark, path, content.getvalue())
-    return path
-
-
-@cache
-def ship_package(context: SparkContext) -> None:
-    """Let Python workers import this package even if it isn't installed on their machines."""
-    package = Path(__file__).parent
-    if package.is_dir():
-        members = {path.relative_to(package.parent).as_posix(): path.read_bytes() for path in package.rglob("*.py")}
-        context.addPyFile(shared_archive(SparkSession.active(), f"fretscope-{uuid.uuid4().hex}.zip", members))

@@ -31,13 +31,3 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     filesystem, hadoop_path = _resolve(spark, source)
     if not filesystem.rename(hadoop_path, _resolve(spark, target)[1]):
         raise OSError(f"cannot rename {source} to {target}")
-
-
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file; fails if it exists."""
-    filesystem, hadoop_path = _resolve(spark, path)
-    stream = filesystem.create(hadoop_path, False)
-    try:
-        stream.write(content)
-    finally:
-        stream.close()

@@ -17,8 +17,8 @@ from pyspark.sql.types import StructField, StructType
 from fretscope import schemas
 from fretscope.functions import paths
 from fretscope.operators.shaping import spread
-from fretscope.scratch import ship_package
 from fretscope.session import task_count
+from fretscope.shipping import ship_package
 from fretscope.sources import filesystem
 from fretscope.sources.tables import small_table
 from fretscope.sources.taskfiles import TaskFiles

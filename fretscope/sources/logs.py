@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from fretscope import schemas
 from fretscope.functions.times import JSON_TIME_OPTIONS
-from fretscope.scratch import ship_package
+from fretscope.shipping import ship_package
 from fretscope.sources import filesystem
 from fretscope.sources.taskfiles import TaskFiles
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from fretscope.operators.joins import not_in
+from fretscope.scratch import checkpoint
 from fretscope.session import prefer
 from fretscope.sources import filesystem
 from fretscope.sources.tables import small_table
@@ -92,17 +93,18 @@ class Table:
         If a partition column is part of the key, only the range of partitions that the rows fall in is read.
         """
         self.schema = self.schema or rows.schema
-        if not self.exists():
-            return self.append(rows, token)
-        stored = self.read()
-        for column in set(self.partition_by) & set(keys):
-            stored = stored.where(F.col(column).between(*rows.agg(F.min(column), F.max(column)).first()))
-        return self.append(lambda: not_in(rows, stored, keys), token)
+        return self.append(lambda: self._absent(rows, keys) if self.exists() else rows, token)
 
     def replace(self, rows: Rows, token: str = "") -> DataFrame:
         """Make `rows` the whole table, and return them as stored. `replace(read())` compacts small commits."""
         return self._commit("replace", rows, token)
 
+    def _absent(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        rows, stored = checkpoint(rows), self.read()
+        for column in set(self.partition_by) & set(keys):
+            stored = stored.where(F.col(column).between(*rows.agg(F.min(column), F.max(column)).first()))
+        return not_in(rows, stored, keys)
+
     def _load(self, commits: list[Commit]) -> DataFrame:
         """The rows of the commits, with the name of their folder as the column `commit`."""
         schema = self.schema and StructType([*self.schema]).add("commit", StringType())

@@ -7,25 +7,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fretscope.scratch import ship_package
-from fretscope.session import preferring
+from fretscope.session import preferring, task_count
+from fretscope.shipping import ship_package
 from fretscope.sources import filesystem
 from fretscope.sources.store import Table
 
+_STREAMING_CLASSES = "org.apache.spark.sql.execution.streaming"
+
 # State lives on disk, is checkpointed as a log of changes, and isn't read back just to be counted. No output waits
 # for a watermark, so batches without data aren't needed.
 _SETTINGS = {
-    "stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "noDataMicroBatches.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING_CLASSES}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 # On a mounted file system Hadoop keeps checksums itself, and the default manager starts processes for each rename.
 _MOUNT_SETTINGS = {
-    "checkpoint.fileChecksum.enabled": "false",
-    "checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
 }
 
@@ -42,14 +44,16 @@ def start(
     With `every`, such as '1 minute', the query keeps running. Without, it works off what has arrived and ends.
     """
     spark = stream.sparkSession
-    settings = _SETTINGS | (_MOUNT_SETTINGS if filesystem.qualified(spark, checkpoint).startswith("file:") else {})
+    settings = _SETTINGS | {"spark.sql.shuffle.partitions": str(task_count(spark))}
+    if filesystem.qualified(spark, checkpoint).startswith("file:"):
+        settings |= _MOUNT_SETTINGS
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         commit(batch, f"{query_id}-{batch_id}")
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(handle)
-    with preferring(spark, {f"spark.sql.streaming.{key}": value for key, value in settings.items()}):
+    with preferring(spark, settings):
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 

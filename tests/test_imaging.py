@@ -114,6 +114,24 @@ def test_jpeg_colour_spaces(spark):
     assert np.allclose(blocks["cmyk"], four[:, :, :3] * four[:, :, 3:] / 255, atol=0.51)
 
 
+def test_progressive_and_subsampled_jpeg(spark):
+    down, across = np.indices((45, 70))
+    smooth = np.dstack([40 + 3 * down, 200 - 2 * across, 60 + down + across])
+    java, image_io = spark._jvm.java, spark._jvm.javax.imageio
+    writer, written = image_io.ImageIO.getImageWritersByFormatName("jpeg").next(), java.io.ByteArrayOutputStream()
+    options = writer.getDefaultWriteParam()
+    options.setProgressiveMode(image_io.ImageWriteParam.MODE_DEFAULT)
+    writer.setOutput(stream := image_io.stream.MemoryCacheImageOutputStream(written))
+    picture = image_io.ImageIO.read(java.io.ByteArrayInputStream(png(smooth)))
+    writer.write(None, image_io.IIOImage(picture, None, None), options)
+    stream.close()
+
+    content = bytes(written.toByteArray())
+    pixels = decoded(spark, {"whole": content, "fewer_scans": content[: content.rindex(b"\xff\xda")]})
+    assert b"\xff\xc2" in content and np.abs(pixels["whole"] - smooth).mean() < 2
+    assert pixels["fewer_scans"] == "corrupt_pixels"
+
+
 def test_damaged_pixels_give_a_reason_and_fail_no_job(spark):
     whole = png(noise(20, 20))
 

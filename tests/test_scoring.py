@@ -139,12 +139,11 @@ def test_submissions_become_predictions_events_and_quarantine(spark, tmp_path, m
         frame_hash = keyed(submissions.camera_frames(mixed_submissions), "submission_id", "image_hash")[1]
         assert set(logged) == {hashlib.sha256(PICTURE).hexdigest(), frame_hash}
 
+    electric = round(plain_electric_score(noise(6, 5), model.as_row()), 4)
     for line in logged.values():
         event = json.loads(line["message"])
         assert line["is_valid"] and line["ddtags"] == "env:dev,model_version:test"
-        assert event["all_class_probabilities"]["electric"] == round(
-            plain_electric_score(noise(6, 5), model.as_row()), 4
-        )
+        assert event["all_class_probabilities"]["electric"] == electric
         assert event["inference_latency_ms"] == pytest.approx(round(event["inference_latency_ms"], 1))
 
 
