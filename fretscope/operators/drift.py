@@ -91,10 +91,10 @@ def rolling_by_event(events: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     each instant is added to a running sum when it comes and taken off again when it has aged out, and running
     sums can be cut into slices of time.
     """
-    unique = each_once(events, "model_version", F.unix_micros(CAPTURED).alias("at"), "confidence_score")
-    per_instant = unique.groupBy("model_version", "at").agg(
-        F.count("*").alias("n"), F.sum(exact("confidence_score")).alias("total")
-    )
+    # The joins below would add this filter to only some uses of `unique`, which would then no longer share a shuffle.
+    timed = events.withColumn("at", F.unix_micros(CAPTURED)).where("model_version IS NOT NULL AND at IS NOT NULL")
+    unique = each_once(timed, "model_version", "at", "confidence_score")
+    per_instant = unique.groupBy("model_version", "at").agg(*confidence_totals()).withColumnRenamed("n_events", "n")
     aged_out = f"at + {days * MICROS_PER_DAY + 1}"
     changes = per_instant.selectExpr(
         "model_version", f"stack(2, at, n, total, {aged_out}, -n, -total) AS (at, n, total)"

@@ -99,6 +99,10 @@ def test_the_daily_trend_reads_four_columns(spark, data_dir, settings):
     assert f"ReadSchema: struct<{columns}>" in final_plan(queries.rolling_confidence_daily(spark, data_dir))
 
 
+def test_the_rolling_window_reads_the_events_once(spark, data_dir, as_on_a_cluster):
+    assert final_plan(queries.rolling_confidence_7d(spark, data_dir)).count("FileScan") == 1
+
+
 @pytest.fixture(scope="module")
 def many_events(data_root) -> list[dict]:
     return list({row["event_id"]: row for row in stored_rows(f"{data_root}/sf0.1", "inference_events")}.values())
