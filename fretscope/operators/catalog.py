@@ -1,6 +1,5 @@
 """Reading the image catalog: typed scans, pages, lookups and counts."""
 
-from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -70,19 +69,20 @@ def record_by_source_id(catalog: DataFrame, source: str, source_id: str) -> Data
 
 def look_up_internal_ids(catalog: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer each request (request_id, internal_id in any case) with `found` and the record's columns."""
-    wanted = requests.select("request_id", F.lower("internal_id").alias("internal_id"))
-    return _answer(wanted, narrowed(catalog, wanted, ["internal_id"]), ["internal_id"])
+    return _look_up(catalog, requests.withColumn("internal_id", F.lower("internal_id")), ["internal_id"])
 
 
 def look_up_source_ids(catalog: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer each request (request_id, source, source_id) with `found` and the record's columns."""
-    wanted = requests.select("request_id", *SOURCE_KEY)
-    holders = narrowed(catalog.where("source_id IS NOT NULL"), wanted, SOURCE_KEY)
-    return _answer(wanted, first_per_key(holders, SOURCE_KEY, ["id"]), SOURCE_KEY)
+    return _look_up(catalog, requests, list(SOURCE_KEY))
 
 
-def _answer(wanted: DataFrame, records: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return skew_safe_join(wanted, records, keys).withColumn("found", F.col("id").isNotNull())
+def _look_up(catalog: DataFrame, requests: DataFrame, keys: list[str]) -> DataFrame:
+    """Each key is fetched once, however often it is asked for. Should an import hold it twice, the first id counts."""
+    wanted = requests.select("request_id", *keys)
+    fetched = narrowed(catalog, wanted, keys).join(wanted.select(*keys).distinct(), keys, "left_semi")
+    answers = skew_safe_join(wanted, first_per_key(fetched, keys, ["id"]), keys)
+    return answers.withColumn("found", F.col("id").isNotNull())
 
 
 def counts_by_filter(catalog: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ MAX_BROADCAST_KEYS = 2_000_000
 MAX_BROADCAST_ROWS = 100_000
 
 # Shuffling a table smaller than this is cheaper than first finding out which of its rows are wanted.
-MIN_BYTES_TO_NARROW = 256 * 1024 * 1024
+MIN_BYTES_TO_NARROW = 64 * 1024 * 1024
 
 _MORE_THAN_ANY_PARTITION_COUNT = 2**24
 

@@ -19,7 +19,8 @@ logger = logging.getLogger(__name__)
 def ship_events(events: DataFrame, sender: logs.Sender, output: str, sink: Sink | None = None) -> DataFrame:
     """Deliver one envelope per event, by default as JSON lines to {output}/logs. Returns the undelivered lines.
 
-    A failed delivery stops no other: its lines are kept in {output}/undelivered with the error, and reported.
+    A failed delivery stops no other: its lines are kept in {output}/undelivered with the error, and reported. Across
+    runs delivery is at least once, which is why every reader of the logs goes by event_id.
     """
     spark = events.sparkSession
     envelopes = logs.envelopes(events.select(*schemas.EVENT.names).distinct(), sender)

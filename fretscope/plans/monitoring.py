@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fretscope.domain import CONFIDENCE_THRESHOLD
 from fretscope.functions import tags
 from fretscope.operators import drift, logs
+from fretscope.operators.events import CAPTURED
 from fretscope.plans.logs import screen_lines
 from fretscope.sources.store import Table
 
@@ -15,10 +16,17 @@ MAX_ERROR_RATE = 0.25
 def monitor_confidence(
     lines: DataFrame, output: str, environment: str = "PROD", threshold: float = CONFIDENCE_THRESHOLD
 ) -> DataFrame:
-    """Write an environment's daily 7-day mean confidence, and an alert for each day on which it fell too low."""
+    """Write an environment's daily 7-day mean confidence, and an alert for each day on which it fell too low.
+
+    The confidences seen so far are kept, so the logs may be much shorter than the window, and runs may overlap.
+    """
     tag = tags.environment_tag(environment)
-    events = screen_lines(lines, output).where(tags.has_tag("ddtags", tag))
-    trend = drift.with_alerts(drift.rolling_by_day(drift.daily_totals(events)), threshold=threshold)
+    seen = Table(lines.sparkSession, f"{output}/confidences")
+    events = screen_lines(lines, output).select("event_id", CAPTURED, "confidence_score", "ddtags")
+    seen.append_new(events, ["event_id"])
+    totals = drift.daily_totals(seen.read().where(tags.has_tag("ddtags", tag)))
+    trend = drift.with_alerts(drift.rolling_by_day(totals), threshold=threshold)
+
     folder = f"{output}/{environment.lower()}"
     metric = Table(lines.sparkSession, f"{folder}/daily_confidence").replace(trend)
     raised = metric.where("alert_raised").withColumn("threshold", F.lit(threshold)).drop("below", "alert_raised")
@@ -27,7 +35,10 @@ def monitor_confidence(
 
 
 def monitor_log_errors(lines: DataFrame, output: str, max_rate: float = MAX_ERROR_RATE) -> DataFrame:
-    """Write the daily share of unusable lines per environment, and an alert wherever it is above `max_rate`."""
-    rates = Table(lines.sparkSession, f"{output}/error_rates").replace(logs.error_rates(logs.parsed(lines), max_rate))
+    """Write the daily share of unusable lines per environment, and an alert wherever it is above `max_rate`.
+
+    The lines must cover whole days. Rates are upserted, so `read_latest(["day", "env"])` gives those of all runs.
+    """
+    rates = Table(lines.sparkSession, f"{output}/error_rates").append(logs.error_rates(logs.parsed(lines), max_rate))
     Table(lines.sparkSession, f"{output}/error_alerts").append_new(rates.where("alert").drop("alert"), ["day", "env"])
     return rates

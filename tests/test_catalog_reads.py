@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from fretscope import schemas
 from fretscope.operators import catalog
@@ -46,6 +47,14 @@ def test_single_lookups(records):
         catalog.filtered(records, source="reddit")
 
 
+def test_every_request_gets_one_answer(spark, records):
+    doubled = records.union(records.withColumn("id", F.col("id") + 10))
+    asked = [{"internal_id": uid(2).upper(), "source": "REDDIT", "source_id": "s3"}] * 2 + [{"source": "REDDIT"}]
+    requests = small_table(spark, [{"request_id": i} | row for i, row in enumerate(asked)], schemas.CATALOG_REQUESTS)
+    assert keyed(catalog.look_up_internal_ids(doubled, requests), "request_id", "id") == {0: 2, 1: 2, 2: None}
+    assert keyed(catalog.look_up_source_ids(doubled, requests), "request_id", "id") == {0: 3, 1: 3, 2: None}
+
+
 def test_a_small_page_is_a_filtered_top_k(spark, data_dir):
     plan = final_plan(
         catalog.page(read_table(spark, data_dir, "image_catalog"), "REDDIT", limit=5, offset=5).select("id")

@@ -155,8 +155,9 @@ def test_the_confidence_monitor_alerts_once_per_spell(spark, tmp_path):
         for day, c in confidences.items()
     ]
     rows += [line(98, message(98, confidence_score=0), ddtags="env:prod-eu"), line(99, "stopped")]
+    monitoring.monitor_confidence(small_table(spark, rows[:4], schemas.LOG_LINES), str(tmp_path))
     for _ in range(2):
-        trend = monitoring.monitor_confidence(small_table(spark, rows, schemas.LOG_LINES), str(tmp_path))
+        trend = monitoring.monitor_confidence(small_table(spark, rows[3:], schemas.LOG_LINES), str(tmp_path))
         assert [row["below"] for row in rows_of(trend.orderBy("day"))] == [False, False, False, True, True, False, True]
         alerts = keyed(Table(spark, f"{tmp_path}/prod/confidence_alerts").read(), "day", "rolling_n")
         assert alerts == {at(days=3).date(): 4, at(days=30).date(): 1}
