@@ -1,6 +1,6 @@
 """What inserts and deletes do to the catalog. `plans.catalog` commits the results."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fretscope import schemas
@@ -23,15 +23,9 @@ def validated(records: DataFrame) -> DataFrame:
 
 
 def _offers(records: DataFrame) -> DataFrame:
-    """What the decisions need of each record. An invalid one gets no keys, so it neither blocks nor is blocked."""
+    """What the decisions need of each record."""
     return validated(records).selectExpr(
-        "seq",
-        "batch_id",
-        "is_valid",
-        "if(is_valid, lower(internal_id), NULL) AS internal_id",
-        "source",
-        "if(is_valid, source_id, NULL) AS source_id",
-        "bigint(NULL) AS held_until",
+        "seq", "batch_id", "is_valid", "lower(internal_id) AS internal_id", *SOURCE_KEY, "bigint(NULL) AS held_until"
     )
 
 
@@ -40,7 +34,7 @@ def _with_holders(offers: DataFrame, catalog: DataFrame, aggregate: str) -> Data
     joined = offers
     for name, key in _UNIQUE_KEYS.items():
         holders = narrowed(catalog, offers, key).groupBy(*key).agg(F.expr(f"{aggregate} AS {name}_holder"))
-        joined = skew_safe_join(joined, holders, key)
+        joined = skew_safe_join(joined, holders, key, keys_from=offers)
     return joined
 
 
@@ -49,10 +43,11 @@ def strict_checks(records: DataFrame, catalog: DataFrame) -> DataFrame:
 
     A record `is_clear` if it is accepted and shares no key with another offered record either.
     """
-    offers = checkpoint(_with_holders(_offers(records), catalog, "min(id)"))
-    rivals = unique_keys.contested(offers).select("seq", F.lit(True).alias("has_rival"))
+    offers = checkpoint(_offers(records))
+    rivals = unique_keys.contested(offers.where("is_valid")).select("seq", F.lit(True).alias("has_rival"))
     accepted = "is_valid AND internal_id_holder IS NULL AND source_id_holder IS NULL"
-    return offers.join(rivals, "seq", "left").selectExpr(
+    checked = _with_holders(offers, catalog, "min(id)").join(rivals, "seq", "left")
+    return checked.selectExpr(
         "seq",
         "batch_id",
         "internal_id AS given_internal_id",
@@ -68,7 +63,7 @@ def insert_outcomes(records: DataFrame, catalog: DataFrame, task_rows: int = TAS
     """Offer records in `seq` order. Gives each its `outcome`: invalid, skipped for a taken key, or inserted."""
     offers = _with_holders(_offers(records), catalog, "min(id)")
     is_held = F.coalesce("internal_id_holder", "source_id_holder").isNotNull()
-    return _decide(offers.withColumn("held_by_catalog", is_held), task_rows)
+    return _decide(offers, is_held, task_rows)
 
 
 def replay_outcomes(
@@ -80,13 +75,13 @@ def replay_outcomes(
     its internal_id. That is its `held_until`, which is null for the records that stay.
     """
     deletes = deletes.selectExpr("lower(internal_id) AS internal_id", "after_seq").dropna().distinct()
-    offers = checkpoint(_offers(records).drop("held_until"))
+    offers = _offers(records).drop("held_until")
     first_delete = deletes.groupBy("internal_id").agg(F.min("after_seq").alias("held_until"))
-    stored = skew_safe_join(catalog.select(*_KEY_COLUMNS), first_delete, ["internal_id"])
+    stored = catalog.select(*_KEY_COLUMNS).join(first_delete, "internal_id", "left")
     timed = _with_holders(offers, stored, f"max(coalesce(held_until, {unique_keys.FOREVER}))")
     timed = timed.join(_next_delete(offers, deletes), "seq", "left")
     is_held = F.expr("coalesce(seq <= greatest(internal_id_holder, source_id_holder), false)")
-    return _decide(timed.withColumn("held_by_catalog", is_held), task_rows)
+    return _decide(timed, is_held, task_rows)
 
 
 def _next_delete(offers: DataFrame, deletes: DataFrame) -> DataFrame:
@@ -101,9 +96,11 @@ def _next_delete(offers: DataFrame, deletes: DataFrame) -> DataFrame:
     return ahead.where("after_seq IS NULL").select("seq", "held_until")
 
 
-def _decide(offers: DataFrame, task_rows: int) -> DataFrame:
-    offers = checkpoint(offers.drop("internal_id_holder", "source_id_holder"))
-    refused = unique_keys.refused(offers.where("NOT held_by_catalog"), task_rows).withColumn("refused", F.lit(True))
+def _decide(offers: DataFrame, is_held: Column, task_rows: int) -> DataFrame:
+    flagged = offers.withColumn("held_by_catalog", F.col("is_valid") & is_held)
+    offers = checkpoint(flagged.drop("internal_id_holder", "source_id_holder"))
+    hopeful = offers.where("is_valid AND NOT held_by_catalog")
+    refused = unique_keys.refused(hopeful, task_rows).withColumn("refused", F.lit(True))
     return offers.join(refused, "seq", "left").selectExpr(
         "seq",
         "batch_id",

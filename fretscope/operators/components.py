@@ -31,10 +31,11 @@ def connected_components(edges: DataFrame, task_rows: int = TASK_ROWS, level: in
 
     ends = links.select(F.explode(F.array("a", "b")).alias("vertex"), F.least(rank("a"), rank("b")).alias("best"))
     merged = checkpoint(ends.groupBy("vertex").agg(F.min("best")["id"].alias("into")))
+    contracted = links
     for end in ("a", "b"):
-        moved = skew_safe_join(links, merged.withColumnRenamed("vertex", end), [end], "inner")
-        links = moved.drop(end).withColumnRenamed("into", end)
-    above = connected_components(links, task_rows, level + 1).withColumnRenamed("vertex", "into")
+        moved = skew_safe_join(contracted, merged.withColumnRenamed("vertex", end), [end], "inner", keys_from=links)
+        contracted = moved.drop(end).withColumnRenamed("into", end)
+    above = connected_components(contracted, task_rows, level + 1).withColumnRenamed("vertex", "into")
     return skew_safe_join(merged, above, ["into"]).select("vertex", F.coalesce("component", "into").alias("component"))
 
 

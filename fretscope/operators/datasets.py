@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fretscope.domain import LABELS, SPLITS
 from fretscope.functions.identity import assign_split, content_hash, unambiguous_text
-from fretscope.operators.joins import broadcast_if_small, skew_safe_join
+from fretscope.operators.joins import broadcast_if_small
 
 MANIFEST_COLUMNS = ("image_url", "label", "split")
 
@@ -74,7 +74,7 @@ def version_changes(manifests: DataFrame) -> DataFrame:
             f"lead(dataset_version) {in_order} IS NULL AS is_last",
         )
     )
-    lines = skew_safe_join(manifests.where("image_url IS NOT NULL"), versions, ["dataset_version"], "inner")
+    lines = manifests.where("image_url IS NOT NULL").join(versions, "dataset_version")
     sides = lines.selectExpr(
         *MANIFEST_COLUMNS, f"stack(2, step, {new}, if(is_last, NULL, step + 1), {old}) AS (step, side)"
     ).where("step > 1")
@@ -90,7 +90,7 @@ def version_changes(manifests: DataFrame) -> DataFrame:
         F.expr(f"bit_or(sides) = {both} AND bool_or(NOT is_label AND differs) AS split_changed"),
     )
     changes = per_url.where(f"sides != {both} OR label_changed OR split_changed")
-    return skew_safe_join(changes, versions, ["step"], "inner").selectExpr(
+    return changes.join(versions, "step").selectExpr(
         "dataset_version",
         "image_url",
         "previous_version",

@@ -104,7 +104,7 @@ def rolling_by_event(events: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     means = summed.select(
         "model_version", "at", "rolling_n", exact_mean(F.col("rolling_total"), F.col("rolling_n")).alias("rolling_mean")
     )
-    return skew_safe_join(unique, means, ["model_version", "at"]).select(
+    return skew_safe_join(unique, means, ["model_version", "at"], keys_from=timed).select(
         "event_id", "model_version", F.timestamp_micros("at").alias(CAPTURED), "rolling_n", "rolling_mean"
     )
 

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fretscope.operators.shaping import estimated_bytes
+from fretscope.operators.shaping import estimated_bytes, is_broadcast_anyway
 from fretscope.scratch import counted_checkpoint
-from fretscope.session import prefer
+from fretscope.session import task_count
 
 # At most this many key digests of 8 bytes, or rows of a few short columns, are broadcast.
 MAX_BROADCAST_KEYS = 2_000_000
@@ -16,26 +16,49 @@ MAX_BROADCAST_ROWS = 100_000
 # Shuffling a table smaller than this is cheaper than first finding out which of its rows are wanted.
 MIN_BYTES_TO_NARROW = 64 * 1024 * 1024
 
-_MORE_THAN_ANY_PARTITION_COUNT = 2**24
+# More salts than tasks, so that a hot key's parts even out when they are hashed to tasks.
+_SALTS_PER_TASK = 4
 
-# Split a hot partition sooner than Spark would by default, and even if that costs a later shuffle.
-_SKEW_SETTINGS = {
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-}
 
+def skew_safe_join(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left", keys_from: DataFrame | None = None
+) -> DataFrame:
+    """Join distinct rows, in which some keys may be hot, to a table with one row per key.
 
-def skew_safe_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows with hot keys to a table that has a few rows per key at most.
+    A sketch finds the keys that have more rows than one task's fair share. Their rows are salted over many tasks,
+    and only their partners are copied. Adaptive execution alone isn't enough: it goes by compressed bytes, of which
+    a repeated key has few, and it can't split a join whose other side was just grouped by the key.
 
-    Adaptive execution splits a hot partition only if both sides of the join come straight from a shuffle. A side
-    that was just grouped by the join key doesn't, because the join reuses the grouping's partitions. A coalesce
-    that merges nothing makes Spark forget that partitioning.
+    `keys_from` may name a DataFrame that has the same keys as `rows` and is cheaper to read.
     """
-    for key, value in _SKEW_SETTINGS.items():
-        prefer(rows.sparkSession, key, value)
-    return rows.join(per_key.coalesce(_MORE_THAN_ANY_PARTITION_COUNT), list(keys), how)
+    if is_broadcast_anyway(per_key):
+        return rows.join(per_key, list(keys), how)
+    digest = _key_digest(rows, keys)
+    salts = _salts_per_key(rows if keys_from is None else keys_from, digest)
+    if salts is None:
+        return rows.join(per_key, list(keys), how)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    copied = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _key_digest(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys, in the types that `rows` has them in, so that it agrees on both sides of a join."""
+    return F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+
+
+def _salts_per_key(rows: DataFrame, digest: Column) -> Column | None:
+    """Into how many parts each key is cut: 1, or a power of two that grows with its share. None without hot keys."""
+    tasks = task_count(rows.sparkSession)
+    sketch = f"approx_top_k(digest, {tasks}, {min(64 * tasks, 1_000_000)})"
+    frequent, total = rows.select(digest.alias("digest")).selectExpr(sketch, "count(*)").first()
+    by_parts: dict[int, list[int]] = {}
+    for hot_digest, count in frequent:
+        if count * tasks > total:
+            by_parts.setdefault(2 ** (_SALTS_PER_TASK * tasks * count // total).bit_length(), []).append(hot_digest)
+    if not by_parts:
+        return None
+    return F.coalesce(*[F.when(digest.isin(digests), parts) for parts, digests in by_parts.items()], F.lit(1))
 
 
 def narrowed(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -46,14 +69,14 @@ def narrowed(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataF
     """
     if estimated_bytes(stored) < MIN_BYTES_TO_NARROW or wanted.count() > MAX_BROADCAST_KEYS:
         return stored
-    digests = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_digest")).distinct())
-    return stored.join(digests, F.xxhash64(*keys) == F.col("_digest"), "left_semi")
+    digest = _key_digest(stored, keys)
+    digests = F.broadcast(wanted.select(digest.alias("_digest")).distinct())
+    return stored.join(digests, digest == F.col("_digest"), "left_semi")
 
 
 def not_in(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key `stored` lacks. A null in a key matches nothing."""
-    known = narrowed(stored.select(*keys), rows, keys)
-    return skew_safe_join(rows, known, keys, "left_anti").select(*rows.columns)
+    """Of rows with distinct keys, those whose key `stored` lacks. A null in a key matches nothing."""
+    return rows.join(narrowed(stored.select(*keys), rows, keys), list(keys), "left_anti").select(*rows.columns)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def judged_outputs(outputs: DataFrame, catalog: DataFrame) -> DataFrame:
     margin = F.when(scores.is_finite_vector("logits", len(LABELS)), F.expr("double(get(logits, 1)) - get(logits, 0)"))
     unique = outputs.select("output_id", *EPOCH_KEY, "image_id", margin.alias("margin")).distinct()
     truth = catalog.selectExpr("id AS image_id", "label = 'electric' AS is_electric")
-    return skew_safe_join(unique, truth, ["image_id"]).selectExpr(
+    return skew_safe_join(unique, truth, ["image_id"], keys_from=outputs).selectExpr(
         *EPOCH_KEY, "is_electric", "if(is_electric IS NULL, NULL, margin) AS margin"
     )
 

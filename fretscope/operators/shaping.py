@@ -10,6 +10,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_broadcast_anyway(rows: DataFrame) -> bool:
+    """Whether Spark's own check of size lets it broadcast these rows in a join."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a small scan that heavy per-row work follows. A large scan is left unshuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -25,8 +25,10 @@ FOREVER = 2**63 - 1
 
 _CLAIM = ["seq", "held_until", "a", "b"]
 
-# Parallel passes go on while each leaves at most this share of the open records.
+# Parallel passes go on while each leaves at most this share of the open records,
 _PROGRESS = 0.8
+# and until so few are open that they would fill only this share of one task.
+_FEW = 0.01
 
 
 def contested(records: DataFrame) -> DataFrame:
@@ -65,7 +67,7 @@ def refused(records: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     claims, n_open = counted_checkpoint(contested(records))
     verdicts = []
     is_progressing = True
-    while is_progressing and n_open > task_rows // 10:
+    while is_progressing and n_open > _FEW * task_rows:
         judged, n_left = counted_checkpoint(_judge(claims, _unopposed(claims)), F.col("accepted").isNull())
         verdicts.append(judged)
         is_progressing = n_left <= _PROGRESS * n_open
@@ -93,7 +95,7 @@ def _judge(claims: DataFrame, winners: DataFrame) -> DataFrame:
         holders = winners.groupBy(side).agg(
             F.max("seq").alias(f"{side}_by"), F.max("held_until").alias(f"{side}_until")
         )
-        judged = skew_safe_join(judged, holders, [side])
+        judged = skew_safe_join(judged, holders, [side], keys_from=claims)
     verdict = "CASE WHEN seq IN (a_by, b_by) THEN true WHEN seq <= greatest(a_until, b_until) THEN false END"
     return judged.select(*claims.columns, F.expr(verdict).alias("accepted"))
 

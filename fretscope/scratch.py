@@ -8,20 +8,18 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fretscope.session import is_local
+from fretscope.sources.tables import read_parquet
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in spark.checkpoint.dir. Only a session on one machine may do without the setting."""
-    context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
-    if not folder:
-        if not is_local(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = Path(tempfile.mkdtemp(prefix="fretscope-")).as_uri()
-    if not in_use:
-        context.setCheckpointDir(folder)
-    return folder
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    if not is_local(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    spark.sparkContext.setCheckpointDir(Path(tempfile.mkdtemp(prefix="fretscope-")).as_uri())
+    return spark.sparkContext.getCheckpointDir()
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
@@ -30,9 +28,14 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute `rows` once into a table in the shared folder, where they outlive any executor.
+
+    Unlike DataFrame.checkpoint, a table tells the optimizer its true size. An inherited estimate grows without bound
+    in a loop of joins, and can be so low for a file listing that Spark would broadcast it.
+    """
+    path = fresh_folder(rows.sparkSession, "checkpoint")
+    rows.write.parquet(path)
+    return read_parquet(rows.sparkSession, path, rows.schema)
 
 
 def counted_checkpoint(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:

@@ -20,8 +20,7 @@ from fretscope.operators.shaping import spread
 from fretscope.session import task_count
 from fretscope.shipping import ship_package
 from fretscope.sources import filesystem
-from fretscope.sources.tables import small_table
-from fretscope.sources.taskfiles import TaskFiles
+from fretscope.sources.taskfiles import Entry, TaskFiles
 
 _ENTRIES = schemas.struct(
     path=schemas.TEXT, length=schemas.LONG, modified_at=schemas.INSTANT, is_folder=schemas.BOOLEAN
@@ -51,7 +50,8 @@ class FolderTree:
         `extensions` may be written in any case, with or without the dot. None means all files, an empty list none.
         """
         folders = sorted({folder.strip("/") for folder in folders or [""]})
-        entries = small_table(self.spark, ({"path": folder, "is_folder": True} for folder in folders), _ENTRIES)
+        # Rows made this way have no size estimate. That of a few folders would invite a broadcast of all their files.
+        entries = self.spark.createDataFrame([Entry(folder, None, None, True) for folder in folders], _ENTRIES)
         if recursive:
             depth = min(len(folder.split("/")) if folder else 0 for folder in folders)
             for _ in range(max(1, _LAYOUT_DEPTH - depth)):

@@ -9,6 +9,7 @@ import pytest
 
 from fretscope import schemas
 from fretscope.domain import CURATED_FOLDERS, LAYOUT_FOLDERS, RAW_FOLDERS, SPLIT_FOLDERS, SPLIT_SHARES
+from fretscope.operators.shaping import is_broadcast_anyway
 from fretscope.plans import collection
 from fretscope.plans.catalog import Catalog
 from fretscope.queries import collection as queries
@@ -54,6 +55,10 @@ def test_listings(spark, tmp_path):
     assert set(keyed(tree.list_files("a", "missing", extensions=[".jpg"]), "path")) == {paths[1]}
 
 
+def test_a_listing_is_not_taken_for_a_small_table(spark, tmp_path):
+    assert not is_broadcast_anyway(FolderTree(spark, str(tmp_path)).list_files().select("path"))
+
+
 def test_files_are_never_overwritten_or_put_outside_the_root(tmp_path):
     files = TaskFiles(f"file:{tmp_path}/data")
     files.create("a/b", b"first")
