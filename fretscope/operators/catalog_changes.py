@@ -149,7 +149,8 @@ def delete_outcomes(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """For each request (request_id, internal_id): whether it removed a record, and which. Only the first one does."""
     wanted = requests.select("request_id", F.lower("internal_id").alias("internal_id"))
     firsts = wanted.groupBy("internal_id").agg(F.min("request_id").alias("request_id"))
-    hits = firsts.join(narrowed(catalog, wanted, ["internal_id"]), "internal_id").select("request_id", "id")
+    named = firsts.join(narrowed(catalog, wanted, ["internal_id"]), "internal_id")
+    hits = named.groupBy("request_id").agg(F.min("id").alias("id"))
     return wanted.join(hits, "request_id", "left").withColumn("deleted", F.col("id").isNotNull())
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams and solvers run the same plans again and again; the default cache is too small to hold their code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every Column operation costs more than planning the query.

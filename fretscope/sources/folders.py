@@ -16,6 +16,7 @@ from pyspark.sql.types import StructField, StructType
 
 from fretscope import schemas
 from fretscope.functions import paths
+from fretscope.operators.joins import narrowed
 from fretscope.operators.shaping import spread
 from fretscope.session import task_count
 from fretscope.shipping import ship_package
@@ -123,8 +124,8 @@ class PackedFiles:
         return spread(self.select(folders, extensions))
 
     def with_content(self, rows: DataFrame) -> DataFrame:
-        """Add the bytes of each row's `path`."""
-        return rows.join(spread(self.files.select("path", "content")), "path")
+        """Add the bytes of each row's `path`. Unless the rows are few, this shuffles the bytes once."""
+        return rows.join(spread(narrowed(self.files.select("path", "content"), rows, ["path"])), "path")
 
     def unpack(self, root: str) -> FolderTree:
         """Lay the files out as a real folder tree."""

@@ -16,6 +16,12 @@ from tests.helpers import keyed, record, rows_of, stored_rows, uid
 from tests.sequential import apply_in_order, invalid_seqs, linked_groups
 
 
+@pytest.fixture(autouse=True)
+def few_partitions(settings):
+    """The passes write many tiny tables, so every partition saved is time saved."""
+    settings({"spark.sql.shuffle.partitions": "3", "spark.sql.leafNodeDefaultParallelism": "3"})
+
+
 def offers(spark, rows):
     return small_table(spark, rows, schemas.CATALOG_INSERTS)
 

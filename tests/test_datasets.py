@@ -68,9 +68,8 @@ def test_fingerprints_tell_contents_apart_but_not_orders(spark):
         "a_revert": "plain",
     }
     assert all(re.fullmatch("[0-9a-f]{64}", fingerprint) for fingerprint, _ in register.values())
-    assert keyed(
-        datasets.version_register(lines.repartition(3)), "dataset_version", "fingerprint", "same_as"
-    ) == register
+    divided_otherwise = datasets.version_register(lines.repartition(3))
+    assert keyed(divided_otherwise, "dataset_version", "fingerprint", "same_as") == register
 
 
 def test_changes_compare_sets_without_nulls(spark):

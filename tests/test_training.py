@@ -62,9 +62,8 @@ def test_without_every_class_there_is_no_model(spark, tmp_path):
     scored = training.train_head(clusters(spark, LABELS, ["train"]), experiment, CLASSES)
     assert list(keyed(scored, "image_id", "not_guitar", "predicted_class").values()) == [(None, None)] * 2
     swept = rows_of(training.sweep_weight_decay(clusters(spark, ["electric"], SPLITS), experiment, [0.1, 1.0]))
-    assert [(dict(run["settings"])["is_best"], dict(run["metrics"])) for run in swept] == [
-        ("False", {"train_n": 1, "val_n": 1})
-    ] * 2
+    assert [dict(run["settings"])["is_best"] for run in swept] == ["False"] * 2
+    assert [dict(run["metrics"]) for run in swept] == [{"train_n": 1, "val_n": 1}] * 2
     assert not experiment.models.exists()
 
 
