@@ -63,6 +63,7 @@ def version_changes(manifests: DataFrame) -> DataFrame:
     of the next one. A statement that only one side makes is a change, so no sets have to be gathered and compared.
     """
     old, new, both = 1, 2, 3
+    # This window sees one row per version.
     in_order = "OVER (ORDER BY committed_at, dataset_version)"
     versions = broadcast_if_small(
         manifests.groupBy("dataset_version")
