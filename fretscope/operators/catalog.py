@@ -17,7 +17,7 @@ SOURCE_KEY = ("source", "source_id")
 ANY = "any"
 
 # Pages that end within this many rows are found by a top-k pass, without sorting the catalog.
-_TOP_K_ROWS = 100_000
+_TOP_K_ROWS = 1000
 
 
 def typed(catalog: DataFrame) -> DataFrame:

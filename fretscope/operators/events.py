@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fretscope.domain import CLASSES, LABELS, WINDOW_DAYS
 from fretscope.functions import scores
 from fretscope.functions.times import calendar_day
+from fretscope.operators.shaping import for_sketching
 
 CAPTURED = "image_capture_timestamp"
 SESSION_COLUMNS = ("session_id", CAPTURED, "confidence_score", "inference_latency_ms", "predicted_class")
@@ -148,7 +149,7 @@ def distinct_counts(events: DataFrame) -> DataFrame:
     Only sketches are shuffled. A week is the union of its days' sketches, and copies of an event change no sketch.
     """
     counted = {"images": "image_hash", "sessions": "session_id"}
-    daily = events.groupBy(capture_day()).agg(
+    daily = for_sketching(events).groupBy(capture_day()).agg(
         *[F.hll_sketch_agg(F.xxhash64(column), _SKETCH_BITS).alias(name) for name, column in counted.items()]
     )
     aged = daily.withColumn("age", F.explode(F.lit(list(range(WINDOW_DAYS)))))

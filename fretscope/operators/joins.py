@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fretscope.operators.shaping import estimated_bytes, is_broadcast_anyway
+from fretscope.operators.shaping import estimated_bytes, for_sketching, is_broadcast_anyway
 from fretscope.scratch import counted_checkpoint
 from fretscope.session import task_count
 
@@ -16,6 +16,9 @@ MAX_BROADCAST_ROWS = 100_000
 # Shuffling a table smaller than this is cheaper than first finding out which of its rows are wanted.
 MIN_BYTES_TO_NARROW = 64 * 1024 * 1024
 
+# A sketch of this size finds every key that has a thousandth of the rows.
+_TRACKED_KEYS = 4096
+
 # More salts than tasks, so that a hot key's parts even out when they are hashed to tasks.
 _SALTS_PER_TASK = 4
 
@@ -50,8 +53,8 @@ def _key_digest(rows: DataFrame, keys: Sequence[str]) -> Column:
 def _salts_per_key(rows: DataFrame, digest: Column) -> Column | None:
     """Into how many parts each key is cut: 1, or a power of two that grows with its share. None without hot keys."""
     tasks = task_count(rows.sparkSession)
-    sketch = f"approx_top_k(digest, {tasks}, {min(64 * tasks, 1_000_000)})"
-    frequent, total = rows.select(digest.alias("digest")).selectExpr(sketch, "count(*)").first()
+    sketch = f"approx_top_k(digest, {min(tasks, _TRACKED_KEYS)}, {_TRACKED_KEYS})"
+    frequent, total = for_sketching(rows.select(digest.alias("digest"))).selectExpr(sketch, "count(*)").first()
     by_parts: dict[int, list[int]] = {}
     for hot_digest, count in frequent:
         if count * tasks > total:

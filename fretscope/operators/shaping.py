@@ -2,6 +2,8 @@
 
 from pyspark.sql import Column, DataFrame
 
+from fretscope.session import task_count
+
 _SPLIT_BYTES = 128 * 1024 * 1024
 
 
@@ -22,6 +24,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if is_small else rows
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Let each core read many splits. Every task makes its own sketch, and few tasks have to merge them all."""
+    return rows.coalesce(task_count(rows.sparkSession))
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a costly struct as columns, computed once per row.
 
