@@ -7,9 +7,12 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fretscope.session import is_local
+from fretscope.session import is_local, preferring
 from fretscope.sources.tables import read_parquet
 
+# Once rows are saved, nothing will read the shuffle files that led to them.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in spark.checkpoint.dir. Only a session on one machine may do without the setting."""
@@ -34,7 +37,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     in a loop of joins, and can be so low for a file listing that Spark would broadcast it.
     """
     path = fresh_folder(rows.sparkSession, "checkpoint")
-    rows.write.parquet(path)
+    with preferring(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(path)
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 
