@@ -169,13 +169,14 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
 
 
 def _holders(blocks: list[Block]) -> list[Element]:
-    """The container of each block. A container with a single block only serves as its paragraph."""
+    """The container of each block. An unmarked one that holds nothing else only serves as the block's paragraph."""
     n_blocks = Counter(block.element.container for block in blocks)
-    containers = [block.element.container for block in blocks]
-    return [
-        own.parent.container if own is block.element and own.parent and n_blocks[own] == 1 else own
-        for block, own in zip(blocks, containers)
-    ]
+
+    def holder(element: Element) -> Element:
+        is_paragraph = n_blocks[element] == 1 and element.parent and element.parent.region == element.region
+        return (element.parent if is_paragraph else element).container
+
+    return [holder(block.element) for block in blocks]
 
 
 def _relation(holder: Element, other: Element) -> int:

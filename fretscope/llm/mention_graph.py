@@ -12,15 +12,20 @@ import numpy as np
 from fretscope.llm.arrays import combined, look_up, mix, offsets_of, owners, ranges, run_offsets, true_runs
 from fretscope.llm.characters import DIGIT, LETTER, UPPER, code_points, kind_table, lower_case_table
 from fretscope.llm.personal_patterns import Span, is_card
-from fretscope.llm.skip_chain import Graph
+from fretscope.llm.skip_chain import NO_FEATURE, Graph
 
-# Words that announce a value of each kind, in English, German, French and Spanish.
+# Words that come with a value of each kind, and common given names, in English, German, French and Spanish.
 CUES = {
     "name": "mr mrs ms miss dr prof dear name regards sincerely herr frau monsieur madame mme señor señora sr sra",
     "secret": "token password passwd passwort contraseña secret apikey key bearer",
     "phone": "phone tel telephone telefon téléphone teléfono mobile fax call",
+    "address": "street avenue road lane drive boulevard",
+    "given_name": "alice anna carlos carmen claire david elena emma hans james jane jean john josé julia klaus laura "
+    "linda lucía maria marie mary michael paul peter pierre robert sarah sophie thomas",
 }
+_ADDRESS, _GIVEN_NAME = (1 + list(CUES).index(kind) for kind in ("address", "given_name"))
 
+_CUE_REACH = 3
 _LENGTH_CLASSES = [2, 3, 4, 5, 6, 8, 12, 20, 32]
 
 
@@ -63,38 +68,60 @@ def mention_graph(tokens: Tokens, is_settled: np.ndarray) -> tuple[np.ndarray, G
     is_open[1:] |= is_cue[:-1] & (tokens.texts[1:] == tokens.texts[:-1])
     nodes = np.flatnonzero(is_open & ~is_settled)
 
+    lead, trail = (_nearest_cue(tokens, nodes, cues, is_open, step) for step in (-1, 1))
+    setting = combined(cues[nodes], lead, trail * (trail // _CUE_REACH == _ADDRESS))
+    is_cued = np.where(cues[nodes] > 0, cues[nodes] == _GIVEN_NAME, lead > 0)
+    skips = _skip_edges(combined(tokens.texts[nodes], tokens.words[nodes]), is_cued)
+
+    # A bare repetition of a cued word says nothing by itself. Its label comes over its edges.
+    features, (_, repetitions) = _features(tokens, nodes, setting), skips[0]
+    features[:, repetitions[~is_cued[repetitions]]] = NO_FEATURE
+    return nodes, Graph(features, _chain_edges(tokens, nodes), skips)
+
+
+def _nearest_cue(tokens: Tokens, nodes: np.ndarray, cues: np.ndarray, is_open: np.ndarray, step: int) -> np.ndarray:
+    """The kind and distance, as one number, of the nearest cue in a direction; 0 if a plain word comes first."""
+    found, is_reached = np.zeros(len(nodes), np.int64), np.ones(len(nodes), bool)
+    for between in range(_CUE_REACH):
+        cue = tokens.beside(cues, nodes, step * (between + 1))
+        found = np.where(is_reached & (cue > 0), _CUE_REACH * cue + between, found)
+        is_reached &= (cue == 0) & tokens.beside(is_open, nodes, step * (between + 1))
+    return found
+
+
+def _features(tokens: Tokens, nodes: np.ndarray, setting: np.ndarray) -> np.ndarray:
+    """Words and shapes around each node. Shapes are learned per `setting`, which says what cues there are."""
     lengths = np.minimum(tokens.ends - tokens.starts, _LENGTH_CLASSES[-1])
     forms = tokens.first_kinds * 16 + tokens.all_kinds
     shapes = forms + 256 * np.digitize(np.arange(_LENGTH_CLASSES[-1] + 1), _LENGTH_CLASSES)[lengths]
-    word, form, shape, cue = (
-        {step: tokens.beside(values, nodes, step) for step in steps}
-        for values, steps in ((tokens.words, range(-2, 3)), (forms, (-1, 0, 1)), (shapes, range(-2, 3)), (cues, range(-2, 1)))
-    )
-    gap_starts, gap_ends = tokens.gaps_before(nodes)
-    gap, mark_after = _hashes(tokens.codes, gap_starts, gap_ends), tokens.codes[tokens.ends[nodes]]
+    word = {step: tokens.beside(tokens.words, nodes, step) for step in range(-2, 3)}
+    shape = {step: tokens.beside(shapes, nodes, step) for step in range(-2, 3)}
+    form = {step: shape[step] & 255 for step in shape}
+    gap, mark_after = _hashes(tokens.codes, *tokens.gaps_before(nodes)), tokens.codes[tokens.ends[nodes]]
     templates = [
-        (form[0], cue[0]),
-        (shape[0], _are_cards(tokens, nodes)),
-        (word[0], form[0]),
+        (setting,),
+        (setting, form[0]),
+        (setting, shape[0], _are_cards(tokens, nodes)),
+        (setting, form[-1], form[0], gap),
+        (setting, shape[0], gap, mark_after),
+        (setting, shape[-2], shape[-1], shape[0], gap),
+        (setting, shape[0], shape[1], shape[2], mark_after),
+        (word[0], form[0], form[-1], form[-2]),
         (word[-1], form[0]),
-        (word[1], form[0], form[1]),
-        (word[2], form[0], form[1]),
+        (word[-1], gap),
         (word[-2], word[-1], form[0]),
-        (cue[-1], form[0]),
-        (cue[-1], gap),
-        (cue[-2], form[-1], form[0], gap),
-        (form[-1], form[0], gap),
-        (shape[0], gap, mark_after),
-        (shape[-2], shape[-1], shape[0], gap),
-        (shape[0], shape[1], shape[2], mark_after),
+        (word[1], form[-1], form[0], form[1]),
+        (word[2], form[0], form[1]),
     ]
-    features = np.array([combined(np.full(len(nodes), number + 1), *parts) for number, parts in enumerate(templates)])
+    return np.array([combined(np.full(len(nodes), number + 1), *parts) for number, parts in enumerate(templates)])
+
 
-    follows = np.flatnonzero((np.diff(nodes, prepend=-2) == 1) & (form[-1] > 0))
-    is_close = ((gap_ends - gap_starts == 1) & (tokens.codes[gap_starts] != ord("\n")))[follows]
-    chain = [(later - 1, later) for later in (follows[is_close], follows[~is_close])]
-    is_cued = (cue[0] == 0) & ((cue[-1] > 0) | (cue[-2] > 0))
-    return nodes, Graph(features, (*chain, *_skip_edges(combined(tokens.texts[nodes], word[0]), is_cued)))
+def _chain_edges(tokens: Tokens, nodes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Neighbouring nodes: those with a single character between them on one line, and the others."""
+    later = 1 + np.flatnonzero((np.diff(nodes) == 1) & (np.diff(tokens.texts[nodes]) == 0))
+    starts, ends = tokens.gaps_before(nodes[later])
+    is_close = (ends - starts == 1) & (tokens.codes[starts] != ord("\n"))
+    return [(some - 1, some) for some in (later[is_close], later[~is_close])]
 
 
 def _skip_edges(keys: np.ndarray, is_cued: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:

@@ -85,7 +85,7 @@ class _Composer:
             parts.append(self._kept(self._paragraph_tag, self._prose()))
             parts.append(self._some({self._inset: 0.3}))
             if self._style != "plain":
-                parts.append(self._some({self._advert: 0.06, self._sidebar: 0.03, self._notice: 0.02}))
+                parts.append(self._some({self._advert: 0.12, self._sidebar: 0.06, self._notice: 0.05}))
         body = "".join(parts)
         if self._maybe(0.25):
             body = f"<section>{body}</section>" if self._style == "tags" else self._region("main", body)

@@ -63,12 +63,14 @@ def fit_tagger(labelled: DataFrame, max_documents: int = 1000, max_chars: int =
 
 
 def tag(texts: Sequence[str], tagger: SkipChainField) -> list[list[tuple[str, int, int, bool]]]:
-    """The spans of each text. Neighbouring tokens with one label form one span."""
+    """The spans of each text. Close neighbours with one label form one span."""
     tokens, by_pattern, nodes, graph = _analysed(texts)
     spans = [[(*span, True) for span in found] for found in by_pattern]
     labels = tagger.marginals(graph).argmax(axis=0)
     nodes, labels = nodes[labels > 0], labels[labels > 0]
-    runs = run_offsets(labels, nodes - np.arange(len(nodes)), tokens.texts[nodes])
+    gap_starts, gap_ends = tokens.gaps_before(nodes)
+    is_apart = gap_ends - gap_starts > np.where(labels == LABELS.index("phone"), len(") "), 1)
+    runs = run_offsets(labels, nodes - np.arange(len(nodes)), tokens.texts[nodes], np.cumsum(is_apart))
     for first, last, label in zip(nodes[runs[:-1]], nodes[runs[1:] - 1], labels[runs[:-1]]):
         offset = tokens.offsets[tokens.texts[first]]
         start, end = int(tokens.starts[first] - offset), int(tokens.ends[last] - offset)

@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fretscope.llm.fitting import bounded_sample
+from fretscope.llm.mention_graph import CUES
 from fretscope.llm.personal_patterns import Span, is_card
 from fretscope.sources.tables import small_table
 
-# Common given names and surnames in English, German, French and Spanish.
-_GIVEN_NAMES = (
-    "Alice Anna Carlos Carmen Claire David Elena Emma Hans James Jane Jean John José Julia Klaus Laura Linda Lucía "
-    "Maria Marie Mary Michael Paul Peter Pierre Robert Sarah Sophie Thomas"
-).split()
+_GIVEN_NAMES = CUES["given_name"].title().split()
+
+# Common surnames in English, German, French and Spanish.
 _SURNAMES = (
     "Bernard Brown Davis Dubois Fernández Fischer García Johnson Jones López Martin Miller Müller Schmidt Smith "
     "Taylor Weber Williams Wilson"
@@ -59,6 +58,9 @@ _LOOK_ALIKES = (
     "version {figure}",
     "in {invented} {invented}",
     "{invented} {figure}",
+    "{figure} {invented} {invented}",
+    "the {acronym} {invented} {invented}, {invented} {figure}",
+    "{word}{symbols} {invented}{symbols} {acronym}{symbols}",
     "the {plain_cue} {word}",
     "a {plain_cue} {word} {invented}",
     "the {plain_cue}. {invented}",
@@ -67,8 +69,8 @@ _LOOK_ALIKES = (
 _TITLES = "Mr. Mr Mrs. Ms. Miss Dr. Dr Prof. Herr Frau Monsieur Madame Mme Señor Señora Sr. Sra.".split()
 _SECRET_CUES = "token password passwd Passwort contraseña secret apikey api_key API_KEY access_token".split()
 _PHONE_CUES = "phone Phone Tel. tel telephone Telefon téléphone teléfono mobile fax call".split()
-_PLAIN_CUES = "name key token secret call phone password mobile".split()
-_STREETS = "Street Avenue Road Lane Drive Boulevard".split()
+_PLAIN_CUES = "name key token secret call phone password mobile road drive".split()
+_STREETS = CUES["address"].title().split()
 
 # In these forms every # is a digit.
 _LOCAL_PHONES = ("###-###-####", "(###) ###-####", "0## ########", "0# ## ## ## ##", "###-####")
@@ -99,7 +101,7 @@ def _planted(words: list[str], random: Random) -> dict:
         insertions += [[(kind, random.choice([value, *value.split()]))] for _ in range(random.choice([0, 0, 1, 2, 4]))]
     units = [[(None, word)] for word in words]
     for insertion in insertions:
-        units.insert(random.randint(0, len(units)), insertion)
+        units.insert(random.randint(0, len(units)), [*insertion, (None, f" {random.choice(words)}")])
 
     text, spans = "", []
     for unit in units:
@@ -171,5 +173,7 @@ _VALUES = {
     "non_card": lambda random: _long_number(random, passes=False),
     "figure": lambda random: _digits(random.choice(_FIGURES), random),
     "word": _word,
+    "acronym": lambda random: _word(random).upper(),
+    "symbols": lambda random: random.choice(string.punctuation) * random.randint(1, 3),
     "invented": lambda random: _word(random).capitalize(),
 }

@@ -13,13 +13,24 @@ from fretscope.llm.fitting import descend
 # A fixed number of sweeps makes a document's labels independent of the others in its batch.
 _SWEEPS = 6
 
+NO_FEATURE = 0
+
 
 @dataclass(frozen=True)
 class Graph:
-    """Hashed features, one row per template and one column per node, and the two ends of the edges of each type."""
+    """Hashed features, one row per template and one column per node, and the two ends of the edges of each type.
+
+    A type of chain edge has a potential for every pair of labels. A type of skip edge has one, for agreement, so
+    that being mentioned often is no evidence for any label.
+    """
 
     features: np.ndarray
-    edges: tuple[tuple[np.ndarray, np.ndarray], ...]
+    chains: list[tuple[np.ndarray, np.ndarray]]
+    skips: list[tuple[np.ndarray, np.ndarray]]
+
+    @property
+    def edges(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        return self.chains + self.skips
 
 
 @dataclass(frozen=True)
@@ -34,7 +45,7 @@ class SkipChainField:
     def fit(cls, graph: Graph, labels: np.ndarray, n_labels: int, steps: int = 60, penalty: float = 0.1):
         """Maximise the penalised likelihood, with beliefs in place of the exact marginals."""
         features, counts = np.unique(graph.features, return_counts=True)
-        features = features[counts > 1]
+        features = features[(counts > 1) & (features != NO_FEATURE)]
         columns, truth = _columns(features, graph), np.eye(n_labels)[:, labels]
         observed = np.array([truth[:, first] @ truth[:, second].T for first, second in graph.edges])
 
@@ -43,7 +54,10 @@ class SkipChainField:
             errors = _softmax(beliefs) - truth
             slopes = [np.bincount(columns.ravel(), np.tile(error, len(columns)), len(features) + 1) for error in errors]
             is_known = np.arange(len(features) + 1) < len(features)
-            return np.array(slopes) * is_known, _expected_pairs(beliefs, messages, graph, potentials) - observed
+            surplus = _expected_pairs(beliefs, messages, graph, potentials) - observed
+            for table in surplus[len(graph.chains) :]:
+                table[:] = table.trace() * np.eye(n_labels)
+            return np.array(slopes) * is_known, surplus
 
         return cls(features, *descend(gradients, [(n_labels, len(features) + 1), observed.shape], steps, penalty))
 
