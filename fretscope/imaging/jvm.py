@@ -5,6 +5,7 @@ from importlib.resources import files
 
 from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from fretscope.shipping import code_archive
 
@@ -14,9 +15,17 @@ def jpeg_frame(content: Column) -> Column:
     return _call("JpegFrame", content)
 
 
-def decode(content: Column, image_format: Column) -> Column:
-    """A picture's 8-bit samples, or in `error` why there are none. A null format marks an invalid image."""
-    return _call("Decode", content, image_format)
+def decode(content: Column, image_format: Column, side: int) -> Column:
+    """A picture's samples, or in `error` why there are none. A null format marks an invalid image.
+
+    If the picture is more than twice as long as `side`, its axes that are longer than `side` are shrunk to that.
+    """
+    return _call("Decode", content, image_format, F.lit(side))
+
+
+def encode_png(content: Column, image_format: Column, channels: Column) -> Column:
+    """The picture as a PNG that depends on its pixels and channels alone; null if it is CMYK or doesn't decode."""
+    return _call("EncodePng", content, image_format, channels)
 
 
 def _call(name: str, *arguments: Column) -> Column:

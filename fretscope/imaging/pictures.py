@@ -1,66 +1,79 @@
 """Applying a NumPy function to the pixels of every image of a DataFrame."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from importlib.util import find_spec
 from io import BytesIO
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from fretscope import schemas
 from fretscope.imaging.jvm import decode
+from fretscope.imaging.tensors import INPUT_SIDE, PICTURES_PER_BATCH
 from fretscope.operators.shaping import with_fields
 from fretscope.shipping import ship_package
 
-# Pillow is optional. Where the executors have it, it decodes WEBP, which the Java runtime can't.
-try:
-    from PIL import Image
-except ImportError:
-    Image = None
-
 
 def map_pictures(
-    images: DataFrame, function: Callable[..., dict], *arguments: Column | str, **outputs: DataType
+    images: DataFrame,
+    function: Callable[[Sequence[np.ndarray]], Mapping[str, Iterable]],
+    side: int = INPUT_SIDE,
+    **outputs: DataType,
 ) -> DataFrame:
-    """Replace `content` by the columns `outputs`, as `function(pixels, *arguments)` returns them, and decode_error.
+    """Replace `content` by decode_error and the columns `outputs`, which `function` gives for a few pictures at a time.
 
-    `images` come from `with_header`. Pixels are an array of height x width x bands. The outputs are null for
-    images that are invalid or can't be decoded. Nothing is shuffled, and no row ever holds decoded pixels.
+    `images` come from `with_header`. A picture is an array of height x width x bands. A large one is shrunk to `side`
+    while it is decoded, so it is never in memory whole. The outputs are null for images that are invalid or can't be
+    decoded. Nothing is shuffled, and no row ever holds decoded pixels.
     """
     ship_package(images.sparkSession.sparkContext)
     result_type = schemas.struct(decode_error=schemas.TEXT, **outputs)
-    arrow_type = to_arrow_type(result_type)
+    arrow_type, use_pillow = to_arrow_type(result_type), find_spec("PIL") is not None
 
     @F.arrow_udf(result_type)
-    def apply(pictures: pa.Array, *columns: pa.Array) -> pa.Array:
-        results = [
-            {"decode_error": pixels} if isinstance(pixels, str) else function(pixels, *values)
-            for pixels, *values in zip(_pixels_or_errors(pictures), *[column.to_pylist() for column in columns])
-        ]
+    def apply(pictures: pa.Array) -> pa.Array:
+        results = [{} for _ in range(len(pictures))]
+
+        def decoded() -> Iterator[tuple[dict, np.ndarray]]:
+            for result, pixels in zip(results, _pixels_or_errors(pictures, use_pillow)):
+                result["decode_error"] = pixels if isinstance(pixels, str) else None
+                if not result["decode_error"]:
+                    yield result, pixels
+
+        for batch in batched(decoded(), PICTURES_PER_BATCH):
+            rows, arrays = zip(*batch)
+            for name, values in function(arrays).items():
+                for row, value in zip(rows, values):
+                    row[name] = value
         return pa.array(results, arrow_type)
 
-    picture = decode(F.col("content"), F.when(F.col("is_valid"), F.col("image_format")))
-    return with_fields(images, apply(picture, *arguments)).drop("content")
+    picture = decode(F.col("content"), F.when(F.col("is_valid"), F.col("image_format")), side)
+    return with_fields(images, apply(picture)).drop("content")
 
 
-def _pixels_or_errors(pictures: pa.StructArray) -> Iterator[np.ndarray | str]:
+def _pixels_or_errors(pictures: pa.StructArray, use_pillow: bool) -> Iterator[np.ndarray | str]:
     """For each picture a view of its samples in the batch, or the reason why it has none."""
-    widths, heights, errors = (pictures.field(name).to_pylist() for name in ("width", "height", "error"))
-    for width, height, error, samples in zip(widths, heights, errors, pictures.field("samples")):
-        if error == "no_decoder" and Image is not None:
+    fields = [pictures.field(name).to_pylist() for name in ("width", "height", "is_reduced", "error")]
+    for width, height, is_reduced, error, samples in zip(*fields, pictures.field("samples")):
+        if error == "no_decoder" and use_pillow:
             yield _decode_with_pillow(samples.as_py())
         else:
-            yield error or np.frombuffer(samples.as_buffer(), np.uint8).reshape(height, width, -1)
+            yield error or np.frombuffer(samples.as_buffer(), ">f4" if is_reduced else "u1").reshape(height, width, -1)
 
 
 def _decode_with_pillow(content: bytes) -> np.ndarray | str:
+    """Decode WEBP, which the Java runtime can't. If Pillow is where a job is submitted, all executors must have it."""
+    from PIL import Image
+
     try:
         with Image.open(BytesIO(content)) as image:
             return np.asarray(image.convert("RGBA"))
     except Image.DecompressionBombError:
-        return "too_many_pixels"
+        return "beyond_codec"
     except (OSError, ValueError):
         return "corrupt_pixels"

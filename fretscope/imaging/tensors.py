@@ -1,5 +1,6 @@
-"""From one decoded picture to the model's input. These helpers run inside Spark tasks."""
+"""From decoded pictures to the model's input. These helpers run inside Spark tasks."""
 
+from collections.abc import Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -9,6 +10,9 @@ INPUT_SIDE = 224
 CHANNEL_MEAN = (0.485, 0.456, 0.406)
 CHANNEL_STD = (0.229, 0.224, 0.225)
 
+# Enough to spread the cost of a call to a model, and few enough to stay in a core's cache.
+PICTURES_PER_BATCH = 4
+
 _SCALE = (1 / (255 * np.float32(CHANNEL_STD)))[:, None, None]
 _SHIFT = (np.float32(CHANNEL_MEAN) / np.float32(CHANNEL_STD))[:, None, None]
 _LINES_PER_BAND = 64
@@ -21,22 +25,22 @@ def to_rgb(pixels: np.ndarray) -> np.ndarray:
 
 @lru_cache(maxsize=256)
 def _triangle_filter(length: int, side: int) -> list[tuple[slice, np.ndarray]]:
-    """Weights that resample `length` lines to `side`, cut into bands that skip the zeros."""
+    """Weights that resample `length` lines to `side`, in bands that cover only the lines within their reach."""
     step = length / side
-    distance = np.abs((np.arange(side)[:, None] + 0.5) * step - (np.arange(length) + 0.5))
-    weights = np.maximum(0, 1 - distance / max(step, 1))
-    weights /= weights.sum(axis=1, keepdims=True)
-    bands = []
-    for band in np.array_split(weights, min(side, 1 + length // _LINES_PER_BAND)):
-        used = np.flatnonzero(band.any(axis=0))
-        lines = slice(used[0], used[-1] + 1)
-        bands.append((lines, band[:, lines].astype(np.float32)))
+    reach, bands = max(step, 1), []
+    for centres in np.array_split((np.arange(side) + 0.5) * step, min(side, 1 + length // _LINES_PER_BAND)):
+        lines = slice(max(0, int(centres[0] - reach)), min(length, int(centres[-1] + reach) + 1))
+        weights = np.maximum(0, reach - np.abs(centres[:, None] - (np.arange(lines.start, lines.stop) + 0.5)))
+        bands.append((lines, (weights / weights.sum(axis=1, keepdims=True)).astype(np.float32)))
     return bands
 
 
 def resize(rgb: np.ndarray, side: int = INPUT_SIDE) -> np.ndarray:
     """Bilinear resize to 3 x side x side; the filter widens when shrinking, to avoid aliasing."""
     height, width, _ = rgb.shape
+    if height < side < width:
+        # The axis that shrinks goes first, so that a long thin picture doesn't grow on the way.
+        return np.ascontiguousarray(resize(rgb.transpose(1, 0, 2), side).transpose(0, 2, 1))
     rows = [
         weights @ rgb[lines].astype(np.float32).reshape(-1, width * 3)
         for lines, weights in _triangle_filter(height, side)
@@ -54,6 +58,11 @@ def to_tensor(pixels: np.ndarray) -> np.ndarray:
     return tensor
 
 
+def to_tensors(pictures: Sequence[np.ndarray]) -> np.ndarray:
+    """A batch of inputs, n x 3 x 224 x 224."""
+    return np.stack([to_tensor(pixels) for pixels in pictures])
+
+
 def pool(tensor: np.ndarray, cells: int) -> np.ndarray:
     """Means over a grid of cells x cells equal tiles, per channel."""
     tile = tensor.shape[-1] // cells

@@ -4,9 +4,9 @@ from collections.abc import Callable
 
 import numpy as np
 
-from fretscope.imaging.tensors import pool
+from fretscope.imaging.tensors import CHANNEL_MEAN, CHANNEL_STD, pool
 
-# A frozen feature extractor: from the input tensor of one image to a vector.
+# A frozen feature extractor: from a batch of input tensors to a vector for each.
 Backbone = Callable[[np.ndarray], np.ndarray]
 
 # Rows that turn red, green and blue into brightness, warm against cold, and green against magenta.
@@ -14,10 +14,28 @@ _OPPONENT_COLOURS = np.float32([[1 / 3, 1 / 3, 1 / 3], [0.5, 0, -0.5], [-0.25, 0
 _HUES = np.linspace(0, 2 * np.pi, 12, endpoint=False, dtype=np.float32)[:, None]
 _LINE_WIDTHS = (1, 2, 3)
 
+# The mean level, from 0 to 1, below which a picture begins to count as dark.
+_WELL_LIT = 0.35
 
-def colour_and_texture(tensor: np.ndarray) -> np.ndarray:
+
+def colour_and_texture(tensors: np.ndarray) -> np.ndarray:
     """Coarse colour layout, the strength of twelve hues, and of bright and dark lines such as pickups or a hole."""
-    coarse = pool(tensor, 28)
+    return np.stack([_described(coarse) for coarse in pool(tensors, 28)])
+
+
+def any_light(tensors: np.ndarray) -> np.ndarray:
+    """`colour_and_texture`, and for dark pictures the same once more with their exposure evened out."""
+    mean, spread = (np.float32(values)[:, None, None] for values in (CHANNEL_MEAN, CHANNEL_STD))
+    vectors = []
+    for coarse in pool(tensors, 28):
+        levels = coarse * spread + mean
+        darkness = np.clip((_WELL_LIT - levels.mean()) / (_WELL_LIT / 2), 0, 1)
+        evened = (levels * mean / max(levels.mean(), 0.02) - mean) / spread
+        vectors.append(np.concatenate([_described(coarse), darkness * _described(evened), [darkness]]))
+    return np.float32(vectors)
+
+
+def _described(coarse: np.ndarray) -> np.ndarray:
     brightness, warmth, greenness = np.tensordot(_OPPONENT_COLOURS, coarse, 1)
     closeness = np.maximum(0, np.cos(np.arctan2(greenness, warmth).ravel() - _HUES)) ** 8
     energies = list(closeness @ (warmth**2 + greenness**2).ravel() / brightness.size)
@@ -29,5 +47,5 @@ def colour_and_texture(tensor: np.ndarray) -> np.ndarray:
 
 
 # A saved head names its backbone as its input_kind.
-BACKBONES: dict[str, Backbone] = {"colour_and_texture": colour_and_texture}
+BACKBONES: dict[str, Backbone] = {"colour_and_texture": colour_and_texture, "any_light": any_light}
 DEFAULT_BACKBONE = "colour_and_texture"

@@ -1,5 +1,6 @@
 """Classifiers. A job needs no more of an image model than `ImageModel` names, so any network can be put in."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Protocol
@@ -8,6 +9,7 @@ import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
+from fretscope.imaging.tensors import INPUT_SIDE, PICTURES_PER_BATCH
 from fretscope.models.backbone import Backbone
 
 MAX_MODEL_BYTES = 1024**3
@@ -21,17 +23,25 @@ class ImageModel(Protocol):
     @property
     def size_bytes(self) -> int: ...
 
-    def logits(self, tensor: np.ndarray) -> np.ndarray:
-        """The acoustic and the electric logit of a 3 x 224 x 224 tensor."""
+    def logits(self, tensors: np.ndarray) -> np.ndarray:
+        """A row with a logit per class for each of n x 3 x 224 x 224 inputs, whatever else is in the batch."""
 
 
-def broadcast_model(spark: SparkSession, model: ImageModel) -> Broadcast:
-    """Send a model to the executors, where each Python worker loads it once."""
-    if model.size_bytes > MAX_MODEL_BYTES:
+def broadcast_model(spark: SparkSession, model: ImageModel | Backbone) -> Broadcast:
+    """Send a model to the executors, where each Python worker loads it once. A plain function has no weights."""
+    if getattr(model, "size_bytes", 0) > MAX_MODEL_BYTES:
         raise ValueError(f"model {model.version} has {model.size_bytes} bytes; at most {MAX_MODEL_BYTES} can be sent")
     return spark.sparkContext.broadcast(model)
 
 
+def broadcast_classifier(spark: SparkSession, model: ImageModel, classes: Sequence[str]) -> Broadcast:
+    """Like `broadcast_model`, after making sure that the model has one output for each class."""
+    n_outputs = model.logits(np.zeros((1, 3, INPUT_SIDE, INPUT_SIDE), np.float32)).shape[1]
+    if n_outputs != len(classes):
+        raise ValueError(f"model {model.version} has {n_outputs} outputs, but the classes are {', '.join(classes)}")
+    return broadcast_model(spark, model)
+
+
 @dataclass(eq=False)
 class LinearHead:
     """A last layer, with a row of `weight` per class. It takes stored 'features' or those of a named backbone."""
@@ -45,6 +55,10 @@ class LinearHead:
     def size_bytes(self) -> int:
         return self.weight.nbytes + self.bias.nbytes
 
+    def logits(self, vectors: np.ndarray) -> np.ndarray:
+        # Unlike a BLAS product, einsum gives a vector the same result wherever it stands in a batch.
+        return np.einsum("ni,ki->nk", vectors, self.weight) + self.bias
+
     def as_row(self) -> dict:
         return {
             "model_version": self.version,
@@ -69,10 +83,10 @@ class HeadOnBackbone:
 
     @property
     def size_bytes(self) -> int:
-        return self.head.size_bytes
+        return self.head.size_bytes + getattr(self.backbone, "size_bytes", 0)
 
-    def logits(self, tensor: np.ndarray) -> np.ndarray:
-        return self.head.weight @ self.backbone(tensor) + self.head.bias
+    def logits(self, tensors: np.ndarray) -> np.ndarray:
+        return self.head.logits(self.backbone(tensors))
 
 
 @dataclass(eq=False)
@@ -87,29 +101,13 @@ class TileNetwork:
 
     @property
     def size_bytes(self) -> int:
-        return self.flat().nbytes
-
-    def logits(self, tensor: np.ndarray) -> np.ndarray:
-        return self._forward(tensor)[-1]
-
-    def loss_gradient(self, tensor: np.ndarray, truth: int) -> np.ndarray:
-        """The gradient of one image's log loss, in the order of `flat`."""
-        tiles, activations, pooled, logits = self._forward(tensor)
-        at_logits = np.exp(logits - np.logaddexp.reduce(logits))
-        at_logits[truth] -= 1
-        at_tiles = (activations > 0) * (at_logits @ self.fc_weight / len(tiles))
-        parts = (at_tiles.T @ tiles, at_tiles.sum(axis=0), np.outer(at_logits, pooled), at_logits)
-        return np.concatenate(parts, axis=None)
-
-    def flat(self) -> np.ndarray:
-        """All weights as one vector."""
-        return np.concatenate(list(self._layers().values()), axis=None)
-
-    def with_flat(self, weights: np.ndarray) -> "TileNetwork":
-        """A network of the same shape with other weights."""
-        layers = list(self._layers().values())
-        parts = np.split(weights.astype(self.conv_weight.dtype), np.cumsum([layer.size for layer in layers])[:-1])
-        return TileNetwork(self.version, *[part.reshape(layer.shape) for part, layer in zip(parts, layers)])
+        return sum(layer.nbytes for layer in self._layers().values())
+
+    def logits(self, tensors: np.ndarray) -> np.ndarray:
+        across = tensors.shape[-1] // _TILE
+        tiles = tensors.reshape(-1, 3, across, _TILE, across, _TILE).transpose(0, 2, 4, 1, 3, 5)
+        responses = tiles.reshape(len(tensors), across**2, -1) @ self.conv_weight.T + self.conv_bias
+        return LinearHead(self.version, self.fc_weight, self.fc_bias).logits(np.maximum(0, responses).mean(axis=1))
 
     def as_row(self) -> dict:
         weights = {name: layer.ravel().tolist() for name, layer in self._layers().items()}
@@ -125,17 +123,13 @@ class TileNetwork:
     def _layers(self) -> dict[str, np.ndarray]:
         return {name: getattr(self, name) for name in ("conv_weight", "conv_bias", "fc_weight", "fc_bias")}
 
-    def _forward(self, tensor: np.ndarray) -> tuple[np.ndarray, ...]:
-        across = tensor.shape[-1] // _TILE
-        tiles = tensor.reshape(3, across, _TILE, across, _TILE).transpose(1, 3, 0, 2, 4).reshape(across**2, -1)
-        activations = np.maximum(0, tiles @ self.conv_weight.T + self.conv_bias)
-        pooled = activations.mean(axis=0)
-        return tiles, activations, pooled, self.fc_weight @ pooled + self.fc_bias
-
 
 @dataclass(eq=False)
 class OnnxNetwork:
-    """Any network exported to ONNX that takes 1 x 3 x 224 x 224 and gives two logits, such as a ResNet-18."""
+    """Any network exported to ONNX that takes n x 3 x 224 x 224 and gives logits first, such as a ResNet-18.
+
+    If it has an output `features` too, it can be called as a backbone.
+    """
 
     version: str
     graph: bytes
@@ -144,18 +138,37 @@ class OnnxNetwork:
     def size_bytes(self) -> int:
         return len(self.graph)
 
-    def logits(self, tensor: np.ndarray) -> np.ndarray:
-        return self._session.run(None, {self._session.get_inputs()[0].name: tensor[None]})[0][0]
+    def logits(self, tensors: np.ndarray) -> np.ndarray:
+        names = [output.name for output in self._session.get_outputs()]
+        return self._run("logits" if "logits" in names else names[0], tensors)
+
+    def __call__(self, tensors: np.ndarray) -> np.ndarray:
+        return self._run("features", tensors)
+
+    def with_weights(self, old: np.ndarray, new: np.ndarray) -> "OnnxNetwork":
+        """The same network with other values in the one tensor that has the values `old`."""
+        before, after = (np.asarray(values, "<f4").reshape(old.shape).tobytes() for values in (old, new))
+        if self.graph.count(before) != 1:
+            raise ValueError(f"model {self.version} must hold these weights exactly once")
+        return OnnxNetwork(self.version, self.graph.replace(before, after))
 
     def __reduce__(self):
         return OnnxNetwork, (self.version, self.graph)
 
+    def _run(self, output: str, tensors: np.ndarray) -> np.ndarray:
+        """Batches are filled up to one size, since the runtime rounds differently for different sizes."""
+        (entry,) = self._session.get_inputs()
+        size = entry.shape[0] if entry.shape and isinstance(entry.shape[0], int) else PICTURES_PER_BATCH
+        batches = (tensors.take(range(at, at + size), axis=0, mode="clip") for at in range(0, len(tensors), size))
+        results = [self._session.run([output], {entry.name: batch})[0] for batch in batches]
+        return np.concatenate(results)[: len(tensors)]
+
     @cached_property
     def _session(self):
         try:
             import onnxruntime
         except ImportError as error:
-            raise ImportError("ONNX models need the onnxruntime package on every executor") from error
+            raise ImportError("ONNX models need the onnxruntime package on every machine") from error
         options = onnxruntime.SessionOptions()
         # Spark already runs one task per core.
         options.intra_op_num_threads = 1

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,22 @@ def load_heads(
     return heads
 
 
+def load_deep_network(networks: DataFrame, version: str) -> OnnxNetwork:
+    """The network `version` from a table of `schemas.NETWORKS`."""
+    row = networks.where(F.col("model_version") == version).first()
+    if row is None:
+        raise MissingModelError(f"there is no network {version!r}")
+    return OnnxNetwork(version, bytes(row["onnx_bytes"]))
+
+
+def load_tensor(tensors: DataFrame, version: str, name: str) -> np.ndarray:
+    """One weight tensor of a network, from a table of `schemas.NETWORK_TENSORS`."""
+    row = tensors.where((F.col("model_version") == version) & (F.col("tensor_name") == name)).first()
+    if row is None:
+        raise MissingModelError(f"the network {version!r} has no tensor {name!r}")
+    return np.float32(row["weights"]).reshape(row["dims"])
+
+
 def load_onnx(spark: SparkSession, path: str, version: str) -> OnnxNetwork:
     """An image model from an ONNX file."""
     try:

@@ -1,6 +1,7 @@
 """Applying models to images and feature vectors. Python gives the logits; all that follows them is Spark SQL."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -12,10 +13,9 @@ from fretscope import schemas
 from fretscope.domain import LABELS
 from fretscope.functions import scores
 from fretscope.imaging.pictures import map_pictures
-from fretscope.imaging.tensors import pool, to_rgb, to_tensor
+from fretscope.imaging.tensors import pool, to_rgb, to_tensors
 from fretscope.models.backbone import Backbone
-from fretscope.models.detector import Box, find_subject
-from fretscope.models.networks import ImageModel, LinearHead, broadcast_model
+from fretscope.models.networks import ImageModel, LinearHead, broadcast_classifier, broadcast_model
 from fretscope.models.registry import MissingModelError
 from fretscope.shipping import ship_package
 from fretscope.sources.tables import small_table
@@ -64,10 +64,8 @@ def head_logits(vectors: DataFrame, heads: Sequence[LinearHead]) -> DataFrame:
         layer, missing = stacked.value, features.is_null()
         inputs = np.zeros((len(features), n_features))
         inputs[~missing.to_numpy(zero_copy_only=False)] = features.flatten().to_numpy().reshape(-1, n_features)
-        # Unlike a BLAS product, einsum gives a vector the same result wherever it stands in a batch.
-        outputs = np.einsum("ni,ki->nk", inputs, layer.weight) + layer.bias
         offsets = pa.array(np.arange(len(features) + 1) * len(layer.bias), pa.int32())
-        return pa.ListArray.from_arrays(offsets, outputs.ravel(), mask=missing)
+        return pa.ListArray.from_arrays(offsets, layer.logits(inputs).ravel(), mask=missing)
 
     usable = F.when(scores.is_finite_vector("features", n_features), F.col("features"))
     versions = F.posexplode(F.lit([head.version for head in heads])).alias("head", "model_version")
@@ -77,62 +75,43 @@ def head_logits(vectors: DataFrame, heads: Sequence[LinearHead]) -> DataFrame:
 
 def with_tensor_features(images: DataFrame, extract: Backbone, name: str = "features") -> DataFrame:
     """Add what `extract` makes of each image's 3 x 224 x 224 input tensor, as a flat array of floats."""
+    shared = broadcast_model(images.sparkSession, extract)
 
-    def features(pixels: np.ndarray) -> dict:
-        return {name: np.ravel(extract(to_tensor(pixels))).astype(np.float32)}
+    def features(pictures: Sequence[np.ndarray]) -> dict:
+        return {name: np.float32(shared.value(to_tensors(pictures))).reshape(len(pictures), -1)}
 
     return map_pictures(images, features, **{name: schemas.FLOATS})
 
 
 def with_tensor(images: DataFrame) -> DataFrame:
     """Add the whole input `tensor` by channel, row and column, for a model outside this library: 600 KB per row."""
-    return with_tensor_features(images, np.ravel, "tensor")
+    return with_tensor_features(images, np.asarray, "tensor")
 
 
 def with_tile_means(images: DataFrame) -> DataFrame:
     """Add `tile_means`, a summary of the input tensor: its means over 4 x 4 tiles per channel."""
-    summarised = with_tensor_features(images, lambda tensor: pool(tensor, 4), "tile_means")
+    summarised = with_tensor_features(images, partial(pool, cells=4), "tile_means")
     return summarised.withColumn("tile_means", F.col("tile_means").cast(schemas.DOUBLES))
 
 
-def classified(images: DataFrame, model: ImageModel) -> DataFrame:
-    """Add the model's decision for each image, and the picture's `brightness` from 0 to 255."""
-    shared = broadcast_model(images.sparkSession, model)
+def classified(images: DataFrame, model: ImageModel, classes: Sequence[str] = LABELS) -> DataFrame:
+    """Add the model's decision for each image, and whether its `lighting` is dark or lit."""
+    shared = broadcast_classifier(images.sparkSession, model, classes)
 
-    def classify(pixels: np.ndarray) -> dict:
-        return {"logits": shared.value.logits(to_tensor(pixels)).tolist(), "brightness": to_rgb(pixels).mean()}
+    def classify(pictures: Sequence[np.ndarray]) -> dict:
+        return {"logits": shared.value.logits(to_tensors(pictures)).tolist(), "lighting": map(lighting, pictures)}
 
-    return with_decision(map_pictures(images, classify, logits=schemas.DOUBLES, brightness=schemas.DOUBLE))
+    return with_decision(map_pictures(images, classify, logits=schemas.DOUBLES, lighting=schemas.TEXT), classes)
 
 
-def detected_and_classified(
-    images: DataFrame, model: ImageModel, detect: Callable[
-        [np.ndarray], Box | None
-    ] = find_subject, margin: float = 0.15
-) -> DataFrame:
-    """Add the `box` that the detector finds, and the model's decision on that crop, widened by `margin` each way.
-
-    Where nothing is detected, both are null: the picture is rejected instead of being forced into a class.
-    """
-    shared = broadcast_model(images.sparkSession, model)
-
-    def classify_crop(pixels: np.ndarray) -> dict:
-        box = detect(to_rgb(pixels))
-        if box is None:
-            return {}
-        across, down = round(margin * (box.right - box.left)), round(margin * (box.bottom - box.top))
-        crop = pixels[max(0, box.top - down) : box.bottom + down, max(0, box.left - across) : box.right + across]
-        return {"box": box._asdict(), "logits": shared.value.logits(to_tensor(crop)).tolist()}
-
-    box_type = schemas.struct(**dict.fromkeys(("left", "top", "right", "bottom"), schemas.INT), score=schemas.DOUBLE)
-    return with_decision(map_pictures(images, classify_crop, box=box_type, logits=schemas.DOUBLES))
+def lighting(pixels: np.ndarray) -> str:
+    return "dark" if to_rgb(pixels).mean() < DARK_BELOW else "lit"
 
 
 def accuracy_by_lighting(labelled_images: DataFrame, model: ImageModel) -> DataFrame:
     """The model's accuracy per `label` on dark and on well-lit pictures. Images that don't decode are left out."""
-    judged = classified(labelled_images, model).where("brightness IS NOT NULL").selectExpr(
-        "label", f"if(brightness < {DARK_BELOW}, 'dark', 'lit') AS lighting", "predicted_class = label AS is_correct"
-    )
+    judged = classified(labelled_images, model).where("lighting IS NOT NULL")
+    judged = judged.selectExpr("label", "lighting", "predicted_class = label AS is_correct")
     cells = ({"label": label, "lighting": lighting} for label, lighting in product(LABELS, ("dark", "lit")))
     return (
         judged.union(small_table(judged.sparkSession, cells, judged.schema))

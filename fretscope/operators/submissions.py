@@ -3,26 +3,28 @@
 Repeated submissions are dropped only after the image bytes are: scoring a few twice is cheaper than shuffling all.
 """
 
-import hashlib
 import time
+from collections.abc import Sequence
+from itertools import repeat
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fretscope import schemas
-from fretscope.domain import IMAGE_EXTENSIONS, MAX_UPLOAD_BYTES
+from fretscope.domain import CATCH_CLASS, IMAGE_EXTENSIONS, LABELS, MAX_UPLOAD_BYTES
 from fretscope.functions import paths
 from fretscope.functions.identity import content_hash, derived_uuid
 from fretscope.functions.rules import event_violations
 from fretscope.functions.scores import latency_ms
 from fretscope.functions.times import timestamp_filename
 from fretscope.imaging.headers import HEADER_FIELDS, with_header
+from fretscope.imaging.jvm import encode_png
 from fretscope.imaging.pictures import map_pictures
-from fretscope.imaging.png import encode_png
-from fretscope.imaging.tensors import to_tensor
-from fretscope.models.networks import ImageModel, broadcast_model
-from fretscope.operators.scoring import DECISION, with_decision
+from fretscope.imaging.tensors import to_tensors
+from fretscope.models.networks import ImageModel, broadcast_classifier
+from fretscope.operators.joins import MAX_BROADCAST_KEYS, broadcast_if_small
+from fretscope.operators.scoring import with_decision
 from fretscope.operators.shaping import spread, with_fields
 
 
@@ -45,15 +47,14 @@ def admitted(submissions: DataFrame) -> DataFrame:
 def camera_frames(submissions: DataFrame) -> DataFrame:
     """Describe each valid camera frame. It has no original file, so it is named by time and hashed as PNG.
 
-    The result holds the bytes anyway, so repeats are dropped first, while the frames are still compressed.
+    Only the frames of repeated submissions are shuffled, to keep one of each.
     """
-    frames = submissions.selectExpr("submission_id", "submitted_at", "camera_bytes AS content").dropna().distinct()
-    encoded = map_pictures(
-        with_header(spread(frames)).where("is_valid"),
-        lambda pixels, channels: {"png": encode_png(pixels, channels)},
-        "num_channels",
-        png=schemas.BYTES,
-    )
+    frames = submissions.selectExpr("submission_id", "submitted_at", "camera_bytes AS content").dropna()
+    repeated = submissions.groupBy("submission_id").count().where("count > 1").drop("count")
+    repeated = broadcast_if_small(repeated, MAX_BROADCAST_KEYS)
+    firsts = frames.join(repeated, "submission_id", "left_semi").dropDuplicates(["submission_id"])
+    valid = with_header(spread(frames).join(repeated, "submission_id", "left_anti").union(firsts)).where("is_valid")
+    encoded = with_fields(valid, F.struct(_as_png().alias("png")))
     return encoded.select(
         "submission_id",
         timestamp_filename("submitted_at").alias("filename"),
@@ -64,35 +65,32 @@ def camera_frames(submissions: DataFrame) -> DataFrame:
     )
 
 
-def predictions(submissions: DataFrame, model: ImageModel) -> DataFrame:
-    """Admit, check and classify each submission, in batch or on a stream. Repeats still give a row each."""
-    shared = broadcast_model(submissions.sparkSession, model)
+def _as_png() -> Column:
+    return encode_png(F.col("content"), F.col("image_format"), F.col("num_channels"))
+
+
+def predictions(submissions: DataFrame, model: ImageModel, classes: Sequence[str] = LABELS) -> DataFrame:
+    """Admit, check and classify each submission, in batch or on a stream. Repeats still give a row each.
+
+    `classes` name the model's outputs. The latency is a picture's share of the time that its batch took.
+    """
+    shared = broadcast_classifier(submissions.sparkSession, model, classes)
 
-    def classify(pixels: np.ndarray, input_method: str, channels: int) -> dict:
-        facts = {}
-        if input_method == "camera":
-            png = encode_png(pixels, channels)
-            if png is None:
-                return {"decode_error": "no_png_form"}
-            facts = {"png_hash": hashlib.sha256(png).hexdigest(), "png_size": len(png)}
-        network = shared.value
-        started = time.perf_counter()
-        logits = network.logits(to_tensor(pixels)).tolist()
-        return {"logits": logits, "elapsed_s": time.perf_counter() - started, **facts}
+    def classify(pictures: Sequence[np.ndarray]) -> dict:
+        network, started = shared.value, time.perf_counter()
+        logits = network.logits(to_tensors(pictures)).tolist()
+        return {"logits": logits, "elapsed_s": repeat((time.perf_counter() - started) / len(pictures))}
 
-    upload = F.when(F.expr("is_valid AND input_method = 'upload'"), F.col("content"))
+    original = F.when(F.col("input_method") == "upload", F.col("content")).otherwise(_as_png())
     images = with_header(admitted(submissions))
-    scored = map_pictures(
-        images.withColumns({"upload_hash": content_hash(upload), "upload_size": F.length(upload)}),
-        classify,
-        "input_method",
-        "num_channels",
-        logits=schemas.DOUBLES,
-        elapsed_s=schemas.DOUBLE,
-        png_hash=schemas.TEXT,
-        png_size=schemas.LONG,
+    images = with_fields(images, F.struct(F.when(F.col("is_valid"), original).alias("file")))
+    facts = {"image_hash": content_hash("file"), "file_size_bytes": F.length("file").cast("long")}
+    outputs = {"logits": schemas.DOUBLES, "elapsed_s": schemas.DOUBLE}
+    has_file = F.col("image_hash").isNotNull()
+    scored = map_pictures(images.withColumns(facts).drop("file"), classify, **outputs).withColumns(
+        {name: F.when(has_file, F.col(name)) for name in outputs} | {"lacks_png": F.when(~has_file, "no_png_form")}
     )
-    return with_decision(scored).select(
+    return with_decision(scored, classes).select(
         "submission_id",
         "session_id",
         "submitted_at",
@@ -100,12 +98,15 @@ def predictions(submissions: DataFrame, model: ImageModel) -> DataFrame:
         "upload_state",
         "input_method",
         F.expr("if(input_method IS NULL, 'no_input', if(is_valid, 'accepted', 'invalid')) AS outcome"),
-        F.expr("if(input_method IS NULL, NULL, coalesce(defect, decode_error)) AS unscored_because"),
+        F.expr("if(input_method IS NULL, NULL, coalesce(defect, decode_error, lacks_png)) AS unscored_because"),
         F.when(F.col("is_valid"), timestamp_filename("submitted_at")).alias("image_filename"),
         *[F.expr(f"if(is_valid, {name}, NULL) AS {name}") for name in HEADER_FIELDS],
-        F.coalesce("png_hash", "upload_hash").alias("image_hash"),
-        F.coalesce("png_size", "upload_size").alias("file_size_bytes"),
-        *DECISION,
+        "image_hash",
+        "file_size_bytes",
+        *LABELS,
+        (F.col(CATCH_CLASS) if CATCH_CLASS in classes else 0 * F.col("confidence")).alias(CATCH_CLASS),
+        "predicted_class",
+        "confidence",
         latency_ms(F.col("elapsed_s")).alias("latency_ms"),
     )
 
@@ -123,13 +124,13 @@ def rejections(predicted: DataFrame) -> DataFrame:
 
 
 def valid_events(predicted: DataFrame) -> DataFrame:
-    """One validated event per scored submission, with its input_method."""
+    """One validated event per submission that was taken for an instrument, with its input_method."""
     return _checked_events(predicted).where("size(violations) = 0").select(*schemas.EVENT.names, "input_method")
 
 
 def _checked_events(predicted: DataFrame) -> DataFrame:
     """The id follows from the submission and the model, so a retry or restart can't log a prediction under two."""
-    events = predicted.where("predicted_class IS NOT NULL").withColumn(
+    events = predicted.where(F.col("predicted_class").isin(*LABELS)).withColumn(
         "event_id", derived_uuid("submission_id", "session_id", "model_version")
     )
     events = events.selectExpr(
@@ -146,7 +147,7 @@ def _checked_events(predicted: DataFrame) -> DataFrame:
         "num_channels",
         "predicted_class",
         "confidence AS confidence_score",
-        "struct(acoustic, electric, 0D AS not_guitar) AS all_class_probabilities",
+        "struct(acoustic, electric, coalesce(not_guitar, 0D) AS not_guitar) AS all_class_probabilities",
         "latency_ms AS inference_latency_ms",
         "input_method",
         "submission_id",

@@ -1,34 +1,24 @@
 """Fitting and judging classifiers. Only weights and a few totals ever leave the executors."""
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from itertools import batched, product
+from collections.abc import Sequence
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from fretscope import schemas
-from fretscope.domain import LABELS, SPLITS
+from fretscope.domain import SPLITS
 from fretscope.functions import scores
-from fretscope.imaging.pictures import map_pictures
-from fretscope.imaging.tensors import INPUT_SIDE, resize, to_rgb, to_tensor
-from fretscope.models.networks import LinearHead, TileNetwork, broadcast_model
+from fretscope.models.networks import LinearHead
 from fretscope.operators.datasets import fingerprints
 from fretscope.session import task_count
 
 # A solver makes dozens of passes, so a task with fewer rows than this would be mostly overhead.
 _MIN_ROWS_PER_TASK = 4000
 
-# Adam's usual decay rates for the mean and the mean square of the gradient (Kingma and Ba, ICLR 2015).
-_MEAN_DECAY = 0.9
-_SQUARE_DECAY = 0.999
-
 
 def labelled(rows: DataFrame, classes: Sequence[str], splits: Sequence[str] = SPLITS) -> DataFrame:
     """The rows that have one of the classes as `label` and one of the splits as `split`."""
@@ -117,78 +107,3 @@ def _metrics(cells: list[Row], classes: Sequence[str]) -> dict[str, float]:
         if n_true := sum(counts[name, predicted] for predicted in classes):
             metrics[f"recall_{name}"] = counts[name, name] / n_true
     return metrics
-
-
-@dataclass(frozen=True)
-class TuningSettings:
-    epochs: int = 5
-    learning_rate: float = 0.001
-    batch_size: int = 8
-    weight_decay: float = 1e-4
-
-
-def tuning_examples(labelled_images: DataFrame) -> DataFrame:
-    """Decoded pictures with their truth, dealt out evenly so that every task sees both classes.
-
-    Large pictures are shrunk to the input size here, once, rather than in every epoch.
-    """
-
-    def shrink(pixels: np.ndarray) -> dict:
-        rgb = to_rgb(pixels)
-        if rgb.shape[0] * rgb.shape[1] > INPUT_SIDE**2:
-            rgb = np.rint(resize(rgb)).astype(np.uint8).transpose(1, 2, 0)
-        return {"rgb_width": rgb.shape[1], "rgb": rgb.tobytes()}
-
-    decoded = map_pictures(labelled_images, shrink, rgb_width=schemas.INT, rgb=schemas.BYTES).where("rgb IS NOT NULL")
-    return (
-        decoded.select("path", "image_hash", "split", "label", _class_index(LABELS).alias("truth"), "rgb_width", "rgb")
-        .repartition(task_count(decoded.sparkSession), "path")
-        .sortWithinPartitions(F.xxhash64("path"))
-    )
-
-
-def _tensors(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-    for width, rgb in zip(batch["rgb_width"].to_pylist(), batch["rgb"]):
-        yield to_tensor(np.frombuffer(rgb.as_buffer(), np.uint8).reshape(-1, width, 3))
-
-
-def tuned_for_an_epoch(examples: DataFrame, network: TileNetwork, settings: TuningSettings, epoch: int) -> TileNetwork:
-    """Run epoch number `epoch`, from 1, over the train split and all layers. The rate falls from epoch to epoch.
-
-    Each task runs Adam over its share, and Spark averages the tasks' weights by their number of examples
-    (iterative parameter mixing: McDonald, Hall and Mann, NAACL 2010).
-    """
-    shared = broadcast_model(examples.sparkSession, network)
-    rate = settings.learning_rate * (1 - (epoch - 1) / settings.epochs)
-
-    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, mean, square, seen = shared.value.flat(), 0, 0, 0
-        stream = (pair for batch in batches for pair in zip(_tensors(batch), batch["truth"].to_pylist()))
-        for step, minibatch in enumerate(batched(stream, settings.batch_size), start=1):
-            current = shared.value.with_flat(weights)
-            gradient = sum(current.loss_gradient(tensor, truth) for tensor, truth in minibatch) / len(minibatch)
-            mean = _MEAN_DECAY * mean + (1 - _MEAN_DECAY) * gradient
-            square = _SQUARE_DECAY * square + (1 - _SQUARE_DECAY) * gradient**2
-            direction = mean / (1 - _MEAN_DECAY**step) / (np.sqrt(square / (1 - _SQUARE_DECAY**step)) + 1e-8)
-            weights = weights - rate * (direction + settings.weight_decay * weights)
-            seen += len(minibatch)
-        if seen:
-            yield pa.record_batch({"weights": [weights.tolist()], "seen": [float(seen)]})
-
-    shares = examples.where("split = 'train'").mapInArrow(descend, "weights array<double>, seen double")
-    mean = Summarizer.mean(array_to_vector(F.col("weights")), F.col("seen"))
-    return network.with_flat(np.array(shares.select(vector_to_array(mean)).first()[0]))
-
-
-def network_outputs(examples: DataFrame, networks: Sequence[TileNetwork]) -> DataFrame:
-    """(model_version, split, label, logits) of each network on each of the `tuning_examples`."""
-    shared = [broadcast_model(examples.sparkSession, network) for network in networks]
-
-    def forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            outputs = [[network.value.logits(tensor).tolist() for network in shared] for tensor in _tensors(batch)]
-            for network, logits in zip(shared, zip(*outputs)):
-                rows = batch.select(["split", "label"]).append_column("logits", pa.array(logits))
-                yield rows.append_column("model_version", pa.repeat(network.value.version, len(batch)))
-
-    return examples.mapInArrow(forward, "split string, label string, logits array<double>, model_version string")

@@ -4,21 +4,20 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, replace
 from datetime import UTC, datetime
-from functools import partial
-from math import inf
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fretscope import schemas
-from fretscope.domain import FEATURE_COUNT, LABELS, SPLIT_FOLDERS
+from fretscope.domain import FEATURE_COUNT, LABELS, RAW_FOLDERS, SPLIT_FOLDERS
 from fretscope.functions.identity import assign_split
 from fretscope.functions.scores import is_finite_vector
 from fretscope.imaging.headers import with_header
 from fretscope.models.backbone import BACKBONES, DEFAULT_BACKBONE
-from fretscope.models.networks import LinearHead, TileNetwork
-from fretscope.models.registry import load_heads
-from fretscope.operators import datasets, files, runs, scoring, training
+from fretscope.models.networks import HeadOnBackbone, ImageModel, LinearHead, OnnxNetwork
+from fretscope.models.registry import load_deep_network, load_heads
+from fretscope.operators import datasets, files, runs, scoring, training, tuning
 from fretscope.plans.collection import select_for_curation
 from fretscope.plans.datasets import write_split_lists
 from fretscope.scratch import checkpoint
@@ -29,6 +28,9 @@ from fretscope.sources.tables import small_table
 
 DEFAULT_WEIGHT_DECAY = 0.01
 
+# The input_kind of a head whose backbone is the saved network of the same version.
+ON_SAVED_NETWORK = "network"
+
 
 class Experiment:
     """A folder with saved models, in the form of `schemas.MODEL_WEIGHTS`, and the log of the runs that made them."""
@@ -37,12 +39,23 @@ class Experiment:
         self.spark = spark
         self.path = path
         self.models = Table(spark, f"{path}/models", schemas.MODEL_WEIGHTS)
+        self.networks = Table(spark, f"{path}/networks", schemas.NETWORKS)
         self.runs = Table(spark, f"{path}/runs", schemas.RUN_LOG)
 
-    def save_model(self, version: str, make: Callable[[], LinearHead | TileNetwork]) -> DataFrame:
+    def save_model(self, version: str, make: Callable[[], LinearHead]) -> DataFrame:
         """The stored weights of `version`. The model is only made and saved if that version doesn't exist yet."""
         return self.models.append(lambda: small_table(self.spark, [make().as_row()], schemas.MODEL_WEIGHTS), version)
 
+    def save_tuned(self, network: OnnxNetwork, head: LinearHead) -> None:
+        """Save a whole network and its new last layer under the version of the latter."""
+        row = {"model_version": head.version, "onnx_bytes": network.graph}
+        self.networks.append(small_table(self.spark, [row], schemas.NETWORKS), head.version)
+        self.save_model(head.version, lambda: replace(head, input_kind=ON_SAVED_NETWORK))
+
+    def load_tuned(self, version: str) -> HeadOnBackbone:
+        (head,) = load_heads(self.models.read(), [version], ON_SAVED_NETWORK)
+        return HeadOnBackbone(version, load_deep_network(self.networks.read(), version), head)
+
     def log(self, token: str, make: Callable[[], list[dict]]) -> DataFrame:
         """Append run records, unless they were logged under this token before."""
         return self.runs.append(lambda: small_table(self.spark, make(), schemas.RUN_LOG).coalesce(1), token)
@@ -76,6 +89,11 @@ def usable_vectors(features: DataFrame) -> DataFrame:
     return features.where(is_finite_vector("features", FEATURE_COUNT))
 
 
+def _without_model(vectors: DataFrame, version: str) -> DataFrame:
+    no_outputs = {"model_version": F.lit(version), "logits": F.lit(None).cast(schemas.DOUBLES)}
+    return vectors.drop("features").withColumns(no_outputs)
+
+
 def train_head(
     vectors: DataFrame,
     experiment: Experiment,
@@ -84,14 +102,15 @@ def train_head(
     run_id: str | None = None,
     identity: str = "image_id",
     input_kind: str = "features",
+    notes: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """Learn a last layer from the train split of (identity, split, label, features), and score all the rows.
 
-    If a class has no training row there is no model, and the scores are null.
+    If a class has no training row there is no model, and the scores are null. `notes` are logged as settings.
     """
     run_id, started_at = run_id or new_run_id("head"), datetime.now(UTC)
     data = training.describe(vectors, classes, identity)
-    settings = {"classes": ",".join(classes), "input_kind": input_kind, "weight_decay": weight_decay}
+    settings = {"classes": ",".join(classes), "input_kind": input_kind, "weight_decay": weight_decay, **(notes or {})}
 
     def fit() -> LinearHead:
         head = training.fit_head(data, run_id, weight_decay, standardize=True, tolerance=1e-4)
@@ -100,8 +119,7 @@ def train_head(
     if data.has_every_class:
         outputs = scoring.head_logits(vectors, load_heads(experiment.save_model(run_id, fit), [run_id], input_kind))
     else:
-        no_model = {"model_version": F.lit(run_id), "logits": F.lit(None).cast(schemas.DOUBLES)}
-        outputs = vectors.drop("features").withColumns(no_model)
+        outputs = _without_model(vectors, run_id)
 
     def records() -> list[dict]:
         metrics = training.held_out_metrics(outputs, classes).get(run_id, {})
@@ -161,12 +179,14 @@ def retrain(source: FileSource, experiment: Experiment, run_id: str, backbone: s
     """
     spark, folder = experiment.spark, f"{experiment.path}/stages/{run_id}"
     kept = select_for_curation(spark, source, folder, run_id).where("outcome = 'kept'")
-    lines = kept.select("path", "label", "image_hash", assign_split("image_hash").alias("split"))
+    kept = kept.withColumn("split", assign_split("image_hash"))
+    lines = kept.select("path", "label", "image_hash", "split")
     version = datasets.fingerprints(lines, ["image_hash", "label", "split"])
 
     def extract() -> DataFrame:
-        images = with_header(source.with_content(lines))
-        extracted = scoring.with_tensor_features(images, BACKBONES[backbone])
+        extracted = source.map_content(
+            kept, RAW_FOLDERS, lambda found: scoring.with_tensor_features(with_header(found), BACKBONES[backbone])
+        )
         return extracted.select(*lines.columns, "decode_error", "features")
 
     *_, vectors = side_by_side(
@@ -178,40 +198,77 @@ def retrain(source: FileSource, experiment: Experiment, run_id: str, backbone: s
     return train_head(vectors, experiment, run_id=run_id, identity="image_hash", input_kind=backbone)
 
 
+def retrain_with_concerts(
+    source: FileSource, annotated: DataFrame, deployed: ImageModel, experiment: Experiment, backbone: str = "any_light"
+) -> DataFrame:
+    """Train on the split folders plus the annotated concert pictures, and compare with the deployed model.
+
+    Returns the test pictures with their lighting and both models' scores. Their accuracy per label and lighting goes
+    to {experiment}/lighting_reports.
+    """
+    run_id = new_run_id("concerts")
+    concerts = training.labelled(annotated.where("setting = 'concert'"), LABELS)
+    added = files.probed(concerts.selectExpr("'annotated:' || picture_id AS path", "split", "label", "content"))
+    images = added.where("is_valid").withColumn("is_added", F.lit(True))
+    images = images.union(_split_images(source).select(*added.columns, F.lit(False)))
+
+    vectors = checkpoint(scoring.with_tensor_features(images, BACKBONES[backbone]))
+    notes = {"n_added": vectors.where("is_added AND split = 'train' AND features IS NOT NULL").count()}
+    after = train_head(vectors, experiment, run_id=run_id, identity="image_hash", input_kind=backbone, notes=notes)
+    before = scoring.classified(images.where("split = 'test'"), deployed).selectExpr(
+        "path", "label", "lighting", "electric AS electric_before", "predicted_class AS predicted_before"
+    )
+    compared = checkpoint(before.join(after.select("path", "electric", "predicted_class"), "path"))
+    report = compared.where("lighting IS NOT NULL").groupBy(F.lit(run_id).alias("run_id"), "label", "lighting").agg(
+        F.count("*").alias("n_images"),
+        F.expr("avg(int(predicted_before = label)) AS accuracy_before"),
+        F.expr("avg(int(predicted_class = label)) AS accuracy_after"),
+    )
+    Table(experiment.spark, f"{experiment.path}/lighting_reports").append(report, run_id)
+    return compared.drop("predicted_before")
+
+
 def fine_tune(
     source: FileSource,
-    pretrained: TileNetwork,
+    pretrained: tuning.TunableNetwork,
     experiment: Experiment,
-    settings: training.TuningSettings = training.TuningSettings(),
+    settings: tuning.TuningSettings = tuning.TuningSettings(),
 ) -> DataFrame:
-    """Tune all layers of a pretrained network on the train folders, and save the epoch with the least val loss.
+    """Give a pretrained network a new last layer, and tune that and its last convolution on the train folders.
 
-    Epoch 0 is the network as it came, so tuning that only does harm changes nothing. Each epoch is logged as a run,
-    and the logged runs are returned.
+    An epoch moves the convolution one step and fits the last layer to it; one more fit comes before the first. Each
+    epoch is saved for `Experiment.load_tuned`, judged and logged before the next begins. Returns every epoch's
+    decision on every valid file; `is_best` marks the last of the epochs with the most correct val files.
     """
-    if not isinstance(pretrained, TileNetwork):
-        raise TypeError(f"model {pretrained.version} has no layers to tune; train a new head for it instead")
-    run_id, started_at = new_run_id("tuned"), datetime.now(UTC)
-    examples = checkpoint(training.tuning_examples(_split_images(source)))
-    data = training.describe(examples, LABELS, "image_hash", "rgb")
-    epochs = [replace(pretrained, version=f"{run_id}-0")]
-    if data.has_every_class:
-        for epoch in range(1, settings.epochs + 1):
-            tuned = training.tuned_for_an_epoch(examples, epochs[-1], settings, epoch)
-            epochs.append(replace(tuned, version=f"{run_id}-{epoch}"))
-
-    metrics = training.held_out_metrics(training.network_outputs(examples, epochs), LABELS)
-    best = min(reversed(epochs), key=lambda network: metrics.get(network.version, {}).get("val_loss", inf))
-    experiment.save_model(best.version, lambda: best)
-    shared = asdict(settings) | {"pretrained": pretrained.version}
-    records = [
-        _record(
-            network.version,
-            started_at,
-            data.fingerprint,
-            shared | {"epoch": epoch, "is_best": network is best},
-            {"train_n": 0.0, "val_n": 0.0} | metrics.get(network.version, {}),
-        )
-        for epoch, network in enumerate(epochs)
-    ]
-    return experiment.log(run_id, lambda: records)
+    run_id, images = new_run_id("tuned"), _split_images(source)
+    described = asdict(settings) | {"pretrained": pretrained.network.version}
+
+    def forward(network: tuning.TunableNetwork, epoch: int) -> DataFrame:
+        is_probed = (F.col("split") == "train") & F.lit(epoch < settings.epochs)
+        others = scoring.with_tensor_features(images.where(~is_probed), network.network)
+        probed = tuning.with_features_and_changes(images.where(is_probed), network)
+        return checkpoint(probed.unionByName(others, allowMissingColumns=True))
+
+    def fit(vectors: DataFrame, epoch: int) -> LinearHead:
+        fresh = data._replace(rows=vectors)
+        return training.fit_head(fresh, f"{run_id}-{epoch}", settings.weight_decay, standardize=True, tolerance=1e-9)
+
+    network, vectors = pretrained, forward(pretrained, 0)
+    data = training.describe(vectors, LABELS, "image_hash")
+    head, scored, val_accuracy = fit(vectors, 0) if data.has_every_class else None, [], {}
+    for epoch in range(1, settings.epochs + 1):
+        version, started_at = f"{run_id}-{epoch}", datetime.now(UTC)
+        outputs = _without_model(vectors, version)
+        if head:
+            network = tuning.stepped(vectors, network, head, settings.step_size)
+            vectors = forward(network, epoch)
+            head = fit(vectors, epoch)
+            experiment.save_tuned(network.network, head)
+            outputs = scoring.head_logits(vectors, [head])
+        metrics = training.held_out_metrics(outputs, LABELS).get(version, {})
+        record = _record(version, started_at, data.fingerprint, described | {"epoch": epoch}, metrics)
+        experiment.log(version, partial(list, [record]))
+        val_accuracy[epoch] = metrics.get("val_accuracy", 0.0)
+        scored.append(outputs.select(F.lit(epoch).alias("epoch"), "model_version", "path", "split", "label", "logits"))
+    best = max(reversed(val_accuracy), key=val_accuracy.get)
+    return scoring.with_decision(reduce(DataFrame.union, scored)).withColumn("is_best", F.col("epoch") == best)

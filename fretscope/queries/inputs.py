@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fretscope.models.networks import ImageModel
-from fretscope.models.registry import load_network
+from fretscope.models.networks import ImageModel, OnnxNetwork
+from fretscope.models.registry import load_deep_network, load_network
 from fretscope.operators.shaping import spread
 from fretscope.plans.catalog import Catalog
 from fretscope.scratch import fresh_folder
@@ -11,12 +11,21 @@ from fretscope.sources.folders import PackedFiles
 from fretscope.sources.tables import read_table
 
 DEPLOYED_VERSION = "beta"
+PRETRAINED_VERSION = "deep18"
 
 
 def deployed_model(spark: SparkSession, data_dir: str) -> ImageModel:
     return load_network(read_table(spark, data_dir, "model_weights"), DEPLOYED_VERSION)
 
 
+def pretrained_network(spark: SparkSession, data_dir: str) -> OnnxNetwork:
+    return load_deep_network(read_table(spark, data_dir, "pretrained_networks"), PRETRAINED_VERSION)
+
+
+def annotated_pictures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "annotated_images"))
+
+
 def packed_files(spark: SparkSession, data_dir: str) -> PackedFiles:
     return PackedFiles(read_table(spark, data_dir, "image_files"))
 

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fretscope.domain import CLASSES
+from fretscope.operators.tuning import TunableNetwork
 from fretscope.plans import training
-from fretscope.queries.inputs import deployed_model, packed_files
+from fretscope.queries.inputs import annotated_pictures, deployed_model, packed_files, pretrained_network
 from fretscope.scratch import fresh_folder
 from fretscope.sources.tables import read_table
 
 SWEPT_WEIGHT_DECAYS = (0.001, 0.01, 0.1, 1.0)
+LAST_CONVOLUTION = "block8.conv2"
 
 _SIZES = ("bigint(metrics.train_n) AS n_train", "bigint(metrics.val_n) AS n_val")
 _IS_BEST = "boolean(settings.is_best) AS is_best"
@@ -57,8 +59,15 @@ def retrain_from_raw_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("path", "label", "image_hash", "split", "electric", "predicted_class")
 
 
+def retrain_with_concert_pictures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain with dark concert pictures added; each test picture's lighting and its score before and after."""
+    deployed, annotated = deployed_model(spark, data_dir), annotated_pictures(spark, data_dir)
+    return training.retrain_with_concerts(packed_files(spark, data_dir), annotated, deployed, _experiment(spark))
+
+
 def fine_tune_deep_network(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tune all layers of the deployed network on the train folders; its metrics after each epoch."""
-    logged = training.fine_tune(packed_files(spark, data_dir), deployed_model(spark, data_dir), _experiment(spark))
-    metrics = _metrics("train_loss", "train_accuracy", "val_loss", "val_accuracy", "test_accuracy")
-    return logged.selectExpr("int(settings.epoch) AS epoch", *_SIZES, *metrics, _IS_BEST)
+    """Tune the pretrained deep network on the train folders; its score for every split file after each epoch."""
+    tensors = read_table(spark, data_dir, "network_tensors")
+    pretrained = TunableNetwork.of(pretrained_network(spark, data_dir), tensors, LAST_CONVOLUTION)
+    scored = training.fine_tune(packed_files(spark, data_dir), pretrained, _experiment(spark))
+    return scored.select("epoch", "path", "split", "label", "electric", "predicted_class", "is_best")

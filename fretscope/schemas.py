@@ -80,6 +80,16 @@ IMAGE_FEATURES = struct(image_id=LONG, split=TEXT, label=TEXT, features=FLOATS)
 MODEL_WEIGHTS = struct(
     model_version=TEXT, input_kind=TEXT, conv_weight=FLOATS, conv_bias=FLOATS, fc_weight=FLOATS, fc_bias=FLOATS
 )
+NETWORKS = struct(model_version=TEXT, onnx_bytes=BYTES)
+NETWORK_TENSORS = struct(tensor_id=LONG, model_version=TEXT, tensor_name=TEXT, dims=T.ArrayType(INT), weights=FLOATS)
+ANNOTATED_IMAGES = struct(
+    picture_id=LONG,
+    setting=TEXT,
+    split=TEXT,
+    label=TEXT,
+    box=struct(x=INT, y=INT, width=INT, height=INT),
+    content=BYTES,
+)
 SPLIT_MANIFESTS = struct(dataset_version=TEXT, committed_at=INSTANT, image_url=TEXT, label=TEXT, split=TEXT)
 TRAINING_RUNS = struct(
     run_id=LONG,
@@ -113,4 +123,7 @@ TABLES = {
     "split_manifests": SPLIT_MANIFESTS,
     "training_runs": TRAINING_RUNS,
     "run_outputs": RUN_OUTPUTS,
+    "annotated_images": ANNOTATED_IMAGES,
+    "pretrained_networks": NETWORKS,
+    "network_tensors": NETWORK_TENSORS,
 }

@@ -3,7 +3,9 @@
 import json
 import math
 import uuid
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
+from io import StringIO
 
 import duckdb
 import pyarrow.parquet as pq
@@ -121,3 +123,10 @@ def final_plan(frame: DataFrame) -> str:
     """The physical plan as it ran."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def formatted_plan(frame: DataFrame) -> str:
+    """The physical plan with the columns of every step."""
+    with redirect_stdout(StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()

@@ -37,6 +37,14 @@ def png(samples: np.ndarray, depth: int = 8, palette=None, extra: bytes = b"", i
     )
 
 
+def two_tone_png(width: int, height: int) -> bytes:
+    """A black picture of any size whose lower right quarter is white; with a single line, its right half."""
+    dark, split = bytes(1 + width // 8), b"\0" + np.packbits(np.arange(width) >= width // 2).tobytes()
+    header = chunk(b"IHDR", struct.pack(">IIBBBBB", width, height, 1, 0, 0, 0, 0))
+    data = zlib.compress(dark * (height // 2) + split * (height - height // 2))
+    return b"\x89PNG\r\n\x1a\n" + header + chunk(b"IDAT", data) + chunk(b"IEND", b"")
+
+
 def read_png(content: bytes) -> np.ndarray:
     """The 8-bit pixels of a PNG that isn't interlaced, with palettes looked up."""
     chunks, at = {}, 8
@@ -135,10 +143,30 @@ def plain_electric_score(pixels: np.ndarray, weights: dict) -> float:
     return 1 / (1 + np.exp(acoustic - electric))
 
 
-def random_network(version: str = "test", dtype=np.float32) -> TileNetwork:
+def plain_deep_features(pixels: np.ndarray, tensors: dict[str, np.ndarray]) -> np.ndarray:
+    """The features of the stored residual network, layer by layer."""
+
+    def windows(planes: np.ndarray, size: int, stride: int) -> np.ndarray:
+        padded = np.pad(planes, [(0, 0), *[(size // 2, size // 2)] * 2])
+        return np.lib.stride_tricks.sliding_window_view(padded, (size, size), (1, 2))[:, ::stride, ::stride]
+
+    def convolved(planes: np.ndarray, name: str, stride: int = 1) -> np.ndarray:
+        filters, biases = tensors[f"{name}.weight"], tensors[f"{name}.bias"][:, None, None]
+        return np.tensordot(filters, windows(planes, filters.shape[-1], stride), ([1, 2, 3], [0, 3, 4])) + biases
+
+    planes = windows(np.maximum(0, convolved(plain_tensor(pixels), "stem", 2)), 3, 2).max(axis=(3, 4))
+    for block in range(1, 9):
+        halves = block in (3, 5, 7)
+        inner = np.maximum(0, convolved(planes, f"block{block}.conv1", 2 if halves else 1))
+        shortcut = convolved(planes, f"block{block}.skip", 2) if halves else planes
+        planes = np.maximum(0, shortcut + convolved(inner, f"block{block}.conv2"))
+    return planes.mean(axis=(1, 2))
+
+
+def random_network(version: str = "test") -> TileNetwork:
     generator = np.random.default_rng(7)
     shapes = {(16, 192): 0.03, (16,): 0.1, (2, 16): 1.0, (2,): 0.1}
-    return TileNetwork(version, *[generator.normal(0, spread, shape).astype(dtype) for shape, spread in shapes.items()])
+    return TileNetwork(version, *[generator.normal(0, spread, shape).astype("f4") for shape, spread in shapes.items()])
 
 
 def instrument(label: str, seed: int) -> bytes:

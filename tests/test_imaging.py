@@ -2,16 +2,18 @@
 
 import hashlib
 import struct
+import tracemalloc
 from importlib.util import find_spec
 from io import BytesIO
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fretscope import schemas
 from fretscope.imaging.headers import with_header
+from fretscope.imaging.jvm import encode_png
 from fretscope.imaging.pictures import map_pictures
-from fretscope.imaging.png import encode_png
 from fretscope.imaging.tensors import to_tensor
 from fretscope.operators import files, scoring
 from fretscope.queries import collection as collection_queries
@@ -28,9 +30,8 @@ def table(spark, contents: dict[str, bytes]):
 
 def decoded(spark, contents: dict[str, bytes]) -> dict:
     """Each file's pixels, or the reason why it has none."""
-    frame = map_pictures(
-        with_header(table(spark, contents)), lambda pixels: {"samples": pixels.tobytes()}, samples=schemas.BYTES
-    )
+    images = with_header(table(spark, contents))
+    frame = map_pictures(images, lambda batch: {"samples": map(np.ndarray.tobytes, batch)}, samples=schemas.BYTES)
     return {
         name: row["decode_error"] or np.frombuffer(row["samples"], np.uint8).reshape(row["height"], row["width"], -1)
         for name, row in keyed(frame, "path").items()
@@ -148,7 +149,7 @@ def test_damaged_pixels_give_a_reason_and_fail_no_job(spark):
     }
     others = {"bomb.png": claiming(60_000), "picture.webp": pictures.lossy_webp_header(4, 4)}
     webp_reason = "corrupt_pixels" if find_spec("PIL") else "no_decoder"
-    reasons = dict.fromkeys(contents, "corrupt_pixels") | {"bomb.png": "too_many_pixels", "picture.webp": webp_reason}
+    reasons = dict.fromkeys(contents, "corrupt_pixels") | {"bomb.png": "corrupt_pixels", "picture.webp": webp_reason}
     assert decoded(spark, contents | others) == reasons
 
 
@@ -170,10 +171,35 @@ def test_the_full_tensor_is_available_as_a_column(spark):
     assert np.allclose(np.reshape(tensor, (3, 224, 224)), plain_tensor(noise(9, 7)), atol=1e-4)
 
 
-@pytest.mark.parametrize("bands", [1, 2, 3, 4])
-def test_png_encoding_reads_back(bands):
-    pixels = noise(5, 4, bands).astype(np.uint8)
-    assert np.array_equal(read_png(encode_png(pixels, bands)), pixels)
+def test_png_encoding_reads_back(spark):
+    images = with_header(table(spark, {str(bands): png(noise(5, 4, bands)) for bands in range(1, 5)}))
+    encoded = images.withColumn("png", encode_png(*map(F.col, ("content", "image_format", "num_channels"))))
+    for bands, content in keyed(encoded, "num_channels", "png").items():
+        assert np.array_equal(read_png(content), noise(5, 4, bands))
+
+
+def test_shrinking_while_decoding_changes_no_tensor(spark):
+    samples = {f"{shape}": noise(*shape) for shape in [(700, 230, 4), (3, 1500, 3), (460, 9, 2)]}
+    contents = {name: png(pixels) for name, pixels in samples.items()} | {"jpeg": jpeg(noise(2, 60, 1))}
+    samples["jpeg"] = noise(2, 60, 1).repeat(8, axis=0).repeat(8, axis=1)
+    for name, tensor in keyed(scoring.with_tensor(with_header(table(spark, contents))), "path", "tensor").items():
+        assert np.allclose(np.reshape(tensor, (3, 224, 224)), plain_tensor(samples[name]), atol=1e-4)
+
+
+def test_pictures_of_extreme_sizes_are_decoded_in_strips(spark):
+    contents = {"square": pictures.two_tone_png(13_400, 13_400), "line": pictures.two_tone_png(2_000_000, 1)}
+    tensors = keyed(scoring.with_tensor(with_header(table(spark, contents))), "path", "tensor")
+    step = np.repeat([0, 0.125, 0.875, 1], [111, 1, 1, 111])
+    for name, whiteness in (("square", np.outer(step, step)), ("line", np.tile(step, (224, 1)))):
+        assert np.allclose(tensors[name], plain_tensor(255 * whiteness[:, :, None]).ravel(), atol=1e-3)
+
+
+def test_resizing_a_long_line_takes_little_memory():
+    tracemalloc.start()
+    to_tensor(np.zeros((1, 200_000, 3), np.uint8))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 20_000_000
 
 
 def test_probe_of_the_stored_files(spark, data_dir):

@@ -1,19 +1,25 @@
+import re
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from fretscope import schemas
-from fretscope.domain import CLASSES, LABELS, SPLITS
+from fretscope.domain import CLASSES, LABELS, RAW_FOLDERS, SPLIT_FOLDERS, SPLITS
 from fretscope.imaging.headers import with_header
 from fretscope.models.registry import load_network
+from fretscope.operators import shaping, tuning
 from fretscope.operators import training as fitting
 from fretscope.operators.scoring import classified
 from fretscope.plans import training
+from fretscope.queries import inputs
 from fretscope.queries import training as queries
+from fretscope.scratch import checkpoint
 from fretscope.sources.folders import PackedFiles
 from fretscope.sources.store import Table
-from fretscope.sources.tables import small_table
-from tests.helpers import keyed, record, rows_of, stored_rows
-from tests.pictures import file_row, instrument, noise, plain_tensor, random_network
+from fretscope.sources.tables import read_table, small_table
+from tests.helpers import formatted_plan, keyed, record, rows_of, stored_rows
+from tests.pictures import file_row, instrument
 
 
 def held_out_accuracy(rows: list[dict], classes=LABELS) -> float:
@@ -128,31 +134,56 @@ def test_retraining_resumes_after_its_last_finished_stage(spark, tmp_path, monke
     assert keyed(deployed, "path", "electric") == {row["path"]: row["electric"] for row in scored}
 
 
-def test_the_gradient_matches_finite_differences():
-    network, tensor = random_network(dtype=np.float64), plain_tensor(noise(9, 9))
-    direction = np.random.default_rng(1).normal(size=network.flat().shape)
-    losses = []
-    for step in (-1e-8, 1e-8):
-        logits = network.with_flat(network.flat() + step * direction).logits(tensor)
-        losses.append(np.logaddexp(*logits) - logits[1])
-    assert network.loss_gradient(tensor, 1) @ direction == pytest.approx((losses[1] - losses[0]) / 2e-8, rel=1e-4)
+def test_retraining_shuffles_no_image_bytes(spark, data_dir, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(shaping, "_SPLIT_BYTES", 0)
+    source = inputs.packed_files(spark, data_dir)
+    paths = source.files.select("path")
+    digested = source.map_content(paths, RAW_FOLDERS, lambda rows: rows.selectExpr("path", "md5(content) AS digest"))
+    assert "StringStartsWith(path,raw/)" in (plan := formatted_plan(digested))
+    assert not re.search(r"Exchange\nInput \[\d+\]: \[[^\n]*\bcontent#", plan) and "Exchange" in plan
 
 
-@pytest.fixture(scope="module")
-def tuned_epochs(spark, data_root) -> dict:
-    return keyed(queries.fine_tune_deep_network(spark, f"{data_root}/sf0.1"), "epoch")
+def test_concert_pictures_mend_the_weakness_in_the_dark(spark, data_root):
+    compared = queries.retrain_with_concert_pictures(spark, f"{data_root}/sf0.1")
+    rows = [row | {"split": "test"} for row in rows_of(compared)]
+    lit, dark = ([row for row in rows if row["lighting"] == lighting] for lighting in ("lit", "dark"))
+    assert held_out_accuracy(lit) >= 0.78
+    assert held_out_accuracy(dark, ["electric"]) >= 0.7 and held_out_accuracy(dark, ["acoustic"]) >= 0.35
+    before = [row | {"predicted_class": LABELS[row["electric_before"] > 0.5]} for row in dark]
+    assert held_out_accuracy(dark) > held_out_accuracy(before)
 
 
-def test_fine_tuning_improves_the_deployed_network(tuned_epochs):
-    (best,) = [row for row in tuned_epochs.values() if row["is_best"]]
-    assert best["val_loss"] == min(row["val_loss"] for row in tuned_epochs.values()) < tuned_epochs[0]["val_loss"]
-    assert best["test_accuracy"] > tuned_epochs[0]["test_accuracy"]
+@pytest.fixture(scope="module")
+def pretrained(spark, data_dir) -> tuning.TunableNetwork:
+    tensors = read_table(spark, data_dir, "network_tensors")
+    return tuning.TunableNetwork.of(inputs.pretrained_network(spark, data_dir), tensors, queries.LAST_CONVOLUTION)
 
 
-@pytest.mark.xfail(reason="the deployed network of 16 filters levels off at about 0.79 on these test folders")
-def test_fine_tuning_reaches_the_accuracy_of_a_new_head(tuned_epochs):
-    (best,) = [row for row in tuned_epochs.values() if row["is_best"]]
-    assert best["test_accuracy"] >= 0.82
+def test_fine_tuning_saves_each_epoch_and_does_not_depend_on_the_tasks(spark, data_root, tmp_path, pretrained):
+    files = inputs.packed_files(spark, f"{data_root}/sf0.001").select(SPLIT_FOLDERS)
+    experiment, settings = training.Experiment(spark, str(tmp_path)), tuning.TuningSettings(epochs=2)
+    first, second = (
+        rows_of(training.fine_tune(PackedFiles(rows), pretrained, experiment, settings).orderBy("epoch", "path"))
+        for rows in (files, checkpoint(files.repartition(11)))
+    )
+    assert [row["electric"] for row in first] == pytest.approx([row["electric"] for row in second], abs=1e-3)
+
+    best = [row for row in first if row["is_best"]]
+    reloaded = experiment.load_tuned(best[0]["model_version"])
+    assert reloaded.backbone.graph != pretrained.network.graph and experiment.runs.read().count() == 4
+    rescored = keyed(classified(with_header(files).where("is_valid"), reloaded), "path", "electric")
+    assert rescored == pytest.approx({row["path"]: row["electric"] for row in best}, abs=1.1e-4)
+
+
+def test_fine_tuning_lowers_the_loss_and_reaches_the_accuracy_of_a_new_head(spark, data_root):
+    rows = rows_of(queries.fine_tune_deep_network(spark, f"{data_root}/sf0.1").where("electric IS NOT NULL"))
+    losses, n_right = Counter(), Counter()
+    for row in rows:
+        losses[row["epoch"]] += (row["split"] == "train") * (row["electric"] - (row["label"] == "electric")) ** 2
+        n_right[row["epoch"]] += row["split"] == "val" and row["predicted_class"] == row["label"]
+    assert sorted(losses, key=losses.get) == [5, 4, 3, 2, 1]
+    assert {row["epoch"] for row in rows if row["is_best"]} == {max(range(5, 0, -1), key=n_right.get)}
+    assert held_out_accuracy([row for row in rows if row["is_best"]]) >= 0.82
 
 
 def test_past_runs_are_logged_once_and_flagged(spark, tmp_path):
