@@ -1,16 +1,20 @@
 """Classifying submissions and folders. The model is an argument, so a missing one fails before any output."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fretscope.models.networks import ImageModel
+from fretscope.domain import CATCH_CLASS, CLASSES, LABELS
+from fretscope.imaging.headers import with_header
+from fretscope.models.networks import ImageModel, OnnxNetwork
 from fretscope.operators import files, scoring, submissions
-from fretscope.operators.joins import not_in
+from fretscope.operators.joins import MAX_BROADCAST_KEYS, broadcast_if_small, not_in
 from fretscope.operators.logs import Sender
 from fretscope.plans.logs import ship_events
 from fretscope.scratch import checkpoint
+from fretscope.session import side_by_side
 from fretscope.sources.folders import FolderTree
 from fretscope.sources.logs import Sink
 from fretscope.sources.store import Table
@@ -18,32 +22,97 @@ from fretscope.sources.store import Table
 logger = logging.getLogger(__name__)
 
 # A file counts as scored if the same model has seen this path with this size and time.
-_FILE_KEY = ["path", "length", "modified_at", "model_version"]
+_FILE_KEY = [*files.FILE_VERSION, "model_version"]
 
 
 def classify_submissions(
-    submitted: DataFrame, model: ImageModel, output: str, sender: Sender, sink: Sink | None = None
+    submitted: DataFrame,
+    model: ImageModel,
+    output: str,
+    sender: Sender,
+    sink: Sink | None = None,
+    classes: Sequence[str] = LABELS,
 ) -> DataFrame:
-    """Store a prediction per submission, quarantine unusable inputs, and log an event for each scored image.
+    """Store a prediction per submission, quarantine unusable inputs, and log an event for each instrument.
 
-    Predictions are committed first, so trouble with the logs can't lose them. Returns the stored predictions.
+    Predictions are committed first, so trouble with the logs can't lose them. A rerun scores only what this model
+    hasn't scored and ships only what hasn't been delivered. Returns the stored predictions.
     """
     spark = submitted.sparkSession
     table = Table(spark, f"{output}/predictions")
-    is_first_run = not table.exists()
-    fresh = submissions.predictions(submitted, model).dropDuplicates(["submission_id"])
-    predicted = table.append_new(fresh, ["submission_id", "model_version"])
-    if not is_first_run:
-        of_this_model = table.read().where(F.col("model_version") == model.version)
-        predicted = of_this_model.join(submitted.select("submission_id").distinct(), "submission_id", "left_semi")
+
+    def stored() -> DataFrame:
+        return table.read().where(F.col("model_version") == model.version)
+
+    def store_predictions(rows: DataFrame) -> DataFrame:
+        return table.append(submissions.predictions(rows, model, classes).dropDuplicates(["submission_id"]))
+
+    if table.exists():
+        ids = submitted.select("submission_id").distinct()
+        new_ids = broadcast_if_small(not_in(ids, stored(), ["submission_id"]), MAX_BROADCAST_KEYS)
+        store_predictions(submitted.join(new_ids, "submission_id", "left_semi"))
+        predicted = stored().join(ids, "submission_id", "left_semi")
+    else:
+        predicted = store_predictions(submitted)
 
     quarantine = Table(spark, f"{output}/quarantine")
-    quarantine.append_new(submissions.rejections(predicted), ["submission_id", "input_method"])
+    side_by_side(
+        spark,
+        lambda: quarantine.append_new(submissions.rejections(predicted), ["submission_id", "input_method"]),
+        lambda: _ship_new_events(submissions.valid_events(predicted), sender, output, sink),
+    )
+    return predicted
+
+
+def _ship_new_events(events: DataFrame, sender: Sender, output: str, sink: Sink | None) -> None:
+    delivered = Table(events.sparkSession, f"{output}/delivered")
     try:
-        ship_events(submissions.valid_events(predicted), sender, output, sink)
+        pending = not_in(events, delivered.read(), ["event_id"]) if delivered.exists() else events
+        failed = ship_events(pending, sender, output, sink)
+        delivered.append(pending.select("event_id").join(failed, "event_id", "left_anti"))
     except Exception:
         logger.exception("the predictions in %s are stored, but their events could not be logged", output)
-    return predicted
+
+
+def classify_with_catch_class(
+    submitted: DataFrame,
+    annotated: DataFrame,
+    model: ImageModel,
+    output: str,
+    sender: Sender,
+    classes: Sequence[str] = CLASSES,
+) -> DataFrame:
+    """Score submissions and annotated pictures with a model that can also say 'neither'.
+
+    Submissions are handled as by `classify_submissions`. Unusable pictures go to {output}/annotated_quarantine, and
+    all that the catch class takes is listed in {output}/caught. Returns the decisions on all valid pictures.
+    """
+    spark, decision = submitted.sparkSession, [*classes, "predicted_class", "confidence"]
+    predicted = classify_submissions(submitted, model, output, sender, classes=classes).where("outcome = 'accepted'")
+    pictures = checkpoint(scoring.classified(with_header(annotated.select("picture_id", "content")), model, classes))
+    _quarantine(pictures, ["picture_id"], Table(spark, f"{output}/annotated_quarantine"))
+    decisions = predicted.selectExpr("'submission' AS origin", "submission_id AS item_id", *decision).union(
+        pictures.where("is_valid").selectExpr("'annotated'", "picture_id", *decision)
+    )
+    caught = decisions.where(F.col("predicted_class") == CATCH_CLASS).withColumn("model_version", F.lit(model.version))
+    Table(spark, f"{output}/caught").append_new(caught, ["origin", "item_id", "model_version"])
+    return decisions
+
+
+def extract_features(image_files: DataFrame, network: OnnxNetwork, output: str) -> DataFrame:
+    """Make {output}/features the frozen network's vectors of the valid images, and quarantine the files without one."""
+    spark = image_files.sparkSession
+    results = checkpoint(scoring.with_tensor_features(files.probed(files.with_layout(image_files)), network))
+    _quarantine(results, ["path", "image_hash"], Table(spark, f"{output}/quarantine"))
+    vectors = results.where("is_valid").select("path", "image_hash", "split", "label", "features")
+    return Table(spark, f"{output}/features").replace(vectors.withColumn("model_version", F.lit(network.version)))
+
+
+def _quarantine(results: DataFrame, keys: list[str], quarantine: Table) -> None:
+    """Store why each image that is invalid or doesn't decode has no result, and log how many those are."""
+    reasons = results.selectExpr(*keys, "coalesce(defect, decode_error) AS reason").where("reason IS NOT NULL")
+    counts = quarantine.append_new(reasons, keys).groupBy("reason").count()
+    logger.info("newly in %s: %s", quarantine.path, dict(counts.collect()))
 
 
 def classify_folder(tree: FolderTree, model: ImageModel, output: str, folder: str = "") -> DataFrame:
@@ -59,7 +128,6 @@ def classify_folder(tree: FolderTree, model: ImageModel, output: str, folder: st
     pending = present if is_first_run else not_in(present, scores.read(), _FILE_KEY)
     results = checkpoint(scoring.classified(files.probed(tree.with_content(pending)), model))
 
-    reasons = results.selectExpr("path", "image_hash", "coalesce(defect, decode_error) AS reason")
-    quarantine.append_new(reasons.where("reason IS NOT NULL"), ["path", "image_hash"])
+    _quarantine(results, ["path", "image_hash"], quarantine)
     added = scores.append(results.where("is_valid").select(*_FILE_KEY, "image_hash", *scoring.DECISION))
     return added if is_first_run else scores.read().join(present, _FILE_KEY, "left_semi")

@@ -7,12 +7,12 @@ from fretscope.domain import CURATED_FOLDERS
 from fretscope.functions.scores import latency_ms
 from fretscope.imaging.headers import HEADER_FIELDS, with_header
 from fretscope.models.registry import load_heads
-from fretscope.operators import files, scoring, submissions
+from fretscope.operators import detection, files, scoring, submissions
 from fretscope.operators.logs import Sender
 from fretscope.operators.scoring import DECISION
 from fretscope.operators.shaping import spread
 from fretscope.plans import classification
-from fretscope.queries.inputs import deployed_model, packed_files
+from fretscope.queries.inputs import annotated_pictures, deployed_model, packed_files, pretrained_network
 from fretscope.scratch import fresh_folder
 from fretscope.sources.tables import read_table
 
@@ -53,12 +53,27 @@ def classify_image_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     return classification.classify_folder(tree, model, folder).select("path", "image_hash", *DECISION)
 
 
+def classify_with_catch_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deep network's three scores for every valid submitted or annotated picture; 'not_guitar' means neither."""
+    model, submitted = pretrained_network(spark, data_dir), spread(read_table(spark, data_dir, "submissions"))
+    annotated, output = annotated_pictures(spark, data_dir), fresh_folder(spark, "predictions")
+    return classification.classify_with_catch_class(submitted, annotated, model, output, Sender("PROD"))
+
+
+def extract_image_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frozen deep network's feature vector of every valid image file, to train new last layers on."""
+    network, images = pretrained_network(spark, data_dir), spread(read_table(spark, data_dir, "image_files"))
+    return classification.extract_features(images, network, fresh_folder(spark, "features")).drop("model_version")
+
+
 def detect_then_classify(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two-stage scoring of every valid image: the box around its subject, and the decision on that crop."""
-    detected = scoring.detected_and_classified(_valid_images(spark, data_dir), deployed_model(spark, data_dir))
+    """Two-stage scoring of every valid image: whether and where it shows an instrument, and the decision on that."""
+    model, curated = deployed_model(spark, data_dir), packed_files(spark, data_dir).read_files(*CURATED_FOLDERS)
+    gate = detection.fit_gate(curated, annotated_pictures(spark, data_dir), pretrained_network(spark, data_dir))
+    detected = detection.detected_and_classified(_valid_images(spark, data_dir), model, gate)
     outcome = "if(decode_error IS NOT NULL, 'undecoded', if(box IS NULL, 'rejected', 'classified'))"
-    box = [f"box.{name} AS box_{name}" for name in ("left", "top", "right", "bottom", "score")]
-    return detected.selectExpr("path", f"{outcome} AS outcome", "width", "height", *box, *DECISION)
+    box = [f"box.{name} AS box_{name}" for name in ("left", "top", "right", "bottom")]
+    return detected.selectExpr("path", f"{outcome} AS outcome", "instrument_score", "width", "height", *box, *DECISION)
 
 
 def accuracy_by_lighting(spark: SparkSession, data_dir: str) -> DataFrame:

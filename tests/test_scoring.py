@@ -3,19 +3,21 @@
 import hashlib
 import json
 import math
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
 
 from fretscope import schemas
-from fretscope.domain import CURATED_FOLDERS, MAX_UPLOAD_BYTES
+from fretscope.domain import CLASSES, CURATED_FOLDERS, MAX_UPLOAD_BYTES
 from fretscope.imaging.headers import with_header
 from fretscope.models import networks
 from fretscope.models.registry import MissingModelError, load_heads, load_network, load_onnx
-from fretscope.operators import scoring, submissions
+from fretscope.operators import detection, scoring, submissions
 from fretscope.operators.logs import Sender, parsed
 from fretscope.plans import classification
+from fretscope.queries import inputs
 from fretscope.queries import scoring as queries
 from fretscope.queries.collection import probe_files
 from fretscope.sources.folders import PackedFiles
@@ -31,6 +33,7 @@ from tests.pictures import (
     instrument,
     jpeg,
     noise,
+    plain_deep_features,
     plain_electric_score,
     plain_tensor,
     png,
@@ -154,6 +157,40 @@ def test_a_failed_log_write_keeps_the_predictions(spark, tmp_path, mixed_submiss
     assert "could not be logged" in caplog.text
 
 
+def test_a_rerun_scores_and_ships_only_what_is_new_or_undelivered(spark, tmp_path, monkeypatch):
+    everything = submitted(spark, *[upload(png(noise(3, 3, seed=seed))) for seed in range(10)])
+    model, offered = random_network(), []
+
+    def noting_predictions(rows, *arguments):
+        offered.append(rows.count())
+        return predictions(rows, *arguments)
+
+    predictions = submissions.predictions
+    monkeypatch.setattr(submissions, "predictions", noting_predictions)
+
+    def refuse(parcel: bytes) -> None:
+        raise ConnectionError
+
+    for rows, sink in ((everything.where("submission_id < 3"), refuse), (everything.where("submission_id < 9"), None)):
+        classification.classify_submissions(rows, model, str(tmp_path), Sender("PROD"), sink)
+    assert classification.classify_submissions(everything, model, str(tmp_path), Sender("PROD")).count() == 10
+    assert offered == [3, 6, 1]
+    assert len(keyed(parsed(read_json_lines(spark, f"{tmp_path}/logs")), "event_id")) == 10
+
+
+def test_a_model_with_other_classes_fails_before_any_output(spark, data_dir, tmp_path, mixed_submissions):
+    three_classes = inputs.pretrained_network(spark, data_dir)
+    with pytest.raises(ValueError, match="3 outputs"):
+        classification.classify_submissions(mixed_submissions, three_classes, str(tmp_path), Sender("PROD"))
+    assert not list(tmp_path.iterdir())
+
+
+def test_only_repeated_camera_frames_are_shuffled(spark, as_on_a_cluster):
+    frames = submitted(spark, *[{"camera_bytes": PICTURE}] * 3, {"camera_bytes": PICTURE, "submission_id": 0})
+    assert sorted(keyed(submissions.camera_frames(frames), "submission_id")) == [0, 1, 2]
+    assert not re.search(r"hashpartitioning\([^)]*content", final_plan(submissions.camera_frames(frames)))
+
+
 def test_a_folder_is_scored_once_and_changes_are_picked_up(spark, tmp_path):
     rows = [
         file_row("a/.one", PICTURE),
@@ -232,7 +269,8 @@ def test_the_detector_boxes_a_subject_and_rejects_pictures_without_one(spark):
         "static": png(noise(60, 60)),
     }
     model = random_network()
-    found = keyed(scoring.detected_and_classified(images(spark, contents), model, margin=0), "path", "box", "electric")
+    detected = detection.detected_and_classified(images(spark, contents), model, margin=0)
+    found = keyed(detected, "path", "box", "electric")
     assert found["blank"] == found["static"] == (None, None)
     box, electric = found["subject"]
     assert [box[side] for side in ("left", "top", "right", "bottom")] == pytest.approx([6, 8, 14, 20], abs=1)
@@ -296,3 +334,65 @@ def test_scores_and_frames_of_the_stored_submissions(spark, data_dir, deployed_w
             assert row["electric"] == pytest.approx(plain_electric_score(read_png(content), deployed_weights), abs=1e-4)
         if is_whole_png(submission["camera_bytes"]):
             assert np.array_equal(read_png(frames[submission["submission_id"]]), read_png(content))
+
+
+@pytest.fixture(scope="module")
+def deep_tensors(data_dir) -> dict:
+    rows = stored_rows(data_dir, "network_tensors")
+    return {row["tensor_name"]: np.reshape(row["weights"], row["dims"]) for row in rows}
+
+
+def test_deep_features_of_the_stored_files(spark, data_dir, deep_tensors):
+    extracted = keyed(queries.extract_image_features(spark, data_dir), "path")
+    assert set(extracted) == set(keyed(probe_files(spark, data_dir).where("is_valid"), "path"))
+    vectors = {(row["image_hash"], tuple(row["features"] or ())) for row in extracted.values()}
+    assert len(vectors) == len(dict(vectors))
+    for file in [file for file in stored_rows(data_dir, "image_files") if is_whole_png(file["content"])][:4]:
+        expected = plain_deep_features(read_png(file["content"]), deep_tensors)
+        assert extracted[file["path"]]["features"] == pytest.approx(expected, abs=1e-4)
+
+
+def test_the_catch_class_lists_its_pictures_and_logs_no_event_for_them(spark, data_dir, tmp_path, deep_tensors):
+    whole = [row for row in stored_rows(data_dir, "annotated_images") if is_whole_png(row["content"])]
+    chosen = [row for label in CLASSES for row in [row for row in whole if row["label"] == label][:3]]
+    annotated = small_table(spark, [*chosen, {"picture_id": -1, "content": b""}], schemas.ANNOTATED_IMAGES)
+    uploads = submitted(spark, *[upload(row["content"]) for row in chosen])
+    model = inputs.pretrained_network(spark, data_dir)
+    decisions = classification.classify_with_catch_class(uploads, annotated, model, str(tmp_path), Sender("PROD"))
+    scored = {(row["origin"], row["item_id"]): row for row in rows_of(decisions)}
+    assert len(scored) == 2 * len(chosen)
+    for number, picture in enumerate(chosen):
+        features = plain_deep_features(read_png(picture["content"]), deep_tensors)
+        odds = np.exp(deep_tensors["fc.weight"] @ features + deep_tensors["fc.bias"])
+        for key in (("submission", number), ("annotated", picture["picture_id"])):
+            assert [scored[key][name] for name in CLASSES] == pytest.approx(odds / odds.sum(), abs=1e-3)
+
+    caught = {key for key, row in scored.items() if row["predicted_class"] == "not_guitar"}
+    assert caught and caught == set(Table(spark, f"{tmp_path}/caught").read().select("origin", "item_id").collect())
+    logged = rows_of(parsed(read_json_lines(spark, f"{tmp_path}/logs")).select("all_class_probabilities.not_guitar"))
+    instruments = [row for key, row in scored.items() if key[0] == "submission" and key not in caught]
+    assert sorted(row["not_guitar"] for row in logged) == sorted(row["not_guitar"] for row in instruments)
+    quarantine = Table(spark, f"{tmp_path}/annotated_quarantine").read()
+    assert keyed(quarantine, "picture_id", "reason") == {-1: "unreadable_header"}
+
+
+def test_the_gate_rejects_plain_shapes_and_passes_the_curated_pictures(spark, data_root):
+    data_dir = f"{data_root}/sf0.1"
+    curated = inputs.packed_files(spark, data_dir).read_files(*CURATED_FOLDERS)
+    annotated = inputs.annotated_pictures(spark, data_dir)
+    gate = detection.fit_gate(curated, annotated, inputs.pretrained_network(spark, data_dir))
+
+    def passing_share(pictures) -> float:
+        judged = detection.detected_and_classified(pictures, random_network(), gate).where("decode_error IS NULL")
+        return judged.selectExpr("avg(int(box IS NOT NULL))").first()[0]
+
+    down, across = abs(np.indices((48, 48)) - 24)
+    forms = {"square": np.maximum(down, across) < 12, "disc": down**2 + across**2 < 200, "bar": across < 4}
+    shapes = {
+        f"{name} {colour}": png(np.where(form[:, :, None], colour, (200, 200, 200)))
+        for name, form in forms.items()
+        for colour in [(30, 60, 200), (200, 30, 30), (20, 20, 20), (30, 160, 60)]
+    }
+    assert passing_share(images(spark, shapes)) == 0
+    assert passing_share(with_header(curated)) >= 0.95
+    assert passing_share(with_header(annotated.where("split = 'test' AND label = 'not_guitar'"))) <= 0.4
