@@ -11,7 +11,7 @@ JSON_TIME_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "time
 
 _DATE = r"\A(?!0000)\d{4}-\d\d-\d\d"
 _CATALOG_TIME = _DATE + r"T\d\d:\d\d:\d\d(\.\d+)?"
-_EVENT_TIME = _DATE + r"[Tt ]\d\d:\d\d(:\d\d(\.\d+)?)?([Zz]|[+-]\d\d(:?\d\d)?)\z"
+_EVENT_TIME = _DATE + r"[Tt ]\d\d:\d\d(:\d\d([.,]\d+)?)?([Zz]|[+-]\d\d(:?\d\d)?)\z"
 _OFFSET = r"(Z|[+-]\d\d:\d\d)\z"
 
 
@@ -25,7 +25,7 @@ def catalog_instant(text: Column | str) -> Column:
 
 def event_instant(text: Column | str) -> Column:
     """The instant of an event's ISO time; null without Z or an offset, since the sender's zone is unknown."""
-    with_seconds = F.regexp_replace(F.upper(text), r"\A(.{16})(?!:)", "$1:00")
+    with_seconds = F.regexp_replace(F.replace(F.upper(text), F.lit(","), F.lit(".")), r"\A(.{16})(?!:)", "$1:00")
     return F.when(F.regexp_like(text, F.lit(_EVENT_TIME)), with_seconds.try_cast("timestamp"))
 
 

@@ -1,5 +1,6 @@
 """Events into log envelopes, and raw log lines back into validated events."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,6 @@ from fretscope.functions.rules import event_violations
 from fretscope.functions.times import JSON_TIME_OPTIONS, calendar_day, event_instant
 from fretscope.operators.ordering import first_per_key
 from fretscope.operators.shaping import with_fields
-from fretscope.session import prefer
 
 # What a message may leave out, besides its event_id, and what that then means.
 _DEFAULTS = {"num_channels": "3", "not_guitar": "0D"}
@@ -50,16 +50,16 @@ def parsed(lines: DataFrame) -> DataFrame:
     """Add the message's event fields with their defaults, sent_event_id, `violations` and is_valid to log lines.
 
     A typed from_json can't tell an absent field from null or 3 from "3", and ignores text after the object. So the
-    fields are read as variants, and the message as the first item of a list whose second item must be reached.
-    An event without id gets one that follows from its line, so loading the line again gives the same event.
+    fields are read as variants, and the message as the first item of a list whose second item must be reached. The
+    list and that item have a random name, which no message can forge. An event without id gets one that follows
+    from its line, so loading the line again gives the same event.
     """
-    prefer(lines.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true")
-    # The JVM never compiles a method above 8000 bytes, which these rules would be if fused into one.
-    prefer(lines.sparkSession, "spark.sql.codegen.hugeMethodLimit", "8000")
-    fields = ", ".join(f"{name} variant" for name in [*schemas.EVENT.names, "end_of_line"])
-    wrapped = F.concat(F.lit('{"items":['), "message", F.lit(',{"end_of_line":true}]}'))
-    tokens = with_fields(lines, F.from_json(wrapped, f"items array<struct<{fields}>>, broken string", _JSON_OPTIONS))
-    is_whole = "broken IS NULL AND size(items) = 2 AND get(items, 1).end_of_line IS NOT NULL"
+    secret = f"s{uuid.uuid4().hex}"
+    fields = ", ".join(f"{name} variant" for name in [*schemas.EVENT.names, secret])
+    wrapped = F.concat(F.lit(f'{{"{secret}":['), "message", F.lit(f',{{"{secret}":true}}]}}'))
+    wrapper = F.from_json(wrapped, f"{secret} array<struct<{fields}>>, broken string", _JSON_OPTIONS)
+    tokens = with_fields(lines, wrapper).withColumnRenamed(secret, "items")
+    is_whole = f"broken IS NULL AND size(items) = 2 AND get(items, 1).{secret} IS NOT NULL"
     sent = tokens.selectExpr(*lines.columns, f"if({is_whole}, get(items, 0), NULL) AS sent")
 
     values = [f"{_typed(f'sent.{field.name}', field)} AS {field.name}" for field in schemas.EVENT]

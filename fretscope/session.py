@@ -14,6 +14,12 @@ _SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every Column operation costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The default of 4096 rows per read batch could be 20 GB of full-size uploads.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    # The JVM never compiles a method above 8000 bytes, which the rules for log lines would be if fused into one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # In a log line's nested objects the last of two equal keys wins, as at its top level. Otherwise it is invalid.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -21,20 +27,14 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """A session for the jobs of this library. Without `master`, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("fretscope").config(map={**_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if is_local(spark):
-        prefer(spark, "spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))
+    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))
     return spark
 
 
-def prefer(spark: SparkSession, key: str, value: str) -> None:
-    """Set a SQL option, unless the session's owner has chosen a value."""
-    if spark.conf.get(key, None) is None:
-        spark.conf.set(key, value)
-
-
 @contextmanager
 def preferring(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
-    """Like `prefer`, but only for the duration. A streaming query keeps the options that it was started with."""
+    """For the duration, set the SQL options that the session's owner hasn't. A stream keeps those it started with."""
     unset = [key for key in options if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, options[key])

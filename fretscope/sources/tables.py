@@ -8,10 +8,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fretscope import schemas
-from fretscope.session import prefer
-
-# Spark's default of 4096 rows per read batch would be 20 GB of full-size uploads.
-_IMAGES_PER_READ_BATCH = 256
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,8 +17,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet file or folder, read with a declared schema."""
-    if any(field.dataType == schemas.BYTES for field in schema):
-        prefer(spark, "spark.sql.parquet.columnarReaderBatchSize", str(_IMAGES_PER_READ_BATCH))
     return spark.read.schema(schema).parquet(path)
 
 

@@ -31,6 +31,7 @@ def test_what_is_no_json_object(spark):
     whole = message(1)
     texts = [None, "", "null", "3", "[]", f"[{whole}]", "stopped", whole[:-1], whole[:150], whole + " x", whole + "}"]
     texts += [whole + whole, f"{whole},{whole}", whole + "]}", whole.replace('"', "'"), whole[:-1] + ",}"]
+    texts += [whole + ',{"end_of_line":1}]} any garbage', f'{whole}],"items":[{whole}']
     assert list(keyed(logs.parsed(lines(spark, *texts)), "log_id", "violations").values()) == [["message"]] * len(texts)
 
 
@@ -65,6 +66,8 @@ def test_each_field_rule(spark):
             [],
         ),
         (message(1, num_channels=9)[:-1] + ', "num_channels": 1, "note": {"a": 1, "a": 2}}', []),
+        (message(1, image_capture_timestamp="2025-03-03T10:00:00,5Z"), []),
+        (message(1).replace('{"acoustic"', '{"electric": 7, "acoustic"'), []),
         (message(1, without=("image_hash", "confidence_score")), ["confidence_score", "image_hash"]),
         ("{}", sorted(set(schemas.EVENT.names) - {"event_id", "num_channels"})),
     ]
