@@ -27,12 +27,19 @@ def typed(catalog: DataFrame) -> DataFrame:
     )
 
 
+def require_known(**values: str) -> None:
+    """Refuse a `source` or a `label` that the catalog doesn't know."""
+    for column, value in values.items():
+        known = {"source": SOURCES, "label": LABELS}[column]
+        if value not in known:
+            raise ValueError(f"the {column} must be one of {', '.join(known)}, not {value!r}")
+
+
 def filtered(catalog: DataFrame, source: str | None = None, label: str | None = None) -> DataFrame:
     """The records of a source and a label; None means any."""
-    for column, value, known in (("source", source, SOURCES), ("label", label, LABELS)):
+    for column, value in (("source", source), ("label", label)):
         if value is not None:
-            if value not in known:
-                raise ValueError(f"the {column} must be one of {', '.join(known)}, not {value!r}")
+            require_known(**{column: value})
             catalog = catalog.where(F.col(column) == value)
     return catalog
 
@@ -52,11 +59,23 @@ def page(
         position = F.expr("bigint(row_number() OVER (ORDER BY ingested_at DESC, id DESC))")
         numbered = rows.orderBy(*order).limit(end).withColumn("position", position)
     else:
-        numbered = number_in_order(rows, order, "position")
+        near, n_before = _days_around(rows, skipped, end)
+        numbered = number_in_order(near, order, "position", after=n_before)
     kept = numbered.where(F.col("position") > skipped)
     return kept if end is None else kept.where(F.col("position") <= end)
 
 
+def _days_around(rows: DataFrame, skipped: int, end: int | None) -> tuple[DataFrame, int]:
+    """The rows of just those days that a page touches, and the number of newer rows, from a count per day."""
+    if not skipped and end is None:
+        return rows, 0
+    day = F.coalesce(F.unix_date(calendar_day("ingested_at")), F.lit(-(2**31))).alias("day")
+    days = rows.groupBy(day).count().withColumn("before", F.expr("sum(count) OVER (ORDER BY day DESC) - count"))
+    touched = days.where(f"before + count > {skipped}").where("true" if end is None else f"before < {end}")
+    oldest, newest, n_before = touched.agg(F.min("day"), F.max("day"), F.min("before")).first()
+    return rows.where(day.between(oldest, newest)), n_before or 0
+
+
 def record_by_internal_id(catalog: DataFrame, internal_id: str) -> DataFrame:
     """One record or none; the filter reaches the Parquet scan."""
     return catalog.where(F.col("internal_id") == internal_id.lower())

@@ -115,9 +115,9 @@ def _decide(offers: DataFrame, is_held: Column, task_rows: int) -> DataFrame:
 
 def with_new_ids(outcomes: DataFrame, order: str, last_id: int) -> DataFrame:
     """Add `id`: consecutive after `last_id` in the given order for the inserted rows, else null."""
-    is_inserted = F.col("outcome") == "inserted"
-    numbered = number_in_order(outcomes, [is_inserted.desc(), order], "id", after=last_id)
-    return numbered.withColumn("id", F.when(is_inserted, F.col("id")))
+    outcomes = checkpoint(outcomes)
+    numbered = number_in_order(outcomes.where("outcome = 'inserted'"), [order], "id", after=last_id)
+    return numbered.unionByName(outcomes.where("outcome != 'inserted'"), allowMissingColumns=True)
 
 
 def as_catalog_rows(records: DataFrame) -> DataFrame:

@@ -101,21 +101,35 @@ def _judge(claims: DataFrame, winners: DataFrame) -> DataFrame:
 
 
 def _walk_by_component(claims: DataFrame, task_rows: int) -> Iterator[DataFrame]:
-    """Walk all chains side by side; those too large for one task go block by block, in order."""
+    """Walk all chains side by side; those too large for one task go block by block, in order.
+
+    A block is judged against the accepted keys that are still to come up, so the rows written stay linear.
+    """
     labelled = with_component(claims, task_rows)
     large = labelled.groupBy("component").count().where(F.col("count") > task_rows)
     yield checkpoint(_walk(skew_safe_join(labelled, large, ["component"], "left_anti").repartition("component")))
 
     waiting = skew_safe_join(labelled, large, ["component"], "left_semi")
     waiting, n_waiting = counted_checkpoint(number_in_order(waiting, ["seq"], "position"))
-    block_end = task_rows
-    while n_waiting:
-        block = checkpoint(_walk(waiting.where(F.col("position") <= block_end).repartition("component")))
-        later = _judge(waiting.where(F.col("position") > block_end), block.where("accepted"))
-        later, n_waiting = counted_checkpoint(later, F.col("accepted").isNull())
-        yield from (block, later)
-        waiting = later.where("accepted IS NULL").drop("accepted")
-        block_end += task_rows
+    if not n_waiting:
+        return
+    last_uses = _per_key(waiting, "position").groupBy("a", "b").agg(F.max("position").alias("position"))
+    last_uses = checkpoint(last_uses.orderBy("position"))
+    held = waiting.select(*_CLAIM).limit(0)
+    for start in range(0, n_waiting, task_rows):
+        in_block = F.col("position").between(start + 1, start + task_rows)
+        judged = checkpoint(_judge(waiting.where(in_block), held))
+        walked = checkpoint(_walk(judged.where("accepted IS NULL").repartition("component")))
+        yield from (judged, walked)
+        held = held.union(_per_key(walked.where("accepted"), "seq", "held_until"))
+        done_with = last_uses.where(in_block).selectExpr("a AS last_a", "b AS last_b")
+        held = checkpoint(held.join(done_with, F.expr("a <=> last_a AND b <=> last_b"), "left_anti"))
+
+
+def _per_key(claims: DataFrame, *columns: str) -> DataFrame:
+    """A row for each key of each claim, with null in place of the other one."""
+    keys = "inline(array(struct(a, bigint(NULL) AS b), struct(bigint(NULL) AS a, b)))"
+    return claims.selectExpr(*columns, keys).where("coalesce(a, b) IS NOT NULL")
 
 
 def _walk(claims: DataFrame) -> DataFrame:

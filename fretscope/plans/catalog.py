@@ -59,6 +59,7 @@ class Catalog:
         self.receipts = Table(spark, f"{path}/receipts", _RECEIPTS)
         self.invalid_records = Table(spark, f"{path}/invalid_records")
         self.unreadable_files = Table(spark, f"{path}/unreadable_files")
+        self.file_facts = Table(spark, f"{path}/file_facts", files.FILE_FACTS)
         self.deletions = Table(spark, f"{path}/deletions")
 
     def read(self, before: str = "") -> DataFrame:
@@ -68,11 +69,12 @@ class Catalog:
         return self.records.read(before)
 
     def last_id(self, before: str = "") -> int:
-        """The largest id that the catalog has ever held, so that the id of a deleted record isn't used again."""
-        ids = self.records.read_history(before).select("id")
-        if self.initial is not None:
-            ids = ids.union(self.initial.select("id"))
-        return ids.agg(F.expr("coalesce(max(id), 0)")).first()[0]
+        """The largest id ever issued. It is committed with every change, so that no id is used twice."""
+        commits = self.records.commits(before)
+        if commits and commits[-1].mark is not None:
+            return commits[-1].mark
+        ever_held = self.records.read_history(before) if commits else self.read(before)
+        return _largest_id(ever_held, 0)
 
     def insert_batch(self, offered: DataFrame, token: str = "") -> InsertReport:
         """Insert records in `seq` order, skipping those whose key is taken and quarantining the invalid ones."""
@@ -84,8 +86,8 @@ class Catalog:
             lambda: self.invalid_records.append(invalid, token),
         )
         outcomes = changes.with_new_ids(decided, "seq", last_id)
-        self._add(_accepted(offered, outcomes), token)
         counts = dict(outcomes.groupBy("outcome").count().collect())
+        self._add(_accepted(offered, outcomes), last_id + counts.get("inserted", 0), token)
         logger.info("batch insert into %s: %s", self.path, counts)
         return InsertReport(self.receipts.append(outcomes, token), **counts)
 
@@ -98,27 +100,37 @@ class Catalog:
         checks = checkpoint(changes.strict_checks(offered, self.read()))
         return checks.join(self._insert_checked(offered, checks.where("is_clear")), "seq", "left")
 
-    def add_files(self, raw_files: DataFrame, token: str = "") -> DataFrame:
-        """Catalog the raw files whose key is new and quarantine the unreadable ones. Returns each file's outcome."""
-        described = checkpoint(files.as_records(raw_files))
-        outcomes = changes.with_new_ids(files.ingest_outcomes(described, self.read(token)), "path", self.last_id(token))
-        unreadable = described.where("size(violations) > 0").select("path", "image_hash", "violations")
-        self.unreadable_files.append_new(unreadable, ["path", "image_hash"], token)
-        self._add(changes.as_catalog_rows(outcomes.where("id IS NOT NULL")), token)
+    def add_files(self, described_files: DataFrame, token: str = "") -> DataFrame:
+        """Catalog the files whose key is new and quarantine the unreadable ones. Returns each file's outcome.
+
+        The files are given as `files.FILE_FACTS` with their source and label.
+        """
+        records = files.as_records(described_files)
+        unreadable = records.where("size(violations) > 0").select("path", "image_hash", "violations")
+        last_id, _ = side_by_side(
+            self.spark,
+            lambda: self.last_id(token),
+            lambda: self.unreadable_files.append_new(unreadable, ["path", "image_hash"], token),
+        )
+        outcomes = changes.with_new_ids(files.ingest_outcomes(records, self.read(token)), "path", last_id)
+        counts = dict(outcomes.groupBy("outcome").count().collect())
+        self._add(changes.as_catalog_rows(outcomes.where("id IS NOT NULL")), last_id + counts.get("inserted", 0), token)
+        logger.info("files offered to %s: %s", self.path, counts)
         return outcomes
 
     def delete(self, requests: DataFrame) -> DataFrame:
         """Remove the records that requests (request_id, internal_id) name. Returns, and stores, what each one did."""
         catalog = self.read()
-        self.records.replace(changes.without_deleted(catalog, requests))
+        self.records.replace(changes.without_deleted(catalog, requests), mark=self.last_id())
         return self.deletions.append(changes.delete_outcomes(requests, catalog))
 
     def replay(self, offered: DataFrame, deletes: DataFrame) -> None:
         """Apply offered records and deletes (internal_id, after_seq) in their common order, as one change."""
-        catalog = self.read()
-        outcomes = changes.with_new_ids(changes.replay_outcomes(offered, deletes, catalog), "seq", self.last_id())
+        catalog, last_id = self.read(), self.last_id()
+        outcomes = changes.with_new_ids(changes.replay_outcomes(offered, deletes, catalog), "seq", last_id)
         staying = _accepted(offered, outcomes.where("held_until IS NULL"))
-        self.records.replace(changes.without_deleted(catalog, deletes).unionByName(staying))
+        rebuilt = changes.without_deleted(catalog, deletes).unionByName(staying)
+        self.records.replace(rebuilt, mark=_largest_id(outcomes, last_id))
         self.receipts.append(outcomes)
 
     def read_with_origin(self) -> DataFrame:
@@ -132,13 +144,18 @@ class Catalog:
         if not offenders.isEmpty():
             raise RefusedInsertError(offenders)
         decided = checks.withColumns({"outcome": F.lit("inserted"), "held_by_catalog": F.lit(False)})
-        outcomes = changes.with_new_ids(decided, "seq", self.last_id())
-        self._add(_accepted(offered, outcomes))
+        last_id = self.last_id()
+        outcomes = changes.with_new_ids(decided, "seq", last_id)
+        self._add(_accepted(offered, outcomes), _largest_id(outcomes, last_id))
         return self.receipts.append(outcomes).select("seq", "id")
 
-    def _add(self, rows: DataFrame, token: str = "") -> None:
+    def _add(self, rows: DataFrame, last_id: int, token: str = "") -> None:
         is_first = self.initial is not None and not self.records.exists()
-        self.records.append(self.initial.unionByName(rows) if is_first else rows, token)
+        self.records.append(self.initial.unionByName(rows) if is_first else rows, token, last_id)
+
+
+def _largest_id(rows: DataFrame, default: int) -> int:
+    return rows.agg(F.coalesce(F.max("id"), F.lit(default))).first()[0]
 
 
 def _accepted(offered: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -27,6 +27,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(hadoop_path) or [])
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under a path."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    return filesystem.getContentSummary(hadoop_path).getLength()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     filesystem, hadoop_path = _resolve(spark, source)
     if not filesystem.rename(hadoop_path, _resolve(spark, target)[1]):

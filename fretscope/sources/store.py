@@ -17,18 +17,21 @@ from pyspark.sql.types import StringType, StructType
 
 from fretscope.operators.joins import not_in
 from fretscope.scratch import checkpoint
-from fretscope.session import prefer
+from fretscope.session import preferring
 from fretscope.sources import filesystem
 from fretscope.sources.tables import small_table
 
 Rows = DataFrame | Callable[[], DataFrame]
 
+_UPSERTS_PER_SIZE_CHECK = 8
+
 
 class Commit(NamedTuple):
     path: str
     number: int
     kind: str
     token: str
+    mark: int | None = None
 
 
 def _live(commits: list[Commit]) -> list[Commit]:
@@ -41,7 +44,8 @@ class Table:
 
     A write may carry a token that names its unit of work, such as a stream's batch. If the token was committed
     before, nothing is written and the rows of that commit are returned. Rows may be given as a function, which is
-    then not called. With many partitions, `rebalance` writes few files for each and still splits a very full one.
+    then not called. A write may also carry a `mark`, a number that is committed with it and can be looked up without
+    reading any rows. With many partitions, `rebalance` writes few files for each and splits a very full one.
     """
 
     spark: SparkSession
@@ -57,10 +61,10 @@ class Table:
         found = []
         for marker in filesystem.matching(self.spark, f"{self.path}/commit=*/_SUCCESS"):
             folder = marker.removesuffix("/_SUCCESS")
-            number, kind, token, _attempt = folder.rpartition("commit=")[2].split(".")
+            number, kind, token, _attempt, *mark = folder.rpartition("commit=")[2].split(".")
             if before and token == before:
                 break
-            found.append(Commit(folder, int(number), kind, token))
+            found.append(Commit(folder, int(number), kind, token, *map(int, mark)))
         return found
 
     def exists(self) -> bool:
@@ -83,9 +87,9 @@ class Table:
         """Every row that was ever committed, replaced ones included."""
         return self._load(self.commits(before)).drop("commit")
 
-    def append(self, rows: Rows, token: str = "") -> DataFrame:
+    def append(self, rows: Rows, token: str = "", mark: int | None = None) -> DataFrame:
         """Add rows, and return them as stored."""
-        return self._commit("append", rows, token)
+        return self._commit("append", rows, token, mark)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str], token: str = "") -> DataFrame:
         """Add the rows whose key the table lacks, and return them as stored.
@@ -95,9 +99,20 @@ class Table:
         self.schema = self.schema or rows.schema
         return self.append(lambda: self._absent(rows, keys) if self.exists() else rows, token)
 
-    def replace(self, rows: Rows, token: str = "") -> DataFrame:
+    def replace(self, rows: Rows, token: str = "", mark: int | None = None) -> DataFrame:
         """Make `rows` the whole table, and return them as stored. `replace(read())` compacts small commits."""
-        return self._commit("replace", rows, token)
+        return self._commit("replace", rows, token, mark)
+
+    def compact_latest(self, keys: Sequence[str]) -> None:
+        """Keep just the latest rows once the upserts outweigh the commit before them.
+
+        So `read_latest` reads about twice the table at most, and the cost of this, per upserted row, is constant.
+        """
+        base, *upserts = _live(self.commits())
+        if upserts and len(upserts) % _UPSERTS_PER_SIZE_CHECK == 0:
+            base_size, *sizes = (filesystem.size(self.spark, commit.path) for commit in (base, *upserts))
+            if sum(sizes) >= base_size:
+                self.replace(self.read_latest(keys))
 
     def _absent(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         rows, stored = checkpoint(rows), self.read()
@@ -116,7 +131,7 @@ class Table:
         rows = self.spark.read.load(paths, self.file_format, schema, basePath=self.path, **self.options)
         return rows if schema is None else rows.select(*schema.names)
 
-    def _commit(self, kind: str, rows: Rows, token: str) -> DataFrame:
+    def _commit(self, kind: str, rows: Rows, token: str, mark: int | None) -> DataFrame:
         if not re.fullmatch(r"[A-Za-z0-9_-]*", token):
             raise ValueError(f"a token may hold letters, digits, '_' and '-' only: {token!r}")
         commits = self.commits()
@@ -132,7 +147,8 @@ class Table:
             rows = rows.hint("rebalance", *self.partition_by)
         number = commits[-1].number + 1 if commits else 1
         folder = f"{self.path}/commit={number:09d}.{kind}.{token}.{uuid.uuid4().hex[:8]}"
-        prefer(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        folder += "" if mark is None else f".{mark}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(folder, self.file_format, partitionBy=list(self.partition_by), **self.options)
+        with preferring(rows.sparkSession, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
+            writer.save(folder, self.file_format, partitionBy=list(self.partition_by), **self.options)
         return self._load([Commit(folder, number, kind, token)]).drop("commit")

@@ -2,15 +2,20 @@
 
 import random
 import re
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fretscope import schemas
 from fretscope.operators import catalog_changes as changes
+from fretscope.operators import unique_keys
 from fretscope.plans.catalog import Catalog, RefusedInsertError
 from fretscope.queries import catalog as queries
 from fretscope.queries.common_sql import UUID
+from fretscope.scratch import counted_checkpoint
+from fretscope.sources.store import Table
 from fretscope.sources.tables import small_table
 from tests.helpers import keyed, record, rows_of, stored_rows, uid
 from tests.sequential import apply_in_order, invalid_seqs, linked_groups
@@ -88,6 +93,34 @@ def test_tangles_and_long_chains(spark, as_on_a_cluster, task_rows):
     assert keyed(changes.with_new_ids(outcomes, "seq", 3), "seq", "outcome", "id") == expected
 
 
+def test_the_rows_written_for_a_chain_grow_in_proportion_to_it(spark, monkeypatch):
+    written = []
+
+    def noting_checkpoint(rows):
+        saved, count = counted_checkpoint(rows)
+        written.append(count)
+        return saved
+
+    monkeypatch.setattr(unique_keys, "checkpoint", noting_checkpoint)
+    keys = "id div 2 * 2 AS a", "(id + 1) div 2 * 2 - 1 AS b"
+    claims = spark.range(1, 601).selectExpr("id AS seq", "999L AS held_until", *keys)
+    parts = [part.select("seq", "accepted") for part in unique_keys._walk_by_component(claims, 150)]
+    verdicts = reduce(DataFrame.union, parts)
+    assert keyed(verdicts.dropna(), "seq", "accepted") == {seq: seq % 2 == 1 for seq in range(1, 601)}
+    per_block = written[-12:]
+    assert max(per_block) == 150 and max(per_block[2::3]) <= 1
+
+
+def test_an_id_that_a_replay_issues_and_deletes_is_never_used_again(spark, tmp_path, monkeypatch):
+    catalog = Catalog(spark, str(tmp_path))
+    offered = offers(spark, [record(seq=seq, internal_id=uid(seq)) for seq in (1, 2)])
+    catalog.replay(offered, requests(spark, [{"internal_id": uid(2), "after_seq": 2}]))
+    catalog.insert_batch(offers(spark, [record(seq=3)]))
+    assert keyed(catalog.read_with_origin(), "id", "seq") == {1: 1, 3: 3}
+    monkeypatch.delattr(Table, "_load")
+    assert Catalog(spark, str(tmp_path)).last_id() == 3
+
+
 @pytest.mark.parametrize(("seed", "task_rows"), [(2, 60), (3, 100_000), (4, 100_000)])
 def test_deletes_free_both_keys(spark, as_on_a_cluster, seed, task_rows):
     draw = random.Random(seed)

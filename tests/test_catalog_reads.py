@@ -39,6 +39,20 @@ def test_pages_go_by_instant_not_by_text(records, as_on_a_cluster, arguments, ex
     assert keyed(catalog.page(records, **arguments), "position", "id") == expected
 
 
+def test_a_deep_page_numbers_only_the_days_that_it_touches(spark, monkeypatch):
+    rows = spark.range(3000).selectExpr("id", "date_add('2025-01-01', int(id div 100)) || 'T00:00:00' AS ingested_at")
+    number_in_order, sizes = catalog.number_in_order, []
+
+    def noting(near, *arguments, **options):
+        sizes.append(near.count())
+        return number_in_order(near, *arguments, **options)
+
+    monkeypatch.setattr(catalog, "number_in_order", noting)
+    page = catalog.page(rows, limit=50, offset=1980)
+    assert keyed(page, "position", "id") == {position: 3000 - position for position in range(1981, 2031)}
+    assert sizes == [200]
+
+
 def test_single_lookups(records):
     assert list(keyed(catalog.record_by_internal_id(records, uid(2).upper()), "id")) == [2]
     assert list(keyed(catalog.record_by_source_id(records, "REDDIT", "s3"), "id")) == [3]

@@ -48,6 +48,15 @@ def test_the_latest_row_of_a_key_wins(spark, tmp_path):
     assert keyed(table.read_latest(["id"]), "id", "state") == {0: "old", 1: "new", 2: "new"}
 
 
+def test_reading_the_latest_rows_does_not_get_dearer_with_every_upsert(spark, tmp_path):
+    table, rows_read = Table(spark, str(tmp_path)), []
+    for batch in range(18):
+        table.append(spark.range(0, 3, 1, 1).selectExpr("id", f"{batch} AS state"))
+        table.compact_latest(["id"])
+        rows_read.append(3 * len(table.read().inputFiles()))
+    assert max(rows_read) == 24 and keyed(table.read_latest(["id"]), "id", "state") == dict.fromkeys(range(3), 17)
+
+
 def test_an_empty_partitioned_commit_can_be_read(spark, tmp_path):
     rows = spark.range(3).selectExpr("id", "string(id % 2) AS part")
     table = Table(spark, str(tmp_path), partition_by=["part"])
