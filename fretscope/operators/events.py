@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fretscope.domain import CLASSES, LABELS, WINDOW_DAYS
 from fretscope.functions import scores
 from fretscope.functions.times import calendar_day
-from fretscope.operators.shaping import for_sketching
+from fretscope.operators.shaping import merge_group
 
 CAPTURED = "image_capture_timestamp"
 SESSION_COLUMNS = ("session_id", CAPTURED, "confidence_score", "inference_latency_ms", "predicted_class")
@@ -149,9 +149,10 @@ def distinct_counts(events: DataFrame) -> DataFrame:
     Only sketches are shuffled. A week is the union of its days' sketches, and copies of an event change no sketch.
     """
     counted = {"images": "image_hash", "sessions": "session_id"}
-    daily = for_sketching(events).groupBy(capture_day()).agg(
+    partial = events.groupBy(capture_day(), merge_group(events)).agg(
         *[F.hll_sketch_agg(F.xxhash64(column), _SKETCH_BITS).alias(name) for name, column in counted.items()]
     )
+    daily = partial.groupBy("day").agg(*[F.hll_union_agg(name).alias(name) for name in counted])
     aged = daily.withColumn("age", F.explode(F.lit(list(range(WINDOW_DAYS)))))
     weekly = aged.groupBy(F.date_add("day", "age").alias("day")).agg(
         *[F.expr(f"max(hll_sketch_estimate({name})) FILTER (WHERE age = 0) AS day_{name}") for name in counted],

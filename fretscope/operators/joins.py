@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fretscope.operators.shaping import estimated_bytes, for_sketching, is_broadcast_anyway
+from fretscope.operators.shaping import estimated_bytes, is_broadcast_anyway, merge_group
 from fretscope.scratch import counted_checkpoint
 from fretscope.session import task_count
 
@@ -53,8 +53,10 @@ def _key_digest(rows: DataFrame, keys: Sequence[str]) -> Column:
 def _salts_per_key(rows: DataFrame, digest: Column) -> Column | None:
     """Into how many parts each key is cut: 1, or a power of two that grows with its share. None without hot keys."""
     tasks = task_count(rows.sparkSession)
-    sketch = f"approx_top_k(digest, {min(tasks, _TRACKED_KEYS)}, {_TRACKED_KEYS})"
-    frequent, total = for_sketching(rows.select(digest.alias("digest"))).selectExpr(sketch, "count(*)").first()
+    sketch = F.expr(f"approx_top_k_accumulate(digest, {_TRACKED_KEYS}) AS sketch")
+    sketches = rows.select(digest.alias("digest")).groupBy(merge_group(rows)).agg(sketch, F.count("*").alias("n"))
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_KEYS}), {min(tasks, _TRACKED_KEYS)})"
+    *_, frequent, total = sketches.groupBy(F.lit(True)).agg(F.expr(top), F.sum("n")).first() or ([], 0)
     by_parts: dict[int, list[int]] = {}
     for hot_digest, count in frequent:
         if count * tasks > total:
@@ -82,7 +84,7 @@ def not_in(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame
     return rows.join(narrowed(stored.select(*keys), rows, keys), list(keys), "left_anti").select(*rows.columns)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Compute narrow rows once, and mark them for broadcast if there turn out to be few."""
     saved, count = counted_checkpoint(rows)
-    return F.broadcast(saved) if count <= MAX_BROADCAST_ROWS else saved
+    return F.broadcast(saved) if count <= max_rows else saved

@@ -1,6 +1,7 @@
 """Small adjustments of where and how often Spark computes something. They change no result."""
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fretscope.session import task_count
 
@@ -24,9 +25,9 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if is_small else rows
 
 
-def for_sketching(rows: DataFrame) -> DataFrame:
-    """Let each core read many splits. Every task makes its own sketch, and few tasks have to merge them all."""
-    return rows.coalesce(task_count(rows.sparkSession))
+def merge_group(rows: DataFrame) -> Column:
+    """A key under which the sketches of the many tasks of a scan are merged first, so that no task merges them all."""
+    return (F.spark_partition_id() % task_count(rows.sparkSession)).alias("merge_group")
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fretscope.operators.shaping import for_sketching
 from fretscope.scratch import fresh_folder
 from fretscope.sources import filesystem
 from fretscope.streaming.inboxes import watch_folder
@@ -24,7 +23,7 @@ def backfill(history: DataFrame, arrival: str, job: Callable[[DataFrame], Stream
     spark, folder = history.sparkSession, fresh_folder(history.sparkSession, "backfill")
     position = F.col(arrival).cast("double")
     quantiles = F.percentile_approx(position, [i / batches for i in range(1, batches + 1)], 30 * batches)
-    borders = for_sketching(history).agg(quantiles).first()[0]
+    borders = history.agg(quantiles).first()[0]
     batch = sum(((position > border).cast("int") for border in (borders or [])[:-1]), F.lit(0))
     writer = history.withColumn("_batch", batch).write.option("maxRecordsPerFile", _ROWS_PER_FILE)
     writer.partitionBy("_batch").parquet(f"{folder}/waiting")
