@@ -15,7 +15,20 @@ from fretscope.operators.joins import not_in, skew_safe_join
 from fretscope.sources.tables import small_table
 
 CURATION = schemas.struct(
-    **dict.fromkeys(("path", "label", "image_hash", "outcome", "kept_path", "curated_path", "reason"), schemas.TEXT)
+    **dict.fromkeys(("path", "label", "image_hash", "outcome", "kept_path", "curated_path", "reason"), schemas.TEXT),
+    length=schemas.LONG,
+)
+
+# A file counts as unchanged as long as these are.
+FILE_VERSION = ["path", "length", "modified_at"]
+
+FILE_FACTS = schemas.struct(
+    path=schemas.TEXT,
+    length=schemas.LONG,
+    modified_at=schemas.INSTANT,
+    width=schemas.INT,
+    height=schemas.INT,
+    image_hash=schemas.TEXT,
 )
 
 
@@ -66,14 +79,19 @@ def probed(files: DataFrame) -> DataFrame:
     )
 
 
-def _with_source_key(raw_files: DataFrame) -> DataFrame:
-    place = {"source": F.upper(paths.segment("path", 2)), "label": paths.segment("path", 3)}
-    return with_name_parts(raw_files).withColumns(place)
+def file_facts(files: DataFrame) -> DataFrame:
+    """All that the catalog takes from a file's bytes, as `FILE_FACTS`."""
+    return probed(files).select(*FILE_FACTS.names)
+
+
+def with_raw_place(raw_files: DataFrame) -> DataFrame:
+    """Add the source and label that a path in the raw stage names."""
+    return raw_files.withColumns({"source": F.upper(paths.segment("path", 2)), "label": paths.segment("path", 3)})
 
 
-def as_records(raw_files: DataFrame) -> DataFrame:
-    """A catalog record without ids for each raw file, with its `violations`. An unreadable file lacks its size."""
-    records = _with_source_key(probed(raw_files)).select(
+def as_records(described_files: DataFrame) -> DataFrame:
+    """A catalog record without ids for each file, with its `violations`. An unreadable file lacks its size."""
+    records = with_name_parts(described_files).select(
         F.lit(None).cast("string").alias("internal_id"),
         *SOURCE_KEY,
         "label",
@@ -100,7 +118,7 @@ def ingest_outcomes(records: DataFrame, catalog: DataFrame) -> DataFrame:
 def source_id_collisions(raw_files: DataFrame) -> DataFrame:
     """The keys that several raw files would get. With n_contents above 1, ingest would skip a different picture."""
     per_content = (
-        _with_source_key(raw_files)
+        with_name_parts(with_raw_place(raw_files))
         .groupBy(*SOURCE_KEY, content_hash("content"))
         .agg(
             F.count("*").alias("n_files"),
@@ -119,7 +137,7 @@ def source_id_collisions(raw_files: DataFrame) -> DataFrame:
 
 def curation_facts(raw_files: DataFrame) -> DataFrame:
     """All that `curation` needs to know of each raw file."""
-    return probed(with_layout(raw_files)).select("path", "label", "image_hash", "is_valid", "defect", "modified_at")
+    return probed(with_layout(raw_files)).select(*FILE_VERSION, "label", "image_hash", "is_valid", "defect")
 
 
 def curation(facts: DataFrame) -> DataFrame:
@@ -142,6 +160,7 @@ def curation(facts: DataFrame) -> DataFrame:
         "kept_path",
         "if(path = kept_path, place, NULL) AS curated_path",
         "if(path != kept_path, 'copy_of_kept_file', defect) AS reason",
+        "length",
     )
 
 

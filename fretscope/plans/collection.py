@@ -1,9 +1,12 @@
 """The stages of the image collection: raw folders into the catalog, into the curated stage, and into splits."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fretscope.domain import CURATED_FOLDERS, IMAGE_EXTENSIONS, LAYOUT_FOLDERS, RAW_FOLDERS, SPLIT_FOLDERS
 from fretscope.operators import files
+from fretscope.operators.catalog import require_known
+from fretscope.operators.joins import narrowed
 from fretscope.plans.catalog import Catalog
 from fretscope.scratch import checkpoint
 from fretscope.sources.folders import FileSource, FolderTree
@@ -24,7 +27,29 @@ def raw_candidates(source: FileSource) -> DataFrame:
 
 def ingest(spark: SparkSession, data_root: str, catalog_path: str, initial: DataFrame | None = None) -> DataFrame:
     """Add the new raw images to the catalog, which is created if missing. Returns each candidate's outcome."""
-    return Catalog(spark, catalog_path, initial).add_files(raw_candidates(init_layout(spark, data_root)))
+    tree, catalog = init_layout(spark, data_root), Catalog(spark, catalog_path, initial)
+    listing = tree.list_files(*RAW_FOLDERS, extensions=IMAGE_EXTENSIONS)
+    return catalog.add_files(files.with_raw_place(_described(tree, listing, catalog.file_facts)))
+
+
+def _described(tree: FolderTree, listing: DataFrame, known: Table) -> DataFrame:
+    """The facts of the listed files. Only new and changed files are read, and their facts are kept for the next run."""
+    if not known.exists():
+        return known.append(files.file_facts(tree.with_content(listing)))
+    listing = checkpoint(listing)
+    looked_up = checkpoint(listing.join(narrowed(known.read(), listing, ["path"]), files.FILE_VERSION, "left"))
+    unseen = looked_up.where("image_hash IS NULL").select(*files.FILE_VERSION)
+    return looked_up.where("image_hash IS NOT NULL").union(known.append(files.file_facts(tree.with_content(unseen))))
+
+
+def ingest_directory(tree: FolderTree, directory: str, source: str, label: str, catalog: Catalog) -> DataFrame:
+    """Add the images directly in one directory of a tree under the given source and label, whatever its name.
+
+    A missing directory has no images. Returns each candidate's outcome.
+    """
+    require_known(source=source, label=label)
+    described = checkpoint(files.file_facts(tree.read_files(directory, extensions=IMAGE_EXTENSIONS)))
+    return catalog.add_files(described.withColumns({"source": F.lit(source), "label": F.lit(label)}))
 
 
 def select_for_curation(spark: SparkSession, source: FileSource, output: str, token: str = "") -> DataFrame:
@@ -36,10 +61,10 @@ def select_for_curation(spark: SparkSession, source: FileSource, output: str, to
 def curate(spark: SparkSession, source: FileSource, new_root: str, output: str) -> DataFrame:
     """Copy one valid file of each picture from the raw stage to the curated stage under `new_root`."""
     decisions = select_for_curation(spark, source, output)
-    kept = source.with_content(decisions.where("outcome = 'kept'").select("path", "curated_path"))
+    kept = decisions.where("outcome = 'kept'").selectExpr("path", "length", "curated_path AS new_path")
     target = FolderTree(spark, new_root)
     target.make_folders(CURATED_FOLDERS)
-    target.write_files(kept.selectExpr("curated_path AS path", "content"))
+    source.copy_files(kept, RAW_FOLDERS, target)
     return decisions
 
 

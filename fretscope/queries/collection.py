@@ -9,7 +9,7 @@ from fretscope.domain import CURATED_FOLDERS, SPLIT_FOLDERS
 from fretscope.functions.times import catalog_instant
 from fretscope.operators import files
 from fretscope.plans import collection
-from fretscope.queries.inputs import packed_files
+from fretscope.queries.inputs import packed_files, working_catalog
 from fretscope.scratch import fresh_folder
 from fretscope.sources.tables import read_table
 
@@ -21,6 +21,16 @@ _LISTINGS = {
     "none": ("", [], True),
 }
 
+# The directory, source and label of each call of ingest_directory. The last repeats the first.
+_DIRECTORY_CALLS = (
+    ("raw/unsplash/acoustic", "UNSPLASH", "acoustic"),
+    ("raw/unsplash/electric", "UNSPLASH", "electric"),
+    ("raw/flea_market/electric", "MYSELF", "electric"),
+    ("raw/unsplash/acoustic", "UNSPLASH", "acoustic"),
+)
+
+_FILE_FACTS = ("path", "source", "label", "source_id", "width", "height", "filesize_bytes", "image_hash")
+
 
 def list_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four listings of the folder tree with file sizes: flat and recursive, with and without extensions."""
@@ -60,8 +70,18 @@ def ingest_raw_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = fresh_folder(spark, "ingest")
     tree = packed_files(spark, data_dir).unpack(f"{folder}/data")
     outcomes = collection.ingest(spark, tree.root, f"{folder}/catalog", read_table(spark, data_dir, "image_catalog"))
-    facts = ["path", "source", "label", "source_id", "width", "height", "filesize_bytes", "image_hash"]
-    return outcomes.select(*facts, catalog_instant("acquired_at").alias("acquired_at"), "outcome", "id")
+    return outcomes.select(*_FILE_FACTS, catalog_instant("acquired_at").alias("acquired_at"), "outcome", "id")
+
+
+def ingest_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add single directories to one catalog in turn, under a given source and label; what became of each file."""
+    tree = packed_files(spark, data_dir).unpack(f"{fresh_folder(spark, 'ingest')}/data")
+    catalog = working_catalog(spark, data_dir)
+    outcomes = [
+        collection.ingest_directory(tree, *call, catalog).withColumn("call_no", F.lit(number))
+        for number, call in enumerate(_DIRECTORY_CALLS, start=1)
+    ]
+    return reduce(DataFrame.union, outcomes).select("call_no", *_FILE_FACTS, "outcome", "id")
 
 
 def source_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +92,7 @@ def source_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def curate_raw_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a curated stage with one valid file per picture; whether each raw file was kept, and where."""
     folder = fresh_folder(spark, "curation")
-    return collection.curate(spark, packed_files(spark, data_dir), f"{folder}/data", folder).drop("reason")
+    return collection.curate(spark, packed_files(spark, data_dir), f"{folder}/data", folder).drop("reason", "length")
 
 
 def build_split_folders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,20 +4,21 @@ Spark's binaryFile source hides names that start with a dot or an underscore and
 process. Here tasks do the listing, and a file's bytes are only read by the task that needs them.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from fretscope import schemas
 from fretscope.functions import paths
-from fretscope.operators.joins import narrowed
+from fretscope.operators.joins import broadcast_if_small, narrowed
 from fretscope.operators.shaping import spread
+from fretscope.scratch import checkpoint
 from fretscope.session import task_count
 from fretscope.shipping import ship_package
 from fretscope.sources import filesystem
@@ -29,9 +30,15 @@ _ENTRIES = schemas.struct(
 _ENTRIES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 32 * 1024 * 1024
 
+# How much one task reads, and so how much is done again when an executor is lost.
+_BYTES_PER_TASK = 256 * 1024 * 1024
+
 # Folders down to this depth, that of raw/{source}/{label}, are dealt out to separate tasks.
 _LAYOUT_DEPTH = 3
 
+# Replaces the `content` of files by something small.
+Digest = Callable[[DataFrame], DataFrame]
+
 
 class FolderTree:
     """A data root on storage that every executor can reach."""
@@ -57,16 +64,24 @@ class FolderTree:
             depth = min(len(folder.split("/")) if folder else 0 for folder in folders)
             for _ in range(max(1, _LAYOUT_DEPTH - depth)):
                 entries = self._open_folders(entries, recursive=False).repartition(task_count(self.spark), "path")
-        files = self._open_folders(entries, recursive).where("NOT is_folder").drop("is_folder")
-        return files.where(paths.has_extension(paths.file_name("path"), extensions))
+        files = self._open_folders(entries, recursive).where("NOT is_folder")
+        wanted = files.where(paths.has_extension(paths.file_name("path"), extensions))
+        return self._measured(wanted.repartition(task_count(self.spark), "path")).drop("is_folder")
+
+    def as_they_are_now(self, listing: DataFrame) -> DataFrame:
+        """The files of an earlier listing that still exist, with their present length and time."""
+        names = listing.selectExpr("path", "bigint(NULL)", "timestamp(NULL)", "false").toDF(*_ENTRIES.names)
+        return self._measured(names).drop("is_folder")
 
     def read_files(self, *folders: str, extensions: Sequence[str] | None = None) -> DataFrame:
         """The files directly in the folders, with their content."""
         return self.with_content(self.list_files(*folders, extensions=extensions))
 
     def with_content(self, rows: DataFrame) -> DataFrame:
-        """Add the bytes of each row's `path`. Paths are spread evenly first, however full one folder is."""
-        root = self.root
+        """Add the bytes of each row's `path`. The sum of `length` decides over how many tasks the paths are spread."""
+        root, sizes = self.root, Observation()
+        rows = checkpoint(rows.observe(sizes, F.sum("length").alias("total")))
+        n_tasks = max(task_count(self.spark), (sizes.get["total"] or 0) // _BYTES_PER_TASK)
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             files = TaskFiles(root)
@@ -80,7 +95,15 @@ class FolderTree:
                         contents, size = [], 0
 
         schema = StructType([*rows.schema, StructField("content", schemas.BYTES)])
-        return rows.repartition(task_count(self.spark), "path").mapInArrow(read, schema)
+        return rows.repartition(n_tasks, "path").mapInArrow(read, schema)
+
+    def map_content(self, rows: DataFrame, folders: Sequence[str], digest: Digest) -> DataFrame:
+        """Add to rows (path, length) what `digest` makes of their files, which lie directly in the folders."""
+        return digest(self.with_content(rows))
+
+    def copy_files(self, rows: DataFrame, folders: Sequence[str], target: "FolderTree") -> None:
+        """Copy the files of rows (path, length, new_path), which lie directly in the folders, into another tree."""
+        target.write_files(self.with_content(rows).selectExpr("new_path AS path", "content"))
 
     def write_files(self, files: DataFrame) -> None:
         """Store rows of (path, content and optionally modified_at) as files. Nothing is ever overwritten."""
@@ -106,12 +129,28 @@ class FolderTree:
             for batch in batches:
                 yield batch.filter(pc.invert(batch["is_folder"]))
                 for folder in batch["path"].filter(batch["is_folder"]).to_pylist():
-                    children = files.walk(folder) if recursive else files.entries(folder)
-                    for found in batched(children, _ENTRIES_PER_BATCH):
-                        yield pa.record_batch([list(column) for column in zip(*found)], schema=batch.schema)
+                    yield from _in_batches(files.walk(folder) if recursive else files.entries(folder), batch.schema)
 
         return entries.mapInArrow(open_folders, _ENTRIES)
 
+    def _measured(self, entries: DataFrame) -> DataFrame:
+        """Look up the lengths and times that the listing left open, which takes a call per file."""
+        root = self.root
+
+        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            files = TaskFiles(root)
+            for batch in batches:
+                yield batch.filter(batch["length"].is_valid())
+                unmeasured = batch["path"].filter(batch["length"].is_null()).to_pylist()
+                yield from _in_batches(files.measured(unmeasured), batch.schema)
+
+        return entries.mapInArrow(measure, _ENTRIES)
+
+
+def _in_batches(entries: Iterable[Entry], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for found in batched(entries, _ENTRIES_PER_BATCH):
+        yield pa.record_batch([list(column) for column in zip(*found)], schema=schema)
+
 
 @dataclass
 class PackedFiles:
@@ -123,9 +162,15 @@ class PackedFiles:
         """The files directly in the folders, with their content."""
         return spread(self.select(folders, extensions))
 
-    def with_content(self, rows: DataFrame) -> DataFrame:
-        """Add the bytes of each row's `path`. Unless the rows are few, this shuffles the bytes once."""
-        return rows.join(spread(narrowed(self.files.select("path", "content"), rows, ["path"])), "path")
+    def map_content(self, rows: DataFrame, folders: Sequence[str], digest: Digest) -> DataFrame:
+        """As for a tree. Files are digested where they are read and joined afterwards, so no bytes are shuffled."""
+        return rows.join(digest(narrowed(self.read_files(*folders).select("path", "content"), rows, ["path"])), "path")
+
+    def copy_files(self, rows: DataFrame, folders: Sequence[str], target: FolderTree) -> None:
+        """As for a tree. If the rows are too many to broadcast, the bytes of these folders are shuffled once."""
+        moves = broadcast_if_small(rows.select("path", "new_path"))
+        contents = narrowed(self.read_files(*folders).select("path", "content"), moves, ["path"])
+        target.write_files(contents.join(moves, "path").selectExpr("new_path AS path", "content"))
 
     def unpack(self, root: str) -> FolderTree:
         """Lay the files out as a real folder tree."""
@@ -134,7 +179,7 @@ class PackedFiles:
         return tree
 
     def select(self, folders: Sequence[str], extensions: Sequence[str] | None = None) -> DataFrame:
-        """The rows of the files directly in the folders; this also works on a stream."""
+        """The rows of the files directly in the folders."""
         return self.files.where(
             paths.directly_in("path", folders) & paths.has_extension(paths.file_name("path"), extensions)
         )

@@ -2,7 +2,7 @@
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 from pyarrow import fs
@@ -12,7 +12,7 @@ DRAFTS_FOLDER = ".fretscope-drafts"
 
 
 class Entry(NamedTuple):
-    """A file or folder. The time is in microseconds since 1970."""
+    """A file or folder. The time is in microseconds since 1970. A listing may leave length and time open."""
 
     path: str
     length: int | None
@@ -51,8 +51,14 @@ class TaskFiles:
                     if child.is_dir(follow_symlinks=False):
                         yield Entry(prefix + child.name, None, None, True)
                     elif child.is_file():
-                        status = child.stat()
-                        yield Entry(prefix + child.name, status.st_size, status.st_mtime_ns // 1000, False)
+                        yield Entry(prefix + child.name, None, None, False)
+
+    def measured(self, paths: Iterable[str]) -> Iterator[Entry]:
+        """The entries of those files that still exist, with their length and time."""
+        for path in paths:
+            info = self.filesystem.get_file_info(self._absolute(path))
+            if info.is_file:
+                yield Entry(path, info.size, info.mtime_ns // 1000, False)
 
     def walk(self, folder: str) -> Iterator[Entry]:
         """The files at any depth under a folder."""

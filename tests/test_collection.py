@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from fretscope import schemas
-from fretscope.domain import CURATED_FOLDERS, LAYOUT_FOLDERS, RAW_FOLDERS, SPLIT_FOLDERS, SPLIT_SHARES
+from fretscope.domain import CURATED_FOLDERS, IMAGE_EXTENSIONS, LAYOUT_FOLDERS, RAW_FOLDERS, SPLIT_FOLDERS, SPLIT_SHARES
 from fretscope.operators.shaping import is_broadcast_anyway
 from fretscope.plans import collection
 from fretscope.plans.catalog import Catalog
@@ -109,6 +109,52 @@ def test_ingest_and_its_rerun(spark, tmp_path):
     }
 
 
+def test_a_second_ingest_reads_only_new_and_changed_files(spark, tmp_path, monkeypatch):
+    tree = packed(spark, [file_row(f"raw/reddit/acoustic/{name}.png") for name in "ab"]).unpack(f"{tmp_path}/data")
+    collection.ingest(spark, tree.root, f"{tmp_path}/catalog")
+    for name in "bc":
+        (tmp_path / f"data/raw/reddit/acoustic/{name}.png").write_bytes(picture(1))
+    with_content, read = FolderTree.with_content, []
+    monkeypatch.setattr(
+        FolderTree, "with_content", lambda tree, rows: read.extend(rows_of(rows)) or with_content(tree, rows)
+    )
+    outcomes = keyed(collection.ingest(spark, tree.root, f"{tmp_path}/catalog"), "source_id", "outcome")
+    assert outcomes == {"a": "unreadable", "b": "inserted", "c": "inserted"}
+    assert sorted(row["path"][-5:] for row in read) == ["b.png", "c.png"]
+
+
+def test_reading_tasks_follow_the_bytes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "_BYTES_PER_TASK", 10)
+    tree = packed(spark, [file_row(name, b"x" * 500) for name in "ab"]).unpack(str(tmp_path))
+    assert tree.read_files().rdd.getNumPartitions() == 100
+
+
+def test_a_directory_with_an_unknown_source_or_label_is_refused_before_any_write(spark, tmp_path):
+    tree, catalog = FolderTree(spark, str(tmp_path)), Catalog(spark, f"{tmp_path}/catalog")
+    for source, label in (("reddit", "electric"), ("REDDIT", None)):
+        with pytest.raises(ValueError, match="must be one of"):
+            collection.ingest_directory(tree, "", source, label, catalog)
+    assert not list(tmp_path.iterdir())
+
+
+def test_ingest_of_single_stored_directories(spark, data_dir):
+    catalog = stored_rows(data_dir, "image_catalog")
+    probes = keyed(queries.probe_files(spark, data_dir), "path", "width")
+    taken, last_id = {(row["source"], row["source_id"]) for row in catalog}, max(row["id"] for row in catalog)
+    named, expected = sorted(run_sql(NAME_PARTS, data_dir), key=lambda file: file["path"]), []
+    for call, (directory, source, label) in enumerate(queries._DIRECTORY_CALLS, start=1):
+        for file in named:
+            if file["path"].rpartition("/")[0] == directory and file["suffix"].lower()[1:] in IMAGE_EXTENSIONS:
+                key = source, file["source_id"]
+                outcome = "unreadable" if probes[file["path"]] is None else "skipped" if key in taken else "inserted"
+                if outcome == "inserted":
+                    taken, last_id = taken | {key}, last_id + 1
+                new_id = last_id if outcome == "inserted" else None
+                expected.append((call, file["path"], source, label, outcome, new_id))
+    outcomes = queries.ingest_directory(spark, data_dir).select("call_no", "path", "source", "label", "outcome", "id")
+    assert sorted(outcomes.collect()) == expected
+
+
 def test_ingest_creates_what_is_missing(spark, tmp_path):
     assert collection.ingest(spark, f"{tmp_path}/data", f"{tmp_path}/catalog").isEmpty()
     assert (tmp_path / "data/splits/val/acoustic").is_dir()
