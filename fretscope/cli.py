@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -10,19 +11,20 @@ from pyspark.sql import SparkSession
 from fretscope import schemas
 from fretscope.domain import CLASSES, CONFIDENCE_THRESHOLD, LABELS
 from fretscope.models.networks import ImageModel
-from fretscope.models.registry import load_network, load_onnx
+from fretscope.models.registry import load_deep_network, load_network, load_onnx
 from fretscope.operators.logs import Sender
-from fretscope.operators.training import TuningSettings
+from fretscope.operators.tuning import TunableNetwork, TuningSettings
 from fretscope.plans import classification, collection, datasets, logs, monitoring, training
 from fretscope.plans.catalog import Catalog
 from fretscope.queries.index import queries_by_name
 from fretscope.session import build_session
 from fretscope.sources.folders import FolderTree
 from fretscope.sources.logs import read_json_lines
+from fretscope.sources.store import Table
 from fretscope.sources.tables import read_parquet
 from fretscope.streaming import catalog as catalog_streams
 from fretscope.streaming import events as event_streams
-from fretscope.streaming.inboxes import watch_folder, watch_raw_folders
+from fretscope.streaming.inboxes import watch_folder
 from fretscope.streaming.monitoring import WindowAlerts, track_confidence
 from fretscope.streaming.scoring import score_submissions
 
@@ -43,6 +45,12 @@ def ingest(spark: SparkSession, data_root: str, catalog: str) -> None:
     collection.ingest(spark, data_root, catalog).groupBy("outcome").count().show()
 
 
+def ingest_directory(spark: SparkSession, directory: str, source: str, label: str, catalog: str) -> None:
+    """Add the images of any one directory to the catalog, under the given source and label."""
+    outcomes = collection.ingest_directory(FolderTree(spark, directory), "", source, label, Catalog(spark, catalog))
+    outcomes.groupBy("outcome").count().show()
+
+
 def insert(spark: SparkSession, records: str, catalog: str, strict: bool = False) -> None:
     """Insert offered records, skipping those whose key is taken; with --strict, refuse them all instead."""
     target, offered = Catalog(spark, catalog), read_parquet(spark, records, schemas.CATALOG_INSERTS)
@@ -84,10 +92,13 @@ def classify_submissions(
     output: str,
     model_version: str = "beta",
     environment: str = "PROD",
+    catch_class: bool = False,
 ) -> None:
     """Score uploads and camera frames and log an event for each. MODELS is a table of weights or an .onnx file."""
     model, submitted = _model(spark, models, model_version), read_parquet(spark, submissions, schemas.SUBMISSIONS)
-    classification.classify_submissions(submitted, model, output, Sender(environment)).groupBy("outcome").count().show()
+    classes = CLASSES if catch_class else LABELS
+    predicted = classification.classify_submissions(submitted, model, output, Sender(environment), classes=classes)
+    predicted.groupBy("outcome", "predicted_class").count().show()
 
 
 def ship_logs(spark: SparkSession, events: str, output: str, environment: str = "PROD") -> None:
@@ -131,23 +142,50 @@ def retrain(spark: SparkSession, data_root: str, experiment: str, run_id: str) -
     training.retrain(FolderTree(spark, data_root), training.Experiment(spark, experiment), run_id)
 
 
+def retrain_with_concerts(
+    spark: SparkSession, data_root: str, annotated: str, models: str, experiment: str, model_version: str = "beta"
+) -> None:
+    """Train with the annotated concert pictures added, and compare with a deployed model on dark and lit pictures."""
+    deployed, pictures = _model(spark, models, model_version), read_parquet(spark, annotated, schemas.ANNOTATED_IMAGES)
+    target = training.Experiment(spark, experiment)
+    training.retrain_with_concerts(FolderTree(spark, data_root), pictures, deployed, target)
+    Table(spark, f"{experiment}/lighting_reports").read().show()
+
+
 def fine_tune(
     spark: SparkSession,
     data_root: str,
-    models: str,
+    networks: str,
+    tensors: str,
     experiment: str,
-    model_version: str = "beta",
+    model_version: str = "deep18",
+    layer: str = "block8.conv2",
     epochs: int = TuningSettings.epochs,
 ) -> None:
-    """Tune all layers of a saved network on the train folders."""
-    network = load_network(read_parquet(spark, models, schemas.MODEL_WEIGHTS), model_version)
+    """Tune a saved deep network on the train folders. NETWORKS and TENSORS are tables of ONNX files and weights."""
+    network = load_deep_network(read_parquet(spark, networks, schemas.NETWORKS), model_version)
+    pretrained = TunableNetwork.of(network, read_parquet(spark, tensors, schemas.NETWORK_TENSORS), layer)
     tree, settings = FolderTree(spark, data_root), TuningSettings(epochs=epochs)
-    training.fine_tune(tree, network, training.Experiment(spark, experiment), settings)
+    scored = training.fine_tune(tree, pretrained, training.Experiment(spark, experiment), settings)
+    scored.select("model_version", "is_best").distinct().show(truncate=False)
+
+
+def extract_features(
+    spark: SparkSession, folder: str, networks: str, output: str, model_version: str = "deep18"
+) -> None:
+    """Store a frozen deep network's feature vector of every image under a folder."""
+    network = load_deep_network(read_parquet(spark, networks, schemas.NETWORKS), model_version)
+    tree = FolderTree(spark, folder)
+    classification.extract_features(tree.with_content(tree.list_files(recursive=True)), network, output)
 
 
-def stream_files(spark: SparkSession, data_root: str, catalog: str, every: str = "") -> None:
-    """Catalog the files that have appeared in the raw folders; with --every '1 minute', keep doing so."""
-    catalog_streams.ingest_files(watch_raw_folders(spark, data_root), Catalog(spark, catalog), every).awaitTermination()
+def stream_files(spark: SparkSession, data_root: str, catalog: str, every_seconds: int = 0) -> None:
+    """Catalog the files that have appeared in the raw folders; with --every-seconds 60, keep doing so."""
+    while True:
+        catalog_streams.ingest_files(FolderTree(spark, data_root), Catalog(spark, catalog)).awaitTermination()
+        if not every_seconds:
+            return
+        time.sleep(every_seconds)
 
 
 def stream_records(spark: SparkSession, inbox: str, catalog: str, every: str = "") -> None:
@@ -198,6 +236,7 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str = "") -> No
 JOBS = (
     init_layout,
     ingest,
+    ingest_directory,
     insert,
     delete,
     curate,
@@ -212,7 +251,9 @@ JOBS = (
     monitor_errors,
     train_head,
     retrain,
+    retrain_with_concerts,
     fine_tune,
+    extract_features,
     stream_files,
     stream_records,
     stream_submissions,

@@ -9,9 +9,11 @@ from fretscope.operators.events import CAPTURED, SESSION_COLUMNS
 from fretscope.operators.logs import Sender
 from fretscope.operators.scoring import DECISION
 from fretscope.operators.shaping import spread
+from fretscope.plans.collection import raw_candidates
 from fretscope.plans.logs import record_store
-from fretscope.queries.inputs import deployed_model, log_lines, stored_events, working_catalog
+from fretscope.queries.inputs import deployed_model, log_lines, packed_files, stored_events, working_catalog
 from fretscope.scratch import fresh_folder
+from fretscope.sources.folders import FolderTree
 from fretscope.sources.store import Table
 from fretscope.sources.tables import read_table
 from fretscope.streaming import catalog, events, monitoring, scoring
@@ -89,9 +91,11 @@ def stream_catalog_insert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalog raw image files as they appear; the records that this added."""
-    target = working_catalog(spark, data_dir)
-    last_id = target.last_id()
-    backfill(read_table(spark, data_dir, "image_files"), "modified_at", partial(catalog.ingest_files, catalog=target))
+    """Let the raw image files appear in a watched tree, a third at a time; the records that this added."""
+    target, tree = working_catalog(spark, data_dir), FolderTree(spark, fresh_folder(spark, "watched"))
+    last_id, candidates = target.last_id(), raw_candidates(packed_files(spark, data_dir))
+    for third in range(3):
+        tree.write_files(candidates.where(F.pmod(F.xxhash64("path"), F.lit(3)) == third))
+        catalog.ingest_files(tree, target).awaitTermination()
     added = target.read().where(F.col("id") > last_id)
     return added.select("source", "source_id", "path", "label", "image_hash", "width", "height")

@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fretscope.domain import IMAGE_EXTENSIONS, RAW_FOLDERS
+from fretscope.operators import files
 from fretscope.plans.catalog import Catalog
-from fretscope.sources.folders import PackedFiles
+from fretscope.scratch import checkpoint
+from fretscope.sources.folders import FolderTree
 from fretscope.streaming.core import start
+from fretscope.streaming.inboxes import announce_files
 
 
 def insert_records(offered: DataFrame, catalog: Catalog, every: str | None = None) -> StreamingQuery:
@@ -14,7 +17,16 @@ def insert_records(offered: DataFrame, catalog: Catalog, every: str | None = Non
     return start(offered, catalog.insert_batch, f"{catalog.path}/checkpoints/records", every)
 
 
-def ingest_files(files: DataFrame, catalog: Catalog, every: str | None = None) -> StreamingQuery:
-    """Catalog the raw images among arriving files, and quarantine the unreadable ones."""
-    candidates = PackedFiles(files).select(RAW_FOLDERS, IMAGE_EXTENSIONS)
-    return start(candidates, catalog.add_files, f"{catalog.path}/checkpoints/files", every)
+def ingest_files(tree: FolderTree, catalog: Catalog) -> StreamingQuery:
+    """Catalog the raw images that have appeared since the last call, and quarantine the unreadable ones.
+
+    The stream carries names only. Bytes are read by the tasks that describe them, and a file that has gone since it
+    was announced is passed over.
+    """
+
+    def commit(batch: DataFrame, token: str) -> None:
+        described = checkpoint(files.file_facts(tree.with_content(tree.as_they_are_now(batch))))
+        catalog.add_files(files.with_raw_place(described), token)
+
+    arrivals = announce_files(tree.list_files(*RAW_FOLDERS, extensions=IMAGE_EXTENSIONS), f"{catalog.path}/arrivals")
+    return start(arrivals, commit, f"{catalog.path}/checkpoints/files")

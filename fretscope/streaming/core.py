@@ -1,6 +1,7 @@
 """What the streaming jobs share: starting a query whose batches commit once, and dropping repeats."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +65,22 @@ def append_batch(table: Table, batch: DataFrame, token: str) -> DataFrame:
     return table.append(batch, token)
 
 
+def upsert_batch(table: Table, keys: Sequence[str], batch: DataFrame, token: str) -> None:
+    """Store the rows that a stateful stream has changed, for `read_latest`, and drop outdated ones now and then."""
+    append_batch(table, batch, token)
+    table.compact_latest(keys)
+
+
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """Run a stateful batch once, whole, for several writes. A part that is lost is computed again from its state."""
+    batch.persist().count()
+    try:
+        yield batch
+    finally:
+        batch.unpersist()
+
+
 def first_arrivals(stream: DataFrame, keys: Sequence[str], horizon: str | None = None) -> DataFrame:
     """Pass on one row per key, across batches and restarts.
 

@@ -8,10 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fretscope import schemas
 from fretscope.operators.events import CAPTURED, SESSION_COLUMNS, as_records, capture_day, session_measures
-from fretscope.operators.logs import Sender, envelopes
-from fretscope.plans.logs import record_store, screen_lines
+from fretscope.operators.logs import Sender, envelopes, parsed, quarantined
+from fretscope.plans.logs import record_store
 from fretscope.sources.store import Table
-from fretscope.streaming.core import append_batch, first_arrivals, start
+from fretscope.streaming.core import append_batch, cached, first_arrivals, start, upsert_batch
 
 
 def log_folder(spark: SparkSession, output: str) -> Table:
@@ -46,7 +46,7 @@ def summarise_sessions(
     """Upsert the sessions that each batch changes; `read_sessions` gives the summaries. Sessions never time out."""
     unique = first_arrivals(events.select("event_id", "logged_at", *SESSION_COLUMNS), ["event_id"], horizon)
     summaries = unique.groupBy("session_id").agg(F.count("*").alias("n_events"), *session_measures())
-    commit = partial(append_batch, Table(events.sparkSession, f"{output}/sessions"))
+    commit = partial(upsert_batch, Table(events.sparkSession, f"{output}/sessions"), ["session_id"])
     return start(summaries, commit, f"{output}/checkpoints/sessions", every, "update")
 
 
@@ -57,13 +57,22 @@ def read_sessions(spark: SparkSession, output: str) -> DataFrame:
 def store_records(lines: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Feed the record store {output}/records from lines that arrive in log_id order, and quarantine invalid ones.
 
-    Copies of an event may differ here and the first must win, which streaming deduplication doesn't promise. So
-    each batch picks its first lines and is then checked against the store.
+    Copies of an event may differ here and the first must win, which streaming deduplication doesn't promise. So the
+    state keeps each event's first line and the times of the first and last batch that had it. A batch stores the
+    events for which those are the same, and never reads the store.
     """
-    store = record_store(lines.sparkSession, f"{output}/records")
+    spark, checked = lines.sparkSession, parsed(lines)
+    records = as_records(checked.where("is_valid").withColumn("input_method", F.lit(None).cast("string")))
+    record = F.struct("log_id", *[name for name in schemas.PREDICTION_RECORDS.names if name != "log_id"])
+    per_event = records.withColumn("batch_time", F.current_timestamp()).groupBy("event_id")
+    firsts = per_event.agg(F.min(record).alias("record"), F.expr("min(batch_time) = max(batch_time) AS is_new"))
+    invalid = quarantined(checked).select(F.struct("*").alias("invalid"))
+    outputs = firsts.where("is_new").select("record").unionByName(invalid, allowMissingColumns=True)
 
     def commit(batch: DataFrame, token: str) -> None:
-        events = screen_lines(batch, output, token).withColumn("input_method", F.lit(None).cast("string"))
-        store.append_new(as_records(events), ["event_id"], token)
+        tables = {"invalid": Table(spark, f"{output}/quarantine"), "record": record_store(spark, f"{output}/records")}
+        with cached(batch) as rows:
+            for kind, table in tables.items():
+                table.append(rows.where(F.col(kind).isNotNull()).select(f"{kind}.*"), token)
 
-    return start(lines, commit, f"{output}/checkpoints/records", every)
+    return start(outputs, commit, f"{output}/checkpoints/records", every, "update")

@@ -1,12 +1,13 @@
 """Folders as streams. The streaming jobs take any streaming DataFrame with the right columns, from Kafka too."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fretscope.operators.files import FILE_VERSION
+from fretscope.operators.joins import not_in
+from fretscope.scratch import checkpoint, counted_checkpoint
 from fretscope.sources import filesystem
-
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+from fretscope.sources.tables import read_parquet
 
 # A file keeps its time when it is copied in, and by default Spark would ignore one that is a week old.
 _ANY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
@@ -17,12 +18,15 @@ def watch_folder(spark: SparkSession, inbox: str, schema: StructType) -> DataFra
     return spark.readStream.schema(schema).options(**_ANY_FILE).parquet(inbox)
 
 
-def watch_raw_folders(spark: SparkSession, data_root: str) -> DataFrame:
-    """A stream of the files that appear in the raw stage, as rows of `schemas.IMAGE_FILES`.
+def announce_files(listing: DataFrame, inbox: str) -> DataFrame:
+    """Add the listed files that are new or changed to an inbox, and return the stream of all that it announces.
 
-    Spark's file source skips empty files and names that start with a dot or an underscore; a batch ingest sees them.
+    Spark's own file source would skip empty files and names that start with a dot or an underscore, like _DSC1.jpg.
     """
-    root = filesystem.qualified(spark, data_root)
-    files = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**_ANY_FILE).load(f"{root}/raw")
-    relative = F.substr("path", F.lit(len(root) + 2))
-    return files.select(relative.alias("path"), "length", F.col("modificationTime").alias("modified_at"), "content")
+    spark = listing.sparkSession
+    filesystem.make_folder(spark, inbox)
+    announced = read_parquet(spark, inbox, listing.schema)
+    new, n_new = counted_checkpoint(not_in(checkpoint(listing), announced, FILE_VERSION))
+    if n_new:
+        new.write.mode("append").parquet(inbox)
+    return watch_folder(spark, inbox, listing.schema)

@@ -11,9 +11,10 @@ from fretscope.functions.scores import exact, exact_mean
 from fretscope.functions.times import MICROS_PER_SECOND
 from fretscope.operators import drift
 from fretscope.operators.events import CAPTURED, capture_day
-from fretscope.scratch import checkpoint
 from fretscope.sources.store import Table
-from fretscope.streaming.core import append_batch, first_arrivals, start
+from fretscope.streaming.core import cached, first_arrivals, start, upsert_batch
+
+_WINDOW_KEY = ["model_version", "window_start"]
 
 
 def track_confidence(
@@ -32,20 +33,21 @@ def track_confidence(
             "model_version", "window.start AS window_start", "window.end AS window_end", "n_events", "mean_confidence"
         )
     )
-    commit = partial(append_batch, Table(events.sparkSession, f"{output}/windows"))
+    commit = partial(upsert_batch, Table(events.sparkSession, f"{output}/windows"), _WINDOW_KEY)
     return start(windows, commit, f"{output}/checkpoints/windows", every, "update")
 
 
 def read_windows(spark: SparkSession, output: str) -> DataFrame:
-    return Table(spark, f"{output}/windows").read_latest(["model_version", "window_start"])
+    return Table(spark, f"{output}/windows").read_latest(_WINDOW_KEY)
 
 
 class WindowAlerts:
     """One final alert for each closed window whose mean confidence is below the threshold.
 
-    Events must arrive in `logged_at` order. One that is logged more than `grace_seconds` after its capture is set
-    aside. A window closes once both the capture clock and the log clock are that far past its end; a watermark on
-    capture time alone would let one device with a wrong clock close windows early.
+    An event that is logged more than `grace_seconds` after its capture is set aside, and every other one is counted,
+    however delayed its delivery. A window closes once both the capture clock and the log clock are that far past its
+    end; a watermark on capture time alone would let one device with a wrong clock close windows early. Events that
+    arrive out of `logged_at` order can still raise an alert for a closed window, but never change or withdraw one.
     """
 
     def __init__(
@@ -58,8 +60,8 @@ class WindowAlerts:
         self.late_events = Table(spark, f"{output}/late_events")
         self.totals = Table(spark, f"{output}/daily_totals")
 
-    def start(self, events: DataFrame, every: str | None = None, horizon: str | None = "1 day") -> StreamingQuery:
-        unique = first_arrivals(events, ["event_id"], horizon)
+    def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
+        unique = first_arrivals(events, ["event_id"])
         return start(unique, self._commit, f"{self.output}/checkpoints/alerts", every)
 
     def finish(self) -> DataFrame:
@@ -68,13 +70,13 @@ class WindowAlerts:
         return self.alerts.read()
 
     def _commit(self, batch: DataFrame, token: str) -> None:
-        events = checkpoint(batch)
         captured, logged = F.unix_micros(CAPTURED), F.unix_micros("logged_at")
         is_late = logged - captured > self.grace
         clocks = [F.max(captured).alias("last_captured"), F.max(logged).alias("last_logged")]
-        totals = events.where(~is_late).groupBy(capture_day()).agg(*drift.confidence_totals(), *clocks)
-        self.late_events.append(events.where(is_late), token)
-        self.totals.append(totals.coalesce(1), token)
+        with cached(batch) as events:
+            totals = events.where(~is_late).groupBy(capture_day()).agg(*drift.confidence_totals(), *clocks)
+            self.late_events.append(events.where(is_late), token)
+            self.totals.append(totals.coalesce(1), token)
         self._raise_alerts("least(max(last_captured), max(last_logged))")
 
     def _raise_alerts(self, clock: str) -> None:
