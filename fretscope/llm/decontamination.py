@@ -113,7 +113,7 @@ def _item_marks(benchmark: DataFrame, window_words: int, gram_words: int) -> Dat
 
     items = benchmark.select("item_id", F.col("text").cast("string"))
     marks = items.mapInArrow(mark, f"{_MARK}, length long, item_id {items.schema[0].dataType.simpleString()}")
-    return marks.selectExpr("fingerprint", "item_id", "length", "before AS item_before", "after AS item_after").distinct()
+    return marks.drop("start", "end").withColumnsRenamed({"before": "item_before", "after": "item_after"}).distinct()
 
 
 def _sieve(wanted: DataFrame, n_wanted: int) -> np.ndarray:

@@ -34,7 +34,8 @@ class Banding:
     rows: int = 2
 
     def __post_init__(self):
-        if not (0 < self.percent <= 100 and 0 < self.recall < 1 and min(self.shingle_words, self.window - 1, self.rows) > 0):
+        has_size = self.shingle_words >= 1 and self.window >= 2 and self.rows >= 1
+        if not (has_size and 0 < self.percent <= 100 and 0 < self.recall < 1):
             raise ValueError(f"impossible settings: {self}")
 
     @property

@@ -26,7 +26,7 @@ BLOCK_SEPARATOR = "\n\n"
 _RELATIONS = _SIBLING, _NEAR, _FAR = range(3)
 
 # Phrases that are typical of short notices and footers.
-_STOCK_PHRASES = re.compile(r"©|cookie|rights reserved|subscribe|sign up|log in|privacy|advertisement|sponsored|comment")
+_STOCK_PHRASES = re.compile("©|cookie|rights reserved|subscribe|sign up|log in|privacy|advertisement|sponsored|comment")
 _NOTICE_CHARS = 200
 
 

@@ -35,7 +35,9 @@ _FILLER = (
 )
 
 
-def labelled_pages(pages: DataFrame, max_sampled: int = 200, n_composed: int = 600, max_chars: int = 20_000) -> DataFrame:
+def labelled_pages(
+    pages: DataFrame, max_sampled: int = 200, n_composed: int = 600, max_chars: int = 20_000
+) -> DataFrame:
     """Rows (html, text): the self-labelling ones of `max_sampled` pages of at most `max_chars`, and composed ones."""
     small = pages.select(F.col("html").cast("string")).where(F.length("html") <= max_chars)
     sample = bounded_sample(small.where(F.col("html").contains("<article")), max_sampled)

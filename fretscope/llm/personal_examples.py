@@ -124,7 +124,8 @@ def _filled(sentence: str, random: Random) -> Iterator[tuple[str | None, str]]:
 
 
 def _word(random: Random) -> str:
-    return "".join(random.choice("bcdfghklmnprstvz") + random.choice("aeiou") for _ in range(6))[: random.randint(2, 12)]
+    syllables = [random.choice("bcdfghklmnprstvz") + random.choice("aeiou") for _ in range(6)]
+    return "".join(syllables)[: random.randint(2, 12)]
 
 
 def _invented_passage(random: Random) -> str:

@@ -176,7 +176,8 @@ def calibrate(
 def _tallies(measured: DataFrame, labels: DataFrame, min_good: int, rules: Sequence[Rule]) -> DataFrame:
     """How many good and bad documents of each stratum begin to fail at each level, and the stratum's pool."""
     fails_from = F.array_min(F.array(*[rule.first_failing_level() for rule in rules]))
-    candidates = measured.where("NOT base_failed").groupBy("doc_id", "stratum").agg(F.min(fails_from).alias("fails_from"))
+    passing = measured.where("NOT base_failed")
+    candidates = passing.groupBy("doc_id", "stratum").agg(F.min(fails_from).alias("fails_from"))
     verdicts = labels.groupBy("doc_id").agg(F.min(F.col("quality").cast("int")).alias("quality"))
     tallies = (
         candidates.join(verdicts, "doc_id", "left")

@@ -27,7 +27,8 @@ def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
 
 
 def stored(data_dir: str, table: str, *columns: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pylist()]
+    rows = pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pylist()
+    return [tuple(row.values()) for row in rows]
 
 
 def invented_words(random: Random, count: int) -> list[str]:

@@ -33,7 +33,8 @@ def test_escaping_is_reversible_and_leaves_no_control_string(text):
 
 def test_shared_turns_are_emitted_once_with_their_positions_and_ancestors(spark, vocabulary):
     start, yes, no = [("system", "Be brief."), ("user", "Is it?")], ("assistant", "Yes"), ("assistant", "No")
-    conversations = {1: [*start, yes], 2: [*start, no], 3: [*start, yes, ("user", "Sure?"), no], 4: [*start, no], 5: [yes]}
+    conversations = {1: [*start, yes], 2: [*start, no], 3: [*start, yes, ("user", "Sure?"), no], 4: [*start, no]}
+    conversations[5] = [yes]
     (tree,) = chat_trees(frame(spark, as_rows(conversations), TURNS), vocabulary).collect()
     assert len(tree.nodes) == 7
     assert [node.start for node in tree.nodes] == [0] + [node.end for node in tree.nodes[:-1]]
@@ -49,7 +50,8 @@ def test_shared_turns_are_emitted_once_with_their_positions_and_ancestors(spark,
 
 
 def test_a_hot_prompt_and_a_hot_conversation_are_split_into_bounded_trees(spark, vocabulary, as_on_a_cluster):
-    conversations = {n: [("system", "Be brief."), ("user", f"{n if n % 3 else 0}?"), ("assistant", "Yes")] for n in range(300)}
+    prompt, answer = ("system", "Be brief."), ("assistant", "Yes")
+    conversations = {n: [prompt, ("user", f"{n if n % 3 else 0}?"), answer] for n in range(300)}
     trees = chat_trees(frame(spark, as_rows(conversations), TURNS), vocabulary, max_tokens=200, max_conversations=20)
     assert all(len(tree.input_ids) <= 200 and len(tree.conversations) <= 20 for tree in trees.collect())
     assert {row.conv_id: row.turns for row in read_conversations(trees, vocabulary).collect()} == conversations

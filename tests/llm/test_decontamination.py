@@ -39,8 +39,10 @@ def test_odd_rows(spark):
     passage = " ".join(invented_words(Random(6), 12))
     long_text = f"{' '.join(invented_words(Random(7), 300_000))} {passage}"
     docs = [(1, None), (2, ""), (3, "?!"), (4, passage.upper().replace(" ", ", ")), (4, passage), (None, "x Lone y")]
-    docs += [(5, long_text), (6, "lone"), (6, "lone"), (7, "alone"), (8, "no name here"), (9, "CAFÉ olé"), (10, "café olé")]
-    items = [("a", passage), ("a", passage), ("b", "LONE"), ("c", None), ("d", "..."), (None, "no name"), ("e", "Café olé")]
+    docs += [(5, long_text), (6, "lone"), (6, "lone"), (7, "alone"), (8, "no name here")]
+    docs += [(9, "CAFÉ olé"), (10, "café olé")]
+    items = [("a", passage), ("a", passage), ("b", "LONE"), ("c", None), ("d", "..."), (None, "no name")]
+    items += [("e", "Café olé")]
     rows = with_clashes(frame(spark, docs), "row", "marks", "item_id", "n_hit")
     assert_equals_brute_force(find_contamination(rows, frame(spark, items, ITEMS)), docs, items)
 

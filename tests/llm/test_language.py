@@ -37,7 +37,8 @@ def test_held_out_accuracy_on_the_stored_documents(spark, data_dir):
 
 
 def test_close_languages_are_told_apart_within_their_family(model):
-    assert [(family.languages, family.duels.shape[1]) for family in model.families] == [(("aa", "ab", "ac"), 3), (("zz",), 0)]
+    n_duels = {family.languages: family.duels.shape[1] for family in model.families}
+    assert n_duels == {("aa", "ab", "ac"): 3, ("zz",): 0}
     random, truth = Random(2), list(SYLLABLES) * 50
     predicted, _ = model.predict([sentence(language, random) for language in truth])
     assert (predicted == truth).mean() >= 0.98

@@ -57,7 +57,9 @@ def test_each_piece_goes_where_the_sum_of_squares_is_least():
         windows.place(Piece(0, size, 0, np.zeros(size)))
 
 
-@pytest.mark.parametrize(("top_up", "max_open", "most_padding"), [(False, 4096, 0.01), (True, 4096, 0.0002), (True, 20, 0.02)])
+@pytest.mark.parametrize(
+    ("top_up", "max_open", "most_padding"), [(False, 4096, 0.01), (True, 4096, 0.0002), (True, 20, 0.02)]
+)
 def test_little_is_left_for_padding(top_up, max_open, most_padding):
     sizes = np.random.default_rng(2).integers(1, 150, 8000).tolist()
     windows = list(packed((Piece(n, size, 0, np.zeros(size)) for n, size in enumerate(sizes)), 100, top_up, max_open))
@@ -90,7 +92,8 @@ def test_odd_rows(spark, vocabulary, by_word):
     tokens = defaultdict(list)
     for sequence in sequences:
         ids = np.frombuffer(sequence.ids, "<u4").tolist()
-        assert ids[sequence.n_tokens :] == ([] if sequence.n_tokens.bit_count() == 1 else [7] * (512 - sequence.n_tokens))
+        n_padding = 0 if sequence.n_tokens.bit_count() == 1 else 512 - sequence.n_tokens
+        assert ids[sequence.n_tokens :] == [7] * n_padding
         for piece in sequence.pieces:
             tokens[piece.doc_id] += ids[piece.offset :][: piece.length]
     expected = {1: (1, 1), 2: (1, 1), 3: (4, 2), None: (3, 1), 4: (100_001, 1)}

@@ -14,7 +14,8 @@ hosts, paths = st.text("ab.", min_size=1, max_size=5), st.text("ab/", max_size=5
 @settings(database=None, deadline=None, max_examples=300)
 @given(st.lists(st.tuples(hosts, paths, st.booleans()), max_size=30), hosts, paths)
 def test_the_trie_equals_trying_every_rule(rules, host, path):
-    fitting = [(len(h + p), blocks, h + p) for h, p, blocks in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+    of_host = [(name, prefix, blocks) for name, prefix, blocks in rules if f".{host}".endswith(f".{name}")]
+    fitting = [(len(name + start), blocks, name + start) for name, start, blocks in of_host if path.startswith(start)]
     assert max(RuleTrie(rules).matches(host, path), default=None) == max(fitting, default=None)
 
 
@@ -42,7 +43,8 @@ def test_precedence_and_odd_rows_in_one_trie_or_several(spark, trie_chars):
 
 def test_empty_tables(spark):
     assert judge_urls(frame(spark, [], PAGES), frame(spark, [("block", "org", "/")], RULES)).collect() == []
-    assert judge_urls(frame(spark, [(1, "http://example.org/")], PAGES), frame(spark, [], RULES)).first().verdict == "allow"
+    pages = frame(spark, [(1, "http://example.org/")], PAGES)
+    assert judge_urls(pages, frame(spark, [], RULES)).first().verdict == "allow"
 
 
 def test_pages_are_not_shuffled_and_their_html_is_not_read(spark, data_dir):
