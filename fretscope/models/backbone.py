@@ -16,6 +16,8 @@ _LINE_WIDTHS = (1, 2, 3)
 
 # The mean level, from 0 to 1, below which a picture begins to count as dark.
 _WELL_LIT = 0.35
+_DIM_LEVELS = np.linspace(0, 0.6, 5)
+_BIN_SPREAD = 0.08
 
 
 def colour_and_texture(tensors: np.ndarray) -> np.ndarray:
@@ -24,17 +26,23 @@ def colour_and_texture(tensors: np.ndarray) -> np.ndarray:
 
 
 def any_light(tensors: np.ndarray) -> np.ndarray:
-    """`colour_and_texture`, and for dark pictures the same once more with their exposure evened out."""
-    mean, spread = (np.float32(values)[:, None, None] for values in (CHANNEL_MEAN, CHANNEL_STD))
+    """`colour_and_texture`, and for dark pictures the exact colours of what stands out, which stage light shifts."""
     vectors = []
     for coarse in pool(tensors, 28):
-        levels = coarse * spread + mean
+        levels = coarse.reshape(3, -1).T * CHANNEL_STD + CHANNEL_MEAN
         darkness = np.clip((_WELL_LIT - levels.mean()) / (_WELL_LIT / 2), 0, 1)
-        evened = (levels * mean / max(levels.mean(), 0.02) - mean) / spread
-        vectors.append(np.concatenate([_described(coarse), darkness * _described(evened), [darkness]]))
+        vectors.append(np.concatenate([_described(coarse), darkness * _subject_colours(levels), [darkness]]))
     return np.float32(vectors)
 
 
+def _subject_colours(levels: np.ndarray) -> np.ndarray:
+    """A smooth histogram of RGB levels, in which a cell counts as far as it differs from the backdrop."""
+    contrast = ((levels - np.median(levels, axis=0)) ** 2).sum(axis=1)
+    weights = np.minimum(contrast / (0.3 * contrast.max() + 1e-9), 1) ** 2
+    red, green, blue = np.exp(-(((levels.T[:, None] - _DIM_LEVELS[:, None]) / _BIN_SPREAD) ** 2) / 2)
+    return np.sqrt(((red[:, None] * green) @ (blue * weights).T).ravel() / (weights.sum() + 1e-9) + 1e-3)
+
+
 def _described(coarse: np.ndarray) -> np.ndarray:
     brightness, warmth, greenness = np.tensordot(_OPPONENT_COLOURS, coarse, 1)
     closeness = np.maximum(0, np.cos(np.arctan2(greenness, warmth).ravel() - _HUES)) ** 8

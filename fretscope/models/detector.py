@@ -4,7 +4,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from fretscope.imaging.tensors import resize
+from fretscope.imaging.tensors import CHANNEL_MEAN, CHANNEL_STD, resize, to_tensor
+from fretscope.models.backbone import colour_and_texture
 
 _GRID = 56
 _EDGE = 3
@@ -46,3 +47,13 @@ def find_subject(rgb: np.ndarray) -> Box | None:
     top, left = first * rgb.shape[:2] // _GRID
     bottom, right = -(-(last + 1) * rgb.shape[:2] // _GRID)
     return Box(int(left), int(top), int(right), int(bottom), float(1 - unrest / peak))
+
+
+def scene_and_subject(tensors: np.ndarray) -> np.ndarray:
+    """A backbone that tells what the subject is: `colour_and_texture` of the whole picture and of the subject's box."""
+    close_ups = []
+    for tensor in tensors:
+        rgb = 255 * (tensor.transpose(1, 2, 0) * np.float32(CHANNEL_STD) + np.float32(CHANNEL_MEAN))
+        box = find_subject(rgb)
+        close_ups.append(to_tensor(rgb[box.top : box.bottom, box.left : box.right]) if box else tensor)
+    return np.hstack([colour_and_texture(tensors), colour_and_texture(np.stack(close_ups))])

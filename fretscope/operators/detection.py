@@ -14,7 +14,7 @@ from fretscope.imaging.headers import with_header
 from fretscope.imaging.pictures import map_pictures
 from fretscope.imaging.tensors import INPUT_SIDE, to_rgb, to_tensors
 from fretscope.models.backbone import Backbone
-from fretscope.models.detector import Box, find_subject
+from fretscope.models.detector import Box, find_subject, scene_and_subject
 from fretscope.models.networks import HeadOnBackbone, ImageModel, broadcast_classifier
 from fretscope.operators import scoring, training
 from fretscope.scratch import checkpoint
@@ -26,7 +26,7 @@ _BOX = schemas.struct(**dict.fromkeys(("left", "top", "right", "bottom"), schema
 
 
 def fit_gate(
-    curated: DataFrame, annotated: DataFrame, backbone: Backbone, pass_share: float = 0.98
+    curated: DataFrame, annotated: DataFrame, backbone: Backbone = scene_and_subject, pass_share: float = 0.98
 ) -> ImageModel | None:
     """A model that tells pictures with an instrument from those without; None unless there are some of both.
 
@@ -40,10 +40,10 @@ def fit_gate(
     )
     pictures = pictures.withColumns({"split": F.lit("train"), "image_hash": content_hash("content")})
     vectors = checkpoint(scoring.with_tensor_features(with_header(pictures), backbone))
-    data = training.describe(vectors, PRESENCE, "image_hash")
+    data = training.describe(training.balanced(vectors, "label"), PRESENCE, "image_hash")
     if not data.has_every_class:
         return None
-    head = training.fit_head(data, "gate", weight_decay=0.003, standardize=True, tolerance=1e-6)
+    head = training.fit_head(data, "gate", weight_decay=0.003, standardize=True, tolerance=1e-5)
     lead = F.col("logits")[1] - F.col("logits")[0]
     lowest = scoring.head_logits(vectors.where("is_curated"), [head]).agg(F.percentile_approx(lead, 1 - pass_share))
     easing = max(0.0, 1e-3 - (lowest.first()[0] or 0.0))
@@ -79,7 +79,7 @@ def detected_and_classified(
         return {"instrument_score": chances, "box": shares, "logits": [share and next(logits) for share in shares]}
 
     outputs = {"instrument_score": schemas.DOUBLE, "box": _BOX, "logits": schemas.DOUBLES}
-    found = map_pictures(images, classify_crops, side=2 * INPUT_SIDE, **outputs)
+    found = map_pictures(images.drop(*outputs), classify_crops, side=2 * INPUT_SIDE, **outputs)
     sizes = zip(_BOX.names, ("width", "height") * 2)
     in_pixels = F.struct(*[F.round(F.col("box")[side] * F.col(size)).cast("int").alias(side) for side, size in sizes])
     return scoring.with_decision(found.withColumn("box", F.when(F.col("box").isNotNull(), in_pixels)))

@@ -14,6 +14,7 @@ from fretscope.domain import SPLITS
 from fretscope.functions import scores
 from fretscope.models.networks import LinearHead
 from fretscope.operators.datasets import fingerprints
+from fretscope.operators.joins import broadcast_if_small
 from fretscope.session import task_count
 
 # A solver makes dozens of passes, so a task with fewer rows than this would be mostly overhead.
@@ -25,6 +26,12 @@ def labelled(rows: DataFrame, classes: Sequence[str], splits: Sequence[str] = SP
     return rows.where(F.col("label").isin(*classes) & F.col("split").isin(*splits))
 
 
+def balanced(rows: DataFrame, *columns: str) -> DataFrame:
+    """Add a `weight` by which each combination of values of the columns counts the same in the train split."""
+    sizes = rows.where("split = 'train' AND features IS NOT NULL").groupBy(*columns).count()
+    return rows.join(broadcast_if_small(sizes.selectExpr(*columns, "1 / count AS weight")), list(columns), "left")
+
+
 def _class_index(classes: Sequence[str]) -> Column:
     return F.array_position(F.lit(list(classes)), F.col("label")) - 1
 
@@ -54,20 +61,21 @@ def fit_head(data: TrainingSet, version: str, weight_decay: float, standardize:
     """Logistic regression on the `features` of the train split, with MLlib.
 
     It minimises the mean log loss plus weight_decay / 2 times the sum of the squared weights. With `standardize`
-    the penalty applies as if every feature had been scaled to unit variance.
+    the penalty applies as if every feature had been scaled to unit variance. Rows may have a `weight`.
     """
+    importance = F.col("weight") if "weight" in data.rows.columns else F.lit(1.0)
     train = (
         labelled(data.rows, data.classes, ["train"])
         .where("features IS NOT NULL")
-        .select(array_to_vector(F.col("features")).alias("features"), _class_index(data.classes).alias("label"))
+        .select(array_to_vector(F.col("features")), _class_index(data.classes), importance)
+        .toDF("features", "label", "weight")
     )
     worthwhile_tasks = 1 + data.n_train // _MIN_ROWS_PER_TASK
     if worthwhile_tasks < task_count(train.sparkSession):
         train = train.repartition(worthwhile_tasks)
     family = "binomial" if len(data.classes) == 2 else "multinomial"
-    model = LogisticRegression(
-        family=family, regParam=weight_decay, standardization=standardize, tol=tolerance, maxIter=1000
-    ).fit(train)
+    solver = LogisticRegression(family=family, regParam=weight_decay, standardization=standardize, weightCol="weight")
+    model = solver.setTol(tolerance).setMaxIter(1000).fit(train)
     weight, bias = model.coefficientMatrix.toArray(), model.interceptVector.toArray()
     if family == "binomial":
         weight, bias = np.concatenate([-weight, weight]) / 2, np.concatenate([-bias, bias]) / 2

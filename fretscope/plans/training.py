@@ -203,8 +203,8 @@ def retrain_with_concerts(
 ) -> DataFrame:
     """Train on the split folders plus the annotated concert pictures, and compare with the deployed model.
 
-    Returns the test pictures with their lighting and both models' scores. Their accuracy per label and lighting goes
-    to {experiment}/lighting_reports.
+    Each label in each lighting weighs the same, so that darkness itself is no hint. Returns the test pictures with
+    both models' scores. Their accuracy per label and lighting goes to {experiment}/lighting_reports.
     """
     run_id = new_run_id("concerts")
     concerts = training.labelled(annotated.where("setting = 'concert'"), LABELS)
@@ -212,20 +212,21 @@ def retrain_with_concerts(
     images = added.where("is_valid").withColumn("is_added", F.lit(True))
     images = images.union(_split_images(source).select(*added.columns, F.lit(False)))
 
-    vectors = checkpoint(scoring.with_tensor_features(images, BACKBONES[backbone]))
-    notes = {"n_added": vectors.where("is_added AND split = 'train' AND features IS NOT NULL").count()}
-    after = train_head(vectors, experiment, run_id=run_id, identity="image_hash", input_kind=backbone, notes=notes)
-    before = scoring.classified(images.where("split = 'test'"), deployed).selectExpr(
-        "path", "label", "lighting", "electric AS electric_before", "predicted_class AS predicted_before"
+    before = scoring.classified(images, deployed).selectExpr(
+        "path", "lighting", "electric AS electric_before", "predicted_class AS predicted_before"
     )
-    compared = checkpoint(before.join(after.select("path", "electric", "predicted_class"), "path"))
+    vectors = checkpoint(scoring.with_tensor_features(images, BACKBONES[backbone]).join(before, "path"))
+    notes = {"n_added": vectors.where("is_added AND split = 'train' AND features IS NOT NULL").count()}
+    weighted = training.balanced(vectors, "label", "lighting")
+    after = train_head(weighted, experiment, run_id=run_id, identity="image_hash", input_kind=backbone, notes=notes)
+    compared = after.where("split = 'test'")
     report = compared.where("lighting IS NOT NULL").groupBy(F.lit(run_id).alias("run_id"), "label", "lighting").agg(
         F.count("*").alias("n_images"),
         F.expr("avg(int(predicted_before = label)) AS accuracy_before"),
         F.expr("avg(int(predicted_class = label)) AS accuracy_after"),
     )
     Table(experiment.spark, f"{experiment.path}/lighting_reports").append(report, run_id)
-    return compared.drop("predicted_before")
+    return compared.select("path", "label", "lighting", "electric_before", "electric", "predicted_class")
 
 
 def fine_tune(
@@ -251,7 +252,7 @@ def fine_tune(
 
     def fit(vectors: DataFrame, epoch: int) -> LinearHead:
         fresh = data._replace(rows=vectors)
-        return training.fit_head(fresh, f"{run_id}-{epoch}", settings.weight_decay, standardize=True, tolerance=1e-9)
+        return training.fit_head(fresh, f"{run_id}-{epoch}", settings.weight_decay, standardize=True, tolerance=1e-7)
 
     network, vectors = pretrained, forward(pretrained, 0)
     data = training.describe(vectors, LABELS, "image_hash")

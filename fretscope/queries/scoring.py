@@ -69,7 +69,7 @@ def extract_image_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_then_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-stage scoring of every valid image: whether and where it shows an instrument, and the decision on that."""
     model, curated = deployed_model(spark, data_dir), packed_files(spark, data_dir).read_files(*CURATED_FOLDERS)
-    gate = detection.fit_gate(curated, annotated_pictures(spark, data_dir), pretrained_network(spark, data_dir))
+    gate = detection.fit_gate(curated, annotated_pictures(spark, data_dir))
     detected = detection.detected_and_classified(_valid_images(spark, data_dir), model, gate)
     outcome = "if(decode_error IS NOT NULL, 'undecoded', if(box IS NULL, 'rejected', 'classified'))"
     box = [f"box.{name} AS box_{name}" for name in ("left", "top", "right", "bottom")]

@@ -380,7 +380,7 @@ def test_the_gate_rejects_plain_shapes_and_passes_the_curated_pictures(spark, da
     data_dir = f"{data_root}/sf0.1"
     curated = inputs.packed_files(spark, data_dir).read_files(*CURATED_FOLDERS)
     annotated = inputs.annotated_pictures(spark, data_dir)
-    gate = detection.fit_gate(curated, annotated, inputs.pretrained_network(spark, data_dir))
+    gate = detection.fit_gate(curated, annotated)
 
     def passing_share(pictures) -> float:
         judged = detection.detected_and_classified(pictures, random_network(), gate).where("decode_error IS NULL")
