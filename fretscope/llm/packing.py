@@ -20,8 +20,9 @@ from fretscope.llm.tokenizing import encoder_for, shared_vocabulary
 
 _PIECE = pa.struct(dict.fromkeys(["doc_id", "start", "length", "doc_tokens", "offset"], pa.int64()))
 _SEQUENCES = pa.schema({"n_tokens": pa.int64(), "ids": pa.binary(), "pieces": pa.list_(_PIECE)})
+_NO_WINDOW = 1 << 30
 _TOKENS_PER_BATCH = 1 << 19
-_PORTION_BYTES = 2 << 20
+_PORTION_BYTES = 1 << 18
 
 
 class Piece(NamedTuple):
@@ -97,32 +98,35 @@ class OpenWindows:
     def __init__(self, capacity: int):
         self.capacity, self.n_open = capacity, 0
         self.counts = np.zeros(capacity + 1, np.int32)
+        # By how much the sum of squares changes if a window leaves a level or arrives at it. Empty and full are free.
+        self._leaving, self._arriving = np.full(capacity + 1, _NO_WINDOW, np.int32), np.ones(capacity + 1, np.int32)
+        self._leaving[0] = self._arriving[capacity] = 0
         self._by_level: dict[int, list[list[Piece]]] = defaultdict(list)
 
     def best_level(self, size: int) -> int:
         """The level at which a piece leaves the least sum of squared counts; the fullest on ties; 0 opens a window."""
-        leaving, arriving = self.counts[: self.capacity - size + 1], self.counts[size:]
-        change = np.where(leaving > 0, 1 - 2 * leaving, np.inf)
-        change[0] = 0
-        change[:-1] += 2 * arriving[:-1] + 1
-        return len(change) - 1 - int(np.argmin(change[::-1]))
+        fullest = self.capacity - size
+        return fullest - int((self._leaving[: fullest + 1] + self._arriving[size:])[::-1].argmin())
 
     def place(self, piece: Piece) -> list[Piece] | None:
         """Add a piece to a window of the best level, and give that window up if it is now full."""
         level, window = self.best_level(len(piece.ids)), []
         if level:
             window = self._by_level[level].pop()
-            self.counts[level] -= 1
-            self.n_open -= 1
+            self._count(level, -1)
         window.append(piece)
         level += len(piece.ids)
         if level == self.capacity:
             return window
         self._by_level[level].append(window)
-        self.counts[level] += 1
-        self.n_open += 1
+        self._count(level, 1)
         return None
 
+    def _count(self, level: int, change: int) -> None:
+        self.n_open += change
+        self.counts[level] = count = int(self.counts[level]) + change
+        self._leaving[level], self._arriving[level] = 1 - 2 * count if count else _NO_WINDOW, 2 * count + 1
+
     def closed(self, top_up: bool) -> Iterator[list[Piece]]:
         """All windows, fullest first. With `top_up`, the emptiest are poured into the gaps of the others."""
         levels = sorted(self._by_level, reverse=True)

@@ -1,28 +1,32 @@
 """Turning texts into token ids inside tasks, with a vocabulary file of the `tokenizers` library."""
 
 import os
+import re
 import string
+from array import array
 from functools import lru_cache
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from fretscope.llm.arrays import look_up, offsets_of, ranges, true_runs
-from fretscope.llm.words import WHITE_SPACE, is_among, joined_bytes, slice_hashes
+from fretscope.llm.arrays import begins_run, offsets_of
+from fretscope.llm.words import WHITE_SPACE, joined_bytes, slice_hashes
 from fretscope.shipping import ship_package
 
-# Punctuation that is looked up apart from the letters before it.
-_TRAILING = b".,;:!?#$%&*)"
+# Words end at white space, and also where common punctuation trails a letter. Other bytes are of kind 0.
+_SPACE, _LETTER, _TRAILING = 1, 2, 3
+_KINDS = {_SPACE: WHITE_SPACE, _LETTER: string.ascii_letters.encode(), _TRAILING: b".,;:!?#$%&*)"}
+_BYTE_KINDS = bytes(sum(kind for kind, members in _KINDS.items() if byte in members) for byte in range(256))
 
-# A worker's cache starts afresh beyond this many ids, which is about 50 MB with their words' hashes.
-_MAX_CACHED_IDS = 5_000_000
-_WORDS_PER_CALL = 1000
+_END_OF_CYRILLIC = 0x530
+
+# A worker's cache has 50 MB of slots, and starts afresh beyond about 50 MB of ids.
+_SLOT_BITS = 22
+_MAX_CACHED_IDS = 10_000_000
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -52,50 +56,63 @@ class TextEncoder:
 
 
 class WordEncoder(TextEncoder):
-    """Gives each distinct word to the tokenizer once, which is about ten times as fast.
+    """Remembers the ids of words, which is about ten times as fast.
 
-    The ids are the same if the tokenizer drops white space and never joins a letter to the punctuation after it.
+    The ids are the same if the tokenizer drops white space, takes a run of letters as a word by itself, and
+    normalises European letters one by one.
     """
 
     def __init__(self, vocabulary: str):
         super().__init__(vocabulary)
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        letters = filter(str.isalpha, map(chr, range(_END_OF_CYRILLIC)))
+        parts = {letter: splitter.pre_tokenize_str(normalizer.normalize_str(letter)) for letter in letters}
+        self._spellings = {ord(letter): found[0][0] for letter, found in parts.items() if len(found) == 1}
+        self._plain_word = re.compile(f"[{''.join(map(chr, self._spellings))}]+")
+        self._model = self.tokenizer.model
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if len(self._ids) > _MAX_CACHED_IDS:
             self._forget()
         data, text_offsets = joined_bytes(texts)
-        cuts = 1 + np.flatnonzero(is_among(data, string.ascii_letters.encode())[:-1] & is_among(data, _TRAILING)[1:])
-        edges = true_runs(~is_among(data, WHITE_SPACE))
-        starts, ends = (np.sort(np.concatenate([edge, cuts]), kind="stable") for edge in edges)
-
-        words, hashes = pd.factorize(slice_hashes(data, starts, ends), sort=True)
-        examples = np.empty(len(hashes), np.int64)
-        examples[words] = np.arange(len(words))
-        is_new = ~look_up(self._hashes, hashes)[1]
-        new_slices = zip(starts[examples[is_new]].tolist(), ends[examples[is_new]].tolist())
-        self._learn(hashes[is_new], [data[start:end].decode() for start, end in new_slices])
-
-        firsts, counts = self._extents[np.searchsorted(self._hashes, hashes)][words].T
-        return offsets_of(counts)[np.searchsorted(starts, text_offsets)], self._ids[ranges(firsts, counts)]
+        kinds = np.frombuffer((b" " + data).translate(_BYTE_KINDS), np.uint8)
+        is_cut = (kinds[:-1] == _LETTER) & (kinds[1:] == _TRAILING)
+        is_space = kinds == _SPACE
+        starts = np.flatnonzero(is_cut | (is_space[:-1] > is_space[1:]))
+        ends = np.flatnonzero(is_cut | (is_space[:-1] < is_space[1:]))
+
+        numbers = self._word_numbers(data, starts, ends)
+        buffers = [None, pa.py_buffer(self._byte_offsets), pa.py_buffer(self._ids)]
+        cached = pa.Array.from_buffers(pa.binary(), len(self._byte_offsets) - 1, buffers)
+        _, offsets, ids = cached.take(numbers).buffers()
+        offsets = np.frombuffer(offsets, np.int32)[np.searchsorted(starts, text_offsets)] // self._ids.itemsize
+        return offsets, np.frombuffer(ids, np.uint32, offsets[-1])
 
     def _forget(self) -> None:
-        self._hashes, self._extents = np.empty(0, np.uint64), np.empty((0, 2), np.int32)
-        self._ids = np.empty(0, np.uint32)
-
-    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        if not words:
-            return
-        ids, counts = [self._ids], []
-        for some in batched(words, _WORDS_PER_CALL):
-            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.uint32))
-            counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        counts, places = np.concatenate(counts), np.searchsorted(self._hashes, hashes)
-        extents = np.column_stack([len(self._ids) + offsets_of(counts)[:-1], counts])
-        self._hashes = np.insert(self._hashes, places, hashes)
-        self._extents = np.insert(self._extents, places, extents, axis=0)
-        self._ids = np.concatenate(ids)
+        self._slot_hashes, self._slot_numbers = (np.zeros(1 << _SLOT_BITS, kind) for kind in (np.uint64, np.int32))
+        self._byte_offsets, self._ids = array("i", [0]), array("I")
+
+    def _word_numbers(self, data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Where each word's ids are kept. A word has one slot by its hash, which a new word takes over."""
+        hashes = slice_hashes(data, starts, ends)
+        slots = (hashes >> (64 - _SLOT_BITS)).view(np.int64)
+        numbers, missed = self._slot_numbers.take(slots), np.flatnonzero(self._slot_hashes.take(slots) != hashes)
+        _, firsts, ranks = np.unique(hashes[missed], return_index=True, return_inverse=True)
+        numbers[missed] = len(self._byte_offsets) - 1 + ranks
+        new = missed[firsts]
+        for start, end in zip(starts[new].tolist(), ends[new].tolist()):
+            self._ids.extend(self._word_ids(data[start:end].decode()))
+            self._byte_offsets.append(len(self._ids) * self._ids.itemsize)
+        new = new[begins_run(slots[new])]
+        self._slot_hashes[slots[new]], self._slot_numbers[slots[new]] = hashes[new], numbers[new]
+        return numbers
+
+    def _word_ids(self, word: str) -> list[int]:
+        """A plain word goes straight to the model. Normalising and splitting it would take three times as long."""
+        if self._plain_word.fullmatch(word):
+            return [token.id for token in self._model.tokenize(word.translate(self._spellings))]
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
 
 
 @lru_cache(maxsize=1)

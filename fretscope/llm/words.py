@@ -5,7 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from fretscope.llm.arrays import combined, mix, offsets_of, ranges, true_runs
+from fretscope.llm.arrays import combined, offsets_of, ranges, true_runs
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
@@ -24,11 +24,16 @@ def is_among(data: bytes, wanted: bytes) -> np.ndarray:
 def slice_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of all bytes of each non-empty slice, read eight at a time."""
     octets = np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,))
-    n_octets = (ends - starts + 7) >> 3
-    positions = np.repeat(starts, n_octets) + 8 * ranges(np.zeros_like(starts), n_octets)
-    left = (np.repeat(ends, n_octets) - positions).view(np.uint64)
-    own_bytes = octets[positions] << (64 - 8 * np.minimum(left, 8))
-    return np.add.reduceat(mix(mix(own_bytes) + left), offsets_of(n_octets)[:-1])
+
+    def term(positions: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        left = (ends - positions).view(np.uint64)
+        return combined(left, octets[positions] << (64 - 8 * np.minimum(left, 8)))
+
+    hashes, long = term(starts, ends), np.flatnonzero(ends - starts > 8)
+    n_more = (ends[long] - starts[long] - 1) >> 3
+    more = term(np.repeat(starts[long], n_more) + 8 * ranges(np.ones_like(long), n_more), np.repeat(ends[long], n_more))
+    hashes[long] += np.add.reduceat(more, offsets_of(n_more)[:-1])
+    return hashes
 
 
 @dataclass(frozen=True)
