@@ -6,13 +6,12 @@ import uuid
 from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from io import StringIO
+from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from fretscope import schemas
-
 START = datetime(2025, 3, 3, tzinfo=UTC)
 
 
@@ -96,8 +95,8 @@ def stored_rows(data_dir: str, name: str) -> list[dict]:
 
 def run_sql(statement: str, data_dir: str) -> list[dict]:
     with duckdb.connect() as database:
-        for name in schemas.TABLES:
-            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         return database.sql(statement).to_arrow_table().to_pylist()
 
 
