@@ -11,11 +11,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def positions(count: Column) -> Column:
-    """0 to count - 1, and nothing if count isn't positive."""
-    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
+def onward(words: Column, size: int) -> Column:
+    """For every position, a struct w0, w1, ... of the `size` words from there on, with nulls beyond the end."""
+    return F.arrays_zip(*[F.slice(words, step + 1, F.size(words)).alias(f"w{step}") for step in range(size)])
 
 
-def shingles(words: Column, size: int, key: Callable[..., Column] = F.xxhash64) -> Column:
-    """The key of every run of `size` words, in order. `words` should be a plain column or bound by `let`."""
-    return F.transform(positions(F.size(words) - size + 1), lambda at: key(*[words[at + step] for step in range(size)]))
+def shingles(words: Column, size: int) -> Column:
+    """Those structs of `onward` that are complete. Built without a lambda, they are computed by generated code."""
+    return F.slice(onward(words, size), 1, F.greatest(F.size(words) - size + 1, F.lit(0)))

@@ -10,8 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fretscope.llm.columns import let, shingles
+from fretscope.llm.columns import let, onward, shingles
 from fretscope.operators.joins import broadcast_if_small, narrowed
+from fretscope.operators.shaping import with_fields
 from fretscope.scratch import checkpoint
 
 # How many matches on either side are searched for a better reading of the same passage.
@@ -92,7 +93,8 @@ def _words() -> Column:
 
 
 def _spelled_shingles(words: Column, banding: Banding) -> Column:
-    return shingles(words, banding.shingle_words, lambda *parts: F.concat_ws(" ", *parts))
+    steps = range(banding.shingle_words)
+    return F.transform(shingles(words, len(steps)), lambda run: F.concat_ws(" ", *[run[f"w{step}"] for step in steps]))
 
 
 def _same_document() -> Column:
@@ -113,17 +115,19 @@ def _band_keys(rows: DataFrame, words: Column, carried: list[str], bands: Column
     """
     names = [f"s{step}" for step in range(banding.window)]
 
-    def windows(hashes: Column) -> Column:
-        return F.arrays_zip(*[F.slice(hashes, step + 1, F.size(hashes)).alias(name) for step, name in enumerate(names)])
+    def shingle(step: int) -> Column:
+        parts = [F.col(f"window.w{step + more}") for more in range(banding.shingle_words)]
+        return F.when(parts[-1].isNotNull(), F.xxhash64(*parts)).alias(names[step])
 
     def min_hash(row: int) -> Column:
         return F.least(*[F.xxhash64(F.col(name).bitwiseXOR(F.col("band") * banding.rows + row)) for name in names])
 
-    hashes = let(words, lambda words: shingles(words, banding.shingle_words))
+    windows = onward(F.col("split"), banding.window + banding.shingle_words - 1)
     key = F.when(F.col("band") == 0, F.col("s0")).otherwise(F.xxhash64(*map(min_hash, range(banding.rows))))
     return (
-        rows.select(*carried, F.posexplode(let(hashes, windows)).alias("at", "window"))
-        .select(*carried, "at", "window.*")
+        with_fields(rows, F.struct(words.alias("split")))
+        .select(*carried, F.posexplode(windows).alias("at", "window"))
+        .select(*carried, "at", *map(shingle, range(banding.window)))
         .withColumn("band", F.explode(bands))
         .withColumn("key", key)
     )

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fretscope.llm.columns import let, shingles
+from fretscope.llm.columns import let
 from fretscope.operators.joins import broadcast_if_small
 from fretscope.scratch import checkpoint
 
@@ -97,7 +97,7 @@ def measure(docs: DataFrame, stratum: str = "lang") -> DataFrame:
             "word_chars": F.length(F.array_join(words, "")),
             "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": let(shingles(words, _REPEAT_WINDOW), _words_in_repeats),
+            "n_repeat_words": let(_window_hashes(words), _words_in_repeats),
             "n_lines": F.size(lines),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
             "n_non_letters": F.regexp_count(text, F.lit(r"[^\p{L}\p{M}\x20\x09-\x0D]")),
@@ -112,6 +112,12 @@ def measure(docs: DataFrame, stratum: str = "lang") -> DataFrame:
     return measured.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
 
 
+def _window_hashes(words: Column) -> Column:
+    last = F.size(words) - _REPEAT_WINDOW
+    starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array())
+    return F.transform(starts, lambda at: F.xxhash64(*[words[at + step] for step in range(_REPEAT_WINDOW)]))
+
+
 def _words_in_repeats(windows: Column) -> Column:
     """How many words lie in windows whose hash occurs twice or more. Sorting finds them within the row."""
 
