@@ -6,9 +6,10 @@ spread over many tasks.
 """
 
 import re
-from collections.abc import Callable, Iterable, Iterator
+from base64 import b64decode
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import batched, groupby, takewhile
 from urllib.parse import quote, unquote
 
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
 from fretscope.llm.arrays import ranges, true_runs
 from fretscope.llm.tokenizing import shared_vocabulary
@@ -25,6 +26,15 @@ from fretscope.llm.tokenizing import shared_vocabulary
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 TRAINED_ROLE = "assistant"
 
+# These get the first ids after those of the vocabulary.
+_CONTROL_STRINGS = ("<|endoftext|>", TURN_START, TURN_END)
+
+# The customary split pattern of byte-level BPE.
+_PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+# Texts are encoded in stretches that end before a word if they can, since an endless word would stall the encoder.
+_STRETCH = re.compile(r".{1,10000}(?= \S|\Z)|.{1,10000}", re.DOTALL)
+
 _INTS = pa.list_(pa.int32())
 _INTERVAL = {"start": pa.int32(), "end": pa.int32()}
 _TREES = pa.schema(
@@ -103,16 +113,16 @@ def read_conversations(trees: DataFrame, vocabulary_path: str) -> DataFrame:
 
 
 class _Template:
-    """Writes turns as token ids and reads them back. Markers that the vocabulary lacks get its next free ids."""
+    """Writes turns as token ids and reads them back, by byte-level BPE ranks in tiktoken's format."""
 
     def __init__(self, vocabulary: str):
-        self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._tokenizer.no_truncation()
-        self._tokenizer.add_special_tokens([TURN_START, TURN_END])
-        self._frame: Callable[[str], list[int]] = lru_cache(maxsize=64)(self._ids)
+        ranks = {b64decode(token): int(rank) for token, rank in map(str.split, vocabulary.splitlines())}
+        markers = {marker: len(ranks) + number for number, marker in enumerate(_CONTROL_STRINGS)}
+        self._encoding = Encoding("chat", pat_str=_PRE_TOKEN, mergeable_ranks=ranks, special_tokens=markers)
+        self._frame = lru_cache(maxsize=64)(partial(self._encoding.encode, allowed_special="all"))
 
     def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        return [token for stretch in _STRETCH.findall(text) for token in self._encoding.encode_ordinary(stretch)]
 
     def encode(self, turn: Turn) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a turn, and which of them are under the loss mask."""
@@ -122,7 +132,7 @@ class _Template:
         return np.concatenate(parts).astype(np.int32), mask
 
     def decode(self, ids: np.ndarray) -> str:
-        return self._tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+        return self._encoding.decode(ids.tolist())
 
     @staticmethod
     def turns(formatted: str) -> list[Turn]:

@@ -23,7 +23,7 @@ from fretscope.operators.shaping import spread
 from fretscope.sources.tables import small_table
 
 PACKING_VOCABULARY = "word_bpe_49k.json"
-CHAT_VOCABULARY = "byte_bpe_50k.json"
+CHAT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
 URL_RULES = (
     {"verdict": "allow", "host": "com", "path": "/"},
