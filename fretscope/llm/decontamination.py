@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fretscope.llm.arrays import as_lists, portioned, ranges
 from fretscope.llm.words import Words
+from fretscope.llm.worker_memory import enter_stage
 from fretscope.operators.joins import MAX_BROADCAST_ROWS, skew_safe_join
 from fretscope.scratch import checkpoint
 from fretscope.shipping import ship_package
@@ -101,6 +102,7 @@ def _marks(words: Words, n_windows: np.ndarray, length: int, gram_words: int, si
 
 def _item_marks(benchmark: DataFrame, window_words: int, gram_words: int) -> DataFrame:
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        enter_stage()
         for batch in portioned(batches):
             words = Words.of(batch["text"], _SEPARATORS, window_words)
             lengths = np.minimum(words.counts, window_words)
@@ -131,6 +133,7 @@ def _marked_documents(docs: DataFrame, sieve: np.ndarray, lengths: list[int], gr
     shared_sieve = docs.sparkSession.sparkContext.broadcast(sieve)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        enter_stage()
         for batch in portioned(batches):
             words = Words.of(batch["text"], _SEPARATORS, max(lengths))
             marks = pa.concat_tables(

@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from fretscope.llm.arrays import from_lists, look_up, offsets_of
 from fretscope.llm.divide_skip import InvertedIndex
 from fretscope.llm.shingle_sets import shared_shingles
+from fretscope.llm.worker_memory import enter_stage
 from fretscope.operators.components import connected_components
 from fretscope.operators.joins import skew_safe_join
 from fretscope.scratch import checkpoint
@@ -98,6 +99,7 @@ def _sharded(classes: DataFrame, max_shingles: int, max_classes: int) -> DataFra
     """Add `shard`, the id of the first class in it."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        enter_stage()
         n_shingles, n_classes = 0, max_classes
         for batch in batches:
             shards = []
@@ -164,6 +166,7 @@ def _searched(classes: DataFrame, visits: DataFrame, percent: int) -> DataFrame:
     visitors = residents.join(visits, "class_id").withColumns({"shard": F.col("target"), "is_visitor": F.lit(True)})
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        enter_stage()
         for _, records in groupby(_records(batches), attrgetter("shard")):
             for findings in batched(_search_shard(records, percent), _FINDINGS_PER_BATCH):
                 yield pa.record_batch(list(zip(*findings)), schema=_FINDINGS)

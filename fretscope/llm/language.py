@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from fretscope.llm.arrays import as_lists, from_lists, offsets_of, portions
 from fretscope.llm.characters import LETTER, code_points, kind_table, lower_case_table
 from fretscope.llm.fitting import draw
+from fretscope.llm.worker_memory import enter_stage
 from fretscope.shipping import ship_package
 
 UNDETERMINED = "und"
@@ -94,6 +95,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
+        enter_stage()
         languages, scores = np.empty(len(texts), object), np.empty(len(texts))
         for rows in portions(texts, **_PORTION):
             languages[rows], scores[rows] = shared_model.value.predict(texts[rows].fill_null("").to_pylist())

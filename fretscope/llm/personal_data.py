@@ -13,6 +13,7 @@ from fretscope.llm.fitting import bounded_sample
 from fretscope.llm.mention_graph import Tokens, mention_graph
 from fretscope.llm.personal_patterns import PATTERN_KINDS, Span, pattern_spans
 from fretscope.llm.skip_chain import Graph, SkipChainField
+from fretscope.llm.worker_memory import enter_stage
 from fretscope.shipping import ship_package
 
 LABELS = ("other", "name", "address", "secret", "phone", "card")
@@ -38,6 +39,7 @@ def find_personal_data(docs: DataFrame, tagger: SkipChainField) -> DataFrame:
 
     @F.arrow_udf(from_arrow_type(_FINDINGS))
     def find(texts: pa.Array) -> pa.Array:
+        enter_stage()
         findings = []
         for rows in portions(texts, _PORTION_BYTES):
             some = texts[rows].fill_null("").to_pylist()

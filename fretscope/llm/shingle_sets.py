@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from fretscope.llm.arrays import as_lists, begins_run, from_lists, mix, owners, portioned, ranges, run_offsets
 from fretscope.llm.words import WHITE_SPACE, Words
+from fretscope.llm.worker_memory import enter_stage
 
 # What the value of a posting is: a shingle that may or may not be shared, one that is, or the size of the set.
 _UNDECIDED, _SHARED, _SIZE = range(3)
@@ -35,10 +36,12 @@ def shared_shingles(docs: DataFrame, shingle_words: int, percent: int, n_buckets
     postings = docs.mapInArrow(partial(_post, shingle_words=shingle_words, n_buckets=n_buckets), _PACKED)
 
     def sift(packed: pa.Table) -> pa.Table:
+        enter_stage()
         shared = _sift(_Postings.unpack(packed))
         return pa.table(shared.pack(_bucket(shared.ids, n_buckets)))
 
     def gather(packed: pa.Table) -> pa.Table:
+        enter_stage()
         return _gather(_Postings.unpack(packed), percent)
 
     return postings.groupBy("bucket").applyInArrow(sift, _PACKED).groupBy("bucket").applyInArrow(gather, _SETS)
@@ -82,6 +85,7 @@ def _post(batches: Iterator[pa.RecordBatch], shingle_words: int, n_buckets: int)
     A portion sends only its first posting of a shingle to that shingle's bucket. The others are known to be shared
     and go by their document, so a line that a third of all documents have weighs on no single bucket.
     """
+    enter_stage()
     for batch in portioned(batches, _PORTION_BYTES):
         ids, words = batch["doc_id"].to_numpy(), Words.of(batch["text"], WHITE_SPACE, shingle_words)
         counts = np.maximum(words.counts - shingle_words + 1, words.counts > 0)

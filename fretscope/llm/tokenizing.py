@@ -4,7 +4,6 @@ import os
 import re
 import string
 from array import array
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -15,6 +14,7 @@ from tokenizers import Tokenizer
 
 from fretscope.llm.arrays import begins_run, offsets_of
 from fretscope.llm.words import WHITE_SPACE, joined_bytes, slice_hashes
+from fretscope.llm.worker_memory import kept_for_stage
 from fretscope.shipping import ship_package
 
 # Words end at white space, and also where common punctuation trails a letter. Other bytes are of kind 0.
@@ -115,7 +115,7 @@ class WordEncoder(TextEncoder):
         return self.tokenizer.encode(word, add_special_tokens=False).ids
 
 
-@lru_cache(maxsize=1)
+@kept_for_stage
 def encoder_for(vocabulary: str, by_word: bool) -> TextEncoder:
-    """The encoder of this Python worker, which keeps it from task to task."""
+    """The encoder of this Python worker, which keeps it for all tasks of a stage."""
     return WordEncoder(vocabulary) if by_word else TextEncoder(vocabulary)
