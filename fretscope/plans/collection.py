@@ -73,5 +73,7 @@ def build_splits(spark: SparkSession, source: FileSource, new_root: str, output:
     placed = files.with_split(source.read_files(*CURATED_FOLDERS))
     target = FolderTree(spark, new_root)
     target.make_folders(SPLIT_FOLDERS)
-    target.write_files(placed.selectExpr("split_path AS path", "content"))
-    return Table(spark, f"{output}/splits").replace(placed.select("path", "label", "image_hash", "split", "split_path"))
+    carried = "label", "image_hash", "split"
+    copies = placed.selectExpr("split_path AS path", "content", "path AS origin", *carried)
+    listing = target.written(copies, "origin", *carried).selectExpr("origin AS path", *carried, "path AS split_path")
+    return Table(spark, f"{output}/splits").replace(listing)

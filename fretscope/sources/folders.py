@@ -107,18 +107,22 @@ class FolderTree:
 
     def write_files(self, files: DataFrame) -> None:
         """Store rows of (path, content and optionally modified_at) as files. Nothing is ever overwritten."""
-        root = self.root
+        self.written(files).write.format("noop").mode("append").save()
+
+    def written(self, files: DataFrame, *carried: str) -> DataFrame:
+        """Each file's path and `carried` columns. Computing a row stores its file, as `write_files` does."""
+        root, stored, listed = self.root, ["path", "content", "modified_at"], ["path", *carried]
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tree = TaskFiles(root)
             for batch in batches:
-                for row in batch.to_pylist():
+                for row in batch.select(stored).to_pylist():
                     tree.create(**row)
-                yield pa.record_batch({"n_files": [len(batch)]})
+                yield batch.select(listed)
 
         modified_at = F.unix_micros("modified_at") if "modified_at" in files.columns else F.lit(None).cast("long")
-        written = files.select("path", "content", modified_at.alias("modified_at")).mapInArrow(write, "n_files long")
-        written.write.format("noop").mode("append").save()
+        rows = files.select(*listed, "content", modified_at.alias("modified_at"))
+        return rows.mapInArrow(write, rows.select(*listed).schema)
 
     def _open_folders(self, entries: DataFrame, recursive: bool) -> DataFrame:
         """Replace each folder among the entries by what it holds."""

@@ -196,6 +196,20 @@ def test_splits_keep_copies_together_and_stay_put(spark, tmp_path):
     assert FolderTree(spark, f"{tmp_path}/new").list_files(recursive=True).count() == 15
 
 
+def test_splitting_reads_each_file_once(spark, tmp_path, monkeypatch):
+    source = packed(spark, [file_row(f"{CURATED_FOLDERS[0]}/{i}.png", picture(i)) for i in range(6)])
+    curated, n_read = source.read_files(*CURATED_FOLDERS), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(PackedFiles, "read_files", lambda *_: curated.mapInArrow(counted, curated.schema))
+    assert collection.build_splits(spark, source, f"{tmp_path}/new", f"{tmp_path}/report").count() == 6
+    assert n_read.value == 6
+
+
 @pytest.fixture(scope="module")
 def candidates(spark, data_dir) -> list[dict]:
     """The stored raw files that are named like images, with their probe and name parts, in order of path."""
