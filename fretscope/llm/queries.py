@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fretscope.llm.chat_trees import chat_trees, read_conversations
+from fretscope.llm.clustering import cluster_vectors
 from fretscope.llm.decontamination import find_contamination
+from fretscope.llm.infilling import fill_in_middle, restored
 from fretscope.llm.jaccard_join import jaccard_join
 from fretscope.llm.language import fit_language_model, identify_languages
 from fretscope.llm.license_templates import common_templates
 from fretscope.llm.licenses import scan_licenses
 from fretscope.llm.main_text import extract_main_text, fit_block_field
+from fretscope.llm.mixing import cycled_weights, plan_mix
 from fretscope.llm.packing import pack_documents
 from fretscope.llm.page_examples import labelled_pages
 from fretscope.llm.personal_data import find_personal_data, fit_tagger
@@ -25,6 +28,8 @@ from fretscope.sources.tables import small_table
 PACKING_VOCABULARY = "word_bpe_49k.json"
 CHAT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
+SOURCE_WEIGHTS = (5, 2, 1)
+
 URL_RULES = (
     {"verdict": "allow", "host": "com", "path": "/"},
     {"verdict": "block", "host": "example.com", "path": "/en/"},
@@ -132,3 +137,36 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
     pieces = sequences.select("sequence_id", F.inline(F.transform("pieces", with_checksum)))
     return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of the corpus's own size takes of each document, if sources weigh SOURCE_WEIGHTS in turn."""
+    docs = corpus_table(spark, data_dir, "documents")
+    allotments = plan_mix(spread(docs), cycled_weights(docs, SOURCE_WEIGHTS), max_epochs=3).allotments()
+    return allotments.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable vector's cluster among 16 after three rounds, with the inertias and a digest of its centroid."""
+    clustering = cluster_vectors(spread(corpus_table(spark, data_dir, "embeddings")), 16, dimensions=64, rounds=3)
+    clusters = clustering.clusters.selectExpr(
+        "cluster",
+        "try_cast(inertia AS long) AS cluster_inertia",
+        "try_cast(sum(inertia) OVER () AS long) AS inertia",
+        "sha2(array_join(CAST(centroid AS array<string>), ','), 256) AS centroid_sha256",
+    )
+    assigned = clustering.assignments.join(F.broadcast(clusters), "cluster")
+    return assigned.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for filling in the middle, with digests of the output and of the text read back."""
+    return fill_in_middle(corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored("output", "form"), 256).alias("restored_sha256"),
+    )

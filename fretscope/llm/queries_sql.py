@@ -43,3 +43,62 @@ SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesc
 FROM texts LEFT JOIN totals USING (id)
 WHERE NOT is_item
 """
+
+INFILLING_EXAMPLES = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS text, length(coalesce(text, '')) AS n,
+           [('0x' || substr(sha256('1:' || doc_id), 8 * i + 1, 8))::BIGINT FOR i IN range(4)] AS h
+    FROM documents
+), cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+           CASE WHEN n = 0 OR regexp_matches(text, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+                WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+), parts AS (
+    SELECT *, '<P>' || substr(text, 1, low) AS head, '<M>' || substr(text, low + 1, high - low) AS middle,
+           '<S>' || substr(text, high + 1) AS tail
+    FROM cut
+)
+SELECT doc_id, n, form, if(form = 'plain', NULL, low) AS prefix_chars,
+       if(form = 'plain', NULL, high - low) AS middle_chars,
+       sha256(CASE form WHEN 'plain' THEN text WHEN 'psm' THEN head || tail || middle
+                        ELSE tail || head || middle END) AS output_sha256,
+       sha256(text) AS restored_sha256
+FROM parts
+"""
+
+_NEAREST_CENTROIDS = """
+nearest{0} AS MATERIALIZED (
+    SELECT vec_id, cluster, sum((x - centre) * (x - centre))::BIGINT AS distance
+    FROM components JOIN centroids{0} USING (axis)
+    GROUP BY vec_id, cluster
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+)"""
+
+_MOVED_CENTROIDS = """
+centroids{1} AS MATERIALIZED (
+    SELECT cluster, axis, coalesce((total - (total % n + n) % n) // n, centre)::BIGINT AS centre
+    FROM centroids{0} LEFT JOIN (
+        SELECT cluster, axis, sum(x) AS total, count(*) AS n FROM components JOIN nearest{0} USING (vec_id) GROUP BY ALL
+    ) USING (cluster, axis)
+)"""
+
+EMBEDDING_CLUSTERS = f"""
+WITH kept AS (
+    SELECT * FROM embeddings WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64
+), components AS MATERIALIZED (
+    SELECT vec_id, generate_subscripts(embedding, 1) AS axis, floor(64 * unnest(embedding)::DOUBLE)::BIGINT AS x
+    FROM kept
+), centroids0 AS (
+    SELECT cluster, axis, x AS centre
+    FROM (SELECT vec_id, row_number() OVER (ORDER BY sha256('1:' || vec_id))::INTEGER - 1 AS cluster FROM kept)
+    JOIN components USING (vec_id)
+    WHERE cluster < 16
+), {", ".join(f"{_NEAREST_CENTROIDS}, {_MOVED_CENTROIDS}".format(i, i + 1) for i in range(3))},
+{_NEAREST_CENTROIDS.format(3)}
+SELECT vec_id, cluster, distance, (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+       (sum(distance) OVER ())::BIGINT AS inertia, centroid_sha256
+FROM nearest3 JOIN (
+    SELECT cluster, sha256(string_agg(centre, ',' ORDER BY axis)) AS centroid_sha256 FROM centroids3 GROUP BY cluster
+) USING (cluster)
+"""

@@ -9,12 +9,14 @@ from fretscope.llm import queries, queries_sql
     [
         (queries.url_verdicts, queries_sql.URL_VERDICTS),
         (queries.benchmark_contamination, queries_sql.BENCHMARK_CONTAMINATION),
+        (queries.embedding_clusters, queries_sql.EMBEDDING_CLUSTERS),
+        (queries.infilling_examples, queries_sql.INFILLING_EXAMPLES),
     ],
-    ids=["url_verdicts", "benchmark_contamination"],
+    ids=["url_verdicts", "benchmark_contamination", "embedding_clusters", "infilling_examples"],
 )
 def test_query_equals_its_sql(spark, data_dir, query, sql):
     with duckdb.connect() as database:
-        for table in ("documents", "benchmark", "pages"):
+        for table in ("documents", "benchmark", "pages", "embeddings"):
             database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         expected, found = database.sql(sql), query(spark, data_dir)
         assert found.columns == expected.columns
