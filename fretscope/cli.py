@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 import time
 from collections.abc import Sequence
@@ -63,6 +64,37 @@ def delete(spark: SparkSession, requests: str, catalog: str) -> None:
     Catalog(spark, catalog).delete(deletes).groupBy("deleted").count().show()
 
 
+def serve(spark: SparkSession, records: str, requests: str, catalog: str, run_id: str = "") -> None:
+    """Apply offered records, lookups and deletes in their common order. The same --run-id resumes a stopped run."""
+    offered = read_parquet(spark, records, schemas.CATALOG_INSERTS)
+    answers = Catalog(spark, catalog).serve(offered, read_parquet(spark, requests, schemas.CATALOG_REQUESTS), run_id)
+    answers.groupBy("request_kind", "found").count().show()
+
+
+def import_catalog(spark: SparkSession, export: str, catalog: str) -> None:
+    """Start a catalog from a Parquet export of an older store."""
+    target = Catalog(spark, catalog, read_parquet(spark, export, schemas.CATALOG))
+    if target.versions.exists():
+        raise SystemExit(f"{catalog} already holds a catalog")
+    print(f"imported {target.count()} records")
+
+
+def look_up(spark: SparkSession, catalog: str, key: str, source: str = "") -> None:
+    """Show the record whose internal id is KEY; with --source, the one that has KEY as that source's own id."""
+    stored = Catalog(spark, catalog)
+    record = stored.get_by_source_id(source, key) if source else stored.get_by_internal_id(key)
+    if record is None:
+        raise SystemExit(f"no record has the id {key!r}")
+    print(json.dumps(record.asDict(), ensure_ascii=False, indent=2))
+
+
+def page(
+    spark: SparkSession, catalog: str, source: str = "", label: str = "", limit: int = 20, offset: int = 0
+) -> None:
+    """Show a page of the catalog, newest records first."""
+    Catalog(spark, catalog).page(source or None, label or None, limit, offset).orderBy("position").show(limit)
+
+
 def curate(spark: SparkSession, data_root: str, new_root: str, output: str) -> None:
     """Copy one valid file of each raw picture into a curated stage."""
     collection.curate(spark, FolderTree(spark, data_root), new_root, output).groupBy("outcome").count().show()
@@ -239,6 +271,10 @@ JOBS = (
     ingest_directory,
     insert,
     delete,
+    serve,
+    import_catalog,
+    look_up,
+    page,
     curate,
     build_splits,
     export_manifests,

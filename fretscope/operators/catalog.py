@@ -1,5 +1,6 @@
 """Reading the image catalog: typed scans, pages, lookups and counts."""
 
+import math
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 from fretscope.domain import LABELS, SOURCES
 from fretscope.functions import paths
 from fretscope.functions.identity import content_hash
-from fretscope.functions.times import calendar_day, catalog_instant, iso_text
+from fretscope.functions.times import MICROS_PER_DAY, calendar_day, catalog_instant, iso_text
 from fretscope.operators.joins import narrowed, skew_safe_join
 from fretscope.operators.ordering import first_per_key, number_in_order
+from fretscope.sources.catalog import INGESTED, NO_INSTANT, CatalogVersion, ingest_day, with_instant
 from fretscope.sources.tables import small_table
 
 SOURCE_KEY = ("source", "source_id")
@@ -45,35 +47,48 @@ def filtered(catalog: DataFrame, source: str | None = None, label: str | None =
 
 
 def page(
-    catalog: DataFrame, source: str | None = None, label: str | None = None, limit: int | None = None, offset: int = 0
+    catalog: DataFrame | CatalogVersion,
+    source: str | None = None,
+    label: str | None = None,
+    limit: int | None = None,
+    offset: int = 0,
 ) -> DataFrame:
     """Records newest first by the instant of ingest, then by id, each with its `position` before the offset.
 
-    A negative offset skips nothing, and a negative limit is no limit.
+    A negative offset skips nothing, and a negative limit is no limit. A stored catalog knows its instants and its
+    counts per day, so the page's bounds reach the scan. In a plain table every time has to be parsed.
     """
     skipped = max(offset, 0)
-    end = None if limit is None or limit < 0 else skipped + limit
-    rows = filtered(catalog, source, label).withColumn("ingested_at", catalog_instant("ingested_at"))
-    order = [F.desc("ingested_at"), F.desc("id")]
-    if end is not None and end <= _TOP_K_ROWS:
-        position = F.expr("bigint(row_number() OVER (ORDER BY ingested_at DESC, id DESC))")
-        numbered = rows.orderBy(*order).limit(end).withColumn("position", position)
+    end = math.inf if limit is None or limit < 0 else skipped + limit
+    if isinstance(catalog, CatalogVersion):
+        rows, counts = (filtered(table.read(), source, label) for table in (catalog.records, catalog.daily_counts))
+        rows, n_before = _days_around(rows, counts, skipped, end)
     else:
-        near, n_before = _days_around(rows, skipped, end)
-        numbered = number_in_order(near, order, "position", after=n_before)
-    kept = numbered.where(F.col("position") > skipped)
-    return kept if end is None else kept.where(F.col("position") <= end)
+        rows, n_before = with_instant(filtered(catalog, source, label)), 0
+        if end > _TOP_K_ROWS:
+            rows, n_before = _days_around(rows, rows.select(ingest_day(), F.lit(1).alias("n")), skipped, end)
+
+    order = [F.desc(INGESTED), F.desc("id")]
+    if end <= _TOP_K_ROWS:
+        position = F.expr(f"bigint(row_number() OVER (ORDER BY {INGESTED} DESC, id DESC)) + {n_before}")
+        numbered = rows.orderBy(*order).limit(end - n_before).withColumn("position", position)
+    else:
+        numbered = number_in_order(rows, order, "position", after=n_before)
+    kept = numbered.where((F.col("position") > skipped) & (F.col("position") <= end))
+    return kept.withColumn("ingested_at", F.timestamp_micros(F.nullif(INGESTED, F.lit(NO_INSTANT)))).drop(INGESTED)
 
 
-def _days_around(rows: DataFrame, skipped: int, end: int | None) -> tuple[DataFrame, int]:
-    """The rows of just those days that a page touches, and the number of newer rows, from a count per day."""
-    if not skipped and end is None:
+def _days_around(rows: DataFrame, counts: DataFrame, skipped: int, end: float) -> tuple[DataFrame, int]:
+    """The rows of just those days that a page touches, and the number of newer rows, from counts (day, n)."""
+    if not skipped and end == math.inf:
         return rows, 0
-    day = F.coalesce(F.unix_date(calendar_day("ingested_at")), F.lit(-(2**31))).alias("day")
-    days = rows.groupBy(day).count().withColumn("before", F.expr("sum(count) OVER (ORDER BY day DESC) - count"))
-    touched = days.where(f"before + count > {skipped}").where("true" if end is None else f"before < {end}")
+    days = counts.groupBy("day").agg(F.sum("n").alias("n"))
+    days = days.withColumn("before", F.expr("sum(n) OVER (ORDER BY day DESC) - n"))
+    touched = days.where((F.col("before") + F.col("n") > skipped) & (F.col("before") < end))
     oldest, newest, n_before = touched.agg(F.min("day"), F.max("day"), F.min("before")).first()
-    return rows.where(day.between(oldest, newest)), n_before or 0
+    if n_before is None:
+        return rows.limit(0), 0
+    return rows.where(F.col(INGESTED).between(oldest * MICROS_PER_DAY, (newest + 1) * MICROS_PER_DAY - 1)), n_before
 
 
 def record_by_internal_id(catalog: DataFrame, internal_id: str) -> DataFrame:

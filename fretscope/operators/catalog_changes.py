@@ -1,20 +1,23 @@
 """What inserts and deletes do to the catalog. `plans.catalog` commits the results."""
 
+import uuid
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fretscope import schemas
+from fretscope.functions.identity import derived_uuid
 from fretscope.functions.rules import record_violations
 from fretscope.operators import unique_keys
 from fretscope.operators.catalog import SOURCE_KEY
 from fretscope.operators.components import TASK_ROWS
-from fretscope.operators.joins import narrowed, not_in, skew_safe_join
-from fretscope.operators.ordering import number_in_order, running_minima, slice_in_order
+from fretscope.operators.joins import narrowed, skew_safe_join
+from fretscope.operators.ordering import number_one_kind, running_minima, slice_in_order
 from fretscope.scratch import checkpoint
 
 _UNIQUE_KEYS = {"internal_id": ("internal_id",), "source_id": SOURCE_KEY}
 _KEY_COLUMNS = ("internal_id", *SOURCE_KEY)
-_COLUMNS = schemas.CATALOG.names
 
 
 def validated(records: DataFrame) -> DataFrame:
@@ -113,18 +116,18 @@ def _decide(offers: DataFrame, is_held: Column, task_rows: int) -> DataFrame:
     )
 
 
-def with_new_ids(outcomes: DataFrame, order: str, last_id: int) -> DataFrame:
-    """Add `id`: consecutive after `last_id` in the given order for the inserted rows, else null."""
-    outcomes = checkpoint(outcomes)
-    numbered = number_in_order(outcomes.where("outcome = 'inserted'"), [order], "id", after=last_id)
-    return numbered.unionByName(outcomes.where("outcome != 'inserted'"), allowMissingColumns=True)
+def with_new_ids(outcomes: DataFrame, order: str, last_id: int) -> tuple[DataFrame, Counter]:
+    """Add `id`, consecutive after `last_id` in the given order for the inserted rows, and count each outcome."""
+    return number_one_kind(outcomes, [order], "id", last_id, F.col("outcome"), "inserted")
 
 
-def as_catalog_rows(records: DataFrame) -> DataFrame:
-    """Numbered records in the catalog's form. A missing internal_id gets a random UUID, so write them only once."""
-    absent = [field for field in schemas.CATALOG if field.name not in records.columns]
+def as_catalog_rows(records: DataFrame, *carried: str) -> DataFrame:
+    """Numbered records as `schemas.CATALOG_ROWS`. A missing internal_id gets a new UUID, the same in every retry."""
+    absent = [field for field in schemas.CATALOG_ROWS if field.name not in records.columns]
     complete = records.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
-    return complete.withColumn("internal_id", F.expr("coalesce(lower(internal_id), uuid())")).select(*_COLUMNS)
+    internal_id = F.coalesce(F.lower("internal_id"), derived_uuid(F.lit(uuid.uuid4().hex), "id"))
+    identified = complete.withColumns({"id_was_given": F.col("internal_id").isNotNull(), "internal_id": internal_id})
+    return identified.select(*schemas.CATALOG_ROWS.names, *carried)
 
 
 def batch_statistics(outcomes: DataFrame) -> DataFrame:
@@ -154,6 +157,7 @@ def delete_outcomes(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     return wanted.join(hits, "request_id", "left").withColumn("deleted", F.col("id").isNotNull())
 
 
-def without_deleted(catalog: DataFrame, requests: DataFrame) -> DataFrame:
-    """The records that no request names."""
-    return not_in(catalog, requests.select(F.lower("internal_id").alias("internal_id")).distinct(), ["internal_id"])
+def deleted(catalog: DataFrame, requests: DataFrame) -> DataFrame:
+    """The records that a request names."""
+    named = requests.select(F.lower("internal_id").alias("internal_id")).distinct()
+    return catalog.join(named, "internal_id", "left_semi")

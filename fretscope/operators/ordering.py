@@ -1,5 +1,6 @@
 """Ordered computations that a plain window would run in one task: numbering, running totals and firsts."""
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
@@ -13,17 +14,28 @@ _PLACE_BITS = 33
 
 
 def number_in_order(rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0) -> DataFrame:
-    """Number the rows consecutively from `after` + 1 in an order without ties.
+    """Number the rows consecutively from `after` + 1 in an order without ties."""
+    return number_one_kind(rows, order, name, after, F.lit("row"), "row")[0]
+
+
+def number_one_kind(
+    rows: DataFrame, order: Sequence[Column | str], name: str, after: int, kind: Column, numbered: str
+) -> tuple[DataFrame, Counter]:
+    """`number_in_order` for the rows whose `kind` is `numbered`, null for the others, and the count of each kind.
 
     Each range of the order is numbered by its own task and then shifted by the sizes of the ranges before it.
     """
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(kind != numbered, *order)
     placed = checkpoint(ranges.withColumn(name, F.monotonically_increasing_id()))
     range_number = f"int(shiftright({name}, {_PLACE_BITS}))"
-    size_of_range = dict(placed.groupBy(F.expr(range_number)).count().collect())
-    sizes = (size_of_range.get(i, 0) for i in range(max(size_of_range, default=0)))
+    counts, size_of_range = Counter(), Counter()
+    for number, own_kind, count in placed.groupBy(F.expr(range_number), kind).count().collect():
+        counts[own_kind] += count
+        size_of_range[number] += count * (own_kind == numbered)
+    sizes = (size_of_range[i] for i in range(max(size_of_range, default=0)))
     firsts = ", ".join(f"{first}L" for first in accumulate(sizes, initial=after + 1))
-    return placed.withColumn(name, F.expr(f"array({firsts})[{range_number}] + {name} % {2**_PLACE_BITS}"))
+    number = F.expr(f"array({firsts})[{range_number}] + {name} % {2**_PLACE_BITS}")
+    return placed.withColumn(name, F.when(kind == numbered, number)), counts
 
 
 def slice_in_order(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

@@ -3,15 +3,19 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fretscope import schemas
+from fretscope.operators import catalog as reads
 from fretscope.operators import catalog_changes as changes
-from fretscope.operators import files
-from fretscope.scratch import checkpoint
+from fretscope.operators import catalog_requests, files
+from fretscope.scratch import checkpoint, counted_checkpoint
 from fretscope.session import side_by_side
-from fretscope.sources.store import Table
+from fretscope.sources.buckets import Sizing
+from fretscope.sources.catalog import VERSION, CatalogVersion
+from fretscope.sources.store import Commit, Table
+from fretscope.sources.tables import small_table
 
 logger = logging.getLogger(__name__)
 
@@ -47,57 +51,96 @@ class InsertReport:
 class Catalog:
     """The catalog at `path`, with the receipts and quarantines of its changes.
 
-    Until something is committed there, it holds the `initial` rows, such as an export of an older store. Changes
-    that take a `token` do nothing twice when they are repeated with it, and complete what a stopped run left undone.
+    A new one imports the `initial` rows, such as an export of an older store, when it is first used. A change fetches
+    the records that have its keys, decides against those, writes new files, and counts once it has committed the list
+    of folders to `versions`. Changes that take a `token` do nothing twice when they are repeated with it, and complete
+    what a stopped run left undone.
     """
 
-    def __init__(self, spark: SparkSession, path: str, initial: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, path: str, initial: DataFrame | None = None, sizing: Sizing = Sizing()):
         self.spark = spark
         self.path = path
         self.initial = initial
-        self.records = Table(spark, f"{path}/records", schemas.CATALOG, partition_by=["source", "label"])
+        self.sizing = sizing
+        self.versions = Table(spark, f"{path}/versions", VERSION)
         self.receipts = Table(spark, f"{path}/receipts", _RECEIPTS)
         self.invalid_records = Table(spark, f"{path}/invalid_records")
         self.unreadable_files = Table(spark, f"{path}/unreadable_files")
         self.file_facts = Table(spark, f"{path}/file_facts", files.FILE_FACTS)
         self.deletions = Table(spark, f"{path}/deletions")
-
-    def read(self, before: str = "") -> DataFrame:
-        """The current records, or those from before the change that was made with the token `before`."""
-        if self.initial is not None and not self.records.commits(before):
-            return self.initial
-        return self.records.read(before)
+        self.answers = Table(spark, f"{path}/answers")
+        self._opened: dict[Commit, CatalogVersion] = {}
+
+    def version(self, before: str = "") -> CatalogVersion:
+        """The current version, or the one from before the change that was made with the token `before`."""
+        commit = self._last_commit(before)
+        if commit is None:
+            return CatalogVersion.of(self.spark, self.path, self.sizing, [])
+        if commit not in self._opened:
+            folders = self.versions.read(before).collect()
+            self._opened = {commit: CatalogVersion.of(self.spark, self.path, self.sizing, folders)}
+        return self._opened[commit]
 
     def last_id(self, before: str = "") -> int:
         """The largest id ever issued. It is committed with every change, so that no id is used twice."""
-        commits = self.records.commits(before)
-        if commits and commits[-1].mark is not None:
-            return commits[-1].mark
-        ever_held = self.records.read_history(before) if commits else self.read(before)
-        return _largest_id(ever_held, 0)
+        commit = self._last_commit(before)
+        return commit.mark if commit else 0
+
+    def read(self, before: str = "") -> DataFrame:
+        """All records of a `version`."""
+        return self.version(before).records.read().select(*schemas.CATALOG.names)
+
+    def read_with_origin(self) -> DataFrame:
+        """The current records with the `seq` they were offered under, and the internal id they came with, if any."""
+        given = "if(id_was_given, internal_id, NULL) AS given_internal_id"
+        return self.version().records.read().selectExpr(*schemas.CATALOG.names, "seq", given)
+
+    def get_by_internal_id(self, internal_id: str) -> Row | None:
+        """One record, from one bucket and nearly always from one row group of it."""
+        return next(iter(reads.record_by_internal_id(self.read(), internal_id).collect()), None)
+
+    def get_by_source_id(self, source: str, source_id: str) -> Row | None:
+        """One record, by way of one bucket of the source ids."""
+        keys = reads.record_by_source_id(self.version().source_ids.read(), source, source_id).collect()
+        return self.get_by_internal_id(min(keys).internal_id) if keys else None
+
+    def look_up_internal_ids(self, requests: DataFrame) -> DataFrame:
+        """Answer each request (request_id, internal_id in any case) with `found` and the record's columns."""
+        return reads.look_up_internal_ids(checkpoint(self.version().with_internal_ids(requests)), requests)
+
+    def look_up_source_ids(self, requests: DataFrame) -> DataFrame:
+        """Answer each request (request_id, source, source_id) with `found` and the record's columns."""
+        return reads.look_up_source_ids(checkpoint(self.version().with_source_ids(requests)), requests)
+
+    def page(
+        self, source: str | None = None, label: str | None = None, limit: int | None = None, offset: int = 0
+    ) -> DataFrame:
+        """As `operators.catalog.page`. Only the row groups of the page's days are read."""
+        return reads.page(self.version(), source, label, limit, offset).select("position", *schemas.CATALOG.names)
+
+    def count(self, source: str | None = None, label: str | None = None) -> int:
+        """How many records a source and a label have, without reading any; None means any."""
+        return reads.filtered(self.version().daily_counts.read(), source, label).agg(F.sum("n")).first()[0] or 0
 
     def insert_batch(self, offered: DataFrame, token: str = "") -> InsertReport:
         """Insert records in `seq` order, skipping those whose key is taken and quarantining the invalid ones."""
-        invalid = changes.validated(offered).where("NOT is_valid").drop("is_valid")
-        decided, last_id, _ = side_by_side(
+        decided, _ = side_by_side(
             self.spark,
-            lambda: changes.insert_outcomes(offered, self.read(token)),
-            lambda: self.last_id(token),
-            lambda: self.invalid_records.append(invalid, token),
+            lambda: changes.insert_outcomes(offered, checkpoint(self.version(token).key_holders(offered))),
+            lambda: self._quarantine(offered, token),
         )
-        outcomes = changes.with_new_ids(decided, "seq", last_id)
-        counts = dict(outcomes.groupBy("outcome").count().collect())
-        self._add(_accepted(offered, outcomes), last_id + counts.get("inserted", 0), token)
-        logger.info("batch insert into %s: %s", self.path, counts)
+        outcomes, counts = changes.with_new_ids(decided, "seq", self.last_id(token))
+        self._change(checkpoint(_accepted(offered, outcomes)), counts["inserted"], token=token)
+        logger.info("batch insert into %s: %s", self.path, dict(counts))
         return InsertReport(self.receipts.append(outcomes, token), **counts)
 
     def insert_strict(self, offered: DataFrame) -> DataFrame:
         """Insert all the records and return their (seq, id), or raise `RefusedInsertError` and insert none."""
-        return self._insert_checked(offered, checkpoint(changes.strict_checks(offered, self.read())))
+        return self._insert_checked(offered, self._strict_checks(offered))
 
     def insert_conflict_free(self, offered: DataFrame) -> DataFrame:
         """Strictly insert the records that clash with nothing. Returns every record's checks and new `id`, if any."""
-        checks = checkpoint(changes.strict_checks(offered, self.read()))
+        checks = self._strict_checks(offered)
         return checks.join(self._insert_checked(offered, checks.where("is_clear")), "seq", "left")
 
     def add_files(self, described_files: DataFrame, token: str = "") -> DataFrame:
@@ -107,56 +150,87 @@ class Catalog:
         """
         records = files.as_records(described_files)
         unreadable = records.where("size(violations) > 0").select("path", "image_hash", "violations")
-        last_id, _ = side_by_side(
+        decided, _ = side_by_side(
             self.spark,
-            lambda: self.last_id(token),
+            lambda: files.ingest_outcomes(records, self.version(token).source_ids.matching(records)),
             lambda: self.unreadable_files.append_new(unreadable, ["path", "image_hash"], token),
         )
-        outcomes = changes.with_new_ids(files.ingest_outcomes(records, self.read(token)), "path", last_id)
-        counts = dict(outcomes.groupBy("outcome").count().collect())
-        self._add(changes.as_catalog_rows(outcomes.where("id IS NOT NULL")), last_id + counts.get("inserted", 0), token)
-        logger.info("files offered to %s: %s", self.path, counts)
+        outcomes, counts = changes.with_new_ids(decided, "path", self.last_id(token))
+        self._change(changes.as_catalog_rows(outcomes.where("id IS NOT NULL")), counts["inserted"], token=token)
+        logger.info("files offered to %s: %s", self.path, dict(counts))
         return outcomes
 
-    def delete(self, requests: DataFrame) -> DataFrame:
+    def delete(self, requests: DataFrame, token: str = "") -> DataFrame:
         """Remove the records that requests (request_id, internal_id) name. Returns, and stores, what each one did."""
-        catalog = self.read()
-        self.records.replace(changes.without_deleted(catalog, requests), mark=self.last_id())
-        return self.deletions.append(changes.delete_outcomes(requests, catalog))
+        named, n_named = counted_checkpoint(self.version(token).with_internal_ids(requests))
+        self._change(small_table(self.spark, [], schemas.CATALOG_ROWS), 0, named if n_named else None, token)
+        return self.deletions.append(changes.delete_outcomes(requests, named), token)
 
-    def replay(self, offered: DataFrame, deletes: DataFrame) -> None:
+    def replay(self, offered: DataFrame, deletes: DataFrame, token: str = "") -> None:
         """Apply offered records and deletes (internal_id, after_seq) in their common order, as one change."""
-        catalog, last_id = self.read(), self.last_id()
-        outcomes = changes.with_new_ids(changes.replay_outcomes(offered, deletes, catalog), "seq", last_id)
-        staying = _accepted(offered, outcomes.where("held_until IS NULL"))
-        rebuilt = changes.without_deleted(catalog, deletes).unionByName(staying)
-        self.records.replace(rebuilt, mark=_largest_id(outcomes, last_id))
-        self.receipts.append(outcomes)
+        self._replay(offered, deletes, self._involved(offered, deletes, token), token)
 
-    def read_with_origin(self) -> DataFrame:
-        """The current records with the `seq` they were offered under, and the internal id they came with, if any."""
-        origins = self.receipts.read().where("id IS NOT NULL").select("id", "seq", "given_internal_id")
-        given = F.expr("if(seq IS NULL, internal_id, given_internal_id)")
-        return self.read().join(origins, "id", "left").withColumn("given_internal_id", given)
+    def serve(self, offered: DataFrame, requests: DataFrame, token: str = "") -> DataFrame:
+        """Apply offered records and `schemas.CATALOG_REQUESTS` in their common order, as one change.
+
+        Returns, and stores, the record that each lookup and delete met at its moment.
+        """
+        stored = self._involved(offered, requests, token)
+        inserted = self._replay(offered, catalog_requests.deletes_among(requests), stored, token)
+        return self.answers.append(lambda: catalog_requests.answers(requests, stored, inserted), token)
+
+    def _involved(self, offered: DataFrame, requests: DataFrame, token: str) -> DataFrame:
+        return checkpoint(self.version(token).with_either_id(offered.unionByName(requests, allowMissingColumns=True)))
+
+    def _replay(self, offered: DataFrame, deletes: DataFrame, stored: DataFrame, token: str) -> DataFrame:
+        """Commit the change, and return all records that got in, also those that were deleted again."""
+        decided, _ = side_by_side(
+            self.spark,
+            lambda: changes.replay_outcomes(offered, deletes, stored),
+            lambda: self._quarantine(offered, token),
+        )
+        outcomes, counts = changes.with_new_ids(decided, "seq", self.last_id(token))
+        inserted, removed = checkpoint(_accepted(offered, outcomes)), checkpoint(changes.deleted(stored, deletes))
+        self._change(inserted.where("held_until IS NULL"), counts["inserted"], removed, token)
+        self.receipts.append(outcomes, token)
+        return inserted
+
+    def _quarantine(self, offered: DataFrame, token: str) -> None:
+        self.invalid_records.append(changes.validated(offered).where("NOT is_valid").drop("is_valid"), token)
+
+    def _strict_checks(self, offered: DataFrame) -> DataFrame:
+        return checkpoint(changes.strict_checks(offered, checkpoint(self.version().key_holders(offered))))
 
     def _insert_checked(self, offered: DataFrame, checks: DataFrame) -> DataFrame:
         offenders = checks.where("NOT is_clear").select("seq", "is_valid", "internal_id_holder", "source_id_holder")
         if not offenders.isEmpty():
             raise RefusedInsertError(offenders)
-        decided = checks.withColumns({"outcome": F.lit("inserted"), "held_by_catalog": F.lit(False)})
-        last_id = self.last_id()
-        outcomes = changes.with_new_ids(decided, "seq", last_id)
-        self._add(_accepted(offered, outcomes), _largest_id(outcomes, last_id))
+        decided = checks.selectExpr("*", "'inserted' outcome", "false held_by_catalog", "bigint(NULL) held_until")
+        outcomes, counts = changes.with_new_ids(decided, "seq", self.last_id())
+        self._change(checkpoint(_accepted(offered, outcomes)), counts["inserted"])
         return self.receipts.append(outcomes).select("seq", "id")
 
-    def _add(self, rows: DataFrame, last_id: int, token: str = "") -> None:
-        is_first = self.initial is not None and not self.records.exists()
-        self.records.append(self.initial.unionByName(rows) if is_first else rows, token, last_id)
+    def _change(self, added: DataFrame, n_ids: int, removed: DataFrame | None = None, token: str = "") -> None:
+        """Commit a change that has issued `n_ids` ids."""
+        if token and self.versions.has(token):
+            return
+        version = self.version()
+        if n_ids or removed is not None:
+            version = version.changed(added, n_ids, removed)
+        self._commit(version, self.last_id() + n_ids, token)
 
+    def _commit(self, version: CatalogVersion, last_id: int, token: str = "") -> None:
+        self.versions.replace(small_table(self.spark, version.folders(), VERSION).coalesce(1), token, last_id)
+        self._opened = {self.versions.commits()[-1]: version}
 
-def _largest_id(rows: DataFrame, default: int) -> int:
-    return rows.agg(F.coalesce(F.max("id"), F.lit(default))).first()[0]
+    def _last_commit(self, before: str) -> Commit | None:
+        if self.initial is not None and not self.versions.exists():
+            n_records, last_id = self.initial.agg(F.count("*"), F.coalesce(F.max("id"), F.lit(0))).first()
+            empty = CatalogVersion.of(self.spark, self.path, self.sizing, [])
+            self._commit(empty.changed(changes.as_catalog_rows(self.initial), n_records), last_id)
+        return next(reversed(self.versions.commits(before)), None)
 
 
 def _accepted(offered: DataFrame, outcomes: DataFrame) -> DataFrame:
-    return changes.as_catalog_rows(offered.join(outcomes.where("id IS NOT NULL").select("seq", "id"), "seq"))
+    numbers = outcomes.where("id IS NOT NULL").select("seq", "id", "held_until")
+    return changes.as_catalog_rows(offered.join(numbers, "seq"), "held_until")

@@ -9,6 +9,7 @@ from fretscope.operators.catalog import require_known
 from fretscope.operators.joins import narrowed
 from fretscope.plans.catalog import Catalog
 from fretscope.scratch import checkpoint
+from fretscope.session import side_by_side
 from fretscope.sources.folders import FileSource, FolderTree
 from fretscope.sources.store import Table
 
@@ -29,7 +30,8 @@ def ingest(spark: SparkSession, data_root: str, catalog_path: str, initial: Data
     """Add the new raw images to the catalog, which is created if missing. Returns each candidate's outcome."""
     tree, catalog = init_layout(spark, data_root), Catalog(spark, catalog_path, initial)
     listing = tree.list_files(*RAW_FOLDERS, extensions=IMAGE_EXTENSIONS)
-    return catalog.add_files(files.with_raw_place(_described(tree, listing, catalog.file_facts)))
+    described, _ = side_by_side(spark, lambda: _described(tree, listing, catalog.file_facts), catalog.version)
+    return catalog.add_files(files.with_raw_place(described))
 
 
 def _described(tree: FolderTree, listing: DataFrame, known: Table) -> DataFrame:

@@ -1,14 +1,16 @@
 """Queries over the image catalog and the records and requests sent to it."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fretscope.operators import catalog, catalog_changes
+from fretscope.operators.catalog_requests import BY_INTERNAL_ID, BY_SOURCE_ID, DELETE
 from fretscope.plans.validation import deliver_by_verdict
 from fretscope.queries.inputs import working_catalog
 from fretscope.scratch import fresh_folder
+from fretscope.session import side_by_side
 from fretscope.sources.tables import read_table
 
 _LISTINGS = {
@@ -38,23 +40,24 @@ def catalog_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four listings of the catalog, newest first, which between them use the filters, the limit and the offset."""
-    records = _stored(spark, data_dir).select("id", "internal_id", "source", "label", "ingested_at")
-    pages = [
-        catalog.page(records, **arguments).select(F.lit(name).alias("listing"), "position", *records.columns)
-        for name, arguments in _LISTINGS.items()
-    ]
-    return reduce(DataFrame.union, pages)
+    version, columns = working_catalog(spark, data_dir).version(), ("id", "internal_id", "source", "label")
+
+    def listing(name: str) -> DataFrame:
+        page = catalog.page(version, **_LISTINGS[name])
+        return page.select(F.lit(name).alias("listing"), "position", *columns, "ingested_at")
+
+    return reduce(DataFrame.union, side_by_side(spark, *[partial(listing, name) for name in _LISTINGS]))
 
 
 def get_by_internal_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every lookup by internal id."""
-    answers = catalog.look_up_internal_ids(_stored(spark, data_dir), _requests(spark, data_dir, "get_by_internal_id"))
+    answers = working_catalog(spark, data_dir).look_up_internal_ids(_requests(spark, data_dir, BY_INTERNAL_ID))
     return answers.select("request_id", "found", "id", "source", "label", "source_id", "image_url", "original_filename")
 
 
 def get_by_source_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every lookup by source and the source's own id."""
-    answers = catalog.look_up_source_ids(_stored(spark, data_dir), _requests(spark, data_dir, "get_by_source_id"))
+    answers = working_catalog(spark, data_dir).look_up_source_ids(_requests(spark, data_dir, BY_SOURCE_ID))
     return answers.select("request_id", "found", "id", "internal_id", "label", "image_url", "original_filename")
 
 
@@ -114,12 +117,20 @@ def catalog_conflict_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the delete requests; whether each removed a record, and which."""
-    outcomes = working_catalog(spark, data_dir).delete(_requests(spark, data_dir, "delete"))
+    outcomes = working_catalog(spark, data_dir).delete(_requests(spark, data_dir, DELETE))
     return outcomes.select("request_id", "deleted", "id")
 
 
 def catalog_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog rebuilt from its snapshot and the later inserts and deletes, in their common order."""
     rebuilt = working_catalog(spark, data_dir)
-    rebuilt.replay(_offered(spark, data_dir), _requests(spark, data_dir, "delete"))
+    rebuilt.replay(_offered(spark, data_dir), _requests(spark, data_dir, DELETE))
     return rebuilt.read_with_origin().select("id", "seq", "given_internal_id", "source", "source_id", "label")
+
+
+def serve_catalog_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The record that each lookup and delete meets at its moment, while the offered records keep arriving."""
+    requests = read_table(spark, data_dir, "catalog_requests")
+    answers = working_catalog(spark, data_dir).serve(_offered(spark, data_dir), requests)
+    record = "id", "seq", "source", "source_id", "label", "image_url", "original_filename"
+    return answers.select("request_id", "request_kind", "found", *record)

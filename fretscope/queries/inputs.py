@@ -39,5 +39,5 @@ def stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def working_catalog(spark: SparkSession, data_dir: str) -> Catalog:
-    """A catalog in a new folder that starts out as the stored one."""
+    """A catalog in a new folder, which imports the table when it is first used. A standing one does so only once."""
     return Catalog(spark, fresh_folder(spark, "catalog"), initial=read_table(spark, data_dir, "image_catalog"))

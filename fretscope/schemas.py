@@ -54,6 +54,7 @@ _ENVELOPE_FIELDS = dict(ddsource=TEXT, ddtags=TEXT, hostname=TEXT, message=TEXT,
 
 IMAGE_FILES = struct(path=TEXT, length=LONG, modified_at=INSTANT, content=BYTES)
 CATALOG = struct(id=LONG, **_RECORD_FIELDS, path=TEXT, image_hash=TEXT)
+CATALOG_ROWS = struct(id=LONG, **_RECORD_FIELDS, path=TEXT, image_hash=TEXT, seq=LONG, id_was_given=BOOLEAN)
 CATALOG_INSERTS = struct(seq=LONG, batch_id=LONG, **_RECORD_FIELDS)
 CATALOG_REQUESTS = struct(
     request_id=LONG, after_seq=LONG, request_kind=TEXT, internal_id=TEXT, source=TEXT, source_id=TEXT

@@ -1,5 +1,7 @@
 """The few calls that jobs make to the Hadoop file system, so that every scheme the cluster knows works."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 
@@ -21,8 +23,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"cannot create the folder {path}")
 
 
+def any_of(patterns: Iterable[str]) -> str:
+    """A glob that matches what any of the patterns does."""
+    return "{" + ",".join(sorted(patterns)) + "}"
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob, sorted. Meant for commit markers, not for data files."""
+    """The paths that match a glob, sorted. Meant for commits, partitions and buckets, not for image files."""
     filesystem, hadoop_path = _resolve(spark, pattern)
     return sorted(status.getPath().toString() for status in filesystem.globStatus(hadoop_path) or [])
 

@@ -7,6 +7,7 @@ from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from io import StringIO
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow.parquet as pq
@@ -129,3 +130,27 @@ def formatted_plan(frame: DataFrame) -> str:
     with redirect_stdout(StringIO()) as text:
         frame.explain("formatted")
     return text.getvalue()
+
+
+class Scan(NamedTuple):
+    description: str
+    n_files: int
+    n_rows: int
+    above: list[str]
+
+
+def scans(frame: DataFrame) -> list[Scan]:
+    """Run the frame. For each scan of files: what it read, and the names of the steps above it, nearest first."""
+
+    def under(node, above: list[str]) -> list[Scan]:
+        name = node.getClass().getSimpleName()
+        if name == "FileSourceScanExec":
+            counts = (node.metrics().apply(metric).value() for metric in ("numFiles", "numOutputRows"))
+            return [Scan(node.verboseStringWithOperatorId(), *counts, above)]
+        if name == "AdaptiveSparkPlanExec" or name.endswith("QueryStageExec"):
+            return under(node.executedPlan() if name == "AdaptiveSparkPlanExec" else node.plan(), above)
+        children = node.children()
+        return [scan for i in range(children.size()) for scan in under(children.apply(i), [name, *above])]
+
+    frame.collect()
+    return under(frame._jdf.queryExecution().executedPlan(), [])

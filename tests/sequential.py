@@ -35,6 +35,29 @@ def apply_in_order(stored: list[dict], offered: list[dict], deletes=(), invalid=
     return outcomes, {number: row.get("seq") for number, row in present.items()}
 
 
+def answer_in_order(stored: list[dict], offered: list[dict], requests: list[dict], invalid=()) -> dict:
+    """The record, with its id, that each request meets; None where it meets none."""
+    present, answers = {row["id"]: row for row in sorted(stored, key=lambda row: row["id"])}, {}
+    last_id = max(present, default=0)
+
+    def holders(key) -> list[int]:
+        return [number for number, row in present.items() if key in keys_of(row)]
+
+    steps = [((row["seq"], False, 0), row) for row in offered]
+    steps += [((row["after_seq"], True, row["request_id"]), row) for row in requests]
+    for (seq, is_request, request_id), row in sorted(steps, key=lambda step: step[0]):
+        if is_request:
+            keys = dict.fromkeys(["get_by_internal_id", "delete"], (row["internal_id"] or "").lower())
+            met = holders((keys | {"get_by_source_id": (row["source"], row["source_id"])}).get(row["request_kind"]))
+            answers[request_id] = present[met[0]] if met else None
+            if met and row["request_kind"] == "delete":
+                del present[met[0]]
+        elif seq not in invalid and not any(map(holders, keys_of(row))):
+            last_id += 1
+            present[last_id] = row | {"id": last_id}
+    return answers
+
+
 def linked_groups(offered: list[dict]) -> dict:
     """The (first seq, size) of each record's group."""
     groups: list[tuple[set, set]] = []

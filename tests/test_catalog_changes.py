@@ -90,7 +90,7 @@ def test_tangles_and_long_chains(spark, as_on_a_cluster, task_rows):
     offered = tangle(1, 200) + chain(101, 1000) + chain(20, 2000) + chain(21, 3000)
     expected, _ = apply_in_order(before, offered)
     outcomes = changes.insert_outcomes(offers(spark, offered), stored(spark, before), task_rows)
-    assert keyed(changes.with_new_ids(outcomes, "seq", 3), "seq", "outcome", "id") == expected
+    assert keyed(changes.with_new_ids(outcomes, "seq", 3)[0], "seq", "outcome", "id") == expected
 
 
 def test_the_rows_written_for_a_chain_grow_in_proportion_to_it(spark, monkeypatch):
@@ -135,7 +135,7 @@ def test_deletes_free_both_keys(spark, as_on_a_cluster, seed, task_rows):
     outcomes = changes.replay_outcomes(
         offers(spark, offered), requests(spark, deletes), stored(spark, before), task_rows
     )
-    numbered = changes.with_new_ids(outcomes, "seq", 14)
+    numbered, _ = changes.with_new_ids(outcomes, "seq", 14)
     assert keyed(numbered, "seq", "outcome", "id") == expected
     staying = keyed(numbered.where("id IS NOT NULL AND held_until IS NULL"), "id", "seq")
     assert staying == {number: seq for number, seq in final.items() if seq is not None}

@@ -158,7 +158,7 @@ def test_ingest_of_single_stored_directories(spark, data_dir):
 def test_ingest_creates_what_is_missing(spark, tmp_path):
     assert collection.ingest(spark, f"{tmp_path}/data", f"{tmp_path}/catalog").isEmpty()
     assert (tmp_path / "data/splits/val/acoustic").is_dir()
-    assert Catalog(spark, f"{tmp_path}/catalog").records.exists()
+    assert Catalog(spark, f"{tmp_path}/catalog").versions.exists()
 
 
 @pytest.mark.parametrize("as_tree", [False, True])
