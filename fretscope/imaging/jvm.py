@@ -1,13 +1,9 @@
 """The functions of ImageCodec.java as Column functions, so that image bytes are decoded without leaving the JVM."""
 
-from functools import cache
-from importlib.resources import files
-
-from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from fretscope.shipping import code_archive
+from fretscope.shipping import ship_java
 
 
 def jpeg_frame(content: Column) -> Column:
@@ -30,15 +26,6 @@ def encode_png(content: Column, image_format: Column, channels: Column) -> Colum
 
 def _call(name: str, *arguments: Column) -> Column:
     context = SparkSession.active().sparkContext
-    function = _class_loader(context).loadClass(f"fretscope.ImageCodec${name}").newInstance().function()
+    loader = ship_java(context, __package__, "ImageCodec.java")
+    function = loader.loadClass(f"fretscope.ImageCodec${name}").newInstance().function()
     return Column(function.apply(context._jvm.PythonUtils.toSeq([argument._jc for argument in arguments])))
-
-
-@cache
-def _class_loader(context: SparkContext):
-    """Compile the source with the Janino compiler that Spark bundles, and send the classes to the executors."""
-    compiler = context._jvm.org.codehaus.janino.SimpleCompiler()
-    compiler.cook(files(__package__).joinpath("ImageCodec.java").read_text())
-    classes = {f"{name.replace('.', '/')}.class": bytes(code) for name, code in compiler.getBytecodes().items()}
-    context._jsc.addJar(code_archive(".jar", classes))
-    return compiler.getClassLoader()

@@ -6,9 +6,11 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fretscope.domain import LABELS, SPLITS
+from fretscope.domain import IMAGE_EXTENSIONS, LABELS, SPLITS
+from fretscope.functions import paths
 from fretscope.functions.identity import assign_split, content_hash, unambiguous_text
-from fretscope.operators.joins import broadcast_if_small
+from fretscope.operators.joins import broadcast_if_small, skew_safe_join
+from fretscope.scratch import checkpoint
 
 MANIFEST_COLUMNS = ("image_url", "label", "split")
 
@@ -99,3 +101,40 @@ def version_changes(manifests: DataFrame) -> DataFrame:
         "label_changed",
         "split_changed",
     )
+
+
+def line_defect() -> Column:
+    """Why a line of a split list names no place for an image; null if it names one."""
+    return F.expr(
+        f"""CASE WHEN image_url IS NULL THEN 'no_url'
+                 WHEN (label IN {LABELS}) IS NOT TRUE THEN 'unknown_label'
+                 WHEN (split IN {SPLITS}) IS NOT TRUE THEN 'unknown_split' END"""
+    )
+
+
+def restoration(manifests: DataFrame, catalog: DataFrame, hashes: DataFrame) -> DataFrame:
+    """For each distinct usable line: its catalog record, which file of `hashes` has its picture, and where that goes.
+
+    A URL stands for its first record. If that has a hash, the first file with this content is 'verified', wherever it
+    lies by now. Otherwise the file at the record's path is 'unverified'. Other lines are 'missing', or 'unknown'.
+    """
+    lines = manifests.where(line_defect().isNull()).groupBy("dataset_version", *MANIFEST_COLUMNS)
+    locator = "coalesce('hash:' || image_hash, 'path:' || path) AS locator"
+    published = catalog.where("image_url IS NOT NULL").groupBy("image_url")
+    records = published.agg(F.expr(f"min(struct(id AS catalog_id, {locator})) AS first")).select("image_url", "first.*")
+    oldest = hashes.groupBy("image_hash").agg(F.expr("min(struct(path, length)) AS first"))
+    files = oldest.selectExpr("'hash:' || image_hash AS locator", "'verified' AS outcome", "first.*").union(
+        hashes.selectExpr("'path:' || path", "'unverified'", "path", "length")
+    )
+    found = skew_safe_join(checkpoint(records), files, ["locator"]).fillna({"outcome": "missing"})
+
+    name = paths.file_name("path")
+    suffix = F.when(paths.has_extension(name, IMAGE_EXTENSIONS), F.lower(paths.suffix(name))).otherwise("")
+    place = F.when(F.col("path").isNotNull(), paths.split_path("split", "label", F.concat("catalog_id", suffix)))
+    return (
+        lines.agg(F.count("*").alias("n_lines"))
+        .join(found, "image_url", "left")
+        .fillna({"outcome": "unknown"})
+        .select("dataset_version", *MANIFEST_COLUMNS, "n_lines", "catalog_id", "outcome", "path", "length")
+        .withColumn("restored_path", place)
+    )

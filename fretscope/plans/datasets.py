@@ -1,9 +1,13 @@
-"""Publishing split lists and registering dataset versions."""
+"""Publishing split lists, registering dataset versions, and rebuilding their folders."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fretscope.domain import SPLIT_FOLDERS
+from fretscope.functions.identity import content_hash
 from fretscope.operators import datasets
+from fretscope.scratch import checkpoint
+from fretscope.sources.folders import FileSource, FolderTree
 from fretscope.sources.store import Table
 
 # RFC 4180 quoting with nothing trimmed, so that any URL reads back unchanged.
@@ -38,3 +42,32 @@ def export_manifests(catalog: DataFrame, output: str) -> DataFrame:
 def register_versions(manifests: DataFrame, path: str) -> DataFrame:
     """Write the register of all dataset versions with their fingerprints."""
     return Table(manifests.sparkSession, path).replace(datasets.version_register(manifests))
+
+
+def restore_versions(
+    manifests: DataFrame, catalog: DataFrame, source: FileSource, new_root: str, output: str
+) -> DataFrame:
+    """Rebuild the six split folders of every published version under {new_root}/version-{name}, to repeat a past run.
+
+    The lists hold no images, so each URL is followed through the catalog to a file. Returns `datasets.restoration`,
+    which is also stored in {output}/restored once all files are in place. Unusable lines, and those whose image is
+    unknown or missing, are listed in {output}/left_out with the reason. A rerun completes the same folders.
+    """
+    spark = manifests.sparkSession
+    hashes = checkpoint(source.read_all().select("path", "length", content_hash("content").alias("image_hash")))
+    planned, target = checkpoint(datasets.restoration(manifests, catalog, hashes)), FolderTree(spark, new_root)
+    for (version,) in manifests.select("dataset_version").distinct().select(_version_folder()).collect():
+        target.make_folders(f"{version}/{folder}" for folder in SPLIT_FOLDERS)
+    new_path = F.concat_ws("/", _version_folder(), "restored_path").alias("new_path")
+    source.copy_files(planned.where("path IS NOT NULL").select("path", "length", new_path), None, target)
+
+    line = "dataset_version", *datasets.MANIFEST_COLUMNS
+    unusable = manifests.withColumn("reason", datasets.line_defect()).where("reason IS NOT NULL")
+    not_found = planned.where("path IS NULL").select(*line, "outcome", "n_lines")
+    left_out = unusable.groupBy(*line, "reason").agg(F.count("*").alias("n_lines")).union(not_found)
+    Table(spark, f"{output}/left_out").replace(left_out)
+    return Table(spark, f"{output}/restored").replace(planned.drop("length").withColumnRenamed("path", "source_path"))
+
+
+def _version_folder() -> Column:
+    return F.concat(F.lit("version-"), F.url_encode("dataset_version"))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fretscope.operators import datasets
-from fretscope.plans.datasets import export_manifests, register_versions
+from fretscope.plans.datasets import export_manifests, register_versions, restore_versions
+from fretscope.queries.inputs import packed_files
 from fretscope.scratch import fresh_folder
 from fretscope.sources.tables import read_table
 
@@ -26,3 +27,10 @@ def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def dataset_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The images that were added, removed, relabelled or moved from each dataset version to the next."""
     return datasets.version_changes(read_table(spark, data_dir, "split_manifests"))
+
+
+def restore_dataset_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the split folders of every dataset version; for each line, the file that was found and where it went."""
+    manifests, catalog = (read_table(spark, data_dir, name) for name in ("split_manifests", "image_catalog"))
+    folder = fresh_folder(spark, "restoration")
+    return restore_versions(manifests, catalog, packed_files(spark, data_dir), f"{folder}/data", folder)

@@ -26,3 +26,22 @@ SELECT dataset_version, image_url, previous_version,
 FROM newer FULL JOIN older USING (dataset_version, previous_version, image_url)
 WHERE change_kind != 'changed' OR label_changed OR split_changed
 """
+
+RESTORED_LINES = """
+WITH lines AS (
+    SELECT dataset_version, image_url, label, split, count(*) AS n_lines FROM split_manifests
+    WHERE image_url IS NOT NULL AND label IN ('acoustic', 'electric') AND split IN ('train', 'val', 'test')
+    GROUP BY ALL),
+records AS (
+    SELECT id, image_url, image_hash,
+        if(image_hash IS NULL, (SELECT min(f.path) FROM image_files f WHERE f.path = c.path),
+            (SELECT min(f.path) FROM image_files f WHERE sha256(content) = image_hash)) AS source_path
+    FROM image_catalog c QUALIFY id = min(id) OVER (PARTITION BY image_url))
+SELECT dataset_version, image_url, label, split, n_lines, id AS catalog_id,
+    CASE WHEN id IS NULL THEN 'unknown' WHEN source_path IS NULL THEN 'missing'
+        WHEN image_hash IS NULL THEN 'unverified' ELSE 'verified' END AS outcome,
+    source_path,
+    'splits/' || split || '/' || label || '/' || id
+        || regexp_extract(lower(source_path), '[^/]([.](jpg|jpeg|png|webp))$', 1) AS restored_path
+FROM lines LEFT JOIN records USING (image_url)
+"""

@@ -3,6 +3,7 @@
 import uuid
 import zipfile
 from functools import cache
+from importlib.resources import files
 from pathlib import Path
 
 from pyspark import SparkContext, SparkFiles
@@ -25,3 +26,13 @@ def ship_package(context: SparkContext) -> None:
     if package.is_dir():
         members = {path.relative_to(package.parent).as_posix(): path.read_bytes() for path in package.rglob("*.py")}
         context.addPyFile(code_archive(".zip", members))
+
+
+@cache
+def ship_java(context: SparkContext, package: str, file_name: str):
+    """Compile a package's Java file with Janino, which Spark bundles, send the classes out, and return their loader."""
+    compiler = context._jvm.org.codehaus.janino.SimpleCompiler()
+    compiler.cook(files(package).joinpath(file_name).read_text())
+    classes = {f"{name.replace('.', '/')}.class": bytes(code) for name, code in compiler.getBytecodes().items()}
+    context._jsc.addJar(code_archive(".jar", classes))
+    return compiler.getClassLoader()

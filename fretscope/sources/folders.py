@@ -6,23 +6,24 @@ process. Here tasks do the listing, and a file's bytes are only read by the task
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched
+from functools import reduce
+from itertools import batched, chain
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from fretscope import schemas
 from fretscope.functions import paths
 from fretscope.operators.joins import broadcast_if_small, narrowed
 from fretscope.operators.shaping import spread
-from fretscope.scratch import checkpoint
+from fretscope.scratch import checkpoint, counted_checkpoint
 from fretscope.session import task_count
-from fretscope.shipping import ship_package
+from fretscope.shipping import ship_java, ship_package
 from fretscope.sources import filesystem
-from fretscope.sources.taskfiles import Entry, TaskFiles
+from fretscope.sources.taskfiles import DRAFTS_FOLDER, Entry, TaskFiles
 
 _ENTRIES = schemas.struct(
     path=schemas.TEXT, length=schemas.LONG, modified_at=schemas.INSTANT, is_folder=schemas.BOOLEAN
@@ -33,9 +34,6 @@ _BYTES_PER_BATCH = 32 * 1024 * 1024
 # How much one task reads, and so how much is done again when an executor is lost.
 _BYTES_PER_TASK = 256 * 1024 * 1024
 
-# Folders down to this depth, that of raw/{source}/{label}, are dealt out to separate tasks.
-_LAYOUT_DEPTH = 3
-
 # Replaces the `content` of files by something small.
 Digest = Callable[[DataFrame], DataFrame]
 
@@ -46,6 +44,7 @@ class FolderTree:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = filesystem.qualified(spark, root)
+        self.is_mounted = self.root.startswith("file:")
         ship_package(spark.sparkContext)
 
     def make_folders(self, folders: Iterable[str]) -> None:
@@ -55,28 +54,54 @@ class FolderTree:
     def list_files(self, *folders: str, extensions: Sequence[str] | None = None, recursive: bool = False) -> DataFrame:
         """Path, length and modified_at of the files in the folders (default: the root), hidden ones included.
 
-        `extensions` may be written in any case, with or without the dot. None means all files, an empty list none.
+        `extensions` may be written in any case, with or without the dot. None means all files, an empty list none. A
+        missing folder is empty. A tree is listed level by level, with the folders of each dealt out over all tasks.
         """
-        folders = sorted({folder.strip("/") for folder in folders or [""]})
+        names = sorted({(folder.strip("/"),) for folder in folders or [""]})
         # Rows made this way have no size estimate. That of a few folders would invite a broadcast of all their files.
-        entries = self.spark.createDataFrame([Entry(folder, None, None, True) for folder in folders], _ENTRIES)
-        if recursive:
-            depth = min(len(folder.split("/")) if folder else 0 for folder in folders)
-            for _ in range(max(1, _LAYOUT_DEPTH - depth)):
-                entries = self._open_folders(entries, recursive=False).repartition(task_count(self.spark), "path")
-        files = self._open_folders(entries, recursive).where("NOT is_folder")
+        levels = [self.entries(self.spark.createDataFrame(names, "path string"))]
+        while recursive:
+            levels[-1], n_folders = counted_checkpoint(levels[-1], F.col("is_folder"))
+            if not n_folders:
+                break
+            levels.append(self.entries(levels[-1].where("is_folder").repartition(task_count(self.spark), "path")))
+        files = reduce(DataFrame.union, levels).where("NOT is_folder")
         wanted = files.where(paths.has_extension(paths.file_name("path"), extensions))
-        return self._measured(wanted.repartition(task_count(self.spark), "path")).drop("is_folder")
+        wanted = wanted.repartition(task_count(self.spark), "path")
+        return (self._measured(wanted) if self.is_mounted else wanted).drop("is_folder")
+
+    def entries(self, folders: DataFrame) -> DataFrame:
+        """(path, length, modified_at, is_folder) of all that lies directly in the folders (path).
+
+        No task holds a folder's listing: a remote store is read page by page, and a mount streams its names. There the
+        lengths and times take a call per file, and are left null.
+        """
+        root, folders = self.root, folders.select("path").where(paths.file_name("path") != DRAFTS_FOLDER)
+        if not self.is_mounted:
+            loader = ship_java(self.spark.sparkContext, __package__, "FolderPages.java")
+            lister = loader.loadClass("fretscope.FolderPages").newInstance()
+            found = DataFrame(lister.entries(folders._jdf, root, self.spark._jsc.hadoopConfiguration()), self.spark)
+            return found.selectExpr("path", "length", "timestamp_millis(modified_millis) AS modified_at", "is_folder")
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            files = TaskFiles(root)
+            names = (folder for batch in batches for folder in batch["path"].to_pylist())
+            yield from _in_batches(chain.from_iterable(map(files.entries, names)))
+
+        return folders.mapInArrow(scan, _ENTRIES)
 
     def as_they_are_now(self, listing: DataFrame) -> DataFrame:
         """The files of an earlier listing that still exist, with their present length and time."""
-        names = listing.selectExpr("path", "bigint(NULL)", "timestamp(NULL)", "false").toDF(*_ENTRIES.names)
-        return self._measured(names).drop("is_folder")
+        return self._measured(listing).drop("is_folder")
 
     def read_files(self, *folders: str, extensions: Sequence[str] | None = None) -> DataFrame:
         """The files directly in the folders, with their content."""
         return self.with_content(self.list_files(*folders, extensions=extensions))
 
+    def read_all(self) -> DataFrame:
+        """The files at any depth, with their content."""
+        return self.with_content(self.list_files(recursive=True))
+
     def with_content(self, rows: DataFrame) -> DataFrame:
         """Add the bytes of each row's `path`. The sum of `length` decides over how many tasks the paths are spread."""
         root, sizes = self.root, Observation()
@@ -101,8 +126,8 @@ class FolderTree:
         """Add to rows (path, length) what `digest` makes of their files, which lie directly in the folders."""
         return digest(self.with_content(rows))
 
-    def copy_files(self, rows: DataFrame, folders: Sequence[str], target: "FolderTree") -> None:
-        """Copy the files of rows (path, length, new_path), which lie directly in the folders, into another tree."""
+    def copy_files(self, rows: DataFrame, folders: Sequence[str] | None, target: "FolderTree") -> None:
+        """Copy the files of rows (path, length, new_path) into another tree. `folders` may say where they all lie."""
         target.write_files(self.with_content(rows).selectExpr("new_path AS path", "content"))
 
     def write_files(self, files: DataFrame) -> None:
@@ -124,36 +149,20 @@ class FolderTree:
         rows = files.select(*listed, "content", modified_at.alias("modified_at"))
         return rows.mapInArrow(write, rows.select(*listed).schema)
 
-    def _open_folders(self, entries: DataFrame, recursive: bool) -> DataFrame:
-        """Replace each folder among the entries by what it holds."""
-        root = self.root
-
-        def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            files = TaskFiles(root)
-            for batch in batches:
-                yield batch.filter(pc.invert(batch["is_folder"]))
-                for folder in batch["path"].filter(batch["is_folder"]).to_pylist():
-                    yield from _in_batches(files.walk(folder) if recursive else files.entries(folder), batch.schema)
-
-        return entries.mapInArrow(open_folders, _ENTRIES)
-
-    def _measured(self, entries: DataFrame) -> DataFrame:
-        """Look up the lengths and times that the listing left open, which takes a call per file."""
+    def _measured(self, files: DataFrame) -> DataFrame:
+        """The entries of those files (path) that exist, with their lengths and times."""
         root = self.root
 
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            files = TaskFiles(root)
-            for batch in batches:
-                yield batch.filter(batch["length"].is_valid())
-                unmeasured = batch["path"].filter(batch["length"].is_null()).to_pylist()
-                yield from _in_batches(files.measured(unmeasured), batch.schema)
+            names = (path for batch in batches for path in batch["path"].to_pylist())
+            yield from _in_batches(TaskFiles(root).measured(names))
 
-        return entries.mapInArrow(measure, _ENTRIES)
+        return files.select("path").mapInArrow(measure, _ENTRIES)
 
 
-def _in_batches(entries: Iterable[Entry], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _in_batches(entries: Iterable[Entry]) -> Iterator[pa.RecordBatch]:
     for found in batched(entries, _ENTRIES_PER_BATCH):
-        yield pa.record_batch([list(column) for column in zip(*found)], schema=schema)
+        yield pa.record_batch([list(column) for column in zip(*found)], schema=to_arrow_schema(_ENTRIES))
 
 
 @dataclass
@@ -166,14 +175,18 @@ class PackedFiles:
         """The files directly in the folders, with their content."""
         return spread(self.select(folders, extensions))
 
+    def read_all(self) -> DataFrame:
+        return spread(self.files)
+
     def map_content(self, rows: DataFrame, folders: Sequence[str], digest: Digest) -> DataFrame:
         """As for a tree. Files are digested where they are read and joined afterwards, so no bytes are shuffled."""
         return rows.join(digest(narrowed(self.read_files(*folders).select("path", "content"), rows, ["path"])), "path")
 
-    def copy_files(self, rows: DataFrame, folders: Sequence[str], target: FolderTree) -> None:
+    def copy_files(self, rows: DataFrame, folders: Sequence[str] | None, target: FolderTree) -> None:
         """As for a tree. If the rows are too many to broadcast, the bytes of these folders are shuffled once."""
         moves = broadcast_if_small(rows.select("path", "new_path"))
-        contents = narrowed(self.read_files(*folders).select("path", "content"), moves, ["path"])
+        files = self.read_all() if folders is None else self.read_files(*folders)
+        contents = narrowed(files.select("path", "content"), moves, ["path"])
         target.write_files(contents.join(moves, "path").selectExpr("new_path AS path", "content"))
 
     def unpack(self, root: str) -> FolderTree:

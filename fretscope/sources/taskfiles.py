@@ -37,15 +37,9 @@ class TaskFiles:
         return f"{self.base}/{path}".rstrip("/")
 
     def entries(self, folder: str) -> Iterator[Entry]:
-        """What lies directly in a folder; nothing if it is missing. Links to folders aren't followed."""
+        """The names in a mounted folder, as the system streams them. Links to folders aren't followed."""
         absolute, prefix = self._absolute(folder), f"{folder}/" if folder else ""
-        if os.path.basename(folder) == DRAFTS_FOLDER:
-            return
-        if not self.is_mounted:
-            for info in self.filesystem.get_file_info(fs.FileSelector(absolute, allow_not_found=True)):
-                modified_at = None if info.mtime_ns is None else info.mtime_ns // 1000
-                yield Entry(prefix + info.base_name, info.size, modified_at, not info.is_file)
-        elif os.path.isdir(absolute):
+        if os.path.isdir(absolute):
             with os.scandir(absolute) as children:
                 for child in children:
                     if child.is_dir(follow_symlinks=False):
@@ -60,11 +54,6 @@ class TaskFiles:
             if info.is_file:
                 yield Entry(path, info.size, info.mtime_ns // 1000, False)
 
-    def walk(self, folder: str) -> Iterator[Entry]:
-        """The files at any depth under a folder."""
-        for entry in self.entries(folder):
-            yield from self.walk(entry.path) if entry.is_folder else [entry]
-
     def read(self, path: str) -> bytes:
         with self.filesystem.open_input_file(self._absolute(path)) as stream:
             return stream.read()

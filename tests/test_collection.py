@@ -12,12 +12,15 @@ from fretscope.domain import CURATED_FOLDERS, IMAGE_EXTENSIONS, LAYOUT_FOLDERS,
 from fretscope.operators.shaping import is_broadcast_anyway
 from fretscope.plans import collection
 from fretscope.plans.catalog import Catalog
+from fretscope.plans.datasets import restore_versions
 from fretscope.queries import collection as queries
 from fretscope.queries.collection_sql import NAME_PARTS
+from fretscope.shipping import ship_java
 from fretscope.sources import folders
 from fretscope.sources.folders import FolderTree, PackedFiles
+from fretscope.sources.store import Table
 from fretscope.sources.tables import small_table
-from fretscope.sources.taskfiles import TaskFiles
+from fretscope.sources.taskfiles import DRAFTS_FOLDER, TaskFiles
 from tests.helpers import at, keyed, record, rows_of, run_sql, stored_rows, uid
 from tests.pictures import file_row, gif_header, noise, png
 
@@ -55,6 +58,31 @@ def test_listings(spark, tmp_path):
     assert set(keyed(tree.list_files("a", "missing", extensions=[".jpg"]), "path")) == {paths[1]}
 
 
+def test_a_remote_tree_is_listed_like_a_mounted_one(spark, tmp_path):
+    paths = [".hidden.jpg", "a/_under.JPG", "a/b%20[1] é/_SUCCESS", "a/b/c/d/e/.deep"]
+    mounted = packed(spark, [file_row(path, b"x" * i) for i, path in enumerate(paths)]).unpack(f"{tmp_path}/data")
+    (tmp_path / "data" / DRAFTS_FOLDER / "half").write_bytes(b"written")
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.images.link./mount", tmp_path.as_uri())
+    remote = FolderTree(spark, "viewfs://images/mount/data")
+    listing = keyed(remote.list_files(recursive=True), "path")
+    assert set(listing) == set(paths) and listing == keyed(mounted.list_files(recursive=True), "path")
+    assert set(keyed(remote.list_files("a", "missing", ".hidden.jpg"), "path")) == {"a/_under.JPG"}
+
+
+def test_a_folder_of_any_size_is_listed_page_by_page(spark):
+    loader = ship_java(spark.sparkContext, "tests", "PagedStore.java")
+    configuration = spark._jvm.org.apache.hadoop.conf.Configuration()
+    configuration.set("fs.paged.impl", "tests.PagedStore")
+    configuration.setClassLoader(loader)
+    spark._jvm.org.apache.hadoop.fs.Path("paged:/store").getFileSystem(configuration)
+
+    tree = FolderTree(spark, "paged:/store")
+    endless = tree.entries(spark.createDataFrame([(str(10**15),)], "path string"))
+    assert [row.path[17] for row in endless.take(4)] == ["_", ".", "_", "."]
+    totals = tree.list_files("300000").selectExpr("count(DISTINCT path)", "sum(length)").first()
+    assert totals == (300_000, sum(range(300_000)))
+
+
 def test_a_listing_is_not_taken_for_a_small_table(spark, tmp_path):
     assert not is_broadcast_anyway(FolderTree(spark, str(tmp_path)).list_files().select("path"))
 
@@ -196,6 +224,36 @@ def test_splits_keep_copies_together_and_stay_put(spark, tmp_path):
     assert FolderTree(spark, f"{tmp_path}/new").list_files(recursive=True).count() == 15
 
 
+@pytest.mark.parametrize("as_tree", [False, True])
+def test_versions_are_restored_from_wherever_their_pictures_lie(spark, tmp_path, as_tree):
+    files = {"moved/one.PNG": picture(1), "raw/one.png": picture(2), "z/copy.png": picture(1), "raw/three": picture(3)}
+    source = packed(spark, [file_row(*file) for file in files.items()])
+    source = source.unpack(f"{tmp_path}/old") if as_tree else source
+    records = [
+        record(id=1, image_url="one", path="raw/one.png", image_hash=hashlib.sha256(picture(1)).hexdigest()),
+        record(id=2, image_url="one", path="raw/three"),
+        record(id=3, image_url="three", path="raw/three"),
+        record(id=4, image_url="changed", path="raw/three", image_hash="0" * 64),
+    ]
+    listed = [("v1", "one", "electric", "train")] * 2 + [("v1", "one", "acoustic", "val")]
+    listed += [("v1", url, "acoustic", "val") for url in ("three", "changed", "other", None)]
+    listed += [("../v2", "one", "Electric", "train"), ("../v2", "one", "electric", None)]
+    lines = [dict(zip(("dataset_version", "image_url", "label", "split"), line)) for line in listed]
+    tables = small_table(spark, lines, schemas.SPLIT_MANIFESTS), small_table(spark, records, schemas.CATALOG)
+    for _ in range(2):
+        restored = restore_versions(*tables, source, f"{tmp_path}/new", f"{tmp_path}/report")
+        assert contents_under(tmp_path / "new") == {
+            "version-v1/splits/train/electric/1.png": picture(1),
+            "version-v1/splits/val/acoustic/1.png": picture(1),
+            "version-v1/splits/val/acoustic/3": picture(3),
+        }
+    counts = keyed(restored.groupBy("outcome").sum("n_lines"), "outcome", "sum(n_lines)")
+    assert counts == {"verified": 3, "unverified": 1, "missing": 1, "unknown": 1}
+    assert all((tmp_path / "new/version-..%2Fv2" / folder).is_dir() for folder in SPLIT_FOLDERS)
+    reasons = keyed(Table(spark, f"{tmp_path}/report/left_out").read(), "reason")
+    assert set(reasons) == {"no_url", "unknown_label", "unknown_split", "missing", "unknown"}
+
+
 def test_splitting_reads_each_file_once(spark, tmp_path, monkeypatch):
     source = packed(spark, [file_row(f"{CURATED_FOLDERS[0]}/{i}.png", picture(i)) for i in range(6)])
     curated, n_read = source.read_files(*CURATED_FOLDERS), spark.sparkContext.accumulator(0)
