@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
 from fretscope import schemas
 from fretscope.functions import tags
@@ -18,7 +18,7 @@ from fretscope.operators.shaping import with_fields
 # What a message may leave out, besides its event_id, and what that then means.
 _DEFAULTS = {"num_channels": "3", "not_guitar": "0D"}
 
-_JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
+_INTEGERS = [field for field in schemas.EVENT if field.dataType in (schemas.INT, schemas.LONG)]
 
 
 @dataclass(frozen=True)
@@ -49,19 +49,10 @@ def envelopes(events: DataFrame, sender: Sender) -> DataFrame:
 def parsed(lines: DataFrame) -> DataFrame:
     """Add the message's event fields with their defaults, sent_event_id, `violations` and is_valid to log lines.
 
-    A typed from_json can't tell an absent field from null or 3 from "3", and ignores text after the object. So the
-    fields are read as variants, and the message as the first item of a list whose second item must be reached. The
-    list and that item have a random name, which no message can forge. An event without id gets one that follows
-    from its line, so loading the line again gives the same event.
+    An event without id gets one that follows from its line, so loading the line again gives the same event. Sizes have
+    no upper bound; one that doesn't fit its column is null there, and `storable` sets such lines aside.
     """
-    secret = f"s{uuid.uuid4().hex}"
-    fields = ", ".join(f"{name} variant" for name in [*schemas.EVENT.names, secret])
-    wrapped = F.concat(F.lit(f'{{"{secret}":['), "message", F.lit(f',{{"{secret}":true}}]}}'))
-    wrapper = F.from_json(wrapped, f"{secret} array<struct<{fields}>>, broken string", _JSON_OPTIONS)
-    tokens = with_fields(lines, wrapper).withColumnRenamed(secret, "items")
-    is_whole = f"broken IS NULL AND size(items) = 2 AND get(items, 1).{secret} IS NOT NULL"
-    sent = tokens.selectExpr(*lines.columns, f"if({is_whole}, get(items, 0), NULL) AS sent")
-
+    sent = _with_members(lines)
     values = [f"{_typed(f'sent.{field.name}', field)} AS {field.name}" for field in schemas.EVENT]
     typed = sent.selectExpr(
         *lines.columns, *values, "isnotnull(sent) AS is_object", "isnull(sent.event_id) AS lacks_id"
@@ -77,22 +68,74 @@ def parsed(lines: DataFrame) -> DataFrame:
     )
     violations = F.when(F.col("is_object"), event_violations()).otherwise(F.array(F.lit("message")))
     checked = with_fields(events, F.struct(violations.alias("violations"))).drop("is_object", "lacks_id")
-    return checked.withColumn("is_valid", F.size("violations") == 0)
+    narrow = {field.name: F.col(field.name).try_cast(field.dataType) for field in _INTEGERS}
+    return checked.withColumns({**narrow, "is_valid": F.size("violations") == 0})
+
+
+def storable(parsed_lines: DataFrame) -> DataFrame:
+    """Count it as a violation if an integer of a valid line is too large for its column in the event table."""
+    names = sorted(field.name for field in _INTEGERS)
+    too_large = F.array_compact(F.array(*[F.when(F.col(name).isNull(), name) for name in names]))
+    violations = F.when(F.col("is_valid"), too_large).otherwise(F.col("violations"))
+    return parsed_lines.withColumn("violations", violations).withColumn("is_valid", F.size("violations") == 0)
+
+
+def _with_members(lines: DataFrame) -> DataFrame:
+    """Add `sent`, the members of the message as variants; null unless it is one complete JSON object.
+
+    A typed from_json can't tell an absent field from null or 3 from "3", and ignores text after the object. So the
+    message is read as the first item of a list whose second item must be reached. The list and that item have a random
+    name, which no message can forge.
+
+    A member of the wrong shape can fail that parse, in ways that depend on the session's options. The few messages that
+    fail it though their syntax is right are read again, one member at a time.
+    """
+    secret = f"s{uuid.uuid4().hex}"
+    wrapped = f"""concat('{{"{secret}":[', message, ',{{"{secret}":true}}]}}')"""
+    kinds = {field.name: _json_kind(field) for field in schemas.EVENT}
+
+    def read(text: str, members: str) -> str:
+        return f"from_json({text}, '{members}, {secret}_broken string', {options})"
+
+    def as_list(*members: str) -> str:
+        return read(wrapped, f"{secret} array<struct<{', '.join([*members, f'{secret} boolean'])}>>")
+
+    def is_whole(parse: str) -> str:
+        return f"{parse}.{secret}_broken IS NULL AND size({parse}.{secret}) = 2 AND get({parse}.{secret}, 1).{secret}"
+
+    def alone(name: str) -> str:
+        parse = read("message", f"{name} {kinds[name]}")
+        unusable = "true::variant" if kinds[name] == "variant" else "NULL"
+        return f"transform(array({parse}), it -> if(it.{secret}_broken IS NULL, it.{name}, {unusable}))[0] AS {name}"
+
+    options = f"map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', '{secret}_broken')"
+    at_once = with_fields(lines, F.expr(f"struct({as_list(*map(' '.join, kinds.items()))} AS at_once)"))
+    one_by_one = f"struct({', '.join(map(alone, kinds))}, true AS {secret})"
+    retried = f"transform(array({as_list()}), syntax -> if({is_whole('syntax')}, {one_by_one}, NULL))[0]"
+    sent = f"if({is_whole('at_once')}, get(at_once.{secret}, 0), {retried})"
+    return with_fields(at_once, F.expr(f"struct({sent} AS sent)")).drop("at_once")
+
+
+def _json_kind(field: StructField) -> str:
+    if isinstance(field.dataType, StructType):
+        return f"struct<{', '.join(f'{name} variant' for name in field.dataType.names)}>"
+    return "variant"
 
 
-def _typed(variant: str, field: StructField) -> str:
-    """SQL for a JSON value as the field's type: null if it has another JSON type or doesn't fit. Times stay text."""
-    json_type = f"schema_of_variant({variant})"
+def _typed(member: str, field: StructField) -> str:
+    """SQL for a JSON value as the field's type, or null if it has another. Times stay text and integers are wide."""
+    json_type = f"schema_of_variant({member})"
     if field.dataType in (schemas.TEXT, schemas.INSTANT):
-        value = f"if({json_type} = 'STRING', string({variant}), NULL)"
-    elif field.dataType in (schemas.INT, schemas.LONG):
-        value = f"if({json_type} = 'BIGINT', try_cast({variant} AS {field.dataType.simpleString()}), NULL)"
+        value = f"if({json_type} = 'STRING', string({member}), NULL)"
+    elif field in _INTEGERS:
+        is_integer = rf"{json_type} = 'BIGINT' OR {json_type} RLIKE r'^DECIMAL\((19|[23]\d),0'"
+        value = f"if({is_integer}, try_cast({member} AS decimal(38, 0)), NULL)"
     elif field.dataType == schemas.DOUBLE:
-        value = f"if({json_type} IN ('STRING', 'BOOLEAN'), NULL, try_cast({variant} AS double))"
+        value = f"if({json_type} IN ('STRING', 'BOOLEAN'), NULL, try_cast({member} AS double))"
     else:
-        members = {part.name: _typed(f"try_variant_get({variant}, '$.{part.name}')", part) for part in field.dataType}
-        value = "struct(" + ", ".join(f"{member} AS {name}" for name, member in members.items()) + ")"
-    return f"if({variant} IS NULL, {_DEFAULTS[field.name]}, {value})" if field.name in _DEFAULTS else value
+        parts = (f"{_typed(f'{member}.{part.name}', part)} AS {part.name}" for part in field.dataType)
+        value = f"struct({', '.join(parts)})"
+    return f"if({member} IS NULL, {_DEFAULTS[field.name]}, {value})" if field.name in _DEFAULTS else value
 
 
 def quarantined(parsed_lines: DataFrame) -> DataFrame:

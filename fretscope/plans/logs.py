@@ -31,21 +31,17 @@ def ship_events(events: DataFrame, sender: logs.Sender, output: str, sink: Sink
     return undelivered
 
 
-def screen_lines(lines: DataFrame, output: str, token: str = "") -> DataFrame:
-    """Parse log lines once, put the invalid ones into {output}/quarantine, and return each event's first delivery."""
-    parsed = checkpoint(logs.parsed(lines).withColumn("message", F.expr("if(is_valid, NULL, message)")))
-    quarantine = Table(lines.sparkSession, f"{output}/quarantine")
-    if token:
-        quarantine.append(logs.quarantined(parsed), token)
-    else:
-        quarantine.append_new(logs.quarantined(parsed), ["log_id"])
+def screen_lines(parsed_lines: DataFrame, output: str) -> DataFrame:
+    """Compute parsed lines once, put the invalid ones into {output}/quarantine, and return each first delivery."""
+    parsed = checkpoint(parsed_lines.withColumn("message", F.expr("if(is_valid, NULL, message)")))
+    Table(parsed.sparkSession, f"{output}/quarantine").append_new(logs.quarantined(parsed), ["log_id"])
     return logs.first_deliveries(parsed)
 
 
 def load_events(lines: DataFrame, output: str) -> DataFrame:
     """Add the events of raw log lines to the typed table {output}/events, and return that table."""
     table = Table(lines.sparkSession, f"{output}/events")
-    table.append_new(screen_lines(lines, output), ["event_id"])
+    table.append_new(screen_lines(logs.storable(logs.parsed(lines)), output), ["event_id"])
     return table.read()
 
 
@@ -55,7 +51,7 @@ def merge_into_events(lines: DataFrame, output: str, initial: DataFrame | None =
     A new table starts with the `initial` events, each once.
     """
     table = Table(lines.sparkSession, f"{output}/events", schemas.STORED_EVENTS)
-    logged = logs.as_stored_events(screen_lines(lines, output))
+    logged = logs.as_stored_events(screen_lines(logs.storable(logs.parsed(lines)), output))
     if initial is None or table.exists():
         stored = table.read()
         table.append_new(logged, ["event_id"])

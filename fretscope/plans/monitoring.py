@@ -22,7 +22,7 @@ def monitor_confidence(
     """
     tag = tags.environment_tag(environment)
     seen = Table(lines.sparkSession, f"{output}/confidences")
-    events = screen_lines(lines, output).select("event_id", CAPTURED, "confidence_score", "ddtags")
+    events = screen_lines(logs.parsed(lines), output).select("event_id", CAPTURED, "confidence_score", "ddtags")
     seen.append_new(events, ["event_id"])
     totals = drift.daily_totals(seen.read().where(tags.has_tag("ddtags", tag)))
     trend = drift.with_alerts(drift.rolling_by_day(totals), threshold=threshold)

@@ -7,8 +7,8 @@ def _text(field: str) -> str:
     return f"if(json_type(body, '$.{field}') = 'VARCHAR', body ->> '$.{field}', NULL)"
 
 
-def _integer(field: str, kind: str = "INTEGER") -> str:
-    return f"if(json_type(body, '$.{field}') IN ('BIGINT', 'UBIGINT'), try_cast(body ->> '$.{field}' AS {kind}), NULL)"
+def _integer(field: str) -> str:
+    return f"if(json_type(body, '$.{field}') IN ('BIGINT', 'UBIGINT'), try_cast(body ->> '$.{field}' AS HUGEINT), NULL)"
 
 
 def _number(field: str) -> str:
@@ -34,7 +34,7 @@ checked AS (
         if(confidence BETWEEN 0 AND 1, NULL, 'confidence_score'),
         if(NOT json_exists(body, '$.event_id') OR regexp_full_match(sent_event_id, '{UUID}'), NULL, 'event_id'),
         if(ts IS NOT NULL, NULL, 'image_capture_timestamp'),
-        if({_integer("image_file_size_bytes", "BIGINT")} >= 0, NULL, 'image_file_size_bytes'),
+        if({_integer("image_file_size_bytes")} >= 0, NULL, 'image_file_size_bytes'),
         if({_text("image_filename")} IS NOT NULL, NULL, 'image_filename'),
         if({_text("image_format")} IS NOT NULL, NULL, 'image_format'),
         if(image_hash IS NOT NULL, NULL, 'image_hash'),
@@ -48,11 +48,19 @@ checked AS (
     ], lambda name: name IS NOT NULL)) AS violations
     FROM fields)"""
 
-FIRST_DELIVERIES = f"""{_CHECKED},
+
+def _first_deliveries(condition: str) -> str:
+    return f"""{_CHECKED},
 kept AS (
-    SELECT *, {utc_day("ts")} AS day FROM checked WHERE len(violations) = 0
+    SELECT *, {utc_day("ts")} AS day FROM checked WHERE len(violations) = 0 AND {condition}
     QUALIFY sent_event_id IS NULL OR log_id = min(log_id) OVER (PARTITION BY sent_event_id))"""
 
+
+_FITS_THE_TABLE = f"""greatest({_integer("image_width_px")}, {_integer("image_height_px")}) < {2**31}
+    AND {_integer("image_file_size_bytes")} < {2**63}"""
+
+FIRST_DELIVERIES = _first_deliveries("true")
+
 LINE_VIOLATIONS = f"WITH {_CHECKED} SELECT log_id, len(violations) = 0 AS is_valid, violations FROM checked"
 
 ERROR_RATES = f"""
@@ -75,7 +83,7 @@ SELECT *, below AND NOT lag(below, 1, false) OVER (ORDER BY day) AS alert_raised
 """
 
 MERGE_REPORT = f"""
-WITH {FIRST_DELIVERIES}, {UNIQUE_EVENTS}
+WITH {_first_deliveries(_FITS_THE_TABLE)}, {UNIQUE_EVENTS}
 SELECT coalesce(stored.day, kept.day) AS day, count(event_id) AS n_stored,
     count(event_id) FILTER (log_id IS NOT NULL) AS n_matched, count(*) FILTER (event_id IS NULL) AS n_added,
     avg(coalesce(confidence_score, confidence)) AS mean_confidence

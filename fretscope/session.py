@@ -18,8 +18,6 @@ _SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     # The JVM never compiles a method above 8000 bytes, which the rules for log lines would be if fused into one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # In a log line's nested objects the last of two equal keys wins, as at its top level. Otherwise it is invalid.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -92,12 +92,21 @@ class Table:
         return self._commit("append", rows, token, mark)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str], token: str = "") -> DataFrame:
-        """Add the rows whose key the table lacks, and return them as stored.
+        """Add the rows whose key the table lacks, and return them as stored."""
+        self.schema = self.schema or rows.schema
+        return self.append(lambda: self.absent(rows, keys) if self.exists() else rows, token)
+
+    def absent(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Of rows with distinct keys, those whose key the table lacks.
 
-        If a partition column is part of the key, only the range of partitions that the rows fall in is read.
+        If the key includes the first partition column, the set of its values is observed while the rows are computed.
+        Only those partitions are read, and the files of the others aren't even listed.
         """
-        self.schema = self.schema or rows.schema
-        return self.append(lambda: self._absent(rows, keys) if self.exists() else rows, token)
+        if not set(self.partition_by[:1]) & set(keys):
+            return not_in(checkpoint(rows), self.read(), keys)
+        column, observation = self.partition_by[0], Observation()
+        rows = checkpoint(rows.observe(observation, F.collect_set(F.col(column).cast("string")).alias("values")))
+        return not_in(rows, self._load_folders(self._partitions(column, observation.get["values"])), keys)
 
     def replace(self, rows: Rows, token: str = "", mark: int | None = None) -> DataFrame:
         """Make `rows` the whole table, and return them as stored. `replace(read())` compacts small commits."""
@@ -114,20 +123,23 @@ class Table:
             if sum(sizes) >= base_size:
                 self.replace(self.read_latest(keys))
 
-    def _absent(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        rows, stored = checkpoint(rows), self.read()
-        for column in set(self.partition_by) & set(keys):
-            stored = stored.where(F.col(column).between(*rows.agg(F.min(column), F.max(column)).first()))
-        return not_in(rows, stored, keys)
+    def _partitions(self, column: str, values: list[str]) -> list[str]:
+        """The live folders that may hold these values. Characters that Spark escapes in a name match anything."""
+        names = filesystem.any_of({re.sub(r"[^\w-]", "*", value) or "*" for value in values})
+        live = {commit.path for commit in _live(self.commits())}
+        folders = filesystem.matching(self.spark, f"{self.path}/commit=*/{column}={names}")
+        return [folder for folder in folders if folder.rpartition("/")[0] in live]
 
     def _load(self, commits: list[Commit]) -> DataFrame:
         """The rows of the commits, with the name of their folder as the column `commit`."""
+        return self._load_folders([commit.path for commit in commits])
+
+    def _load_folders(self, paths: list[str]) -> DataFrame:
         schema = self.schema and StructType([*self.schema]).add("commit", StringType())
-        if not commits:
+        if not paths:
             if schema is None:
                 raise FileNotFoundError(f"nothing has been committed to {self.path}")
             return small_table(self.spark, [], schema)
-        paths = [commit.path for commit in commits]
         rows = self.spark.read.load(paths, self.file_format, schema, basePath=self.path, **self.options)
         return rows if schema is None else rows.select(*schema.names)
 

@@ -13,6 +13,7 @@ from fretscope.plans import monitoring
 from fretscope.plans.validation import deliver_by_verdict
 from fretscope.queries import logs as queries
 from fretscope.queries.streams_sql import STORED_RECORDS
+from fretscope.sources import store
 from fretscope.sources.logs import FolderSink, read_json_lines
 from fretscope.sources.store import Table
 from fretscope.sources.tables import read_table, small_table
@@ -35,15 +36,17 @@ def test_what_is_no_json_object(spark):
     assert list(keyed(logs.parsed(lines(spark, *texts)), "log_id", "violations").values()) == [["message"]] * len(texts)
 
 
-def test_each_field_rule(spark):
+@pytest.mark.parametrize("lenient", ["false", "true"])
+def test_each_field_rule_in_any_session(spark, settings, lenient):
+    settings({"spark.sql.variant.allowDuplicateKeys": lenient, "spark.sql.json.enablePartialResults": lenient})
     shares = {"acoustic": 1, "electric": 0.5}
     failing = {
         "event_id": [None, 7, uid(1).replace("-", ""), uid(1) + "\n"],
         "session_id": [None, "anonymous"],
         "image_capture_timestamp": ["2025-03-03T00:00:00", "2025-02-30T00:00:00Z", 1741000000],
         "model_version": [None, 1.0, ["beta"], {"name": "beta"}, True],
-        "image_width_px": [0, "4", 4.0, 4.5, True, 2**31, math.nan],
-        "image_file_size_bytes": [-1, 1e3, 2**63],
+        "image_width_px": [0, "4", 4.0, 4.5, True, -(2**70), math.nan],
+        "image_file_size_bytes": [-1, 1e3],
         "num_channels": [None, 0, 5],
         "predicted_class": ["Electric", "not_guitar"],
         "confidence_score": [-0.01, 1.01, "0.9", "NaN", math.nan, True, [0.9]],
@@ -68,6 +71,9 @@ def test_each_field_rule(spark):
         (message(1, num_channels=9)[:-1] + ', "num_channels": 1, "note": {"a": 1, "a": 2}}', []),
         (message(1, image_capture_timestamp="2025-03-03T10:00:00,5Z"), []),
         (message(1).replace('{"acoustic"', '{"electric": 7, "acoustic"'), []),
+        (message(1, image_width_px=2**31, image_file_size_bytes=2**70), []),
+        (message(1, event_id={"a": {"b": 1}}).replace('"b": 1', '"b": 1, "b": 2'), ["event_id"]),
+        (message(1, all_class_probabilities=[], num_channels=0), ["all_class_probabilities", "num_channels"]),
         (message(1, without=("image_hash", "confidence_score")), ["confidence_score", "image_hash"]),
         ("{}", sorted(set(schemas.EVENT.names) - {"event_id", "num_channels"})),
     ]
@@ -77,7 +83,14 @@ def test_each_field_rule(spark):
 
 def test_a_message_is_parsed_once_however_it_is_filtered(spark, data_dir):
     valid = logs.parsed(read_table(spark, data_dir, "event_logs")).where("is_valid AND confidence_score > 0.5")
-    assert final_plan(valid).count("from_json") == 1
+    assert final_plan(valid).count("ArrayType(StructType(StructField(event_id") == 1
+
+
+def test_a_huge_size_is_quarantined_only_where_it_must_be_stored(spark, tmp_path):
+    logged = lines(spark, message(1, image_width_px=2**31), message(2, image_width_px=2**31 - 1))
+    assert keyed(jobs.load_events(logged, f"{tmp_path}/load"), "log_id", "image_width_px") == {1: 2**31 - 1}
+    assert keyed(Table(spark, f"{tmp_path}/load/quarantine").read(), "log_id", "violations") == {0: ["image_width_px"]}
+    assert monitoring.monitor_confidence(logged, f"{tmp_path}/monitor").first().n_events == 2
 
 
 def test_verdicts_go_to_separate_folders(spark, tmp_path):
@@ -131,6 +144,16 @@ def test_the_record_store_takes_overlapping_and_late_loads(spark, tmp_path):
     assert len(list(tmp_path.glob("*/record_date=2025-03-02"))) == 1
 
 
+def test_a_load_of_today_and_a_day_of_last_year_reads_two_partitions(spark, tmp_path, monkeypatch):
+    days = [-365, -200, -30, -2, -1, 0]
+    jobs.store_records(events(spark, *[event(-day, at(days=day)) for day in days]), str(tmp_path))
+    not_in, read = store.not_in, []
+    monkeypatch.setattr(store, "not_in", lambda *sides: read.extend(sides[1].inputFiles()) or not_in(*sides))
+    records = jobs.store_records(events(spark, event(0), event(998), event(999, at(days=-365))), str(tmp_path))
+    assert sorted(path.split("/")[-2] for path in read) == ["record_date=2024-03-03", "record_date=2025-03-03"]
+    assert len(keyed(records, "event_id")) == len(days) + 2
+
+
 def test_only_known_environments_may_send():
     with pytest.raises(ValueError, match="DEV, PROD"):
         logs.Sender("staging")
