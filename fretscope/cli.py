@@ -25,8 +25,9 @@ from fretscope.sources.store import Table
 from fretscope.sources.tables import read_parquet
 from fretscope.streaming import catalog as catalog_streams
 from fretscope.streaming import events as event_streams
+from fretscope.streaming.alerts import WindowAlerts
 from fretscope.streaming.inboxes import watch_folder
-from fretscope.streaming.monitoring import WindowAlerts, track_confidence
+from fretscope.streaming.monitoring import track_confidence
 from fretscope.streaming.scoring import score_submissions
 
 
@@ -111,6 +112,15 @@ def export_manifests(spark: SparkSession, catalog: str, output: str) -> None:
     datasets.export_manifests(Catalog(spark, catalog).read(), output)
 
 
+def restore_versions(
+    spark: SparkSession, manifests: str, catalog: str, data_root: str, new_root: str, output: str
+) -> None:
+    """Rebuild the split folders of every published dataset version from its lists."""
+    lines, records = read_parquet(spark, manifests, schemas.SPLIT_MANIFESTS), Catalog(spark, catalog).read()
+    restored = datasets.restore_versions(lines, records, FolderTree(spark, data_root), new_root, output)
+    restored.groupBy("dataset_version", "outcome").count().show()
+
+
 def classify_folder(spark: SparkSession, folder: str, models: str, output: str, model_version: str = "beta") -> None:
     """Score every image under a folder. MODELS is a table of weights or an .onnx file."""
     model = _model(spark, models, model_version)
@@ -278,6 +288,7 @@ JOBS = (
     curate,
     build_splits,
     export_manifests,
+    restore_versions,
     classify_folder,
     classify_submissions,
     ship_logs,

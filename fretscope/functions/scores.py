@@ -16,7 +16,7 @@ _STEPS = 1e4
 _CLIP = 1e-15
 
 # Exact sums count confidence in this many parts of one.
-_EXACT_UNITS = 1e15
+EXACT_UNITS = 1e15
 
 CONFIDENCE_BANDS = 10
 
@@ -69,12 +69,12 @@ def confidence_band(confidence: str) -> Column:
 
 def exact(confidence: str) -> Column:
     """A confidence as a whole number. Sums of these don't hang on row order, so an alert at its threshold is stable."""
-    return F.rint(F.col(confidence) * _EXACT_UNITS).cast("long").cast("decimal(28, 0)")
+    return F.rint(F.col(confidence) * EXACT_UNITS).cast("long").cast("decimal(28, 0)")
 
 
 def exact_mean(total: Column, count: Column) -> Column:
     """The mean confidence that belongs to a sum of `exact` values."""
-    return (total / count).cast("double") / _EXACT_UNITS
+    return (total / count).cast("double") / EXACT_UNITS
 
 
 def percent_text(confidence: Column) -> Column:

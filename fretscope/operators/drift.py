@@ -71,19 +71,6 @@ def alert_episodes(trend: DataFrame, *keys: str, threshold: float = CONFIDENCE_T
     ).drop("episode")
 
 
-def sliding_windows(totals: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
-    """From `daily_totals`: the mean of every window of `days` days that starts at a UTC midnight and has events."""
-    return (
-        totals.withColumn("age", F.explode(F.lit(list(range(days)))))
-        .withColumn("start", F.date_sub("day", "age"))
-        .groupBy(midnight("start").alias("window_start"), midnight(F.date_add("start", days)).alias("window_end"))
-        .agg(
-            F.sum("n_events").alias("n_events"),
-            exact_mean(F.sum("total"), F.sum("n_events")).alias("mean_confidence"),
-        )
-    )
-
-
 def rolling_by_event(events: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     """For each event, the count and mean confidence of its model version over the last `days` x 24 hours.
 

@@ -17,6 +17,7 @@ from fretscope.sources.folders import FolderTree
 from fretscope.sources.store import Table
 from fretscope.sources.tables import read_table
 from fretscope.streaming import catalog, events, monitoring, scoring
+from fretscope.streaming.alerts import WindowAlerts
 from fretscope.streaming.backfill import backfill
 
 
@@ -56,7 +57,7 @@ def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     output = fresh_folder(spark, "stream")
     history = _event_history(spark, data_dir, "session_id", "image_hash", CAPTURED, "confidence_score")
     backfill(history, "logged_at", partial(events.drop_refreshes, output=output))
-    return Table(spark, f"{output}/first_views").read()
+    return events.first_views(spark, output).read()
 
 
 def stream_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +78,7 @@ def stream_rolling_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One final alert for each closed 7-day window whose mean confidence is below the threshold."""
-    alerts = monitoring.WindowAlerts(spark, fresh_folder(spark, "stream"))
+    alerts = WindowAlerts(spark, fresh_folder(spark, "stream"))
     backfill(stored_events(spark, data_dir), "logged_at", alerts.start)
     return alerts.finish()
 

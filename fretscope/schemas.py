@@ -9,6 +9,7 @@ DOUBLE = T.DoubleType()
 BOOLEAN = T.BooleanType()
 BYTES = T.BinaryType()
 INSTANT = T.TimestampType()
+DAY = T.DateType()
 FLOATS = T.ArrayType(T.FloatType())
 DOUBLES = T.ArrayType(T.DoubleType())
 
@@ -68,7 +69,7 @@ ENVELOPE = struct(**_ENVELOPE_FIELDS)
 LOG_LINES = struct(log_id=LONG, received_at=INSTANT, **_ENVELOPE_FIELDS)
 PREDICTION_RECORDS = struct(
     event_id=TEXT,
-    record_date=T.DateType(),
+    record_date=DAY,
     ts=INSTANT,
     predicted_class=TEXT,
     confidence=DOUBLE,

@@ -6,8 +6,10 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fretscope.functions.times import midnight
 from fretscope.session import preferring, task_count
 from fretscope.shipping import ship_package
 from fretscope.sources import filesystem
@@ -15,13 +17,11 @@ from fretscope.sources.store import Table
 
 _STREAMING_CLASSES = "org.apache.spark.sql.execution.streaming"
 
-# State lives on disk, is checkpointed as a log of changes, and isn't read back just to be counted. No output waits
-# for a watermark, so batches without data aren't needed.
+# State lives on disk, is checkpointed as a log of changes, and isn't read back just to be counted.
 _SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING_CLASSES}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 # On a mounted file system Hadoop keeps checksums itself, and the default manager starts processes for each rename.
@@ -39,13 +39,18 @@ def start(
     checkpoint: str,
     every: str | None = None,
     output_mode: str = "append",
+    has_timers: bool = False,
 ) -> StreamingQuery:
     """Call `commit(batch, token)` for each batch. A batch that is replayed after a stop has the same token again.
 
-    With `every`, such as '1 minute', the query keeps running. Without, it works off what has arrived and ends.
+    With `every`, such as '1 minute', the query keeps running. Without, it works off what has arrived and ends. Only a
+    query that `has_timers` runs batches without data, in which they fire.
     """
     spark = stream.sparkSession
-    settings = _SETTINGS | {"spark.sql.shuffle.partitions": str(task_count(spark))}
+    settings = _SETTINGS | {
+        "spark.sql.shuffle.partitions": str(task_count(spark)),
+        "spark.sql.streaming.noDataMicroBatches.enabled": str(has_timers).lower(),
+    }
     if filesystem.qualified(spark, checkpoint).startswith("file:"):
         settings |= _MOUNT_SETTINGS
 
@@ -81,14 +86,43 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str], horizon: str | None = None) -> DataFrame:
-    """Pass on one row per key, across batches and restarts.
+def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pass on one row per key, across batches and restarts. Every key is remembered, on disk."""
+    return _thinned(stream, keys).dropDuplicates(list(keys))
 
-    Without `horizon` every key is remembered, on disk, and rows may come in any order. With one, such as '3 days',
-    the state stays bounded: keys are forgotten, and rows dropped, that far behind the newest `logged_at`.
 
-    Spark's streaming deduplication shuffles every row. Repeats are first dropped within each Arrow batch, so that
-    a key with a third of all rows doesn't send them all to one task.
+def append_first_of_day(
+    stream: DataFrame, keys: Sequence[str], table: Table, horizon_days: int, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Append one row per key and `day` to a table that is divided by `day`, with bounded state and in any order.
+
+    The state holds the keys of the newest `horizon_days` days. Spark would drop the rows of older ones, so all rows
+    also go around the state, and those of forgotten days are checked against just these days of the table. Each commit
+    carries the last forgotten day, which is where the watermark stands in the next batch.
+    """
+    keys, day = [*keys, "day"], F.unix_date("day")
+    timed = _thinned(stream, keys).withColumn("_midnight", midnight("day"))
+    unseen = timed.withWatermark("_midnight", f"{horizon_days} days").dropDuplicates([*keys, "_midnight"])
+    both = unseen.select(*stream.columns, F.lit(True).alias("_by_state")).union(stream.select("*", F.lit(False)))
+
+    def commit(batch: DataFrame, token: str) -> None:
+        # A watermark starts at 1970.
+        forgotten = max((commit.mark or 0 for commit in table.commits(token)), default=0)
+        by_state = F.col("_by_state")
+        with cached(batch.where(by_state == F.coalesce(day > forgotten, F.lit(True)))) as rows:
+            newest, n_old = rows.agg(F.max(day), F.count_if(~by_state)).first()
+            passing = rows.where(by_state)
+            if n_old:
+                passing = passing.union(table.absent(rows.where(~by_state).dropDuplicates(keys), keys))
+            table.append(passing, token, mark=max(forgotten, (newest or 0) - horizon_days))
+
+    return start(both, commit, checkpoint, every)
+
+
+def _thinned(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the repeats within each Arrow batch.
+
+    Spark's streaming deduplication shuffles every row, so a key with a third of them would send them all to one task.
     """
     ship_package(stream.sparkSession.sparkContext)
 
@@ -98,7 +132,4 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], horizon: str | None =
             firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
             yield batch.take(firsts["row_min"].combine_chunks())
 
-    thinned = stream.mapInArrow(thin_out, stream.schema)
-    if horizon is None:
-        return thinned.dropDuplicates(list(keys))
-    return thinned.withWatermark("logged_at", horizon).dropDuplicatesWithinWatermark(list(keys))
+    return stream.mapInArrow(thin_out, stream.schema)

@@ -1,4 +1,4 @@
-"""Streams of events and log lines into tables. `horizon` is explained at `core.first_arrivals`."""
+"""Streams of events and log lines into tables."""
 
 from functools import partial
 
@@ -11,7 +11,16 @@ from fretscope.operators.events import CAPTURED, SESSION_COLUMNS, as_records, ca
 from fretscope.operators.logs import Sender, envelopes, parsed, quarantined
 from fretscope.plans.logs import record_store
 from fretscope.sources.store import Table
-from fretscope.streaming.core import append_batch, cached, first_arrivals, start, upsert_batch
+from fretscope.streaming.core import append_batch, append_first_of_day, cached, first_arrivals, start, upsert_batch
+
+_FIRST_VIEWS = schemas.struct(
+    session_id=schemas.TEXT,
+    image_hash=schemas.TEXT,
+    day=schemas.DAY,
+    event_id=schemas.TEXT,
+    image_capture_timestamp=schemas.INSTANT,
+    confidence_score=schemas.DOUBLE,
+)
 
 
 def log_folder(spark: SparkSession, output: str) -> Table:
@@ -19,32 +28,31 @@ def log_folder(spark: SparkSession, output: str) -> Table:
     return Table(spark, f"{output}/logs", schemas.ENVELOPE, file_format="json")
 
 
-def ship_events(
-    events: DataFrame, sender: Sender, output: str, every: str | None = None, horizon: str | None = None
-) -> StreamingQuery:
+def ship_events(events: DataFrame, sender: Sender, output: str, every: str | None = None) -> StreamingQuery:
     """Write one envelope per event to the log folder, however often an event or a batch is delivered."""
-    unique = first_arrivals(events.drop("input_method"), ["event_id"], horizon)
+    unique = first_arrivals(events.select(*schemas.EVENT.names), ["event_id"])
     commit = partial(append_batch, log_folder(events.sparkSession, output))
     return start(envelopes(unique, sender), commit, f"{output}/checkpoints/logs", every)
 
 
-def drop_refreshes(
-    events: DataFrame, output: str, every: str | None = None, horizon: str | None = None
-) -> StreamingQuery:
-    """Append to {output}/first_views one event per session, image and UTC day."""
-    keyed = events.select(
-        "session_id", "image_hash", capture_day(), "event_id", CAPTURED, "confidence_score", "logged_at"
-    )
-    passing = first_arrivals(keyed, ["session_id", "image_hash", "day"], horizon).drop("logged_at")
-    commit = partial(append_batch, Table(events.sparkSession, f"{output}/first_views"))
-    return start(passing, commit, f"{output}/checkpoints/first_views", every)
+def first_views(spark: SparkSession, output: str) -> Table:
+    """The events that `drop_refreshes` has passed on, divided by their UTC day."""
+    return Table(spark, f"{output}/first_views", _FIRST_VIEWS, partition_by=["day"], rebalance=True)
+
+
+def drop_refreshes(events: DataFrame, output: str, every: str | None = None, horizon_days: int = 4) -> StreamingQuery:
+    """Append to `first_views` one event per session, image and UTC day, however late it comes.
+
+    `horizon_days` changes no result. It trades the size of the state against how often the output is read.
+    """
+    keyed, table = events.withColumn("day", capture_day()), first_views(events.sparkSession, output)
+    keys, checkpoint = ["session_id", "image_hash"], f"{output}/checkpoints/first_views"
+    return append_first_of_day(keyed.select(*_FIRST_VIEWS.names), keys, table, horizon_days, checkpoint, every)
 
 
-def summarise_sessions(
-    events: DataFrame, output: str, every: str | None = None, horizon: str | None = None
-) -> StreamingQuery:
+def summarise_sessions(events: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Upsert the sessions that each batch changes; `read_sessions` gives the summaries. Sessions never time out."""
-    unique = first_arrivals(events.select("event_id", "logged_at", *SESSION_COLUMNS), ["event_id"], horizon)
+    unique = first_arrivals(events.select("event_id", *SESSION_COLUMNS), ["event_id"])
     summaries = unique.groupBy("session_id").agg(F.count("*").alias("n_events"), *session_measures())
     commit = partial(upsert_batch, Table(events.sparkSession, f"{output}/sessions"), ["session_id"])
     return start(summaries, commit, f"{output}/checkpoints/sessions", every, "update")

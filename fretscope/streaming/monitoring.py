@@ -6,24 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fretscope.domain import CONFIDENCE_THRESHOLD, WINDOW_DAYS
+from fretscope.domain import WINDOW_DAYS
 from fretscope.functions.scores import exact, exact_mean
-from fretscope.functions.times import MICROS_PER_SECOND
-from fretscope.operators import drift
-from fretscope.operators.events import CAPTURED, capture_day
+from fretscope.operators.events import CAPTURED
 from fretscope.sources.store import Table
-from fretscope.streaming.core import cached, first_arrivals, start, upsert_batch
+from fretscope.streaming.core import first_arrivals, start, upsert_batch
 
 _WINDOW_KEY = ["model_version", "window_start"]
 
 
-def track_confidence(
-    events: DataFrame, output: str, every: str | None = None, horizon: str | None = None
-) -> StreamingQuery:
+def track_confidence(events: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Upsert the windows of each model version that a batch changes. However late an event is, it corrects its own."""
     needed = events.select("event_id", "logged_at", "model_version", CAPTURED, "confidence_score")
     windows = (
-        first_arrivals(needed, ["event_id"], horizon)
+        first_arrivals(needed, ["event_id"])
         .groupBy("model_version", F.window(CAPTURED, f"{WINDOW_DAYS} days", "1 day"))
         .agg(
             F.count("*").alias("n_events"),
@@ -39,48 +35,3 @@ def track_confidence(
 
 def read_windows(spark: SparkSession, output: str) -> DataFrame:
     return Table(spark, f"{output}/windows").read_latest(_WINDOW_KEY)
-
-
-class WindowAlerts:
-    """One final alert for each closed window whose mean confidence is below the threshold.
-
-    An event that is logged more than `grace_seconds` after its capture is set aside, and every other one is counted,
-    however delayed its delivery. A window closes once both the capture clock and the log clock are that far past its
-    end; a watermark on capture time alone would let one device with a wrong clock close windows early. Events that
-    arrive out of `logged_at` order can still raise an alert for a closed window, but never change or withdraw one.
-    """
-
-    def __init__(
-        self, spark: SparkSession, output: str, threshold: float = CONFIDENCE_THRESHOLD, grace_seconds: int = 3600
-    ):
-        self.output = output
-        self.threshold = threshold
-        self.grace = grace_seconds * MICROS_PER_SECOND
-        self.alerts = Table(spark, f"{output}/alerts")
-        self.late_events = Table(spark, f"{output}/late_events")
-        self.totals = Table(spark, f"{output}/daily_totals")
-
-    def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
-        unique = first_arrivals(events, ["event_id"])
-        return start(unique, self._commit, f"{self.output}/checkpoints/alerts", every)
-
-    def finish(self) -> DataFrame:
-        """Once the stream has ended, the capture clock alone closes windows. Returns all alerts."""
-        self._raise_alerts("max(last_captured)")
-        return self.alerts.read()
-
-    def _commit(self, batch: DataFrame, token: str) -> None:
-        captured, logged = F.unix_micros(CAPTURED), F.unix_micros("logged_at")
-        is_late = logged - captured > self.grace
-        clocks = [F.max(captured).alias("last_captured"), F.max(logged).alias("last_logged")]
-        with cached(batch) as events:
-            totals = events.where(~is_late).groupBy(capture_day()).agg(*drift.confidence_totals(), *clocks)
-            self.late_events.append(events.where(is_late), token)
-            self.totals.append(totals.coalesce(1), token)
-        self._raise_alerts("least(max(last_captured), max(last_logged))")
-
-    def _raise_alerts(self, clock: str) -> None:
-        totals = self.totals.read()
-        closed_until = totals.agg(F.expr(clock) - self.grace).scalar()
-        closed = drift.sliding_windows(totals).where(F.unix_micros("window_end") <= closed_until)
-        self.alerts.append_new(closed.where(F.col("mean_confidence") < self.threshold), ["window_start"])
