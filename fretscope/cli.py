@@ -15,7 +15,7 @@ from fretscope.models.networks import ImageModel
 from fretscope.models.registry import load_deep_network, load_network, load_onnx
 from fretscope.operators.logs import Sender
 from fretscope.operators.tuning import TunableNetwork, TuningSettings
-from fretscope.plans import classification, collection, datasets, logs, monitoring, training
+from fretscope.plans import classification, collection, datasets, detection, logs, monitoring, training
 from fretscope.plans.catalog import Catalog
 from fretscope.queries.index import queries_by_name
 from fretscope.session import build_session
@@ -212,6 +212,23 @@ def fine_tune(
     scored.select("model_version", "is_best").distinct().show(truncate=False)
 
 
+def train_detector(spark: SparkSession, annotated: str, experiment: str, run_id: str) -> None:
+    """Learn from annotated pictures whether there is an instrument and where, and save the detector as RUN_ID."""
+    pictures = read_parquet(spark, annotated, schemas.ANNOTATED_IMAGES)
+    if not detection.train_detector(pictures, training.Experiment(spark, experiment), run_id=run_id):
+        raise SystemExit("the train split needs usable pictures both with and without an instrument")
+
+
+def detect_and_classify(
+    spark: SparkSession, folder: str, experiment: str, run_id: str, models: str, output: str, version: str = "beta"
+) -> None:
+    """Reject the images under a folder in which the detector RUN_ID finds nothing, and classify the others' crops."""
+    model = _model(spark, models, version)
+    detector = detection.load_detector(training.Experiment(spark, experiment), run_id)
+    scores = detection.classify_detected(FolderTree(spark, folder).read_all(), detector, model, output)
+    scores.groupBy("outcome", "predicted_class").count().show()
+
+
 def extract_features(
     spark: SparkSession, folder: str, networks: str, output: str, model_version: str = "deep18"
 ) -> None:
@@ -300,6 +317,8 @@ JOBS = (
     retrain,
     retrain_with_concerts,
     fine_tune,
+    train_detector,
+    detect_and_classify,
     extract_features,
     stream_files,
     stream_records,

@@ -1,11 +1,14 @@
-"""Finding the instrument in a picture. Any function from RGB pixels to a `Box` or None can take this one's place."""
+"""Finding the instrument in a picture. Any function from RGB pixels to a `Box` or None is a detector."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-from fretscope.imaging.tensors import CHANNEL_MEAN, CHANNEL_STD, resize, to_tensor
-from fretscope.models.backbone import colour_and_texture
+from fretscope.imaging.tensors import resize
+from fretscope.models import windows
+from fretscope.models.networks import LinearHead
 
 _GRID = 56
 _EDGE = 3
@@ -29,6 +32,27 @@ class Box(NamedTuple):
     score: float
 
 
+Detector = Callable[[np.ndarray], Box | None]
+
+
+@dataclass(frozen=True)
+class WindowDetector:
+    """Picks the window that a trained head scores highest. The head's outputs are 'no instrument' and 'instrument'."""
+
+    head: LinearHead
+
+    def scores(self, planes: np.ndarray) -> np.ndarray:
+        """The log odds of each of `windows.all_windows()`."""
+        weight, bias = self.head.weight, self.head.bias
+        return windows.window_scores(planes, weight[1] - weight[0]) + (bias[1] - bias[0])
+
+    def __call__(self, rgb: np.ndarray) -> Box:
+        scores, size = self.scores(windows.channels(windows.thumbnail(rgb))), np.array(rgb.shape[1::-1])
+        first, last = np.rint(windows.all_windows()[scores.argmax()].reshape(2, 2) * size).astype(int)
+        first = np.minimum(first, size - 1)
+        return Box(*first.tolist(), *np.maximum(last, first + 1).tolist(), float(1 + np.tanh(scores.max() / 2)) / 2)
+
+
 def find_subject(rgb: np.ndarray) -> Box | None:
     """The box around what stands out from the backdrop at the picture's sides; None for a blank or noisy picture.
 
@@ -47,13 +71,3 @@ def find_subject(rgb: np.ndarray) -> Box | None:
     top, left = first * rgb.shape[:2] // _GRID
     bottom, right = -(-(last + 1) * rgb.shape[:2] // _GRID)
     return Box(int(left), int(top), int(right), int(bottom), float(1 - unrest / peak))
-
-
-def scene_and_subject(tensors: np.ndarray) -> np.ndarray:
-    """A backbone that tells what the subject is: `colour_and_texture` of the whole picture and of the subject's box."""
-    close_ups = []
-    for tensor in tensors:
-        rgb = 255 * (tensor.transpose(1, 2, 0) * np.float32(CHANNEL_STD) + np.float32(CHANNEL_MEAN))
-        box = find_subject(rgb)
-        close_ups.append(to_tensor(rgb[box.top : box.bottom, box.left : box.right]) if box else tensor)
-    return np.hstack([colour_and_texture(tensors), colour_and_texture(np.stack(close_ups))])

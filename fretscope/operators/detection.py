@@ -1,90 +1,182 @@
-"""Two-stage scoring: decide whether a picture shows an instrument and where, then classify that part of it."""
+"""Two-stage scoring: learn whether a picture shows an instrument and where, then classify that part of it."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import replace
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fretscope import schemas
-from fretscope.domain import CATCH_CLASS, CLASSES, LABELS
+from fretscope.domain import CATCH_CLASS, LABELS
 from fretscope.functions.identity import content_hash
 from fretscope.imaging.headers import with_header
 from fretscope.imaging.pictures import map_pictures
 from fretscope.imaging.tensors import INPUT_SIDE, to_rgb, to_tensors
-from fretscope.models.backbone import Backbone
-from fretscope.models.detector import Box, find_subject, scene_and_subject
-from fretscope.models.networks import HeadOnBackbone, ImageModel, broadcast_classifier
+from fretscope.models import windows
+from fretscope.models.detector import Detector, WindowDetector
+from fretscope.models.networks import ImageModel, LinearHead, broadcast_classifier, broadcast_model
 from fretscope.operators import scoring, training
 from fretscope.scratch import checkpoint
 
-# The outputs of a gate.
+# The outputs of a detector's head, and its input_kind.
 PRESENCE = (CATCH_CLASS, "instrument")
+ON_WINDOWS = "windows"
 
-_BOX = schemas.struct(**dict.fromkeys(("left", "top", "right", "bottom"), schemas.DOUBLE))
+# An instrument counts as located if the boxes share this much of their union.
+MIN_OVERLAP = 0.5
 
 
-def fit_gate(
-    curated: DataFrame, annotated: DataFrame, backbone: Backbone = scene_and_subject, pass_share: float = 0.98
-) -> ImageModel | None:
-    """A model that tells pictures with an instrument from those without; None unless there are some of both.
+@dataclass(frozen=True)
+class DetectorSettings:
+    """A window that overlaps the instrument by under `wrong_overlap` is a negative example.
 
-    It learns from the curated files and from the annotated pictures outside the test split. Its threshold is set so
-    that at least `pass_share` of the curated pictures pass.
+    Each picture gives `random_negatives` of those, and in each of `mining_rounds` the `hard_negatives` that the model
+    so far likes best. To reject an instrument is `miss_cost` times as bad as to pass a picture without one.
     """
-    presence = F.when(F.col("label") == CATCH_CLASS, PRESENCE[0]).otherwise(PRESENCE[1]).alias("label")
-    judged = annotated.where(F.col("label").isin(*CLASSES) & ~F.col("split").eqNullSafe("test"))
-    pictures = judged.select("content", presence, F.lit(False).alias("is_curated")).union(
-        curated.select("content", F.lit(PRESENCE[1]), F.lit(True))
-    )
-    pictures = pictures.withColumns({"split": F.lit("train"), "image_hash": content_hash("content")})
-    vectors = checkpoint(scoring.with_tensor_features(with_header(pictures), backbone))
-    data = training.describe(training.balanced(vectors, "label"), PRESENCE, "image_hash")
-    if not data.has_every_class:
-        return None
-    head = training.fit_head(data, "gate", weight_decay=0.003, standardize=True, tolerance=1e-5)
-    lead = F.col("logits")[1] - F.col("logits")[0]
-    lowest = scoring.head_logits(vectors.where("is_curated"), [head]).agg(F.percentile_approx(lead, 1 - pass_share))
-    easing = max(0.0, 1e-3 - (lowest.first()[0] or 0.0))
-    return HeadOnBackbone(head.version, backbone, replace(head, bias=head.bias + (0, easing)))
-
-
-def detected_and_classified(
-    images: DataFrame,
-    model: ImageModel,
-    gate: ImageModel | None = None,
-    detect: Callable[[np.ndarray], Box | None] = find_subject,
-    margin: float = 0.15,
-) -> DataFrame:
-    """Add the gate's `instrument_score`, the `box` that the detector finds, and the model's decision on that crop.
-
-    The crop is the box widened by `margin` each way. If the score is below one half or nothing is detected, box and
-    decision are null: the picture is rejected instead of being forced into a class.
+
+    wrong_overlap: float = 0.4
+    random_negatives: int = 6
+    hard_negatives: int = 3
+    mining_rounds: int = 1
+    weight_decay: float = 0.003
+    miss_cost: float = 3.0
+
+
+def usable_annotations(annotated: DataFrame) -> DataFrame:
+    """The valid pictures that show no instrument, or one in a box that lies within them, which becomes `true_box`."""
+    inside = """least(box.x, box.y) >= 0 AND least(box.width, box.height) > 0
+        AND bigint(box.x) + box.width <= width AND bigint(box.y) + box.height <= height"""
+    is_boxed = F.col("label").isin(*LABELS) & F.expr(inside)
+    usable = with_header(annotated).where(F.col("is_valid") & (is_boxed | (F.col("label") == CATCH_CLASS)))
+    return usable.withColumn("true_box", F.when(is_boxed, F.col("box"))).drop("box")
+
+
+def training_pictures(annotated: DataFrame) -> training.TrainingSet:
+    """Thumbnails of the usable pictures of the train split, each decoded once."""
+    presence = F.when(F.col("true_box").isNull(), PRESENCE[0]).otherwise(PRESENCE[1])
+    identity = F.concat_ws(" ", content_hash("content"), F.col("true_box").cast("string"))
+    usable = usable_annotations(annotated.where("split = 'train'")).withColumns({"label": presence, "key": identity})
+
+    def shrink(pictures: Sequence[np.ndarray]) -> dict:
+        return {"thumbnail": [windows.thumbnail(to_rgb(pixels)) for pixels in pictures]}
+
+    pictures = map_pictures(usable, shrink, thumbnail=schemas.BYTES).where("thumbnail IS NOT NULL")
+    shares = F.expr("""if(true_box IS NULL, NULL, array(
+        true_box.x / width, true_box.y / height,
+        (true_box.x + true_box.width) / width, (true_box.y + true_box.height) / height))""")
+    pictures = checkpoint(pictures.select("key", "split", "label", "thumbnail", shares.alias("shares")))
+    return training.describe(pictures, PRESENCE, "key", "thumbnail")
+
+
+def fit_detector(pictures: training.TrainingSet, version: str, settings: DetectorSettings) -> LinearHead:
+    """The head of a `WindowDetector`: logistic regression on windows, with hard negatives mined from every picture.
+
+    It is then rescaled (Platt, 1999), so that a picture's best window tells the odds that it has an instrument at all.
+    """
+
+    def fit(examples: DataFrame, positive_weight: float) -> LinearHead:
+        weight = F.col("weight") * F.when(F.col("label") == PRESENCE[1], positive_weight).otherwise(1.0)
+        weighted = training.balanced(examples.withColumn("split", F.lit("train")), "label").withColumn("weight", weight)
+        data = pictures._replace(rows=weighted, n_train=examples.count())
+        return training.fit_head(data, version, settings.weight_decay, standardize=False, tolerance=1e-4)
+
+    examples = checkpoint(_example_windows(pictures.rows, None, settings))
+    head = fit(examples, 1.0)
+    for _ in range(settings.mining_rounds):
+        examples = examples.union(checkpoint(_example_windows(pictures.rows, WindowDetector(head), settings)))
+        head = fit(examples, 1.0)
+    scaling = fit(checkpoint(_best_scores(pictures.rows, WindowDetector(head))), settings.miss_cost)
+    slope = max(np.diff(scaling.weight[:, 0]).item(), 1e-3)
+    return replace(head, weight=slope * head.weight, bias=slope * head.bias + scaling.bias, input_kind=ON_WINDOWS)
+
+
+def _example_windows(pictures: DataFrame, so_far: WindowDetector | None, settings: DetectorSettings) -> DataFrame:
+    """(label, features): at first the true boxes and random wrong windows, later the wrong ones that score highest."""
+
+    def of_picture(key: str, thumbnail: bytes, shares: list[float] | None) -> pa.RecordBatch:
+        planes, boxes = windows.channels(thumbnail), windows.all_windows()
+        overlaps = windows.overlaps(boxes, np.array(shares)) if shares else np.zeros(len(boxes))
+        right, wrong = [], np.flatnonzero(overlaps < settings.wrong_overlap)
+        if so_far:
+            # The very best ones are nearly the same window, so their ranks are spread out.
+            wrong = wrong[np.argsort(-so_far.scores(planes)[wrong])[3 ** np.arange(settings.hard_negatives) - 1]]
+        else:
+            right = [shares, boxes[overlaps.argmax()]] if shares else []
+            wrong = np.random.default_rng(int(key[:8], 16)).choice(wrong, settings.random_negatives)
+        features = windows.window_features(planes, np.vstack([*right, boxes[wrong]]))
+        return pa.record_batch([[PRESENCE[1]] * len(right) + [PRESENCE[0]] * len(wrong), list(features)], names)
+
+    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (of_picture(**picture) for batch in batches for picture in batch.to_pylist())
+
+    names = ["label", "features"]
+    return pictures.select("key", "thumbnail", "shares").mapInArrow(examples, "label string, features array<float>")
+
+
+def _best_scores(pictures: DataFrame, detector: WindowDetector) -> DataFrame:
+    @F.arrow_udf(schemas.DOUBLE)
+    def best(thumbnails: pa.Array) -> pa.Array:
+        return pa.array([float(detector.scores(windows.channels(each.as_py())).max()) for each in thumbnails], "double")
+
+    return pictures.select("label", F.array(best("thumbnail")).alias("features"))
+
+
+def detected(images: DataFrame, detect: Detector | None, model: ImageModel | None = None) -> DataFrame:
+    """Add `instrument_score`, `outcome`, the `box` (x, y, width, height), and the model's decision on just that crop.
+
+    A picture is 'classified' if its score is above one half. Otherwise it is 'rejected', without box or decision,
+    instead of being forced into a class. Without a detector, or if it can't be decoded, it is 'unscored'.
     """
     spark = images.sparkSession
-    shared = broadcast_classifier(spark, model, LABELS)
-    shared_gate = gate and broadcast_classifier(spark, gate, PRESENCE)
+    classifier, detector = model and broadcast_classifier(spark, model, LABELS), broadcast_model(spark, detect)
 
     def classify_crops(pictures: Sequence[np.ndarray]) -> dict:
-        chances = [None] * len(pictures)
-        if shared_gate:
-            chances = ((1 + np.tanh(np.diff(shared_gate.value.logits(to_tensors(pictures)))[:, 0] / 2)) / 2).tolist()
-        shares, crops = [], []
-        for pixels, chance in zip(pictures, chances):
-            box = detect(to_rgb(pixels)) if chance is None or chance >= 0.5 else None
-            shares.append(box and tuple(np.divide(box[:4], pixels.shape[1::-1] * 2)))
-            crops += [_crop(pixels, box, margin)] if box else []
-        logits = iter(shared.value.logits(to_tensors(crops)).tolist() if crops else [])
-        return {"instrument_score": chances, "box": shares, "logits": [share and next(logits) for share in shares]}
-
-    outputs = {"instrument_score": schemas.DOUBLE, "box": _BOX, "logits": schemas.DOUBLES}
+        if detector.value is None:
+            return {}
+        scores, shares, crops = [], [], []
+        for pixels in pictures:
+            box = detector.value(to_rgb(pixels))
+            scores.append(box.score if box else 0.0)
+            shares.append(np.divide(box[:4], pixels.shape[1::-1] * 2).tolist() if scores[-1] > 0.5 else None)
+            crops += [pixels[box.top : box.bottom, box.left : box.right]] if shares[-1] else []
+        logits = iter(classifier.value.logits(to_tensors(crops)).tolist() if classifier and crops else [])
+        return {"instrument_score": scores, "box": shares, "logits": [share and next(logits, None) for share in shares]}
+
+    outputs = {"instrument_score": schemas.DOUBLE, "box": schemas.DOUBLES, "logits": schemas.DOUBLES}
     found = map_pictures(images.drop(*outputs), classify_crops, side=2 * INPUT_SIDE, **outputs)
-    sizes = zip(_BOX.names, ("width", "height") * 2)
-    in_pixels = F.struct(*[F.round(F.col("box")[side] * F.col(size)).cast("int").alias(side) for side, size in sizes])
-    return scoring.with_decision(found.withColumn("box", F.when(F.col("box").isNotNull(), in_pixels)))
+    sizes = enumerate(("width", "height") * 2)
+    left, top, right, bottom = (F.round(F.col("box")[side] * F.col(size)).cast("int") for side, size in sizes)
+    box = F.struct(left.alias("x"), top.alias("y"), (right - left).alias("width"), (bottom - top).alias("height"))
+    outcome = F.expr("if(instrument_score IS NULL, 'unscored', if(box IS NULL, 'rejected', 'classified'))")
+    return scoring.with_decision(found.withColumns({"outcome": outcome, "box": F.when(F.col("box").isNotNull(), box)}))
+
+
+def box_overlap(one: str, other: str) -> Column:
+    """The intersection over union of two boxes (x, y, width, height); 0 if either is null."""
 
+    def shared(start: str, size: str) -> str:
+        end = f"least({one}.{start} + {one}.{size}, {other}.{start} + {other}.{size})"
+        return f"greatest(0L, {end} - greatest({one}.{start}, {other}.{start}))"
 
-def _crop(pixels: np.ndarray, box: Box, margin: float) -> np.ndarray:
-    across, down = round(margin * (box.right - box.left)), round(margin * (box.bottom - box.top))
-    return pixels[max(0, box.top - down) : box.bottom + down, max(0, box.left - across) : box.right + across]
+    both = f"{shared('x', 'width')} * {shared('y', 'height')}"
+    areas = " + ".join(f"bigint({box}.width) * {box}.height" for box in (one, other))
+    return F.expr(f"coalesce({both} / ({areas} - {both}), 0)")
+
+
+def quality_by_setting(judged: DataFrame) -> DataFrame:
+    """From `detected` pictures with a `true_box`: how well instruments are located and the others rejected."""
+    overlap = F.when(F.col("true_box").isNotNull(), box_overlap("box", "true_box"))
+    return (
+        judged.where("outcome != 'unscored'")
+        .groupBy(F.coalesce("setting", F.lit("unknown")).alias("setting"))
+        .agg(
+            F.count(overlap).alias("n_instruments"),
+            F.avg(overlap).alias("mean_overlap"),
+            F.avg((overlap >= MIN_OVERLAP).cast("int")).alias("located"),
+            F.expr("avg(int(outcome = 'rejected')) FILTER (WHERE true_box IS NOT NULL) AS instruments_rejected"),
+            F.expr("count_if(true_box IS NULL) AS n_others"),
+            F.expr("avg(int(outcome = 'rejected')) FILTER (WHERE true_box IS NULL) AS others_rejected"),
+        )
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fretscope.domain import CONFIDENCE_THRESHOLD, WINDOW_DAYS
 from fretscope.functions.scores import CONFIDENCE_BANDS, confidence_band, exact, exact_mean
-from fretscope.functions.times import MICROS_PER_DAY, calendar_day, midnight
+from fretscope.functions.times import MICROS_PER_DAY, calendar_day
 from fretscope.operators.events import CAPTURED, capture_day, each_once
 from fretscope.operators.joins import skew_safe_join
 from fretscope.operators.ordering import running_sums

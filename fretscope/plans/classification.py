@@ -90,7 +90,7 @@ def classify_with_catch_class(
     spark, decision = submitted.sparkSession, [*classes, "predicted_class", "confidence"]
     predicted = classify_submissions(submitted, model, output, sender, classes=classes).where("outcome = 'accepted'")
     pictures = checkpoint(scoring.classified(with_header(annotated.select("picture_id", "content")), model, classes))
-    _quarantine(pictures, ["picture_id"], Table(spark, f"{output}/annotated_quarantine"))
+    quarantine_unusable(pictures, ["picture_id"], Table(spark, f"{output}/annotated_quarantine"))
     decisions = predicted.selectExpr("'submission' AS origin", "submission_id AS item_id", *decision).union(
         pictures.where("is_valid").selectExpr("'annotated'", "picture_id", *decision)
     )
@@ -103,12 +103,12 @@ def extract_features(image_files: DataFrame, network: OnnxNetwork, output: str)
     """Make {output}/features the frozen network's vectors of the valid images, and quarantine the files without one."""
     spark = image_files.sparkSession
     results = checkpoint(scoring.with_tensor_features(files.probed(files.with_layout(image_files)), network))
-    _quarantine(results, ["path", "image_hash"], Table(spark, f"{output}/quarantine"))
+    quarantine_unusable(results, ["path", "image_hash"], Table(spark, f"{output}/quarantine"))
     vectors = results.where("is_valid").select("path", "image_hash", "split", "label", "features")
     return Table(spark, f"{output}/features").replace(vectors.withColumn("model_version", F.lit(network.version)))
 
 
-def _quarantine(results: DataFrame, keys: list[str], quarantine: Table) -> None:
+def quarantine_unusable(results: DataFrame, keys: list[str], quarantine: Table) -> None:
     """Store why each image that is invalid or doesn't decode has no result, and log how many those are."""
     reasons = results.selectExpr(*keys, "coalesce(defect, decode_error) AS reason").where("reason IS NOT NULL")
     counts = quarantine.append_new(reasons, keys).groupBy("reason").count()
@@ -128,6 +128,6 @@ def classify_folder(tree: FolderTree, model: ImageModel, output: str, folder: st
     pending = present if is_first_run else not_in(present, scores.read(), _FILE_KEY)
     results = checkpoint(scoring.classified(files.probed(tree.with_content(pending)), model))
 
-    _quarantine(results, ["path", "image_hash"], quarantine)
+    quarantine_unusable(results, ["path", "image_hash"], quarantine)
     added = scores.append(results.where("is_valid").select(*_FILE_KEY, "image_hash", *scoring.DECISION))
     return added if is_first_run else scores.read().join(present, _FILE_KEY, "left_semi")

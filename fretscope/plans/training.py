@@ -73,7 +73,7 @@ def new_run_id(kind: str) -> str:
     return f"{kind}-{uuid.uuid4().hex[:12]}"
 
 
-def _record(run_id: str, started_at: datetime, dataset_version: str, settings: Mapping, metrics: Mapping) -> dict:
+def run_record(run_id: str, started_at: datetime, dataset_version: str, settings: Mapping, metrics: Mapping) -> dict:
     return {
         "run_id": run_id,
         "started_at": started_at,
@@ -117,13 +117,14 @@ def train_head(
         return replace(head, input_kind=input_kind)
 
     if data.has_every_class:
-        outputs = scoring.head_logits(vectors, load_heads(experiment.save_model(run_id, fit), [run_id], input_kind))
+        heads = load_heads(experiment.save_model(run_id, fit), [run_id], input_kind)
+        outputs = checkpoint(scoring.head_logits(vectors, heads))
     else:
         outputs = _without_model(vectors, run_id)
 
     def records() -> list[dict]:
         metrics = training.held_out_metrics(outputs, classes).get(run_id, {})
-        return [_record(run_id, started_at, data.fingerprint, settings, metrics)]
+        return [run_record(run_id, started_at, data.fingerprint, settings, metrics)]
 
     experiment.log(run_id, records)
     return scoring.with_decision(outputs, classes)
@@ -149,7 +150,7 @@ def sweep_weight_decay(vectors: DataFrame, experiment: Experiment, weight_decays
         experiment.save_model(best, lambda: heads[best])
     sizes = {"train_n": float(data.n_train), "val_n": float(data.n_val)}
     records = [
-        _record(
+        run_record(
             run,
             started_at,
             data.fingerprint,
@@ -267,7 +268,7 @@ def fine_tune(
             experiment.save_tuned(network.network, head)
             outputs = scoring.head_logits(vectors, [head])
         metrics = training.held_out_metrics(outputs, LABELS).get(version, {})
-        record = _record(version, started_at, data.fingerprint, described | {"epoch": epoch}, metrics)
+        record = run_record(version, started_at, data.fingerprint, described | {"epoch": epoch}, metrics)
         experiment.log(version, partial(list, [record]))
         val_accuracy[epoch] = metrics.get("val_accuracy", 0.0)
         scored.append(outputs.select(F.lit(epoch).alias("epoch"), "model_version", "path", "split", "label", "logits"))

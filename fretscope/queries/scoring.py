@@ -7,11 +7,12 @@ from fretscope.domain import CURATED_FOLDERS
 from fretscope.functions.scores import latency_ms
 from fretscope.imaging.headers import HEADER_FIELDS, with_header
 from fretscope.models.registry import load_heads
-from fretscope.operators import detection, files, scoring, submissions
+from fretscope.operators import files, scoring, submissions
 from fretscope.operators.logs import Sender
 from fretscope.operators.scoring import DECISION
 from fretscope.operators.shaping import spread
-from fretscope.plans import classification
+from fretscope.plans import classification, detection
+from fretscope.plans.training import Experiment
 from fretscope.queries.inputs import annotated_pictures, deployed_model, packed_files, pretrained_network
 from fretscope.scratch import fresh_folder
 from fretscope.sources.tables import read_table
@@ -67,13 +68,14 @@ def extract_image_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_then_classify(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two-stage scoring of every valid image: whether and where it shows an instrument, and the decision on that."""
-    model, curated = deployed_model(spark, data_dir), packed_files(spark, data_dir).read_files(*CURATED_FOLDERS)
-    gate = detection.fit_gate(curated, annotated_pictures(spark, data_dir))
-    detected = detection.detected_and_classified(_valid_images(spark, data_dir), model, gate)
-    outcome = "if(decode_error IS NOT NULL, 'undecoded', if(box IS NULL, 'rejected', 'classified'))"
-    box = [f"box.{name} AS box_{name}" for name in ("left", "top", "right", "bottom")]
-    return detected.selectExpr("path", f"{outcome} AS outcome", "instrument_score", "width", "height", *box, *DECISION)
+    """Learn a detector; for every valid picture, whether and where it shows an instrument, and the class of that."""
+    model, annotated = deployed_model(spark, data_dir), annotated_pictures(spark, data_dir)
+    folder, images = fresh_folder(spark, "detection"), packed_files(spark, data_dir).read_all()
+    detector = detection.train_detector(annotated, Experiment(spark, folder))
+    pictures = images.select("path", "content").union(annotated.selectExpr("'annotated:' || picture_id", "content"))
+    box = [f"box.{name} AS box_{name}" for name in ("x", "y", "width", "height")]
+    scores = detection.classify_detected(pictures, detector, model, folder)
+    return scores.selectExpr("path", "width", "height", "instrument_score", "outcome", *box, *DECISION)
 
 
 def accuracy_by_lighting(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fretscope import schemas
-from fretscope.operators.events import CAPTURED, SESSION_COLUMNS, as_records, capture_day, session_measures
+from fretscope.operators.events import SESSION_COLUMNS, as_records, capture_day, session_measures
 from fretscope.operators.logs import Sender, envelopes, parsed, quarantined
 from fretscope.plans.logs import record_store
 from fretscope.sources.store import Table

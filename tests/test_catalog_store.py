@@ -89,7 +89,8 @@ def test_a_lookup_reads_one_of_many_row_groups(spark, catalog):
         (miss,) = scans(table.matching(requests(spark, *absent)))
         assert miss.n_rows <= SIZING.group_rows
         assert len(table.matching(requests(spark, wanted)).inputFiles()) == 1
-    assert catalog.get_by_internal_id(wanted["internal_id"].upper()).asDict().items() >= wanted.items() - {("batch_id", 1)}
+    found = catalog.get_by_internal_id(wanted["internal_id"].upper())
+    assert found == tuple(map(wanted.get, schemas.CATALOG.names))
     assert catalog.get_by_source_id("REDDIT", wanted["source_id"]).id == 4321
     assert catalog.get_by_source_id("MYSELF", wanted["source_id"]) is None
 
@@ -174,7 +175,8 @@ def test_requests_see_the_records_of_their_moment_across_runs(spark, tmp_path, s
 
     for run, is_early in (("first", True), ("first", True), ("second", False)):
         catalog = Catalog(spark, str(tmp_path), small_table(spark, before, schemas.CATALOG))
-        records = small_table(spark, [row for row in offered if (row["seq"] < 150) == is_early], schemas.CATALOG_INSERTS)
+        arriving = [row for row in offered if (row["seq"] < 150) == is_early]
+        records = small_table(spark, arriving, schemas.CATALOG_INSERTS)
         catalog.serve(records, requests(spark, *[row for row in asked if (row["after_seq"] < 150) == is_early]), run)
     assert keyed(catalog.answers.read(), "request_id", "found", *RECORD) == expected
     inserted = set(keyed(catalog.receipts.read().dropna(subset="id"), "id")) | {row["id"] for row in before}
