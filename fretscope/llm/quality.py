@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fretscope.llm.columns import let
 from fretscope.operators.joins import broadcast_if_small
-from fretscope.scratch import checkpoint
+from fretscope.scratch import checkpoint, counted_checkpoint
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -60,7 +60,6 @@ def judge_quality(
     stratum: str = "lang",
     risk: float = 0.05,
     confidence: float = 0.95,
-    min_good: int = 200,
     rules: Sequence[Rule] = RULES,
 ) -> DataFrame:
     """Every row's doc_id, stratum and measures, then base_failed, level, failed_rules and kept.
@@ -71,11 +70,11 @@ def judge_quality(
     strata at once. That assumes that the labelled documents were drawn at random.
 
     A null or blank text has all measures 0 and fails the base rules. A null stratum is a stratum. Repeated rows and
-    null doc_ids get a row each. Without enough labels the level is 0 and only the base rules reject. Other columns
-    are ignored, texts of any length are read whole, and no rows give no rows.
+    null doc_ids get a row each. A stratum without enough labels of its own gets level 0, where only the base rules
+    reject. Other columns are ignored, texts of any length are read whole, and no rows give no rows.
     """
     measured = checkpoint(measure(docs, stratum))
-    levels = calibrate(measured, labels, risk, confidence, min_good, rules).selectExpr("stratum AS tested", "level")
+    levels = calibrate(measured, labels, risk, confidence, rules).selectExpr("stratum AS tested", "level")
     level = F.coalesce("level", F.lit(0))
     failed = [F.when(rule.first_failing_level() <= level, rule.name) for rule in rules]
     return (
@@ -137,62 +136,55 @@ def _words_in_repeats(windows: Column) -> Column:
 
 
 def calibrate(
-    measured: DataFrame,
-    labels: DataFrame,
-    risk: float = 0.05,
-    confidence: float = 0.95,
-    min_good: int = 200,
-    rules: Sequence[Rule] = RULES,
+    measured: DataFrame, labels: DataFrame, risk: float = 0.05, confidence: float = 0.95, rules: Sequence[Rule] = RULES
 ) -> DataFrame:
-    """(stratum, pool, level, n_good, n_good_rejected, n_bad_kept, p_value, cutoffs) for strata with a certified level.
+    """(stratum, level, n_good, n_good_rejected, n_bad_kept, p_value, cutoffs) for the strata with a certified level.
 
-    Strata with fewer than `min_good` good labels are tested as one pool, and the guarantee is for that pool. Any
-    certified level keeps the guarantee; the one with the fewest labelled errors is taken, and on ties the one
-    nearest the middle of the ladder. A document counts once. It is bad if any label says so; null labels say nothing.
+    Each stratum is tested on its own labels. One that has too few to pass even without a rejection isn't tested, and
+    takes no share of the error probability. Any certified level keeps the guarantee; the one with the fewest labelled
+    errors is taken, and on ties the one nearest the middle of the ladder. A document counts once. It is bad if any
+    label says so; null labels say nothing.
     """
     if not (0 < risk < 1 and 0 < confidence < 1):
         raise ValueError("risk and confidence must lie strictly between 0 and 1")
-    tallies = checkpoint(_tallies(measured, labels, min_good, rules))
     fails = F.col("fails_from") <= F.col("level")
-    outcomes = (
-        tallies.withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(LEVELS))))
-        .groupBy("pool", "level")
+    outcomes, n_tests = counted_checkpoint(
+        _tallies(measured, labels, rules)
+        .withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(LEVELS))))
+        .groupBy("stratum", "level")
         .agg(
             F.sum("n_good").alias("n_good"),
             F.sum(F.when(fails, F.col("n_good")).otherwise(0)).alias("n_good_rejected"),
             F.sum(F.when(fails, 0).otherwise(F.col("n_bad"))).alias("n_bad_kept"),
         )
-        .withColumn("p_value", binomial_tail(F.col("n_good_rejected"), F.col("n_good"), risk))
+        .where(F.pow(F.lit(1 - risk), "n_good") <= 1 - confidence)
+        .withColumn("p_value", binomial_tail(F.col("n_good_rejected"), F.col("n_good"), risk)),
+        F.col("level") == 1,
     )
-    n_tests = max(1, tallies.where("n_good > 0").select("pool").distinct().count())
-    pool = Window.partitionBy("pool")
+    ladder = Window.partitionBy("stratum")
     preference = F.col("n_good_rejected") + F.col("n_bad_kept"), F.abs(F.col("level") - (LEVELS + 1) / 2), "level"
     chosen = (
-        outcomes.withColumn("worst_so_far", F.max("p_value").over(pool.orderBy("level")))
-        .where(F.col("worst_so_far") <= (1 - confidence) / n_tests)
-        .withColumn("rank", F.row_number().over(pool.orderBy(*preference)))
+        outcomes.withColumn("worst_so_far", F.max("p_value").over(ladder.orderBy("level")))
+        .where(F.col("worst_so_far") * n_tests <= 1 - confidence)
+        .withColumn("rank", F.row_number().over(ladder.orderBy(*preference)))
         .where("rank = 1")
         .drop("worst_so_far", "rank")
     )
     cutoffs = F.array(*[F.lit(rule.cutoffs())[F.col("level")] for rule in rules])
-    chosen = chosen.withColumn("cutoffs", F.map_from_arrays(F.lit([rule.name for rule in rules]), cutoffs))
-    return tallies.select("stratum", "pool").distinct().join(chosen, "pool").select("stratum", *chosen.columns)
+    return chosen.withColumn("cutoffs", F.map_from_arrays(F.lit([rule.name for rule in rules]), cutoffs))
 
 
-def _tallies(measured: DataFrame, labels: DataFrame, min_good: int, rules: Sequence[Rule]) -> DataFrame:
-    """How many good and bad documents of each stratum begin to fail at each level, and the stratum's pool."""
+def _tallies(measured: DataFrame, labels: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """How many good and bad documents of each stratum begin to fail at each level."""
     fails_from = F.array_min(F.array(*[rule.first_failing_level() for rule in rules]))
     passing = measured.where("NOT base_failed")
     candidates = passing.groupBy("doc_id", "stratum").agg(F.min(fails_from).alias("fails_from"))
     verdicts = labels.groupBy("doc_id").agg(F.min(F.col("quality").cast("int")).alias("quality"))
-    tallies = (
-        candidates.join(verdicts, "doc_id", "left")
+    return (
+        candidates.join(verdicts, "doc_id")
         .groupBy("stratum", "fails_from")
         .agg(F.expr("count_if(quality = 1) AS n_good"), F.expr("count_if(quality = 0) AS n_bad"))
     )
-    stands_alone = F.sum("n_good").over(Window.partitionBy("stratum")) >= min_good
-    pool = F.struct(stands_alone.alias("is_single"), F.when(stands_alone, F.col("stratum")).alias("stratum"))
-    return tallies.withColumn("pool", pool)
 
 
 def binomial_tail(k: Column, n: Column, chance: float) -> Column:
