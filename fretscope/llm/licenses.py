@@ -7,17 +7,14 @@ bands retrieve templates and say where each would start; then the template's shi
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fretscope.llm.columns import let, onward, shingles
-from fretscope.operators.joins import broadcast_if_small, narrowed
+from fretscope.operators.joins import broadcast_if_small, narrowed, skew_safe_join
 from fretscope.operators.shaping import with_fields
 from fretscope.scratch import checkpoint
 
-# How many matches on either side are searched for a better reading of the same passage.
-_RIVALS = 16
-
 
 @dataclass(frozen=True)
 class Banding:
@@ -64,7 +61,8 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, banding: Banding = Band
 
     Words are runs of letters and digits, in lower case. A passage matches if it has `banding.percent` of a template's
     distinct shingles. `matches` (word_start, n_words, license, terms, containment) are in text order; where several
-    cover one passage, the best contained wins, then the longest. `licenses` and `terms` are their distinct values.
+    cover one passage, however many, the best contained wins, then the longest, and full ties all stay. `licenses` and
+    `terms` are their distinct values.
 
     Null and blank texts match nothing. Rows that share a doc_id, null included, get the matches of all of them. A
     template with fewer words than a shingle is ignored, and repeated ones count once. Other columns are ignored,
@@ -73,11 +71,9 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, banding: Banding = Band
     texts = docs.select("doc_id", "text")
     templates = checkpoint(_prepared(templates, banding))
     candidates = checkpoint(_candidates(texts, templates, banding))
-    matches = _verified(texts, candidates, templates, banding)
-    per_document = matches.groupBy("found_id").agg(F.sort_array(F.collect_set("match")).alias("matches"))
     return (
         docs.select("doc_id")
-        .join(per_document.withColumn("matches", _best_readings("matches")), _same_document(), "left")
+        .join(_best_readings(_verified(texts, candidates, templates, banding)), _same_document(), "left")
         .withColumn("matches", F.coalesce("matches", F.array()))
         .selectExpr(
             "doc_id",
@@ -134,7 +130,10 @@ def _band_keys(rows: DataFrame, words: Column, carried: list[str], bands: Column
 
 
 def _candidates(texts: DataFrame, templates: DataFrame, banding: Banding) -> DataFrame:
-    """For each document with a collision, the templates and the words at which they would start."""
+    """For each document with a collision, the templates, the words at which they would start, and `last_start`.
+
+    After inserted words a copy's windows point to a later start. `last_start` is the latest within a template's length.
+    """
     single, banded = [0], list(range(1, banding.bands + 1))
     window = F.array(*[f"s{step}" for step in range(banding.window)])
     is_full = F.col(f"s{banding.window - 1}").isNotNull()
@@ -149,23 +148,26 @@ def _candidates(texts: DataFrame, templates: DataFrame, banding: Banding) -> Dat
     is_similar = F.size(F.array_except(window, "indexed")) <= banding.window - banding.overlap
     anchor = F.array_intersect(window, "indexed")[0]
     shift = (F.array_position(window, anchor) - F.array_position("indexed", anchor)).cast("int")
-    place = F.struct("template", "n_words", (F.col("at") + shift - F.col("template_at")).alias("word_start"))
+    one_copy = Window.partitionBy("doc_id", "template").orderBy(F.expr("word_start * 1000L div n_words"))
     return (
         _band_keys(texts, _words(), ["doc_id"], text_bands, banding)
         .join(broadcast_if_small(index), "key")
         .where((F.col("band") == 0) | is_similar)
+        .select("doc_id", "template", "n_words", (F.col("at") + shift - F.col("template_at")).alias("word_start"))
+        .distinct()
+        .withColumn("last_start", F.max("word_start").over(one_copy.rangeBetween(0, 998)))
         .groupBy("doc_id")
-        .agg(F.collect_set(place).alias("places"))
+        .agg(F.collect_list(F.struct("template", "n_words", "word_start", "last_start")).alias("places"))
     )
 
 
 def _verified(texts: DataFrame, candidates: DataFrame, templates: DataFrame, banding: Banding) -> DataFrame:
-    """The candidates whose passage, with a quarter more on each side for inserted words, contains the template."""
+    """The candidates whose passage, as far as their collisions reach and a quarter more, contains the template."""
 
     def with_passage(words: Column, place: Column) -> Column:
         slack = F.floor(place["n_words"] / 4).cast("int")
         start = F.greatest(place["word_start"] - slack, F.lit(0))
-        length = place["word_start"] + place["n_words"] + slack - start
+        length = place["last_start"] + place["n_words"] + slack - start
         return place.withField("passage", F.slice(words, start + 1, length))
 
     passages = let(_words(), lambda words: F.transform("places", lambda place: with_passage(words, place)))
@@ -173,18 +175,19 @@ def _verified(texts: DataFrame, candidates: DataFrame, templates: DataFrame, ban
     n_found = F.size(F.array_intersect("wanted", _spelled_shingles(F.col("passage"), banding)))
     word_start = F.greatest("word_start", F.lit(0)).alias("word_start")
     match = F.struct(word_start, "n_words", "license", "terms", (n_found / F.size("wanted")).alias("containment"))
-    return (
-        narrowed(texts, candidates, ["doc_id"])
-        .join(candidates.withColumnRenamed("doc_id", "found_id"), _same_document())
-        .select("found_id", F.inline(passages))
-        .join(broadcast_if_small(templates.select("template", "license", "terms", wanted)), "template")
-        .where(100 * n_found >= banding.percent * F.size("wanted"))
-        .select("found_id", match.alias("match"))
+    places = narrowed(texts, candidates, ["doc_id"]).join(candidates.toDF("found_id", "places"), _same_document())
+    known, keys = checkpoint(templates.select("template", "license", "terms", wanted)), F.inline("places")
+    judged = skew_safe_join(
+        places.select("found_id", F.inline(passages)), known, ["template"], "inner", keys_from=candidates.select(keys)
     )
+    return judged.where(100 * n_found >= banding.percent * F.size("wanted")).select("found_id", match.alias("match"))
 
 
-def _best_readings(matches: str) -> Column:
-    """Drop each match of which a better one covers more than half."""
+def _best_readings(matches: DataFrame) -> DataFrame:
+    """(found_id, matches), without each match of which a better one covers more than half.
+
+    A sweep along the document finds the stretches of overlapping matches, and only those of a stretch are compared.
+    """
 
     def merit(match: Column) -> Column:
         return F.array(match["containment"], match["n_words"], -match["word_start"])
@@ -194,8 +197,15 @@ def _best_readings(matches: str) -> Column:
         covered = end - F.greatest(rival["word_start"], match["word_start"])
         return (2 * covered > match["n_words"]) & (merit(rival) > merit(match))
 
-    def stands(match: Column, at: Column) -> Column:
-        rivals = F.slice(matches, F.greatest(at + 1 - _RIVALS, F.lit(1)), 2 * _RIVALS + 1)
-        return ~F.exists(rivals, lambda rival: displaces(rival, match))
-
-    return F.filter(matches, stands)
+    along = Window.partitionBy("found_id").orderBy("match")
+    reached = F.max(F.expr("match.word_start + match.n_words")).over(along.rowsBetween(Window.unboundedPreceding, -1))
+    standing = F.filter("rivals", lambda match: ~F.exists("rivals", lambda rival: displaces(rival, match)))
+    return (
+        matches.distinct()
+        .withColumn("is_apart", F.col("match.word_start") >= reached)
+        .withColumn("stretch", F.count_if("is_apart").over(along))
+        .groupBy("found_id", "stretch")
+        .agg(F.collect_list("match").alias("rivals"))
+        .groupBy("found_id")
+        .agg(F.sort_array(F.flatten(F.collect_list(standing))).alias("matches"))
+    )

@@ -48,6 +48,31 @@ def test_edited_copies_match_just_if_they_contain_enough(spark, as_on_a_cluster)
     assert {row.doc_id: row.matches for row in scan_licenses(frame(spark, docs), table).collect()} == expected
 
 
+def test_copies_with_inserted_phrases_are_found(spark):
+    random = Random(3)
+    templates = {f"t{size}": invented_words(random, size) for size in (20, 35, 60, 150)}
+    docs, expected = [], {}
+    for doc_id in range(300):
+        name, words = random.choice(list(templates.items()))
+        copy = list(words)
+        for _ in range(random.randint(1, 3)):
+            at = random.randrange(len(copy))
+            copy[at:at] = invented_words(random, random.randint(1, len(words) // 4))
+        docs.append((doc_id, " ".join(invented_words(random, 50) + copy + invented_words(random, 50))))
+        expected[doc_id] = [name] * (len(triples(copy) & triples(words)) >= 0.8 * len(triples(words)))
+    table = frame(spark, [(name, "any", " ".join(words)) for name, words in templates.items()], TEMPLATES)
+    found = {(row.doc_id, name) for row in scan_licenses(frame(spark, docs), table).collect() for name in row.licenses}
+    wanted = {(doc_id, name) for doc_id, names in expected.items() for name in names}
+    assert found <= wanted and len(found) >= 0.99 * len(wanted)
+
+
+def test_the_best_of_forty_similar_templates_wins(spark):
+    words = invented_words(Random(4), 100)
+    variants = [(f"v{at:02d}", "any", " ".join([*words[:at], "other", *words[at + 1 :]])) for at in range(40)]
+    found = scan_licenses(frame(spark, [(1, variants[0][2])]), frame(spark, variants, TEMPLATES))
+    assert found.first().licenses == ["v00"]
+
+
 def test_similar_notices_and_odd_rows(spark):
     every = [(name, text) for name, (_, *texts) in NOTICES.items() for text in texts]
     mit, filler = NOTICES["MIT"][-1], " ".join(invented_words(Random(2), 100_000))
