@@ -4,7 +4,7 @@ Every partition is one stream: its task tokenises the documents, places them and
 Nothing is shuffled.
 """
 
-from collections import defaultdict, deque
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import batched
 from typing import NamedTuple
@@ -45,19 +45,21 @@ def pack_documents(
     pad_id: int = 0,
     by_word: bool = False,
     top_up: bool = True,
+    max_open: int = 4096,
 ) -> DataFrame:
     """Sequences (sequence_id, n_tokens, ids, pieces) that hold every token of every document exactly once.
 
     A document is its token ids and then `end_id`. It is cut into full sequences and a rest, which is placed whole.
-    With `top_up`, the sequences still open at the end of a partition are filled by cutting up the emptiest ones.
+    A task keeps at most `max_open` sequences open; beyond that, and at the end of its partition, it closes the fullest.
+    With `top_up`, that one is first filled by cutting up the emptiest ones.
     `ids` are little-endian unsigned 32-bit numbers, padded to `capacity` unless `n_tokens` is a power of two.
     `pieces` (doc_id, start, length, doc_tokens, offset) say what lies where. See WordEncoder for `by_word`.
 
     A null or empty text is just `end_id`. Repeated rows and null doc_ids are packed like any other. Other columns
     are ignored, and no rows give no rows. A partition is packed in order of doc_id, so a retried task repeats itself.
     """
-    if capacity < 1:
-        raise ValueError("a sequence must hold at least one token")
+    if min(capacity, max_open) < 1:
+        raise ValueError("a sequence must hold at least one token, and at least one must be open")
     vocabulary = shared_vocabulary(docs.sparkSession, vocabulary_path)
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
@@ -67,7 +69,7 @@ def pack_documents(
                 yield Piece(doc_id, end - start + 1, 0, np.append(ids[start:end], np.uint32(end_id)))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows = packed(documents(batches), capacity, top_up)
+        windows = packed(documents(batches), capacity, top_up, max_open)
         for some in batched(windows, max(1, _TOKENS_PER_BATCH // capacity)):
             rows = [_sequence(window, capacity, pad_id) for window in some]
             yield pa.record_batch(list(zip(*rows)), schema=_SEQUENCES)
@@ -77,8 +79,8 @@ def pack_documents(
     return sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 
 
-def packed(documents: Iterable[Piece], capacity: int, top_up: bool, max_open: int = 4096) -> Iterator[list[Piece]]:
-    """The windows of one stream. When `max_open` are open they are closed as at the end, which bounds the memory."""
+def packed(documents: Iterable[Piece], capacity: int, top_up: bool, max_open: int) -> Iterator[list[Piece]]:
+    """The windows of one stream."""
     windows = OpenWindows(capacity)
     for rest in documents:
         while len(rest.ids) > capacity:
@@ -86,10 +88,10 @@ def packed(documents: Iterable[Piece], capacity: int, top_up: bool, max_open: in
             yield [head]
         if full := windows.place(rest._replace(ids=rest.ids.copy())):
             yield full
-        if windows.n_open >= max_open:
-            yield from windows.closed(top_up)
-            windows = OpenWindows(capacity)
-    yield from windows.closed(top_up)
+        if windows.n_open > max_open:
+            yield windows.close_fullest(top_up)
+    while windows.n_open:
+        yield windows.close_fullest(top_up)
 
 
 class OpenWindows:
@@ -110,40 +112,41 @@ class OpenWindows:
 
     def place(self, piece: Piece) -> list[Piece] | None:
         """Add a piece to a window of the best level, and give that window up if it is now full."""
-        level, window = self.best_level(len(piece.ids)), []
-        if level:
-            window = self._by_level[level].pop()
-            self._count(level, -1)
+        level = self.best_level(len(piece.ids))
+        window = self._take(level) if level else []
         window.append(piece)
-        level += len(piece.ids)
-        if level == self.capacity:
+        if level + len(piece.ids) == self.capacity:
             return window
+        self._keep(window, level + len(piece.ids))
+        return None
+
+    def close_fullest(self, top_up: bool) -> list[Piece]:
+        """Give up the fullest window. With `top_up`, its gap is first filled from the emptiest ones."""
+        level = int(np.flatnonzero(self.counts)[-1])
+        window, gap = self._take(level), self.capacity - level
+        while top_up and gap and self.n_open:
+            level = int(np.flatnonzero(self.counts)[0])
+            emptiest = self._take(level)
+            piece, rest = emptiest.pop().cut(gap)
+            window.append(piece)
+            gap -= len(piece.ids)
+            if level > len(piece.ids):
+                self._keep([*emptiest, rest] if len(rest.ids) else emptiest, level - len(piece.ids))
+        return window
+
+    def _take(self, level: int) -> list[Piece]:
+        self._count(level, -1)
+        return self._by_level[level].pop()
+
+    def _keep(self, window: list[Piece], level: int) -> None:
         self._by_level[level].append(window)
         self._count(level, 1)
-        return None
 
     def _count(self, level: int, change: int) -> None:
         self.n_open += change
         self.counts[level] = count = int(self.counts[level]) + change
         self._leaving[level], self._arriving[level] = 1 - 2 * count if count else _NO_WINDOW, 2 * count + 1
 
-    def closed(self, top_up: bool) -> Iterator[list[Piece]]:
-        """All windows, fullest first. With `top_up`, the emptiest are poured into the gaps of the others."""
-        levels = sorted(self._by_level, reverse=True)
-        windows = deque(window for level in levels for window in self._by_level[level])
-        while windows:
-            window = windows.popleft()
-            gap = self.capacity - sum(len(piece.ids) for piece in window)
-            while top_up and gap and windows:
-                piece, rest = windows[-1].pop().cut(gap)
-                window.append(piece)
-                gap -= len(piece.ids)
-                if len(rest.ids):
-                    windows[-1].append(rest)
-                elif not windows[-1]:
-                    windows.pop()
-            yield window
-
 
 def _sequence(window: list[Piece], capacity: int, pad_id: int) -> tuple[int, bytes, list[tuple]]:
     ids, pieces, offset = np.full(capacity, pad_id, "<u4"), [], 0

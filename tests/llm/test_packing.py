@@ -68,6 +68,12 @@ def test_little_is_left_for_padding(top_up, max_open, most_padding):
     assert 1 - sum(fills) / (100 * len(windows)) < most_padding
 
 
+def test_at_the_bound_only_the_fullest_window_is_closed():
+    pieces = (Piece(n, size, 0, np.zeros(size)) for n, size in enumerate([60, 80, 70, 40, 30]))
+    windows = packed(pieces, 100, top_up=False, max_open=2)
+    assert [[len(piece.ids) for piece in window] for window in windows] == [[80], [60, 40], [70, 30]]
+
+
 def test_the_stored_documents_are_covered_exactly(spark, data_dir, vocabulary):
     tokenizer, pieces = Tokenizer.from_file(vocabulary), queries.packed_pieces(spark, data_dir).collect()
     doc_ids, texts = zip(*stored(data_dir, "documents", "doc_id", "text"))
