@@ -2,9 +2,12 @@
 
 1. Documents are reduced to their shared shingles. Those that then look alike, as copies do, form one class.
 2. Classes are sorted by their least shingle, which brings similar ones together, and cut into bounded shards.
-3. A class is looked up in its own shard, and visits the earlier shards that hold one of its rarest shingles.
-4. Each shard answers these T-occurrence queries by DivideSkip. It counts all links, but reports only enough of
-   them to span the components, so a family of near copies never turns into all its pairs.
+3. A class is looked up in its own shard, and a few scouts of each shard visit similar ones. That alone connects most
+   of a family of near copies.
+4. A class visits every shard in which a larger component holds one of its rarest shingles. So no link between
+   components is missed, while the members of a family don't visit each other.
+
+A shard answers these T-occurrence queries by DivideSkip, and reports only enough links to span the components.
 """
 
 from collections.abc import Iterable, Iterator
@@ -27,25 +30,31 @@ from fretscope.operators.joins import skew_safe_join
 from fretscope.scratch import checkpoint
 from fretscope.shipping import ship_package
 
-_PROBES = pa.schema({"shingle": pa.int64(), "source": pa.int64(), "class_ids": pa.list_(pa.int64())})
+_PROBES = pa.schema(dict.fromkeys(["shingle", "rank", "source"], pa.int64()) | {"class_ids": pa.list_(pa.int64())})
 _FINDINGS = pa.schema({"class_id": pa.int64(), "n_links": pa.int64(), "neighbours": pa.list_(pa.int64())})
 _FINDINGS_PER_BATCH = 10_000
 
+# Scouts go by this many least shingles of each class, and a team has about as many visitors as this many full shards.
+_SKETCH_SHINGLES = 8
+_TEAM_SHARDS = 2
+
 
 def jaccard_join(
     docs: DataFrame,
     shingle_words: int = 5,
     percent: int = 80,
+    count_links: bool = False,
     bucket_bytes: int = 8 << 20,
     shard_shingles: int = 250_000,
     shard_classes: int = 512,
 ) -> DataFrame:
-    """(doc_id, n_shingles, component_id, n_links) for every document.
+    """(doc_id, n_shingles, component_id) for every document.
 
     A-Z are lower-cased and words are split at ASCII white space. A document's set is its distinct runs of
     `shingle_words` words; a shorter text is one shingle. Shingles are compared by 64-bit hashes. Two documents link
     if their intersection is at least `percent` of their union, ties included. `component_id` is the least doc_id
-    that links lead to, and `n_links` the number of documents linked directly.
+    that links lead to. `count_links` adds `n_links`, the number of documents linked directly. That takes every link,
+    so its cost grows with the square of the distinct members of a family of near copies.
 
     A null or blank text has no shingles and no links. Rows that share a doc_id are one document, with the greatest
     of their texts. A row without doc_id can't be named in a link and is left out. Other columns are ignored, texts
@@ -63,14 +72,19 @@ def jaccard_join(
     n_buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_bytes // bucket_bytes)
     members = checkpoint(shared_shingles(one_row_per_id(docs), shingle_words, percent, n_buckets))
     classes = checkpoint(_sharded(_classes(members), shard_shingles, shard_classes))
-    findings = checkpoint(_searched(classes, _visits(classes, percent), percent))
+    scouts = _scouts(classes).where(F.lit(not count_links))
+    findings = checkpoint(_searched(classes.withColumn("team", F.lit(0)), classes, scouts, percent, from_home=True))
+    ranked = classes.withColumn("rank", F.col("shard")) if count_links else _ranked(classes, findings)
+    hosts, visits = _in_teams(classes, checkpoint(_visits(ranked, percent)), _TEAM_SHARDS * shard_classes)
+    findings = findings.union(checkpoint(_searched(hosts, classes, visits, percent, from_home=False)))
     linked = checkpoint(_linked_classes(classes, findings, percent))
 
     members = members.drop("shared")
     placed = skew_safe_join(members.where("digest IS NOT NULL"), linked, ["digest"])
-    return placed.unionByName(members.where("digest IS NULL"), allowMissingColumns=True).selectExpr(
+    result = placed.unionByName(members.where("digest IS NULL"), allowMissingColumns=True).selectExpr(
         "doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id", "coalesce(n_links, 0) AS n_links"
     )
+    return result if count_links else result.drop("n_links")
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
@@ -120,59 +134,92 @@ def _required_overlap(n_shingles: int, percent: int) -> int:
     return -(-percent * n_shingles // 100)
 
 
+def _scouts(classes: DataFrame) -> DataFrame:
+    """Visits (class_id, target, team) that chain the shards whose classes share one of their least shingles."""
+    sketches = classes.select("shard", "class_id", F.explode(F.slice("shared", 1, _SKETCH_SHINGLES)).alias("shingle"))
+    return (
+        sketches.groupBy("shingle", "shard")
+        .agg(F.min_by("class_id", F.xxhash64("shingle", "class_id")).alias("class_id"))
+        .selectExpr("class_id", "lag(shard) OVER (PARTITION BY shingle ORDER BY shard) AS target", "0 AS team")
+        .where("target IS NOT NULL")
+        .distinct()
+    )
+
+
+def _components(findings: DataFrame) -> DataFrame:
+    return connected_components(findings.select(F.col("class_id").alias("a"), F.explode("neighbours").alias("b")))
+
+
+def _ranked(classes: DataFrame, findings: DataFrame) -> DataFrame:
+    """Add `rank`, which names a class's component so far and is greater for one of twice the size."""
+    placed = classes.select("class_id").join(_components(findings), F.col("class_id") == F.col("vertex"), "left")
+    placed = checkpoint(placed.selectExpr("class_id", "coalesce(component, class_id) AS component"))
+    rank = "shiftleft(floor(log2(count)), 56) + monotonically_increasing_id() AS rank"
+    ranks = checkpoint(placed.groupBy("component").count().selectExpr("component", rank))
+    return checkpoint(classes.join(skew_safe_join(placed, ranks, ["component"]).drop("component"), "class_id"))
+
+
 def _visits(classes: DataFrame, percent: int) -> DataFrame:
-    """(class_id, target): the earlier shards that may hold a partner of a class.
+    """(class_id, target): the other shards that may hold a partner of a higher `rank` than the class's own.
 
-    If earlier shards have m of its shingles and a partner needs T, it has one of any m - T + 1 of them. Those that
-    the fewest shards hold serve as probes. Everything is counted per shard, which keeps common shingles light.
+    If higher ranks have m of its shingles and a partner needs T, it has one of any m - T + 1 of them. Those that the
+    fewest shards hold serve as probes. Everything is counted per shard, which keeps common shingles light.
     """
-    holders = Window.partitionBy("shingle")
+    totals = {"n_shards": F.count("*"), "lowest": F.min("low"), "highest": F.max("high")}
     directory = checkpoint(
-        classes.select("shard", F.explode("shared").alias("shingle"))
-        .distinct()
-        .withColumn("n_earlier", F.row_number().over(holders.orderBy("shard")) - 1)
-        .withColumn("n_shards", F.count("*").over(holders))
-        .where("n_shards > 1")
-        .drop("n_shards")
+        classes.select("shard", "rank", F.explode("shared").alias("shingle"))
+        .groupBy("shingle", "shard")
+        .agg(F.min("rank").alias("low"), F.max("rank").alias("high"))
+        .withColumns({name: total.over(Window.partitionBy("shingle")) for name, total in totals.items()})
+        .where("n_shards > 1 AND lowest < highest")
     )
 
     def choose_probes(key: tuple, residents: pa.Table, known: pa.Table) -> pa.Table:
         known = known.sort_by("shingle")
-        shingles, n_earlier = known["shingle"].to_numpy(), known["n_earlier"].to_numpy()
-        askers: dict[int, list[int]] = {}
-        for resident in _records([residents]):
+        shingles, n_shards, highest = (known[name].to_numpy() for name in ("shingle", "n_shards", "highest"))
+        askers: dict[tuple[int, int], list[int]] = {}
+        for resident in _records([residents] if len(known) else []):
             positions, is_known = look_up(shingles, resident.shared)
-            positions = positions[is_known]
+            positions = positions[is_known & (highest[positions] > resident.rank)]
             n_probes = max(0, len(positions) - _required_overlap(resident.n_shingles, percent) + 1)
-            for probe in shingles[positions[np.argsort(n_earlier[positions], kind="stable")[:n_probes]]].tolist():
-                askers.setdefault(probe, []).append(resident.class_id)
-        return pa.table([list(askers), [key[0].as_py()] * len(askers), list(askers.values())], schema=_PROBES)
+            for probe in shingles[positions[np.argsort(n_shards[positions], kind="stable")[:n_probes]]].tolist():
+                askers.setdefault((probe, resident.rank), []).append(resident.class_id)
+        probes, ranks = np.array(list(askers), np.int64).reshape(-1, 2).T
+        return pa.table([probes, ranks, [key[0].as_py()] * len(askers), list(askers.values())], schema=_PROBES)
 
-    shards = classes.drop("digest").groupBy("shard")
-    known_earlier = directory.where("n_earlier > 0").groupBy("shard")
-    probes = shards.cogroup(known_earlier).applyInArrow(choose_probes, from_arrow_schema(_PROBES))
+    outranked = directory.where("low < highest").select("shard", "shingle", "n_shards", "highest").groupBy("shard")
+    shards = classes.drop("digest").groupBy("shard").cogroup(outranked)
     return (
-        probes.join(directory.selectExpr("shingle", "shard AS target"), "shingle")
-        .where("target < source")
+        shards.applyInArrow(choose_probes, from_arrow_schema(_PROBES))
+        .join(directory.selectExpr("shingle", "shard AS target", "high"), "shingle")
+        .where("high > rank AND target != source")
         .groupBy("source", "target")
         .agg(F.array_distinct(F.flatten(F.collect_set("class_ids"))).alias("class_ids"))
         .select(F.explode("class_ids").alias("class_id"), "target")
     )
 
 
-def _searched(classes: DataFrame, visits: DataFrame, percent: int) -> DataFrame:
+def _in_teams(classes: DataFrame, visits: DataFrame, team_size: int) -> tuple[DataFrame, DataFrame]:
+    """Deal the visitors of each shard into teams, and copy its classes for each, so that no shard is one hot task."""
+    teams = checkpoint(visits.groupBy("target").agg(F.expr(f"int(ceil(count(*) / {team_size})) AS n_teams")))
+    hosts = classes.join(teams.selectExpr("target AS shard", "explode(sequence(0, n_teams - 1)) AS team"), "shard")
+    dealt = skew_safe_join(visits, teams, ["target"], "inner")
+    return hosts, dealt.selectExpr("class_id", "target", "pmod(hash(class_id), n_teams) AS team")
+
+
+def _searched(hosts: DataFrame, classes: DataFrame, visits: DataFrame, percent: int, from_home: bool) -> DataFrame:
     """Findings (class_id, n_links, neighbours), which add up per class. Visitors stream past a shard's index."""
-    residents = classes.drop("digest").withColumn("is_visitor", F.lit(False))
-    visitors = residents.join(visits, "class_id").withColumns({"shard": F.col("target"), "is_visitor": F.lit(True)})
+    visitors = classes.drop("shard").join(visits.withColumnRenamed("target", "shard"), "class_id")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         enter_stage()
-        for _, records in groupby(_records(batches), attrgetter("shard")):
-            for findings in batched(_search_shard(records, percent), _FINDINGS_PER_BATCH):
+        for _, records in groupby(_records(batches), attrgetter("shard", "team")):
+            for findings in batched(_search_shard(records, percent, from_home), _FINDINGS_PER_BATCH):
                 yield pa.record_batch(list(zip(*findings)), schema=_FINDINGS)
 
-    everyone = residents.unionByName(visitors.drop("target"))
-    ordered = everyone.repartition("shard").sortWithinPartitions("shard", "is_visitor", "class_id")
+    everyone = hosts.selectExpr("*", "false AS is_visitor").unionByName(visitors.selectExpr("*", "true AS is_visitor"))
+    dealt = everyone.drop("digest").repartition("shard", "team")
+    ordered = dealt.sortWithinPartitions("shard", "team", "is_visitor", "class_id")
     return ordered.mapInArrow(search, from_arrow_schema(_FINDINGS))
 
 
@@ -182,6 +229,8 @@ class _Class(NamedTuple):
     n_shingles: int
     n_members: int
     shard: int
+    rank: int = 0
+    team: int = 0
     is_visitor: bool = False
 
 
@@ -192,8 +241,8 @@ def _records(batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator[_Class]:
             yield _Class(shingles[start:end], **fields)
 
 
-def _search_shard(records: Iterator[_Class], percent: int) -> Iterator[tuple[int, int, list[int]]]:
-    """Look up each resident among the residents before it, and each visitor among all of them."""
+def _search_shard(records: Iterator[_Class], percent: int, from_home: bool) -> Iterator[tuple[int, int, list[int]]]:
+    """Look up each visitor among all residents and, `from_home`, each resident among those before it."""
     groups = groupby(records, attrgetter("is_visitor"))
     residents = list(next(groups)[1])
     _, visitors = next(groups, (True, ()))
@@ -202,7 +251,7 @@ def _search_shard(records: Iterator[_Class], percent: int) -> Iterator[tuple[int
     index = InvertedIndex(offsets_of([len(part) for part in parts]), np.concatenate(parts))
     roots, n_links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
 
-    for position, query in enumerate(chain(residents, visitors)):
+    for position, query in chain(enumerate(residents if from_home else []), enumerate(visitors, len(ids))):
         required = _required_overlap(query.n_shingles, percent)
         found, overlaps = index.search(query.shared, required, below=min(position, len(ids)))
         partners = found[100 * overlaps >= percent * (query.n_shingles + sizes[found] - overlaps)]
@@ -217,8 +266,7 @@ def _search_shard(records: Iterator[_Class], percent: int) -> Iterator[tuple[int
 
 def _linked_classes(classes: DataFrame, findings: DataFrame, percent: int) -> DataFrame:
     """(digest, component_id, n_links) for the classes whose members have a link, be it only to each other."""
-    edges = findings.select(F.col("class_id").alias("a"), F.explode("neighbours").alias("b"))
-    components = checkpoint(connected_components(edges))
+    components = checkpoint(_components(findings))
     least = components.groupBy("component").agg(F.min("vertex").alias("component_id"))
     named = skew_safe_join(components, least, ["component"]).selectExpr("vertex AS class_id", "component_id")
 
