@@ -35,6 +35,8 @@ FAMILIES = {
 
 _FEATURE_BITS = 14
 _LONGEST_GRAM = 4
+_BLANK = 1
+_SLICE_CHARS = 1 << 18
 _PORTION = {"max_bytes": 1 << 18, "max_rows": 64}
 
 # Besides each sampled text, excerpts of up to so many words are examples, since short texts are the hard ones.
@@ -52,7 +54,7 @@ class Family:
     duels: np.ndarray
 
     def decide(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The language that wins the most duels, and its worst margin, which also settles ties."""
+        """The language that wins the most duels, and its worst margin, which settles ties; then the last one."""
         first, second = np.triu_indices(len(self.languages), 1)
         margins = np.full((len(features), len(self.languages), len(self.languages)), np.inf)
         margins[:, first, second] = features @ self.duels
@@ -143,27 +145,53 @@ def fit_language_model(
 def gram_features(texts: Sequence[str]) -> np.ndarray:
     """For each text, the square roots of the shares of its hashed 1- to 4-grams; all zeros without a letter.
 
-    Letters are lower-cased, and any run of other characters is one blank.
+    Letters are lower-cased, and any run of other characters is one blank. A long text is counted slice by slice.
     """
-    codes, offsets = code_points([f" {text}" for text in texts])
+    is_long = [len(text) > _SLICE_CHARS for text in texts]
+    counts = _gram_counts(*_symbols([" " if long else f" {text}" for text, long in zip(texts, is_long)]))
+    for row in np.flatnonzero(is_long):
+        counts[row] = _counts_by_slices(texts[row])
+    shares = counts.astype(np.float32)
+    shares *= 1 / np.maximum(shares.sum(axis=1, keepdims=True), 1)
+    shares[counts.sum(axis=1) == 1] = 0
+    return np.sqrt(shares, out=shares)
+
+
+def _symbols(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The letters and blanks of the texts, each of which then ends in a blank, and how many each text has."""
+    codes, offsets = code_points(texts)
     is_letter = (kind_table().take(codes) & LETTER) > 0
     kept = is_letter | np.roll(is_letter, 1)
     kept[offsets[:-1]] = True
-    codes = (lower_case_table().take(codes) * is_letter)[kept] + np.uint32(1)
-    lengths = np.add.reduceat(kept, offsets[:-1], dtype=np.int64)
-    ends, width = np.cumsum(lengths), 1 << _FEATURE_BITS
+    symbols = (lower_case_table().take(codes) * is_letter)[kept] + np.uint32(_BLANK)
+    return symbols, np.add.reduceat(kept, offsets[:-1], dtype=np.int64)
+
 
-    # An n-gram that would run past the end of its text is counted in a spare row.
-    spare = len(texts) * width
-    row_starts = np.repeat(np.where(lengths > 1, np.arange(len(texts)) * width, spare), lengths)
-    grams, cells = np.zeros_like(codes), []
+def _gram_counts(symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """An n-gram that would run past the end of its text is counted in a spare row."""
+    ends, width = np.cumsum(lengths), 1 << _FEATURE_BITS
+    spare = len(lengths) * width
+    row_starts = np.repeat(np.arange(len(lengths)) * width, lengths)
+    grams, cells = np.zeros_like(symbols), []
     for step in range(_LONGEST_GRAM):
-        grams = ((grams ^ (grams >> 15)) + np.roll(codes, -step)) * np.uint32(0x9E3779B1)
+        grams = ((grams ^ (grams >> 15)) + np.roll(symbols, -step)) * np.uint32(0x9E3779B1)
         cells.append(row_starts + (grams >> (32 - _FEATURE_BITS)))
         row_starts[ends - np.minimum(step + 1, lengths)] = spare
-    counts = np.bincount(np.concatenate(cells), minlength=spare)[:spare].reshape(-1, width).astype(np.float32)
-    counts *= 1 / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    return np.sqrt(counts, out=counts)
+    return np.bincount(np.concatenate(cells), minlength=spare)[:spare].reshape(-1, width)
+
+
+def _counts_by_slices(text: str) -> np.ndarray:
+    """Each slice is counted together with the last symbols before it, less the n-grams that lie within those."""
+    tail = np.uint32([_BLANK])
+    (counts,) = _gram_counts(tail, np.array([1]))
+    for start in range(0, len(text), _SLICE_CHARS):
+        end = start + _SLICE_CHARS
+        symbols, _ = _symbols([text[start:end]])
+        goes_on = end < len(text) and text[end - 1].isalpha()
+        joined = np.append(tail, symbols[int(symbols[0] == tail[-1] == _BLANK) : len(symbols) - goes_on])
+        with_tail, within_tail = _gram_counts(np.append(joined, tail), np.array([len(joined), len(tail)]))
+        counts, tail = counts + with_tail - within_tail, joined[1 - _LONGEST_GRAM :]
+    return counts
 
 
 def linear_svm(
@@ -227,7 +255,9 @@ def _featurised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _with_excerpts(text: str) -> Iterator[str]:
     yield text
-    words, random = text.split(), Random(text)
+    random = Random(text)
+    first = random.randint(0, max(0, len(text) - _SLICE_CHARS))
+    words = text[first : first + _SLICE_CHARS].split()
     for longest in _EXCERPT_WORDS:
         start = random.randrange(len(words) or 1)
         yield " ".join(words[start : start + random.randint(1, longest)])

@@ -2,6 +2,7 @@
 
 import re
 import string
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import combinations
 from random import Random
@@ -77,3 +78,24 @@ def plain_contamination(docs: list[tuple], items: list[tuple], size: int = 10) -
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def join_sizes(rows: DataFrame) -> list[int]:
+    """Compute the rows, and tell how many each join in their plan made."""
+    rows.collect()
+    sizes, waiting = [], [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        name, children = node.getClass().getSimpleName(), node.children()
+        sizes += [node.metrics().apply("numOutputRows").value()] if "Join" in name else []
+        waiting += [node.plan()] if name.endswith("QueryStageExec") else map(children.apply, range(children.size()))
+    return sizes
+
+
+def peak_megabytes(function, *arguments) -> float:
+    tracemalloc.start()
+    try:
+        function(*arguments)
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()

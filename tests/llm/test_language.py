@@ -1,10 +1,15 @@
+from itertools import combinations, product
 from random import Random
+from unittest.mock import patch
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from fretscope.llm import queries
-from fretscope.llm.language import fit_language_model, gram_features, identify_languages
-from tests.llm.corpus import frame, stored, with_clashes
+from fretscope.llm.language import Family, fit_language_model, gram_features, identify_languages
+from tests.llm.corpus import frame, peak_megabytes, stored, with_clashes
 
 LABELLED = "text string, lang string"
 
@@ -54,6 +59,42 @@ def test_features_do_not_depend_on_the_rest_of_the_batch():
     assert all((gram_features([text])[0] == row).all() for text, row in zip(texts, gram_features(texts)))
 
 
+def plain_features(text: str) -> np.ndarray:
+    words = "".join(character.lower()[0] if character.isalpha() else " " for character in text).split()
+    symbols = [ord(character) + 1 for character in "\0".join(["", *words, ""])] if words else []
+    counts = np.zeros(2**14)
+    for start in range(len(symbols)):
+        gram = 0
+        for symbol in symbols[start : start + 4]:
+            gram = ((gram ^ gram >> 15) + symbol) * 0x9E3779B1 % 2**32
+            counts[gram >> 18] += 1
+    return np.sqrt(counts / max(counts.sum(), 1))
+
+
+@settings(database=None, deadline=None, max_examples=300)
+@given(st.lists(st.text("aAbİж木 .\n1", max_size=30), min_size=1, max_size=4), st.sampled_from([1, 2, 5, 1000]))
+def test_features_equal_a_plain_count_however_texts_are_sliced(texts, slice_chars):
+    with patch("fretscope.llm.language._SLICE_CHARS", slice_chars):
+        assert np.allclose(gram_features(texts), [plain_features(text) for text in texts], atol=1e-6)
+
+
+def test_a_text_of_ten_million_characters_takes_little_memory():
+    assert peak_megabytes(gram_features, ["Ein längerer Satz. " * 530_000]) < 60
+
+
+def test_a_family_decides_as_explicit_duels_do_ties_included():
+    languages = ("a", "b", "c", "d")
+    outcomes, expected = list(product([-2.0, -1.0, 0.0, 1.0], repeat=6)), []
+    for margins in outcomes:
+        own = {name: [] for name in languages}
+        for (first, second), margin in zip(combinations(languages, 2), margins):
+            own[first].append(margin)
+            own[second].append(-margin)
+        _, worst, winner = max((sum(margin > 0 for margin in own[name]), min(own[name]), name) for name in languages)
+        expected.append((winner, worst))
+    assert list(zip(*Family(languages, np.eye(6)).decide(np.array(outcomes)))) == expected
+
+
 def test_odd_rows(spark, model):
     ends_otherwise = "katosen " * 2000 + "журы " * 200_000
     expected = {None: "und", "": "und", "12 ½ Ⅳ ⓐ?!": "und", "ЖУРЫ": "zz", "lofkalof": "ab", ends_otherwise: "zz"}
