@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
 Each stage is a function of (spark, docs, sf_dir), where `sf_dir` is the folder of the input tables. All but the
-last return the columns that they were given.
+last return the columns that they were given. All read texts of any length whole, and give no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +24,13 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that aren't clearly in one of the corpus's labelled languages, and those without a letter.
 
-    A null `lang` is filled in with the prediction. If no document has a `lang`, there is no language to keep.
+    A null `lang` is filled in with the prediction. A null text has no letter, and doc_id plays no part. It is an error
+    if texts have letters, but none of those has a `lang` to learn from.
     """
-    identified = identify_languages(_as_rows(docs), fit_language_model(docs))
+    model = fit_language_model(docs)
+    if not model.families and not docs.where(F.col("text").rlike(r"\p{L}")).isEmpty():
+        raise ValueError("no document has a lang to learn from, so every one would be dropped")
+    identified = identify_languages(_as_rows(docs), model)
     kept = identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
     return kept.select(F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred")).alias("row")).select("row.*")
 
@@ -35,17 +39,25 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the document with the least doc_id of each group of near duplicates.
 
     Of rows that share a doc_id one stays, that with the greatest text. Rows without doc_id can't be compared and stay.
+    So do null and blank texts, which are like no other.
     """
     return _without(one_row_per_id(docs), jaccard_join(docs).where("doc_id != component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words with a benchmark item, with all rows of their doc_id."""
-    return _without(docs, find_contamination(docs, corpus_table(spark, sf_dir, "benchmark")).where("n_hit > 0"))
+    """Drop the documents that share ten consecutive words with a benchmark item, with all rows of their doc_id.
+
+    Null counts as one doc_id. Null and blank texts stay, and so does everything if the benchmark is empty.
+    """
+    found = find_contamination(docs, corpus_table(spark, sf_dir, "benchmark"))
+    return _without(docs, found.documents.where("n_hit > 0"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders and bring `n_chars` up to date. All other documents stay as they are."""
+    """Replace personal data by placeholders and bring `n_chars` up to date.
+
+    Every row stays, whatever its doc_id. Those without personal data, null and empty texts among them, are unchanged.
+    """
     found = find_personal_data(_as_rows(docs), fit_tagger(planted_examples(docs)))
     n_chars = F.when(F.size("spans") > 0, F.length("redacted")).otherwise(F.col("row.n_chars"))
     redacted = F.col("row").withField("text", F.col("redacted")).withField("n_chars", n_chars)
@@ -53,7 +65,10 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise all documents and pack them into sequences of 2048 tokens."""
+    """Tokenise all documents and pack them into sequences of 2048 tokens.
+
+    A null or empty text is just the end token. Repeated rows and null doc_ids are packed like any other.
+    """
     return pack_documents(docs, vocabulary_path(PACKING_VOCABULARY), by_word=True)
 
 

@@ -1,41 +1,67 @@
 """Finding benchmark passages in training documents by winnowing (Schleimer, Wilkerson and Aiken, SIGMOD 2003).
 
 Both sides keep the least k-gram hash of every sliding window, so a window that they share gives both the same
-fingerprint. A fingerprint carries the words around it. That lets the join extend a hit to the whole shared run on
-the spot, and no text is shuffled.
+fingerprint. A fingerprint carries the hashes of the windows around it, by which a hit is extended to the whole shared
+run without shuffling any text. The benchmark has one row per fingerprint and per window, however many items share it.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fretscope.llm.arrays import as_lists, portioned, ranges
+from fretscope.llm.arrays import as_lists, combined, portioned, ranges
 from fretscope.llm.words import Words
 from fretscope.llm.worker_memory import enter_stage
 from fretscope.operators.joins import MAX_BROADCAST_ROWS, skew_safe_join
-from fretscope.scratch import checkpoint
+from fretscope.scratch import checkpoint, counted_checkpoint
 from fretscope.shipping import ship_package
 
 # All of ASCII but its digits and, after lower-casing, its letters.
 _SEPARATORS = bytes([*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
 
-_MARK = "fingerprint long, start long, end long, before array<long>, after array<long>"
+_MARK = "fingerprint long, start long, around array<long>"
 
 # The sieve that is broadcast has at most 32 MB. If it is crowded, more rows reach the join; none is lost.
 _SIEVE_BITS_PER_FINGERPRINT = 1024
 _MAX_SIEVE_BITS = 1 << 28
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 10, gram_words: int = 6) -> DataFrame:
-    """(doc_id, n_words, n_hit, item_ids, spans) for every row of `docs`, against the items (item_id, text).
+@dataclass(frozen=True)
+class Contamination:
+    """`documents` (doc_id, n_words, n_hit, spans, groups), and the item_ids of each `group` in `groups`.
+
+    A group is the set of items that have a window, so a prompt that all items begin with is one group.
+    """
+
+    documents: DataFrame
+    groups: DataFrame
+
+    def with_items(self, *summaries: str) -> DataFrame:
+        """The documents with their sorted distinct `item_ids`, or with the given SQL expressions of those.
+
+        They are worked out once for all the documents that hit the same groups.
+        """
+        documents = checkpoint(self.documents)
+        members = documents.select("groups").distinct().withColumn("group", F.explode_outer("groups"))
+        item_ids = F.expr("sort_array(array_distinct(flatten(collect_list(item_ids)))) AS item_ids")
+        unions = members.join(self.groups, "group", "left").groupBy("groups").agg(item_ids)
+        described = checkpoint(unions.selectExpr("groups", *summaries or ["item_ids"]))
+        return skew_safe_join(documents, described, ["groups"]).drop("groups")
+
+
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, gram_words: int = 6
+) -> Contamination:
+    """What every row of `docs` has in common with the items (item_id, text).
 
     A-Z are lower-cased, and words are split at ASCII characters other than letters and digits. They are compared by
     64-bit hashes. A window is `window_words` consecutive words of an item, or all words of a shorter item. Every
-    occurrence of a window is found. `spans` are the stretches of words inside occurrences (from 0, end exclusive),
-    `n_hit` is their length, and `item_ids` are the sorted distinct items that occur. `gram_words` changes no result.
+    occurrence of a window is found. `spans` are the stretches of words inside occurrences (from 0, end exclusive), and
+    `n_hit` is their length. `gram_words` changes no result.
 
     Null and blank texts have no words. Repeated rows and null doc_ids get a row each. Items may repeat an id; one
     without id hits words but isn't listed. Other columns are ignored, texts of any length are read whole, and an
@@ -44,29 +70,31 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     if min(window_words, gram_words) < 1:
         raise ValueError("windows and k-grams need at least one word")
     ship_package(docs.sparkSession.sparkContext)
-    wanted = checkpoint(_item_marks(benchmark, window_words, gram_words))
+    items = checkpoint(_item_marks(benchmark, window_words, gram_words))
+    wanted = checkpoint(items.select("fingerprint", "length").distinct())
     n_wanted, lengths = wanted.agg(F.count("*"), F.collect_set("length")).first()
+    holders = _extended(items).groupBy("window").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    windows, n_windows = counted_checkpoint(holders.withColumn("group", F.xxhash64("item_ids")))
     marked = checkpoint(_marked_documents(docs, _sieve(wanted, n_wanted), lengths or [window_words], gram_words))
 
-    marks = marked.select("row", F.inline("marks"))
-    if n_wanted <= MAX_BROADCAST_ROWS:
-        hits = marks.join(F.broadcast(wanted), "fingerprint")
-    else:
-        hits = skew_safe_join(marks, wanted, ["fingerprint"], "inner")
-    start, end = F.col("start") - _n_equal("before", "item_before"), F.col("end") + _n_equal("after", "item_after")
-    runs = hits.withColumns({"start": start, "end": end}).where("end - start >= length")
+    def joined(rows: DataFrame, per_key: DataFrame, n_keys: int, key: str) -> DataFrame:
+        if n_keys <= MAX_BROADCAST_ROWS:
+            return rows.join(F.broadcast(per_key), key)
+        return skew_safe_join(rows, per_key, [key], "inner")
+
+    hits = joined(marked.select("row", F.inline("marks")), wanted, n_wanted, "fingerprint")
+    runs = joined(_extended(hits), windows.select("window", "group"), n_windows, "window")
     found = runs.groupBy("row").agg(
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        F.collect_set(F.struct("start", "end")).alias("runs"),
+        F.sort_array(F.collect_set("group")).alias("groups"), F.collect_set(F.struct("start", "length")).alias("runs")
     )
-    hit_words = "sort_array(array_distinct(flatten(transform(runs, run -> sequence(run.start, run.end - 1)))))"
-    found = found.selectExpr("row", "item_ids", f"{hit_words} AS hit")
-    return (
+    hit_words = "array_distinct(flatten(transform(runs, run -> sequence(run.start, run.start + run.length - 1))))"
+    documents = (
         marked.drop("marks")
-        .join(found, "row", "left")
-        .withColumns({name: F.coalesce(name, F.array()) for name in ("item_ids", "hit")})
-        .select("doc_id", "n_words", F.size("hit").cast("long").alias("n_hit"), "item_ids", _stretches("hit"))
+        .join(found.selectExpr("row", "groups", f"sort_array({hit_words}) AS hit"), "row", "left")
+        .withColumns({name: F.coalesce(name, F.array()) for name in ("groups", "hit")})
+        .select("doc_id", "n_words", F.size("hit").cast("long").alias("n_hit"), _stretches("hit"), "groups")
     )
+    return Contamination(documents, windows.select("group", "item_ids").distinct())
 
 
 def winnow(grams: np.ndarray, window_starts: np.ndarray, width: int) -> np.ndarray:
@@ -83,7 +111,10 @@ def winnow(grams: np.ndarray, window_starts: np.ndarray, width: int) -> np.ndarr
 
 
 def _marks(words: Words, n_windows: np.ndarray, length: int, gram_words: int, sieve: np.ndarray | None) -> pa.Table:
-    """The fingerprints of the texts' windows of `length` words, with as much context as such a window can cover."""
+    """The fingerprints of the texts' windows of `length` words, each with the hashes of all the windows around it.
+
+    The first of those begins at `start`. One that would leave the text is 0.
+    """
     size = min(gram_words, length)
     reach, grams = length - size, words.grams(size)
     at = winnow(grams, ranges(words.starts, n_windows), reach + 1)
@@ -92,12 +123,18 @@ def _marks(words: Words, n_windows: np.ndarray, length: int, gram_words: int, si
         passes = (sieve[(fingerprints >> 6) & (len(sieve) - 1)] >> (fingerprints & 63) & 1).astype(bool)
         at, fingerprints = at[passes], fingerprints[passes]
     texts = np.searchsorted(words.starts, at, "right") - 1
-    starts, steps, offsets = at - words.starts[texts], np.arange(reach), reach * np.arange(len(at) + 1)
-    hashes = words.hashes.view(np.int64)
-    before = as_lists(offsets, hashes[at[:, None] - 1 - steps].ravel())
-    after = as_lists(offsets, hashes[at[:, None] + size + steps].ravel())
-    names = ["text", "fingerprint", "start", "end", "before", "after"]
-    return pa.table([texts, fingerprints, starts, starts + size, before, after], names)
+    firsts = at[:, None] + np.arange(-reach, 1)
+    starts = firsts - words.starts[texts, None]
+    hashes = combined(*[words.hashes[firsts.ravel() + step] for step in range(length)]) + np.uint64(length)
+    is_whole = (starts >= 0) & (starts < n_windows[texts, None])
+    around = as_lists((reach + 1) * np.arange(len(at) + 1), hashes.view(np.int64) * is_whole.ravel())
+    return pa.table([texts, fingerprints, starts[:, 0], around], ["text", "fingerprint", "start", "around"])
+
+
+def _extended(marks: DataFrame) -> DataFrame:
+    """A row for each `window` that a mark may be part of, with its own `start`."""
+    windows = marks.select("*", F.posexplode("around").alias("shift", "window")).where("window != 0")
+    return windows.withColumn("start", F.col("start") + F.col("shift")).drop("around", "shift")
 
 
 def _item_marks(benchmark: DataFrame, window_words: int, gram_words: int) -> DataFrame:
@@ -114,8 +151,7 @@ def _item_marks(benchmark: DataFrame, window_words: int, gram_words: int) -> Dat
                 yield from marks.drop_columns("text").to_batches()
 
     items = benchmark.select("item_id", F.col("text").cast("string"))
-    marks = items.mapInArrow(mark, f"{_MARK}, length long, item_id {items.schema[0].dataType.simpleString()}")
-    return marks.drop("start", "end").withColumnsRenamed({"before": "item_before", "after": "item_after"}).distinct()
+    return items.mapInArrow(mark, f"{_MARK}, length long, item_id {items.schema[0].dataType.simpleString()}")
 
 
 def _sieve(wanted: DataFrame, n_wanted: int) -> np.ndarray:
@@ -150,12 +186,6 @@ def _marked_documents(docs: DataFrame, sieve: np.ndarray, lengths: list[int], gr
     return marked.withColumn("row", F.monotonically_increasing_id())
 
 
-def _n_equal(ours: str, theirs: str) -> Column:
-    """For how many words two contexts agree. A zero is the end of a text."""
-    agreeing = F.zip_with(ours, theirs, lambda a, b: (a == b) & (a != 0))
-    return F.array_position(F.array_append(agreeing, False), False) - 1
-
-
 def _stretches(positions: str) -> Column:
     """Ascending positions as (start, end) of their runs."""
     starts = F.filter(positions, lambda at, index: ~F.get(positions, index - 1).eqNullSafe(at - 1))

@@ -86,14 +86,9 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many words lie in 10-word windows of benchmark items, and a digest of those items' ids."""
     found = find_contamination(corpus_table(spark, data_dir, "documents"), corpus_table(spark, data_dir, "benchmark"))
-    return found.selectExpr(
-        "doc_id",
-        "n_words",
-        "n_hit",
-        "bigint(size(item_ids)) AS n_items",
-        "sha2(array_join(sort_array(CAST(item_ids AS array<string>)), ','), 256) AS items_sha256",
-        "n_hit > 0 AS contaminated",
-    )
+    digest = "sha2(array_join(sort_array(CAST(item_ids AS array<string>)), ','), 256) AS items_sha256"
+    described = found.with_items("bigint(size(item_ids)) AS n_items", digest)
+    return described.selectExpr("doc_id", "n_words", "n_hit", "n_items", "items_sha256", "n_hit > 0 AS contaminated")
 
 
 def chat_digests(conversations: DataFrame) -> DataFrame:

@@ -1,10 +1,13 @@
 import re
+from random import Random
+
+import pytest
 
 import corpus_pipeline
 from fretscope.llm import queries
 from fretscope.llm.personal_patterns import pattern_spans
 from fretscope.scratch import checkpoint
-from tests.llm.corpus import frame, plain_contamination, plain_jaccard_join, stored, with_clashes
+from tests.llm.corpus import frame, invented_words, plain_contamination, plain_jaccard_join, stored, with_clashes
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -34,6 +37,21 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, data_dir):
     assert {piece.doc_id for row in steps[-1].collect() for piece in row.pieces} == dict(redacted).keys()
 
 
+def test_each_stage_on_null_ids_null_texts_and_a_very_long_text(spark, data_dir):
+    long_text = " ".join(invented_words(Random(1), 200_000))
+    rows = [(None, "plain words without any id", "en"), (1, None, "en"), (2, "", None), (3, long_text, "en")]
+    docs = frame(spark, [(*row, "s", None) for row in rows], DOCUMENTS)
+    language, *filters, packing = (stage(spark, docs, data_dir).collect() for _, stage in corpus_pipeline.STAGES)
+    assert {row[:3] for row in language} == {rows[0], rows[3]}
+    assert all({row[:3] for row in kept} == set(rows) for kept in filters)
+    assert {piece.doc_id for row in packing for piece in row.pieces} == {None, 1, 2, 3}
+
+
+def test_a_corpus_without_language_labels_is_an_error_and_not_an_empty_result(spark, data_dir):
+    with pytest.raises(ValueError, match="lang to learn from"):
+        corpus_pipeline.keep_known_languages(spark, frame(spark, [(1, "some words", None)], DOCUMENTS), data_dir)
+
+
 def test_empty_tables(spark, tmp_path):
     frame(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     frame(spark, [], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")

@@ -1,16 +1,17 @@
+from hashlib import sha256
 from random import Random
 
 import pytest
 
-from fretscope.llm import decontamination
+from fretscope.llm import decontamination, queries
 from fretscope.llm.decontamination import find_contamination
-from tests.llm.corpus import frame, invented_words, plain_contamination, with_clashes
+from tests.llm.corpus import frame, invented_words, join_sizes, plain_contamination, with_clashes
 
 ITEMS = "item_id string, text string"
 
 
 def assert_equals_brute_force(found, docs, items):
-    rows = found.collect()
+    rows = found.with_items().collect()
     actual = [(r.doc_id, r.n_words, [at for span in r.spans for at in range(*span)], r.item_ids) for r in rows]
     assert sorted(actual, key=repr) == sorted(plain_contamination(docs, items), key=repr)
     assert all(row.n_hit == sum(span.end - span.start for span in row.spans) for row in rows)
@@ -35,6 +36,25 @@ def test_a_benchmark_too_large_to_broadcast_or_to_sieve(spark, as_on_a_cluster,
     assert_equals_brute_force(find_contamination(frame(spark, docs), frame(spark, items, ITEMS)), docs, items)
 
 
+def test_a_preamble_that_all_items_share_multiplies_no_rows(spark, tmp_path):
+    random = Random(8)
+    preamble = invented_words(random, 14)
+    items = [(n, " ".join(preamble + invented_words(random, 12))) for n in range(400)]
+    docs = [(n, " ".join(invented_words(random, 5) + preamble)) for n in range(200)]
+    docs += [(200, items[7][1][30:]), (201, "")]
+    tables = {"documents": frame(spark, docs), "benchmark": frame(spark, items, "item_id long, text string")}
+    found = find_contamination(*tables.values())
+    assert max(join_sizes(found.documents)) <= 3 * 5 * len(docs)
+
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    expected = [
+        (doc_id, n_words, len(hit), len(ids), sha256(",".join(sorted(map(str, ids))).encode()).hexdigest(), bool(hit))
+        for doc_id, n_words, hit, ids in plain_contamination(docs, items)
+    ]
+    assert sorted(queries.benchmark_contamination(spark, str(tmp_path)).collect()) == expected
+
+
 def test_odd_rows(spark):
     passage = " ".join(invented_words(Random(6), 12))
     long_text = f"{' '.join(invented_words(Random(7), 300_000))} {passage}"
@@ -48,5 +68,6 @@ def test_odd_rows(spark):
 
 
 def test_empty_tables(spark):
-    assert find_contamination(frame(spark, []), frame(spark, [("a", "b")], ITEMS)).collect() == []
-    assert tuple(find_contamination(frame(spark, [(1, "a b")]), frame(spark, [], ITEMS)).first()) == (1, 2, 0, [], [])
+    assert find_contamination(frame(spark, []), frame(spark, [("a", "b")], ITEMS)).with_items().collect() == []
+    found = find_contamination(frame(spark, [(1, "a b")]), frame(spark, [], ITEMS))
+    assert found.with_items().collect() == [(1, 2, 0, [], [])]
