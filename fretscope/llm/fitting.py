@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from fretscope.scratch import checkpoint
+
 _DRAWS = 1 << 52
 
 
@@ -14,11 +16,23 @@ def draw(*columns: str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(_DRAWS)) / _DRAWS
 
 
-def bounded_sample(rows: DataFrame, max_rows: int) -> list[Row]:
-    """At most `max_rows` distinct rows, the same ones under any partitioning. Few more than that are shuffled."""
-    share = 2 * max_rows / max(rows.count(), 1)
-    drawn = draw(*rows.columns)
-    return rows.where(drawn < share).distinct().orderBy(drawn).limit(max_rows).collect()
+def bounded_sample(rows: DataFrame, text: str, max_rows: int, max_chars: int) -> list[Row]:
+    """At most `max_rows` distinct rows of any length, with at most `max_chars` of the column `text` between them.
+
+    They are the same ones under any partitioning, and few more than that are shuffled. Rows are taken in the order of
+    their draw, and one that no longer fits is passed over. It is an error if there are rows but none fits.
+    """
+    share, drawn = 2 * max_rows / max(rows.count(), 1), draw(*rows.columns)
+    candidates = checkpoint(rows.where(drawn < share).distinct())
+    sizes, chosen, left = candidates.select(drawn, F.length(text)).orderBy(1).take(max_rows), [], max_chars
+    for number, size in sizes:
+        if size <= left:
+            chosen.append(number)
+            left -= size
+    if sizes and not chosen:
+        raise ValueError(f"no sampled {text} fits into {max_chars} characters")
+    is_chosen = F.array_contains(F.lit(np.array(chosen, float)), drawn)
+    return candidates.where(is_chosen).orderBy(drawn).take(max_rows)
 
 
 def descend(

@@ -6,10 +6,11 @@ from dataclasses import dataclass
 from functools import lru_cache
 from html.parser import HTMLParser
 
-# Elements of the HTML standard: those that don't break a block, that have no end tag, and that show no text.
-_INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q rp rt ruby s samp "
-    "source small span strike strong sub sup time tt u var wbr".split()
+# Elements of the HTML standard: those that break a block, that have no end tag, and that show no text.
+_BLOCKS = frozenset(
+    "address article aside blockquote body button caption center dd details dialog dir div dl dt fieldset figcaption "
+    "figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html label legend li main menu nav ol optgroup option "
+    "p pre search section select summary table tbody td textarea tfoot th thead tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("audio canvas iframe noscript object script style svg template title video".split())
@@ -67,13 +68,16 @@ class Block:
     element: Element
 
 
+# A tag, whether it hides its text, and for an inset the parts and link characters of the text around it.
+_OpenTag = tuple[str, bool, tuple[list[str], int] | None]
+
+
 def leaf_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space collapsed. Any string is a page."""
     parser = _BlockParser()
     # The parser refuses malformed marked sections, which are comments in HTML, and numbers of thousands of digits.
     parser.feed(_LONG_REFERENCE.sub(r"&#\1", html.replace("<![", "<!")))
     parser.close()
-    parser.end_block()
     return parser.blocks
 
 
@@ -93,34 +97,55 @@ class _BlockParser(HTMLParser):
         self.blocks: list[Block] = []
         self._element = Element("page")
         self._element.container = self._element
-        self._open: list[tuple[str, bool]] = []
+        self._open: list[_OpenTag] = []
         self._n_open: Counter[str] = Counter()
         self._n_hiding = 0
         self._parts: list[str] = []
         self._link_chars = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        """Any tag outside _BLOCKS is inline, unless it is an advert, or a custom element that names boilerplate.
+
+        Such an inset becomes a block of its own, and the text around it stays in one piece.
+        """
         attributes = dict(attrs)
         hides = tag in _UNSEEN or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")) if attrs else ""
+        is_custom, around = "-" in tag, None
         if tag == "br":
             self.handle_data(" ")
-        elif tag not in _INLINE and tag not in _UNSEEN:
-            self._begin_element(tag, " ".join(attributes.get(name) or "" for name in ("class", "id", "role")))
+        elif tag in _BLOCKS:
+            for ended in ("p", *_ENDS.get(tag, ())):
+                if self._element.tag == ended:
+                    self.handle_endtag(ended)
+            self._begin_element(tag, names)
+        elif (names or is_custom) and tag not in _VOID:
+            region = _described(tag, f"{tag} {names}")[1]
+            if region == "advert" or (is_custom and region not in (None, "main")):
+                around, self._parts, self._link_chars = (self._parts, self._link_chars), [], 0
+                self._begin_element(tag, f"{tag} {names}")
         if tag not in _VOID:
-            self._open.append((tag, hides))
+            self._open.append((tag, hides, around))
             self._n_open[tag] += 1
             self._n_hiding += hides
 
     def handle_endtag(self, tag: str) -> None:
         closed = None if self._n_open[tag] else tag
         while closed != tag:
-            closed, hides = self._open.pop()
-            if closed not in _INLINE and closed not in _UNSEEN:
+            closed, hides, around = self._open.pop()
+            if closed in _BLOCKS or around:
                 self.end_block()
                 self._element = self._element.parent
+                self._parts, self._link_chars = around or ([], 0)
             self._n_open[closed] -= 1
             self._n_hiding -= hides
 
+    def close(self) -> None:
+        super().close()
+        while self._open:
+            self.handle_endtag(self._open[-1][0])
+        self.end_block()
+
     def handle_data(self, data: str) -> None:
         if not self._n_hiding:
             self._parts.append(data)
@@ -133,9 +158,6 @@ class _BlockParser(HTMLParser):
             self._parts, self._link_chars = [], 0
 
     def _begin_element(self, tag: str, names: str) -> None:
-        for ended in ("p", *_ENDS.get(tag, ())):
-            if self._element.tag == ended:
-                self.handle_endtag(ended)
         self.end_block()
         if tag not in _VOID:
             parent, (words, region, marks) = self._element, _described(tag, names)

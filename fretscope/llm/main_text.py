@@ -29,6 +29,9 @@ _RELATIONS = _SIBLING, _NEAR, _FAR = range(3)
 _STOCK_PHRASES = re.compile("©|cookie|rights reserved|subscribe|sign up|log in|privacy|advertisement|sponsored|comment")
 _NOTICE_CHARS = 200
 
+_FORM_MARKS = frozenset({"in:form", "within:form"})
+_WRAPPED_SHARE = 0.8
+
 
 @dataclass(frozen=True)
 class BlockField:
@@ -64,13 +67,13 @@ def extract_main_text(pages: DataFrame, field: BlockField) -> DataFrame:
 
 
 def fit_block_field(
-    labelled: DataFrame, max_pages: int = 800, max_chars: int = 100_000, steps: int = 60, penalty: float = 1.0
+    labelled: DataFrame, max_pages: int = 800, max_chars: int = 20_000_000, steps: int = 60, penalty: float = 1.0
 ) -> BlockField:
-    """Learn from rows (html, text), where text is the main text: from at most `max_pages` of `max_chars` at most.
+    """Learn from rows (html, text), where text is the main text: from at most `max_pages` of `max_chars` in all.
 
     `page_examples` makes such rows for a crawl without labels.
     """
-    sample = bounded_sample(labelled.select("html", "text").where(F.length("html") <= max_chars), max_pages)
+    sample = bounded_sample(labelled.select("html", "text").dropna(subset="html"), "html", max_pages, max_chars)
     pages = [leaf_blocks(row.html) for row in sample]
     labels = np.array([label for blocks, row in zip(pages, sample) for label in _labels(blocks, row.text or "")], int)
     relations = np.array([relation for blocks in pages for relation in _relations(blocks)], int)
@@ -141,17 +144,22 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
     page_marks = frozenset().union(*{block.element.marks for block in blocks})
     frame = next((mark for mark in ("in:article", "in:main", "within:main") if mark in page_marks), None)
 
+    # A form around nearly all of a page says nothing about any part of it.
+    in_forms = sum(len(block.text) for block in blocks if "in:form" in block.element.marks)
+    idle = _FORM_MARKS if in_forms > _WRAPPED_SHARE * sum(len(block.text) for block in blocks) else frozenset()
+
     features = []
     for at, (block, holder) in enumerate(zip(blocks, holders)):
         element, text = block.element, block.text
         place = "untitled" if title is None else (at >= title, _relation(holder, holders[title]))
         share, framed = 4 * prose[holder] // most, frame and frame in element.marks
+        region = "none" if idle and element.region == "form" else element.region
         features.append(
             [
                 "bias",
                 f"tag:{element.tag}",
-                f"region:{element.region}",
-                f"region:{element.region}:{framed}:{element.tag == 'h1'}",
+                f"region:{region}",
+                f"region:{region}:{framed}:{element.tag == 'h1'}",
                 f"frame:{frame}:{framed}",
                 f"place:{place}",
                 f"share:{share}",
@@ -161,7 +169,7 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
                 f"links:{-(-3 * block.link_chars // len(text))}",
                 f"sentence:{text[-1] in '.!?'}",
                 f"stock:{len(text) < _NOTICE_CHARS and bool(_STOCK_PHRASES.search(text.lower()))}",
-                *sorted(element.marks),
+                *sorted(element.marks - idle),
                 *element.words,
             ]
         )

@@ -20,6 +20,9 @@ from fretscope.sources.tables import small_table
 # The element that the HTML standard has for a region.
 _SEMANTIC_TAGS = {"main": "article", "menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside"}
 
+# What may enclose a whole page.
+_WRAPPERS = ("{}", "<div>{}</div>", '<div class="page with-sidebar">{}</div>', '<form id="page">{}</form>')
+
 # Customary wordings of notices.
 _NOTICES = (
     "We use cookies to improve your experience.",
@@ -36,11 +39,11 @@ _FILLER = (
 
 
 def labelled_pages(
-    pages: DataFrame, max_sampled: int = 200, n_composed: int = 600, max_chars: int = 20_000
+    pages: DataFrame, max_sampled: int = 200, n_composed: int = 600, max_chars: int = 8_000_000
 ) -> DataFrame:
-    """Rows (html, text): the self-labelling ones of `max_sampled` pages of at most `max_chars`, and composed ones."""
-    small = pages.select(F.col("html").cast("string")).where(F.length("html") <= max_chars)
-    sample = bounded_sample(small.where(F.col("html").contains("<article")), max_sampled)
+    """Rows (html, text): up to `max_sampled` self-labelling pages of `max_chars` in all, and composed ones."""
+    marked = pages.select(F.col("html").cast("string")).where(F.col("html").contains("<article"))
+    sample = bounded_sample(marked, "html", max_sampled, max_chars)
     articles = [(row.html, [block.text for block in leaf_blocks(row.html) if _is_marked_main(block)]) for row in sample]
     paragraphs = [text for _, texts in articles for text in texts] or [_FILLER]
     random = Random(0)
@@ -75,7 +78,7 @@ class _Composer:
         if self._maybe(0.15):
             columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</tr></table>"]
         body = before + "".join(columns) + self._some({self._form: 0.2, self._footer: 0.9, self._notice: 0.2})
-        wrapper = self._random.choice(["{}", "<div>{}</div>", '<div class="page with-sidebar">{}</div>'])
+        wrapper = self._random.choice(_WRAPPERS)
         return f"<html><body>{wrapper.format(body)}</body></html>", self._main
 
     def _article(self) -> str:
@@ -159,8 +162,11 @@ class _Composer:
         return f"<{self._paragraph_tag}>{self._prose()}</{self._paragraph_tag}>"
 
     def _kept(self, tag: str, text: str) -> str:
-        """An element of the main text, now and then with a link in it."""
+        """An element of the main text, now and then with a link or an advert in it."""
         self._main.append(unescape(text))
+        if self._maybe(0.05):
+            name = self._random.choice(REGIONS["advert"].split())
+            return f'<{tag}>{text}<span class="{name}">{self._words(12)}</span></{tag}>'
         first, space, rest = text.partition(" ")
         return f"<{tag}><a>{first}</a> {rest}</{tag}>" if space and self._maybe(0.15) else f"<{tag}>{text}</{tag}>"
 

@@ -52,12 +52,12 @@ def find_personal_data(docs: DataFrame, tagger: SkipChainField) -> DataFrame:
     return found.withColumns({"redacted": F.coalesce("spans.redacted", "text"), "spans": F.col("spans.spans")})
 
 
-def fit_tagger(labelled: DataFrame, max_documents: int = 1000, max_chars: int = 10_000) -> SkipChainField:
-    """Learn from rows (text, spans of kind, start, end): from at most `max_documents` of at most `max_chars` each.
+def fit_tagger(labelled: DataFrame, max_documents: int = 1000, max_chars: int = 2_000_000) -> SkipChainField:
+    """Learn from rows (text, spans of kind, start, end): from at most `max_documents` of `max_chars` in all.
 
     Null spans mean none. `personal_examples.planted_examples` makes such rows for a corpus without labels.
     """
-    sample = bounded_sample(labelled.select("text", "spans").where(F.length("text") <= max_chars), max_documents)
+    sample = bounded_sample(labelled.select("text", "spans").dropna(subset="text"), "text", max_documents, max_chars)
     tokens, _, nodes, graph = _analysed([row.text for row in sample])
     spans = [[Span(span.kind, span.start, span.end) for span in row.spans or []] for row in sample]
     labels = tokens.covered_by(spans, {kind: label for label, kind in enumerate(LABELS)})

@@ -74,6 +74,34 @@ def test_layouts_that_the_crawl_does_not_have(field, page):
     assert field.main_text(page) == f"Tops & braces\n\n{FIRST}\n\nInside\n\n{SECOND}\n\nTry it."
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<article>{STORY}</article>".replace("spruce,", 'spruce,<span class="ad"> Buy strings today.</span>'),
+        f"<article>{STORY}</article>".replace("<h2>", '<ins class="advert">Buy strings today.</ins><h2>'),
+        f"<article>{STORY}</article>".replace("spruce", "<x-term>spruce</x-term>").replace("it ", "<math>it</math> "),
+        f"<div>{STORY}</div><site-footer><p>{COMMENT}</p></site-footer>",
+        f"<form><div>{STORY}</div></form>",
+        f'<form method="post"><div>{MENU}</div><div>{STORY}</div><label>Search</label><button>Go</button></form>',
+    ],
+    ids=["advert in a sentence", "advert between blocks", "inline tags", "custom footer", "form", "form with controls"],
+)
+def test_inline_adverts_unknown_tags_and_page_wide_forms(field, page):
+    assert field.main_text(page) == f"Tops & braces\n\n{FIRST}\n\nInside\n\n{SECOND}\n\nTry it."
+
+
+def test_a_tie_goes_to_boilerplate():
+    assert viterbi([0.0, 1.0, 0.0, 0.0], np.zeros((4, 2, 2)).tolist()) == [False, True, False, False]
+
+
+def test_a_crawl_of_long_pages_trains_on_its_own_pages_within_the_budget(spark):
+    pages = frame(spark, [(n, f"<article><h1>{n}</h1>{f'<p>{FIRST}' * 300}") for n in range(20)], PAGES)
+    sampled = labelled_pages(pages, n_composed=0, max_chars=200_000).collect()
+    assert len(sampled) == 6 and all(row.text.count(FIRST) == 300 for row in sampled)
+    with pytest.raises(ValueError, match="fits into"):
+        labelled_pages(pages, max_chars=1000)
+
+
 def test_the_stored_pages_give_their_articles(spark, data_root):
     data_dir = f"{data_root}/sf0.1"
     rows = {row.page_id: row for row in queries.page_main_texts(spark, data_dir).collect()}
