@@ -1,33 +1,38 @@
 """The graph on which personal data is labelled: tokens, their features, and the chain and skip edges between them.
 
-A lower-case word is never personal data unless a cue comes right before it. Its label is fixed, so it is a feature
-of its neighbours instead of a node, which leaves about one token in eight.
+A function word is never personal data, and nor is a lower-case word unless a cue comes right before it. Their label is
+fixed, so they are features of their neighbours instead of nodes, which leaves about one token in eight.
 """
 
+import re
 from collections.abc import Sequence
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 
 from fretscope.llm.arrays import combined, look_up, mix, offsets_of, owners, ranges, run_offsets, true_runs
-from fretscope.llm.characters import DIGIT, LETTER, UPPER, code_points, kind_table, lower_case_table
+from fretscope.llm.characters import DIGIT, LETTER, LOWER, UPPER, code_points, kind_table, lower_case_table
 from fretscope.llm.personal_patterns import Span, is_card
+from fretscope.llm.personal_words import CONJUNCTIONS, COPULAS, CUES, FUNCTION_WORDS
 from fretscope.llm.skip_chain import NO_FEATURE, Graph
 
-# Words that come with a value of each kind, and common given names, in English, German, French and Spanish.
-CUES = {
-    "name": "mr mrs ms miss dr prof dear name regards sincerely herr frau monsieur madame mme señor señora sr sra",
-    "secret": "token password passwd passwort contraseña secret apikey key bearer",
-    "phone": "phone tel telephone telefon téléphone teléfono mobile fax call",
-    "address": "street avenue road lane drive boulevard",
-    "given_name": "alice anna carlos carmen claire david elena emma hans james jane jean john josé julia klaus laura "
-    "linda lucía maria marie mary michael paul peter pierre robert sarah sophie thomas",
-}
-_ADDRESS, _GIVEN_NAME = (1 + list(CUES).index(kind) for kind in ("address", "given_name"))
+_TITLE, _GREETING, _NAMING, _CONTACT, _SPEECH, _SECRET, _PHONE, _ADDRESS, _INSTITUTION, _GIVEN_NAME = range(1, 11)
+
+# How a node is tied to the one before it: not at all, across one character on the same line, or across more.
+APART, _CLOSE, _LOOSE = range(3)
+
+# What comes before a token.
+_BLANK, _FULL_STOP, _OTHER_GAP = range(3)
 
 _CUE_REACH = 3
 _LENGTH_CLASSES = [2, 3, 4, 5, 6, 8, 12, 20, 32]
 
+# What is given as the value of a word like 'password' is one token, with the punctuation in it as a kind of its own.
+_VALUE = re.compile(r"""([^\s"']{0,511}[^\s"'.,;:)\]}])""")
+_ASSIGNED = re.compile(r"""(?:["']? *[:=] *| is:? +| +)["']?""" + _VALUE.pattern)
+_SYMBOL = 32
+
 
 class Tokens:
     """The runs of letters and digits of a batch of texts. Positions count from the start of the batch."""
@@ -35,10 +40,31 @@ class Tokens:
     def __init__(self, texts: Sequence[str]):
         self.codes, self.offsets = code_points(texts)
         kinds = kind_table().take(self.codes) & (LETTER | DIGIT)
+        self._split(kinds)
+
+        def join(number: int, value: re.Match) -> None:
+            within = kinds[self.offsets[number] :][value.start(1) : value.end(1)]
+            within[within == 0] = _SYMBOL
+
+        values: dict[int, set[str]] = {}
+        for token in np.flatnonzero(self.cues == _SECRET):
+            number = self.texts[token]
+            value = _ASSIGNED.match(texts[number], self.ends[token] - self.offsets[number])
+            if value and not value[1].isalnum():
+                join(number, value)
+                values.setdefault(number, set()).add(value[1])
+        for number, known in values.items():
+            for repetition in filter(lambda value: value[1] in known, _VALUE.finditer(texts[number])):
+                join(number, repetition)
+        if values:
+            self._split(kinds)
+
+    def _split(self, kinds: np.ndarray) -> None:
         self.starts, self.ends = true_runs(kinds > 0)
         self.texts = owners(np.searchsorted(self.starts, self.offsets))
         self.first_kinds, self.all_kinds = kinds[self.starts], np.bitwise_or.reduceat(kinds, self.starts)
         self.words = _hashes(lower_case_table().take(self.codes), self.starts, self.ends)
+        self.cues = _list_numbers(self.words, *CUES.values())
 
     def covered_by(self, spans: Sequence[Sequence[Span]], values: dict[str, int]) -> np.ndarray:
         """For each token, the value for the kind of the span of its text that it overlaps, or 0."""
@@ -59,48 +85,110 @@ class Tokens:
         return np.maximum(self.beside(self.ends, tokens, -1), self.offsets[self.texts[tokens]]), self.starts[tokens]
 
 
-def mention_graph(tokens: Tokens, is_settled: np.ndarray) -> tuple[np.ndarray, Graph]:
-    """Which tokens are nodes, and their graph. Settled tokens are those that a pattern has found."""
-    cue_words, cue_kinds = _cues()
-    positions, is_cue = look_up(cue_words, tokens.words)
-    cues = cue_kinds[positions] * is_cue
-    is_open = (tokens.all_kinds & (UPPER | DIGIT)) > 0
-    is_open[1:] |= is_cue[:-1] & (tokens.texts[1:] == tokens.texts[:-1])
-    nodes = np.flatnonzero(is_open & ~is_settled)
+class Mentions(NamedTuple):
+    """The tokens that may be personal data, with a column of `evidence` each. Positions count within their `text`."""
+
+    text: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    word: np.ndarray
+    is_cued: np.ndarray
+    is_common: np.ndarray
+    tie: np.ndarray
+    evidence: np.ndarray
+
+    @classmethod
+    def of(cls, tokens: Tokens, is_settled: np.ndarray) -> "Mentions":
+        """Their evidence is their features. Settled tokens are those that a pattern has found."""
+        cues, is_open = _with_copulas(tokens), (tokens.all_kinds & (UPPER | DIGIT | _SYMBOL)) > 0
+        is_open[1:] |= (cues[:-1] == _SECRET) & (tokens.texts[1:] == tokens.texts[:-1])
+        is_open[is_open] = _list_numbers(tokens.words[is_open], FUNCTION_WORDS) == 0
+        nodes = np.flatnonzero(is_open & (~is_settled | (tokens.all_kinds >= _SYMBOL)))
+
+        cues[_conjunctions(tokens, nodes, cues, is_open)] = _CONTACT
+        (lead, distance), (trail, trail_distance) = (_nearest_cue(tokens, nodes, cues, is_open, way) for way in (-1, 1))
+        after_cue = np.where(lead > 0, _gap_classes(tokens, nodes - distance), 0)
+        is_trailed = np.isin(trail, (_SPEECH, _ADDRESS, _INSTITUTION))
+        setting = combined(cues[nodes], lead, distance, after_cue, trail * is_trailed, trail_distance * is_trailed)
+        is_led = ~np.isin(lead, (0, _ADDRESS, _INSTITUTION)) & ((after_cue != _FULL_STOP) | (lead == _TITLE))
+        is_cued = np.where(cues[nodes] > 0, cues[nodes] == _GIVEN_NAME, is_led | (trail == _SPEECH))
+        is_common = _also_in_lower_case(tokens, nodes)
+        hints = [(cues[nodes],), (lead, distance, after_cue), (trail, trail_distance), (is_common,)]
+
+        texts, evidence = tokens.texts[nodes], _features(tokens, nodes, setting, hints)
+        places = tokens.starts[nodes] - tokens.offsets[texts], tokens.ends[nodes] - tokens.offsets[texts]
+        return cls(texts, *places, tokens.words[nodes], is_cued, is_common, _ties(tokens, nodes), evidence)
+
+    def take(self, selection: np.ndarray) -> "Mentions":
+        return Mentions(*(column[..., selection] for column in self))
+
+    def graph(self) -> Graph:
+        """A bare repetition of a cued word gets its label over its edges, unless that is also an ordinary word."""
+        skips = _skip_edges(combined(self.text, self.word), self.is_cued & ~self.is_common)
+        _, repetitions = skips[0]
+        self.evidence[:, repetitions[~self.is_cued[repetitions]]] = NO_FEATURE
+        chains = [(later - 1, later) for later in (np.flatnonzero(self.tie == tie) for tie in (_CLOSE, _LOOSE))]
+        return Graph(self.evidence, chains, skips)
+
+
+def _nearest_cue(
+    tokens: Tokens, nodes: np.ndarray, cues: np.ndarray, is_open: np.ndarray, step: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The kind of the nearest cue in a direction, and the tokens between; 0 if a plain word comes first."""
+    (kinds, distances), is_reached = np.zeros((2, len(nodes)), np.int64), np.ones(len(nodes), bool)
+    for between in range(_CUE_REACH):
+        cue = tokens.beside(cues, nodes, step * (between + 1)) * is_reached
+        kinds, distances = kinds + cue, distances + between * (cue > 0)
+        is_reached &= (cue == 0) & tokens.beside(is_open, nodes, step * (between + 1))
+    return kinds, distances
 
-    lead, trail = (_nearest_cue(tokens, nodes, cues, is_open, step) for step in (-1, 1))
-    setting = combined(cues[nodes], lead, trail * (trail // _CUE_REACH == _ADDRESS))
-    is_cued = np.where(cues[nodes] > 0, cues[nodes] == _GIVEN_NAME, lead > 0)
-    skips = _skip_edges(combined(tokens.texts[nodes], tokens.words[nodes]), is_cued)
 
-    # A bare repetition of a cued word says nothing by itself. Its label comes over its edges.
-    features, (_, repetitions) = _features(tokens, nodes, setting), skips[0]
-    features[:, repetitions[~is_cued[repetitions]]] = NO_FEATURE
-    return nodes, Graph(features, _chain_edges(tokens, nodes), skips)
+def _with_copulas(tokens: Tokens) -> np.ndarray:
+    """The tokens' cues, with the last word of 'name is' or 'password is' as a cue like the first."""
+    subjects, cues = np.flatnonzero((tokens.cues == _NAMING) | (tokens.cues == _SECRET)), tokens.cues.copy()
+    subjects = subjects[_list_numbers(tokens.beside(tokens.words, subjects, 1), COPULAS) > 0]
+    cues[subjects + 1] = cues[subjects]
+    return cues
 
 
-def _nearest_cue(tokens: Tokens, nodes: np.ndarray, cues: np.ndarray, is_open: np.ndarray, step: int) -> np.ndarray:
-    """The kind and distance, as one number, of the nearest cue in a direction; 0 if a plain word comes first."""
-    found, is_reached = np.zeros(len(nodes), np.int64), np.ones(len(nodes), bool)
-    for between in range(_CUE_REACH):
-        cue = tokens.beside(cues, nodes, step * (between + 1))
-        found = np.where(is_reached & (cue > 0), _CUE_REACH * cue + between, found)
-        is_reached &= (cue == 0) & tokens.beside(is_open, nodes, step * (between + 1))
-    return found
+def _conjunctions(tokens: Tokens, nodes: np.ndarray, cues: np.ndarray, is_open: np.ndarray) -> np.ndarray:
+    """Each 'and' or 'or' between a cued name and a node."""
+    joints = nodes[_list_numbers(tokens.beside(tokens.words, nodes, -1), CONJUNCTIONS) > 0] - 1
+    lead, distance = _nearest_cue(tokens, joints, cues, is_open, -1)
+    return joints[np.isin(lead, (_TITLE, _GREETING, _NAMING, _CONTACT, _GIVEN_NAME)) & (distance > 0)]
 
 
-def _features(tokens: Tokens, nodes: np.ndarray, setting: np.ndarray) -> np.ndarray:
-    """Words and shapes around each node. Shapes are learned per `setting`, which says what cues there are."""
+def _gap_classes(tokens: Tokens, at: np.ndarray) -> np.ndarray:
+    starts, ends = tokens.gaps_before(at)
+    first = tokens.codes[starts]
+    is_blank = (ends - starts == 1) & (first == ord(" "))
+    return np.select([is_blank, np.isin(first, list(b".!?"))], [_BLANK, _FULL_STOP], _OTHER_GAP)
+
+
+def _also_in_lower_case(tokens: Tokens, nodes: np.ndarray) -> np.ndarray:
+    """Whether a capitalised node's word also stands in lower case in its text, after a blank and before another."""
+    keys, around = tokens.words + tokens.texts.view(np.uint64), tokens.codes[[tokens.starts - 1, tokens.ends]]
+    is_plain = (tokens.all_kinds == LOWER) & (around == ord(" ")).all(axis=0)
+    return (tokens.first_kinds[nodes] == UPPER) & look_up(np.sort(keys[is_plain]), keys[nodes])[1]
+
+
+def _features(tokens: Tokens, nodes: np.ndarray, setting: np.ndarray, hints: list[tuple]) -> np.ndarray:
+    """Words and shapes around each node. Shapes are learned per `setting`, which joins the single `hints`."""
     lengths = np.minimum(tokens.ends - tokens.starts, _LENGTH_CLASSES[-1])
-    forms = tokens.first_kinds * 16 + tokens.all_kinds
-    shapes = forms + 256 * np.digitize(np.arange(_LENGTH_CLASSES[-1] + 1), _LENGTH_CLASSES)[lengths]
+    forms = tokens.first_kinds.astype(np.int64) * 64 + tokens.all_kinds
+    shapes = forms + 4096 * np.digitize(np.arange(_LENGTH_CLASSES[-1] + 1), _LENGTH_CLASSES)[lengths]
     word = {step: tokens.beside(tokens.words, nodes, step) for step in range(-2, 3)}
     shape = {step: tokens.beside(shapes, nodes, step) for step in range(-2, 3)}
-    form = {step: shape[step] & 255 for step in shape}
+    form = {step: shape[step] & 4095 for step in shape}
     gap, mark_after = _hashes(tokens.codes, *tokens.gaps_before(nodes)), tokens.codes[tokens.ends[nodes]]
+    follows = _gap_classes(tokens, nodes)
+    is_pair = (mark_after == ord(" ")) & (form[1] >> 6 == UPPER)
     templates = [
+        (),
+        *[(*hint, form[0] * (hint[0] > 0), follows * (hint[0] > 0)) for hint in hints],
         (setting,),
-        (setting, form[0]),
+        (setting, form[0], is_pair),
+        (setting, form[0] & DIGIT, shape[0] >> 12),
         (setting, shape[0], _are_cards(tokens, nodes)),
         (setting, form[-1], form[0], gap),
         (setting, shape[0], gap, mark_after),
@@ -110,18 +198,17 @@ def _features(tokens: Tokens, nodes: np.ndarray, setting: np.ndarray) -> np.ndar
         (word[-1], form[0]),
         (word[-1], gap),
         (word[-2], word[-1], form[0]),
+        (word[-2], word[-1], form[0] & DIGIT),
         (word[1], form[-1], form[0], form[1]),
         (word[2], form[0], form[1]),
     ]
     return np.array([combined(np.full(len(nodes), number + 1), *parts) for number, parts in enumerate(templates)])
 
 
-def _chain_edges(tokens: Tokens, nodes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Neighbouring nodes: those with a single character between them on one line, and the others."""
-    later = 1 + np.flatnonzero((np.diff(nodes) == 1) & (np.diff(tokens.texts[nodes]) == 0))
-    starts, ends = tokens.gaps_before(nodes[later])
-    is_close = (ends - starts == 1) & (tokens.codes[starts] != ord("\n"))
-    return [(some - 1, some) for some in (later[is_close], later[~is_close])]
+def _ties(tokens: Tokens, nodes: np.ndarray) -> np.ndarray:
+    starts, ends = tokens.gaps_before(nodes)
+    is_next = (np.diff(nodes, prepend=-2) == 1) & (np.diff(tokens.texts[nodes], prepend=-1) == 0)
+    return np.int8(is_next * np.where((ends - starts == 1) & (tokens.codes[starts] != ord("\n")), _CLOSE, _LOOSE))
 
 
 def _skip_edges(keys: np.ndarray, is_cued: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -151,9 +238,16 @@ def _are_cards(tokens: Tokens, nodes: np.ndarray) -> np.ndarray:
     return are_cards
 
 
+def _list_numbers(words: np.ndarray, *lists: str) -> np.ndarray:
+    """For each word hash, which of the lists of words has it, counted from 1; 0 if none does."""
+    known, numbers = _word_lists(lists)
+    positions, is_known = look_up(known, words)
+    return numbers[positions] * is_known
+
+
 @cache
-def _cues() -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of the cue words, and the number of each one's kind, from 1."""
-    tokens = Tokens(list(CUES.values()))
-    order = np.argsort(tokens.words)
-    return tokens.words[order], tokens.texts[order] + 1
+def _word_lists(lists: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
+    codes, offsets = code_points([word for words in lists for word in words.split()])
+    hashes = _hashes(codes, offsets[:-1], offsets[1:] - 1)
+    order = np.argsort(hashes)
+    return hashes[order], 1 + owners(offsets_of([len(words.split()) for words in lists]))[order]

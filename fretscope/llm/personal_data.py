@@ -1,6 +1,7 @@
 """Finding and redacting personal data: patterns for what has a fixed form, and a skip-chain CRF for the rest."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +11,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from fretscope.llm.arrays import portions, run_offsets
 from fretscope.llm.fitting import bounded_sample
-from fretscope.llm.mention_graph import Tokens, mention_graph
+from fretscope.llm.mention_graph import APART, Mentions, Tokens
 from fretscope.llm.personal_patterns import PATTERN_KINDS, Span, pattern_spans
-from fretscope.llm.skip_chain import Graph, SkipChainField
+from fretscope.llm.skip_chain import SkipChainField
 from fretscope.llm.worker_memory import enter_stage
 from fretscope.shipping import ship_package
 
@@ -20,7 +21,9 @@ LABELS = ("other", "name", "address", "secret", "phone", "card")
 
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()})
 _FINDINGS = pa.struct({"spans": pa.list_(_SPAN), "redacted": pa.string()})
-_PORTION_BYTES = 1 << 18
+_PORTION_BYTES = _SLICE_CHARS = 1 << 18
+_CONTEXT_CHARS = 1000
+_BETWEEN_TOKENS = re.compile(r"\W|\Z")
 
 
 def find_personal_data(docs: DataFrame, tagger: SkipChainField) -> DataFrame:
@@ -58,32 +61,52 @@ def fit_tagger(labelled: DataFrame, max_documents: int = 1000, max_chars: int =
     Null spans mean none. `personal_examples.planted_examples` makes such rows for a corpus without labels.
     """
     sample = bounded_sample(labelled.select("text", "spans").dropna(subset="text"), "text", max_documents, max_chars)
-    tokens, _, nodes, graph = _analysed([row.text for row in sample])
+    tokens, mentions = _analysed([row.text for row in sample], [pattern_spans(row.text) for row in sample])
     spans = [[Span(span.kind, span.start, span.end) for span in row.spans or []] for row in sample]
     labels = tokens.covered_by(spans, {kind: label for label, kind in enumerate(LABELS)})
-    return SkipChainField.fit(graph, labels[nodes], len(LABELS))
+    nodes = np.searchsorted(tokens.starts, tokens.offsets[mentions.text] + mentions.start)
+    return SkipChainField.fit(mentions.graph(), labels[nodes], len(LABELS))
 
 
 def tag(texts: Sequence[str], tagger: SkipChainField) -> list[list[tuple[str, int, int, bool]]]:
-    """The spans of each text. Close neighbours with one label form one span."""
-    tokens, by_pattern, nodes, graph = _analysed(texts)
-    spans = [[(*span, True) for span in found] for found in by_pattern]
-    labels = tagger.marginals(graph).argmax(axis=0)
-    nodes, labels = nodes[labels > 0], labels[labels > 0]
-    gap_starts, gap_ends = tokens.gaps_before(nodes)
-    is_apart = gap_ends - gap_starts > np.where(labels == LABELS.index("phone"), len(") "), 1)
-    runs = run_offsets(labels, nodes - np.arange(len(nodes)), tokens.texts[nodes], np.cumsum(is_apart))
-    for first, last, label in zip(nodes[runs[:-1]], nodes[runs[1:] - 1], labels[runs[:-1]]):
-        offset = tokens.offsets[tokens.texts[first]]
-        start, end = int(tokens.starts[first] - offset), int(tokens.ends[last] - offset)
-        spans[tokens.texts[first]].append((LABELS[label], start, end, False))
+    """The spans of each text. A token needs more than even odds for its label, and close neighbours form one span."""
+    by_pattern = [pattern_spans(text) for text in texts]
+    mentions = Mentions(*(np.concatenate(parts, axis=-1) for parts in zip(*_scored(texts, by_pattern, tagger))))
+    labels = (tagger.marginals(mentions.graph()) > 0.5).argmax(axis=0)
+    gaps = mentions.start - np.roll(mentions.end, 1)
+    is_apart = (mentions.tie == APART) | (gaps > np.where(labels == LABELS.index("phone"), len(") "), 1))
+    runs = run_offsets(labels, np.cumsum(is_apart))
+    is_labelled, spans = labels[runs[:-1]] > 0, [[(*span, True) for span in found] for found in by_pattern]
+    for first, last in zip(runs[:-1][is_labelled], runs[1:][is_labelled] - 1):
+        span = LABELS[labels[first]], int(mentions.start[first]), int(mentions.end[last]), False
+        spans[mentions.text[first]].append(span)
     return [sorted(found, key=lambda span: span[1]) for found in spans]
 
 
-def _analysed(texts: Sequence[str]) -> tuple[Tokens, list[list[Span]], np.ndarray, Graph]:
-    tokens, by_pattern = Tokens(texts), [pattern_spans(text) for text in texts]
-    is_settled = tokens.covered_by(by_pattern, dict.fromkeys(PATTERN_KINDS, 1)) > 0
-    return tokens, by_pattern, *mention_graph(tokens, is_settled)
+def _scored(texts: Sequence[str], by_pattern: list[list[Span]], tagger: SkipChainField) -> Iterator[Mentions]:
+    """The mentions with their scores. A long text is read in overlapping slices, but still becomes one graph."""
+
+    def of(texts: Sequence[str], by_pattern: Sequence[list[Span]]) -> Mentions:
+        _, mentions = _analysed(texts, by_pattern)
+        return mentions._replace(evidence=tagger.scores(mentions.evidence))
+
+    short = np.flatnonzero([len(text) <= _SLICE_CHARS for text in texts])
+    together = of([texts[number] for number in short], [by_pattern[number] for number in short])
+    yield together._replace(text=short[together.text])
+    for number in np.setdiff1d(np.arange(len(texts)), short):
+        text, start = texts[number], 0
+        while start < len(text):
+            first, end = max(0, start - _CONTEXT_CHARS), _BETWEEN_TOKENS.search(text, start + _SLICE_CHARS).start()
+            piece = text[first : end + _CONTEXT_CHARS]
+            seen = of([piece], [pattern_spans(piece)])
+            own = seen.take((start <= seen.start + first) & (seen.start + first < end))
+            yield own._replace(text=own.text + number, start=own.start + first, end=own.end + first)
+            start = end
+
+
+def _analysed(texts: Sequence[str], by_pattern: Sequence[list[Span]]) -> tuple[Tokens, Mentions]:
+    tokens = Tokens(texts)
+    return tokens, Mentions.of(tokens, tokens.covered_by(by_pattern, dict.fromkeys(PATTERN_KINDS, 1)) > 0)
 
 
 def _redacted(text: str, spans: list[tuple[str, int, int, bool]]) -> str:

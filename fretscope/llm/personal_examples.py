@@ -3,6 +3,7 @@
 import re
 import string
 from collections.abc import Iterator
+from functools import partial
 from random import Random
 
 from pyspark.sql import DataFrame
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fretscope.llm.fitting import bounded_sample
-from fretscope.llm.mention_graph import CUES
 from fretscope.llm.personal_patterns import Span, is_card
+from fretscope.llm.personal_words import CUES, FUNCTION_WORDS
 from fretscope.sources.tables import small_table
 
 _GIVEN_NAMES = CUES["given_name"].title().split()
@@ -34,11 +35,27 @@ _DISCLOSURES = (
     "Kind regards,\n{name:person}\n",
     "Sincerely, {name:person}.",
     "{name:known_person}",
+    "{name:known_person}, {invented}",
+    "{name:known_person} and {name:person}.",
+    "{name:given_name} {word}",
+    "{greeting} {name:first_name},",
+    "{greeting} {name:person}!",
+    "{farewell},\n{name:first_name}\n",
+    "{farewell}, {name:person}\n",
+    "{naming}: {name:person}\n",
+    "{contact} {name:person}",
+    "{contact} {name:person}. {invented}",
+    "{contact} {name:person} {conjunction} {name:person}",
+    "{name:person} {speech} {word}",
+    "{speech} {name:person},",
     '{secret_cue} = "{secret:secret}"',
     "{secret_cue}={secret:secret}",
     "{secret_cue}: {secret:secret}",
     '"{secret_cue}": "{secret:secret}"',
-    "Authorization: Bearer {secret:hex}",
+    "{secret_cue} = '{secret:secret}'",
+    "{secret_cue}: {secret:secret}\n",
+    "the {secret_cue} is {secret:secret}",
+    "Authorization: Bearer {secret:secret}",
     "{phone_cue} {phone:local_phone}",
     "{phone_cue}: {phone:local_phone}",
     "{phone:phone} {card:card}",
@@ -64,10 +81,26 @@ _LOOK_ALIKES = (
     "the {plain_cue} {word}",
     "a {plain_cue} {word} {invented}",
     "the {plain_cue}. {invented}",
+    "the {any_cue}{stop}{invented} {word}",
+    "{any_cue}{stop}{invented}{stop}{invented}",
+    "{any_cue}{symbols} {invented}{symbols}",
+    "{plain_cue} {figure}",
+    *["{clutter}"] * 4,
+    *["{function_word} {proper_noun}"] * 3,
+    "{contact} {invented} {word}",
+    "{contact} {acronym} {figure}",
+    "{contact} {invented} {institution}",
+    "{contact} {invented} {invented} {institution}",
+    "{invented} {institution} {speech} {word}",
+    "{secret_cue}{assignment}{code}",
+    "{secret_cue}{assignment}{code}, {word}",
+    "the {secret_cue} is {code}",
 )
 
 _TITLES = "Mr. Mr Mrs. Ms. Miss Dr. Dr Prof. Herr Frau Monsieur Madame Mme Señor Señora Sr. Sra.".split()
 _SECRET_CUES = "token password passwd Passwort contraseña secret apikey api_key API_KEY access_token".split()
+_SECRET_CUES += "Password PASSWORD Token SECRET passphrase pwd secret_key".split()
+_ANY_CUES = " ".join(words for kind, words in CUES.items() if kind not in ("title", "given_name")).split()
 _PHONE_CUES = "phone Phone Tel. tel telephone Telefon téléphone teléfono mobile fax call".split()
 _PLAIN_CUES = "name key token secret call phone password mobile road drive".split()
 _STREETS = CUES["address"].title().split()
@@ -76,32 +109,38 @@ _STREETS = CUES["address"].title().split()
 _LOCAL_PHONES = ("###-###-####", "(###) ###-####", "0## ########", "0# ## ## ## ##", "###-####")
 _FIGURES = ("#", "##", "####", "#.#", "#.##.#", "####-##-##", "##:##", "#,###.##", "+# ###", "9##.###.#.##", "######")
 
+_PASSAGE_CHARS = 400
+_SUSPECT = re.compile("[0-9@]")
 _FIELD = re.compile(r"\{(?:(\w+):)?(\w+)\}")
 _SCHEMA = "text string, spans array<struct<kind string, start long, end long>>"
 
 
-def planted_examples(docs: DataFrame, n_examples: int = 1000, max_chars: int = 600) -> DataFrame:
-    """`n_examples` rows (text, spans), made from a sample of as many documents of at most `max_chars` characters.
+def planted_examples(docs: DataFrame, n_examples: int = 1000, max_chars: int = 20_000_000) -> DataFrame:
+    """`n_examples` rows (text, spans), from passages of at most as many documents of `max_chars` in all.
 
-    The documents' own words teach what is ordinary. Names recur without their cue, which trains the skip edges.
+    The documents' own words teach what is ordinary; those with a digit or an @ may not be, and are left out. Names
+    recur without their cue, which trains the skip edges. Only a corpus without any text gets invented passages.
     """
-    short = docs.select(F.col("text").cast("string")).where(F.length("text").between(1, max_chars))
-    passages = [row.text for row in bounded_sample(short.where(~F.col("text").rlike("[0-9@]")), n_examples)]
+    texts = docs.select(F.col("text").cast("string")).where("text != ''")
+    sample = [row.text for row in bounded_sample(texts, "text", n_examples, max_chars)]
     random, rows = Random(0), []
     for number in range(n_examples):
-        passage = passages[number] if number < len(passages) else _invented_passage(random)
-        rows.append(_planted(passage.split(" "), random))
+        text = sample[number % len(sample)] if sample else _invented_passage(random)
+        start = text.rfind(" ", 0, random.randint(0, max(0, len(text) - _PASSAGE_CHARS))) + 1
+        words = [word for word in text[start : start + _PASSAGE_CHARS].split(" ") if not _SUSPECT.search(word)]
+        rows.append(_planted(words or [""], random))
     return small_table(docs.sparkSession, rows, StructType.fromDDL(_SCHEMA))
 
 
 def _planted(words: list[str], random: Random) -> dict:
-    sentences = random.sample(_DISCLOSURES, 2) + random.sample(_LOOK_ALIKES, 2)
+    sentences = random.sample(_DISCLOSURES, 3) + random.sample(_LOOK_ALIKES, 3)
     insertions = [list(_filled(sentence, random)) for sentence in sentences]
     for kind, value in [part for insertion in insertions for part in insertion if part[0] in ("name", "secret")]:
         insertions += [[(kind, random.choice([value, *value.split()]))] for _ in range(random.choice([0, 0, 1, 2, 4]))]
     units = [[(None, word)] for word in words]
     for insertion in insertions:
-        units.insert(random.randint(0, len(units)), [*insertion, (None, f" {random.choice(words)}")])
+        after = random.choice([" ", " ", " ", ", ", ". ", "\n", ") "]) + random.choice(words)
+        units.insert(random.randint(0, len(units)), [*insertion, (None, after)])
 
     text, spans = "", []
     for unit in units:
@@ -138,6 +177,28 @@ def _name(known: list[str], random: Random) -> str:
     return random.choice(known) if random.random() < 0.3 else _word(random).capitalize()
 
 
+def _surname(random: Random) -> str:
+    start = random.choices(["", f"{_word(random).capitalize()}-", "Mc", "O'"], [20, 2, 1, 1])[0]
+    return start + _name(_SURNAMES, random)
+
+
+def _cue(kind: str, random: Random) -> str:
+    return random.choice([str, str.capitalize])(random.choice(CUES[kind].split()))
+
+
+def _code(random: Random) -> str:
+    """What programs and manuals write where a secret would stand."""
+    forms = "{}", "{}.{}", "{}.{}()", "{}_{}", "<{}>", "${}", "{}({})", "{}[0]", "*{}*", "{}/{}", "None", "0", "12"
+    return random.choice(forms).format(_word(random), _word(random))
+
+
+def _clutter(random: Random) -> str:
+    """Identifiers, numbers and capitalised words among punctuation, as in programs and tables."""
+    forms = "{0}#", "{1}", "{1}{1}", "{2}", "{2}#", "#", "##", "###", "####", "#{0}"
+    parts = [random.choice(forms).format(word := _word(random), word.capitalize(), word.upper()) for _ in range(4)]
+    return "".join(_digits(part, random) + random.choice([*" -_./(", ", ", " = ", ": ", "\n  "]) for part in parts)
+
+
 def _digits(form: str, random: Random) -> str:
     return "".join(random.choice(string.digits) if character == "#" else character for character in form)
 
@@ -153,14 +214,31 @@ def _hex(random: Random) -> str:
 
 def _secret(random: Random) -> str:
     mixed = "".join(random.choices(string.ascii_letters + string.digits, k=random.randint(8, 40)))
-    return random.choice([_hex(random), mixed, _word(random) + _digits("##", random)])
+    prefixed = random.choice("-_.").join([_word(random)[:4], *random.sample([_word(random), mixed], 2)])
+    words = [random.choice([str, str.capitalize])(_word(random)), _digits("#" * random.randint(1, 4), random)]
+    spelled = "".join(part + random.choice(["", *"!#$%&*+-/?@_"]) for part in random.sample([*words, _word(random)], 3))
+    return random.choice([_hex(random), mixed, mixed.upper(), "".join(words), prefixed, spelled, spelled])
 
 
 _VALUES = {
     "title": lambda random: random.choice(_TITLES),
-    "person": lambda random: f"{_name(_GIVEN_NAMES, random)} {_name(_SURNAMES, random)}",
-    "known_person": lambda random: f"{random.choice(_GIVEN_NAMES)} {random.choice(_SURNAMES)}",
-    "surname": lambda random: _name(_SURNAMES, random),
+    "person": lambda random: f"{_name(_GIVEN_NAMES, random)} {_surname(random)}",
+    "known_person": lambda random: f"{random.choice(_GIVEN_NAMES)} {_surname(random)}",
+    "given_name": lambda random: random.choice(_GIVEN_NAMES),
+    "first_name": lambda random: _name(_GIVEN_NAMES, random),
+    "greeting": lambda random: random.choice("Dear Hi Hello Hallo Bonjour Hola Thanks".split()),
+    "farewell": lambda random: random.choice("Thanks Regards Sincerely Cheers".split()),
+    "conjunction": lambda random: random.choice(["and", "or"]),
+    "institution": lambda random: random.choice(CUES["institution"].split()).capitalize(),
+    **{kind: partial(_cue, kind) for kind in ("naming", "contact", "speech")},
+    "any_cue": lambda random: random.choice(_ANY_CUES),
+    "stop": lambda random: random.choice([". ", ".  ", ".\n", ".\n\n", "? ", "). ", '". ', "; ", " (", ' "']),
+    "assignment": lambda random: random.choice(["=", " = ", ": ", " "]),
+    "code": _code,
+    "clutter": _clutter,
+    "function_word": lambda random: random.choice(FUNCTION_WORDS.replace(" by ", " ").split()),
+    "proper_noun": lambda random: " ".join(_word(random).capitalize() for _ in range(random.randint(1, 3))),
+    "surname": _surname,
     "address": lambda random: f"{random.randint(1, 2000)} {_word(random).capitalize()} {random.choice(_STREETS)}",
     "secret_cue": lambda random: random.choice(_SECRET_CUES),
     "phone_cue": lambda random: random.choice(_PHONE_CUES),

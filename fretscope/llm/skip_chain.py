@@ -13,18 +13,22 @@ from fretscope.llm.fitting import descend
 # A fixed number of sweeps makes a document's labels independent of the others in its batch.
 _SWEEPS = 6
 
+# A feature must occur this often to get a weight, and is hidden from this share of the training steps.
+_MIN_COUNT = 3
+_DROPOUT = 0.3
+
 NO_FEATURE = 0
 
 
 @dataclass(frozen=True)
 class Graph:
-    """Hashed features, one row per template and one column per node, and the two ends of the edges of each type.
+    """A column per node, of hashed features or of their scores, and the two ends of the edges of each type.
 
     A type of chain edge has a potential for every pair of labels. A type of skip edge has one, for agreement, so
     that being mentioned often is no evidence for any label.
     """
 
-    features: np.ndarray
+    evidence: np.ndarray
     chains: list[tuple[np.ndarray, np.ndarray]]
     skips: list[tuple[np.ndarray, np.ndarray]]
 
@@ -43,13 +47,18 @@ class SkipChainField:
 
     @classmethod
     def fit(cls, graph: Graph, labels: np.ndarray, n_labels: int, steps: int = 60, penalty: float = 0.1):
-        """Maximise the penalised likelihood, with beliefs in place of the exact marginals."""
-        features, counts = np.unique(graph.features, return_counts=True)
-        features = features[(counts > 1) & (features != NO_FEATURE)]
-        columns, truth = _columns(features, graph), np.eye(n_labels)[:, labels]
+        """Maximise the penalised likelihood, with beliefs in place of the exact marginals.
+
+        Each step hides some features at random, so that the general ones still decide where the specific are unknown.
+        """
+        features, counts = np.unique(graph.evidence, return_counts=True)
+        features = features[(counts >= _MIN_COUNT) & (features != NO_FEATURE)]
+        random = np.random.default_rng(0)
+        all_columns, truth = _columns(features, graph.evidence), np.eye(n_labels)[:, labels]
         observed = np.array([truth[:, first] @ truth[:, second].T for first, second in graph.edges])
 
         def gradients(weights: np.ndarray, potentials: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            columns = np.where(random.random(all_columns.shape, np.float32) < _DROPOUT, len(features), all_columns)
             beliefs, messages = propagate(_node_scores(weights, columns), graph, potentials)
             errors = _softmax(beliefs) - truth
             slopes = [np.bincount(columns.ravel(), np.tile(error, len(columns)), len(features) + 1) for error in errors]
@@ -61,10 +70,13 @@ class SkipChainField:
 
         return cls(features, *descend(gradients, [(n_labels, len(features) + 1), observed.shape], steps, penalty))
 
+    def scores(self, features: np.ndarray) -> np.ndarray:
+        """What each node's own features say for each label."""
+        return _node_scores(self.weights, _columns(self.features, features)).astype(np.float32)
+
     def marginals(self, graph: Graph) -> np.ndarray:
-        """The approximate probability of each label at each node."""
-        scores = _node_scores(self.weights, _columns(self.features, graph))
-        return _softmax(propagate(scores, graph, self.potentials)[0])
+        """The approximate probability of each label at each node, where the evidence is `scores`."""
+        return _softmax(propagate(graph.evidence, graph, self.potentials)[0])
 
 
 def propagate(scores: np.ndarray, graph: Graph, potentials: np.ndarray) -> tuple[np.ndarray, list[list[np.ndarray]]]:
@@ -91,9 +103,9 @@ def _expected_pairs(beliefs: np.ndarray, messages: list, graph: Graph, potential
     return expected
 
 
-def _columns(features: np.ndarray, graph: Graph) -> np.ndarray:
-    positions, is_known = look_up(features, graph.features)
-    return np.where(is_known, positions, len(features))
+def _columns(known: np.ndarray, features: np.ndarray) -> np.ndarray:
+    positions, is_known = look_up(known, features)
+    return np.where(is_known, positions, len(known))
 
 
 def _node_scores(weights: np.ndarray, columns: np.ndarray) -> np.ndarray:

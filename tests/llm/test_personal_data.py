@@ -2,23 +2,47 @@
 
 import hashlib
 import re
+from collections import Counter
 from dataclasses import replace
 from itertools import product
+from pydoc_data.topics import topics
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fretscope.llm import queries
+from fretscope.llm import personal_data, queries
 from fretscope.llm.personal_data import find_personal_data, fit_tagger, tag
 from fretscope.llm.personal_examples import planted_examples
 from fretscope.llm.personal_patterns import pattern_spans
 from fretscope.llm.skip_chain import Graph, propagate
-from tests.llm.corpus import frame, stored, with_clashes
+from tests.llm.corpus import frame, peak_megabytes, stored, with_clashes
 
 FRAGMENTS = [*"a@.-+ ()0159é٣", "x@y.z", "1.2.3.4", "256", "4111 1111 1111 1111", "+1 555 010 0199"]
 
+# Written by hand and never trained on. What is personal data stands between ⟦ and ⟧.
+HANDWRITTEN = """
+Hi ⟦Tobias⟧, the parcel left Rotterdam on Tuesday. If it hasn't come by Friday, ask ⟦Noor Haddad⟧ in the warehouse.
+The report was written by ⟦Ingrid Halvorsen⟧ and ⟦Kwame Boateng⟧. ⟦Boateng⟧ also drew the maps of Lake Victoria.
+"We never expected such a harvest," said ⟦Oksana Melnyk⟧, who farms near Poltava. This year ⟦Melnyk⟧ sowed barley.
+Please send the keys to ⟦18 Marlowe Avenue⟧ or call ⟦555-014-2290⟧ after six. The office closes in August.
+Staging is back. Log in as admin with password: ⟦Wint3r!garden_42⟧ and change it at once. The old token has expired.
+export API_KEY=⟦pk_test_9fQ2mXv71LbRt0Zc⟧ and then run the importer. The key is only valid for Europe.
+Professor ⟦Adeyemi⟧ lectures on Roman history at Durham University. Students like ⟦Adeyemi⟧ for the field trips.
+Dear ⟦Henrike Vogt⟧, your order 55120 has shipped. Kind regards, ⟦Samuel Okafor⟧
+The committee met in Geneva on Monday. ⟦Patricia Lindqvist⟧ chaired it, and Mr. ⟦Tanaka⟧ took the minutes.
+To sort by length, pass key=len. The function returns None. If the list is empty, Python raises ValueError.
+Our neighbour ⟦Radek Novotny⟧ moved to ⟦240 Juniper Lane⟧ in May. The house was built by Harbour Homes Ltd.
+The Golden Gate Bridge opened in 1937. Its towers are painted International Orange, which suits San Francisco.
+curl -H "Authorization: Bearer ⟦eyJhbGci.OiJIUzI1NiJ9.k3Jd8sQ2⟧" fetches the list. Use HTTPS for every call.
+Author: ⟦Mirela Dragomir⟧. First published by Northgate Press in London, and reprinted in Toronto.
+⟦Rachel⟧ and I walked to Central Station. There we met ⟦Joaquin Ferreira⟧, who had missed the train to Porto.
+The match went to extra time. ⟦Sunita Patwardhan⟧ scored twice, and the crowd in Mumbai sang until midnight.
+Set client_secret = "⟦c81e728d9d4c2f636f067f89cc14862c⟧" in the file. Keep the secret out of Git.
+Guten Tag, Frau ⟦Brandhuber⟧ ist heute in München. Bitte rufen Sie an, Telefon: ⟦089 55501234⟧.
+"""
+
 
 def plain_spans(text: str) -> list[tuple]:
     def digits(match: str) -> list[int]:
@@ -89,6 +113,40 @@ def test_the_tagger_adds_what_no_pattern_finds(tagger, text, expected):
     assert found_in(text, tagger) == expected
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ('api_key = "sk-live-Zx81kQp0Lm27VbN4"', [("secret", "sk-live-Zx81kQp0Lm27VbN4")]),
+        ("token: ghp_Zx81kQp0Lm27VbN4aaBB11", [("secret", "ghp_Zx81kQp0Lm27VbN4aaBB11")]),
+        ("password: tr0ub4dor&horse!staple", [("secret", "tr0ub4dor&horse!staple")]),
+        ("Contact Priya Raman or Wei Zhang", [("name", "Priya Raman"), ("name", "Wei Zhang")]),
+        ("Dear This, ask Mr. The or Dr. If. This is it. The end. If so.", []),
+    ],
+)
+def test_secrets_are_covered_whole_and_function_words_are_never_names(tagger, text, expected):
+    assert found_in(text, tagger) == expected
+
+
+def test_precision_and_recall_on_handwritten_text(tagger):
+    truth, found = Counter(), Counter()
+    for line in HANDWRITTEN.strip().splitlines():
+        truth.update((line, value) for value in re.findall("⟦(.*?)⟧", line))
+        found.update((line, value) for _, value in found_in(re.sub("[⟦⟧]", "", line), tagger))
+    assert (truth & found).total() >= 0.9 * max(truth.total(), found.total())
+
+
+def test_a_manual_without_people_stays_nearly_untouched(tagger):
+    assert sum(map(len, tag(list(topics.values()), tagger))) <= 12
+
+
+def test_slices_change_no_span_and_bound_the_memory(tagger, monkeypatch):
+    text = re.sub("[⟦⟧]", "", HANDWRITTEN)
+    assert peak_megabytes(tag, [(text + "It is as plain as can be. " * 100) * 2200], tagger) < 150
+    whole = tag(["Dr. Quorvath", text, ""], tagger)
+    monkeypatch.setattr(personal_data, "_SLICE_CHARS", 37)
+    assert tag(["Dr. Quorvath", text, ""], tagger) == whole
+
+
 def test_held_out_precision_and_recall(spark, data_root, tagger):
     docs = queries.corpus_table(spark, f"{data_root}/sf0.1", "documents")
     examples = planted_examples(docs, n_examples=1300).collect()[1000:]
