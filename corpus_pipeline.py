@@ -15,6 +15,7 @@ from fretscope.llm.personal_data import find_personal_data, fit_tagger
 from fretscope.llm.personal_examples import planted_examples
 from fretscope.llm.queries import PACKING_VOCABULARY, corpus_table
 from fretscope.llm.tokenizing import vocabulary_path
+from fretscope.llm.worker_memory import use_small_batches
 from fretscope.operators.joins import broadcast_if_small
 from fretscope.scratch import checkpoint
 
@@ -27,6 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     A null `lang` is filled in with the prediction. A null text has no letter, and doc_id plays no part. It is an error
     if texts have letters, but none of those has a `lang` to learn from.
     """
+    use_small_batches(spark)
     model = fit_language_model(docs)
     if not model.families and not docs.where(F.col("text").rlike(r"\p{L}")).isEmpty():
         raise ValueError("no document has a lang to learn from, so every one would be dropped")
@@ -41,6 +43,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Of rows that share a doc_id one stays, that with the greatest text. Rows without doc_id can't be compared and stay.
     So do null and blank texts, which are like no other.
     """
+    use_small_batches(spark)
     return _without(one_row_per_id(docs), jaccard_join(docs).where("doc_id != component_id"))
 
 
@@ -49,6 +52,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Null counts as one doc_id. Null and blank texts stay, and so does everything if the benchmark is empty.
     """
+    use_small_batches(spark)
     found = find_contamination(docs, corpus_table(spark, sf_dir, "benchmark"))
     return _without(docs, found.documents.where("n_hit > 0"))
 
@@ -58,6 +62,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Every row stays, whatever its doc_id. Those without personal data, null and empty texts among them, are unchanged.
     """
+    use_small_batches(spark)
     found = find_personal_data(_as_rows(docs), fit_tagger(planted_examples(docs)))
     n_chars = F.when(F.size("spans") > 0, F.length("redacted")).otherwise(F.col("row.n_chars"))
     redacted = F.col("row").withField("text", F.col("redacted")).withField("n_chars", n_chars)
@@ -69,6 +74,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is just the end token. Repeated rows and null doc_ids are packed like any other.
     """
+    use_small_batches(spark)
     return pack_documents(docs, vocabulary_path(PACKING_VOCABULARY), by_word=True)
 
 

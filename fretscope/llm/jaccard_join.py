@@ -44,7 +44,7 @@ def jaccard_join(
     shingle_words: int = 5,
     percent: int = 80,
     count_links: bool = False,
-    bucket_bytes: int = 8 << 20,
+    bucket_bytes: int = 4 << 20,
     shard_shingles: int = 250_000,
     shard_classes: int = 512,
 ) -> DataFrame:

@@ -11,10 +11,26 @@ from functools import wraps
 
 import pyarrow as pa
 from pyspark import TaskContext
+from pyspark.sql import SparkSession
+
+# By default a batch of texts may have 64 MB. The JVM holds it outside its heap, and the worker holds it again.
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
 
 _caches: dict[int | None, dict] = {}
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Bound the batches in which texts are read and sent to Python, unless the session's owner has chosen otherwise.
+
+    The options stay set, since a DataFrame is computed only after the function that built it has returned.
+    """
+    for key, value in _SMALL_BATCHES.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+
+
 def enter_stage() -> dict:
     """This worker's cache for the running stage. A stage's first call gives back what earlier ones left behind."""
     task = TaskContext.get()
