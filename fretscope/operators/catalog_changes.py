@@ -1,6 +1,5 @@
 """What inserts and deletes do to the catalog. `plans.catalog` commits the results."""
 
-import uuid
 from collections import Counter
 
 from pyspark.sql import Column, DataFrame
@@ -121,11 +120,11 @@ def with_new_ids(outcomes: DataFrame, order: str, last_id: int) -> tuple[DataFra
     return number_one_kind(outcomes, [order], "id", last_id, F.col("outcome"), "inserted")
 
 
-def as_catalog_rows(records: DataFrame, *carried: str) -> DataFrame:
-    """Numbered records as `schemas.CATALOG_ROWS`. A missing internal_id gets a new UUID, the same in every retry."""
+def as_catalog_rows(records: DataFrame, salt: str, *carried: str) -> DataFrame:
+    """Numbered records as `schemas.CATALOG_ROWS`. A missing internal_id gets the UUID of `salt` and its id."""
     absent = [field for field in schemas.CATALOG_ROWS if field.name not in records.columns]
     complete = records.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
-    internal_id = F.coalesce(F.lower("internal_id"), derived_uuid(F.lit(uuid.uuid4().hex), "id"))
+    internal_id = F.coalesce(F.lower("internal_id"), derived_uuid(F.lit(salt), "id"))
     identified = complete.withColumns({"id_was_given": F.col("internal_id").isNotNull(), "internal_id": internal_id})
     return identified.select(*schemas.CATALOG_ROWS.names, *carried)
 

@@ -1,6 +1,7 @@
 """The stored image catalog. Both unique keys hold after every change, and a failed change leaves no trace in it."""
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -130,7 +131,7 @@ class Catalog:
             lambda: self._quarantine(offered, token),
         )
         outcomes, counts = changes.with_new_ids(decided, "seq", self.last_id(token))
-        self._change(checkpoint(_accepted(offered, outcomes)), counts["inserted"], token=token)
+        self._change(self._accepted(offered, outcomes, token), counts["inserted"], token=token)
         logger.info("batch insert into %s: %s", self.path, dict(counts))
         return InsertReport(self.receipts.append(outcomes, token), **counts)
 
@@ -156,7 +157,8 @@ class Catalog:
             lambda: self.unreadable_files.append_new(unreadable, ["path", "image_hash"], token),
         )
         outcomes, counts = changes.with_new_ids(decided, "path", self.last_id(token))
-        self._change(changes.as_catalog_rows(outcomes.where("id IS NOT NULL")), counts["inserted"], token=token)
+        added = changes.as_catalog_rows(outcomes.where("id IS NOT NULL"), self._salt(token))
+        self._change(added, counts["inserted"], token=token)
         logger.info("files offered to %s: %s", self.path, dict(counts))
         return outcomes
 
@@ -190,7 +192,7 @@ class Catalog:
             lambda: self._quarantine(offered, token),
         )
         outcomes, counts = changes.with_new_ids(decided, "seq", self.last_id(token))
-        inserted, removed = checkpoint(_accepted(offered, outcomes)), checkpoint(changes.deleted(stored, deletes))
+        inserted, removed = self._accepted(offered, outcomes, token), checkpoint(changes.deleted(stored, deletes))
         self._change(inserted.where("held_until IS NULL"), counts["inserted"], removed, token)
         self.receipts.append(outcomes, token)
         return inserted
@@ -207,7 +209,7 @@ class Catalog:
             raise RefusedInsertError(offenders)
         decided = checks.selectExpr("*", "'inserted' outcome", "false held_by_catalog", "bigint(NULL) held_until")
         outcomes, counts = changes.with_new_ids(decided, "seq", self.last_id())
-        self._change(checkpoint(_accepted(offered, outcomes)), counts["inserted"])
+        self._change(self._accepted(offered, outcomes), counts["inserted"])
         return self.receipts.append(outcomes).select("seq", "id")
 
     def _change(self, added: DataFrame, n_ids: int, removed: DataFrame | None = None, token: str = "") -> None:
@@ -224,13 +226,24 @@ class Catalog:
         self._opened = {self.versions.commits()[-1]: version}
 
     def _last_commit(self, before: str) -> Commit | None:
-        if self.initial is not None and not self.versions.exists():
-            n_records, last_id = self.initial.agg(F.count("*"), F.coalesce(F.max("id"), F.lit(0))).first()
-            empty = CatalogVersion.of(self.spark, self.path, self.sizing, [])
-            self._commit(empty.changed(changes.as_catalog_rows(self.initial), n_records), last_id)
+        if not self.versions.exists():
+            self._import()
         return next(reversed(self.versions.commits(before)), None)
 
+    def _import(self) -> None:
+        """Make the first version of the `initial` rows, or of a catalog that lies here as a plain table."""
+        plain = Table(self.spark, f"{self.path}/records", schemas.CATALOG)
+        records = plain.read() if plain.exists() else self.initial
+        if records is not None:
+            n_records, *marks = records.agg(F.count("*"), F.max("id")).first()
+            last_id = max(filter(None, [*marks, *(commit.mark for commit in plain.commits())]), default=0)
+            empty = CatalogVersion.of(self.spark, self.path, self.sizing, [])
+            self._commit(empty.changed(changes.as_catalog_rows(records, self._salt()), n_records), last_id)
+
+    def _accepted(self, offered: DataFrame, outcomes: DataFrame, token: str = "") -> DataFrame:
+        numbers = outcomes.where("id IS NOT NULL").select("seq", "id", "held_until")
+        return checkpoint(changes.as_catalog_rows(offered.join(numbers, "seq"), self._salt(token), "held_until"))
 
-def _accepted(offered: DataFrame, outcomes: DataFrame) -> DataFrame:
-    numbers = outcomes.where("id IS NOT NULL").select("seq", "id", "held_until")
-    return changes.as_catalog_rows(offered.join(numbers, "seq"), "held_until")
+    def _salt(self, token: str = "") -> str:
+        """What a change makes its new UUIDs from, so that they are the same in each table, retry and resumed run."""
+        return f"{self.path} {token or uuid.uuid4()}"

@@ -35,8 +35,8 @@ class WindowAlerts:
     watermark on capture time alone would let one device with a wrong clock close windows early. Events that arrive out
     of `logged_at` order can still raise an alert for a closed window, but never change or withdraw one.
 
-    A window's sums are keyed state, one small row per calendar day. A batch reads no output of earlier ones, and
-    commits only to the tables that it has rows for.
+    A window's sums are keyed state, one small row per calendar day. A batch reads no output of earlier ones, and all
+    but the first commit only to the tables that they have rows for.
     """
 
     def __init__(
@@ -105,9 +105,9 @@ class WindowAlerts:
         is_alert = F.unix_micros("alert.window_end") > self._finished_until()
         with cached(batch) as rows:
             n_alerts, n_late = rows.agg(F.count_if(is_alert), F.count("late")).first()
-            if n_late:
+            if n_late or not self.late_events.exists():
                 self.late_events.append(rows.where("late IS NOT NULL").select("late.*"), token)
-            if n_alerts:
+            if n_alerts or not self.alerts.exists():
                 self.alerts.append(rows.where(is_alert).select("alert.*"), token)
 
     def _finished_until(self) -> int:

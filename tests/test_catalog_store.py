@@ -148,6 +148,13 @@ def test_appends_leave_few_folders_and_the_buckets_grow_with_the_table(spark, tm
     assert rows_of(emptied.matching(rows.union(rows))) == [{"id": 0, "name": "0"}]
 
 
+def test_a_catalog_that_was_stored_as_a_plain_table_keeps_its_records_and_spent_ids(spark, tmp_path):
+    plain = Table(spark, f"{tmp_path}/records", schemas.CATALOG, partition_by=["source", "label"])
+    plain.append(small_table(spark, BEFORE[:4], schemas.CATALOG), mark=9)
+    catalog = Catalog(spark, str(tmp_path))
+    assert catalog.last_id() == 9 and keyed(catalog.read(), "id") == keyed(plain.read(), "id")
+
+
 def expected_answers(met: dict) -> dict:
     return {request_id: (bool(row), *map((row or {}).get, RECORD)) for request_id, row in met.items()}
 
