@@ -4,6 +4,8 @@ Each stage is a function of (spark, docs, sf_dir), where `sf_dir` is the folder
 last return the columns that they were given. All read texts of any length whole, and give no rows for no rows.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,19 +21,22 @@ from fretscope.llm.worker_memory import use_small_batches
 from fretscope.operators.joins import broadcast_if_small
 from fretscope.scratch import checkpoint
 
+logger = logging.getLogger(__name__)
+
 MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that aren't clearly in one of the corpus's labelled languages, and those without a letter.
 
-    A null `lang` is filled in with the prediction. A null text has no letter, and doc_id plays no part. It is an error
-    if texts have letters, but none of those has a `lang` to learn from.
+    A null `lang` is filled in with the prediction. A null text has no letter, and doc_id plays no part. If no text has a
+    `lang` to learn from, none can be judged: all that have a letter stay, and a warning says so.
     """
     use_small_batches(spark)
     model = fit_language_model(docs)
-    if not model.families and not docs.where(F.col("text").rlike(r"\p{L}")).isEmpty():
-        raise ValueError("no document has a lang to learn from, so every one would be dropped")
+    if not model.families:
+        logger.warning("no document has a lang to learn from, so none is dropped for its language")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     identified = identify_languages(_as_rows(docs), model)
     kept = identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
     return kept.select(F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred")).alias("row")).select("row.*")

@@ -1,5 +1,6 @@
 """What the small classifiers share: drawing a bounded training sample, and following a gradient."""
 
+import logging
 from collections.abc import Callable
 
 import numpy as np
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 
 from fretscope.scratch import checkpoint
 
+logger = logging.getLogger(__name__)
+
 _DRAWS = 1 << 52
 
 
@@ -20,7 +23,7 @@ def bounded_sample(rows: DataFrame, text: str, max_rows: int, max_chars: int) ->
     """At most `max_rows` distinct rows of any length, with at most `max_chars` of the column `text` between them.
 
     They are the same ones under any partitioning, and few more than that are shuffled. Rows are taken in the order of
-    their draw, and one that no longer fits is passed over. It is an error if there are rows but none fits.
+    their draw, and one that no longer fits is passed over. If there are rows but none fits, a warning says so.
     """
     share, drawn = 2 * max_rows / max(rows.count(), 1), draw(*rows.columns)
     candidates = checkpoint(rows.where(drawn < share).distinct())
@@ -30,7 +33,7 @@ def bounded_sample(rows: DataFrame, text: str, max_rows: int, max_chars: int) ->
             chosen.append(number)
             left -= size
     if sizes and not chosen:
-        raise ValueError(f"no sampled {text} fits into {max_chars} characters")
+        logger.warning("no sampled %s fits into %d characters, so none is trained on", text, max_chars)
     is_chosen = F.array_contains(F.lit(np.array(chosen, float)), drawn)
     return candidates.where(is_chosen).orderBy(drawn).take(max_rows)
 

@@ -1,8 +1,6 @@
 import re
 from random import Random
 
-import pytest
-
 import corpus_pipeline
 from fretscope.llm import queries
 from fretscope.llm.personal_patterns import pattern_spans
@@ -47,9 +45,10 @@ def test_each_stage_on_null_ids_null_texts_and_a_very_long_text(spark, data_dir)
     assert {piece.doc_id for row in packing for piece in row.pieces} == {None, 1, 2, 3}
 
 
-def test_a_corpus_without_language_labels_is_an_error_and_not_an_empty_result(spark, data_dir):
-    with pytest.raises(ValueError, match="lang to learn from"):
-        corpus_pipeline.keep_known_languages(spark, frame(spark, [(1, "some words", None)], DOCUMENTS), data_dir)
+def test_a_corpus_without_language_labels_is_kept_with_a_warning(spark, data_dir, caplog):
+    docs = frame(spark, [(1, "some words", None), (2, "123", None)], DOCUMENTS)
+    assert [row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, data_dir).collect()] == [1]
+    assert "lang to learn from" in caplog.text
 
 
 def test_empty_tables(spark, tmp_path):

@@ -94,12 +94,11 @@ def test_a_tie_goes_to_boilerplate():
     assert viterbi([0.0, 1.0, 0.0, 0.0], np.zeros((4, 2, 2)).tolist()) == [False, True, False, False]
 
 
-def test_a_crawl_of_long_pages_trains_on_its_own_pages_within_the_budget(spark):
+def test_a_crawl_of_long_pages_trains_on_its_own_pages_within_the_budget(spark, caplog):
     pages = frame(spark, [(n, f"<article><h1>{n}</h1>{f'<p>{FIRST}' * 300}") for n in range(20)], PAGES)
     sampled = labelled_pages(pages, n_composed=0, max_chars=200_000).collect()
     assert len(sampled) == 6 and all(row.text.count(FIRST) == 300 for row in sampled)
-    with pytest.raises(ValueError, match="fits into"):
-        labelled_pages(pages, max_chars=1000)
+    assert labelled_pages(pages, n_composed=0, max_chars=1000).isEmpty() and "none is trained on" in caplog.text
 
 
 def test_the_stored_pages_give_their_articles(spark, data_root):

@@ -2,9 +2,10 @@ import weakref
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 from pyspark import TaskContext
 
-from fretscope.llm.worker_memory import enter_stage, kept_for_stage
+from fretscope.llm.worker_memory import enter_stage, kept_for_stage, use_small_batches
 
 
 def test_a_result_serves_the_tasks_of_its_stage_and_is_freed_by_the_next(monkeypatch):
@@ -19,3 +20,12 @@ def test_a_result_serves_the_tasks_of_its_stage_and_is_freed_by_the_next(monkeyp
     begin_task(stage=2)
     enter_stage()
     assert first() is None
+
+
+def test_batches_are_bounded_unless_the_owner_of_the_session_has_chosen(spark):
+    session, rows = spark.newSession(), "spark.sql.parquet.columnarReaderBatchSize"
+    session.conf.set(rows, "77")
+    use_small_batches(session)
+    texts = session.range(0, 100, 1, 1).selectExpr("repeat('x', 100000)")
+    sizes = texts.mapInArrow(lambda batches: (pa.record_batch({"n": [len(batch)]}) for batch in batches), "n long")
+    assert max(sizes.collect()).n < 25 and session.conf.get(rows) == "77"
