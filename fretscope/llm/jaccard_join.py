@@ -30,7 +30,8 @@ from fretscope.operators.joins import skew_safe_join
 from fretscope.scratch import checkpoint
 from fretscope.shipping import ship_package
 
-_PROBES = pa.schema(dict.fromkeys(["shingle", "rank", "source"], pa.int64()) | {"class_ids": pa.list_(pa.int64())})
+_ASKER = pa.struct(dict.fromkeys(["class_id", "rank", "max_size"], pa.int64()))
+_PROBES = pa.schema({"shingle": pa.int64(), "source": pa.int64(), "askers": pa.list_(_ASKER)})
 _FINDINGS = pa.schema({"class_id": pa.int64(), "n_links": pa.int64(), "neighbours": pa.list_(pa.int64())})
 _FINDINGS_PER_BATCH = 10_000
 
@@ -162,39 +163,45 @@ def _ranked(classes: DataFrame, findings: DataFrame) -> DataFrame:
 def _visits(classes: DataFrame, percent: int) -> DataFrame:
     """(class_id, target): the other shards that may hold a partner of a higher `rank` than the class's own.
 
-    If higher ranks have m of its shingles and a partner needs T, it has one of any m - T + 1 of them. Those that the
-    fewest shards hold serve as probes. Everything is counted per shard, which keeps common shingles light.
+    The m shingles of a class that higher ranks have are put in order, those of the fewest shards first. A partner that
+    has none of the first i shares at most m - i, which bounds its size. So a shingle is a probe only while a link is
+    still possible, and only for shards in which so small a set holds it (Xiao and others, WWW 2008). Everything is
+    counted and joined per shard, which keeps common shingles light.
     """
-    totals = {"n_shards": F.count("*"), "lowest": F.min("low"), "highest": F.max("high")}
+    totals = {"n_shards": F.count("*"), "lowest": F.min("low"), "highest": F.max("high"), "smallest": F.min("size")}
     directory = checkpoint(
-        classes.select("shard", "rank", F.explode("shared").alias("shingle"))
+        classes.select("shard", "rank", "n_shingles", F.explode("shared").alias("shingle"))
         .groupBy("shingle", "shard")
-        .agg(F.min("rank").alias("low"), F.max("rank").alias("high"))
+        .agg(F.min("rank").alias("low"), F.max("rank").alias("high"), F.min("n_shingles").alias("size"))
         .withColumns({name: total.over(Window.partitionBy("shingle")) for name, total in totals.items()})
         .where("n_shards > 1 AND lowest < highest")
     )
+    facts = "shingle", "n_shards", "highest", "smallest"
 
     def choose_probes(key: tuple, residents: pa.Table, known: pa.Table) -> pa.Table:
         known = known.sort_by("shingle")
-        shingles, n_shards, highest = (known[name].to_numpy() for name in ("shingle", "n_shards", "highest"))
-        askers: dict[tuple[int, int], list[int]] = {}
+        shingles, n_shards, highest, smallest = (known[name].to_numpy() for name in facts)
+        askers: dict[int, list[tuple]] = {}
         for resident in _records([residents] if len(known) else []):
             positions, is_known = look_up(shingles, resident.shared)
             positions = positions[is_known & (highest[positions] > resident.rank)]
-            n_probes = max(0, len(positions) - _required_overlap(resident.n_shingles, percent) + 1)
-            for probe in shingles[positions[np.argsort(n_shards[positions], kind="stable")[:n_probes]]].tolist():
-                askers.setdefault((probe, resident.rank), []).append(resident.class_id)
-        probes, ranks = np.array(list(askers), np.int64).reshape(-1, 2).T
-        return pa.table([probes, ranks, [key[0].as_py()] * len(askers), list(askers.values())], schema=_PROBES)
-
-    outranked = directory.where("low < highest").select("shard", "shingle", "n_shards", "highest").groupBy("shard")
+            overlaps = np.arange(len(positions), _required_overlap(resident.n_shingles, percent) - 1, -1)
+            positions = positions[np.argsort(n_shards[positions], kind="stable")[: len(overlaps)]]
+            max_sizes = overlaps * (100 + percent) // percent - resident.n_shingles
+            is_probe = smallest[positions] <= max_sizes
+            for probe, max_size in zip(shingles[positions[is_probe]].tolist(), max_sizes[is_probe].tolist()):
+                askers.setdefault(probe, []).append((resident.class_id, resident.rank, max_size))
+        return pa.table([list(askers), [key[0].as_py()] * len(askers), list(askers.values())], schema=_PROBES)
+
+    outranked = directory.where("low < highest").select("shard", *facts).groupBy("shard")
     shards = classes.drop("digest").groupBy("shard").cogroup(outranked)
+    visitors = F.expr("filter(askers, asker -> asker.rank < high AND size <= asker.max_size).class_id")
     return (
         shards.applyInArrow(choose_probes, from_arrow_schema(_PROBES))
-        .join(directory.selectExpr("shingle", "shard AS target", "high"), "shingle")
-        .where("high > rank AND target != source")
+        .join(directory.selectExpr("shingle", "shard AS target", "high", "size"), "shingle")
+        .where("target != source AND high > array_min(askers.rank) AND size <= array_max(askers.max_size)")
         .groupBy("source", "target")
-        .agg(F.array_distinct(F.flatten(F.collect_set("class_ids"))).alias("class_ids"))
+        .agg(F.array_distinct(F.flatten(F.collect_set(visitors))).alias("class_ids"))
         .select(F.explode("class_ids").alias("class_id"), "target")
     )
 
