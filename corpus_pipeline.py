@@ -17,7 +17,7 @@ from fretscope.llm.personal_data import find_personal_data, fit_tagger
 from fretscope.llm.personal_examples import planted_examples
 from fretscope.llm.queries import PACKING_VOCABULARY, corpus_table
 from fretscope.llm.tokenizing import vocabulary_path
-from fretscope.llm.worker_memory import use_small_batches
+from fretscope.llm.worker_memory import return_freed_memory, use_small_batches
 from fretscope.operators.joins import broadcast_if_small
 from fretscope.scratch import checkpoint
 
@@ -29,11 +29,12 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that aren't clearly in one of the corpus's labelled languages, and those without a letter.
 
-    A null `lang` is filled in with the prediction. A null text has no letter, and doc_id plays no part. If no text has a
-    `lang` to learn from, none can be judged: all that have a letter stay, and a warning says so.
+    A null `lang` is filled in with the prediction. A null text has no letter, and doc_id plays no part. If no text has
+    a `lang` to learn from, none can be judged: all that have a letter stay, and a warning says so.
     """
     use_small_batches(spark)
     model = fit_language_model(docs)
+    return_freed_memory()
     if not model.families:
         logger.warning("no document has a lang to learn from, so none is dropped for its language")
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -68,7 +69,9 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Every row stays, whatever its doc_id. Those without personal data, null and empty texts among them, are unchanged.
     """
     use_small_batches(spark)
-    found = find_personal_data(_as_rows(docs), fit_tagger(planted_examples(docs)))
+    tagger = fit_tagger(planted_examples(docs))
+    return_freed_memory()
+    found = find_personal_data(_as_rows(docs), tagger)
     n_chars = F.when(F.size("spans") > 0, F.length("redacted")).otherwise(F.col("row.n_chars"))
     redacted = F.col("row").withField("text", F.col("redacted")).withField("n_chars", n_chars)
     return found.select(redacted.alias("row")).select("row.*")

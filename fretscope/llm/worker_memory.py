@@ -37,7 +37,7 @@ def enter_stage() -> dict:
     stage = task.stageId() if task else None
     if stage not in _caches:
         _caches.clear()
-        _return_freed_memory()
+        return_freed_memory()
     return _caches.setdefault(stage, {})
 
 
@@ -54,7 +54,8 @@ def kept_for_stage(build: Callable) -> Callable:
     return kept
 
 
-def _return_freed_memory() -> None:
+def return_freed_memory() -> None:
+    """Give back to the system what this process has freed. The driver does so after it has fitted a model."""
     pa.default_memory_pool().release_unused()
     if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
         trim(ctypes.c_size_t(0))
