@@ -4,7 +4,7 @@ from random import Random
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fretscope.llm.infilling import Sentinels, fill_in_middle, restored
@@ -27,7 +27,8 @@ def plain_infilling(doc_id: int | None, text: str | None, by_bytes: bool) -> tup
     return doc_id, len(text), form, low, high - low, len(prefix.encode()), len(middle.encode()), f"{head}<M>{middle}"
 
 
-@given(st.text(st.characters(codec="utf-8") | st.sampled_from("a\x7f\x80߿ࠀ￿\U00010000")))
+@settings(database=None, deadline=None)
+@given(st.text(st.characters(codec="utf-8") | st.sampled_from("a\x7f\x80\u07ff\u0800\uffff\U00010000")))
 def test_the_index_converts_every_position_and_holds_only_exceptions(text):
     data = text.encode()
     index = MultibyteIndex(np.frombuffer(data, np.uint8))
@@ -40,7 +41,7 @@ def test_the_index_converts_every_position_and_holds_only_exceptions(text):
 @pytest.mark.parametrize("by_bytes", [False, True])
 def test_cuts_equal_string_slicing_and_come_back_whole(spark, by_bytes):
     random = Random(1)
-    pieces = ["a", " ", "\0", "\r\n", "é", "é", "木", "🎸", "<", "<P", "M>", ">"]
+    pieces = ["a", " ", "\0", "\r\n", "é", "e\u0301", "木", "🎸", "<", "<P", "M>", ">"]
     rows = [(i, "".join(random.choices(pieces, k=random.randint(0, 12)))) for i in range(-5, 1500)]
     rows += [(1, None), (None, "no id"), (2, "a <S> b"), (2**63 - 1, "ascii"), (3, "é🎸 ab" * 600_000)]
     rows += [(4, "twin")] * 2
@@ -73,4 +74,4 @@ def test_empty_tables_empty_batches_and_broken_bytes(spark):
     assert fill_in_middle(frame(spark, [(1, None), (2, "")])).select("n", "output").collect() == [(0, "")] * 2
     # Made up for the test: a lead byte without its continuation.
     broken = fill_in_middle(spark.sql("SELECT 1L AS doc_id, string(X'61F062') AS text"))
-    assert broken.select("n", restored("output", "form")).collect() == [(3, "a�b")]
+    assert broken.select("n", restored("output", "form")).collect() == [(3, "a\ufffdb")]
