@@ -18,6 +18,7 @@ from fretscope.operators.tuning import TunableNetwork, TuningSettings
 from fretscope.plans import classification, collection, datasets, detection, logs, monitoring, training
 from fretscope.plans.catalog import Catalog
 from fretscope.queries.index import queries_by_name
+from fretscope.scratch import temporary_checkpoints
 from fretscope.session import build_session
 from fretscope.sources.folders import FolderTree
 from fretscope.sources.logs import read_json_lines
@@ -352,4 +353,6 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     parsed = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fretscope").setLevel(logging.INFO)
-    parsed.pop("job")(spark or build_session(), **parsed)
+    spark = spark or build_session()
+    with temporary_checkpoints(spark):
+        parsed.pop("job")(spark, **parsed)

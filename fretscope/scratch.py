@@ -1,18 +1,29 @@
 """The folder that all executors share, and what jobs keep there: checkpoints and work folders."""
 
+import logging
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fretscope.session import is_local, preferring
+from fretscope.sources import filesystem
 from fretscope.sources.tables import read_parquet
 
+logger = logging.getLogger(__name__)
+
 # Once rows are saved, nothing will read the shuffle files that led to them.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# The folders made in the innermost block of `temporary_checkpoints`.
+_made: ContextVar[list[str]] = ContextVar("made")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in spark.checkpoint.dir. Only a session on one machine may do without the setting."""
@@ -36,10 +47,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     Unlike DataFrame.checkpoint, a table tells the optimizer its true size. An inherited estimate grows without bound
     in a loop of joins, and can be so low for a file listing that Spark would broadcast it.
     """
-    path = fresh_folder(rows.sparkSession, "checkpoint")
-    with preferring(rows.sparkSession, _FREE_SHUFFLE_FILES):
-        rows.write.parquet(path)
-    return read_parquet(rows.sparkSession, path, rows.schema)
+    return _saved(rows, _checkpoint_folder(rows.sparkSession))
 
 
 def counted_checkpoint(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
@@ -48,3 +56,50 @@ def counted_checkpoint(rows: DataFrame, condition: Column | None = None) -> tupl
     counter = F.count(F.lit(1)) if condition is None else F.count_if(condition)
     saved = checkpoint(rows.observe(observation, counter.alias("n")))
     return saved, observation.get["n"]
+
+
+@contextmanager
+def temporary_checkpoints(spark: SparkSession) -> Iterator[None]:
+    """Remove the checkpoints that the block makes when it ends, however it ends. Rows based on them are then gone.
+
+    Those of `side_by_side` count as the block's. Those of other threads, earlier ones and work folders all stay. A
+    folder that can't be removed is logged, and fails nothing. Tasks of a failed write that are still stopping can
+    leave an unfinished file behind.
+    """
+    made: list[str] = []
+    outer = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(outer)
+        for folder in made:
+            try:
+                store, path = filesystem.resolve(spark, folder)
+                store.delete(path, True)
+            except Py4JError as error:
+                logger.warning("the checkpoint %s is left behind: %s", folder, error)
+
+
+def through_stages(rows: DataFrame, stages: Sequence[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply the stages in turn, each to a checkpoint of the one before, and return a checkpoint of the last.
+
+    Once a stage's result is saved, its own checkpoints and its predecessor's result are removed. So there are never
+    more than two results at a time, and only the last one stays.
+    """
+    if not stages:
+        return rows
+    folder = _checkpoint_folder(rows.sparkSession)
+    with temporary_checkpoints(rows.sparkSession):
+        return _saved(stages[-1](through_stages(rows, stages[:-1])), folder)
+
+
+def _checkpoint_folder(spark: SparkSession) -> str:
+    folder = fresh_folder(spark, "checkpoint")
+    _made.get([]).append(folder)
+    return folder
+
+
+def _saved(rows: DataFrame, folder: str) -> DataFrame:
+    with preferring(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(folder)
+    return read_parquet(rows.sparkSession, folder, rows.schema)

@@ -5,20 +5,21 @@ from collections.abc import Iterable
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as that takes it."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute path with its scheme, which means the same on every machine."""
-    filesystem, hadoop_path = _resolve(spark, path)
+    filesystem, hadoop_path = resolve(spark, path)
     return filesystem.makeQualified(hadoop_path).toString()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents; an existing one is left as it is."""
-    filesystem, hadoop_path = _resolve(spark, path)
+    filesystem, hadoop_path = resolve(spark, path)
     if not filesystem.mkdirs(hadoop_path):
         raise OSError(f"cannot create the folder {path}")
 
@@ -30,17 +31,17 @@ def any_of(patterns: Iterable[str]) -> str:
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, sorted. Meant for commits, partitions and buckets, not for image files."""
-    filesystem, hadoop_path = _resolve(spark, pattern)
+    filesystem, hadoop_path = resolve(spark, pattern)
     return sorted(status.getPath().toString() for status in filesystem.globStatus(hadoop_path) or [])
 
 
 def size(spark: SparkSession, path: str) -> int:
     """The bytes of all files under a path."""
-    filesystem, hadoop_path = _resolve(spark, path)
+    filesystem, hadoop_path = resolve(spark, path)
     return filesystem.getContentSummary(hadoop_path).getLength()
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    filesystem, hadoop_path = _resolve(spark, source)
-    if not filesystem.rename(hadoop_path, _resolve(spark, target)[1]):
+    filesystem, hadoop_path = resolve(spark, source)
+    if not filesystem.rename(hadoop_path, resolve(spark, target)[1]):
         raise OSError(f"cannot rename {source} to {target}")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fretscope.functions.times import midnight
+from fretscope.scratch import temporary_checkpoints
 from fretscope.session import preferring, task_count
 from fretscope.shipping import ship_package
 from fretscope.sources import filesystem
@@ -44,7 +45,8 @@ def start(
     """Call `commit(batch, token)` for each batch. A batch that is replayed after a stop has the same token again.
 
     With `every`, such as '1 minute', the query keeps running. Without, it works off what has arrived and ends. Only a
-    query that `has_timers` runs batches without data, in which they fire.
+    query that `has_timers` runs batches without data, in which they fire. The tables that `commit` saves with
+    `scratch.checkpoint` last as long as its batch.
     """
     spark = stream.sparkSession
     settings = _SETTINGS | {
@@ -56,7 +58,8 @@ def start(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        commit(batch, f"{query_id}-{batch_id}")
+        with temporary_checkpoints(spark):
+            commit(batch, f"{query_id}-{batch_id}")
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(handle)
     with preferring(spark, settings):
