@@ -9,6 +9,7 @@ import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -55,17 +56,12 @@ class Table:
     rebalance: bool = False
     file_format: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
+    _known: list[Commit] = field(default_factory=list, init=False, repr=False, compare=False)
 
     def commits(self, before: str = "") -> list[Commit]:
         """The finished commits, oldest first; with `before`, only those older than the commit of that token."""
-        found = []
-        for marker in filesystem.matching(self.spark, f"{self.path}/commit=*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
-            number, kind, token, _attempt, *mark = folder.rpartition("commit=")[2].split(".")
-            if before and token == before:
-                break
-            found.append(Commit(folder, int(number), kind, token, *map(int, mark)))
-        return found
+        self._known = known = self._brought_up_to_date(self._known)
+        return list(takewhile(lambda commit: not before or commit.token != before, known))
 
     def exists(self) -> bool:
         return bool(self.commits())
@@ -123,6 +119,25 @@ class Table:
             if sum(sizes) >= base_size:
                 self.replace(self.read_latest(keys))
 
+    def _brought_up_to_date(self, known: list[Commit]) -> list[Commit]:
+        """Numbers have no gaps, so a stream checks three markers per batch instead of one for every earlier batch.
+
+        All are checked at first, and again if the last known commit is gone or more than one has been added since.
+        """
+        if known:
+            latest = self._finished(filesystem.any_of(f"{known[-1].number + step:09d}" for step in range(3)))
+            if latest[:1] == known[-1:] and len(latest) < 3:
+                return known[:-1] + latest
+        return self._finished("*")
+
+    def _finished(self, numbers: str) -> list[Commit]:
+        found = []
+        for marker in filesystem.matching(self.spark, f"{self.path}/commit={numbers}.*/_SUCCESS"):
+            folder = marker.removesuffix("/_SUCCESS")
+            number, kind, token, _attempt, *mark = folder.rpartition("commit=")[2].split(".")
+            found.append(Commit(folder, int(number), kind, token, *map(int, mark)))
+        return found
+
     def _partitions(self, column: str, values: list[str]) -> list[str]:
         """The live folders that may hold these values. Characters that Spark escapes in a name match anything."""
         names = filesystem.any_of({re.sub(r"[^\w-]", "*", value) or "*" for value in values})

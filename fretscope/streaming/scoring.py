@@ -15,12 +15,14 @@ def score_submissions(submitted: DataFrame, model: ImageModel, output: str, ever
     Images are scored where they are read, so only scores are shuffled and only ids are kept as state. Events and
     quarantine are made from the committed predictions, which keeps them the same if a batch is replayed.
     """
-    spark = submitted.sparkSession
+    stored, quarantine, events = (
+        Table(submitted.sparkSession, f"{output}/{name}") for name in ("predictions", "quarantine", "events")
+    )
 
     def commit(batch: DataFrame, token: str) -> None:
-        predicted = append_batch(Table(spark, f"{output}/predictions"), batch, token)
-        Table(spark, f"{output}/quarantine").append(submissions.rejections(predicted), token)
-        Table(spark, f"{output}/events").append(submissions.valid_events(predicted), token)
+        predicted = append_batch(stored, batch, token)
+        quarantine.append(submissions.rejections(predicted), token)
+        events.append(submissions.valid_events(predicted), token)
 
     predictions = first_arrivals(submissions.predictions(submitted, model), ["submission_id"])
     return start(predictions, commit, f"{output}/checkpoints/predictions", every)

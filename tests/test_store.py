@@ -1,5 +1,6 @@
 import pytest
 
+from fretscope.sources import filesystem
 from fretscope.sources.store import Table
 from tests.helpers import keyed
 
@@ -65,3 +66,26 @@ def test_an_empty_partitioned_commit_can_be_read(spark, tmp_path):
     assert ids(table.append_new(rows, ["part", "id"])) == []
     assert ids(table.append_new(rows.limit(0), ["part", "id"])) == []
     assert keyed(table.read(), "id", "part") == {0: "0", 1: "1", 2: "0"}
+
+
+def test_a_batch_checks_few_markers_however_many_commits_there_are(spark, tmp_path, monkeypatch):
+    for number in range(1, 301):
+        (tmp_path / f"commit={number:09d}.append.batch-{number}.0").mkdir()
+        (tmp_path / f"commit={number:09d}.append.batch-{number}.0/_SUCCESS").touch()
+    table, matching, checked = Table(spark, str(tmp_path)), filesystem.matching, []
+    assert len(table.commits()) == 300
+    monkeypatch.setattr(filesystem, "matching", lambda *given: checked.append(matching(*given)) or checked[-1])
+    for token in ("batch-301", "batch-302"):
+        table.append(spark.range(1), token)
+    assert table.has("batch-7") and len(table.commits("batch-302")) == 301
+    assert max(map(len, checked)) == 2
+
+
+def test_a_reader_sees_what_was_committed_or_undone_since_it_last_looked(spark, tmp_path):
+    reader, writer = Table(spark, str(tmp_path)), Table(spark, str(tmp_path))
+    for n_more in (1, 1, 3):
+        for _ in range(n_more):
+            writer.append(spark.range(1))
+        assert reader.commits() == Table(spark, str(tmp_path)).commits()
+    max(tmp_path.glob("commit=*/_SUCCESS")).unlink()
+    assert [commit.number for commit in reader.commits()] == [1, 2, 3, 4]
