@@ -1,5 +1,6 @@
 """Joins that hold up when one key has a large share of the rows, or when one side dwarfs the other."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -40,11 +41,17 @@ def skew_safe_join(
     salts = _salts_per_key(rows if keys_from is None else keys_from, digest)
     if salts is None:
         return rows.join(per_key, list(keys), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    salted = rows.withColumn("_salt", F.pmod(_row_hash(rows), salts))
     copied = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """Spark hashes neither maps nor variants, so columns that hold any count as text."""
+    is_opaque = re.compile(r"\b(map<|variant\b)").search
+    return F.hash(*[rows[i].cast("string") if is_opaque(kind) else rows[i] for i, (_, kind) in enumerate(rows.dtypes)])
+
+
 def _key_digest(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A hash of the keys, in the types that `rows` has them in, so that it agrees on both sides of a join."""
     return F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
