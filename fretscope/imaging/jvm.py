@@ -11,12 +11,13 @@ def jpeg_frame(content: Column) -> Column:
     return _call("JpegFrame", content)
 
 
-def decode(content: Column, image_format: Column, side: int) -> Column:
+def decode(content: Column, image_format: Column, side: int, png_channels: Column | None = None) -> Column:
     """A picture's samples, or in `error` why there are none. A null format marks an invalid image.
 
     If the picture is more than twice as long as `side`, its axes that are longer than `side` are shrunk to that.
+    Where `png_channels` isn't null, `png_hash` and `png_bytes` describe the result of `encode_png`.
     """
-    return _call("Decode", content, image_format, F.lit(side))
+    return _call("Decode", content, image_format, F.lit(side), F.lit(png_channels).cast("int"))
 
 
 def encode_png(content: Column, image_format: Column, channels: Column) -> Column:

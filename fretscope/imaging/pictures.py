@@ -7,7 +7,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -23,6 +23,7 @@ def map_pictures(
     images: DataFrame,
     function: Callable[[Sequence[np.ndarray]], Mapping[str, Iterable]],
     side: int = INPUT_SIDE,
+    hash_as_png: Column | None = None,
     **outputs: DataType,
 ) -> DataFrame:
     """Replace `content` by decode_error and the columns `outputs`, which `function` gives for a few pictures at a time.
@@ -30,14 +31,19 @@ def map_pictures(
     `images` come from `with_header`. A picture is an array of height x width x bands. A large one is shrunk to `side`
     while it is decoded, so it is never in memory whole. The outputs are null for images that are invalid or can't be
     decoded. Nothing is shuffled, and no row ever holds decoded pixels.
+
+    With the condition `hash_as_png`, `png_hash` and `png_bytes` are added too: the SHA-256 and the size that the
+    pictures which meet it have as PNG, without decoding them once more.
     """
     ship_package(images.sparkSession.sparkContext)
-    result_type = schemas.struct(decode_error=schemas.TEXT, **outputs)
+    png_facts = {} if hash_as_png is None else {"png_hash": schemas.TEXT, "png_bytes": schemas.LONG}
+    result_type = schemas.struct(decode_error=schemas.TEXT, **outputs, **png_facts)
     arrow_type, use_pillow = to_arrow_type(result_type), find_spec("PIL") is not None
 
     @F.arrow_udf(result_type)
     def apply(pictures: pa.Array) -> pa.Array:
-        results = [{} for _ in range(len(pictures))]
+        facts = {name: pictures.field(name).to_pylist() for name in png_facts}
+        results = [{name: values[row] for name, values in facts.items()} for row in range(len(pictures))]
 
         def decoded() -> Iterator[tuple[dict, np.ndarray]]:
             for result, pixels in zip(results, _pixels_or_errors(pictures, use_pillow)):
@@ -52,7 +58,8 @@ def map_pictures(
                     row[name] = value
         return pa.array(results, arrow_type)
 
-    picture = decode(F.col("content"), F.when(F.col("is_valid"), F.col("image_format")), side)
+    png_channels = F.when(hash_as_png, F.col("num_channels")) if png_facts else None
+    picture = decode(F.col("content"), F.when(F.col("is_valid"), F.col("image_format")), side, png_channels)
     return with_fields(images, apply(picture)).drop("content")
 
 

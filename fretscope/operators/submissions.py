@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from itertools import repeat
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fretscope import schemas
@@ -54,7 +54,8 @@ def camera_frames(submissions: DataFrame) -> DataFrame:
     repeated = broadcast_if_small(repeated, MAX_BROADCAST_KEYS)
     firsts = frames.join(repeated, "submission_id", "left_semi").dropDuplicates(["submission_id"])
     valid = with_header(spread(frames).join(repeated, "submission_id", "left_anti").union(firsts)).where("is_valid")
-    encoded = with_fields(valid, F.struct(_as_png().alias("png")))
+    as_png = encode_png(F.col("content"), F.col("image_format"), F.col("num_channels"))
+    encoded = with_fields(valid, F.struct(as_png.alias("png")))
     return encoded.select(
         "submission_id",
         timestamp_filename("submitted_at").alias("filename"),
@@ -65,10 +66,6 @@ def camera_frames(submissions: DataFrame) -> DataFrame:
     )
 
 
-def _as_png() -> Column:
-    return encode_png(F.col("content"), F.col("image_format"), F.col("num_channels"))
-
-
 def predictions(submissions: DataFrame, model: ImageModel, classes: Sequence[str] = LABELS) -> DataFrame:
     """Admit, check and classify each submission, in batch or on a stream. Repeats still give a row each.
 
@@ -81,13 +78,18 @@ def predictions(submissions: DataFrame, model: ImageModel, classes: Sequence[str
         logits = network.logits(to_tensors(pictures)).tolist()
         return {"logits": logits, "elapsed_s": repeat((time.perf_counter() - started) / len(pictures))}
 
-    original = F.when(F.col("input_method") == "upload", F.col("content")).otherwise(_as_png())
-    images = with_header(admitted(submissions))
-    images = with_fields(images, F.struct(F.when(F.col("is_valid"), original).alias("file")))
-    facts = {"image_hash": content_hash("file"), "file_size_bytes": F.length("file").cast("long")}
+    upload = F.expr("if(is_valid AND input_method = 'upload', content, NULL)")
+    images = with_fields(
+        with_header(admitted(submissions)),
+        F.struct(content_hash(upload).alias("upload_hash"), F.length(upload).alias("upload_size")),
+    )
     outputs = {"logits": schemas.DOUBLES, "elapsed_s": schemas.DOUBLE}
+    scored = map_pictures(images, classify, hash_as_png=F.expr("is_valid AND input_method = 'camera'"), **outputs)
+    scored = scored.selectExpr(
+        "*", "coalesce(upload_hash, png_hash) AS image_hash", "coalesce(upload_size, png_bytes) AS file_size_bytes"
+    )
     has_file = F.col("image_hash").isNotNull()
-    scored = map_pictures(images.withColumns(facts).drop("file"), classify, **outputs).withColumns(
+    scored = scored.withColumns(
         {name: F.when(has_file, F.col(name)) for name in outputs} | {"lacks_png": F.when(~has_file, "no_png_form")}
     )
     return with_decision(scored, classes).select(

@@ -215,6 +215,17 @@ def test_scoring_shuffles_nothing_and_decodes_once(spark, data_dir):
     assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1 and plan.count("decode_image") == 1
 
 
+def test_a_camera_frame_is_scored_and_hashed_from_one_decoding(spark):
+    pictures = [png(noise(4, 3, channels)) for channels in (1, 2, 3, 4)] + [jpeg(noise(1, 1)), png(noise(2, 500))]
+    pictures.append(png(noise(8, 8, 1, levels=5), palette=noise(5, 1)[:, 0]))
+    frames = submitted(spark, *[{"camera_bytes": content} for content in pictures]).repartition(2)
+    predicted, facts = submissions.predictions(frames, random_network()), ("image_hash", "file_size_bytes")
+    expected = keyed(submissions.camera_frames(frames), "submission_id", *facts)
+    assert keyed(predicted, "submission_id", *facts) == expected and len(set(expected.values())) == len(pictures)
+    plan = final_plan(predicted)
+    assert plan.count("decode_image") == 1 and "encode_png" not in plan
+
+
 def test_missing_and_oversized_models_fail(spark, data_dir, tmp_path, monkeypatch):
     weights = read_table(spark, data_dir, "model_weights")
     for load in (
