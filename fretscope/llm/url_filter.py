@@ -2,6 +2,7 @@
 
 import string
 from collections.abc import Iterable, Iterator
+from functools import partial, reduce
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -10,7 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from fretscope.scratch import checkpoint
+from fretscope.operators.joins import skew_safe_join
+from fretscope.operators.shaping import with_fields
+from fretscope.scratch import checkpoint, through_stages
 from fretscope.shipping import ship_package
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
@@ -69,18 +72,24 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", trie_
     A rule without host, or with a verdict other than allow or block, is ignored. Repeated rows get the same
     verdict, columns with the new names are replaced, and no rows give no rows.
 
-    A broadcast trie holds rules of about `trie_chars` characters at most. A longer list is applied in several passes.
+    A broadcast trie holds rules of about `trie_chars` characters at most, and with one trie nothing is shuffled. A
+    longer list is applied in several passes over the distinct hosts and paths, and only the rules that won are joined
+    to the pages.
     """
     if default not in ("allow", "block"):
         raise ValueError("the default verdict must be allow or block")
-    context = pages.sparkSession.sparkContext
-    ship_package(context)
+    ship_package(pages.sparkSession.sparkContext)
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
-    judged = pages.withColumns({"host": _lower_ascii(host), "path": path, "rule": F.lit(None)})
+    located, usable = pages.withColumns({"host": _lower_ascii(host), "path": path}), _usable(rules)
 
-    for number, trie in enumerate(_tries(rules, trie_chars)):
-        judged = checkpoint(judged) if number else judged
-        judged = judged.withColumn("rule", F.greatest("rule", _best_match(context.broadcast(trie))))
+    n_tries = (usable.agg(F.sum(F.length(F.concat("host", "path")))).first()[0] or 0) // trie_chars + 1
+    if n_tries == 1:
+        judged = located.withColumn("rule", _best_match(_shared_trie(usable)))
+    else:
+        winners = through_stages(located, [_distinct_places, partial(_winners, usable, n_tries)])
+        rows = located.select("host", "path", F.struct("*").alias("row"))
+        joined = skew_safe_join(rows, winners, ["host", "path"])
+        judged = joined.select(F.col("row").withField("rule", F.col("rule")).alias("row")).select("row.*")
 
     blocks = F.coalesce("rule.blocks", F.lit(default == "block"))
     return judged.withColumns({"verdict": F.when(blocks, "block").otherwise("allow"), "rule": F.col("rule.rule")})
@@ -90,14 +99,28 @@ def _lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def _tries(rules: DataFrame, trie_chars: int) -> Iterator[RuleTrie]:
+def _usable(rules: DataFrame) -> DataFrame:
     usable = rules.where("host != '' AND verdict IN ('allow', 'block')")
     fields = _lower_ascii(F.col("host")), F.coalesce("path", F.lit("")), F.col("verdict") == "block"
-    usable = usable.select(*fields).toDF("host", "path", "blocks").distinct()
-    n_chars = usable.agg(F.sum(F.length(F.concat("host", "path")))).first()[0] or 0
-    n_tries = n_chars // trie_chars + 1
+    return usable.select(*fields).toDF("host", "path", "blocks").distinct()
+
+
+def _shared_trie(rules: DataFrame) -> Broadcast:
+    return rules.sparkSession.sparkContext.broadcast(RuleTrie(rules.collect()))
+
+
+def _distinct_places(pages: DataFrame) -> DataFrame:
+    return pages.select("host", "path").distinct()
+
+
+def _winners(rules: DataFrame, n_tries: int, places: DataFrame) -> DataFrame:
+    """(host, path, rule) for the places that any rule fits. A pass saves only its matches, and then frees its trie."""
+    rules, found = checkpoint(rules), []
     for number in range(n_tries):
-        yield RuleTrie(usable.where(F.pmod(F.xxhash64("host", "path"), F.lit(n_tries)) == number).collect())
+        trie = _shared_trie(rules.where(F.pmod(F.xxhash64("host", "path"), F.lit(n_tries)) == number))
+        found.append(checkpoint(with_fields(places, F.struct(_best_match(trie).alias("rule"))).dropna(subset="rule")))
+        trie.destroy()
+    return reduce(DataFrame.union, found).groupBy("host", "path").agg(F.max("rule").alias("rule"))
 
 
 def _best_match(trie: Broadcast) -> Column:

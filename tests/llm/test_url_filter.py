@@ -1,9 +1,14 @@
+from urllib.parse import SplitResult, urlsplit
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from fretscope import scratch
+from fretscope.llm import queries
 from fretscope.llm.url_filter import RuleTrie, judge_urls
-from tests.llm.corpus import frame, plan_of, with_clashes
+from tests.llm.corpus import frame, plan_of, stored, with_clashes
 
 RULES = "verdict string, host string, path string"
 PAGES = "page_id long, url string"
@@ -51,3 +56,31 @@ def test_pages_are_not_shuffled_and_their_html_is_not_read(spark, data_dir):
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")
     plan = plan_of(judge_urls(pages, frame(spark, [("block", "org", "/")], RULES)).select("page_id", "verdict"))
     assert "Exchange" not in plan and "html" not in plan
+
+
+def test_a_long_rule_list_saves_no_page_and_spreads_a_hot_url(spark, as_on_a_cluster, monkeypatch):
+    url = "if(id % 2 = 0, 'http://h1.org/1', 'http://www.h' || id % 53 || '.org/' || id % 7) AS url"
+    pages = spark.range(4000).selectExpr("id AS page_id", url, "'<p>' AS html", "map('id', id) AS headers", "1 AS row")
+    rules = [("block", f"h{n}.org", "/") for n in range(40)] + [("allow", f"h{n}.org", f"/{n % 7}") for n in range(50)]
+    expected = {row.page_id: row for row in judge_urls(pages, frame(spark, rules, RULES)).collect()}
+
+    save, saved = scratch._saved, set()
+    monkeypatch.setattr(scratch, "_saved", lambda rows, folder: saved.update(rows.columns) or save(rows, folder))
+    judged = judge_urls(pages, frame(spark, rules, RULES), trie_chars=200)
+    assert saved == {"host", "path", "blocks", "rule"}
+    assert {row.page_id: row for row in judged.collect()} == expected
+    assert max(row["count"] for row in judged.groupBy("verdict", F.spark_partition_id()).count().collect()) < 1000
+
+
+def test_the_stored_pages_equal_trying_every_rule(spark, data_dir):
+    rules = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/")]
+    rules += [("block", "net", "/es/"), ("block", "net", "/fr/")]
+
+    def judged(url: SplitResult) -> tuple:
+        fits = [rule for rule in rules if f".{url.netloc.lower()}".endswith(f".{rule[1]}")]
+        fits = [(host + path, verdict) for verdict, host, path in fits if url.path.startswith(path)]
+        return max(fits, key=lambda fit: len(fit[0]), default=(None, "allow"))
+
+    expected = {page_id: judged(urlsplit(url)) for page_id, url in stored(data_dir, "pages", "page_id", "url")}
+    found = queries.url_verdicts(spark, data_dir).collect()
+    assert {row.page_id: (row.rule, row.verdict) for row in found} == expected
