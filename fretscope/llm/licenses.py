@@ -64,19 +64,19 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, banding: Banding = Band
     cover one passage, however many, the best contained wins, then the longest, and full ties all stay. `licenses` and
     `terms` are their distinct values.
 
-    Null and blank texts match nothing. Rows that share a doc_id, null included, get the matches of all of them. A
-    template with fewer words than a shingle is ignored, and repeated ones count once. Other columns are ignored,
-    texts of any length are read whole, and no rows give no rows.
+    Null and blank texts match nothing. Rows that share a doc_id, null included, each get the matches of their own
+    text, so no group is larger than one document. A template with fewer words than a shingle is ignored, and repeated
+    ones count once. Other columns are ignored, texts of any length are read whole, and no rows give no rows.
     """
-    texts = docs.select("doc_id", "text")
+    texts = docs.select(F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("document"), "text")
     templates = checkpoint(_prepared(templates, banding))
     candidates = checkpoint(_candidates(texts, templates, banding))
     return (
-        docs.select("doc_id")
-        .join(_best_readings(_verified(texts, candidates, templates, banding)), _same_document(), "left")
+        texts.select("document")
+        .join(_best_readings(_verified(texts, candidates, templates, banding)), "document", "left")
         .withColumn("matches", F.coalesce("matches", F.array()))
         .selectExpr(
-            "doc_id",
+            "document.doc_id",
             "sort_array(array_distinct(matches.license)) AS licenses",
             "sort_array(array_distinct(matches.terms)) AS terms",
             "matches",
@@ -93,10 +93,6 @@ def _spelled_shingles(words: Column, banding: Banding) -> Column:
     return F.transform(shingles(words, len(steps)), lambda run: F.concat_ws(" ", *[run[f"w{step}"] for step in steps]))
 
 
-def _same_document() -> Column:
-    return F.col("doc_id").eqNullSafe(F.col("found_id"))
-
-
 def _prepared(templates: DataFrame, banding: Banding) -> DataFrame:
     distinct = templates.select("license", "terms", _words().alias("words")).distinct()
     return distinct.where(F.size("words") >= banding.shingle_words).withColumns(
@@ -148,15 +144,15 @@ def _candidates(texts: DataFrame, templates: DataFrame, banding: Banding) -> Dat
     is_similar = F.size(F.array_except(window, "indexed")) <= banding.window - banding.overlap
     anchor = F.array_intersect(window, "indexed")[0]
     shift = (F.array_position(window, anchor) - F.array_position("indexed", anchor)).cast("int")
-    one_copy = Window.partitionBy("doc_id", "template").orderBy(F.expr("word_start * 1000L div n_words"))
+    one_copy = Window.partitionBy("document", "template").orderBy(F.expr("word_start * 1000L div n_words"))
     return (
-        _band_keys(texts, _words(), ["doc_id"], text_bands, banding)
+        _band_keys(texts, _words(), ["document"], text_bands, banding)
         .join(broadcast_if_small(index), "key")
         .where((F.col("band") == 0) | is_similar)
-        .select("doc_id", "template", "n_words", (F.col("at") + shift - F.col("template_at")).alias("word_start"))
+        .select("document", "template", "n_words", (F.col("at") + shift - F.col("template_at")).alias("word_start"))
         .distinct()
         .withColumn("last_start", F.max("word_start").over(one_copy.rangeBetween(0, 998)))
-        .groupBy("doc_id")
+        .groupBy("document")
         .agg(F.collect_list(F.struct("template", "n_words", "word_start", "last_start")).alias("places"))
     )
 
@@ -175,16 +171,16 @@ def _verified(texts: DataFrame, candidates: DataFrame, templates: DataFrame, ban
     n_found = F.size(F.array_intersect("wanted", _spelled_shingles(F.col("passage"), banding)))
     word_start = F.greatest("word_start", F.lit(0)).alias("word_start")
     match = F.struct(word_start, "n_words", "license", "terms", (n_found / F.size("wanted")).alias("containment"))
-    places = narrowed(texts, candidates, ["doc_id"]).join(candidates.toDF("found_id", "places"), _same_document())
+    places = narrowed(texts, candidates, ["document"]).join(candidates, "document")
     known, keys = checkpoint(templates.select("template", "license", "terms", wanted)), F.inline("places")
     judged = skew_safe_join(
-        places.select("found_id", F.inline(passages)), known, ["template"], "inner", keys_from=candidates.select(keys)
+        places.select("document", F.inline(passages)), known, ["template"], "inner", keys_from=candidates.select(keys)
     )
-    return judged.where(100 * n_found >= banding.percent * F.size("wanted")).select("found_id", match.alias("match"))
+    return judged.where(100 * n_found >= banding.percent * F.size("wanted")).select("document", match.alias("match"))
 
 
 def _best_readings(matches: DataFrame) -> DataFrame:
-    """(found_id, matches), without each match of which a better one covers more than half.
+    """(document, matches), without each match of which a better one covers more than half.
 
     A sweep along the document finds the stretches of overlapping matches, and only those of a stretch are compared.
     """
@@ -197,15 +193,15 @@ def _best_readings(matches: DataFrame) -> DataFrame:
         covered = end - F.greatest(rival["word_start"], match["word_start"])
         return (2 * covered > match["n_words"]) & (merit(rival) > merit(match))
 
-    along = Window.partitionBy("found_id").orderBy("match")
+    along = Window.partitionBy("document").orderBy("match")
     reached = F.max(F.expr("match.word_start + match.n_words")).over(along.rowsBetween(Window.unboundedPreceding, -1))
     standing = F.filter("rivals", lambda match: ~F.exists("rivals", lambda rival: displaces(rival, match)))
     return (
         matches.distinct()
         .withColumn("is_apart", F.col("match.word_start") >= reached)
         .withColumn("stretch", F.count_if("is_apart").over(along))
-        .groupBy("found_id", "stretch")
+        .groupBy("document", "stretch")
         .agg(F.collect_list("match").alias("rivals"))
-        .groupBy("found_id")
+        .groupBy("document")
         .agg(F.sort_array(F.flatten(F.collect_list(standing))).alias("matches"))
     )

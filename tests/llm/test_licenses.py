@@ -93,3 +93,11 @@ def test_empty_tables(spark):
     assert scan_licenses(frame(spark, []), common_templates(spark)).collect() == []
     docs = frame(spark, [(1, "All rights reserved.")])
     assert scan_licenses(docs, frame(spark, [], TEMPLATES)).first().licenses == []
+
+
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_rows_that_share_an_id_get_only_their_own_matches(spark, as_on_a_cluster, doc_id):
+    docs = [(doc_id, f"{'word ' * at}All rights reserved.") for at in [*range(200), 0]] + [(doc_id, "no notice here")]
+    found = scan_licenses(frame(spark, docs), common_templates(spark)).collect()
+    assert {row.doc_id for row in found} == {doc_id}
+    assert sorted([match.word_start for match in row.matches] for row in found) == [[], [0], *([n] for n in range(200))]
