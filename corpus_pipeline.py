@@ -5,6 +5,7 @@ last return the columns that they were given. All read texts of any length whole
 """
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from fretscope.llm.queries import PACKING_VOCABULARY, corpus_table
 from fretscope.llm.tokenizing import vocabulary_path
 from fretscope.llm.worker_memory import return_freed_memory, use_small_batches
 from fretscope.operators.joins import broadcast_if_small
-from fretscope.scratch import checkpoint
+from fretscope.scratch import through_stages
 
 logger = logging.getLogger(__name__)
 
@@ -96,11 +97,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents`. Each result is written to the shared folder and read from there."""
-    docs = corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = checkpoint(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the table `documents`.
+
+    Each result is written to the shared folder, read from there, and removed once the next one has been written.
+    """
+    stages = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    return through_stages(corpus_table(spark, sf_dir, "documents"), stages)
 
 
 def _as_rows(docs: DataFrame) -> DataFrame:
