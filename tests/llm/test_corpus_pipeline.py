@@ -2,6 +2,7 @@ import re
 from random import Random
 
 import corpus_pipeline
+from fretscope import scratch
 from fretscope.llm import queries
 from fretscope.llm.personal_patterns import pattern_spans
 from fretscope.scratch import checkpoint
@@ -55,3 +56,9 @@ def test_empty_tables(spark, tmp_path):
     frame(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     frame(spark, [], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_run_leaves_nothing_behind_but_its_sequences(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: str(tmp_path))
+    assert corpus_pipeline.run(spark, f"{data_root}/sf0.001").select("pieces").collect()
+    assert len(list(tmp_path.iterdir())) == 1
