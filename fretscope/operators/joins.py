@@ -54,7 +54,8 @@ def _row_hash(rows: DataFrame) -> Column:
 
 def _key_digest(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A hash of the keys, in the types that `rows` has them in, so that it agrees on both sides of a join."""
-    return F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    fields = rows.schema.toNullable()
+    return F.xxhash64(*[F.col(key).cast(fields[key].dataType) for key in keys])
 
 
 def _salts_per_key(rows: DataFrame, digest: Column) -> Column | None:
