@@ -6,6 +6,7 @@ import pytest
 from fretscope.llm import queries
 from fretscope.llm.license_templates import NOTICES, common_templates
 from fretscope.llm.licenses import Banding, scan_licenses
+from fretscope.operators import joins
 from tests.llm.corpus import frame, invented_words, stored, with_clashes
 
 TEMPLATES = "license string, terms string, text string"
@@ -96,7 +97,8 @@ def test_empty_tables(spark):
 
 
 @pytest.mark.parametrize("doc_id", [None, 7])
-def test_rows_that_share_an_id_get_only_their_own_matches(spark, as_on_a_cluster, doc_id):
+def test_rows_that_share_an_id_get_only_their_own_matches(spark, as_on_a_cluster, monkeypatch, doc_id):
+    monkeypatch.setattr(joins, "MIN_BYTES_TO_NARROW", 0)
     docs = [(doc_id, f"{'word ' * at}All rights reserved.") for at in [*range(200), 0]] + [(doc_id, "no notice here")]
     found = scan_licenses(frame(spark, docs), common_templates(spark)).collect()
     assert {row.doc_id for row in found} == {doc_id}
