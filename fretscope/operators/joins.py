@@ -49,7 +49,7 @@ def skew_safe_join(
 def _row_hash(rows: DataFrame) -> Column:
     """Spark hashes neither maps nor variants, so columns that hold any count as text."""
     is_opaque = re.compile(r"\b(map<|variant\b)").search
-    return F.hash(*[rows[i].cast("string") if is_opaque(kind) else rows[i] for i, (_, kind) in enumerate(rows.dtypes)])
+    return F.hash(*[F.col(name).cast("string") if is_opaque(kind) else name for name, kind in rows.dtypes])
 
 
 def _key_digest(rows: DataFrame, keys: Sequence[str]) -> Column:
