@@ -1,7 +1,7 @@
 """Parquet files written with Spark's `bucketBy` and Bloom filters, so that work on some keys leaves the rest alone.
 
-A join on the key shuffles only its other side. A few keys are looked for in their own buckets, and there only in the
-row groups whose Bloom filter has them. Removing rows rewrites only the buckets that hold them.
+A join on the key shuffles only its other side. Up to a few thousand keys are looked for in their own buckets, and there
+only in the row groups whose Bloom filter has them. Removing rows rewrites only the buckets that hold them.
 """
 
 import math
@@ -10,19 +10,24 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import batched
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fretscope.sources import filesystem
 from fretscope.sources.tables import small_table
 
-# Up to this many keys are handed to the Parquet reader. A row group that has none of them is then read once in 50.
+# One scan hands up to this many keys to the Parquet reader. A row group that has none of them is then read once in 50.
 MAX_PUSHED_KEYS = 200
 _FALSE_POSITIVE_RATE = 0.0001
 
+# More keys than this many scans take are joined instead, which bounds the plan and what the driver holds.
+_MAX_SCANS = 25
+
 # The greatest power of two that Spark allows.
 _MAX_BUCKETS = 1 << 16
 
@@ -78,14 +83,15 @@ class BucketedTable:
     def matching(self, wanted: DataFrame) -> DataFrame:
         """The rows whose key is in `wanted`, which is computed twice. A null matches nothing."""
         n_wanted, buckets = self._buckets_of(wanted)
-        stored = self._scan(part._replace(buckets=part.buckets & buckets) for part in self.parts)
         keys = wanted.select(self.key).dropna()
-        if n_wanted <= MAX_PUSHED_KEYS:
-            return stored.where(F.col(self.key).isin({key for (key,) in keys.collect()})) if n_wanted else stored
+        # Keys that outnumber the row groups may hit nearly all of them, and then aren't worth several scans.
+        n_groups = sum(part.n_rows for part in self.parts) / self.sizing.group_rows
+        if n_wanted <= max(MAX_PUSHED_KEYS, min(n_groups, _MAX_SCANS * MAX_PUSHED_KEYS)):
+            return self._looked_up(keys) if n_wanted else self._scan([])
         # Keys that outnumber the table are better spread over all tasks than over its few buckets.
         fits = n_wanted <= self.n_buckets * self.sizing.bucket_rows
         keys = keys.distinct().repartition(self.n_buckets, self.key) if fits else keys.distinct()
-        return stored.join(keys, self.key, "left_semi").select(*self.schema.names)
+        return self._scan_buckets(buckets).join(keys, self.key, "left_semi").select(*self.schema.names)
 
     def changed(self, added: DataFrame, n_added: int, removed: DataFrame | None = None) -> "BucketedTable":
         """The table with about `n_added` more rows, and without those that equal a row of `removed` in its columns.
@@ -110,14 +116,27 @@ class BucketedTable:
         part = table._write(added.select(*self.schema.names).unionByName(carried), n_rows)
         return replace(table, parts=(*kept, part) if part.buckets else tuple(kept))
 
+    def _looked_up(self, keys: DataFrame) -> DataFrame:
+        """The rows of a bounded number of keys. These are dealt to scans by bucket, so each file is asked for few."""
+        placed = sorted(set(keys.select(self._bucket(), self.key).collect()))
+        shares = (zip(*share) for share in batched(placed, MAX_PUSHED_KEYS))
+        found = (self._scan_buckets(frozenset(buckets)).where(F.col(self.key).isin(*own)) for buckets, own in shares)
+        return reduce(DataFrame.union, found)
+
+    def _bucket(self) -> Column:
+        """The key's bucket, by the hash that `bucketBy` uses."""
+        return F.pmod(F.hash(self.key), F.lit(self.n_buckets))
+
     def _buckets_of(self, rows: DataFrame) -> tuple[int, frozenset[int]]:
-        """How many of the rows have a key, and the buckets of those, by the hash that `bucketBy` uses."""
+        """How many of the rows have a key, and the buckets of those."""
         if not self.parts:
             return 0, frozenset()
-        bucket = F.pmod(F.hash(self.key), F.lit(self.n_buckets))
-        count, buckets = rows.dropna(subset=[self.key]).agg(F.count("*"), F.collect_set(bucket)).first()
+        count, buckets = rows.dropna(subset=[self.key]).agg(F.count("*"), F.collect_set(self._bucket())).first()
         return count, frozenset(buckets)
 
+    def _scan_buckets(self, buckets: frozenset[int]) -> DataFrame:
+        return self._scan(part._replace(buckets=part.buckets & buckets) for part in self.parts)
+
     def _scan(self, parts: Iterable[Part]) -> DataFrame:
         patterns = [part.pattern for part in parts if part.buckets]
         if not patterns:

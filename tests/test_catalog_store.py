@@ -95,6 +95,18 @@ def test_a_lookup_reads_one_of_many_row_groups(spark, catalog):
     assert catalog.get_by_source_id("MYSELF", wanted["source_id"]) is None
 
 
+def test_a_batch_of_mostly_new_keys_reads_few_row_groups(spark, tmp_path):
+    rows = spark.range(0, 20_000, 1, 2).selectExpr("id", "string(id * 7919 % 100003) AS name")
+    sizing = Sizing(bucket_rows=3000, group_rows=25)
+    table = BucketedTable(spark, tmp_path.as_uri(), rows.schema, "name", "id", sizing).changed(rows, 20_000)
+    held, new = rows.where("id % 1000 = 7"), rows.where("id < 600").withColumn("name", F.concat("name", F.lit("x")))
+    found = table.matching(held.union(new).union(held).union(rows.limit(1).selectExpr("id", "NULL")))
+    read = scans(found)
+    assert sum(scan.n_rows for scan in read) < 20_000 / 10
+    assert sum(scan.n_files for scan in read) < table.n_buckets + len(read)
+    assert keyed(found, "id", "name") == keyed(held, "id", "name")
+
+
 def test_one_insert_or_delete_writes_one_bucket_of_each_key(spark, catalog):
     old = data_files(catalog)
     catalog.insert_strict(small_table(spark, [record(seq=1, source_id="new")], schemas.CATALOG_INSERTS))
