@@ -25,6 +25,31 @@ _CHECKED = f"""checked AS (
         if(width IS NOT NULL, NULL, 'width')], lambda name: name IS NOT NULL) AS violations
     FROM catalog_inserts)"""
 
+# Each turn takes the waiting records that are first in both of their keys, and drops those that share a key with one.
+# A missing key stands as the record's own seq, which meets no other.
+_DECIDED = f"""RECURSIVE {_CHECKED},
+offers AS (
+    SELECT *, len(violations) = 0 AS is_valid,
+        EXISTS (FROM image_catalog c WHERE c.internal_id = lower(r.internal_id))
+        OR EXISTS (FROM image_catalog c WHERE c.source = r.source AND c.source_id = r.source_id) AS is_held
+    FROM checked r),
+turns(seq, internal_key, source_key, is_taken) AS (
+    SELECT seq, coalesce(lower(internal_id), seq::TEXT), coalesce(source || '/' || source_id, seq::TEXT), false
+    FROM offers WHERE is_valid AND NOT is_held
+    UNION ALL
+    SELECT * FROM (
+        SELECT seq, internal_key, source_key,
+            seq = least(min(seq) OVER (PARTITION BY internal_key), min(seq) OVER (PARTITION BY source_key)) AS is_first
+        FROM turns WHERE NOT is_taken)
+    QUALIFY is_first OR NOT (
+        bool_or(is_first) OVER (PARTITION BY internal_key) OR bool_or(is_first) OVER (PARTITION BY source_key))),
+numbered AS (
+    SELECT seq, (SELECT coalesce(max(id), 0) FROM image_catalog) + row_number() OVER (ORDER BY seq) AS id
+    FROM turns WHERE is_taken),
+decided AS (
+    SELECT *, CASE WHEN NOT is_valid THEN 'invalid' WHEN id IS NULL THEN 'skipped' ELSE 'inserted' END AS outcome
+    FROM offers LEFT JOIN numbered USING (seq))"""
+
 TYPED_RECORDS = f"""
 WITH {_TYPED}
 SELECT * EXCLUDE (path, image_hash),
@@ -102,6 +127,23 @@ SELECT path, NULL, 'uncatalogued' FROM image_files ANTI JOIN image_catalog USING
 
 RECORD_VIOLATIONS = f"WITH {_CHECKED} SELECT seq, len(violations) = 0 AS is_valid, violations FROM checked"
 
+INSERT_OUTCOMES = f"WITH {_DECIDED} SELECT seq, outcome, id FROM decided"
+
+BATCH_STATISTICS = f"""
+WITH {_DECIDED}
+SELECT batch_id, count(*) AS offered, count(id) AS inserted, count(*) FILTER (outcome = 'skipped') AS skipped,
+    count(*) FILTER (NOT is_valid) AS invalid, count(*) FILTER (is_valid AND is_held) AS skipped_by_catalog
+FROM decided GROUP BY batch_id
+"""
+
+GROWN_CATALOG = f"""
+WITH {_DECIDED}
+SELECT id, seq, lower(internal_id) AS given_internal_id, source, source_id, label, original_filename
+FROM decided WHERE outcome = 'inserted'
+UNION ALL
+SELECT id, NULL, lower(internal_id), source, source_id, label, original_filename FROM image_catalog
+"""
+
 KEY_HOLDERS = f"""
 WITH {_CHECKED},
 held AS (
