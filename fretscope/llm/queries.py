@@ -44,7 +44,7 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's component and number of links, at a Jaccard similarity of 0.8 on 5-word shingles."""
+    """Each document's number of shingles and its component, at a Jaccard similarity of 0.8 on 5-word shingles."""
     return jaccard_join(corpus_table(spark, data_dir, "documents"))
 
 
