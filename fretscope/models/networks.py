@@ -152,16 +152,24 @@ class OnnxNetwork:
             raise ValueError(f"model {self.version} must hold these weights exactly once")
         return OnnxNetwork(self.version, self.graph.replace(before, after))
 
+    @cached_property
+    def batch_size(self) -> int:
+        (entry,) = self._session.get_inputs()
+        return entry.shape[0] if entry.shape and isinstance(entry.shape[0], int) else PICTURES_PER_BATCH
+
+    def evaluate(self, inputs: Sequence[np.ndarray], size: int, outputs: list[str] | None = None) -> list[np.ndarray]:
+        """The named outputs, or all. Batches are filled up to `size`, since the runtime's rounding depends on it."""
+        names, count, results = [entry.name for entry in self._session.get_inputs()], len(inputs[0]), []
+        for at in range(0, count, size):
+            batch = (values.take(range(at, at + size), axis=0, mode="clip") for values in inputs)
+            results.append(self._session.run(outputs, dict(zip(names, batch))))
+        return [np.concatenate(parts)[:count] for parts in zip(*results)]
+
     def __reduce__(self):
         return OnnxNetwork, (self.version, self.graph)
 
     def _run(self, output: str, tensors: np.ndarray) -> np.ndarray:
-        """Batches are filled up to one size, since the runtime rounds differently for different sizes."""
-        (entry,) = self._session.get_inputs()
-        size = entry.shape[0] if entry.shape and isinstance(entry.shape[0], int) else PICTURES_PER_BATCH
-        batches = (tensors.take(range(at, at + size), axis=0, mode="clip") for at in range(0, len(tensors), size))
-        results = [self._session.run([output], {entry.name: batch})[0] for batch in batches]
-        return np.concatenate(results)[: len(tensors)]
+        return self.evaluate([tensors], self.batch_size, [output])[0]
 
     @cached_property
     def _session(self):

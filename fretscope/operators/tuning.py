@@ -1,14 +1,17 @@
 """Tuning a deep network's last convolution by a gain and a shift per filter (Lian and others, NeurIPS 2022).
 
-Each filter of that layer feeds one feature. So two more forward passes, with all gains and with all shifts nudged, tell
-how the loss depends on every one of them. The network stays a black box for the ONNX runtime, and a gradient is a
+Each filter of that layer feeds one feature. So nudging all gains, and then all shifts, tells how the loss depends on
+every one of them. The frozen layers run once per picture, and an epoch starts from their saved output. A gradient is a
 Spark aggregate, which doesn't depend on how the pictures are spread over tasks.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
+from math import prod
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -18,10 +21,13 @@ from fretscope import schemas
 from fretscope.domain import LABELS
 from fretscope.functions import scores
 from fretscope.imaging.pictures import map_pictures
-from fretscope.imaging.tensors import to_tensors
+from fretscope.imaging.tensors import INPUT_SIDE, to_tensors
+from fretscope.models.graphs import cut_at_layer
 from fretscope.models.networks import LinearHead, OnnxNetwork, broadcast_model
 from fretscope.models.registry import load_tensor
 from fretscope.operators.scoring import head_logits
+from fretscope.operators.shaping import with_fields
+from fretscope.shipping import ship_package
 
 _NUDGE = 0.01
 
@@ -53,18 +59,58 @@ class TunableNetwork:
         network = self.network.with_weights(self.filters, filters).with_weights(self.biases, biases)
         return TunableNetwork(network, filters, biases)
 
+    def parts(self) -> list[OnnxNetwork]:
+        """The frozen layers, the last block up to the tuned convolution, and what makes features of its result."""
+        graphs = cut_at_layer(self.network.graph, np.asarray(self.biases, "<f4").tobytes(), "features")
+        return [OnnxNetwork(self.network.version, graph) for graph in graphs]
 
-def with_features_and_changes(images: DataFrame, tunable: TunableNetwork) -> DataFrame:
-    """Add `features`, and `changes`: how they move when all gains are nudged, followed by the same for the shifts."""
-    variants = (tunable, tunable.adjusted(_NUDGE, 0), tunable.adjusted(0, _NUDGE))
-    shared = [broadcast_model(images.sparkSession, variant.network) for variant in variants]
 
-    def forward(pictures: Sequence[np.ndarray]) -> dict:
-        tensors = to_tensors(pictures)
-        features, *nudged = (network.value(tensors) for network in shared)
-        return {"features": features, "changes": np.hstack([other - features for other in nudged])}
+def with_activations(images: DataFrame, tunable: TunableNetwork) -> DataFrame:
+    """Add `activations`: the exact output of the frozen layers, which no step of tuning changes."""
+    frozen, size = broadcast_model(images.sparkSession, tunable.parts()[0]), tunable.network.batch_size
 
-    return map_pictures(images, forward, features=schemas.FLOATS, changes=schemas.FLOATS)
+    def forward(pictures: Sequence[np.ndarray]) -> dict:
+        return {"activations": map(_packed, frozen.value.evaluate([to_tensors(pictures)], size)[0])}
+
+    return map_pictures(images, forward, activations=schemas.BYTES)
+
+
+def with_features_and_changes(rows: DataFrame, tunable: TunableNetwork) -> DataFrame:
+    """Replace `activations` by `features`, and `changes`: how they move when all gains, then all shifts, are nudged."""
+    spark, size = rows.sparkSession, tunable.network.batch_size
+    ship_package(spark.sparkContext)
+    frozen, *later = tunable.parts()
+    shape = frozen.evaluate([np.zeros((1, 3, INPUT_SIDE, INPUT_SIDE), np.float32)], size)[0].shape[1:]
+    block, pooling = (broadcast_model(spark, part) for part in later)
+    biases = tunable.biases.reshape(-1, 1, 1)
+
+    @F.arrow_udf(schemas.struct(features=schemas.FLOATS, changes=schemas.FLOATS))
+    def forward(activations: pa.Array) -> pa.Array:
+        features, changes = [None] * len(activations), [None] * len(activations)
+        for batch in batched(np.flatnonzero(activations.is_valid().to_numpy(zero_copy_only=False)), size):
+            inputs = np.stack([_unpacked(activations[row].as_buffer(), shape) for row in batch])
+            result, *bypassing = block.value.evaluate([inputs], size)
+            variants = (result, result + _NUDGE * (result - biases), result + _NUDGE)
+            plain, *nudged = (pooling.value.evaluate([variant, *bypassing], size)[0] for variant in variants)
+            for row, vector, change in zip(batch, plain, np.hstack([other - plain for other in nudged])):
+                features[row], changes[row] = vector, change
+        columns = [pa.array(column, pa.list_(pa.float32())) for column in (features, changes)]
+        return pa.StructArray.from_arrays(columns, ["features", "changes"])
+
+    return with_fields(rows, forward("activations")).drop("activations")
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """A bit per number that tells whether it is not zero, and then just those numbers. After a ReLU many are zero."""
+    is_kept = values.ravel() != 0
+    return np.packbits(is_kept).tobytes() + values.ravel().compress(is_kept).tobytes()
+
+
+def _unpacked(packed: pa.Buffer, shape: Sequence[int]) -> np.ndarray:
+    values = np.zeros(prod(shape), np.float32)
+    bits = np.frombuffer(packed, np.uint8, -(-len(values) // 8))
+    values[np.flatnonzero(np.unpackbits(bits).view(bool))] = np.frombuffer(packed, np.float32, offset=len(bits))
+    return values.reshape(shape)
 
 
 def stepped(vectors: DataFrame, tunable: TunableNetwork, head: LinearHead, step_size: float) -> TunableNetwork:

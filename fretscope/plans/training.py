@@ -20,8 +20,8 @@ from fretscope.models.registry import load_deep_network, load_heads
 from fretscope.operators import datasets, files, runs, scoring, training, tuning
 from fretscope.plans.collection import select_for_curation
 from fretscope.plans.datasets import write_split_lists
-from fretscope.scratch import checkpoint
-from fretscope.session import side_by_side
+from fretscope.scratch import checkpoint, through_stages
+from fretscope.session import WIDE_ROWS, preferring, side_by_side
 from fretscope.sources.folders import FileSource
 from fretscope.sources.store import Table
 from fretscope.sources.tables import small_table
@@ -241,26 +241,39 @@ def fine_tune(
     An epoch moves the convolution one step and fits the last layer to it; one more fit comes before the first. Each
     epoch is saved for `Experiment.load_tuned`, judged and logged before the next begins. Returns every epoch's
     decision on every valid file; `is_best` marks the last of the epochs with the most correct val files.
+
+    The frozen layers see each picture once. Their output is kept in the shared folder until the last epoch has ended.
     """
-    run_id, images = new_run_id("tuned"), _split_images(source)
+
+    def frozen(images: DataFrame) -> DataFrame:
+        return tuning.with_activations(images, pretrained).select("path", "split", "label", "image_hash", "activations")
+
+    epochs = partial(_tuned_epochs, pretrained=pretrained, experiment=experiment, settings=settings)
+    with preferring(experiment.spark, WIDE_ROWS):
+        return through_stages(_split_images(source), [frozen, epochs])
+
+
+def _tuned_epochs(
+    frozen: DataFrame, pretrained: tuning.TunableNetwork, experiment: Experiment, settings: tuning.TuningSettings
+) -> DataFrame:
+    run_id, is_train = new_run_id("tuned"), F.col("split") == "train"
     described = asdict(settings) | {"pretrained": pretrained.network.version}
 
     def forward(network: tuning.TunableNetwork, epoch: int) -> DataFrame:
-        is_probed = (F.col("split") == "train") & F.lit(epoch < settings.epochs)
-        others = scoring.with_tensor_features(images.where(~is_probed), network.network)
-        probed = tuning.with_features_and_changes(images.where(is_probed), network)
-        return checkpoint(probed.unionByName(others, allowMissingColumns=True))
+        vectors = tuning.with_features_and_changes(frozen if epoch else frozen.where(is_train), network)
+        is_probed = is_train & F.lit(epoch < settings.epochs)
+        return checkpoint(vectors.withColumn("changes", F.when(is_probed, F.col("changes"))))
 
     def fit(vectors: DataFrame, epoch: int) -> LinearHead:
         fresh = data._replace(rows=vectors)
         return training.fit_head(fresh, f"{run_id}-{epoch}", settings.weight_decay, standardize=True, tolerance=1e-7)
 
     network, vectors = pretrained, forward(pretrained, 0)
-    data = training.describe(vectors, LABELS, "image_hash")
+    data = training.describe(frozen, LABELS, "image_hash", "activations")
     head, scored, val_accuracy = fit(vectors, 0) if data.has_every_class else None, [], {}
     for epoch in range(1, settings.epochs + 1):
         version, started_at = f"{run_id}-{epoch}", datetime.now(UTC)
-        outputs = _without_model(vectors, version)
+        outputs = _without_model(frozen, version)
         if head:
             network = tuning.stepped(vectors, network, head, settings.step_size)
             vectors = forward(network, epoch)

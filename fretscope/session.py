@@ -21,6 +21,13 @@ _SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+# For rows of tens of KB: small batches bound a task's memory, and small row groups let a table be split evenly.
+WIDE_ROWS = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "parquet.block.size": str(8 * 1024 * 1024),
+}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the jobs of this library. Without `master`, spark-submit decides where it runs."""

@@ -1,5 +1,6 @@
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from fretscope import schemas
 from fretscope.domain import CLASSES, LABELS, RAW_FOLDERS, SPLIT_FOLDERS, SPLITS
 from fretscope.imaging.headers import with_header
+from fretscope.imaging.tensors import to_tensors
 from fretscope.models.registry import load_network
 from fretscope.operators import shaping, tuning
 from fretscope.operators import training as fitting
@@ -14,12 +16,12 @@ from fretscope.operators.scoring import classified
 from fretscope.plans import training
 from fretscope.queries import inputs
 from fretscope.queries import training as queries
-from fretscope.scratch import checkpoint
+from fretscope.scratch import checkpoint, shared_folder
 from fretscope.sources.folders import PackedFiles
 from fretscope.sources.store import Table
 from fretscope.sources.tables import read_table, small_table
 from tests.helpers import formatted_plan, keyed, record, rows_of, stored_rows
-from tests.pictures import file_row, instrument
+from tests.pictures import file_row, instrument, read_png
 
 
 def held_out_accuracy(rows: list[dict], classes=LABELS) -> float:
@@ -175,6 +177,43 @@ def test_fine_tuning_saves_each_epoch_and_does_not_depend_on_the_tasks(spark, da
     assert rescored == pytest.approx({row["path"]: row["electric"] for row in best}, abs=1.1e-4)
 
 
+def test_fine_tuning_reads_each_picture_once_and_keeps_no_activations(spark, tmp_path, pretrained):
+    rows = [
+        file_row(f"splits/{split}/{label}/{seed}.png", instrument(label, seed))
+        for split in SPLITS
+        for label in LABELS
+        for seed in range(2)
+    ]
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    files = PackedFiles(small_table(spark, rows, schemas.IMAGE_FILES).mapInArrow(counted, schemas.IMAGE_FILES))
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    scored = training.fine_tune(files, pretrained, training.Experiment(spark, str(tmp_path)), tuning.TuningSettings(2))
+    assert scored.where("electric IS NOT NULL").count() == 2 * len(rows)
+    assert reads.value == len(rows) and len(set(shared.iterdir()) - before) == 1
+
+
+def test_saved_activations_give_the_features_and_changes_of_the_whole_network(spark, pretrained):
+    contents = {f"{label}{seed}": instrument(label, seed) for label in LABELS for seed in range(3)}
+    # Made up for the test: a picture whose pixels are cut off.
+    rows = [file_row(*file) for file in ({"cut": contents["electric0"][:60]} | contents).items()]
+    frozen = tuning.with_activations(with_header(small_table(spark, rows, schemas.IMAGE_FILES).coalesce(1)), pretrained)
+    tuned = pretrained.adjusted(*np.random.default_rng(0).normal(0, 0.1, (2, len(pretrained.biases))))
+    found = keyed(tuning.with_features_and_changes(frozen, tuned), "path", "features", "changes")
+    assert found["cut"] == (None, None)
+
+    tensors = to_tensors([read_png(content) for content in contents.values()])
+    features, *nudged = (each.network(tensors) for each in (tuned, tuned.adjusted(0.01, 0), tuned.adjusted(0, 0.01)))
+    for column, expected in enumerate([features, np.hstack([other - features for other in nudged])]):
+        assert np.array([found[path][column] for path in contents]) == pytest.approx(expected, abs=1e-5)
+
+
 def test_fine_tuning_lowers_the_loss_and_reaches_the_accuracy_of_a_new_head(spark, data_root):
     rows = rows_of(queries.fine_tune_deep_network(spark, f"{data_root}/sf0.1").where("electric IS NOT NULL"))
     losses, n_right = Counter(), Counter()
