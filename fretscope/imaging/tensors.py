@@ -60,7 +60,10 @@ def to_tensor(pixels: np.ndarray) -> np.ndarray:
 
 def to_tensors(pictures: Sequence[np.ndarray]) -> np.ndarray:
     """A batch of inputs, n x 3 x 224 x 224."""
-    return np.stack([to_tensor(pixels) for pixels in pictures])
+    batch = np.empty((len(pictures), 3, INPUT_SIDE, INPUT_SIDE), np.float32)
+    for place, pixels in enumerate(pictures):
+        batch[place] = to_tensor(pixels)
+    return batch
 
 
 def pool(tensor: np.ndarray, cells: int) -> np.ndarray:

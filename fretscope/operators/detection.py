@@ -18,7 +18,9 @@ from fretscope.models import windows
 from fretscope.models.detector import Detector, WindowDetector
 from fretscope.models.networks import ImageModel, LinearHead, broadcast_classifier, broadcast_model
 from fretscope.operators import scoring, training
-from fretscope.scratch import checkpoint
+from fretscope.operators.wide_fitting import fit_packed_head
+from fretscope.scratch import checkpoint, temporary_checkpoints
+from fretscope.session import WIDE_ROWS, preferring
 
 # The outputs of a detector's head, and its input_kind.
 PRESENCE = (CATCH_CLASS, "instrument")
@@ -66,7 +68,8 @@ def training_pictures(annotated: DataFrame) -> training.TrainingSet:
     shares = F.expr("""if(true_box IS NULL, NULL, array(
         true_box.x / width, true_box.y / height,
         (true_box.x + true_box.width) / width, (true_box.y + true_box.height) / height))""")
-    pictures = checkpoint(pictures.select("key", "split", "label", "thumbnail", shares.alias("shares")))
+    with preferring(annotated.sparkSession, WIDE_ROWS):
+        pictures = checkpoint(pictures.select("key", "split", "label", "thumbnail", shares.alias("shares")))
     return training.describe(pictures, PRESENCE, "key", "thumbnail")
 
 
@@ -75,19 +78,18 @@ def fit_detector(pictures: training.TrainingSet, version: str, settings: Detecto
 
     It is then rescaled (Platt, 1999), so that a picture's best window tells the odds that it has an instrument at all.
     """
-
-    def fit(examples: DataFrame, positive_weight: float) -> LinearHead:
-        weight = F.col("weight") * F.when(F.col("label") == PRESENCE[1], positive_weight).otherwise(1.0)
-        weighted = training.balanced(examples.withColumn("split", F.lit("train")), "label").withColumn("weight", weight)
-        data = pictures._replace(rows=weighted, n_train=examples.count())
-        return training.fit_head(data, version, settings.weight_decay, standardize=False, tolerance=1e-4)
-
-    examples = checkpoint(_example_windows(pictures.rows, None, settings))
-    head = fit(examples, 1.0)
-    for _ in range(settings.mining_rounds):
-        examples = examples.union(checkpoint(_example_windows(pictures.rows, WindowDetector(head), settings)))
-        head = fit(examples, 1.0)
-    scaling = fit(checkpoint(_best_scores(pictures.rows, WindowDetector(head))), settings.miss_cost)
+    spark = pictures.rows.sparkSession
+    solver = {"version": version, "weight_decay": settings.weight_decay, "tolerance": 1e-4}
+    with temporary_checkpoints(spark), preferring(spark, WIDE_ROWS):
+        examples = checkpoint(_example_windows(pictures.rows, None, settings))
+        head = fit_packed_head(examples, PRESENCE, **solver)
+        for _ in range(settings.mining_rounds):
+            examples = examples.union(checkpoint(_example_windows(pictures.rows, WindowDetector(head), settings)))
+            head = fit_packed_head(examples, PRESENCE, **solver)
+        best = checkpoint(_best_scores(pictures.rows, WindowDetector(head))).withColumn("split", F.lit("train"))
+        weight = F.col("weight") * F.when(F.col("label") == PRESENCE[1], settings.miss_cost).otherwise(1.0)
+        weighted = training.balanced(best, "label").withColumn("weight", weight)
+        scaling = training.fit_head(pictures._replace(rows=weighted), standardize=False, **solver)
     slope = max(np.diff(scaling.weight[:, 0]).item(), 1e-3)
     return replace(head, weight=slope * head.weight, bias=slope * head.bias + scaling.bias, input_kind=ON_WINDOWS)
 
@@ -101,18 +103,19 @@ def _example_windows(pictures: DataFrame, so_far: WindowDetector | None, setting
         right, wrong = [], np.flatnonzero(overlaps < settings.wrong_overlap)
         if so_far:
             # The very best ones are nearly the same window, so their ranks are spread out.
-            wrong = wrong[np.argsort(-so_far.scores(planes)[wrong])[3 ** np.arange(settings.hard_negatives) - 1]]
+            ranks = 3 ** np.arange(settings.hard_negatives) - 1
+            wrong = wrong[np.argpartition(-so_far.scores(planes)[wrong], ranks)[ranks]]
         else:
             right = [shares, boxes[overlaps.argmax()]] if shares else []
             wrong = np.random.default_rng(int(key[:8], 16)).choice(wrong, settings.random_negatives)
-        features = windows.window_features(planes, np.vstack([*right, boxes[wrong]]))
-        return pa.record_batch([[PRESENCE[1]] * len(right) + [PRESENCE[0]] * len(wrong), list(features)], names)
+        features = [row.tobytes() for row in windows.window_features(planes, np.vstack([*right, boxes[wrong]]))]
+        return pa.record_batch([[PRESENCE[1]] * len(right) + [PRESENCE[0]] * len(wrong), features], names)
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (of_picture(**picture) for batch in batches for picture in batch.to_pylist())
 
     names = ["label", "features"]
-    return pictures.select("key", "thumbnail", "shares").mapInArrow(examples, "label string, features array<float>")
+    return pictures.select("key", "thumbnail", "shares").mapInArrow(examples, "label string, features binary")
 
 
 def _best_scores(pictures: DataFrame, detector: WindowDetector) -> DataFrame:

@@ -1,4 +1,6 @@
-"""Describing and curating image files. Bytes are reduced to hashes and header facts before any shuffle."""
+"""Describing and curating image files. Only `once_per_content` shuffles bytes; all else reduces them first."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,8 @@ from fretscope.functions.times import iso_text
 from fretscope.imaging.headers import with_header
 from fretscope.operators.catalog import SOURCE_KEY
 from fretscope.operators.joins import not_in, skew_safe_join
+from fretscope.scratch import checkpoint
+from fretscope.session import task_count
 from fretscope.sources.tables import small_table
 
 CURATION = schemas.struct(
@@ -79,6 +83,20 @@ def probed(files: DataFrame) -> DataFrame:
     )
 
 
+def once_per_content(files: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Replace `content` by image_hash and the columns that `describe` adds, row by row, to the distinct contents.
+
+    This is for work that costs far more than shuffling the bytes, such as a model's. Every core gets an equal share.
+    """
+    spark = files.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    hashed = files.withColumn("image_hash", F.coalesce(content_hash("content"), F.lit("")))
+    distinct = hashed.select("image_hash", "content").dropDuplicates(["image_hash"])
+    described = checkpoint(describe(distinct.repartition(-(-task_count(spark) // cores) * cores)).drop("content"))
+    joined = skew_safe_join(checkpoint(hashed.drop("content")), described, ["image_hash"])
+    return joined.withColumn("image_hash", F.nullif("image_hash", F.lit("")))
+
+
 def file_facts(files: DataFrame) -> DataFrame:
     """All that the catalog takes from a file's bytes, as `FILE_FACTS`."""
     return probed(files).select(*FILE_FACTS.names)

@@ -6,13 +6,13 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fretscope.functions.identity import content_hash
 from fretscope.imaging.headers import with_header
 from fretscope.models.detector import Detector, WindowDetector
 from fretscope.models.networks import ImageModel
 from fretscope.models.registry import MissingModelError, load_heads
 from fretscope.operators import detection
 from fretscope.operators.detection import DetectorSettings
+from fretscope.operators.files import once_per_content
 from fretscope.operators.scoring import DECISION
 from fretscope.plans.classification import quarantine_unusable
 from fretscope.plans.training import Experiment, new_run_id, run_record
@@ -61,8 +61,10 @@ def classify_detected(pictures: DataFrame, detector: Detector | None, model: Ima
     if model is None:
         raise MissingModelError("there is no classifier for the crops")
     spark = pictures.sparkSession
-    images = with_header(pictures.select("path", "content", content_hash("content").alias("image_hash")))
-    results = checkpoint(detection.detected(images, detector, model).withColumn("model_version", F.lit(model.version)))
+    outcomes = once_per_content(
+        pictures.select("path", "content"), lambda distinct: detection.detected(with_header(distinct), detector, model)
+    )
+    results = checkpoint(outcomes.withColumn("model_version", F.lit(model.version)))
     found = "path", "image_hash", "width", "height", "instrument_score"
     scores = results.where("is_valid").select(*found, "outcome", "box", "model_version", *DECISION)
     stored, *_ = side_by_side(

@@ -6,12 +6,12 @@ import numpy as np
 import pytest
 
 from fretscope import schemas
-from fretscope.domain import CURATED_FOLDERS
+from fretscope.domain import CURATED_FOLDERS, LABELS
 from fretscope.imaging.headers import with_header
 from fretscope.models import windows
 from fretscope.models.detector import find_subject
 from fretscope.models.registry import MissingModelError
-from fretscope.operators import detection
+from fretscope.operators import detection, training, wide_fitting
 from fretscope.plans.detection import classify_detected, train_detector
 from fretscope.plans.training import Experiment
 from fretscope.queries import inputs
@@ -112,6 +112,42 @@ def test_unusable_annotations_teach_nothing(spark, tmp_path):
     assert set(keyed(detection.detected(with_header(table), None), "picture_id", "outcome").values()) == {"unscored"}
 
 
+def test_copies_of_a_picture_are_searched_once(spark, tmp_path, monkeypatch):
+    searches, detected = [], detection.detected
+
+    def counted(images, *models):
+        searches.append(images.where("is_valid").count())
+        return detected(images, *models)
+
+    monkeypatch.setattr(detection, "detected", counted)
+    contents = {f"{label}{copy}": instrument(label, 0) for label in LABELS for copy in range(5)}
+    table = pictures(spark, contents).select("path", "content").union(spark.sql("SELECT 'none', binary(NULL)"))
+    scores = classify_detected(table, find_subject, random_network(), str(tmp_path))
+    assert keyed(scores, "path", "outcome") == dict.fromkeys(contents, "classified") and searches == [2]
+    quarantine = Table(spark, f"{tmp_path}/quarantine").read()
+    assert keyed(quarantine, "path", "image_hash", "reason") == {"none": (None, "unreadable_header")}
+
+
+@pytest.mark.parametrize("starting_examples", [0, 100])
+def test_a_few_scans_reach_the_optimum_over_all_examples(spark, monkeypatch, starting_examples):
+    random = np.random.default_rng(0)
+    vectors = np.float32(random.random((3000, 12)))
+    odds = vectors @ np.linspace(-3, 3, 12) + random.logistic(size=len(vectors))
+    labels = [detection.PRESENCE[int(each > 2)] for each in odds]
+    rows = [(label, row.tobytes(), row.tolist(), 1 / labels.count(label)) for label, row in zip(labels, vectors)]
+    table = spark.createDataFrame(rows, "label string, packed binary, features array<float>, weight double")
+    data = training.describe(table.selectExpr("*", "'train' AS split"), detection.PRESENCE, "label")
+    expected = training.fit_head(data, "whole", 0.003, standardize=False, tolerance=1e-9)
+
+    scans, summed = [], wide_fitting._summed
+    monkeypatch.setattr(wide_fitting, "_STARTING_EXAMPLES", starting_examples)
+    monkeypatch.setattr(wide_fitting, "_summed", lambda *arguments: scans.append(1) or summed(*arguments))
+    examples = table.selectExpr("label", "packed AS features").coalesce(2)
+    head = wide_fitting.fit_packed_head(examples, detection.PRESENCE, "packed", 0.003, tolerance=1e-7)
+    assert head.weight == pytest.approx(expected.weight, abs=1e-3) and 2 <= len(scans) <= 15
+    assert head.bias == pytest.approx(expected.bias, abs=1e-3)
+
+
 def test_the_stored_pictures(spark, data_dir):
     found = keyed(queries.detect_then_classify(spark, data_dir), "path")
     tensors = keyed(queries.preprocess_image(spark, data_dir), "path", "tile_means")
