@@ -102,7 +102,8 @@ def classify_with_catch_class(
 def extract_features(image_files: DataFrame, network: OnnxNetwork, output: str) -> DataFrame:
     """Make {output}/features the frozen network's vectors of the valid images, and quarantine the files without one."""
     spark = image_files.sparkSession
-    results = checkpoint(scoring.with_tensor_features(files.probed(files.with_layout(image_files)), network))
+    placed = files.with_layout(image_files).select("path", "split", "label", "content")
+    results = files.once_per_content(placed, lambda unique: scoring.with_tensor_features(with_header(unique), network))
     quarantine_unusable(results, ["path", "image_hash"], Table(spark, f"{output}/quarantine"))
     vectors = results.where("is_valid").select("path", "image_hash", "split", "label", "features")
     return Table(spark, f"{output}/features").replace(vectors.withColumn("model_version", F.lit(network.version)))

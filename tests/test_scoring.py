@@ -5,6 +5,7 @@ import json
 import math
 import re
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
@@ -340,6 +341,28 @@ def test_deep_features_of_the_stored_files(spark, data_dir, deep_tensors):
         assert extracted[file["path"]]["features"] == pytest.approx(expected, abs=1e-4)
 
 
+def test_copies_of_a_file_go_through_the_network_once(spark, tmp_path, as_on_a_cluster, monkeypatch):
+    passes, with_tensor_features = [], scoring.with_tensor_features
+
+    def counted(rows, network):
+        passes.append(rows.where("is_valid").count())
+        return with_tensor_features(rows, network)
+
+    monkeypatch.setattr(scoring, "with_tensor_features", counted)
+    network = partial(np.mean, axis=(2, 3))
+    network.version = "means"
+    dark, light = (png(np.full((4, 4, 3), level)) for level in (10, 200))
+    contents = {f"copy{number}": dark for number in range(20)} | {"splits/val/electric/a": dark, "other": light}
+    contents |= {"empty": b"", "empty again": b""}
+    table = small_table(spark, [file_row(*file) for file in contents.items()], schemas.IMAGE_FILES)
+    found = keyed(classification.extract_features(table, network, str(tmp_path)), "path")
+    hashes = {path: hashlib.sha256(content).hexdigest() for path, content in contents.items() if content}
+    assert {path: row["image_hash"] for path, row in found.items()} == hashes and passes == [2]
+    assert {path for path, row in found.items() if row["features"] != found["copy0"]["features"]} == {"other"}
+    assert {path: row["label"] for path, row in found.items() if row["split"]} == {"splits/val/electric/a": "electric"}
+    assert keyed(Table(spark, f"{tmp_path}/quarantine").read(), "path").keys() == {"empty", "empty again"}
+
+
 def test_the_catch_class_lists_its_pictures_and_logs_no_event_for_them(spark, data_dir, tmp_path, deep_tensors):
     whole = [row for row in stored_rows(data_dir, "annotated_images") if is_whole_png(row["content"])]
     chosen = [row for label in CLASSES for row in [row for row in whole if row["label"] == label][:3]]
