@@ -36,3 +36,11 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     A plain alias would be copied into every filter that uses one of the fields. A generator's output never is.
     """
     return rows.withColumn("_fields", struct).selectExpr("*", "inline(array(_fields))").drop("_fields")
+
+
+def computed_once(rows: DataFrame, tasks: int) -> DataFrame:
+    """Let the branches of one query share costly rows where nothing can be cached, as in a stream.
+
+    The rows are shuffled as one struct, which no branch can filter or narrow earlier, so all reuse the same shuffle.
+    """
+    return rows.select(F.struct("*").alias("_row")).repartition(tasks).selectExpr("inline(array(_row))")

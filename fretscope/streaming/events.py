@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fretscope import schemas
-from fretscope.operators.events import SESSION_COLUMNS, as_records, capture_day, session_measures
+from fretscope.operators.events import CAPTURED, SESSION_COLUMNS, as_records, capture_day, session_measures
 from fretscope.operators.logs import Sender, envelopes, parsed, quarantined
+from fretscope.operators.shaping import computed_once
 from fretscope.plans.logs import record_store
+from fretscope.session import task_count
 from fretscope.sources.store import Table
 from fretscope.streaming.core import append_batch, append_first_of_day, cached, first_arrivals, start, upsert_batch
 
@@ -22,6 +24,8 @@ _FIRST_VIEWS = schemas.struct(
     confidence_score=schemas.DOUBLE,
 )
 
+_RECORDED_FIELDS = ("event_id", "sent_event_id", CAPTURED, "predicted_class", "confidence_score", "image_hash")
+
 
 def log_folder(spark: SparkSession, output: str) -> Table:
     """The envelopes that `ship_events` has written, as JSON lines."""
@@ -68,8 +72,13 @@ def store_records(lines: DataFrame, output: str, every: str | None = None) -> St
     Copies of an event may differ here and the first must win, which streaming deduplication doesn't promise. So the
     state keeps each event's first line and the times of the first and last batch that had it. A batch stores the
     events for which those are the same, and never reads the store.
+
+    Parsing is the heavy step, so it runs once per line and on all cores, however few files a batch has.
     """
-    spark, checked = lines.sparkSession, parsed(lines)
+    spark, tasks = lines.sparkSession, task_count(lines.sparkSession)
+    needed = [*schemas.LOG_LINES.names, *_RECORDED_FIELDS, "violations", "is_valid"]
+    checked = parsed(lines.repartition(tasks)).withColumn("message", F.expr("if(is_valid, NULL, message)"))
+    checked = computed_once(checked.select(*needed), tasks)
     records = as_records(checked.where("is_valid").withColumn("input_method", F.lit(None).cast("string")))
     record = F.struct("log_id", *[name for name in schemas.PREDICTION_RECORDS.names if name != "log_id"])
     per_event = records.withColumn("batch_time", F.current_timestamp()).groupBy("event_id")
