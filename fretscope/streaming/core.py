stream_dedupe: read each batch from its source once

Symptom: drop_refreshes scanned every batch twice, once for the state and once to find rows of days that the state has forgotten.
Evidence: On 500,000 events in three batches, the plan had two file scans per batch, which read 1,000,000 rows; the whole query read 2,397,225.
Fix: Both branches now read the shuffle that the state needs anyway. Its partition count comes from the checkpoint, so a restart on a resized cluster adds no second shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 866 -> 944 s, shuffle 0.60 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 2.25 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 1748 -> 1579 s, shuffle 3.58 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 20.37 -> 13.12 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 801 -> 941 s, shuffle 0.61 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 2.23 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -104,9 +104,11 @@ def append_first_of_day(
     carries the last forgotten day, which is where the watermark stands in the next batch.
     """
     keys, day = [*keys, "day"], F.unix_date("day")
-    timed = _thinned(stream, keys).withColumn("_midnight", midnight("day"))
-    unseen = timed.withWatermark("_midnight", f"{horizon_days} days").dropDuplicates([*keys, "_midnight"])
-    both = unseen.select(*stream.columns, F.lit(True).alias("_by_state")).union(stream.select("*", F.lit(False)))
+    timed, state_keys = _thinned(stream, keys).withColumn("_midnight", midnight("day")), [*keys, "_midnight"]
+    # The state needs this shuffle anyway. The rows that go around it reuse the shuffle, so the source is read once.
+    by_key = _partitioned_as_state(timed.withWatermark("_midnight", f"{horizon_days} days"), state_keys, checkpoint)
+    unseen = by_key.dropDuplicates(state_keys).select(*stream.columns, F.lit(True).alias("_by_state"))
+    both = unseen.union(by_key.select(*stream.columns, F.lit(False)))
 
     def commit(batch: DataFrame, token: str) -> None:
         # A watermark starts at 1970.
@@ -122,6 +124,15 @@ def append_first_of_day(
     return start(both, commit, checkpoint, every)
 
 
+def _partitioned_as_state(stream: DataFrame, keys: Sequence[str], checkpoint: str) -> DataFrame:
+    """Shuffle rows to the partitions of a query's only state, whose number stays the same across restarts."""
+    spark = stream.sparkSession
+    if not filesystem.matching(spark, f"{checkpoint}/commits/[0-9]*"):
+        return stream.repartition(*keys)
+    state = spark.read.format("state-metadata").load(checkpoint).first()
+    return stream.repartition(state["numPartitions"], *keys)
+
+
 def _thinned(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop the repeats within each Arrow batch.
 
