stream_dedupe: fill the batch cache with its aggregate

Symptom: drop_refreshes counted each batch only to fill its cache, then went over the cache again for the newest day and the number of late rows.
Evidence: On 500,000 events in three batches, each batch ran a count, an aggregate and a write: 9 cache scans and 24 stages in the whole query.
Fix: cached() takes eager=False, so the aggregate, which reads every row anyway, is the pass that fills the cache. Other callers are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 866 -> 944 s, shuffle 0.60 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 2.25 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 1748 -> 1579 s, shuffle 3.58 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 20.37 -> 13.12 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 801 -> 941 s, shuffle 0.61 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 2.23 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -80,9 +80,14 @@ def upsert_batch(table: Table, keys: Sequence[str], batch: DataFrame, token: str
 
 
 @contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Run a stateful batch once, whole, for several writes. A part that is lost is computed again from its state."""
-    batch.persist().count()
+def cached(batch: DataFrame, eager: bool = True) -> Iterator[DataFrame]:
+    """Run a stateful batch once, whole, for several writes. A part that is lost is computed again from its state.
+
+    Without `eager`, the block's first action runs the batch, and must read all of it, as an aggregate does.
+    """
+    batch.persist()
+    if eager:
+        batch.count()
     try:
         yield batch
     finally:
@@ -114,7 +119,7 @@ def append_first_of_day(
         # A watermark starts at 1970.
         forgotten = max((commit.mark or 0 for commit in table.commits(token)), default=0)
         by_state = F.col("_by_state")
-        with cached(batch.where(by_state == F.coalesce(day > forgotten, F.lit(True)))) as rows:
+        with cached(batch.where(by_state == F.coalesce(day > forgotten, F.lit(True))), eager=False) as rows:
             newest, n_old = rows.agg(F.max(day), F.count_if(~by_state)).first()
             passing = rows.where(by_state)
             if n_old:
